@@ -1,0 +1,82 @@
+"""A compact, text-free summary of a corpus's n-grams that never misses one.
+
+It is a blocked Bloom filter (Putze et al., 2007) stored as a table with one row per block. An n-gram's hash
+picks one block and one bit in each of the block's eight 64-bit lanes. Building is a ``bit_or`` aggregate and
+probing a join on the block, so the filter grows with the corpus and never has to fit on one machine.
+"""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trajkit.functions.numeric import or_zero, ratio
+from trajkit.functions.text import ngram_count
+from trajkit.operators.ngrams import ngram_rows, with_words
+from trajkit.operators.overlap import NGRAM_SIZE
+from trajkit.sources.files import Files
+from trajkit.sources.tables import save_table
+
+# Four bytes per n-gram, for about two false hits in 100,000 probes.
+NGRAMS_PER_BLOCK = 16
+
+_LANES = tuple(f"lane_{lane}" for lane in range(8))
+_SCHEMA = ", ".join(f"{name} bigint" for name in ("block", *_LANES))
+
+
+def _hashes(texts: DataFrame, n: int) -> DataFrame:
+    return ngram_rows(with_words(texts), n).withColumn("hash", F.xxhash64("ngram"))
+
+
+def _bit_places() -> dict[str, Column]:
+    """Which bit of each lane stands for ``hash``; hashed again to be independent of the choice of block."""
+    bits = F.xxhash64("hash")
+    return {name: F.shiftrightunsigned(bits, 6 * lane).bitwiseAND(63).cast("int") for lane, name in enumerate(_LANES)}
+
+
+@dataclass(frozen=True)
+class NgramFilter:
+    """The non-empty ``blocks`` of a filter with ``block_count`` blocks over n-grams of size ``n``."""
+
+    blocks: DataFrame
+    block_count: int
+    n: int
+
+    @classmethod
+    def build(cls, corpus: DataFrame, n: int = NGRAM_SIZE) -> "NgramFilter":
+        ngrams = with_words(corpus).select(or_zero(F.sum(ngram_count(F.col("tokens"), n)))).first()[0]
+        block_count = max(1, math.ceil(ngrams / NGRAMS_PER_BLOCK))
+        one = F.lit(1).cast("long")
+        lanes = (F.bit_or(F.call_function("shiftleft", one, place)).alias(name) for name, place in _bit_places().items())
+        return cls(_hashes(corpus, n).groupBy(F.pmod("hash", block_count).alias("block")).agg(*lanes), block_count, n)
+
+    def save(self, folder: str) -> None:
+        files = Files(self.blocks.sparkSession)
+        # The shape goes first and comes back last, so it can never describe another run's blocks.
+        shape = files.vacate(f"{folder}/shape.json")
+        save_table(self.blocks, f"{folder}/blocks")
+        files.write_json(shape, {"block_count": self.block_count, "n": self.n})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "NgramFilter":
+        shape = Files(spark).read_json(f"{folder}/shape.json")
+        return cls(spark.read.schema(_SCHEMA).parquet(f"{folder}/blocks"), **shape)
+
+    def overlap(self, texts: DataFrame) -> DataFrame:
+        """Per run, its exact number of n-grams and an upper estimate of how many stand in the corpus."""
+        bits_set = sum(F.bit_get(name, place) for name, place in _bit_places().items())
+        hits = (
+            _hashes(texts, self.n)
+            .groupBy("run_id", "hash")
+            .count()
+            .withColumn("block", F.pmod("hash", self.block_count))
+            .join(self.blocks, "block", "left")
+            .groupBy("run_id")
+            .agg(
+                F.sum("count").alias("generated_ngrams"),
+                F.sum(F.when(bits_set == len(_LANES), F.col("count"))).alias("matched_estimate"),
+            )
+        )
+        counts = texts.select("run_id").distinct().join(hits, "run_id", "left").fillna(0)
+        return counts.withColumn("rate_estimate", ratio("matched_estimate", "generated_ngrams"))

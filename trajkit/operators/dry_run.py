@@ -1,0 +1,95 @@
+"""Would each training configuration find data, and how much? All are answered from one parse of the shards."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trajkit.functions.keys import DEFAULT_SEED
+from trajkit.functions.numeric import exceeds, or_zero
+from trajkit.functions.text import or_empty
+from trajkit.functions.turns import PREVIEW_CHARS
+from trajkit.operators.ranking import bucket_census, shuffle_bucket, with_shuffle_rank
+from trajkit.operators.skew import lookup
+from trajkit.operators.split import DEFAULT_SPLIT
+from trajkit.operators.validation import check_rows
+from trajkit.sources.schemas import TURN_LISTS
+from trajkit.sources.scratch import materialize
+
+
+def _digests(rows: DataFrame) -> DataFrame:
+    """The little that a dry run needs of each shard row."""
+    digest = F.struct(
+        "pair_id",
+        F.substring(F.get("prompt_turns", 0).content, 1, PREVIEW_CHARS).alias("opening"),
+        F.struct(*(F.size(f"{name}_turns").alias(name) for name in TURN_LISTS)).alias("turns"),
+    )
+    valid = F.col("bad_column").isNull()
+    return check_rows(rows).select("pair_id", "folder", "file_name", "score_delta", valid.alias("valid"), digest.alias("digest"))
+
+
+def _first_of_each_split(kept: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
+    """Only the two buckets of a configuration in which its splits begin are put in order."""
+    held_out = F.col("test_pairs")
+    starts_train = (F.col("_before") <= held_out) & (held_out < F.col("_before") + F.col("_inside"))
+    census = bucket_census(kept, "config_id", seed).join(sizes.select("config_id", "test_pairs"), "config_id")
+    openings = materialize(census.where((F.col("_before") == 0) | starts_train))
+    candidates = (
+        kept.withColumn("_bucket", shuffle_bucket(seed))
+        .join(openings, ["config_id", "_bucket"])
+        .select("config_id", "pair_id", "digest", "test_pairs")
+    )
+    rank = F.col("rank")
+    return (
+        with_shuffle_rank(candidates, openings, "config_id", seed, "rank")
+        .groupBy("config_id")
+        .agg(
+            F.max(F.when(rank == held_out + 1, F.col("digest"))).alias("train"),
+            F.max(F.when((rank == 1) & (held_out > 0), F.col("digest"))).alias("test"),
+        )
+    )
+
+
+def dry_run(configs: DataFrame, rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One row per configuration: its split sizes and first pairs, or as ``status`` why it cannot start.
+
+    ``status`` is 'no_files' (its folder is empty), 'no_rows' (no valid row matches its source filter),
+    'all_filtered' (no pair beats its threshold) or 'ok'. Missing settings take the loader's defaults.
+    """
+    settings = F.struct(
+        "config_id",
+        or_empty("source_filter").alias("prefix"),
+        or_zero("score_delta_threshold").alias("threshold"),
+        F.coalesce("test_split", F.lit(DEFAULT_SPLIT.test_share)).alias("test_share"),
+    )
+    offered = lookup(materialize(_digests(rows)), configs.select("folder", F.inline(F.array(settings))), ["folder"], ["pair_id"])
+    is_loaded = F.col("valid") & F.col("file_name").startswith(F.col("prefix"))
+    is_kept = is_loaded & exceeds(F.col("score_delta"), F.col("threshold"))
+    held_out = F.least(F.greatest(F.ceil(F.col("kept") * F.col("test_share")), F.lit(0)), "kept")
+    sizes = (
+        offered.groupBy("config_id", "test_share")
+        .agg(F.count_if(is_loaded).alias("loaded"), F.count_if(is_kept).alias("kept"))
+        .withColumn("test_pairs", held_out)
+    )
+    status = (
+        F.when(F.col("loaded").isNull(), "no_files")
+        .when(F.col("loaded") == 0, "no_rows")
+        .when(F.col("kept") == 0, "all_filtered")
+        .otherwise("ok")
+    )
+    return (
+        configs.select("config_id")
+        .join(sizes, "config_id", "left")
+        .join(_first_of_each_split(offered.where(is_kept), sizes, seed), "config_id", "left")
+        .select(
+            "config_id",
+            status.alias("status"),
+            or_zero("loaded").alias("loaded"),
+            or_zero("kept").alias("kept"),
+            or_zero(F.col("kept") - F.col("test_pairs")).alias("train_pairs"),
+            or_zero("test_pairs").alias("test_pairs"),
+            F.col("train.pair_id").alias("first_train_pair"),
+            F.col("test.pair_id").alias("first_test_pair"),
+            F.col("train.opening").alias("first_prompt"),
+            F.col("train.turns").alias("first_train_turns"),
+            F.col("test.turns").alias("first_test_turns"),
+        )
+    )
