@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.helpers import write_tables
+from tests.helpers import shard_row, write_shard, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +47,28 @@ def data_dir(request):
 def out(tmp_path):
     """An output folder that does not exist yet."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def cluster_like(spark):
+    """Plan as for large inputs: nothing is broadcast unasked, and small partitions are not merged."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def crawl(tmp_path):
+    """A folder of fresh shards with made-up conversations: 50 pairs to keep, 2 to drop and 1 unreadable row."""
+    folder = tmp_path / "crawl ü+1"
+    write_shard(folder / "forum_shard_00000.parquet", [shard_row(number) for number in range(20)])
+    write_shard(folder / "forum_old_shard_00001.parquet", [shard_row(number) for number in range(20, 30)])
+    write_shard(folder / "news_shard_00000.parquet", [shard_row(number, score_delta=5.0) for number in range(30, 50)])
+    spoilt = [shard_row(50, score_delta=0.0), shard_row(51, score_delta=-1.0), shard_row(52, chosen="[")]
+    write_shard(folder / "spoilt_shard_00000.parquet", spoilt)
+    write_shard(folder / "nested" / "forum_shard_00009.parquet", [shard_row(53)])
+    (folder / "forum_notes.txt").write_text("not a shard")
+    return folder

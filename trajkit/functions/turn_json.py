@@ -5,67 +5,63 @@ for a list of one, turns numbers into strings and cannot tell a missing key from
 gaps. The text is parsed inside an envelope that ends in a checksum of the text, which is only reached in the
 right place if the text is exactly one value. And the few lists with a field that might not have been a JSON
 string are parsed once more into variants, which keep the JSON type.
+
+The readers take column names and are written in SQL: nearly every job builds these expressions, and doing so
+node by node from Python takes half a second.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
+_STRICT = f"map('allowSingleQuotes', 'false', 'maxStringLen', '{2**31 - 1}')"
 
 # How a JSON value that is not a string looks once it has been read as one.
-_NON_STRING_STARTS = '[{"+-0123456789'
+_NON_STRING_STARTS = tuple(map(ord, '[{"+-0123456789'))
 _NON_STRING_WORDS = ("true", "false", "NaN", "Infinity")
 
 
-def _checksum(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
-
+def _checksum(text: str) -> str:
+    return f"string(xxhash64({text}))"
 
-def _seal(text: Column) -> Column:
-    return F.concat(F.lit('[{"role":"'), _checksum(text), F.lit('"}]'))
 
+def _seal(text: str) -> str:
+    return f"""concat('[{{"role":"', {_checksum(text)}, '"}}]')"""
 
-def _parse_sealed(text: Column, element_type: str) -> Column:
-    sealed = F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
-    return F.from_json(sealed, f"array<{element_type}>", _STRICT)
 
+def _parse_sealed(text: str, element_type: str) -> str:
+    return f"from_json(concat('[', {text}, ',', {_seal(text)}, ']'), 'array<{element_type}>', {_STRICT})"
 
-def _surely_string(field: Column) -> Column:
-    return ~F.ascii(field).isin(*map(ord, _NON_STRING_STARTS)) & ~field.isin(*_NON_STRING_WORDS)
 
+def _every_field(envelope: str, test: str) -> str:
+    return f"forall(get({envelope}, 0), turn -> {test.format('turn.role')} AND {test.format('turn.content')})"
 
-def _string_or_null(variant: Column) -> Column:
-    return F.schema_of_variant(variant).isin("STRING", "VOID")
 
-
-def parse_envelope(text: Column) -> Column:
+def parse_envelope(text: str) -> Column:
     """Parse the text. This is the costly step; ``turns_in`` and ``is_turn_list`` read its result."""
-    return _parse_sealed(text, "array<struct<role:string,content:string>>")
+    return F.expr(_parse_sealed(text, "array<struct<role:string,content:string>>"))
 
 
-def turns_in(envelope: Column) -> Column:
+def turns_in(envelope: str) -> Column:
     """The typed turns, without any keys besides role and content. Meaningful only if ``is_turn_list``."""
     return F.get(envelope, 0)
 
 
-def is_turn_list(text: Column, envelope: Column) -> Column:
+def is_turn_list(text: str, envelope: str) -> Column:
     """Whether the text is one JSON array of objects that all have role and content, each a string or null."""
-    complete = (F.size(envelope) == 2) & (F.get(F.get(envelope, 1), 0).role == _checksum(text))
-    plain = F.forall(turns_in(envelope), lambda turn: _surely_string(turn.role) & _surely_string(turn.content))
-    typed = F.forall(
-        turns_in(_parse_sealed(text, "array<struct<role:variant,content:variant>>")),
-        lambda turn: _string_or_null(turn.role) & _string_or_null(turn.content),
-    )
-    return F.coalesce(complete & (plain | typed), F.lit(False))
+    complete = f"size({envelope}) = 2 AND get(get({envelope}, 1), 0).role = {_checksum(text)}"
+    plain = _every_field(envelope, f"ascii({{0}}) NOT IN {_NON_STRING_STARTS} AND {{0}} NOT IN {_NON_STRING_WORDS}")
+    variants = _parse_sealed(text, "array<struct<role:variant,content:variant>>")
+    typed = _every_field(variants, "schema_of_variant({0}) IN ('STRING', 'VOID')")
+    return F.expr(f"coalesce({complete} AND ({plain} OR {typed}), false)")
 
 
-def fault_of(text: Column) -> Column:
+def fault_of(text: str) -> Column:
     """Why a text that is no turn list fails: 'null_value', 'bad_json', 'not_array' or 'bad_turn'."""
-    well_formed = F.slice(_parse_sealed(text, "string"), 2, 2).eqNullSafe(F.array(_seal(text)))
+    well_formed = F.expr(f"slice({_parse_sealed(text, 'string')}, 2, 2) <=> array({_seal(text)})")
     return (
-        F.when(text.isNull(), "null_value")
+        F.when(F.isnull(text), "null_value")
         .when(~well_formed, "bad_json")
-        .when(~text.rlike(r"^\s*\["), "not_array")
+        .when(~F.col(text).rlike(r"^\s*\["), "not_array")
         .otherwise("bad_turn")
     )
 

@@ -23,9 +23,9 @@ def check_rows(rows: DataFrame, threshold: float = 0.0) -> DataFrame:
     Adds ``source``, a typed ``<list>_turns`` for each list, ``bad_column`` (the first column that cannot be
     read, if any) and ``outcome``: 'invalid', 'kept' if ``score_delta`` exceeds the threshold, else 'dropped'.
     """
-    parsed = evaluate_once(rows, **{f"_{name}": parse_envelope(F.col(name)) for name in TURN_LISTS})
+    parsed = evaluate_once(rows, **{f"_{name}": parse_envelope(name) for name in TURN_LISTS})
     bad_column = F.coalesce(
-        *(F.when(~is_turn_list(F.col(name), F.col(f"_{name}")), name) for name in TURN_LISTS),
+        *(F.when(~is_turn_list(name, f"_{name}"), name) for name in TURN_LISTS),
         F.when(F.col("score_delta").isNull(), "score_delta"),
     )
     outcome = (
@@ -36,7 +36,7 @@ def check_rows(rows: DataFrame, threshold: float = 0.0) -> DataFrame:
     return parsed.select(
         *rows.columns,
         source_of(F.col("file_name")).alias("source"),
-        *(turns_in(F.col(f"_{name}")).alias(f"{name}_turns") for name in TURN_LISTS),
+        *(turns_in(f"_{name}").alias(f"{name}_turns") for name in TURN_LISTS),
         bad_column.alias("bad_column"),
     ).withColumn("outcome", outcome)
 
@@ -67,8 +67,11 @@ def kept_pairs(rows: DataFrame, threshold: float = 0.0) -> DataFrame:
 def quarantined(checked: DataFrame) -> DataFrame:
     """The invalid ones among checked rows, with their raw values and the ``reason`` why they fail."""
     bad_text = F.coalesce(*(F.when(F.col("bad_column") == name, F.col(name)) for name in TURN_LISTS))
-    return checked.where(F.col("bad_column").isNotNull()).select(
-        *ORIGIN, *TURN_LISTS, "score_delta", "crawled_at", "source", "bad_column", fault_of(bad_text).alias("reason")
+    return (
+        checked.where(F.col("bad_column").isNotNull())
+        .withColumn("bad_text", bad_text)
+        .withColumn("reason", fault_of("bad_text"))
+        .select(*ORIGIN, *TURN_LISTS, "score_delta", "crawled_at", "source", "bad_column", "reason")
     )
 
 

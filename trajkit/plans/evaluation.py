@@ -69,7 +69,7 @@ def evaluate(logs: Tables, test: DataFrame, run_id: int | None = None) -> Evalua
 
     runs = check_runs(logged("eval_runs"))
     if run_id is not None and runs.isEmpty():
-        raise LookupError(f"There is no evaluation run {run_id}.")
+        raise ValueError(f"There is no evaluation run {run_id}.")
     accepted = F.col("status") == OK
     scores = current_scores(logged("pair_scores"))
     openings = best_of_n.human_openings(test)

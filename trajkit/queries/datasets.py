@@ -17,10 +17,6 @@ from trajkit.sources.scratch import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.table(spark, data_dir, "shard_rows")
-
-
 def dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the train and test tables; one row per stored pair with its split, rank and turn counts."""
     built = build_dataset(spark, inputs.landed_shards(spark, data_dir), scratch_folder(spark, "dataset"))
@@ -38,7 +34,7 @@ def dataset_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training configuration, its split sizes and first pairs, or why it cannot start."""
-    outcome = materialize(dry_run(inputs.table(spark, data_dir, "train_configs"), _rows(spark, data_dir)))
+    outcome = materialize(dry_run(inputs.table(spark, data_dir, "train_configs"), inputs.shard_rows(spark, data_dir)))
     turn_counts = ("first_train_turns", "first_test_turns")
     for configuration in outcome.select("config_id", "status", *turn_counts).toLocalIterator():
         log.info("%s", configuration)
@@ -47,18 +43,18 @@ def training_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unreadable shard rows; one row each with its place, first bad column and reason."""
-    quarantine = quarantine_invalid_rows(_rows(spark, data_dir), scratch_folder(spark, "validation"))
+    quarantine = quarantine_invalid_rows(inputs.shard_rows(spark, data_dir), scratch_folder(spark, "validation"))
     return quarantine.select(*validation.ORIGIN, "bad_column", "reason")
 
 
 def parse_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turn of every readable row, with just its role and content."""
-    return conversations.pair_turn_rows(validation.valid_pairs(_rows(spark, data_dir)), ["pair_id"])
+    return conversations.pair_turn_rows(validation.valid_pairs(inputs.shard_rows(spark, data_dir)), ["pair_id"])
 
 
 def shard_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard file, how many rows were unreadable, kept and dropped."""
-    return validation.outcome_counts(validation.check_rows(_rows(spark, data_dir)), "folder", "file_name", "source")
+    return validation.outcome_counts(validation.check_rows(inputs.shard_rows(spark, data_dir)), "folder", "file_name", "source")
 
 
 def first_turn_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +77,7 @@ def assistant_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prefix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per folder and source, how often each side really is the prompt plus a branch."""
-    return profiles.prefix_forms(validation.valid_pairs(_rows(spark, data_dir)))
+    return profiles.prefix_forms(validation.valid_pairs(inputs.shard_rows(spark, data_dir)))
 
 
 def context_budget(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +100,7 @@ def eval_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each source's pairs survive each candidate threshold on the score margin."""
-    return profiles.threshold_survival(validation.valid_pairs(_rows(spark, data_dir)))
+    return profiles.threshold_survival(validation.valid_pairs(inputs.shard_rows(spark, data_dir)))
 
 
 def length_bias_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trajkit.operators.logs import diversity_texts
 from trajkit.operators.validation import kept_pairs
-from trajkit.sources.tables import Tables
+from trajkit.sources.tables import Tables, on_all_cores
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,9 +16,14 @@ def landed_shards(spark: SparkSession, data_dir: str) -> str:
     return Tables(spark, data_dir).path("shard_rows")
 
 
+def shard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed rows, ready to be parsed."""
+    return on_all_cores(table(spark, data_dir, "shard_rows"), "pair_id")
+
+
 def pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable pairs of all folders and sources whose chosen branch has more votes."""
-    return kept_pairs(table(spark, data_dir, "shard_rows"))
+    return kept_pairs(shard_rows(spark, data_dir))
 
 
 def texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ class Files:
         A mistyped output folder can thus never cost any data.
         """
         if self.exists(path):
-            parent, _, name = path.rpartition("/")
+            parent, _, name = self.qualified(path).rpartition("/")
             self.move(path, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
         return path
 

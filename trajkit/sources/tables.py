@@ -26,6 +26,15 @@ class Tables:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
 
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out a file scan that has too few splits to keep the cluster busy with costly work on each row.
+
+    An input of any size has enough splits and is left alone, so only small inputs are ever shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def stream_table(spark: SparkSession, name: str, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The rows of a table, with its declared schema, as its Parquet files arrive anywhere below ``inbox``."""
     reader = spark.readStream.schema(TABLES[name]).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
