@@ -1,6 +1,4 @@
-"""Reductions of per-token log-probabilities, and the preference losses built on them."""
-
-from collections.abc import Callable
+"""Per-token log-probabilities, and the preference losses built on them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,22 +9,14 @@ from trajkit.functions.numeric import softplus
 SCORING_CONTEXT = 4096
 
 
-def sum_over(values: Column, term: Callable[[Column], Column]) -> Column:
-    """The double-precision sum of ``term`` over an array, in array order; null if any term is null."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
-
-
-def scored_tokens(tokens: Column, pad_token_id: Column, context: int = SCORING_CONTEXT) -> Column:
-    """The tokens that count towards a likelihood: inside the context, not the first, and not padding."""
-    return F.filter(
-        F.slice(tokens, 2, context - 1),
-        lambda token: (token.token_id != pad_token_id) & token.logprob.isNotNull(),
-    )
+def scored_logprob(token: Column, place: Column, pad_token_id: Column, context: int = SCORING_CONTEXT) -> Column:
+    """A token's log-probability if it counts: inside the context, not at place 0, and not padding."""
+    return F.when(place.between(1, context - 1) & (token.token_id != pad_token_id), token.logprob)
 
 
-def log_ratio(tokens: Column) -> Column:
-    """The summed log-probability under the policy minus that under the frozen model."""
-    return sum_over(tokens, lambda token: token.policy_lp.cast("double") - token.ref_lp.cast("double"))
+def log_ratio(token: Column) -> Column:
+    """A token's log-probability under the policy minus that under the frozen model."""
+    return token.policy_lp.cast("double") - token.ref_lp.cast("double")
 
 
 def ipo_residual(gap: Column, beta: Column) -> Column:

@@ -1,15 +1,15 @@
 """A word-level policy trained on preference pairs with the IPO loss, by full-batch gradient descent.
 
 The model is one log-ratio per word, and a branch's value is the mean over its words. The gap between a pair's
-two values is linear in the model, so each pair is reduced once to the ``coefficient`` of every word in it.
-One pass over those rows then yields both the metrics of the current model and its gradient. The model stays
-a table throughout.
+two values is linear in the model, so each pair is reduced once to the ``part`` that every word has in it.
+An update is two joins over those rows, neither of which moves them: the weights give each pair's gap, and the
+gaps give each word's slope. The model stays a table throughout. While training, words go by their 64-bit hash.
 """
 
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trajkit.functions.logprobs import ipo_residual
@@ -17,16 +17,17 @@ from trajkit.functions.numeric import or_zero, ratio
 from trajkit.functions.text import words
 from trajkit.functions.turns import branch
 from trajkit.models.checkpoints import Checkpoints
-from trajkit.models.scorers import is_small_vocabulary, with_weights
+from trajkit.models.scorers import is_small_vocabulary, join_words
 from trajkit.operators.losses import reward_accuracy
 from trajkit.operators.relational import one_row_each, spread_over_tasks
-from trajkit.operators.split import DEFAULT_SPLIT, TRAIN, SplitRule, with_split
-from trajkit.sources.schemas import SIDES, TABLES
+from trajkit.operators.split import DEFAULT_SPLIT, TEST, TRAIN, SplitRule, split_label
+from trajkit.sources.schemas import SIDES
 from trajkit.sources.scratch import cached, materialize
 from trajkit.sources.tables import save_table, small_table
 
 log = logging.getLogger(__name__)
 
+_WEIGHTS = "word_id bigint, weight double"
 _HISTORY = "split string, iteration int, pairs bigint, mean_loss double, reward_accuracy double"
 
 
@@ -41,40 +42,44 @@ class PolicySettings:
 DEFAULT_POLICY = PolicySettings()
 
 
-def _coefficients(pairs: DataFrame, rule: SplitRule) -> DataFrame:
-    """One row per pair and word, and one with a null word that stands for the pair itself."""
+def _branch_words(pairs: DataFrame, rule: SplitRule) -> DataFrame:
+    """One row per occurrence of a ``word``, with its ``part`` in the gap. An empty branch has one null word."""
     texts = (F.array_join(branch(F.col(side), F.col("prompt")).content, " ").alias(side) for side in SIDES)
-    branches = with_split(materialize(pairs.select("pair_id", *texts)), rule)
-    signed = one_row_each(sign=[1, -1, 0], tokens=[words("chosen"), words("rejected"), None])
+    branches = materialize(pairs.select("pair_id", *texts))
     return (
-        spread_over_tasks(branches, "pair_id")
-        .select("pair_id", "split", signed)
+        spread_over_tasks(branches.withColumn("in_train", split_label(branches, rule) == TRAIN), "pair_id")
+        .select("pair_id", "in_train", one_row_each(sign=[1, -1], tokens=[words(side) for side in SIDES]))
         .withColumn("part", ratio("sign", F.size("tokens")))
         .withColumn("word", F.explode_outer("tokens"))
-        .groupBy("pair_id", "split", "word")
-        .agg(F.sum("part").alias("coefficient"))
-        .sortWithinPartitions("pair_id")
+        .withColumn("word_id", F.xxhash64("word"))
     )
 
 
-def _one_pass(weighted: DataFrame, beta: float) -> DataFrame:
-    """Per train word its ``weight`` and the ``slope`` of the summed loss; per split, on a null word, the metrics."""
-    gap = or_zero(F.sum(F.col("coefficient") * F.col("weight")).over(Window.partitionBy("pair_id")))
-    residual = ipo_residual(F.col("gap"), F.lit(beta))
+def _gaps(parts: DataFrame, weights: DataFrame, broadcast: bool, beta: float) -> DataFrame:
+    """Each pair's ``gap`` under the weights, and its ``residual`` from the IPO target."""
     return (
-        weighted.withColumn("gap", gap)
-        .where((F.col("split") == TRAIN) | F.col("word").isNull())
-        .groupBy("split", "word")
-        .agg(
-            or_zero(F.max("weight")).alias("weight"),
-            F.sum(2 * residual * F.col("coefficient")).alias("slope"),
-            F.count("*").alias("pairs"),
-            F.avg(residual * residual).alias("mean_loss"),
-            reward_accuracy(F.col("gap")),
-        )
+        join_words(parts, weights, "word_id", broadcast, ["pair_id"])
+        .groupBy("pair_id", "in_train")
+        .agg(or_zero(F.sum(F.col("part") * F.col("weight"))).alias("gap"))
+        .withColumn("residual", ipo_residual(F.col("gap"), F.lit(beta)))
     )
 
 
+def _metrics(gaps: DataFrame, iteration: int) -> dict[str, dict]:
+    by_split = gaps.groupBy(F.when(F.col("in_train"), TRAIN).otherwise(TEST).alias("split")).agg(
+        F.count("*").alias("pairs"), F.avg(F.col("residual") ** 2).alias("mean_loss"), reward_accuracy(F.col("gap"))
+    )
+    return {row.split: {"iteration": iteration, **row.asDict()} for row in by_split.collect()}
+
+
+def _updated(parts: DataFrame, weights: DataFrame, gaps: DataFrame, rate: float) -> DataFrame:
+    """The weights less ``rate`` times the gradient of the summed train loss."""
+    residuals = gaps.where("in_train").select("pair_id", "residual").hint("shuffle_hash")
+    change = -2 * rate * F.col("residual") * F.col("part")
+    changes = parts.join(residuals, "pair_id").select("word_id", change.alias("weight"))
+    return changes.unionByName(weights).groupBy("word_id").agg(F.sum("weight").alias("weight"))
+
+
 def fit_policy(
     pairs: DataFrame,
     out_dir: str,
@@ -84,8 +89,8 @@ def fit_policy(
 ) -> DataFrame:
     """Train on the train split and return both splits' loss and accuracy after 0, 1, 2, ... updates.
 
-    A checkpoint is saved after each update and the last model as ``<out_dir>/final``. Resuming from a
-    checkpoint gives the same model and history as a run that never stopped.
+    A checkpoint is saved after each update, and the last model as ``<out_dir>/final``, a table of ``word`` and
+    ``weight``. Resuming from a checkpoint gives the same model and history as a run that never stopped.
     """
     spark = pairs.sparkSession
     checkpoints = Checkpoints(spark, out_dir, settings.keep_checkpoints)
@@ -93,23 +98,24 @@ def fit_policy(
     if state["step"] > settings.updates:
         raise ValueError(f"{resume_from} is already past update {settings.updates}.")
     history = state["history"]
-    saved = [f"{resume_from}/weights"] if resume_from else []
-    weights = spark.read.schema(TABLES["scorer_weights"]).parquet(*saved)
+    weights = spark.read.schema(_WEIGHTS).parquet(*([f"{resume_from}/weights"] if resume_from else []))
 
-    with cached(_coefficients(pairs, rule)) as coefficients:
-        broadcast = is_small_vocabulary(coefficients.select("word").distinct())
+    occurrences = _branch_words(pairs, rule)
+    vocabulary = materialize(occurrences.where("in_train").select("word").dropna().distinct())
+    broadcast = is_small_vocabulary(vocabulary)
+    # In word order, the look-ups and sums over the large vocabulary keep hitting the same entry.
+    with cached(occurrences.select("pair_id", "in_train", "word_id", "part").sortWithinPartitions("word_id")) as parts:
         for done in range(state["step"], settings.updates + 1):
-            with cached(_one_pass(with_weights(coefficients, weights, broadcast, ["pair_id"]), settings.beta)) as sums:
-                splits = sums.where(F.col("word").isNull()).select("split", "pairs", "mean_loss", "reward_accuracy")
-                metrics = {row.split: {"iteration": done, **row.asDict()} for row in splits.collect()}
+            with cached(_gaps(parts, weights, broadcast, settings.beta)) as gaps:
+                metrics = _metrics(gaps, done)
                 history.extend(metrics.values())
                 log.info("After %d updates: %s", done, metrics)
                 if done == settings.updates:
                     break
                 rate = settings.learning_rate / metrics[TRAIN]["pairs"] if TRAIN in metrics else 0.0
-                moved = (F.col("weight") - rate * F.col("slope")).alias("weight")
                 with checkpoints.write(done + 1, {"settings": asdict(settings), "history": history}) as folder:
-                    weights = save_table(sums.dropna(subset="word").select("word", moved), f"{folder}/weights")
+                    weights = save_table(_updated(parts, weights, gaps, rate), f"{folder}/weights")
 
-    save_table(weights, f"{out_dir}/final")
+    named = vocabulary.join(weights, F.xxhash64("word") == F.col("word_id")).select("word", "weight")
+    save_table(named, f"{out_dir}/final")
     return small_table(spark, history, _HISTORY)

@@ -36,11 +36,11 @@ def is_small_vocabulary(weights: DataFrame) -> bool:
     return fits_broadcast(weights, F.octet_length("word") + 48)
 
 
-def with_weights(rows: DataFrame, weights: DataFrame, broadcast: bool, spread_by: Sequence[str]) -> DataFrame:
-    """Look up each row's ``word``. Without a broadcast, the most frequent words are salted."""
+def join_words(rows: DataFrame, table: DataFrame, key: str, broadcast: bool, spread_by: Sequence[str]) -> DataFrame:
+    """Look up each row's word, keeping the unlisted. Without a broadcast, the most frequent words are salted."""
     if broadcast:
-        return rows.join(F.broadcast(weights), "word", "left")
-    return lookup(rows, weights, ["word"], spread_by, "left")
+        return rows.join(F.broadcast(table), key, "left")
+    return lookup(rows, table, [key], spread_by, "left")
 
 
 def weight_totals(rows: DataFrame, weights: DataFrame, unlisted: float = 0.0) -> DataFrame:
@@ -49,7 +49,7 @@ def weight_totals(rows: DataFrame, weights: DataFrame, unlisted: float = 0.0) ->
     occurrences = rows.select(*keys, F.explode_outer("tokens").alias("word"))
     total = or_zero(F.sum("weight")) + (F.count("word") - F.count("weight")) * unlisted
     return (
-        with_weights(occurrences, weights, is_small_vocabulary(weights), keys)
+        join_words(occurrences, weights, "word", is_small_vocabulary(weights), keys)
         .groupBy(*keys)
         .agg(F.count("word").cast("int").alias("words_used"), total.alias("total"))
     )

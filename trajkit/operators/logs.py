@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trajkit.functions.logprobs import SCORING_CONTEXT, scored_tokens, sum_over
-from trajkit.functions.numeric import or_zero
+from trajkit.functions.logprobs import SCORING_CONTEXT, scored_logprob
 from trajkit.functions.text import or_empty
-from trajkit.operators.relational import latest
+from trajkit.operators.relational import latest, one_row_each
 from trajkit.sources.schemas import SIDES
 
 RUN_PAIR = ("run_id", "pair_id")
@@ -47,23 +46,36 @@ def current_scores(pair_scores: DataFrame) -> DataFrame:
     return entry_scores(newest_entries(score_entries(pair_scores)))
 
 
-def current_likelihoods(eval_logprobs: DataFrame, context: int = SCORING_CONTEXT) -> DataFrame:
-    """Per run and pair, ``chosen`` and ``rejected`` as ``(tokens_used, mean_logprob, truncated)``, newest first.
+def token_rows(log: DataFrame) -> DataFrame:
+    """One row per token of both sides: ``is_chosen``, its ``place`` from 0 and the ``token``, or nulls if none.
 
-    The token lists are reduced where they are read; only these few numbers are shuffled.
+    Group them by ``row``, which keeps copies of a log row apart. The tokens are then added up by the task that
+    read them, in generated code, several times faster than a function over the array would do it.
     """
-    used = {f"{side}_used": scored_tokens(F.col(f"{side}_tokens"), F.col("pad_token_id"), context) for side in SIDES}
-    summaries = []
-    for side in SIDES:
-        tokens = F.col(f"{side}_used")
-        summary = F.struct(
-            or_zero(F.array_size(tokens)).alias("tokens_used"),
-            F.try_divide(sum_over(tokens, lambda token: token.logprob), F.array_size(tokens)).alias("mean_logprob"),
-            (or_zero(F.array_size(f"{side}_tokens")) > context).alias("truncated"),
-        )
-        summaries.append(summary.alias(side))
+    sides = one_row_each(is_chosen=[True, False], tokens=[F.col(f"{side}_tokens") for side in SIDES])
+    numbered = log.withColumn("row", F.monotonically_increasing_id())
+    return numbered.select("*", sides).select("*", F.posexplode_outer("tokens").alias("place", "token"))
+
+
+def of_side(side: str, value: Column) -> Column:
+    """The value in the ``token_rows`` of one side, and null in those of the other."""
+    return F.when(F.col("is_chosen") == (side == "chosen"), value)
+
+
+def current_likelihoods(eval_logprobs: DataFrame, context: int = SCORING_CONTEXT) -> DataFrame:
+    """Per run and pair, the newest ``chosen`` and ``rejected`` as ``(tokens_used, mean_logprob, truncated)``."""
+    logprob = scored_logprob(F.col("token"), F.col("place"), F.col("pad_token_id"), context)
+
+    def summary(side: str) -> Column:
+        used = of_side(side, logprob)
+        beyond = F.count_if(of_side(side, F.col("place") >= context)) > 0
+        return F.struct(
+            F.count(used).cast("int").alias("tokens_used"), F.avg(used).alias("mean_logprob"), beyond.alias("truncated")
+        ).alias(side)
+
     order = ("scored_at", "log_id")
-    return latest(eval_logprobs.withColumns(used).select(*RUN_PAIR, *order, *summaries), RUN_PAIR, order).drop(*order)
+    summaries = token_rows(eval_logprobs).groupBy("row", *RUN_PAIR, *order).agg(*map(summary, SIDES))
+    return latest(summaries.drop("row"), RUN_PAIR, order).drop(*order)
 
 
 def likelihood_scores(eval_logprobs: DataFrame) -> DataFrame:

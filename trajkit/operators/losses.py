@@ -10,10 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trajkit.functions.logprobs import log_ratio, pair_loss, sum_over
+from trajkit.functions.logprobs import log_ratio, pair_loss
 from trajkit.functions.numeric import exceeds, is_finite, or_zero, share_of
+from trajkit.operators.logs import of_side, token_rows
 from trajkit.operators.ranking import with_previous
-from trajkit.operators.relational import evaluate_once
 from trajkit.sources.schemas import SIDES
 from trajkit.sources.scratch import materialize
 
@@ -32,20 +32,21 @@ def entry_sums(trainer_logprobs: DataFrame) -> DataFrame:
     """Each usable entry once, its token lists reduced to the sums from which any setting's loss follows.
 
     A side's ``head`` is its log-ratio over as many tokens as the shorter side has, its ``tail`` that of the
-    rest. An entry is usable if both lists have tokens and all their values are finite, which shows in the sums.
+    rest. An entry is usable if both lists have tokens and all their values are finite.
     """
-    shared = F.least(*(F.size(f"{side}_tokens") for side in SIDES))
-    sums = {"chosen_logprob": sum_over(F.col("chosen_tokens"), lambda token: token.policy_lp)}
+    lengths = {f"{side}_length": F.size(f"{side}_tokens") for side in SIDES}
+    filled = trainer_logprobs.withColumns(lengths).where((F.col("chosen_length") > 0) & (F.col("rejected_length") > 0))
+    ratio, in_head = log_ratio(F.col("token")), F.col("place") < F.least(*lengths)
+    sums = [F.sum(of_side("chosen", F.col("token.policy_lp"))).alias("chosen_logprob")]
     for side in SIDES:
-        tokens = F.col(f"{side}_tokens")
-        sums[f"{side}_length"] = F.size(tokens)
-        sums[f"{side}_head"] = log_ratio(F.slice(tokens, 1, shared))
-        sums[f"{side}_tail"] = log_ratio(F.slice(tokens, shared + 1, F.size(tokens)))
-    both_filled = (F.size("chosen_tokens") > 0) & (F.size("rejected_tokens") > 0)
+        for part, in_part in (("head", in_head), ("tail", ~in_head)):
+            sums.append(or_zero(F.sum(of_side(side, F.when(in_part, ratio)))).alias(f"{side}_{part}"))
     return (
-        evaluate_once(trainer_logprobs.where(both_filled), **sums)
-        .where(is_finite(sum(map(F.col, sums))))
-        .select("entry_id", "config_id", "step", "phase", *sums)
+        token_rows(filled)
+        .groupBy("row", "entry_id", "config_id", "step", "phase", *lengths)
+        .agg(F.count_if(is_finite(ratio)).alias("finite"), *sums)
+        .where(F.col("finite") == F.col("chosen_length") + F.col("rejected_length"))
+        .drop("row", "finite")
         .distinct()
     )
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trajkit.functions.divergence import area_under, frontier, shares
-from trajkit.functions.logprobs import sum_over
 from trajkit.functions.numeric import is_finite, or_zero
 from trajkit.operators.relational import evaluate_once
 
@@ -14,7 +13,7 @@ SIGN_DIMENSIONS = 6
 
 def usable_vectors(features: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """Each complete, finite, non-zero vector once, with its ``norm``. Those without a ``run_id`` are human."""
-    norm = F.sqrt(sum_over(F.col("features"), lambda value: value.cast("double") * value))
+    norm = F.sqrt(F.expr(" + ".join(f"pow(get(features, {place}), 2)" for place in range(dimensions))))
     return (
         evaluate_once(features.where(F.size("features") == dimensions), norm=norm)
         .where(is_finite(F.col("norm")) & (F.col("norm") > 0))

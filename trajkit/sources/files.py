@@ -6,7 +6,9 @@ import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 _RENAME_THREADS = 16
@@ -22,11 +24,20 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path
+        self._path = self._hadoop_class("Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._claimed: set[str] = set()
 
+    def _hadoop_class(self, name: str):
+        return JavaClass(f"org.apache.hadoop.fs.{name}", self._gateway._gateway_client)
+
+    @cached_property
+    def _superseding(self):
+        rename = self._hadoop_class("Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        return options
+
     def _open(self, path: str):
         location = self._path(path)
         return location.getFileSystem(self._conf), location
@@ -53,11 +64,8 @@ class Files:
         """Rename in one step, creating missing folders. A file already at the target is superseded."""
         fs, location = self._open(target)
         fs.mkdirs(location.getParent())
-        rename = self._hadoop.fs.Options.Rename
-        options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = self._hadoop.fs.FileContext.getFileContext(fs.getUri(), self._conf)
-        context.rename(self._path(source), location, options)
+        context = self._hadoop_class("FileContext").getFileContext(fs.getUri(), self._conf)
+        context.rename(self._path(source), location, self._superseding)
 
     def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
         """Carry out ``(source, target)`` renames several at a time, as each mostly waits for the file system."""
