@@ -8,9 +8,10 @@ from tests.helpers import at
 
 PAIRS = 400
 
-WORDS = ["a", "b", "c", "A", "é", "é", "😀", "￮", "x​y", "1", "3.5", "1,000", "2-3", "end.", "(so)", "it's"]
+WORDS = ["a", "b", "c", "A", "é", "e\u0301", "😀", "\uffee", "x\u200by"]
+WORDS += ["1", "3.5", "1,000", "2-3", "end.", "(so)", "it's"]
 WORDS += ["&amp;lt;", "&quot;", "<skipped>", "well-\nknown", "true", "[1]", '"q"', "\\", "...", "user:"]
-SPACES = [" "] * 12 + ["  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", " ", " ", "　"]
+SPACES = [" "] * 12 + ["  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u2028", "\u3000"]
 STOCK = "this notice was left by a bot and is made up for the test".split()
 FILES = ["reddit_shard_00000", "reddit_shard_00001", "reddit_archive_shard_00002", "Reddit_shard_00003", "manual"]
 FILES += ["hacker_news_shard_00004", "a_shard_b_shard_00005", "reddit é+%41 [x]_shard_00006"]
@@ -49,7 +50,7 @@ class _Draws(random.Random):
         if self.random() < 0.05:
             return self.choice(BROKEN_LISTS)
         extras = self.choice([{}, {"author": "anon", "flair": {"role": "regular", "badges": [1]}}])
-        style = {"ensure_ascii": self.random() < 0.5, "sort_keys": self.random() < 0.5, "indent": self.choice([None, 1])}
+        style = {name: self.choice([None, True]) for name in ("ensure_ascii", "sort_keys", "indent")}
         return self.choice(["", " \n"]) + json.dumps([turn | extras for turn in turns], **style)
 
     def shard_row(self, pair_id: int) -> dict:
@@ -62,7 +63,7 @@ class _Draws(random.Random):
             "prompt": self.as_json(prompt),
             "chosen": self.as_json(self.side(prompt)),
             "rejected": self.as_json(self.side(prompt)),
-            "score_delta": self.choice([0.5, 1.0, 2.0, 10.0, 10.5, 200.0, self.random()] * 3 + [0.0, -1.0, *SCORES[-4:]]),
+            "score_delta": self.choice([0.5, 1.0, 2.0, 10.0, 10.5, 200.0, self.random()] * 3 + SCORES),
             "crawled_at": self.choice([None, at(-30_000_000), at(-1), at(self.randrange(4000))]),
         }
 
@@ -96,7 +97,7 @@ class _Draws(random.Random):
             "implicit_reward_accuracy": number(),
             "samples": [{"rm_score_delta": 1.0}],
             "dotted.key": {"x": 1},
-            "extra_metrics": {"diversity": {"distinct_1": number(), "self_bleu": number()}, "mauve": {"mauve": number()}},
+            "extra_metrics": {"diversity": {"distinct_1": number()}, "mauve": {"mauve": number()}},
             "one": {"two": {"three": {"four": {"five": number()}}}},
         }
         kept = {key: value for key, value in optional.items() if self.random() < 0.8}
@@ -133,7 +134,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
         }
 
     def run(number: int) -> dict:
-        paths = ["final", "out/a/final", "out/a/checkpoint-2", "out/b/", "/abs//x", "../up/x", "_h/ü %41+*/x", "s3://b/x"]
+        paths = ["final", "out/a/final", "out/a/checkpoint-2", "out/b/"]
+        paths += ["/abs//x", "../up/x", "_h/ü %41+*/x", "file://host/x"]
         contradictory = number > 3 and draws.random() < 0.25
         return {
             "run_id": number,
@@ -181,7 +183,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "shard_rows": [draws.shard_row(number - 5) for number in range(PAIRS)],
         "train_configs": [config(number) for number in range(16)],
         "eval_runs": [run(number) for number in range(30)],
-        "scorer_weights": [{"word": word, "weight": draws.randrange(-999, 999) / 1024} for word in [*WORDS[:9], "user:"]],
+        "scorer_weights": [{"word": word, "weight": draws.randrange(-999, 999) / 1024} for word in WORDS[1::2]],
         "generations": [*draws.log("gen_id", 1500, generation), lone],
         "generation_scores": draws.log("gen_id", 1550, scored),
         "pair_scores": draws.log("score_id", 6000, lambda: {**run_and_pair(), "subject": pick(SUBJECTS), **scored()}),

@@ -22,7 +22,8 @@ def logs(spark, tmp_path_factory):
     """One pair, a baseline without a reward model, a checkpoint that asks for everything, and a refused run."""
     run = {"model_name": "org/m", "profile": "local", "best_of_n": 0, "extra_metrics": True, "started_at": at(0)}
     tuned = {"checkpoint_path": "outputs/größe/final", "reward_model": "judge", "best_of_n": 2}
-    replies = [("sample", "grüße 😀"), ("best_of_n", "worse"), ("best_of_n", "better"), *[("diversity", "a good one")] * 2]
+    replies = [("sample", "grüße 😀"), ("best_of_n", "worse"), ("best_of_n", "better")]
+    replies += [("diversity", "a good one")] * 2
     subjects = {"chosen": 2.0, "rejected": 0.5, "chosen_start": 0.25}
     logged = {"run_id": 2, "pair_id": 1, "created_at": at(0), "scored_at": at(0)}
     folder = write_tables(
@@ -33,7 +34,10 @@ def logs(spark, tmp_path_factory):
             {**run, "run_id": 2, "baseline": False, **tuned},
             {**run, "run_id": 3, "baseline": False},
         ],
-        generations=[{**logged, "gen_id": n, "sample_no": n, "kind": k, "reply": r} for n, (k, r) in enumerate(replies)],
+        generations=[
+            {**logged, "gen_id": number, "sample_no": number, "kind": kind, "reply": reply}
+            for number, (kind, reply) in enumerate(replies)
+        ],
         generation_scores=[{**logged, "gen_id": n, "score": n + 1.0} for n in range(3)],
         pair_scores=[{**logged, "score_id": n, "subject": s, "score": subjects[s]} for n, s in enumerate(subjects)],
     )
@@ -58,8 +62,10 @@ def test_reports_are_nested_json_and_compare_with_their_baseline(spark, evaluati
     assert json.loads(baseline) == {"eval_mode": "baseline", **header, "checkpoint": None, "samples": []}
 
     tuned = Path(out, "reports/outputs/größe/eval_results.json").read_text("utf-8")
-    sample = {"generated": "grüße 😀", "chosen_start": "a good answer", "rm_score_generated": 1.0, "rm_score_chosen": 0.25}
-    pick = {"best": {"text": "better", "rm_score": 3.0}, "worst": {"text": "worse", "rm_score": 2.0}, "all_scores": [3, 2]}
+    sample = {"prompt": chat("question 1"), "generated": "grüße 😀", "chosen_start": "a good answer"}
+    sample |= {"rm_score_generated": 1.0, "rm_score_chosen": 0.25, "rm_score_delta": 0.75}
+    pick = {"prompt": chat("question 1"), "all_scores": [3.0, 2.0], "score_spread": 1.0}
+    pick |= {"best": {"text": "better", "rm_score": 3.0}, "worst": {"text": "worse", "rm_score": 2.0}}
     assert "grüße 😀" in tuned
     assert json.loads(tuned) == {
         "eval_mode": "dpo",
@@ -67,11 +73,12 @@ def test_reports_are_nested_json_and_compare_with_their_baseline(spark, evaluati
         "checkpoint": "outputs/größe/final",
         "rm_first_turn_accuracy": {"accuracy": 0.0, "mean_score_delta": 0.0, "num_eval": 0},
         "rm_full_trajectory_accuracy": {"accuracy": 1.0, "mean_score_delta": 1.5, "num_eval": 1},
-        "samples": [{"prompt": chat("question 1"), **sample, "rm_score_delta": 0.75}],
-        "best_of_n": {"n": 2, "mean_spread": 1.0, "samples": [{"prompt": chat("question 1"), **pick, "score_spread": 1}]},
+        "samples": [sample],
+        "best_of_n": {"n": 2, "mean_spread": 1.0, "samples": [pick]},
     }
 
-    gains = {row.metric: row.gain for row in compare_with_baselines(read_report_tree(spark, f"{out}/reports"), out).collect()}
+    compared = compare_with_baselines(read_report_tree(spark, f"{out}/reports"), out)
+    gains = {row.metric: row.gain for row in compared.collect()}
     assert (gains["implicit_reward_accuracy"], gains["best_of_n.n"]) == (0.0, None)
 
 
@@ -100,13 +107,15 @@ def test_reports_stay_inside_their_tree_and_are_overwritten_whole(spark, tmp_pat
 
 
 def saved(spark, bodies):
-    rows = [{"report_id": n, "report_path": "r.json", "body": body, "written_at": at(0)} for n, body in enumerate(bodies)]
+    file = {"report_path": "r.json", "written_at": at(0)}
+    rows = [{"report_id": number, "body": body, **file} for number, body in enumerate(bodies)]
     return frame(spark, "eval_reports", rows)
 
 
 def test_bodies_that_are_no_report_are_set_aside_with_a_reason(spark, out):
     # Deliberately corrupted bodies.
-    reasons = {None: "empty", " ": "empty", '{"a":': "bad_json", "[" * 100_000: "bad_json", "[]": "not_object", "{}": "foreign"}
+    reasons = {None: "empty", " ": "empty", '{"a":': "bad_json", "[]": "not_object", "{}": "foreign"}
+    reasons["[" * 100_000] = "bad_json"
     assert ingest_reports(saved(spark, reasons), out).isEmpty()
     assert {row.body: row.reason for row in spark.read.parquet(f"{out}/set_aside").collect()} == reasons
 
@@ -120,7 +129,8 @@ def test_unusual_numbers_and_keys(spark):
 def test_the_suite_agrees_with_the_single_metrics(spark, awkward_dir):
     suite = generations.extra_metrics_suite(spark, awkward_dir)
     assert_same_rows(suite.drop("mauve"), sql_result(generations_sql.EXTRA_METRICS_WITHOUT_MAUVE, awkward_dir))
-    assert_same_rows(suite.select("run_id", "mauve").dropna(), features.mauve_score(spark, awkward_dir).select("run_id", "mauve"))
+    alone = features.mauve_score(spark, awkward_dir)
+    assert_same_rows(suite.select("run_id", "mauve").dropna(), alone.select("run_id", "mauve"))
 
 
 def test_the_suite_skips_what_it_cannot_compute(spark, logs, tmp_path, out, caplog):

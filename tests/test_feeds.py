@@ -16,7 +16,8 @@ def pairs_of(spark, *rows):
 
 def test_supervised_feed_is_json_lines_with_nulls_spelled_out(spark, out):
     # Made-up turns.
-    pairs = with_split(pairs_of(spark, shard_row(1, prompt=chat(None), chosen=chat("")), shard_row(2, prompt=[], chosen=[])))
+    rows = shard_row(1, prompt=chat(None), chosen=chat("")), shard_row(2, prompt=[], chosen=[])
+    pairs = with_split(pairs_of(spark, *rows))
     for _ in range(2):
         SFT_FEED.write(pairs, out)
     lines = [json.loads(line) for part in Path(out).glob("split=*/part-*") for line in part.read_text().splitlines()]
@@ -49,4 +50,5 @@ def test_first_turn_feed_holds_the_prompt_and_one_reply(spark, out):
     long_thread = shard_row(1, prompt=chat("q"), chosen=chat("q", "first", "more?", "second"))
     cut, skipped = export_first_turns(pairs_of(spark, long_thread, shard_row(2, rejected=chat("question 2"))), out)
     (record,) = cut.toArrow().to_pylist()
-    assert (record["chosen_first"], record["rejected_first"], skipped) == (chat("q", "first"), chat("q", "a bad answer"), 1)
+    assert (record["chosen_first"], record["rejected_first"]) == (chat("q", "first"), chat("q", "a bad answer"))
+    assert skipped == 1

@@ -48,7 +48,7 @@ def test_previous_rows_across_empty_blocks(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_lookup(spark, skewed, how):
     table = spark.range(80).select(F.col("id").alias("key"), (F.col("id") * 2).alias("label"))
-    salted = lookup(skewed, table, ["key"], ["id"], how, hot_rows=2000)
+    salted = lookup(skewed, table, ["key"], ["id"], how)
     assert_same_rows(salted, skewed.join(table, "key", how))
     assert largest_task(salted) < ROWS / 3
 

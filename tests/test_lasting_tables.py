@@ -12,6 +12,7 @@ from trajkit.operators.logs import SUBJECTS, current_scores
 from trajkit.plans.current import CurrentMetrics, CurrentScores
 from trajkit.plans.dataset import load_pairs
 from trajkit.plans.incremental import PairStore
+from trajkit.sources import keyed_table
 from trajkit.sources.files import Files
 from trajkit.sources.keyed_table import KeyedTable
 from trajkit.sources.tables import Tables
@@ -66,7 +67,8 @@ def test_a_newer_report_replaces_all_metrics_of_its_path(spark, out):
 
     def after(minute, body=None, **metrics):
         saved = {"report_id": minute, "report_path": "r.json", "written_at": at(minute)}
-        table.merge(frame(spark, "eval_reports", [{**saved, "body": body or json.dumps({"eval_mode": "dpo", **metrics})}]))
+        saved["body"] = body or json.dumps({"eval_mode": "dpo", **metrics})
+        table.merge(frame(spark, "eval_reports", [saved]))
         return {row.metric: row.metric_value for row in table.read().collect()}
 
     assert after(2, a=1, b=2) == {"a": 1, "b": 2}
@@ -88,3 +90,13 @@ def test_a_merge_rewrites_only_its_buckets_and_a_replayed_batch_counts_once(spar
     add(1, 1)
     assert dict(table.read().collect()) == {key: 2 if key == 0 else 1 for key in range(100)}
     assert sorted(len(list(version.glob("bucket=*"))) for version in Path(out).glob("data-*")) == [1, 8]
+
+
+def test_a_writer_clears_away_only_its_own_unused_files(spark, out, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_READABLE_VERSIONS", 1)
+    for versions in (1, 3):
+        table = KeyedTable(spark, out, "id bigint", ["id"], buckets=1)
+        for size in range(1, versions + 1):
+            table.upsert(spark.range(size), ["id"])
+    assert table.read().count() == 3
+    assert len(list(Path(out).glob("data-*"))) == 2

@@ -42,7 +42,8 @@ def descend(pairs, updates):
         for split in ("train", "test"):
             gaps = [gap(pair) for pair in pairs if pair["split"] == split]
             loss, accuracy = mean((d - target) ** 2 for d in gaps), sum(d > 1e-9 for d in gaps) / len(gaps)
-            history.append(dict(split=split, iteration=iteration, pairs=len(gaps), mean_loss=loss, reward_accuracy=accuracy))
+            figures = {"pairs": len(gaps), "mean_loss": loss, "reward_accuracy": accuracy}
+            history.append({"split": split, "iteration": iteration, **figures})
         if iteration < updates:
             for pair, residual in [(pair, gap(pair) - target) for pair in train]:
                 for sign, words in branches(pair):

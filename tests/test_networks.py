@@ -1,0 +1,172 @@
+"""The compact chat network, its training, and the jobs that chat models plug into. All turns are made up."""
+
+import shutil
+from collections import Counter
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tests.helpers import assert_same_rows, at, chat, frame, records, shard_row, sql_result, write_tables
+from trajkit.models.finetune import Schedule, pair_objective
+from trajkit.models.network import ChatNetwork
+from trajkit.models.scorers import WordScorer
+from trajkit.operators.configurations import configured_pairs
+from trajkit.operators.losses import configured_losses
+from trajkit.operators.validation import valid_pairs
+from trajkit.plans.evaluation import evaluate
+from trajkit.plans.inference import Models, generate_replies, score_with_models
+from trajkit.plans.tuning import tune_networks
+from trajkit.queries import datasets_sql, inputs, networks
+from trajkit.sources.tables import Tables
+
+WORDS = ["a", "good", "bad", "answer"]
+SETTINGS = {"beta": 0.3, "rpo_alpha": 0.1, "ld_alpha": 0.25}
+PAIR = {
+    "prompt": chat("a question"),
+    "chosen": chat("a good good answer", None, first="assistant"),
+    "rejected": chat("bad", first="assistant"),
+    **SETTINGS,
+}
+
+
+@pytest.fixture(scope="module")
+def small_dir(tmp_path_factory):
+    """Sixty pairs that all prefer 'good' to 'bad', two configurations and three runs, of which one is refused."""
+    config = {"folder": "v0", "test_split": 0.2, "beta": 0.3, "logging_steps": 1}
+    run = {"baseline": True, "model_name": "m", "profile": "local", "best_of_n": 0, "extra_metrics": False}
+    tuned = {"baseline": False, "checkpoint_path": "c", "reward_model": "judge", "best_of_n": 3, "extra_metrics": True}
+    runs = [run, run | tuned, run | {"best_of_n": 2}]
+    return write_tables(
+        tmp_path_factory.mktemp("networks"),
+        shard_rows=[shard_row(number) for number in range(59)] + [shard_row(59, prompt=[], chosen=[], rejected=[])],
+        train_configs=[config | {"config_id": 1, "loss_type": "ipo"}, config | {"config_id": 2, "loss_type": "other"}],
+        eval_runs=[options | {"run_id": number, "started_at": at(0)} for number, options in enumerate(runs, 1)],
+        scorer_weights=[{"word": "good", "weight": 1.0}],
+    )
+
+
+def trained_a_little():
+    frozen = ChatNetwork(WORDS)
+    noise = np.random.default_rng(1).normal(0, 0.05, len(frozen.parameters))
+    return ChatNetwork(WORDS, frozen.parameters + noise), frozen
+
+
+@pytest.mark.parametrize("loss_type", ["none", "sigmoid", "hinge", "ipo"])
+def test_gradient_equals_finite_differences(loss_type):
+    (policy, frozen), pair = trained_a_little(), PAIR | {"loss_type": loss_type}
+    gradient = policy.gradient(*pair_objective(policy, frozen, pair)[2:])
+    for direction in np.random.default_rng(2).normal(0, 0.002, (5, len(gradient))):
+        ahead, behind = (ChatNetwork(WORDS, policy.parameters + step) for step in (direction, -direction))
+        change = pair_objective(ahead, frozen, pair)[0] - pair_objective(behind, frozen, pair)[0]
+        assert change / 2 == pytest.approx(gradient @ direction, rel=0.02, abs=1e-6)
+
+
+def test_the_loss_in_training_is_the_one_rebuilt_from_logs(spark):
+    policy, frozen = trained_a_little()
+    logged = {}
+    for side in ("chosen", "rejected"):
+        windows = policy.windows(PAIR[side], after=PAIR["prompt"])
+        logged[f"{side}_tokens"] = list(zip(policy.logprobs(windows).tolist(), frozen.logprobs(windows).tolist()))
+    configs = [{"config_id": n, "loss_type": name, **SETTINGS} for n, name in enumerate(["sigmoid", "hinge", "ipo"])]
+    entries = frame(spark, "trainer_logprobs", [{"entry_id": n, "config_id": n, **logged} for n in range(3)])
+    rebuilt = configured_losses(entries, frame(spark, "train_configs", configs)).orderBy("config_id").collect()
+    for row, config in zip(rebuilt, configs, strict=True):
+        assert pair_objective(policy, frozen, PAIR | config)[:2] == pytest.approx((row.loss, row.margin), abs=1e-5)
+
+
+def test_sampling_follows_its_seed_and_its_nucleus():
+    network, prompts = trained_a_little()[0], [chat("a question")] * 40
+    replies = network.reply(prompts, range(40), 0.8, 0.95, max_new_tokens=6)
+    assert network.reply(prompts[:1], [7], 0.8, 0.95, 6) == [replies[7]]
+    assert len(set(replies)) > 10 and max(len(reply.split()) for reply in replies) == 6
+    assert set(" ".join(replies).split()) == set(WORDS)
+    assert len(set(network.reply(prompts, range(40), 0.8, 1e-9, 6))) == 1
+
+
+def test_each_configuration_gets_the_pairs_of_its_dry_run(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    pairs = configured_pairs(tables["train_configs"], valid_pairs(tables["shard_rows"]))
+    found = pairs.groupBy("config_id", "split").agg(F.max("split_rank"), F.min_by("pair_id", "split_rank"))
+    expected = {
+        (row["config_id"], split, row[f"{split}_pairs"], row[f"first_{split}_pair"])
+        for row in records(sql_result(datasets_sql.TRAINING_DRY_RUN, awkward_dir))
+        for split in ("train", "test")
+        if row[f"{split}_pairs"]
+    }
+    assert set(found.collect()) == expected
+
+
+def test_supervised_training_learns_and_resumes_as_if_never_stopped(spark, small_dir, out):
+    configs = Tables(spark, small_dir)["train_configs"]
+    pairs = configured_pairs(configs, inputs.pairs(spark, small_dir))
+
+    def train(folder, epochs, resume=False):
+        schedule = Schedule(epochs, steps_per_epoch=1, block_pairs=16, batch_pairs=2)
+        return tune_networks(pairs, configs, f"{out}/{folder}", "sft", schedule, resume=resume)["sft"]
+
+    whole = train("whole", 2)
+    losses = [row.eval_loss for row in whole.history.where("config_id = 1").orderBy("step").collect()]
+    assert losses[0] > losses[1] > losses[2]
+    train("resumed", 1)
+    resumed = train("resumed", 2, resume=True)
+    assert_same_rows(resumed.history, whole.history)
+    assert_same_rows(resumed.models, whole.models)
+
+
+def test_preference_training_learns_the_preference(spark, small_dir):
+    first, *_, last = networks.neural_preference_finetune(spark, small_dir).orderBy("step").collect()
+    assert (first.config_id, first.reward_accuracy, first.eval_loss) == (1, 0, pytest.approx(1 / 0.6**2))
+    assert (last.config_id, last.reward_accuracy) == (1, 1) and last.eval_loss < first.eval_loss
+
+
+def test_every_accepted_run_gets_the_replies_it_asked_for(spark, small_dir):
+    replies = networks.neural_reply_generation(spark, small_dir).collect()
+    per_prompt = {(1, "sample"): 1, (2, "sample"): 1, (2, "best_of_n"): 3, (2, "diversity"): 8}
+    assert Counter((row.run_id, row.kind) for row in replies) == {key: 3 * count for key, count in per_prompt.items()}
+    assert len({row.gen_id for row in replies}) == len(replies)
+
+
+def test_logs_written_with_plugged_in_models_can_be_evaluated(spark, small_dir, out):
+    class Echo:
+        """Says who it is and how it was sampled. Only the checkpoint likes good answers."""
+
+        pad_token_id = 0
+
+        def __init__(self, model_name, checkpoint_path):
+            self.name = checkpoint_path or model_name
+
+        def reply(self, prompts, seeds, temperature, top_p, max_new_tokens):
+            return [f"{self.name} {temperature} {top_p} {max_new_tokens}" for _ in prompts]
+
+        def token_logprobs(self, conversations):
+            return [[(1, None), (1, ("good" in str(turns)) * (self.name == "c") - 2.0)] for turns in conversations]
+
+        def embed(self, texts):
+            return [[float(len(text))] for text in texts]
+
+    tables, test = Tables(spark, small_dir), inputs.pairs(spark, small_dir).where("pair_id < 4")
+    generations = generate_replies(tables["eval_runs"], test, Echo, out, batch_size=3)
+    assert {row.reply for row in generations.collect()} == {"m 0.7 0.9 512", "c 0.7 0.9 512", "c 0.8 0.95 512"}
+
+    scorer = WordScorer(tables["scorer_weights"])
+    logs = score_with_models(tables["eval_runs"], test, generations, Models(Echo, scorer, scorer), out)
+    sizes = {"eval_logprobs": 8, "pair_scores": 20, "generation_scores": 16}
+    sizes |= {"tone_predictions": 32, "text_features": 36}
+    assert {name: logs[name].count() for name in sizes} == sizes
+
+    shutil.copy(tables.path("eval_runs"), out)
+    runs = evaluate(logs, test).runs.orderBy("run_id").select("implicit_accuracy", "full_accuracy", "mean_spread")
+    assert runs.collect() == [(0, None, None), (1, 1, 0), (None, None, None)]
+
+
+def test_bulk_scoring_copes_with_awkward_rows(spark, awkward_dir):
+    outputs = records(networks.neural_model_scoring(spark, awkward_dir))
+    checks = {
+        "mean_logprob": lambda row: row["score"] is None or row["score"] < 0,
+        "reward": lambda row: np.isfinite(row["score"]),
+        "tone": lambda row: 0.5 <= row["score"] <= 1,
+        "features": lambda row: len(row["features"]) == 32 and np.isfinite(row["features"]).all(),
+    }
+    assert {row["output"] for row in outputs} == set(checks)
+    assert all(checks[row["output"]](row) for row in outputs)

@@ -38,7 +38,8 @@ def test_summaries_do_not_read_the_replies(spark, sample_dir, plan_of):
 
 
 @pytest.mark.parametrize(
-    "query", [generations.self_bleu_scores, generations.memorized_spans, rewards.conversation_scores, rewards.paired_run_gain]
+    "query",
+    [generations.distinct_n, generations.memorized_spans, rewards.conversation_scores, rewards.paired_run_gain],
 )
 def test_heavy_queries_stay_in_the_jvm_and_off_single_tasks(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))

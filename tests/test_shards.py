@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -41,9 +42,15 @@ def test_a_shard_may_be_a_folder_of_parts(spark, tmp_path):
     assert len({row.pair_id for row in rows}) == 2
 
 
+def test_votes_stored_as_whole_numbers_are_read_as_doubles(spark, tmp_path):
+    pq.write_table(pa.Table.from_pylist([shard_row(0, score_delta=3)]), tmp_path / "votes_shard_00000.parquet")
+    assert repr(load_pairs(spark, str(tmp_path)).first().score_delta) == "3.0"
+
+
 def test_a_source_is_a_literal_prefix_and_other_files_stay_unopened(spark, crawl):
     (crawl / "news_shard_00001.parquet").write_text("deliberately not Parquet")
-    numbered = with_load_numbers(load_pairs(spark, str(crawl), LoadSettings(source="forum"))).orderBy("load_no").collect()
+    pairs = load_pairs(spark, str(crawl), LoadSettings(source="forum"))
+    numbered = with_load_numbers(pairs).orderBy("load_no").collect()
     expected = [("forum_old", index) for index in range(10)] + [("forum", index) for index in range(20)]
     assert [(row.source, row.row_index) for row in numbered] == expected
     assert [row.load_no for row in numbered] == list(range(1, 31))
@@ -52,7 +59,7 @@ def test_a_source_is_a_literal_prefix_and_other_files_stay_unopened(spark, crawl
 
 def test_build_counts_and_replaces_its_output_on_a_rerun(spark, crawl, out):
     first = build_dataset(spark, str(crawl), out)
-    assert first.counts == {"total_rows": 53, "invalid": 1, "loaded": 52, "kept": 50, "dropped": 2, "train": 47, "test": 3}
+    assert first.counts == dict(total_rows=53, invalid=1, loaded=52, kept=50, dropped=2, train=47, test=3)
 
     second = build_dataset(spark, str(crawl), out, LoadSettings(threshold=1.0, split=SplitRule(0.25, seed=1)))
     assert Counter(row.split for row in spark.read.parquet(f"{out}/pairs").collect()) == {"train": 15, "test": 5}

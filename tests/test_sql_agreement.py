@@ -1,5 +1,6 @@
 """Every query with a fixed result against its statement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -9,24 +10,44 @@ import pytest
 from tests.helpers import assert_same_rows, sql_result
 from trajkit.queries.catalog import all_queries
 
-CASES = [
-    pytest.param(query, statement, id=name)
-    for name, query in all_queries().items()
+QUERIES = all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
     if find_spec(f"{query.__module__}_sql")
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-]
+}
 
 
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_agrees_with_sql(spark, data_dir, query, statement):
-    expected = sql_result(statement, data_dir)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases, started ahead and several at a time: on small tables a query mostly waits."""
+    selected = (item.callspec.params for item in request.session.items if item.function is test_query_agrees_with_sql)
+    cases = [(case["name"], request.getfixturevalue(case["data_dir"])) for case in selected]
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_agrees_with_sql(results, data_dir, name):
+    expected = sql_result(STATEMENTS[name], data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[name, data_dir].result(), expected)
 
 
 @pytest.mark.parametrize(
     "other",
-    [{"k": [1], "v": [0.5]}, {"k": [1, 2], "v": [0.5, 0.0]}, {"k": [1, 3], "v": [0.5, None]}, {"k": [1, 2], "w": [0.5, None]}],
+    [
+        {"k": [1], "v": [0.5]},
+        {"k": [1, 2], "v": [0.5, 0.0]},
+        {"k": [1, 3], "v": [0.5, None]},
+        {"k": [1, 2], "w": [0.5, None]},
+    ],
 )
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):

@@ -3,12 +3,16 @@ import sys
 
 import pytest
 
+from tests.helpers import assert_same_rows, sql_result
 from trajkit.functions.text import bleu_tokens, words
+from trajkit.operators import skew
 from trajkit.operators.bleu import self_bleu
+from trajkit.queries import generations_sql, inputs
 
 
 def apply(spark, function, texts):
-    return [row[0] for row in spark.createDataFrame([(text,) for text in texts], "t string").select(function("t")).collect()]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    return [row[0] for row in rows.select(function("text")).collect()]
 
 
 def test_words_split_at_exactly_the_characters_at_which_python_splits(spark):
@@ -28,7 +32,8 @@ def test_bleu_tokens(spark):
     assert [" ".join(tokens) for tokens in apply(spark, bleu_tokens, cases)] == list(cases.values())
 
 
-def test_self_bleu_of_cases_worked_out_by_hand(spark):
+@pytest.mark.parametrize("small_group", [0, 2, 128])
+def test_self_bleu_of_cases_worked_out_by_hand(spark, small_group):
     groups = [
         {"a b c d e": 100, "a  b c d e": 100},
         {"a b c": 0, "x y z": 0, "": 0},
@@ -42,4 +47,10 @@ def test_self_bleu_of_cases_worked_out_by_hand(spark):
         "gen_id bigint, run_id bigint, pair_id bigint, reply string",
     )
     expected = {gen_id: bleu for gen_id, (_, _, bleu) in enumerate(rows) if bleu is not None}
-    assert {row.gen_id: row.bleu for row in self_bleu(texts).collect()} == pytest.approx(expected)
+    assert {row.gen_id: row.bleu for row in self_bleu(texts, small_group).collect()} == pytest.approx(expected)
+
+
+def test_self_bleu_of_groups_spread_over_tasks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    spread = self_bleu(inputs.texts(spark, awkward_dir), small_group=1)
+    assert_same_rows(spread, sql_result(generations_sql.SELF_BLEU_SCORES, awkward_dir))

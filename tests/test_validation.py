@@ -24,7 +24,7 @@ UNUSUAL_LISTS = [
     '[{"role": "user", "content": "x", "votes": 01}]',
     '[{"role": "user", "content": "raw\nnewline"}]',
     '[],[{"role": "0"}]]',
-    "﻿[]",
+    "\ufeff[]",
     "\t[ ]\r\n",
 ]
 
@@ -40,7 +40,8 @@ def verdict(text):
     if not isinstance(value, list):
         return "not_array"
     fields = ("role", "content")
-    if all(isinstance(turn, dict) and all(isinstance(turn.get(key, 0), str | None) for key in fields) for turn in value):
+    objects = all(isinstance(turn, dict) for turn in value)
+    if objects and all(isinstance(turn.get(key, 0), str | None) for turn in value for key in fields):
         return [{key: turn[key] for key in fields} for turn in value]
     return "bad_turn"
 

@@ -8,16 +8,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trajkit.models.finetune import DEFAULT_SCHEDULE, Schedule
 from trajkit.models.scorers import WordScorer
-from trajkit.operators.dry_run import dry_run
+from trajkit.operators.configurations import configured_pairs, dry_run
 from trajkit.operators.overlap import NGRAM_SIZE
 from trajkit.operators.split import DEFAULT_SPLIT, SplitRule
+from trajkit.operators.validation import valid_pairs
 from trajkit.plans import dataset, reporting
 from trajkit.plans.evaluation import METRICS, evaluate, held_out_pairs
 from trajkit.plans.extra_metrics import run_extra_metrics
 from trajkit.plans.feeds import STAGES, prepare_feeds
 from trajkit.plans.incremental import PairStore
 from trajkit.plans.scoring import score_and_measure
+from trajkit.plans.tuning import tune_networks
 from trajkit.queries.catalog import all_queries
 from trajkit.sources.reports import read_report_tree
 from trajkit.sources.schemas import TABLES
@@ -94,6 +97,17 @@ def _dry_run(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(dry_run(Tables(spark, args.tables)["train_configs"], read_shards(spark, args.shards)).orderBy("config_id"))
 
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train the compact chat network under every training configuration."""
+    configs = Tables(spark, args.tables)["train_configs"]
+    pairs = configured_pairs(configs, valid_pairs(read_shards(spark, args.shards)))
+    schedule = Schedule(args.epochs, args.steps_per_epoch)
+    tuned = tune_networks(pairs, configs, args.out, args.stage, schedule, args.sft_checkpoint, args.resume)
+    for stage, result in tuned.items():
+        print(stage)
+        _show(result.history.orderBy("config_id", "step"))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the shards that were never loaded to a lasting pair table."""
     print(f"{PairStore(spark, args.out, args.threshold).load_new_shards(args.shards)} new shards")
@@ -155,6 +169,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_watch, filtering, "shards", "out").add_argument("--every", help="keep running, as in '5 minutes'")
     command(_score, judging, "shards", "weights", "out")
 
+    training = command(_train, None, "shards", "tables", "out")
+    training.add_argument("--stage", choices=STAGES, default="dpo")
+    training.add_argument("--epochs", type=int, default=DEFAULT_SCHEDULE.epochs)
+    training.add_argument("--steps-per-epoch", type=int, default=DEFAULT_SCHEDULE.steps_per_epoch)
+    training.add_argument("--sft-checkpoint", help="start from the models in this folder")
+    training.add_argument("--resume", action="store_true", help="continue from the latest checkpoints in <out>")
+
     evaluating = command(_evaluate, judging, "shards", "tables", "out")
     evaluating.add_argument("--run-id", type=int, help="evaluate only this run")
     evaluating.add_argument("--report-path", help="where under <out>/reports that run's report goes")

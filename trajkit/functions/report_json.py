@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 _HEADER = ("eval_mode", "model_name", "profile", "checkpoint")
 _REPORT = pa.struct(
-    [("reason", pa.string()), *((name, pa.string()) for name in _HEADER), ("metrics", pa.map_(pa.string(), pa.float64()))]
+    {"reason": pa.string(), **dict.fromkeys(_HEADER, pa.string()), "metrics": pa.map_(pa.string(), pa.float64())}
 )
 
 

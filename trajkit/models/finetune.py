@@ -1,0 +1,211 @@
+"""Data-parallel training of one ``ChatNetwork`` per training configuration, by averaging parameters.
+
+In each step a share of every configuration's train pairs is cut into blocks of bounded size. A task trains a
+copy of the model on its block, and the copies are averaged (McMahan et al., 2017). Blocks follow the shuffled
+order, not the partitioning, so a retried task and a resumed run repeat the same updates. The models stay a
+table of ``config_id``, ``vocabulary`` and ``parameters``, and all configurations advance in the same jobs.
+"""
+
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from trajkit.functions.text import words
+from trajkit.models.checkpoints import Checkpoints
+from trajkit.models.network import ChatNetwork
+from trajkit.operators.conversations import with_sft_messages, without_repeated_prompt
+from trajkit.operators.losses import reward_accuracy
+from trajkit.operators.relational import merged_in_two_levels, spread_over_tasks
+from trajkit.operators.split import TRAIN, in_split
+from trajkit.sources.schemas import SIDES, TURN_LISTS, TURNS
+from trajkit.sources.scratch import scratch_folder
+from trajkit.sources.tables import save_table
+
+MODELS = "config_id bigint, vocabulary array<string>, parameters array<float>"
+
+_HELD_OUT = -1
+_BLOCK = ("config_id", "block")
+_SQUARE_DECAY = 0.99
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """Every step ends with averaging, a checkpoint and an evaluation. An epoch sees each train pair once."""
+
+    epochs: int = 1
+    steps_per_epoch: int = 2
+    block_pairs: int = 256
+    batch_pairs: int = 8
+    learning_rate: float = 0.005
+    keep_checkpoints: int = 5
+
+
+DEFAULT_SCHEDULE = Schedule()
+
+
+@dataclass(frozen=True)
+class Tuned:
+    """The final ``models``, and the ``history`` of each configuration's held-out figures from step 0 on."""
+
+    models: DataFrame
+    history: DataFrame
+
+
+def base_models(pairs: DataFrame, vocabulary_size: int = 500) -> DataFrame:
+    """An untrained model per configuration, over the most frequent words of its chosen train conversations."""
+    said = words(F.array_join("chosen.content", " "))
+    spoken = in_split(pairs, TRAIN).select("config_id", F.explode(said).alias("word"))
+    place = F.row_number().over(Window.partitionBy("config_id").orderBy(F.desc("count"), "word"))
+    return (
+        spoken.groupBy("config_id", "word")
+        .count()
+        .withColumn("place", place)
+        .where(F.col("place") <= vocabulary_size)
+        .groupBy("config_id")
+        .agg(F.sort_array(F.collect_list("word")).alias("vocabulary"))
+        .withColumn("parameters", F.lit(None).cast("array<float>"))
+    )
+
+
+def load_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The models in a checkpoint or in the ``final`` folder of a finished run."""
+    return spark.read.schema(MODELS).parquet(f"{folder}/models")
+
+
+def supervised_examples(pairs: DataFrame) -> DataFrame:
+    """Train on the whole chosen conversation: the loss is the supervised term alone."""
+    nothing = F.array().cast(TURNS)
+    lists = {"prompt": nothing, "chosen": F.col("messages"), "rejected": nothing}
+    loss = {"loss_type": F.lit("none"), "beta": F.lit(0.0), "rpo_alpha": F.lit(1.0), "ld_alpha": F.lit(1.0)}
+    return with_sft_messages(pairs, single_prefix=True).withColumns(lists | loss).where(F.size("chosen") > 0)
+
+
+def preference_examples(pairs: DataFrame, configs: DataFrame) -> DataFrame:
+    """Train on both branches under the configuration's loss, if that is defined and both branches have turns."""
+    loss_type = F.col("loss_type")
+    defined = loss_type.isin("sigmoid", "hinge") | ((loss_type == "ipo") & (F.col("beta") != 0))
+    settings = configs.where(defined).select("config_id", "loss_type", "beta", "rpo_alpha", "ld_alpha")
+    branches = without_repeated_prompt(pairs).where((F.size("chosen") > 0) & (F.size("rejected") > 0))
+    return branches.join(settings.fillna({"rpo_alpha": 0.0, "ld_alpha": 1.0}), "config_id")
+
+
+def pair_objective(policy: ChatNetwork, frozen: ChatNetwork, pair: dict) -> tuple[float, float, np.ndarray, np.ndarray]:
+    """A pair's loss and margin as in ``operators.losses``, its token windows, and the loss's slope at each."""
+    sides = [policy.windows(pair[side], after=pair["prompt"]) for side in SIDES]
+    windows, lengths, beta = np.concatenate(sides), [len(side) for side in sides], pair["beta"]
+    logprobs = policy.logprobs(windows).astype(np.float64)
+    supervised = np.repeat([-pair["rpo_alpha"] / lengths[0], 0.0], lengths)
+    if pair["loss_type"] == "none":
+        return supervised @ logprobs, 0.0, windows, supervised
+
+    beyond_shorter = np.concatenate([np.arange(length) for length in lengths]) >= min(lengths)
+    weights = np.repeat([1.0, -1.0], lengths) * np.where(beyond_shorter, pair["ld_alpha"], 1.0)
+    ratios = logprobs - frozen.logprobs(windows)
+    margin = beta * weights @ ratios
+    if pair["loss_type"] == "sigmoid":
+        loss, slopes = np.logaddexp(0, -margin), -np.exp(-np.logaddexp(0, margin)) * beta * weights
+    elif pair["loss_type"] == "hinge":
+        loss, slopes = max(1 - margin, 0.0), -beta * weights * (margin < 1)
+    else:
+        per_token = weights / np.repeat(lengths, lengths)
+        residual = per_token @ ratios - 1 / (2 * beta)
+        loss, slopes = residual**2, 2 * residual * per_token
+    return loss + supervised @ logprobs, margin, windows, slopes + supervised
+
+
+def _per_block(share: DataFrame, models: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """Call ``work(policy, frozen, pairs)`` on each block; it returns columns, to which ``config_id`` is added."""
+
+    def run(block: pa.Table, model: pa.Table) -> pa.Table:
+        (row,) = model.to_pylist()
+        policy, frozen = (ChatNetwork(row["vocabulary"], row[name]) for name in ("parameters", "frozen"))
+        result = pa.table(work(policy, frozen, block.sort_by("split_rank").to_pylist()))
+        return result.append_column("config_id", pa.array([row["config_id"]] * result.num_rows, pa.int64()))
+
+    copies = share.select(*_BLOCK).distinct().join(models, "config_id")
+    # The keys of both sides descend from ``share``; named anew, Spark can tell them apart.
+    copies = copies.toDF(*copies.columns)
+    blocks, copies = (spread_over_tasks(rows, *_BLOCK).groupBy(*_BLOCK) for rows in (share, copies))
+    return blocks.cogroup(copies).applyInArrow(run, f"{schema}, config_id bigint")
+
+
+def _weighted_mean(copies: pa.Table) -> pa.Table:
+    pairs = copies["pairs"].to_numpy()
+    mean = np.average(np.stack(copies["parameters"].to_numpy()), axis=0, weights=pairs).astype(np.float32)
+    return pa.table({"pairs": [pairs.sum()], "parameters": [mean], "config_id": copies["config_id"][:1]})
+
+
+def _train_step(share: DataFrame, models: DataFrame, schedule: Schedule) -> DataFrame:
+    def train(policy: ChatNetwork, frozen: ChatNetwork, pairs: list[dict]) -> dict:
+        mean_square = np.zeros_like(policy.parameters)
+        for updates, start in enumerate(range(0, len(pairs), schedule.batch_pairs), 1):
+            batch = pairs[start : start + schedule.batch_pairs]
+            gradient = sum(policy.gradient(*pair_objective(policy, frozen, pair)[2:]) for pair in batch) / len(batch)
+            mean_square += (1 - _SQUARE_DECAY) * (gradient**2 - mean_square)
+            scale = np.sqrt(mean_square / (1 - _SQUARE_DECAY**updates)) + 1e-6
+            policy.parameters -= schedule.learning_rate * gradient / scale
+        return {"pairs": [len(pairs)], "parameters": [policy.parameters]}
+
+    copies = _per_block(share, models, train, "pairs bigint, parameters array<float>")
+    means = merged_in_two_levels(copies, "config_id", _weighted_mean).withColumnRenamed("parameters", "mean")
+    updated = F.coalesce("mean", "parameters").alias("parameters")
+    return models.join(means, "config_id", "left").select("config_id", "vocabulary", updated, "frozen")
+
+
+def _evaluation(held_out: DataFrame, models: DataFrame) -> DataFrame:
+    def measure(policy: ChatNetwork, frozen: ChatNetwork, pairs: list[dict]) -> dict:
+        figures = np.array([pair_objective(policy, frozen, pair)[:2] for pair in pairs])
+        return {"loss": figures[:, 0], "margin": figures[:, 1]}
+
+    return (
+        _per_block(held_out, models, measure, "loss double, margin double")
+        .groupBy("config_id")
+        .agg(F.count("*").alias("pairs"), F.avg("loss").alias("eval_loss"), reward_accuracy(F.col("margin")))
+    )
+
+
+def finetune(
+    examples: DataFrame,
+    start: DataFrame,
+    out_dir: str,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+    resume_from: str | None = None,
+) -> Tuned:
+    """Train the ``start`` models, which also serve as the frozen side of a preference loss.
+
+    ``examples`` are ``supervised_examples`` or ``preference_examples`` of ranked, split pairs with a
+    ``config_id``. Checkpoints, ``history`` and ``final`` are written under ``out_dir``.
+    """
+    spark, last_step = examples.sparkSession, schedule.epochs * schedule.steps_per_epoch
+    checkpoints = Checkpoints(spark, out_dir, schedule.keep_checkpoints)
+    done = checkpoints.state(resume_from)["step"] if resume_from else 0
+    if resume_from:
+        models = spark.read.schema(f"{MODELS}, frozen array<float>").parquet(f"{resume_from}/models")
+    else:
+        models = save_table(start.withColumn("frozen", F.col("parameters")), f"{out_dir}/start/models")
+
+    place, in_train = F.col("split_rank") - 1, F.col("split") == TRAIN
+    dealt = examples.join(models, "config_id", "semi").select(
+        *("config_id", "split_rank", *TURN_LISTS, "loss_type", "beta", "rpo_alpha", "ld_alpha"),
+        F.when(in_train, place % schedule.steps_per_epoch).otherwise(_HELD_OUT).alias("share"),
+        F.floor(place / F.when(in_train, schedule.steps_per_epoch).otherwise(1) / schedule.block_pairs).alias("block"),
+    )
+    shares = save_table(dealt, scratch_folder(spark, "examples"), partition_by="share")
+
+    def evaluate(step: int, current: DataFrame) -> None:
+        save_table(_evaluation(shares.where(F.col("share") == _HELD_OUT), current), f"{out_dir}/history/step={step}")
+
+    evaluate(done, models)
+    for step in range(done + 1, last_step + 1):
+        share = shares.where(F.col("share") == (step - 1) % schedule.steps_per_epoch)
+        with checkpoints.write(step, {"schedule": asdict(schedule)}) as folder:
+            models = save_table(_train_step(share, models, schedule), f"{folder}/models")
+        evaluate(step, models)
+
+    layout = "config_id bigint, pairs bigint, eval_loss double, reward_accuracy double, step int"
+    history = spark.read.schema(layout).parquet(f"{out_dir}/history").where(F.col("step") <= last_step)
+    return Tuned(save_table(models.drop("frozen"), f"{out_dir}/final/models"), history)

@@ -81,3 +81,7 @@ class ToneClassifier:
         """Replace ``reply`` by its ``informal_prob``, which is 0.5 if the model has learnt nothing."""
         totals = weight_totals(self._with_tokens(rows), self.weights)
         return totals.withColumn("informal_prob", sigmoid(F.col("total"))).drop("total", "words_used")
+
+    def score(self, texts: DataFrame) -> DataFrame:
+        """The same as a scorer, from ``text`` to ``score``."""
+        return self.predict(texts.withColumnRenamed("text", "reply")).withColumnRenamed("informal_prob", "score")

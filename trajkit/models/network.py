@@ -1,0 +1,117 @@
+"""A compact neural chat model that trains and runs on ordinary executors.
+
+It is the feed-forward language model of Bengio et al. (2003): the embeddings of the last few words pass through
+one hidden layer into a softmax over the most frequent words. It learns local word habits, not meaning. Its use
+is to take a dataset through training, generation and scoring without an accelerator or pretrained weights.
+This module holds only the arithmetic that a task does on its own rows.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+Turns = Sequence[dict]
+
+END, UNKNOWN, ASSISTANT, OTHER_ROLE = range(4)
+
+_SPECIAL_TOKENS = 4
+_CONTEXT = 3
+_EMBEDDING = 16
+_HIDDEN = 32
+
+
+def _log_softmax(logits: np.ndarray) -> np.ndarray:
+    shifted = logits - logits.max(axis=1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+
+
+class ChatNetwork:
+    """``parameters`` is one flat array, so that copies can be averaged; without it the weights start at random."""
+
+    pad_token_id = END
+
+    def __init__(self, vocabulary: Sequence[str], parameters: Sequence[float] | None = None):
+        self.vocabulary = list(vocabulary)
+        self._ids = {word: number for number, word in enumerate(vocabulary, _SPECIAL_TOKENS)}
+        size = len(vocabulary) + _SPECIAL_TOKENS
+        self._shapes = [(size, _EMBEDDING), (_CONTEXT * _EMBEDDING, _HIDDEN), (_HIDDEN, size), (size,)]
+        self._ends = np.cumsum([np.prod(shape) for shape in self._shapes])
+        if parameters is None:
+            parameters = np.random.default_rng(0).normal(0, 0.1, self._ends[-1])
+        self.parameters = np.array(parameters, np.float32)
+        self._embedding, self._inner, self._outer, self._bias = self._layers(self.parameters)
+
+    def _layers(self, flat: np.ndarray) -> list[np.ndarray]:
+        return [part.reshape(shape) for part, shape in zip(np.split(flat, self._ends[:-1]), self._shapes)]
+
+    def _hidden(self, contexts: np.ndarray) -> np.ndarray:
+        return np.tanh(self._embedding[contexts].reshape(-1, len(self._inner)) @ self._inner)
+
+    def _logits(self, hidden: np.ndarray) -> np.ndarray:
+        return hidden @ self._outer + self._bias
+
+    def encode(self, turns: Turns) -> list[int]:
+        """Each turn as the mark of its role, its words and the end mark."""
+        tokens = []
+        for turn in turns:
+            tokens.append(ASSISTANT if turn["role"] == "assistant" else OTHER_ROLE)
+            tokens += [self._ids.get(word, UNKNOWN) for word in (turn["content"] or "").split()]
+            tokens.append(END)
+        return tokens
+
+    def windows(self, turns: Turns, after: Turns = ()) -> np.ndarray:
+        """One row per token of ``turns``: the tokens before it, which may reach into ``after``, and then itself."""
+        tokens = np.array(([END] * _CONTEXT + self.encode(after))[-_CONTEXT:] + self.encode(turns))
+        return tokens[np.arange(len(tokens) - _CONTEXT)[:, None] + np.arange(_CONTEXT + 1)]
+
+    def logprobs(self, windows: np.ndarray) -> np.ndarray:
+        """The log-probability of each window's last token."""
+        return _log_softmax(self._logits(self._hidden(windows[:, :-1])))[np.arange(len(windows)), windows[:, -1]]
+
+    def gradient(self, windows: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+        """The gradient of a loss that changes by ``slopes`` with the windows' log-probabilities."""
+        contexts, hidden = windows[:, :-1], self._hidden(windows[:, :-1])
+        at_logits = -np.exp(_log_softmax(self._logits(hidden)))
+        at_logits[np.arange(len(windows)), windows[:, -1]] += 1
+        at_logits *= slopes.astype(np.float32)[:, None]
+        at_hidden = at_logits @ self._outer.T * (1 - hidden**2)
+
+        flat = np.zeros_like(self.parameters)
+        embedding, inner, outer, bias = self._layers(flat)
+        np.add.at(embedding, contexts.ravel(), (at_hidden @ self._inner.T).reshape(-1, _EMBEDDING))
+        inner += self._embedding[contexts].reshape(-1, len(inner)).T @ at_hidden
+        outer += hidden.T @ at_logits
+        bias += at_logits.sum(axis=0)
+        return flat
+
+    def token_logprobs(self, conversations: Sequence[Turns]) -> list[list[tuple[int, float | None]]]:
+        every = map(self.windows, conversations)
+        return [list(zip(rows[:, -1].tolist(), [None, *self.logprobs(rows[1:]).tolist()])) for rows in every]
+
+    def embed(self, texts: Sequence[str]) -> list[np.ndarray]:
+        every = (self.windows([{"role": "assistant", "content": text}]) for text in texts)
+        return [self._hidden(rows[:, 1:]).mean(axis=0) for rows in every]
+
+    def reply(
+        self, prompts: Sequence[Turns], seeds: Sequence[int], temperature: float, top_p: float, max_new_tokens: int
+    ) -> list[str]:
+        """Nucleus sampling (Holtzman et al., 2020), all unfinished replies advancing together."""
+        opening = [{"role": "assistant", "content": ""}]
+        contexts = np.array([self.windows(opening, after=prompt)[-1, :-1] for prompt in prompts])
+        chances = np.array([np.random.default_rng(seed).random(max_new_tokens) for seed in seeds])
+        replies, unfinished = [[] for _ in prompts], np.arange(len(prompts))
+        for step in range(max_new_tokens):
+            logits = self._logits(self._hidden(contexts)) / temperature
+            logits[:, [UNKNOWN, ASSISTANT, OTHER_ROLE]] = -np.inf
+            odds = np.exp(_log_softmax(logits))
+            rising = np.sort(odds, axis=1)
+            cut = np.minimum((rising.cumsum(axis=1) <= 1 - top_p).sum(axis=1), odds.shape[1] - 1)
+            nucleus = (odds * (odds >= np.take_along_axis(rising, cut[:, None], 1))).cumsum(axis=1)
+            drawn = (nucleus > (chances[unfinished, step] * nucleus[:, -1])[:, None]).argmax(axis=1)
+            going = drawn != END
+            unfinished, contexts = unfinished[going], np.column_stack([contexts[going, 1:], drawn[going]])
+            if not going.any():
+                break
+            for number, token in zip(unfinished.tolist(), drawn[going].tolist()):
+                replies[number].append(self.vocabulary[token - _SPECIAL_TOKENS])
+        return [" ".join(reply) for reply in replies]

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from trajkit.operators.relational import merged_in_two_levels
 from trajkit.sources.scratch import cached
 from trajkit.sources.tables import save_table
 
 KEPT_VARIANCE = 0.9
 
-_MERGE_GROUPS = 64
 # Unit vectors whose variance is below this differ only by floating-point error.
 _NO_VARIANCE = 1e-24
 
@@ -115,17 +115,8 @@ def fit_projections(vectors: DataFrame, path: str, kept_variance: float = KEPT_V
 
     A run whose pool does not vary has no row.
     """
-    schema = from_arrow_schema(_MOMENTS)
-    moments = (
-        vectors.select("run_id", "features")
-        .mapInArrow(_task_moments, schema)
-        .withColumn("merge_group", F.pmod(F.hash("mean"), _MERGE_GROUPS))
-        .groupBy("run_id", "merge_group")
-        .applyInArrow(_merged_moments, schema)
-        .groupBy("run_id")
-        .applyInArrow(_merged_moments, schema)
-    )
-    with cached(moments):
+    parts = vectors.select("run_id", "features").mapInArrow(_task_moments, from_arrow_schema(_MOMENTS))
+    with cached(merged_in_two_levels(parts, "run_id", _merged_moments)) as moments:
         human_rows = moments.where(F.col("run_id").isNull()).collect()
         human = _Moments.from_row(human_rows[0]) if human_rows else None
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from trajkit.functions.numeric import is_finite, or_zero
 from trajkit.functions.text import or_empty
 from trajkit.functions.turns import continuation_start
-from trajkit.operators.logs import RUN_PAIR, generations_of
+from trajkit.operators.logs import RUN_PAIR, generations_of, without_copies
 from trajkit.operators.skew import lookup
 
 CANDIDATE_COUNTS = (1, 2, 4, 8, 16)
 
 
 def _scores_once(generation_scores: DataFrame) -> DataFrame:
-    return generation_scores.select("gen_id", "score").dropDuplicates(["gen_id"])
+    return without_copies(generation_scores.select("gen_id", "score"), "gen_id")
 
 
 def scored_candidates(generations: DataFrame, generation_scores: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def picks(candidates: DataFrame) -> DataFrame:
         F.max(standing("reply")).alias("worst"),
         F.sort_array(F.collect_list("score"), asc=False).alias("all_scores"),
     )
-    fields = (F.col(end)[name].alias(f"{end}_{name}") for end in ("best", "worst") for name in ("gen_id", "reply", "score"))
+    shown = ("gen_id", "reply", "score")
+    fields = (F.col(end)[name].alias(f"{end}_{name}") for end in ("best", "worst") for name in shown)
     spread = F.col("best.score") - F.col("worst.score")
     return ends.select(*RUN_PAIR, "candidates", *fields, "all_scores", spread.alias("score_spread"))
 
@@ -92,7 +93,8 @@ def length_preference(candidates: DataFrame) -> DataFrame:
         .groupBy("run_id")
         .agg(F.avg("best.length").alias("mean_best_length"))
     )
-    return overall.join(winners, "run_id").select("run_id", "candidates", "mean_length", "mean_best_length", "correlation")
+    both = overall.join(winners, "run_id")
+    return both.select("run_id", "candidates", "mean_length", "mean_best_length", "correlation")
 
 
 def human_openings(pairs: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def scored_samples(
     """Each sampled reply to a pair in ``human_openings``, with its reward, the human's, and their difference."""
     samples = generations_of(generations, "sample").join(_scores_once(generation_scores), "gen_id", "left")
     prompts = generations.where(F.col("kind") == "sample").select(*RUN_PAIR).distinct()
-    human = prompts.join(openings, "pair_id").join(scores.select(*RUN_PAIR, "chosen_start_score"), list(RUN_PAIR), "left")
+    human = prompts.join(openings, "pair_id").join(scores, list(RUN_PAIR), "left")
     return lookup(samples, human, RUN_PAIR, ["gen_id"]).select(
         "gen_id",
         *RUN_PAIR,

@@ -48,7 +48,8 @@ class NgramFilter:
         ngrams = with_words(corpus).select(or_zero(F.sum(ngram_count(F.col("tokens"), n)))).first()[0]
         block_count = max(1, math.ceil(ngrams / NGRAMS_PER_BLOCK))
         one = F.lit(1).cast("long")
-        lanes = (F.bit_or(F.call_function("shiftleft", one, place)).alias(name) for name, place in _bit_places().items())
+        masks = {name: F.call_function("shiftleft", one, place) for name, place in _bit_places().items()}
+        lanes = (F.bit_or(mask).alias(name) for name, mask in masks.items())
         return cls(_hashes(corpus, n).groupBy(F.pmod("hash", block_count).alias("block")).agg(*lanes), block_count, n)
 
     def save(self, folder: str) -> None:

@@ -1,20 +1,62 @@
-"""Would each training configuration find data, and how much? All are answered from one parse of the shards."""
+"""The data that each training configuration selects. All are served from one parse of the shards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trajkit.functions.keys import DEFAULT_SEED
 from trajkit.functions.numeric import exceeds, or_zero
 from trajkit.functions.text import or_empty
 from trajkit.functions.turns import PREVIEW_CHARS
-from trajkit.operators.ranking import bucket_census, shuffle_bucket, with_shuffle_rank
+from trajkit.operators.ranking import bucket_census, with_shuffle_bucket, with_shuffle_rank
 from trajkit.operators.skew import lookup
-from trajkit.operators.split import DEFAULT_SPLIT
+from trajkit.operators.split import DEFAULT_SPLIT, TEST, TRAIN
 from trajkit.operators.validation import check_rows
 from trajkit.sources.schemas import TURN_LISTS
 from trajkit.sources.scratch import materialize
 
 
+def _offered(configs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each row beside the settings of every configuration that names its folder, defaults filled in."""
+    settings = configs.select(
+        "config_id",
+        "folder",
+        or_empty("source_filter").alias("prefix"),
+        or_zero("score_delta_threshold").alias("threshold"),
+        F.coalesce("test_split", F.lit(DEFAULT_SPLIT.test_share)).alias("test_share"),
+    )
+    return lookup(materialize(rows), settings, ["folder"], ["pair_id"])
+
+
+def _in_source() -> Column:
+    return F.col("file_name").startswith(F.col("prefix"))
+
+
+def _passes() -> Column:
+    return _in_source() & exceeds(F.col("score_delta"), F.col("threshold"))
+
+
+def _test_size(kept: Column) -> Column:
+    return F.least(F.greatest(F.ceil(kept * F.col("test_share")), F.lit(0)), kept)
+
+
+def configured_pairs(configs: DataFrame, valid: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The valid pairs that each configuration keeps, with its ``config_id``, ``split`` and ``split_rank``."""
+    kept = _offered(configs, valid).where(_passes())
+    census = bucket_census(kept, "config_id", seed)
+    sizes = census.groupBy("config_id").agg(F.sum("_inside").alias("kept"))
+    in_train = F.col("rank") - _test_size(F.col("kept"))
+    return (
+        with_shuffle_rank(kept, census, "config_id", seed, "rank")
+        .join(materialize(sizes), "config_id")
+        .select(
+            "config_id",
+            *valid.columns,
+            F.when(in_train > 0, TRAIN).otherwise(TEST).alias("split"),
+            F.when(in_train > 0, in_train).otherwise(F.col("rank")).alias("split_rank"),
+        )
+    )
+
+
 def _digests(rows: DataFrame) -> DataFrame:
     """The little that a dry run needs of each shard row."""
     digest = F.struct(
@@ -22,8 +64,9 @@ def _digests(rows: DataFrame) -> DataFrame:
         F.substring(F.get("prompt_turns", 0).content, 1, PREVIEW_CHARS).alias("opening"),
         F.struct(*(F.size(f"{name}_turns").alias(name) for name in TURN_LISTS)).alias("turns"),
     )
-    valid = F.col("bad_column").isNull()
-    return check_rows(rows).select("pair_id", "folder", "file_name", "score_delta", valid.alias("valid"), digest.alias("digest"))
+    return check_rows(rows).select(
+        "pair_id", "folder", "file_name", "score_delta", F.isnull("bad_column").alias("valid"), digest.alias("digest")
+    )
 
 
 def _first_of_each_split(kept: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
@@ -33,7 +76,7 @@ def _first_of_each_split(kept: DataFrame, sizes: DataFrame, seed: int) -> DataFr
     census = bucket_census(kept, "config_id", seed).join(sizes.select("config_id", "test_pairs"), "config_id")
     openings = materialize(census.where((F.col("_before") == 0) | starts_train))
     candidates = (
-        kept.withColumn("_bucket", shuffle_bucket(seed))
+        with_shuffle_bucket(kept, seed)
         .join(openings, ["config_id", "_bucket"])
         .select("config_id", "pair_id", "digest", "test_pairs")
     )
@@ -54,20 +97,12 @@ def dry_run(configs: DataFrame, rows: DataFrame, seed: int = DEFAULT_SEED) -> Da
     ``status`` is 'no_files' (its folder is empty), 'no_rows' (no valid row matches its source filter),
     'all_filtered' (no pair beats its threshold) or 'ok'. Missing settings take the loader's defaults.
     """
-    settings = F.struct(
-        "config_id",
-        or_empty("source_filter").alias("prefix"),
-        or_zero("score_delta_threshold").alias("threshold"),
-        F.coalesce("test_split", F.lit(DEFAULT_SPLIT.test_share)).alias("test_share"),
-    )
-    offered = lookup(materialize(_digests(rows)), configs.select("folder", F.inline(F.array(settings))), ["folder"], ["pair_id"])
-    is_loaded = F.col("valid") & F.col("file_name").startswith(F.col("prefix"))
-    is_kept = is_loaded & exceeds(F.col("score_delta"), F.col("threshold"))
-    held_out = F.least(F.greatest(F.ceil(F.col("kept") * F.col("test_share")), F.lit(0)), "kept")
+    offered, valid = _offered(configs, _digests(rows)), F.col("valid")
+    is_kept = valid & _passes()
     sizes = (
         offered.groupBy("config_id", "test_share")
-        .agg(F.count_if(is_loaded).alias("loaded"), F.count_if(is_kept).alias("kept"))
-        .withColumn("test_pairs", held_out)
+        .agg(F.count_if(valid & _in_source()).alias("loaded"), F.count_if(is_kept).alias("kept"))
+        .withColumn("test_pairs", _test_size(F.col("kept")))
     )
     status = (
         F.when(F.col("loaded").isNull(), "no_files")

@@ -68,14 +68,18 @@ def with_first_turns(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(places).withColumns(cut)
 
 
+def last_replies(pairs: DataFrame) -> DataFrame:
+    """Each pair's ``source`` and the last assistant ``reply`` of its chosen side, ``''`` if there is none."""
+    return pairs.select("pair_id", "source", turns.last_reply(F.col("chosen")).alias("reply"))
+
+
 def human_replies(pairs: DataFrame, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
-    """The last assistant ``reply`` of each chosen side that has one, with its pair's ``source`` and ``split``.
+    """The ``last_replies`` that are not empty, with their pair's ``split``.
 
     The train replies are the corpus that memorisation is measured against; the test replies stand for unseen
     human text. They are stored once, so any number of readers cost one parse of the shards.
     """
-    replies = materialize(pairs.select("pair_id", "source", turns.last_reply(F.col("chosen")).alias("reply")))
-    return with_split(replies, rule).where(F.col("reply") != "")
+    return with_split(materialize(last_replies(pairs)), rule).where(F.col("reply") != "")
 
 
 def training_corpus(pairs: DataFrame, rule: SplitRule = DEFAULT_SPLIT, max_docs: int | None = None) -> DataFrame:

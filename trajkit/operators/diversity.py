@@ -56,7 +56,9 @@ def sketched_ngram_variety(texts: DataFrame, orders: Sequence[int] = DISTINCT_OR
 
 def variety_per_prompt(texts: DataFrame) -> DataFrame:
     """Variety inside each prompt's samples, which shows the prompts on which a model has collapsed."""
-    sizes = texts.groupBy(*RUN_PAIR).agg(F.count("*").alias("samples"), F.count_distinct("reply").alias("unique_replies"))
+    sizes = texts.groupBy(*RUN_PAIR).agg(
+        F.count("*").alias("samples"), F.count_distinct("reply").alias("unique_replies")
+    )
     bleu = self_bleu(texts).groupBy(*RUN_PAIR).agg(F.avg("bleu").alias("self_bleu"))
     return sizes.join(distinct_ratios(texts, RUN_PAIR), list(RUN_PAIR)).join(bleu, list(RUN_PAIR), "left")
 

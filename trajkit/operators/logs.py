@@ -1,7 +1,9 @@
 """The current truth in append-only logs, whose rows come late, come twice and get corrected."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,20 @@ RUN_PAIR = ("run_id", "pair_id")
 SUBJECTS = ("chosen", "rejected", "chosen_first", "rejected_first", "chosen_start")
 
 
+def without_copies(log: DataFrame, key: str) -> DataFrame:
+    """Each row of a log once, in a batch or a stream. A flood of copies shrinks before it is shuffled."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    # In a batch Spark does this by itself, but a stream would send every copy to the task that keeps the key's state.
+    return (log.mapInArrow(thin_out, log.schema) if log.isStreaming else log).dropDuplicates([key])
+
+
 def generations_of(generations: DataFrame, kind: str) -> DataFrame:
     """The generations of one kind ('sample', 'best_of_n' or 'diversity'), each once."""
-    return generations.where(F.col("kind") == kind).dropDuplicates(["gen_id"])
+    return without_copies(generations.where(F.col("kind") == kind), "gen_id")
 
 
 def diversity_texts(generations: DataFrame) -> DataFrame:

@@ -96,7 +96,8 @@ def overlap_by_size(
     first_doc = F.col("first_doc")
     is_indexed = [first_doc.isNotNull() if size == WHOLE_CORPUS else first_doc <= size for size in sizes]
     matched = F.array(*(F.sum(F.when(condition, F.col("count"))) for condition in is_indexed))
-    hits = _probe(texts, index, ["run_id"], n).groupBy("run_id").agg(F.sum("count").alias("all"), matched.alias("matched"))
+    probed = _probe(texts, index, ["run_id"], n)
+    hits = probed.groupBy("run_id").agg(F.sum("count").alias("all"), matched.alias("matched"))
     by_size = (
         texts.select("run_id")
         .distinct()

@@ -64,7 +64,7 @@ def sketched_length_profile(pairs: DataFrame, accuracy: int = 2000) -> DataFrame
 def version_profile(pairs: DataFrame) -> DataFrame:
     """Exact distributions of token lengths and score margin per source, per folder and overall."""
     measures = token_counts() | {"score_delta": F.col("score_delta")}
-    finest = _measured(pairs, _VERSION, measures).where(is_finite(F.col("value"))).groupBy(*_VERSION, "measure", "value")
+    values = _measured(pairs, _VERSION, measures).where(is_finite(F.col("value")))
     grains = one_row_each(
         grain=["source", "folder", "all"],
         folder=[F.col("folder"), F.col("folder"), _ALL],
@@ -72,7 +72,8 @@ def version_profile(pairs: DataFrame) -> DataFrame:
     )
     keys = ["grain", *_VERSION, "measure"]
     counts = (
-        finest.count()
+        values.groupBy(*_VERSION, "measure", "value")
+        .count()
         .select(grains, "measure", "value", "count")
         .groupBy(*keys, "value")
         .agg(F.sum("count").alias("count"))

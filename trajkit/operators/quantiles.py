@@ -17,7 +17,8 @@ def length_histogram(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     whole = Window.partitionBy(*group)
     counts = rows.groupBy(*group, "value").count()
-    return counts.withColumns({"through": F.sum("count").over(whole.orderBy("value")), "size": F.sum("count").over(whole)})
+    total = F.sum("count")
+    return counts.withColumns({"through": total.over(whole.orderBy("value")), "size": total.over(whole)})
 
 
 def continuous_histogram(counts: DataFrame, group: Sequence[str]) -> DataFrame:

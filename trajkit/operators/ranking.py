@@ -9,22 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trajkit.functions.keys import shuffle_key
+from trajkit.functions.keys import draw, shuffle_key
 from trajkit.functions.numeric import or_zero
+from trajkit.operators.relational import shuffle_partitions
 from trajkit.sources.scratch import materialize
 
-_BUCKET_DIGITS = 4
+_BUCKETS_PER_TASK = 32
 _POSITIONS_PER_BLOCK = 2**14
 
 
-def shuffle_bucket(seed: int) -> Column:
-    """Which of 65,536 equally likely, consecutive pieces of the shuffled order a pair falls in."""
-    return F.substring(shuffle_key("pair_id", seed), 1, _BUCKET_DIGITS)
+def with_shuffle_bucket(pairs: DataFrame, seed: int) -> DataFrame:
+    """Add ``_bucket``: one of the equally likely, consecutive pieces of the shuffled order, a few per task."""
+    buckets = _BUCKETS_PER_TASK * shuffle_partitions(pairs)
+    return pairs.withColumn("_bucket", F.shiftright(draw("pair_id", seed) * buckets, 32))
 
 
 def bucket_census(pairs: DataFrame, group: str, seed: int) -> DataFrame:
     """Per group and ``_bucket``: the pairs ``_inside`` it and those ``_before`` it in the shuffled order."""
-    sizes = pairs.groupBy(group, shuffle_bucket(seed).alias("_bucket")).agg(F.count("*").alias("_inside"))
+    sizes = with_shuffle_bucket(pairs, seed).groupBy(group, "_bucket").agg(F.count("*").alias("_inside"))
     through = F.sum("_inside").over(Window.partitionBy(group).orderBy("_bucket"))
     return sizes.withColumn("_before", through - F.col("_inside"))
 
@@ -33,7 +35,7 @@ def with_shuffle_rank(pairs: DataFrame, census: DataFrame, group: str, seed: int
     """Number each group's pairs from 1 in the shuffled order. ``pairs`` holds whole buckets of the census."""
     inside = Window.partitionBy(group, "_bucket").orderBy(shuffle_key("pair_id", seed), "pair_id")
     return (
-        pairs.withColumn("_bucket", shuffle_bucket(seed))
+        with_shuffle_bucket(pairs, seed)
         .withColumn(name, F.row_number().over(inside))
         .join(census.select(group, "_bucket", "_before"), [group, "_bucket"])
         .select(*pairs.columns, (F.col("_before") + F.col(name)).alias(name))

@@ -1,10 +1,13 @@
 """Small relational building blocks that the other operators share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MERGE_LOTS = 256
+
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns such that later filters read their values.
@@ -40,6 +43,17 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return rows.groupBy(*keys).agg(F.max_by(payload, F.struct(*order)).alias("row")).select(*keys, "row.*")
 
 
+def merged_in_two_levels(parts: DataFrame, key: str, merge: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Reduce the bulky partial results of many tasks to one row per key, without one task taking them all."""
+    return (
+        parts.withColumn("_lot", F.pmod(F.hash(*parts.columns), _MERGE_LOTS))
+        .groupBy(key, "_lot")
+        .applyInArrow(merge, parts.schema)
+        .groupBy(key)
+        .applyInArrow(merge, parts.schema)
+    )
+
+
 def in_pages(rows: DataFrame, key: str, size: int) -> Iterator[list]:
     """Fetch the rows of a settings or model table ``size`` at a time, in the order of their unique key."""
     page = rows.orderBy(key).take(size)

@@ -73,7 +73,9 @@ def gains_over_baseline(reports: DataFrame) -> DataFrame:
         ),
     )
     return matched.select(
-        "report_id", F.explode(side_by_side).alias("metric", "values"), F.col("newest.report_id").alias("baseline_report_id")
+        "report_id",
+        F.col("newest.report_id").alias("baseline_report_id"),
+        F.explode(side_by_side).alias("metric", "values"),
     ).select("report_id", "metric", "baseline_report_id", "values.*")
 
 
@@ -91,7 +93,8 @@ def metric_trends(reports: DataFrame) -> DataFrame:
         *WRITE_ORDER,
         "metrics",
     )
-    values = materialize(latest(numbered, ["run_folder", "step"], WRITE_ORDER).select("run_folder", "step", each_metric()))
+    newest = latest(numbered, ["run_folder", "step"], WRITE_ORDER)
+    values = materialize(newest.select("run_folder", "step", each_metric()))
     return with_previous(values, ["run_folder", "metric"], "step", "metric_value").select(
         *values.columns,
         F.col("previous.step").alias("previous_step"),

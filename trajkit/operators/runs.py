@@ -1,10 +1,13 @@
 """The options of evaluation runs, in which false, null and the empty string all mean 'not set'."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from trajkit.functions.text import or_empty
-from trajkit.operators.relational import latest
+from trajkit.operators.relational import in_pages, latest
 
 OK = "ok"
 BASELINE = "baseline"
@@ -13,6 +16,7 @@ BACKBONE = ("model_name", "profile")
 REPORT_NAME = "eval_results.json"
 
 _START_ORDER = ("started_at", "run_id")
+_RUNS_PER_PAGE = 1000
 
 
 def _is_set(option: str) -> Column:
@@ -44,10 +48,21 @@ def accepted_runs(runs: DataFrame) -> DataFrame:
     return check_runs(runs).where(F.col("status") == OK)
 
 
+def for_each_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every row once per run, with that run's columns: the work that each run has to do on the same pairs.
+
+    The runs' options travel inside the plan, a bounded page at a time, so the rows are not shuffled.
+    """
+    as_json = runs.select("run_id", F.to_json(F.struct("*")).alias("options"))
+    pages = [[run.options for run in page] for page in in_pages(as_json, "run_id", _RUNS_PER_PAGE)]
+    options = (F.from_json(F.lit(f"[{','.join(page)}]"), ArrayType(runs.schema)) for page in pages or [[]])
+    return reduce(DataFrame.unionByName, (rows.select("*", F.inline(page)) for page in options))
+
+
 def baseline_matches(runs: DataFrame) -> DataFrame:
     """Each tuned run with its ``baseline_run_id``: the latest baseline of the same model and profile."""
     runs = check_runs(runs)
-    baselines = latest(runs.where(F.col("eval_mode") == BASELINE).select(*BACKBONE, *_START_ORDER), BACKBONE, _START_ORDER)
+    baselines = latest(runs.where(F.col("eval_mode") == BASELINE), BACKBONE, _START_ORDER)
     return (
         runs.where(F.col("eval_mode") == TUNED)
         .join(baselines.select(*BACKBONE, F.col("run_id").alias("baseline_run_id")), list(BACKBONE))

@@ -5,7 +5,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trajkit.functions.turns import as_text, with_reply
+from trajkit.functions.turns import as_text, continuation_start, with_reply
 from trajkit.operators.conversations import with_first_turns
 from trajkit.operators.logs import RUN_PAIR, generations_of
 from trajkit.operators.ranking import with_row_number
@@ -43,11 +43,37 @@ def subject_texts(pairs: DataFrame) -> DataFrame:
     )
 
 
+def answered_texts(generations: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The generations whose pair is given, with ``text``: the prompt and the reply as the next assistant turn."""
+    answered = lookup(generations, pairs.select("pair_id", "prompt"), ["pair_id"], ["gen_id"])
+    return answered.withColumn("text", as_text(with_reply(F.col("prompt"), F.col("reply"))))
+
+
 def rescored_candidates(generations: DataFrame, pairs: DataFrame, scorer: Scorer) -> DataFrame:
     """Score each best-of-N candidate as the next assistant turn after its prompt, and give it its ``place``."""
-    candidates = generations_of(generations, "best_of_n")
-    answered = lookup(candidates, pairs.select("pair_id", "prompt"), ["pair_id"], ["gen_id"])
-    text = as_text(with_reply(F.col("prompt"), F.col("reply")))
-    scored = materialize(scorer.score(answered.select("gen_id", *RUN_PAIR, "sample_no", text.alias("text"))))
+    answered = answered_texts(generations_of(generations, "best_of_n"), pairs)
+    scored = materialize(scorer.score(answered.select("gen_id", *RUN_PAIR, "sample_no", "text")))
     ranked = with_row_number(scored, RUN_PAIR, [F.desc("score"), "sample_no", "gen_id"], "place")
     return ranked.select("gen_id", *RUN_PAIR, "score", F.col("place").cast("int"))
+
+
+def opening_texts(pairs: DataFrame) -> DataFrame:
+    """Each pair's ``text`` of subject 'chosen_start': the prompt answered with the start of the human's next turn."""
+    answered = with_reply(F.col("prompt"), continuation_start(F.col("chosen"), F.col("prompt")))
+    return pairs.select("pair_id", F.lit("chosen_start").alias("subject"), as_text(answered).alias("text"))
+
+
+def rescored_samples(generations: DataFrame, pairs: DataFrame, scorer: Scorer) -> DataFrame:
+    """Score each sampled reply and the start of the human one as answers to the same prompt."""
+    asked = generations.where(F.col("kind") == "sample").select("pair_id").distinct()
+    sampled = materialize(pairs.select("pair_id", "prompt", "chosen").join(asked, "pair_id", "semi"))
+    answered = answered_texts(generations_of(generations, "sample"), sampled)
+    generated = materialize(scorer.score(answered.select("gen_id", *RUN_PAIR, "text")))
+    human = scorer.score(opening_texts(sampled)).select("pair_id", F.col("score").alias("rm_score_chosen"))
+    return lookup(generated, human, ["pair_id"], ["gen_id"]).select(
+        "gen_id",
+        *RUN_PAIR,
+        F.col("score").alias("rm_score_generated"),
+        "rm_score_chosen",
+        (F.col("score") - F.col("rm_score_chosen")).alias("rm_score_delta"),
+    )

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from trajkit.operators.relational import shuffle_partitions
 
-HOT_KEY_ROWS = 20_000
+HOT_KEY_ROWS = 2000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 _SAMPLED_SHARE = 0.01
 # Any key beyond this many of the largest holds too small a share of the rows to hold a stage up.
-_MAX_HOT_KEYS = 512
+_MAX_HOT_KEYS = 256
 
 
 def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
@@ -21,37 +21,32 @@ def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
     return (rows.select(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
-def _salts_per_hot_key(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> dict[int, int]:
+def _salts_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Estimate from a sample over how many tasks the rows of each hot key's hash should be spread."""
     sizes = (
         rows.sample(_SAMPLED_SHARE, seed=0)
         .groupBy(F.xxhash64(*keys).alias("key"))
         .agg((F.count("*") / _SAMPLED_SHARE).alias("size"))
     )
-    hottest = sizes.where(F.col("size") > hot_rows).orderBy(F.desc("size")).take(_MAX_HOT_KEYS)
+    hottest = sizes.where(F.col("size") > HOT_KEY_ROWS).orderBy(F.desc("size")).take(_MAX_HOT_KEYS)
     most = 2 * shuffle_partitions(rows)
-    return {key: min(math.ceil(2 * size / hot_rows), most) for key, size in hottest}
+    return {key: min(math.ceil(2 * size / HOT_KEY_ROWS), most) for key, size in hottest}
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    hot_rows: int = HOT_KEY_ROWS,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key (inner, left, semi or anti), salting the hot keys.
+    """Join ``rows`` to a table with few rows per key (inner, left, semi or anti), salting the hot keys.
 
-    A hot key's rows are spread by the hash of ``spread_by``, and its one table row is repeated for each salt.
-    The sample only decides which keys are salted; the result is that of the plain join.
+    A hot key's rows are spread by the hash of ``spread_by``, and its table rows are repeated for each salt.
+    The sample only decides which keys are salted; the result is that of the plain join. The keys must have the
+    same types on both sides.
     """
-    salts = _salts_per_hot_key(rows, keys, hot_rows)
+    salts = _salts_per_hot_key(rows, keys)
     if not salts:
         return rows.join(table, list(keys), how)
-    key = F.xxhash64(*keys)
-    by_key = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
-    fan_out = F.when(key.isin(*salts), by_key[key]).otherwise(1)
+    hot, counts = (F.from_json(F.lit(str(list(part))), "array<bigint>") for part in (salts, salts.values()))
+    fan_out = F.coalesce(F.get(counts, (F.array_position(hot, F.xxhash64(*keys)) - 1).cast("int")), F.lit(1))
     spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), fan_out))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -80,7 +80,7 @@ def run_extra_metrics(
     """
     spark = logs.spark
     asking = logs["eval_runs"].where("extra_metrics").select("run_id")
-    texts = materialize(diversity_texts(logs["generations"].join(asking, "run_id", "semi")))
+    texts = materialize(diversity_texts(logs["generations"]).join(asking, "run_id", "semi"))
     measurements = {
         "distinct_n": lambda: distinct_ratios(texts, ["run_id"]),
         "self_bleu": lambda: self_bleu(texts).groupBy("run_id").agg(F.avg("bleu").alias("self_bleu")),

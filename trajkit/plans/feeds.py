@@ -44,6 +44,13 @@ FEEDS = {"sft": SFT_FEED, "dpo": PREFERENCE_FEED}
 STAGES = {"sft": ("sft",), "dpo": ("dpo",), "both": ("sft", "dpo")}
 
 
+def stages_of(stage: str) -> tuple[str, ...]:
+    """The stages that 'sft', 'dpo' or 'both' stands for, in the order in which they run."""
+    if stage not in STAGES:
+        raise ValueError(f"stage must be one of {', '.join(STAGES)}, not {stage!r}.")
+    return STAGES[stage]
+
+
 def prepare_feeds(
     spark: SparkSession, location: str, out_dir: str, stage: str = "both", settings: LoadSettings = DEFAULT_LOAD
 ) -> dict[str, DataFrame]:
@@ -53,9 +60,7 @@ def prepare_feeds(
     thus hold the same pairs in the same splits, even if shards land between them. A step counts as finished
     once its note is in ``<out_dir>/finished``; a restart leaves those alone and writes the others anew.
     """
-    if stage not in STAGES:
-        raise ValueError(f"stage must be one of {', '.join(STAGES)}, not {stage!r}.")
-    files = Files(spark)
+    stages, files = stages_of(stage), Files(spark)
     request = {"location": location, **asdict(settings)}
 
     def once(step: str, write: Callable[[str], object]) -> str:
@@ -71,7 +76,7 @@ def prepare_feeds(
 
     loaded = once("loaded", lambda folder: save_table(load_pairs(spark, location, settings), folder))
     pairs = with_split(spark.read.schema(PAIRS).parquet(loaded), settings.split)
-    return {name: FEEDS[name].read(spark, once(name, partial(FEEDS[name].write, pairs))) for name in STAGES[stage]}
+    return {name: FEEDS[name].read(spark, once(name, partial(FEEDS[name].write, pairs))) for name in stages}
 
 
 def export_first_turns(pairs: DataFrame, out_dir: str) -> tuple[DataFrame, int]:

@@ -1,28 +1,23 @@
 """Judge the test pairs with a plugged-in reward model."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trajkit.functions.numeric import is_finite
 from trajkit.operators.accuracy import delta_metrics
 from trajkit.operators.logs import RUN_PAIR
-from trajkit.operators.relational import in_pages, latest, one_row_each
-from trajkit.operators.runs import accepted_runs, uses_reward_model
+from trajkit.operators.relational import latest, one_row_each
+from trajkit.operators.runs import accepted_runs, for_each_run, uses_reward_model
 from trajkit.operators.scoring import Scorer, subject_texts
 from trajkit.sources.files import Files
 from trajkit.sources.schemas import SIDES
 from trajkit.sources.scratch import materialize
 from trajkit.sources.tables import Tables, save_table
 
-log = logging.getLogger(__name__)
-
 SCOPES = ("full", "first_turn")
 
 _SCORE_KEY = [*RUN_PAIR, "subject"]
 _COMPLETED = "run_id bigint, pair_id bigint, subject string, origin string, score double"
-_RUNS_PER_PAGE = 1000
 
 
 def _delta(scope: str) -> Column:
@@ -75,16 +70,14 @@ def complete_scores(logs: Tables, test: DataFrame, scorer: Scorer, table_dir: st
     newest = latest(logs["pair_scores"], _SCORE_KEY, ["scored_at", "score_id"])
     reusable = newest.where(is_finite(F.col("score"))).select(*_SCORE_KEY, F.col("score").alias("logged"))
     runs = accepted_runs(logs["eval_runs"]).where(uses_reward_model()).select("run_id")
-    for page in in_pages(runs, "run_id", _RUNS_PER_PAGE):
-        run_ids = F.lit([run.run_id for run in page]).cast("array<bigint>")
-        needed = texts.select(F.explode(run_ids).alias("run_id"), "pair_id", "subject")
-        open_rows = materialize(needed.join(completed(), _SCORE_KEY, "anti").join(reusable, _SCORE_KEY, "left"))
-        missing = open_rows.where(F.col("logged").isNull())
-        computed = scorer.score(texts.join(missing, ["pair_id", "subject"], "semi"))
-        open_rows.join(computed, ["pair_id", "subject"], "left").select(
-            *_SCORE_KEY,
-            F.when(F.col("logged").isNull(), "computed").otherwise("logged").alias("origin"),
-            F.coalesce("logged", "score").alias("score"),
-        ).write.parquet(table_dir, mode="append")
-        log.info("Completed the scores of %d runs.", len(page))
+    needed = for_each_run(texts.drop("text"), runs)
+    open_rows = materialize(needed.join(completed(), _SCORE_KEY, "anti").join(reusable, _SCORE_KEY, "left"))
+    is_missing = F.col("logged").isNull()
+    computed = scorer.score(texts.join(open_rows.where(is_missing), ["pair_id", "subject"], "semi"))
+    new_rows = open_rows.join(computed, ["pair_id", "subject"], "left").select(
+        *_SCORE_KEY,
+        F.when(is_missing, "computed").otherwise("logged").alias("origin"),
+        F.coalesce("logged", "score").alias("score"),
+    )
+    new_rows.write.parquet(table_dir, mode="append")
     return completed()

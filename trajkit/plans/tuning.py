@@ -1,0 +1,48 @@
+"""The two training stages for the compact chat network: supervised, then on preferences."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trajkit.models import finetune
+from trajkit.models.checkpoints import Checkpoints
+from trajkit.models.finetune import DEFAULT_SCHEDULE, Schedule, Tuned
+from trajkit.models.network import ChatNetwork
+from trajkit.operators.split import DEFAULT_SPLIT, SplitRule, with_split_rank
+from trajkit.plans.feeds import stages_of
+from trajkit.sources.scratch import materialize
+
+
+def tune_networks(
+    pairs: DataFrame,
+    configs: DataFrame,
+    out_dir: str,
+    stage: str = "dpo",
+    schedule: Schedule = DEFAULT_SCHEDULE,
+    sft_checkpoint: str | None = None,
+    resume: bool = False,
+) -> dict[str, Tuned]:
+    """Run stage 'sft', 'dpo' or 'both' on ``configured_pairs``, each in its own folder under ``out_dir``.
+
+    The preference stage starts from the supervised stage's result, else from ``sft_checkpoint``, else from the
+    untrained model. With ``resume``, each stage continues from its latest checkpoint.
+    """
+    spark, stages, pairs = pairs.sparkSession, stages_of(stage), materialize(pairs)
+    models = finetune.load_models(spark, sft_checkpoint) if sft_checkpoint else finetune.base_models(pairs)
+    examples = {"sft": finetune.supervised_examples(pairs), "dpo": finetune.preference_examples(pairs, configs)}
+    tuned = {}
+    for name in stages:
+        folder = f"{out_dir}/{name}"
+        checkpoint = Checkpoints(spark, folder).latest() if resume else None
+        tuned[name] = finetune.finetune(examples[name], models, folder, schedule, checkpoint)
+        models = tuned[name].models
+    return tuned
+
+
+def supervised_network(
+    split_pairs: DataFrame, out_dir: str, schedule: Schedule = DEFAULT_SCHEDULE, rule: SplitRule = DEFAULT_SPLIT
+) -> ChatNetwork:
+    """One network trained on the chosen conversations of a train split, ready to be plugged in."""
+    pairs = split_pairs.withColumn("config_id", F.lit(0).cast("long"))
+    examples = finetune.supervised_examples(with_split_rank(pairs, rule.seed))
+    model = finetune.finetune(examples, finetune.base_models(pairs), out_dir, schedule).models.first()
+    return ChatNetwork(model.vocabulary, model.parameters) if model else ChatNetwork([])

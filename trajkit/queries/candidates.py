@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trajkit.models.scorers import WordScorer
 from trajkit.operators import best_of_n
 from trajkit.operators.logs import current_scores
-from trajkit.operators.scoring import rescored_candidates
+from trajkit.operators.scoring import rescored_candidates, rescored_samples
 from trajkit.queries import inputs
 from trajkit.sources.tables import Tables
 
@@ -22,6 +22,12 @@ def sample_reward_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_of_n.scored_samples(tables["generations"], tables["generation_scores"], scores, openings).drop("prompt")
 
 
+def sample_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sampled reply against the start of the human one, both scored anew by the ready-made reward model."""
+    tables = Tables(spark, data_dir)
+    return rescored_samples(tables["generations"], inputs.pairs(spark, data_dir), WordScorer(tables["scorer_weights"]))
+
+
 def best_of_n_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best and the worst candidate of each prompt, with all its scores and their spread."""
     return best_of_n.picks(_candidates(spark, data_dir)).drop("best_score", "worst_score")

@@ -10,6 +10,16 @@ FROM generations JOIN kept USING (pair_id) LEFT JOIN generation_scores USING (ge
     LEFT JOIN scores USING (run_id, pair_id)
 WHERE kind = 'sample'"""
 
+SAMPLE_RESCORE = f"""WITH {KEPT},
+answers AS (
+    SELECT gen_id, run_id, pair_id, prompt, unnest([false, true]) AS by_human,
+        unnest([reply, left(chosen[len(prompt) + 1].content, 200)]) AS answer
+    FROM (SELECT DISTINCT * FROM generations WHERE kind = 'sample') JOIN kept USING (pair_id)),
+answered AS (SELECT *, list_append(prompt, {{'role': 'assistant', 'content': answer}}) AS turns FROM answers)
+SELECT gen_id, run_id, pair_id, max(score) FILTER (NOT by_human) AS rm_score_generated,
+    max(score) FILTER (by_human) AS rm_score_chosen, rm_score_generated - rm_score_chosen AS rm_score_delta
+FROM {word_scores("answered", "gen_id, run_id, pair_id, by_human")} GROUP BY gen_id, run_id, pair_id"""
+
 BEST_OF_N_SELECTION = f"WITH {CANDIDATES} SELECT * FROM picks"
 
 BEST_OF_N_SUMMARY = f"""WITH {CANDIDATES}

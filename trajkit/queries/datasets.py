@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajkit.operators import conversations, profiles, validation
-from trajkit.operators.dry_run import dry_run
+from trajkit.operators.configurations import dry_run
 from trajkit.operators.split import first_pairs, with_split, with_split_rank
 from trajkit.plans.dataset import build_dataset, inspect_dataset, quarantine_invalid_rows
 from trajkit.plans.feeds import export_first_turns
@@ -54,7 +54,8 @@ def parse_turns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard file, how many rows were unreadable, kept and dropped."""
-    return validation.outcome_counts(validation.check_rows(inputs.shard_rows(spark, data_dir)), "folder", "file_name", "source")
+    checked = validation.check_rows(inputs.shard_rows(spark, data_dir))
+    return validation.outcome_counts(checked, "folder", "file_name", "source")
 
 
 def first_turn_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ vectors AS (
     WHERE len(features) = 32 AND len(list_filter(features, lambda v: isfinite(v))) = 32
         AND len(list_filter(features, lambda v: v <> 0)) > 0),
 shares AS (
-    SELECT run_id, cell, count(*) / sum(count(*)) OVER (PARTITION BY run_id) AS share FROM vectors GROUP BY run_id, cell),
+    SELECT run_id, cell, count(*) / sum(count(*)) OVER (PARTITION BY run_id) AS share
+    FROM vectors GROUP BY run_id, cell),
 sides AS (
     SELECT run_id, cell, 0 AS p, share AS q FROM shares WHERE run_id IS NOT NULL
     UNION ALL

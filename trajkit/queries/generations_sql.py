@@ -44,7 +44,8 @@ precisions AS (
 nearest AS (
     SELECT own.gen_id, run_id, pair_id, own.token_count,
         first(other.token_count ORDER BY abs(other.token_count - own.token_count), other.token_count) AS ref_length
-    FROM tokenized AS own JOIN tokenized AS other USING (run_id, pair_id) WHERE own.gen_id <> other.gen_id GROUP BY ALL),
+    FROM tokenized AS own JOIN tokenized AS other USING (run_id, pair_id)
+    WHERE own.gen_id <> other.gen_id GROUP BY ALL),
 bleu_scores AS (
     SELECT nearest.*,
         if(any_match, 100 * mean * if(token_count < ref_length, exp(1 - ref_length / token_count), 1), 0) AS bleu

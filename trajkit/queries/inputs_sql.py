@@ -12,7 +12,8 @@ def words(text: str) -> str:
 
 
 def ngrams(tokens: str, n: int | str) -> str:
-    return f"list_transform(range(1, len({tokens}) - {n} + 2), lambda i: array_to_string({tokens}[i : i + {n} - 1], ' '))"
+    starts = f"range(1, len({tokens}) - {n} + 2)"
+    return f"list_transform({starts}, lambda i: array_to_string({tokens}[i : i + {n} - 1], ' '))"
 
 
 def chars(turns: str) -> str:
@@ -68,7 +69,8 @@ checked AS MATERIALIZED (
     FROM faults)"""
 
 OUTCOME_COUNTS = """count(*) AS total_rows, count(reason) AS invalid,
-    count(*) FILTER (reason IS NULL AND positive) AS kept, count(*) FILTER (reason IS NULL AND NOT positive) AS dropped"""
+    count(*) FILTER (reason IS NULL AND positive) AS kept,
+    count(*) FILTER (reason IS NULL AND NOT positive) AS dropped"""
 
 VALID = f"""{CHECKED},
 valid AS MATERIALIZED (

@@ -25,7 +25,8 @@ side_means AS (
     SELECT run_id, pair_id, side, coalesce(list_count(used), 0)::INT AS tokens_used, list_avg(used) AS mean_logprob,
         coalesce(len(tokens) > 4096, false) AS truncated
     FROM (
-        SELECT *, list_transform(tokens[2:4096], lambda t: if(t.token_id <> pad_token_id, t.logprob::DOUBLE, NULL)) AS used
+        SELECT *,
+            list_transform(tokens[2:4096], lambda t: if(t.token_id <> pad_token_id, t.logprob::DOUBLE, NULL)) AS used
         FROM logged_sides)),
 likelihoods AS MATERIALIZED (
     SELECT run_id, pair_id, max(mean_logprob) FILTER (side = 'chosen') AS chosen_logprob,
@@ -44,8 +45,8 @@ _SUBJECTS = f"""{KEPT},
 subjects AS (
     SELECT * FROM (
         SELECT pair_id, has_replies, unnest(['chosen', 'rejected', 'chosen_first', 'rejected_first']) AS subject,
-            unnest([chosen, rejected, list_append(prompt, chosen[chosen_at]), list_append(prompt, rejected[rejected_at])])
-                AS turns
+            unnest([chosen, rejected,
+                list_append(prompt, chosen[chosen_at]), list_append(prompt, rejected[rejected_at])]) AS turns
         FROM kept WHERE split = 'test')
     WHERE has_replies OR subject IN ('chosen', 'rejected')),
 computed AS {word_scores("subjects", "pair_id, subject")}"""

@@ -11,13 +11,16 @@ from trajkit.sources.scratch import cached
 
 DEFAULT_BUCKETS = 8
 
+_READABLE_VERSIONS = 10
+
 
 class KeyedTable:
     """Rows hashed into buckets, of which a merge rewrites only those that its batch touches.
 
     A merge writes new files and then publishes a note that names the current files of every bucket. Files are
     never changed, so a merge that stops half-way leaves the previous state readable. Any number of tasks can
-    write to one bucket; more buckets only make small batches cheaper. One writer at a time is assumed.
+    write to one bucket; more buckets only make small batches cheaper. One writer at a time is assumed. It clears
+    away the files that it wrote itself once they have been out of use for ten versions.
     """
 
     def __init__(
@@ -29,6 +32,7 @@ class KeyedTable:
         self._schema = schema
         self._bucket_by = bucket_by
         self._buckets = buckets
+        self._last_used: dict[str, int] = {}
 
     def _state(self) -> dict:
         notes = self._files.glob(f"{glob_escape(self._root)}/version-*.json")
@@ -65,11 +69,23 @@ class KeyedTable:
             if not touched or (batch_id is not None and batch_id <= state["last_batch"]):
                 return
             stored = self._read(state["folders"][name] for name in touched if name in state["folders"])
-            folder = f"data-{uuid.uuid4().hex}"
-            apply(stored).withColumn("bucket", bucket).write.parquet(f"{self._root}/{folder}", partitionBy="bucket")
+            data = f"data-{uuid.uuid4().hex}"
+            target = self._files.claim(f"{self._root}/{data}")
+            apply(stored).withColumn("bucket", bucket).write.parquet(target, mode="append", partitionBy="bucket")
 
         state["version"] += 1
-        state["folders"] |= {name: f"{folder}/bucket={name}" for name in touched}
+        state["folders"] |= {name: f"{data}/bucket={name}" for name in touched}
         if batch_id is not None:
             state["last_batch"] = batch_id
         self._files.write_json(f"{self._root}/version-{state['version']:010d}.json", state)
+        self._last_used[data] = state["version"]
+        self._clear_unused(state)
+
+    def _clear_unused(self, state: dict) -> None:
+        in_use = {folder.partition("/")[0] for folder in state["folders"].values()}
+        for data, version in list(self._last_used.items()):
+            if data in in_use:
+                self._last_used[data] = state["version"]
+            elif version <= state["version"] - _READABLE_VERSIONS:
+                self._files.release(f"{self._root}/{data}")
+                del self._last_used[data]

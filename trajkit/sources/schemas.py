@@ -4,9 +4,9 @@ SIDES = ("chosen", "rejected")
 TURN_LISTS = ("prompt", *SIDES)
 
 TURNS = "array<struct<role:string,content:string>>"
+SCORED_TOKENS = "array<struct<token_id:int,logprob:float>>"
 
 _ORIGIN = "pair_id bigint, folder string, file_name string, row_index bigint"
-_SCORED_TOKENS = "array<struct<token_id:int,logprob:float>>"
 _TRAINED_TOKENS = "array<struct<policy_lp:float,ref_lp:float>>"
 
 SHARD_ROWS = f"{_ORIGIN}, prompt string, chosen string, rejected string, score_delta double, crawled_at timestamp"
@@ -31,8 +31,8 @@ TABLES = {
     "generation_scores": "gen_id bigint, score double, scored_at timestamp",
     "pair_scores": "score_id bigint, run_id bigint, pair_id bigint, subject string, score double, scored_at timestamp",
     "eval_logprobs": (
-        f"log_id bigint, run_id bigint, pair_id bigint, pad_token_id int, chosen_tokens {_SCORED_TOKENS}, "
-        f"rejected_tokens {_SCORED_TOKENS}, scored_at timestamp"
+        f"log_id bigint, run_id bigint, pair_id bigint, pad_token_id int, chosen_tokens {SCORED_TOKENS}, "
+        f"rejected_tokens {SCORED_TOKENS}, scored_at timestamp"
     ),
     "trainer_logprobs": (
         f"entry_id bigint, config_id bigint, step int, phase string, pair_id bigint, chosen_tokens {_TRAINED_TOKENS}, "

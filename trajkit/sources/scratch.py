@@ -12,8 +12,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 @functools.cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="trajkit-")
+def _local_root() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder in local mode, and goes away when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="trajkit-", ignore_cleanup_errors=True)
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -21,13 +22,13 @@ def _scratch_root(spark: SparkSession) -> str:
     if shared:
         return shared.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] == "local":
-        return _local_root()
+        return _local_root().name
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor of the cluster can reach.")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder inside the cluster's shared checkpoint folder."""
-    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """The path of a new folder inside this application's part of the cluster's shared checkpoint folder."""
+    return f"{_scratch_root(spark)}/trajkit-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -22,6 +22,10 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    @staticmethod
+    def columns(name: str) -> list[str]:
+        return StructType.fromDDL(TABLES[name]).names
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
