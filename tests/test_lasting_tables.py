@@ -97,6 +97,6 @@ def test_a_writer_clears_away_only_its_own_unused_files(spark, out, monkeypatch)
     for versions in (1, 3):
         table = KeyedTable(spark, out, "id bigint", ["id"], buckets=1)
         for size in range(1, versions + 1):
-            table.upsert(spark.range(size), ["id"])
+            table.merge(spark.range(size), lambda rows: rows.distinct())
     assert table.read().count() == 3
     assert len(list(Path(out).glob("data-*"))) == 2

@@ -55,10 +55,10 @@ def trained_a_little():
 @pytest.mark.parametrize("loss_type", ["none", "sigmoid", "hinge", "ipo"])
 def test_gradient_equals_finite_differences(loss_type):
     (policy, frozen), pair = trained_a_little(), PAIR | {"loss_type": loss_type}
-    gradient = policy.gradient(*pair_objective(policy, frozen, pair)[2:])
+    gradient = pair_objective(policy, frozen, pair).gradient()
     for direction in np.random.default_rng(2).normal(0, 0.002, (5, len(gradient))):
         ahead, behind = (ChatNetwork(WORDS, policy.parameters + step) for step in (direction, -direction))
-        change = pair_objective(ahead, frozen, pair)[0] - pair_objective(behind, frozen, pair)[0]
+        change = pair_objective(ahead, frozen, pair).loss - pair_objective(behind, frozen, pair).loss
         assert change / 2 == pytest.approx(gradient @ direction, rel=0.02, abs=1e-6)
 
 

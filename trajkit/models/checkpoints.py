@@ -1,8 +1,6 @@
 """Numbered checkpoints of a training loop."""
 
 from collections import deque
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +9,10 @@ from trajkit.sources.files import Files, glob_escape
 _STATE = "state.json"
 
 
+def _step_of(folder: str) -> int:
+    return int(folder.rpartition("-")[2])
+
+
 class Checkpoints:
     """``checkpoint-<step>`` folders under ``out_dir``. A folder is complete once it has its state note.
 
@@ -25,12 +27,13 @@ class Checkpoints:
         self._keep = keep
         self._own: deque[str] = deque()
 
-    @contextmanager
-    def write(self, step: int, state: dict) -> Iterator[str]:
-        """A new folder to save the model in. On leaving, ``state`` is noted and the oldest checkpoint goes."""
-        folder = self._files.claim(self._files.vacate(f"{self._out_dir}/checkpoint-{step}"))
-        yield folder
-        self._files.write_json(f"{folder}/{_STATE}", {"step": step, **state})
+    def begin(self, step: int) -> str:
+        """A new folder to save the model of this step in."""
+        return self._files.claim(self._files.vacate(f"{self._out_dir}/checkpoint-{step}"))
+
+    def finish(self, folder: str, state: dict) -> None:
+        """Complete a checkpoint by noting ``state`` with it, and drop the oldest if there are now too many."""
+        self._files.write_json(f"{folder}/{_STATE}", {"step": _step_of(folder), **state})
         self._own.append(folder)
         if len(self._own) > self._keep:
             self._files.release(self._own.popleft())
@@ -43,4 +46,4 @@ class Checkpoints:
         """The complete checkpoint with the highest step, if there is one."""
         notes = self._files.glob(f"{glob_escape(self._out_dir)}/checkpoint-*/{_STATE}")
         folders = (note.removesuffix(f"/{_STATE}") for note in notes)
-        return max(folders, key=lambda folder: int(folder.rpartition("-")[2]), default=None)
+        return max(folders, key=_step_of, default=None)

@@ -8,6 +8,8 @@ table of ``config_id``, ``vocabulary`` and ``parameters``, and all configuration
 
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from trajkit.operators.conversations import with_sft_messages, without_repeated_
 from trajkit.operators.losses import reward_accuracy
 from trajkit.operators.relational import merged_in_two_levels, spread_over_tasks
 from trajkit.operators.split import TRAIN, in_split
+from trajkit.parallel import run_together
 from trajkit.sources.schemas import SIDES, TURN_LISTS, TURNS
 from trajkit.sources.scratch import scratch_folder
 from trajkit.sources.tables import save_table
@@ -55,6 +58,12 @@ class Tuned:
     history: DataFrame
 
 
+class Objective(NamedTuple):
+    loss: float
+    margin: float
+    gradient: Callable[[], np.ndarray]
+
+
 def base_models(pairs: DataFrame, vocabulary_size: int = 500) -> DataFrame:
     """An untrained model per configuration, over the most frequent words of its chosen train conversations."""
     said = words(F.array_join("chosen.content", " "))
@@ -93,14 +102,14 @@ def preference_examples(pairs: DataFrame, configs: DataFrame) -> DataFrame:
     return branches.join(settings.fillna({"rpo_alpha": 0.0, "ld_alpha": 1.0}), "config_id")
 
 
-def pair_objective(policy: ChatNetwork, frozen: ChatNetwork, pair: dict) -> tuple[float, float, np.ndarray, np.ndarray]:
-    """A pair's loss and margin as in ``operators.losses``, its token windows, and the loss's slope at each."""
+def pair_objective(policy: ChatNetwork, frozen: ChatNetwork, pair: dict) -> Objective:
+    """A pair's loss and margin as in ``operators.losses``, and a function that gives the loss's gradient."""
     sides = [policy.windows(pair[side], after=pair["prompt"]) for side in SIDES]
     windows, lengths, beta = np.concatenate(sides), [len(side) for side in sides], pair["beta"]
-    logprobs = policy.logprobs(windows).astype(np.float64)
+    logprobs, backward = policy.forward(windows)
     supervised = np.repeat([-pair["rpo_alpha"] / lengths[0], 0.0], lengths)
     if pair["loss_type"] == "none":
-        return supervised @ logprobs, 0.0, windows, supervised
+        return Objective(supervised @ logprobs, 0.0, partial(backward, supervised))
 
     beyond_shorter = np.concatenate([np.arange(length) for length in lengths]) >= min(lengths)
     weights = np.repeat([1.0, -1.0], lengths) * np.where(beyond_shorter, pair["ld_alpha"], 1.0)
@@ -114,7 +123,7 @@ def pair_objective(policy: ChatNetwork, frozen: ChatNetwork, pair: dict) -> tupl
         per_token = weights / np.repeat(lengths, lengths)
         residual = per_token @ ratios - 1 / (2 * beta)
         loss, slopes = residual**2, 2 * residual * per_token
-    return loss + supervised @ logprobs, margin, windows, slopes + supervised
+    return Objective(loss + supervised @ logprobs, margin, partial(backward, slopes + supervised))
 
 
 def _per_block(share: DataFrame, models: DataFrame, work: Callable, schema: str) -> DataFrame:
@@ -144,7 +153,7 @@ def _train_step(share: DataFrame, models: DataFrame, schedule: Schedule) -> Data
         mean_square = np.zeros_like(policy.parameters)
         for updates, start in enumerate(range(0, len(pairs), schedule.batch_pairs), 1):
             batch = pairs[start : start + schedule.batch_pairs]
-            gradient = sum(policy.gradient(*pair_objective(policy, frozen, pair)[2:]) for pair in batch) / len(batch)
+            gradient = sum(pair_objective(policy, frozen, pair).gradient() for pair in batch) / len(batch)
             mean_square += (1 - _SQUARE_DECAY) * (gradient**2 - mean_square)
             scale = np.sqrt(mean_square / (1 - _SQUARE_DECAY**updates)) + 1e-6
             policy.parameters -= schedule.learning_rate * gradient / scale
@@ -183,6 +192,8 @@ def finetune(
     spark, last_step = examples.sparkSession, schedule.epochs * schedule.steps_per_epoch
     checkpoints = Checkpoints(spark, out_dir, schedule.keep_checkpoints)
     done = checkpoints.state(resume_from)["step"] if resume_from else 0
+    if done > last_step:
+        raise ValueError(f"{resume_from} is already past step {last_step}.")
     if resume_from:
         models = spark.read.schema(f"{MODELS}, frozen array<float>").parquet(f"{resume_from}/models")
     else:
@@ -199,12 +210,15 @@ def finetune(
     def evaluate(step: int, current: DataFrame) -> None:
         save_table(_evaluation(shares.where(F.col("share") == _HELD_OUT), current), f"{out_dir}/history/step={step}")
 
-    evaluate(done, models)
-    for step in range(done + 1, last_step + 1):
-        share = shares.where(F.col("share") == (step - 1) % schedule.steps_per_epoch)
-        with checkpoints.write(step, {"schedule": asdict(schedule)}) as folder:
-            models = save_table(_train_step(share, models, schedule), f"{folder}/models")
-        evaluate(step, models)
+    def train(step: int, current: DataFrame, folder: str) -> DataFrame:
+        share = shares.where(F.col("share") == step % schedule.steps_per_epoch)
+        return save_table(_train_step(share, current, schedule), f"{folder}/models")
+
+    for step in range(done, last_step):
+        folder = checkpoints.begin(step + 1)
+        models, _ = run_together(spark, partial(train, step, models, folder), partial(evaluate, step, models))
+        checkpoints.finish(folder, {"schedule": asdict(schedule)})
+    evaluate(last_step, models)
 
     layout = "config_id bigint, pairs bigint, eval_loss double, reward_accuracy double, step int"
     history = spark.read.schema(layout).parquet(f"{out_dir}/history").where(F.col("step") <= last_step)

@@ -6,7 +6,7 @@ is to take a dataset through training, generation and scoring without an acceler
 This module holds only the arithmetic that a task does on its own rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -20,9 +20,13 @@ _EMBEDDING = 16
 _HIDDEN = 32
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    shifted = logits - logits.max(axis=1, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+def _softmax_in_place(logits: np.ndarray) -> np.ndarray:
+    """Turn each row of logits into probabilities, and return the log of what they were divided by."""
+    highest = logits.max(axis=1, keepdims=True)
+    logits -= highest
+    totals = np.exp(logits, out=logits).sum(axis=1, keepdims=True)
+    logits /= totals
+    return (highest + np.log(totals)).ravel()
 
 
 class ChatNetwork:
@@ -48,7 +52,9 @@ class ChatNetwork:
         return np.tanh(self._embedding[contexts].reshape(-1, len(self._inner)) @ self._inner)
 
     def _logits(self, hidden: np.ndarray) -> np.ndarray:
-        return hidden @ self._outer + self._bias
+        logits = hidden @ self._outer
+        logits += self._bias
+        return logits
 
     def encode(self, turns: Turns) -> list[int]:
         """Each turn as the mark of its role, its words and the end mark."""
@@ -64,25 +70,32 @@ class ChatNetwork:
         tokens = np.array(([END] * _CONTEXT + self.encode(after))[-_CONTEXT:] + self.encode(turns))
         return tokens[np.arange(len(tokens) - _CONTEXT)[:, None] + np.arange(_CONTEXT + 1)]
 
+    def forward(self, windows: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
+        """The log-probability of each window's last token, and the backward pass.
+
+        That takes a loss's slope at each log-probability, once, and returns its gradient in the parameters.
+        """
+        contexts, targets = windows[:, :-1], (np.arange(len(windows)), windows[:, -1])
+        hidden = self._hidden(contexts)
+        outputs = self._logits(hidden)
+        logprobs = outputs[targets] - _softmax_in_place(outputs)
+
+        def backward(slopes: np.ndarray) -> np.ndarray:
+            outputs[targets] -= 1
+            pull = -slopes.astype(np.float32)[:, None]
+            at_hidden = outputs @ self._outer.T * pull * (1 - hidden**2)
+            gradient = np.zeros_like(self.parameters)
+            embedding, inner, outer, bias = self._layers(gradient)
+            np.add.at(embedding, contexts.ravel(), (at_hidden @ self._inner.T).reshape(-1, _EMBEDDING))
+            inner += self._embedding[contexts].reshape(-1, len(inner)).T @ at_hidden
+            outer += (hidden * pull).T @ outputs
+            bias += pull.ravel() @ outputs
+            return gradient
+
+        return logprobs, backward
+
     def logprobs(self, windows: np.ndarray) -> np.ndarray:
-        """The log-probability of each window's last token."""
-        return _log_softmax(self._logits(self._hidden(windows[:, :-1])))[np.arange(len(windows)), windows[:, -1]]
-
-    def gradient(self, windows: np.ndarray, slopes: np.ndarray) -> np.ndarray:
-        """The gradient of a loss that changes by ``slopes`` with the windows' log-probabilities."""
-        contexts, hidden = windows[:, :-1], self._hidden(windows[:, :-1])
-        at_logits = -np.exp(_log_softmax(self._logits(hidden)))
-        at_logits[np.arange(len(windows)), windows[:, -1]] += 1
-        at_logits *= slopes.astype(np.float32)[:, None]
-        at_hidden = at_logits @ self._outer.T * (1 - hidden**2)
-
-        flat = np.zeros_like(self.parameters)
-        embedding, inner, outer, bias = self._layers(flat)
-        np.add.at(embedding, contexts.ravel(), (at_hidden @ self._inner.T).reshape(-1, _EMBEDDING))
-        inner += self._embedding[contexts].reshape(-1, len(inner)).T @ at_hidden
-        outer += hidden.T @ at_logits
-        bias += at_logits.sum(axis=0)
-        return flat
+        return self.forward(windows)[0]
 
     def token_logprobs(self, conversations: Sequence[Turns]) -> list[list[tuple[int, float | None]]]:
         every = map(self.windows, conversations)
@@ -101,9 +114,9 @@ class ChatNetwork:
         chances = np.array([np.random.default_rng(seed).random(max_new_tokens) for seed in seeds])
         replies, unfinished = [[] for _ in prompts], np.arange(len(prompts))
         for step in range(max_new_tokens):
-            logits = self._logits(self._hidden(contexts)) / temperature
-            logits[:, [UNKNOWN, ASSISTANT, OTHER_ROLE]] = -np.inf
-            odds = np.exp(_log_softmax(logits))
+            odds = self._logits(self._hidden(contexts)) / temperature
+            odds[:, [UNKNOWN, ASSISTANT, OTHER_ROLE]] = -np.inf
+            _softmax_in_place(odds)
             rising = np.sort(odds, axis=1)
             cut = np.minimum((rising.cumsum(axis=1) <= 1 - top_p).sum(axis=1), odds.shape[1] - 1)
             nucleus = (odds * (odds >= np.take_along_axis(rising, cut[:, None], 1))).cumsum(axis=1)

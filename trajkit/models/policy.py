@@ -8,6 +8,7 @@ gaps give each word's slope. The model stays a table throughout. While training,
 
 import logging
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from trajkit.models.scorers import is_small_vocabulary, join_words
 from trajkit.operators.losses import reward_accuracy
 from trajkit.operators.relational import one_row_each, spread_over_tasks
 from trajkit.operators.split import DEFAULT_SPLIT, TEST, TRAIN, SplitRule, split_label
+from trajkit.parallel import run_together
 from trajkit.sources.schemas import SIDES
 from trajkit.sources.scratch import cached, materialize
-from trajkit.sources.tables import save_table, small_table
+from trajkit.sources.tables import read_parquet, save_table, small_table
 
 log = logging.getLogger(__name__)
 
@@ -42,12 +44,16 @@ class PolicySettings:
 DEFAULT_POLICY = PolicySettings()
 
 
-def _branch_words(pairs: DataFrame, rule: SplitRule) -> DataFrame:
-    """One row per occurrence of a ``word``, with its ``part`` in the gap. An empty branch has one null word."""
+def _branch_texts(pairs: DataFrame, rule: SplitRule) -> DataFrame:
     texts = (F.array_join(branch(F.col(side), F.col("prompt")).content, " ").alias(side) for side in SIDES)
     branches = materialize(pairs.select("pair_id", *texts))
+    return branches.withColumn("in_train", split_label(branches, rule) == TRAIN)
+
+
+def _occurrences(branches: DataFrame) -> DataFrame:
+    """One row per occurrence of a ``word``, with its ``part`` in the gap. An empty branch has one null word."""
     return (
-        spread_over_tasks(branches.withColumn("in_train", split_label(branches, rule) == TRAIN), "pair_id")
+        spread_over_tasks(branches, "pair_id")
         .select("pair_id", "in_train", one_row_each(sign=[1, -1], tokens=[words(side) for side in SIDES]))
         .withColumn("part", ratio("sign", F.size("tokens")))
         .withColumn("word", F.explode_outer("tokens"))
@@ -65,11 +71,11 @@ def _gaps(parts: DataFrame, weights: DataFrame, broadcast: bool, beta: float) ->
     )
 
 
-def _metrics(gaps: DataFrame, iteration: int) -> dict[str, dict]:
+def _metrics(gaps: DataFrame, iteration: int) -> list[dict]:
     by_split = gaps.groupBy(F.when(F.col("in_train"), TRAIN).otherwise(TEST).alias("split")).agg(
         F.count("*").alias("pairs"), F.avg(F.col("residual") ** 2).alias("mean_loss"), reward_accuracy(F.col("gap"))
     )
-    return {row.split: {"iteration": iteration, **row.asDict()} for row in by_split.collect()}
+    return [{"iteration": iteration, **row.asDict()} for row in by_split.collect()]
 
 
 def _updated(parts: DataFrame, weights: DataFrame, gaps: DataFrame, rate: float) -> DataFrame:
@@ -98,23 +104,24 @@ def fit_policy(
     if state["step"] > settings.updates:
         raise ValueError(f"{resume_from} is already past update {settings.updates}.")
     history = state["history"]
-    weights = spark.read.schema(_WEIGHTS).parquet(*([f"{resume_from}/weights"] if resume_from else []))
+    weights = read_parquet(spark, _WEIGHTS, [f"{resume_from}/weights"] if resume_from else [])
 
-    occurrences = _branch_words(pairs, rule)
+    branches = _branch_texts(pairs, rule)
+    rate = settings.learning_rate / max(branches.where("in_train").count(), 1)
+    occurrences = _occurrences(branches)
     vocabulary = materialize(occurrences.where("in_train").select("word").dropna().distinct())
     broadcast = is_small_vocabulary(vocabulary)
     # In word order, the look-ups and sums over the large vocabulary keep hitting the same entry.
     with cached(occurrences.select("pair_id", "in_train", "word_id", "part").sortWithinPartitions("word_id")) as parts:
-        for done in range(state["step"], settings.updates + 1):
-            with cached(_gaps(parts, weights, broadcast, settings.beta)) as gaps:
-                metrics = _metrics(gaps, done)
-                history.extend(metrics.values())
-                log.info("After %d updates: %s", done, metrics)
-                if done == settings.updates:
-                    break
-                rate = settings.learning_rate / metrics[TRAIN]["pairs"] if TRAIN in metrics else 0.0
-                with checkpoints.write(done + 1, {"settings": asdict(settings), "history": history}) as folder:
-                    weights = save_table(_updated(parts, weights, gaps, rate), f"{folder}/weights")
+        for done in range(state["step"], settings.updates):
+            gaps = _gaps(parts, weights, broadcast, settings.beta)
+            folder = checkpoints.begin(done + 1)
+            save_update = partial(save_table, _updated(parts, weights, gaps, rate), f"{folder}/weights")
+            metrics, weights = run_together(spark, partial(_metrics, gaps, done), save_update)
+            history += metrics
+            checkpoints.finish(folder, {"settings": asdict(settings), "history": history})
+            log.info("Before update %d: %s", done + 1, metrics)
+        history += _metrics(_gaps(parts, weights, broadcast, settings.beta), settings.updates)
 
     named = vocabulary.join(weights, F.xxhash64("word") == F.col("word_id")).select("word", "weight")
     save_table(named, f"{out_dir}/final")

@@ -9,7 +9,7 @@ from trajkit.functions.text import or_empty
 from trajkit.functions.turns import PREVIEW_CHARS
 from trajkit.operators.ranking import bucket_census, with_shuffle_bucket, with_shuffle_rank
 from trajkit.operators.skew import lookup
-from trajkit.operators.split import DEFAULT_SPLIT, TEST, TRAIN
+from trajkit.operators.split import DEFAULT_SPLIT, split_by_rank
 from trajkit.operators.validation import check_rows
 from trajkit.sources.schemas import TURN_LISTS
 from trajkit.sources.scratch import materialize
@@ -44,16 +44,11 @@ def configured_pairs(configs: DataFrame, valid: DataFrame, seed: int = DEFAULT_S
     kept = _offered(configs, valid).where(_passes())
     census = bucket_census(kept, "config_id", seed)
     sizes = census.groupBy("config_id").agg(F.sum("_inside").alias("kept"))
-    in_train = F.col("rank") - _test_size(F.col("kept"))
     return (
         with_shuffle_rank(kept, census, "config_id", seed, "rank")
         .join(materialize(sizes), "config_id")
-        .select(
-            "config_id",
-            *valid.columns,
-            F.when(in_train > 0, TRAIN).otherwise(TEST).alias("split"),
-            F.when(in_train > 0, in_train).otherwise(F.col("rank")).alias("split_rank"),
-        )
+        .withColumns(split_by_rank(F.col("rank"), _test_size(F.col("kept"))))
+        .select("config_id", *valid.columns, "split", "split_rank")
     )
 
 

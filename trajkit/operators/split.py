@@ -84,6 +84,12 @@ def stable_split_label(rule: SplitRule = DEFAULT_SPLIT) -> Column:
     return _label(is_drawn("pair_id", rule.test_share, rule.seed))
 
 
+def split_by_rank(rank: Column, test_size: Column | int) -> dict[str, Column]:
+    """``split`` and ``split_rank`` for pairs whose ``rank`` in the whole shuffled order is known anyway."""
+    is_test = rank <= test_size
+    return {"split": _label(is_test), "split_rank": F.when(is_test, rank).otherwise(rank - test_size)}
+
+
 def with_split(pairs: DataFrame, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
     """Add ``split``, 'train' or 'test'."""
     return pairs.withColumn("split", split_label(pairs, rule))

@@ -48,10 +48,10 @@ def without_spare_text(checked: DataFrame) -> DataFrame:
     return checked.withColumns(raw | typed)
 
 
-def as_pairs(checked: DataFrame) -> DataFrame:
-    """Checked rows in the layout of a pair table."""
+def as_pairs(checked: DataFrame, *extra: str) -> DataFrame:
+    """Checked rows in the layout of a pair table, followed by any ``extra`` columns."""
     lists = (F.col(f"{name}_turns").alias(name) for name in TURN_LISTS)
-    return checked.select(*ORIGIN, "source", *lists, "score_delta")
+    return checked.select(*ORIGIN, "source", *lists, "score_delta", *extra)
 
 
 def valid_pairs(rows: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from trajkit.operators import validation
 from trajkit.operators.conversations import previews
 from trajkit.operators.profiles import length_profile, pair_lengths
-from trajkit.operators.ranking import with_row_number
-from trajkit.operators.split import DEFAULT_SPLIT, TEST, TRAIN, SplitRule, first_pairs, with_split, with_split_rank
-from trajkit.plans.parallel import run_together
+from trajkit.operators.ranking import bucket_census, with_row_number, with_shuffle_rank
+from trajkit.operators.split import DEFAULT_SPLIT, TEST, TRAIN, SplitRule, first_pairs, split_by_rank, with_split
+from trajkit.parallel import run_together
 from trajkit.sources.files import Files
 from trajkit.sources.scratch import materialize
 from trajkit.sources.shards import read_shards
@@ -100,13 +100,15 @@ def build_dataset(
     if not tally.kept:
         raise settings.nothing_kept(location, any_loaded=tally.dropped > 0)
 
-    def save_pairs() -> DataFrame:
-        kept = validation.as_pairs(checked.where(F.col("outcome") == "kept"))
-        ranked = with_split_rank(with_split(kept, settings.split), settings.split.seed)
-        return save_table(ranked, f"{out_dir}/pairs", partition_by="split")
-
-    pairs, quarantine = run_together(spark, save_pairs, lambda: save_table(invalid, f"{out_dir}/quarantine"))
-    held_out = settings.split.test_size(tally.kept)
+    held_out, seed = settings.split.test_size(tally.kept), settings.split.seed
+    kept = checked.where(F.col("outcome") == "kept")
+    ranked = with_shuffle_rank(kept, bucket_census(kept, "outcome", seed), "outcome", seed, "rank")
+    split = validation.as_pairs(ranked.withColumns(split_by_rank(F.col("rank"), held_out)), "split", "split_rank")
+    pairs, quarantine = run_together(
+        spark,
+        lambda: save_table(split, f"{out_dir}/pairs", partition_by="split"),
+        lambda: save_table(invalid, f"{out_dir}/quarantine"),
+    )
     counts = {**tally.asDict(), "loaded": tally.kept + tally.dropped, TRAIN: tally.kept - held_out, TEST: held_out}
     Files(spark).write_json(f"{out_dir}/summary.json", {"settings": asdict(settings), "counts": counts})
     log.info("Built %s: %s", out_dir, counts)
@@ -119,5 +121,9 @@ def inspect_dataset(
     """The distributions of turns and tokens in each split, and previews of its first ``samples`` pairs."""
     pairs = load_pairs(spark, location, settings)
     lengths = materialize(pair_lengths(pairs))
-    profile = length_profile(with_split(lengths, settings.split))
-    return Inspection(profile, previews(first_pairs(pairs, samples, settings.split, ids=lengths)))
+    profile, first = run_together(
+        spark,
+        lambda: length_profile(with_split(lengths, settings.split)),
+        lambda: first_pairs(pairs, samples, settings.split, ids=lengths),
+    )
+    return Inspection(profile, previews(first))

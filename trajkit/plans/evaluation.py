@@ -10,7 +10,7 @@ from trajkit.operators import accuracy, best_of_n
 from trajkit.operators.logs import current_scores, likelihood_scores
 from trajkit.operators.runs import OK, check_runs, uses_best_of_n, uses_reward_model
 from trajkit.operators.split import DEFAULT_SPLIT, TEST, SplitRule, first_pairs, in_split, with_split
-from trajkit.plans.parallel import run_together
+from trajkit.parallel import run_together
 from trajkit.sources.scratch import materialize
 from trajkit.sources.tables import Tables, save_table
 

@@ -16,8 +16,8 @@ from trajkit.operators.logs import diversity_texts
 from trajkit.operators.overlap import NGRAM_SIZE, corpus_overlap
 from trajkit.operators.split import DEFAULT_SPLIT, SplitRule
 from trajkit.operators.tone import informality
+from trajkit.parallel import run_together
 from trajkit.plans.naturalness import measure_mauve
-from trajkit.plans.parallel import run_together
 from trajkit.sources.reports import write_report_tree
 from trajkit.sources.scratch import materialize
 from trajkit.sources.tables import Tables, save_table, small_table

@@ -12,7 +12,7 @@ from trajkit.operators.conversations import last_replies
 from trajkit.operators.logs import RUN_PAIR, diversity_texts
 from trajkit.operators.runs import accepted_runs, for_each_run, uses_reward_model
 from trajkit.operators.scoring import Scorer, answered_texts, opening_texts, subject_texts
-from trajkit.plans.parallel import run_together
+from trajkit.parallel import run_together
 from trajkit.sources.tables import Tables, save_table
 
 

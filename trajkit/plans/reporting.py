@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from trajkit.operators.reports import check_bodies, each_metric, gains_over_baseline, parsed_reports
 from trajkit.operators.runs import OK, default_report_path, latest_per_path, uses_best_of_n, uses_reward_model
+from trajkit.parallel import run_together
 from trajkit.plans.evaluation import Evaluation
-from trajkit.plans.parallel import run_together
 from trajkit.sources.reports import read_report_tree, write_report_tree
 from trajkit.sources.scratch import cached
 from trajkit.sources.tables import save_table

@@ -18,8 +18,8 @@ from trajkit.operators.relational import one_row_each
 from trajkit.operators.split import TEST, TRAIN, in_split, with_split
 from trajkit.operators.tone import tone_examples
 from trajkit.operators.validation import valid_pairs
+from trajkit.parallel import run_together
 from trajkit.plans.inference import Models, generate_replies, score_with_models
-from trajkit.plans.parallel import run_together
 from trajkit.plans.tuning import supervised_network, tune_networks
 from trajkit.queries import inputs
 from trajkit.sources.schemas import SIDES

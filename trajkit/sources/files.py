@@ -6,9 +6,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
-from functools import cached_property
 
-from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 _RENAME_THREADS = 16
@@ -29,14 +27,7 @@ class Files:
         self._claimed: set[str] = set()
 
     def _hadoop_class(self, name: str):
-        return JavaClass(f"org.apache.hadoop.fs.{name}", self._gateway._gateway_client)
-
-    @cached_property
-    def _superseding(self):
-        rename = self._hadoop_class("Options$Rename")
-        options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        return options
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
 
     def _open(self, path: str):
         location = self._path(path)
@@ -64,8 +55,14 @@ class Files:
         """Rename in one step, creating missing folders. A file already at the target is superseded."""
         fs, location = self._open(target)
         fs.mkdirs(location.getParent())
-        context = self._hadoop_class("FileContext").getFileContext(fs.getUri(), self._conf)
-        context.rename(self._path(source), location, self._superseding)
+        if fs.exists(location):
+            rename = self._hadoop_class("Options$Rename")
+            options = self._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context = self._hadoop_class("FileContext").getFileContext(fs.getUri(), self._conf)
+            context.rename(self._path(source), location, options)
+        elif not fs.rename(self._path(source), location):
+            raise OSError(f"Could not move {source} to {target}.")
 
     def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
         """Carry out ``(source, target)`` renames several at a time, as each mostly waits for the file system."""

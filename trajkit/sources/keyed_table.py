@@ -2,12 +2,14 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajkit.sources.files import Files, glob_escape
 from trajkit.sources.scratch import cached
+from trajkit.sources.tables import read_parquet
 
 DEFAULT_BUCKETS = 8
 
@@ -41,8 +43,8 @@ class KeyedTable:
         return {"version": 0, "buckets": self._buckets, "last_batch": -1, "folders": {}}
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self._root}/{folder}" for folder in folders))
+        paths = [f"{self._root}/{folder}" for folder in folders]
+        return read_parquet(self._spark, self._schema, paths, recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
         """The rows as of the last completed merge."""
@@ -54,27 +56,24 @@ class KeyedTable:
         Pass rising ``batch_id`` values if ``combine`` adds things up: a batch that was merged before is then
         passed over.
         """
-        self._rewrite(changes, lambda stored: combine(stored.unionByName(changes)), batch_id)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert the rows, each in place of the stored row with the same key."""
-        self._rewrite(changes, lambda stored: stored.join(changes, list(keys), "anti").unionByName(changes), None)
-
-    def _rewrite(self, changes: DataFrame, apply: Callable[[DataFrame], DataFrame], batch_id: int | None) -> None:
         state = self._state()
+        if batch_id is not None and batch_id <= state["last_batch"]:
+            # Read all the same, because a stream only saves its own state once the batch has been read.
+            changes.write.format("noop").mode("append").save()
+            return
         bucket = F.pmod(F.xxhash64(*self._bucket_by), state["buckets"]).cast("string")
-        with cached(changes):
-            # Runs for a repeated batch too, because a stream only saves its state once the batch has been read.
-            touched = [row[0] for row in changes.select(bucket).distinct().collect()]
-            if not touched or (batch_id is not None and batch_id <= state["last_batch"]):
-                return
-            stored = self._read(state["folders"][name] for name in touched if name in state["folders"])
+        several = state["buckets"] > 1
+        with cached(changes) if several else nullcontext():
+            touched = [row[0] for row in changes.select(bucket).distinct().collect()] if several else ["0"]
+            stored = self._read(state["folders"].pop(name) for name in touched if name in state["folders"])
             data = f"data-{uuid.uuid4().hex}"
             target = self._files.claim(f"{self._root}/{data}")
-            apply(stored).withColumn("bucket", bucket).write.parquet(target, mode="append", partitionBy="bucket")
+            merged = combine(stored.unionByName(changes)).withColumn("bucket", bucket)
+            merged.write.parquet(target, mode="append", partitionBy="bucket")
 
+        written = (path.rpartition("=")[2] for path in self._files.glob(f"{glob_escape(target)}/bucket=*"))
+        state["folders"] |= {name: f"{data}/bucket={name}" for name in written}
         state["version"] += 1
-        state["folders"] |= {name: f"{data}/bucket={name}" for name in touched}
         if batch_id is not None:
             state["last_batch"] = batch_id
         self._files.write_json(f"{self._root}/version-{state['version']:010d}.json", state)

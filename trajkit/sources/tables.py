@@ -30,10 +30,15 @@ class Tables:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
 
+def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str], **options) -> DataFrame:
+    """The rows at these paths, of which there may be none."""
+    return spark.read.schema(schema).options(**options).parquet(*paths) if paths else small_table(spark, [], schema)
+
+
 def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Deal out a file scan that has too few splits to keep the cluster busy with costly work on each row.
 
-    An input of any size has enough splits and is left alone, so only small inputs are ever shuffled.
+    A large input has enough splits and is left alone, so only small ones are ever shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -17,7 +17,7 @@ from trajkit.plans.current import CurrentScores
 from trajkit.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from trajkit.sources.schemas import SIDES
 from trajkit.sources.scratch import cached
-from trajkit.streaming.runner import start
+from trajkit.streaming.runner import PublishedFigures, start
 
 
 class LiveAccuracy:
@@ -26,13 +26,13 @@ class LiveAccuracy:
     def __init__(self, spark: SparkSession, out_dir: str, buckets: int = DEFAULT_BUCKETS):
         schema = "run_id bigint, num_eval bigint, waiting bigint, correct bigint, accuracy double"
         self._scores = CurrentScores(spark, f"{out_dir}/scores", SIDES, buckets)
-        self._figures = KeyedTable(spark, f"{out_dir}/accuracy", schema, ["run_id"], buckets=1)
+        self._figures = PublishedFigures(spark, f"{out_dir}/accuracy", schema, ["run_id"])
         self._out_dir = out_dir
 
-    def _take(self, batch: DataFrame, _: int) -> None:
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
         self._scores.merge(batch)
         with_news = self._scores.read().join(batch.select("run_id").distinct(), "run_id", "semi")
-        self._figures.upsert(live_accuracy(with_news), ["run_id"])
+        self._figures.publish(live_accuracy(with_news), batch_id)
 
     def start(self, pair_scores: DataFrame, every: str | None = None) -> StreamingQuery:
         return start(pair_scores.writeStream.foreachBatch(self._take), self._out_dir, every)

@@ -1,7 +1,14 @@
-"""How every streaming job is started."""
+"""What the streaming jobs share: how they start, and how they publish figures."""
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trajkit.operators.relational import latest
+from trajkit.sources.keyed_table import KeyedTable
+
 
 def start(writer: DataStreamWriter, out_dir: str, every: str | None) -> StreamingQuery:
     """Start a job that keeps its progress in ``<out_dir>/progress`` and continues from there after a stop.
@@ -10,3 +17,18 @@ def start(writer: DataStreamWriter, out_dir: str, every: str | None) -> Streamin
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{out_dir}/progress").start()
+
+
+class PublishedFigures:
+    """A small lasting table in which each batch's rows take the place of the earlier ones with the same keys."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
+        self._table = KeyedTable(spark, root, f"{schema}, batch_id bigint", keys, buckets=1)
+        self._keys = keys
+
+    def publish(self, figures: DataFrame, batch_id: int) -> None:
+        stamped = figures.withColumn("batch_id", F.lit(batch_id))
+        self._table.merge(stamped, lambda rows: latest(rows, self._keys, ["batch_id"]))
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("batch_id")
