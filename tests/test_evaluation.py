@@ -13,6 +13,7 @@ from trajkit.plans.evaluation import evaluate, held_out_pairs
 from trajkit.plans.extra_metrics import run_extra_metrics
 from trajkit.plans.reporting import compare_with_baselines, export_reports, ingest_reports
 from trajkit.queries import features, generations, generations_sql, inputs
+from trajkit.sources.files import Files
 from trajkit.sources.reports import read_report_tree, write_report_tree
 from trajkit.sources.tables import Tables
 
@@ -96,8 +97,10 @@ def test_max_eval_takes_a_part_of_the_test_split(spark, awkward_dir):
     assert len(some) == 4 and some < everything
 
 
-def test_reports_stay_inside_their_tree_and_are_overwritten_whole(spark, tmp_path):
-    paths = ["../up.json", "/abs//x.json", "_hidden/.a:b/100%.json", "a b+c/[x]*.json"]
+@pytest.mark.parametrize("utf8_locale", [True, False])
+def test_reports_stay_inside_their_tree_and_are_overwritten_whole(spark, tmp_path, monkeypatch, utf8_locale):
+    monkeypatch.setattr(Files, "spells_any_name", lambda *_: utf8_locale)
+    paths = ["../up.json", "/abs//x.json", "_hidden/.a:b/100%.json", "a b+c/[x]*.json", "groß/😀.json"]
     root = tmp_path / "a tree"
     for body in ('{"a long first version": 1}', "{}"):
         write_report_tree(spark.createDataFrame([(path, body) for path in paths], ["report_path", "body"]), str(root))

@@ -196,7 +196,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("trajkit").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("trajkit").config("spark.ui.enabled", "false").getOrCreate()
+    quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    spark = SparkSession.builder.appName("trajkit").config(map=quiet).getOrCreate()
     try:
         args.run(spark, args)
     except (FileNotFoundError, ValueError) as error:

@@ -38,6 +38,11 @@ class Files:
         fs, location = self._open(path)
         return fs.makeQualified(location).toString()
 
+    def spells_any_name(self, folder: str) -> bool:
+        """On a local disk, a JVM that was started without a UTF-8 locale writes '?' for other than ASCII."""
+        is_local = self.qualified(folder).startswith("file:")
+        return not is_local or self._gateway.jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
     def exists(self, path: str) -> bool:
         fs, location = self._open(path)
         return fs.exists(location)

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from trajkit.functions.keys import percent_decoded
 from trajkit.sources.files import Files, glob_escape
-from trajkit.sources.scratch import cached
+from trajkit.sources.scratch import materialize
 
-_UNSAFE = re.compile(r"^[._]|[%:\\\x00-\x1f]")
+_UNSAFE = r"^[._]|[%:\\\x00-\x1f]"
 _EMPTY_PART = "%-"
 
 
-def _on_disk(report_path: str) -> str:
-    parts = (_UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", part) for part in report_path.split("/"))
+def _on_disk(report_path: str, ascii_only: bool) -> str:
+    unsafe = rf"{_UNSAFE}|[^\x00-\x7f]" if ascii_only else _UNSAFE
+    parts = (re.sub(unsafe, lambda match: "%" + match[0].encode().hex("%"), part) for part in report_path.split("/"))
     return "/".join(part or _EMPTY_PART for part in parts)
 
 
@@ -28,13 +29,14 @@ def write_report_tree(reports: DataFrame, root: str) -> None:
     The executors write the bodies; the finished files are then renamed into place.
     """
     files = Files(reports.sparkSession)
-    slotted = reports.withColumn("slot", F.sha2("report_path", 256))
-    with files.staging(root) as staging, cached(slotted):
+    slotted = materialize(reports.withColumn("slot", F.sha2("report_path", 256)))
+    with files.staging(root) as staging:
         slotted.select("slot", "body").write.partitionBy("slot").text(f"{staging}/bodies")
         written = files.glob(f"{glob_escape(staging)}/bodies/slot=*/part-*")
         by_slot = {path.split("/")[-2].removeprefix("slot="): path for path in written}
-        names = slotted.select("slot", "report_path").toLocalIterator(prefetchPartitions=True)
-        files.move_all((by_slot[slot], f"{root}/{_on_disk(path)}") for slot, path in names)
+        names = slotted.select("slot", "report_path").collect()
+        ascii_only = not files.spells_any_name(root)
+        files.move_all((by_slot[slot], f"{root}/{_on_disk(path, ascii_only)}") for slot, path in names)
 
 
 def read_report_tree(spark: SparkSession, root: str) -> DataFrame:
