@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from trajkit.sources.files import Files
-from trajkit.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from trajkit.sources.scratch import CHECKPOINT_SETTING, clear_scratch, materialize, scratch_folder
 from trajkit.sources.tables import save_table
 
 
@@ -26,8 +26,13 @@ def test_only_folders_made_by_the_same_object_can_be_removed(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
-def test_scratch_tables_go_to_the_checkpoint_folder(spark):
-    assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in materialize(spark.range(3)).inputFiles())
+def test_scratch_tables_go_to_the_checkpoint_folder_and_only_they_are_cleared(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    (shared / "trajkit-of-another-process").mkdir()
+    assert all(str(shared) in path for path in materialize(spark.range(3)).inputFiles())
+    clear_scratch()
+    assert [path.name for path in shared.glob("trajkit-*")] == ["trajkit-of-another-process"]
+    assert materialize(spark.range(3)).count() == 3
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():

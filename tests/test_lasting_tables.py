@@ -46,6 +46,8 @@ def test_shards_are_loaded_once_even_across_a_stop(spark, crawl, tmp_path, out):
     assert [store.load_new_shards(str(again)) for _ in range(2)] == [1, 0]
     assert_same_rows(store.pairs().drop("delivery"), load_pairs(spark, str(crawl)))
     assert sorted(row.delivery for row in store.quarantine().collect()) == [1, 2]
+    with pytest.raises(ValueError, match="Another job has written delivery 2"):
+        store.add(frame(spark, "shard_rows", [shard_row(70)]), 2)
 
 
 def test_scores_do_not_depend_on_batch_order_repeats_or_stops(spark, awkward_dir, out):

@@ -1,0 +1,85 @@
+"""A made-up classifier, written out as a real ONNX file, through the scorers for pretrained networks."""
+
+import math
+
+import numpy as np
+import pytest
+
+from trajkit.cli import main
+from trajkit.models.pretrained import reward_network, tone_network
+
+pytest.importorskip("onnxruntime")
+tokenizers = pytest.importorskip("tokenizers")
+
+# What each word adds to the second of two logits. Padding would show if the attention mask were ignored.
+WORD_LOGITS = {"[PAD]": 100.0, "[UNK]": 0.0, "good": 1.0, "bad": -2.0}
+FLOAT, INT64 = 1, 7
+
+
+def varint(number):
+    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
+
+
+def message(*fields):
+    """The protocol buffer encoding of ``(field number, value)`` pairs."""
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += varint(8 * number) + varint(value)
+        else:
+            payload = value.encode() if isinstance(value, str) else value
+            encoded += varint(8 * number + 2) + varint(len(payload)) + payload
+    return encoded
+
+
+def summing_network():
+    def node(operator, inputs, output, *attributes):
+        return 1, message(*((1, name) for name in inputs), (2, output), (4, operator), *((5, a) for a in attributes))
+
+    def tensor(name, kind):
+        return message((1, name), (2, message((1, message((1, kind))))))
+
+    table = np.array([[0, logit] for logit in WORD_LOGITS.values()], np.float32)
+    graph = message(
+        node("Gather", ["table", "input_ids"], "per_word"),
+        node("Cast", ["attention_mask"], "mask", message((1, "to"), (3, FLOAT), (20, 2))),
+        node("Einsum", ["per_word", "mask"], "logits", message((1, "equation"), (4, "btc,bt->bc"), (20, 3))),
+        (2, "sum"),
+        (5, message((1, len(table)), (1, 2), (2, FLOAT), (8, "table"), (9, table.tobytes()))),
+        (11, tensor("input_ids", INT64)),
+        (11, tensor("attention_mask", INT64)),
+        (12, tensor("logits", FLOAT)),
+    )
+    return message((1, 8), (7, graph), (8, message((2, 13))))
+
+
+@pytest.fixture(scope="module")
+def model_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("classifier")
+    (folder / "model.onnx").write_bytes(summing_network())
+    vocabulary = {word: number for number, word in enumerate(WORD_LOGITS)}
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(vocabulary, "[UNK]"))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(str(folder / "tokenizer.json"))
+    return str(folder)
+
+
+def scores(spark, scorer, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), ["id", "text"]).coalesce(1)
+    return [row.score for row in scorer.score(rows).orderBy("id").collect()]
+
+
+def test_rewards_ignore_padding_and_stop_at_the_context(spark, model_dir):
+    texts = ["good", "a bad bad one", "", "good good good good bad"]
+    assert scores(spark, reward_network(model_dir, batch_size=3, context=4), texts) == [1, -4, 0, 4]
+
+
+def test_tone_is_the_probability_of_the_informal_class(spark, model_dir):
+    probabilities = scores(spark, tone_network(model_dir, informal_class=0), ["bad", "so so"])
+    assert probabilities == pytest.approx([1 / (1 + math.exp(-2)), 0.5])
+
+
+def test_a_network_from_the_command_line(spark, crawl, model_dir, out):
+    assert main(["score", str(crawl), model_dir, out, "--onnx"]) == 0
+    saved = spark.read.parquet(f"{out}/scores").select("side", "score").distinct()
+    assert dict(saved.collect()) == {"chosen": 1, "rejected": -2}

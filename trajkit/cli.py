@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trajkit.models.finetune import DEFAULT_SCHEDULE, Schedule
+from trajkit.models.pretrained import reward_network
 from trajkit.models.scorers import WordScorer
 from trajkit.operators.configurations import configured_pairs, dry_run
 from trajkit.operators.overlap import NGRAM_SIZE
@@ -24,6 +25,7 @@ from trajkit.plans.tuning import tune_networks
 from trajkit.queries.catalog import all_queries
 from trajkit.sources.reports import read_report_tree
 from trajkit.sources.schemas import TABLES
+from trajkit.sources.scratch import clear_scratch
 from trajkit.sources.shards import DEFAULT_SHARD_ROWS, read_shards, stream_shards, write_shards
 from trajkit.sources.tables import Tables, save_table
 from trajkit.streaming.shards import ShardIngest
@@ -87,8 +89,11 @@ def _extra_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Judge the test pairs with a table of word weights."""
-    scorer = WordScorer(spark.read.schema(TABLES["scorer_weights"]).parquet(args.weights))
+    """Judge the test pairs with a reward model."""
+    if args.onnx:
+        scorer = reward_network(args.model, args.batch_size)
+    else:
+        scorer = WordScorer(spark.read.schema(TABLES["scorer_weights"]).parquet(args.model))
     _show(score_and_measure(held_out_pairs(_pairs(spark, args), _rule(args), args.max_eval), scorer, args.out))
 
 
@@ -135,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     folders = {
         "shards": "folder of Parquet shards; may hold wildcards, or name one table of landed rows",
         "tables": "folder of the settings and log tables",
-        "weights": "Parquet table of word and weight",
+        "model": "Parquet table of word and weight; with --onnx, folder of model.onnx and tokenizer.json",
         "reports": "folder with JSON reports at any depth",
         "out": "output folder",
     }
@@ -167,7 +172,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_export, loading, "shards", "out").add_argument("--max-rows", type=int, default=DEFAULT_SHARD_ROWS)
     command(_load, filtering, "shards", "out")
     command(_watch, filtering, "shards", "out").add_argument("--every", help="keep running, as in '5 minutes'")
-    command(_score, judging, "shards", "weights", "out")
+
+    scoring = command(_score, judging, "shards", "model", "out")
+    scoring.add_argument("--onnx", action="store_true", help="the model is a pretrained sequence classifier")
+    scoring.add_argument("--batch-size", type=int, default=8, help="conversations per call of that classifier")
 
     training = command(_train, None, "shards", "tables", "out")
     training.add_argument("--stage", choices=STAGES, default="dpo")
@@ -203,4 +211,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (FileNotFoundError, ValueError) as error:
         print(f"trajkit: {error}", file=sys.stderr)
         return 1
+    finally:
+        clear_scratch()
     return 0

@@ -13,7 +13,7 @@ node by node from Python takes half a second.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = f"map('allowSingleQuotes', 'false', 'maxStringLen', '{2**31 - 1}')"
+_STRICT = f"map('allowSingleQuotes', 'false', 'maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}')"
 
 # How a JSON value that is not a string looks once it has been read as one.
 _NON_STRING_STARTS = tuple(map(ord, '[{"+-0123456789'))

@@ -1,0 +1,65 @@
+"""Pretrained sequence classifiers as scorers: reward models and tone classifiers exported to ONNX.
+
+A model is a folder with ``model.onnx`` and ``tokenizer.json`` that every executor can read under the same path,
+such as a shared mount or an archive passed to ``spark-submit``. Needs ``onnxruntime`` and ``tokenizers``.
+"""
+
+from collections.abc import Callable
+from pathlib import Path
+
+import numpy as np
+
+from trajkit.functions.logprobs import SCORING_CONTEXT
+from trajkit.models.scorers import BatchScorer
+
+TONE_CONTEXT = 512
+
+
+def _load_classifier(folder: str, context: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from texts to their rows of logits."""
+    try:
+        import onnxruntime
+        from tokenizers import Tokenizer
+    except ImportError as error:
+        raise ImportError("Pretrained models need onnxruntime and tokenizers on every executor.") from error
+
+    tokenizer = Tokenizer.from_file(str(Path(folder, "tokenizer.json")))
+    tokenizer.enable_truncation(context)
+    if tokenizer.padding is None:
+        tokenizer.enable_padding()
+    options = onnxruntime.SessionOptions()
+    # Spark already runs one task on each core.
+    options.intra_op_num_threads = 1
+    network = onnxruntime.InferenceSession(Path(folder, "model.onnx"), options, ["CPUExecutionProvider"])
+    fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+    wanted = [spec.name for spec in network.get_inputs()]
+
+    def logits(texts: np.ndarray) -> np.ndarray:
+        encoded = tokenizer.encode_batch(list(texts))
+        feed = {name: np.array([getattr(text, fields[name]) for text in encoded], np.int64) for name in wanted}
+        return network.run(None, feed)[0].reshape(len(texts), -1).astype(np.float64)
+
+    return logits
+
+
+def reward_network(folder: str, batch_size: int = 8, context: int = SCORING_CONTEXT) -> BatchScorer:
+    """Scores a conversation with the classifier's last logit, reading as many tokens as its context holds."""
+
+    def load() -> Callable[[np.ndarray], np.ndarray]:
+        logits = _load_classifier(folder, context)
+        return lambda texts: logits(texts)[:, -1]
+
+    return BatchScorer(load, batch_size)
+
+
+def tone_network(folder: str, informal_class: int, batch_size: int = 8, context: int = TONE_CONTEXT) -> BatchScorer:
+    """Scores a reply with the probability of the class that stands for an informal tone."""
+
+    def probability(logits: np.ndarray) -> np.ndarray:
+        return np.exp(logits[:, informal_class] - np.logaddexp.reduce(logits, axis=1))
+
+    def load() -> Callable[[np.ndarray], np.ndarray]:
+        logits = _load_classifier(folder, context)
+        return lambda texts: probability(logits(texts))
+
+    return BatchScorer(load, batch_size)

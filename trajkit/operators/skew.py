@@ -39,14 +39,14 @@ def lookup(
     """Join ``rows`` to a table with few rows per key (inner, left, semi or anti), salting the hot keys.
 
     A hot key's rows are spread by the hash of ``spread_by``, and its table rows are repeated for each salt.
-    The sample only decides which keys are salted; the result is that of the plain join. The keys must have the
-    same types on both sides.
+    The sample only decides which keys are salted; the result is that of the plain join.
     """
     salts = _salts_per_hot_key(rows, keys)
     if not salts:
         return rows.join(table, list(keys), how)
     hot, counts = (F.from_json(F.lit(str(list(part))), "array<bigint>") for part in (salts, salts.values()))
-    fan_out = F.coalesce(F.get(counts, (F.array_position(hot, F.xxhash64(*keys)) - 1).cast("int")), F.lit(1))
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    fan_out = F.coalesce(F.get(counts, (F.array_position(hot, key) - 1).cast("int")), F.lit(1))
     spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), fan_out))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -65,10 +65,10 @@ class KeyedTable:
         several = state["buckets"] > 1
         with cached(changes) if several else nullcontext():
             touched = [row[0] for row in changes.select(bucket).distinct().collect()] if several else ["0"]
-            stored = self._read(state["folders"].pop(name) for name in touched if name in state["folders"])
+            superseded = [state["folders"].pop(name) for name in touched if name in state["folders"]]
             data = f"data-{uuid.uuid4().hex}"
             target = self._files.claim(f"{self._root}/{data}")
-            merged = combine(stored.unionByName(changes)).withColumn("bucket", bucket)
+            merged = combine(self._read(superseded).unionByName(changes)).withColumn("bucket", bucket)
             merged.write.parquet(target, mode="append", partitionBy="bucket")
 
         written = (path.rpartition("=")[2] for path in self._files.glob(f"{glob_escape(target)}/bucket=*"))

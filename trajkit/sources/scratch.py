@@ -2,14 +2,20 @@
 
 import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trajkit.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_lock = threading.Lock()
+_own_folders: dict[str, tuple[Files, str]] = {}
+
 
 @functools.cache
 def _local_root() -> tempfile.TemporaryDirectory:
@@ -27,8 +33,21 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder inside this application's part of the cluster's shared checkpoint folder."""
-    return f"{_scratch_root(spark)}/trajkit-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """The path of a new folder inside this process's part of the cluster's shared checkpoint folder."""
+    root = _scratch_root(spark)
+    with _lock:
+        if root not in _own_folders:
+            files = Files(spark)
+            _own_folders[root] = files, files.claim(f"{root}/trajkit-{uuid.uuid4().hex}")
+        return f"{_own_folders[root][1]}/{purpose}-{uuid.uuid4().hex}"
+
+
+def clear_scratch() -> None:
+    """Remove the scratch folders that this process made. DataFrames that still read from them stop working."""
+    with _lock:
+        while _own_folders:
+            files, folder = _own_folders.popitem()[1]
+            files.release(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

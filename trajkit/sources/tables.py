@@ -1,7 +1,9 @@
 """The landed shard rows, settings and logs, stored as one Parquet table each."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,9 @@ from pyspark.sql.types import StructType
 from trajkit.sources.files import Files
 from trajkit.sources.schemas import TABLES
 
+# By default Spark cuts no file into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -40,8 +45,12 @@ def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
 
     A large input has enough splits and is left alone, so only small ones are ever shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores, paths = scan.sparkSession.sparkContext.defaultParallelism, scan.inputFiles()
+    if 2 * len(paths) > cores:
+        return scan
+    files = Files(scan.sparkSession)
+    splits = sum(math.ceil(files.size(unquote(path)) / _SMALLEST_SPLIT_BYTES) for path in paths)
+    return scan if 2 * splits > cores else scan.repartition(cores, key)
 
 
 def stream_table(spark: SparkSession, name: str, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
