@@ -32,8 +32,9 @@ def test_watching_a_folder_of_fresh_shards(spark, run, crawl, out):
 
 def test_evaluation_commands(run, awkward_dir, out):
     shards = f"{awkward_dir}/shard_rows.parquet"
-    assert "|ok " in run("evaluate", shards, awkward_dir, out, "--run-id", "1", "--report-path", "one.json")
-    assert "implicit_reward_accuracy" in run("compare", f"{out}/reports", f"{out}/compared")
+    one_run = ("--run-id", "1", "--report-path", "one.json")
+    assert "|ok " in run("evaluate", shards, awkward_dir, out, *one_run, "--extra-metrics")
+    assert "extra_metrics.mauve.mauve" in run("compare", f"{out}/reports", f"{out}/compared")
     assert "first_turn" in run("score", shards, f"{awkward_dir}/scorer_weights.parquet", out, "--max-eval", "5")
     assert "mean_spread" in run("query", awkward_dir, "best_of_n_summary", "--out", out)
 

@@ -75,17 +75,15 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Measure the logged runs on the test split and write their tables and reports."""
     if args.report_path and args.run_id is None:
         raise ValueError("--report-path needs --run-id.")
-    test = held_out_pairs(_pairs(spark, args), _rule(args), args.max_eval)
-    evaluation = evaluate(Tables(spark, args.tables), test, args.run_id).save(args.out)
-    paths = {args.run_id: args.report_path} if args.report_path else None
-    reporting.export_reports(evaluation, f"{args.out}/reports", paths, args.num_samples)
+    logs, pairs, extra = Tables(spark, args.tables), _pairs(spark, args), None
+    evaluation = evaluate(logs, held_out_pairs(pairs, _rule(args), args.max_eval), args.run_id).save(args.out)
     _show(evaluation.runs.select("run_id", "status", *METRICS).orderBy("run_id"))
-
-
-def _extra_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Measure diversity, naturalness, memorisation and tone of the logged generations."""
-    logs, pairs = Tables(spark, args.tables), _pairs(spark, args)
-    _show(run_extra_metrics(logs, pairs, args.out, _rule(args), args.ngram_size, args.max_training_docs))
+    if args.extra_metrics:
+        options = (_rule(args), args.ngram_size, args.max_training_docs, args.run_id)
+        extra = run_extra_metrics(logs, pairs, f"{args.out}/extra_metrics", *options)
+        _show(extra.orderBy("run_id"))
+    paths = {args.run_id: args.report_path} if args.report_path else None
+    reporting.export_reports(evaluation, f"{args.out}/reports", paths, args.num_samples, extra)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -188,10 +186,9 @@ def _parser() -> argparse.ArgumentParser:
     evaluating.add_argument("--run-id", type=int, help="evaluate only this run")
     evaluating.add_argument("--report-path", help="where under <out>/reports that run's report goes")
     evaluating.add_argument("--num-samples", type=int, default=reporting.SHOWN_SAMPLES, help="samples per report")
-
-    extra = command(_extra_metrics, loading, "shards", "tables", "out")
-    extra.add_argument("--ngram-size", type=int, default=NGRAM_SIZE, help="words that must match to count as copied")
-    extra.add_argument("--max-training-docs", type=int, help="index only this many training replies (default: all)")
+    evaluating.add_argument("--extra-metrics", action="store_true", help="add diversity, MAUVE, overlap and tone")
+    evaluating.add_argument("--ngram-size", type=int, default=NGRAM_SIZE, help="words in a row that count as copied")
+    evaluating.add_argument("--max-training-docs", type=int, help="index only this many replies (default: all)")
 
     command(_compare, None, "reports", "out")
     querying = command(_query, None, "tables")

@@ -63,23 +63,20 @@ def evaluate(logs: Tables, test: DataFrame, run_id: int | None = None) -> Evalua
     A run with contradictory options is refused through its ``status`` and does not stop the others. Its
     metrics are null, as are those that a run did not ask for.
     """
-
-    def logged(table: str) -> DataFrame:
-        return logs[table] if run_id is None else logs[table].where(F.col("run_id") == run_id)
-
-    runs = check_runs(logged("eval_runs"))
+    runs = check_runs(logs.of_run("eval_runs", run_id))
     if run_id is not None and runs.isEmpty():
         raise ValueError(f"There is no evaluation run {run_id}.")
     accepted = F.col("status") == OK
-    scores = current_scores(logged("pair_scores"))
-    openings = best_of_n.human_openings(test)
-    samples = best_of_n.scored_samples(logged("generations"), logs["generation_scores"], scores, openings)
-    candidates = best_of_n.scored_candidates(logged("generations"), logs["generation_scores"])
+    likelihoods = likelihood_scores(logs.of_run("eval_logprobs", run_id))
+    scores = current_scores(logs.of_run("pair_scores", run_id))
+    generations = logs.of_run("generations", run_id)
+    samples = best_of_n.scored_samples(generations, logs["generation_scores"], scores, best_of_n.human_openings(test))
+    candidates = best_of_n.scored_candidates(generations, logs["generation_scores"])
     picks = best_of_n.picks(candidates).join(test.select("pair_id", "prompt"), "pair_id")
 
     measured = runs
     for metrics in (
-        accuracy.implicit_accuracy(likelihood_scores(logged("eval_logprobs")).join(test, "pair_id", "semi")),
+        accuracy.implicit_accuracy(likelihoods.join(test, "pair_id", "semi")),
         _scoped(accuracy.full_accuracy(scores.join(test, "pair_id", "semi")), "full"),
         _scoped(accuracy.first_turn_accuracy(scores, accuracy.reply_flags(test)), "first"),
         picks.groupBy("run_id").agg(F.avg("score_spread").alias("mean_spread")),

@@ -52,17 +52,18 @@ def _attempt(spark: SparkSession, name: str, measure: Callable[[], DataFrame]) -
         return nothing
 
 
-def _body() -> Column:
-    diversity = F.struct("distinct_1", "distinct_2", "self_bleu", "num_prompts", "min_samples", "max_samples")
+def nested_results() -> Column:
+    """A row of the suite's results as the sections of a report. A section that was skipped is null."""
+    samples = F.col("max_samples").alias("samples_per_prompt")
+    diversity = F.struct("distinct_1", "distinct_2", "self_bleu", "num_prompts", samples, "min_samples")
     overlap = F.struct("ngram_size", "overlap_rate", "generated_ngrams", "training_docs_used", "training_unique_ngrams")
     formality = F.struct("mean_informal_prob", F.col("rated_texts").alias("num_texts"))
-    sections = F.struct(
+    return F.struct(
         diversity.alias("diversity"),
         F.when(F.col("mauve").isNotNull(), F.struct("mauve", "num_generations", "num_references")).alias("mauve"),
         F.when(F.col("overlap_rate").isNotNull(), overlap).alias("training_overlap"),
         F.when(F.col("mean_informal_prob").isNotNull(), formality).alias("formality"),
     )
-    return F.to_json(sections, {"ignoreNullFields": "true", "pretty": "true"})
 
 
 def run_extra_metrics(
@@ -72,15 +73,16 @@ def run_extra_metrics(
     rule: SplitRule = DEFAULT_SPLIT,
     ngram_size: int = NGRAM_SIZE,
     max_training_docs: int | None = None,
+    run_id: int | None = None,
 ) -> DataFrame:
-    """Measure every run that asks for the suite and has diversity generations.
+    """Measure every run, or the one named, that asks for the suite and has diversity generations.
 
     Writes and returns the table ``results``, and writes ``reports/run_<id>/extra_metrics.json``. A measurement
     that fails, say for want of its table, is skipped with a warning while the others go on.
     """
     spark = logs.spark
-    asking = logs["eval_runs"].where("extra_metrics").select("run_id")
-    texts = materialize(diversity_texts(logs["generations"]).join(asking, "run_id", "semi"))
+    asking = logs.of_run("eval_runs", run_id).where("extra_metrics").select("run_id")
+    texts = materialize(diversity_texts(logs.of_run("generations", run_id)).join(asking, "run_id", "semi"))
     measurements = {
         "distinct_n": lambda: distinct_ratios(texts, ["run_id"]),
         "self_bleu": lambda: self_bleu(texts).groupBy("run_id").agg(F.avg("bleu").alias("self_bleu")),
@@ -98,5 +100,6 @@ def run_extra_metrics(
         if runs:
             log.warning("%s is missing for %d runs.", name, runs)
     path = F.format_string("run_%d/extra_metrics.json", "run_id")
-    write_report_tree(results.select(path.alias("report_path"), _body().alias("body")), f"{out_dir}/reports")
+    body = F.to_json(nested_results(), {"ignoreNullFields": "true", "pretty": "true"})
+    write_report_tree(results.select(path.alias("report_path"), body.alias("body")), f"{out_dir}/reports")
     return results

@@ -1,6 +1,6 @@
 """Evaluations out to JSON reports, and saved reports back into tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from trajkit.operators.reports import check_bodies, each_metric, gains_over_base
 from trajkit.operators.runs import OK, default_report_path, latest_per_path, uses_best_of_n, uses_reward_model
 from trajkit.parallel import run_together
 from trajkit.plans.evaluation import Evaluation
+from trajkit.plans.extra_metrics import nested_results
 from trajkit.sources.reports import read_report_tree, write_report_tree
 from trajkit.sources.scratch import cached
 from trajkit.sources.tables import save_table
@@ -37,35 +38,43 @@ def _reward_section(scope: str) -> Column:
     return _section(accuracy=f"{scope}_accuracy", mean_score_delta=f"{scope}_mean_delta", num_eval=f"{scope}_num_eval")
 
 
-def _document(**fields: Column | str) -> Column:
-    return F.to_json(_section(**fields), {"ignoreNullFields": "false", "pretty": "true"})
+def _document(fields: dict, optional: Sequence[tuple[Column, dict]]) -> Column:
+    """JSON text that keeps null values, yet leaves out those ``optional`` fields whose condition does not hold."""
+    if not optional:
+        return F.to_json(_section(**fields), {"ignoreNullFields": "false", "pretty": "true"})
+    (condition, more), *rest = optional
+    return F.when(condition, _document(fields | more, rest)).otherwise(_document(fields, rest))
 
 
-def _body() -> Column:
+def _body(with_extra_metrics: bool) -> Column:
     basic = {
         **{name: name for name in ("eval_mode", "model_name", "model_override", "profile")},
         "checkpoint": "checkpoint_path",
         "implicit_reward_accuracy": "implicit_accuracy",
+        "samples": F.coalesce("samples", F.array()),
     }
     rewarded = {
         "rm_first_turn_accuracy": _reward_section("first"),
         "rm_full_trajectory_accuracy": _reward_section("full"),
     }
-    samples = F.coalesce("samples", F.array())
     best_of_n = _section(n="best_of_n", mean_spread="mean_spread", samples=F.coalesce("picks", F.array()))
-    return (
-        F.when(uses_best_of_n(), _document(**basic, **rewarded, samples=samples, best_of_n=best_of_n))
-        .when(uses_reward_model(), _document(**basic, **rewarded, samples=samples))
-        .otherwise(_document(**basic, samples=samples))
-    )
+    optional = [(uses_reward_model(), rewarded), (uses_best_of_n(), {"best_of_n": best_of_n})]
+    if with_extra_metrics:
+        optional.append((F.isnotnull("extra"), {"extra_metrics": "extra"}))
+    return _document(basic, optional)
 
 
 def export_reports(
-    evaluation: Evaluation, out_dir: str, paths: Mapping[int, str] | None = None, num_samples: int = SHOWN_SAMPLES
+    evaluation: Evaluation,
+    out_dir: str,
+    paths: Mapping[int, str] | None = None,
+    num_samples: int = SHOWN_SAMPLES,
+    extra_metrics: DataFrame | None = None,
 ) -> None:
     """Write one nested JSON report per accepted run under ``out_dir``.
 
     ``paths`` overrides the default path of the runs it names. Of runs that share a path, the last started wins.
+    The results of ``run_extra_metrics``, if given, become a section of their runs' reports.
     """
     sample = F.struct("prompt", "generated", "chosen_start", "rm_score_generated", "rm_score_chosen", "rm_score_delta")
     ends = {end: _section(text=f"{end}_reply", rm_score=f"{end}_score") for end in ("best", "worst")}
@@ -77,7 +86,9 @@ def export_reports(
         .join(_first_of_each_run(evaluation.samples, "gen_id", sample, num_samples, "samples"), "run_id", "left")
         .join(_first_of_each_run(evaluation.picks, "pair_id", pick, num_samples, "picks"), "run_id", "left")
     )
-    write_report_tree(reports.select("report_path", _body().alias("body")), out_dir)
+    if extra_metrics is not None:
+        reports = reports.join(extra_metrics.select("run_id", nested_results().alias("extra")), "run_id", "left")
+    write_report_tree(reports.select("report_path", _body(extra_metrics is not None).alias("body")), out_dir)
 
 
 def read_headlines(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,6 +35,10 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
+    def of_run(self, name: str, run_id: int | None) -> DataFrame:
+        """A table's rows about one run, or about all if ``run_id`` is None."""
+        return self[name] if run_id is None else self[name].where(F.col("run_id") == run_id)
+
 
 def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str], **options) -> DataFrame:
     """The rows at these paths, of which there may be none."""
