@@ -6,8 +6,8 @@ from math import comb
 import pytest
 
 from tests.helpers import records, sql_result
+from trajkit.models.ngram_filter import NgramFilter
 from trajkit.operators.accuracy import accuracy_interval
-from trajkit.operators.bloom import NgramFilter
 from trajkit.queries import datasets, datasets_sql, generations, generations_sql, inputs, rewards, rewards_sql
 
 

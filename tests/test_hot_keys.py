@@ -33,9 +33,9 @@ def test_row_numbers(skewed, group):
 
 
 def test_running_totals(skewed):
-    plain = F.sum("amount").over(Window.partitionBy("key").orderBy("id"))
-    totals = with_running_total(skewed, ["key"], ["id"], F.col("amount"), "total")
-    assert_same_rows(totals, skewed.withColumn("total", plain))
+    group, total = Window.partitionBy("key"), F.sum("amount")
+    plain = skewed.withColumns({"through": total.over(group.orderBy("id")), "size": total.over(group)})
+    assert_same_rows(with_running_total(skewed, ["key"], ["id"], F.col("amount")), plain)
 
 
 def test_previous_rows_across_empty_blocks(skewed):

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from trajkit.functions.keys import utc_hour
+from trajkit.models.ngram_index import NgramIndex
 from trajkit.operators import skew
 from trajkit.operators.accuracy import live_accuracy
 from trajkit.operators.best_of_n import picks, scored_candidates
 from trajkit.operators.conversations import training_corpus
 from trajkit.operators.logs import current_scores
-from trajkit.operators.overlap import ngram_index, overlap_counts, with_overlap_rate
+from trajkit.operators.overlap import ngram_set, overlap_counts, with_overlap_rate
 from trajkit.operators.split import stable_split_label
 from trajkit.operators.validation import check_rows, outcome_counts, quarantined
 from trajkit.queries import inputs
-from trajkit.sources.scratch import materialize
 from trajkit.sources.tables import Tables, stream_table
 from trajkit.streaming.logs import LiveAccuracy, LiveBestOfN, LiveOverlap
 from trajkit.streaming.shards import LoadMonitor, ShardIngest, StableSplit
@@ -82,7 +82,9 @@ def test_live_best_of_n(spark, tables, replay, out):
 @pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
 def test_live_overlap(spark, tables, replay, out, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    index = materialize(ngram_index(training_corpus(inputs.pairs(spark, tables.folder))))
+    corpus = training_corpus(inputs.pairs(spark, tables.folder))
+    NgramIndex.build(corpus, n=5).save(f"{out}/index")
+    index = NgramIndex.load(spark, f"{out}/index")
     texts = inputs.texts(spark, tables.folder).withColumn("hour_start", utc_hour(F.col("created_at")))
-    expected = with_overlap_rate(overlap_counts(texts, index, ["run_id", "hour_start"]))
+    expected = with_overlap_rate(overlap_counts(texts, ngram_set(corpus, 5), ["run_id", "hour_start"], 5))
     assert_same_rows(replay(LiveOverlap(spark, out, index), "generations").read(), expected)

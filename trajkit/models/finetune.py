@@ -41,8 +41,8 @@ class Schedule:
 
     epochs: int = 1
     steps_per_epoch: int = 2
-    block_pairs: int = 256
-    batch_pairs: int = 8
+    block_pairs: int = 128
+    batch_pairs: int = 4
     learning_rate: float = 0.005
     keep_checkpoints: int = 5
 
@@ -64,7 +64,7 @@ class Objective(NamedTuple):
     gradient: Callable[[], np.ndarray]
 
 
-def base_models(pairs: DataFrame, vocabulary_size: int = 500) -> DataFrame:
+def base_models(pairs: DataFrame, vocabulary_size: int = 250) -> DataFrame:
     """An untrained model per configuration, over the most frequent words of its chosen train conversations."""
     said = words(F.array_join("chosen.content", " "))
     spoken = in_split(pairs, TRAIN).select("config_id", F.explode(said).alias("word"))
@@ -135,11 +135,11 @@ def _per_block(share: DataFrame, models: DataFrame, work: Callable, schema: str)
         result = pa.table(work(policy, frozen, block.sort_by("split_rank").to_pylist()))
         return result.append_column("config_id", pa.array([row["config_id"]] * result.num_rows, pa.int64()))
 
-    copies = share.select(*_BLOCK).distinct().join(models, "config_id")
+    copies = spread_over_tasks(share.select(*_BLOCK), *_BLOCK).distinct().join(models, "config_id")
     # The keys of both sides descend from ``share``; named anew, Spark can tell them apart.
     copies = copies.toDF(*copies.columns)
-    blocks, copies = (spread_over_tasks(rows, *_BLOCK).groupBy(*_BLOCK) for rows in (share, copies))
-    return blocks.cogroup(copies).applyInArrow(run, f"{schema}, config_id bigint")
+    blocks = spread_over_tasks(share, *_BLOCK).groupBy(*_BLOCK)
+    return blocks.cogroup(copies.groupBy(*_BLOCK)).applyInArrow(run, f"{schema}, config_id bigint")
 
 
 def _weighted_mean(copies: pa.Table) -> pa.Table:

@@ -38,15 +38,13 @@ class ChatNetwork:
         self.vocabulary = list(vocabulary)
         self._ids = {word: number for number, word in enumerate(vocabulary, _SPECIAL_TOKENS)}
         size = len(vocabulary) + _SPECIAL_TOKENS
-        self._shapes = [(size, _EMBEDDING), (_CONTEXT * _EMBEDDING, _HIDDEN), (_HIDDEN, size), (size,)]
-        self._ends = np.cumsum([np.prod(shape) for shape in self._shapes])
+        shapes = [(size, _EMBEDDING), (_CONTEXT * _EMBEDDING, _HIDDEN), (_HIDDEN, size), (size,)]
+        *starts, total = np.cumsum([np.prod(shape) for shape in shapes])
         if parameters is None:
-            parameters = np.random.default_rng(0).normal(0, 0.1, self._ends[-1])
+            parameters = np.random.default_rng(0).normal(0, 0.1, total)
         self.parameters = np.array(parameters, np.float32)
-        self._embedding, self._inner, self._outer, self._bias = self._layers(self.parameters)
-
-    def _layers(self, flat: np.ndarray) -> list[np.ndarray]:
-        return [part.reshape(shape) for part, shape in zip(np.split(flat, self._ends[:-1]), self._shapes)]
+        views = (part.reshape(shape) for part, shape in zip(np.split(self.parameters, starts), shapes))
+        self._embedding, self._inner, self._outer, self._bias = views
 
     def _hidden(self, contexts: np.ndarray) -> np.ndarray:
         return np.tanh(self._embedding[contexts].reshape(-1, len(self._inner)) @ self._inner)
@@ -67,7 +65,12 @@ class ChatNetwork:
 
     def windows(self, turns: Turns, after: Turns = ()) -> np.ndarray:
         """One row per token of ``turns``: the tokens before it, which may reach into ``after``, and then itself."""
-        tokens = np.array(([END] * _CONTEXT + self.encode(after))[-_CONTEXT:] + self.encode(turns))
+        before = []
+        for turn in reversed(after):
+            before = self.encode([turn]) + before
+            if len(before) >= _CONTEXT:
+                break
+        tokens = np.array(([END] * _CONTEXT + before)[-_CONTEXT:] + self.encode(turns))
         return tokens[np.arange(len(tokens) - _CONTEXT)[:, None] + np.arange(_CONTEXT + 1)]
 
     def forward(self, windows: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
@@ -84,13 +87,14 @@ class ChatNetwork:
             outputs[targets] -= 1
             pull = -slopes.astype(np.float32)[:, None]
             at_hidden = outputs @ self._outer.T * pull * (1 - hidden**2)
-            gradient = np.zeros_like(self.parameters)
-            embedding, inner, outer, bias = self._layers(gradient)
-            np.add.at(embedding, contexts.ravel(), (at_hidden @ self._inner.T).reshape(-1, _EMBEDDING))
-            inner += self._embedding[contexts].reshape(-1, len(inner)).T @ at_hidden
-            outer += (hidden * pull).T @ outputs
-            bias += pull.ravel() @ outputs
-            return gradient
+            cells = contexts.reshape(-1, 1) * _EMBEDDING + np.arange(_EMBEDDING)
+            layers = (
+                np.bincount(cells.ravel(), (at_hidden @ self._inner.T).ravel(), self._embedding.size),
+                self._embedding[contexts].reshape(-1, len(self._inner)).T @ at_hidden,
+                (hidden * pull).T @ outputs,
+                pull.ravel() @ outputs,
+            )
+            return np.concatenate([layer.ravel() for layer in layers], dtype=np.float32)
 
         return logprobs, backward
 

@@ -15,8 +15,7 @@ from trajkit.functions.numeric import or_zero, ratio
 from trajkit.functions.text import ngram_count
 from trajkit.operators.ngrams import ngram_rows, with_words
 from trajkit.operators.overlap import NGRAM_SIZE
-from trajkit.sources.files import Files
-from trajkit.sources.tables import save_table
+from trajkit.sources.tables import load_described, save_described
 
 # Four bytes per n-gram, for about two false hits in 100,000 probes.
 NGRAMS_PER_BLOCK = 16
@@ -53,16 +52,12 @@ class NgramFilter:
         return cls(_hashes(corpus, n).groupBy(F.pmod("hash", block_count).alias("block")).agg(*lanes), block_count, n)
 
     def save(self, folder: str) -> None:
-        files = Files(self.blocks.sparkSession)
-        # The shape goes first and comes back last, so it can never describe another run's blocks.
-        shape = files.vacate(f"{folder}/shape.json")
-        save_table(self.blocks, f"{folder}/blocks")
-        files.write_json(shape, {"block_count": self.block_count, "n": self.n})
+        save_described(self.blocks, folder, {"block_count": self.block_count, "n": self.n})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NgramFilter":
-        shape = Files(spark).read_json(f"{folder}/shape.json")
-        return cls(spark.read.schema(_SCHEMA).parquet(f"{folder}/blocks"), **shape)
+        blocks, description = load_described(spark, folder, _SCHEMA)
+        return cls(blocks, **description)
 
     def overlap(self, texts: DataFrame) -> DataFrame:
         """Per run, its exact number of n-grams and an upper estimate of how many stand in the corpus."""

@@ -23,9 +23,7 @@ def length_histogram(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def continuous_histogram(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Like ``length_histogram``, from rows of ``value`` and ``count``, for values that may all differ."""
-    counts = materialize(counts)
-    sizes = counts.groupBy(*group).agg(F.sum("count").alias("size"))
-    return with_running_total(counts, group, ["value"], F.col("count"), "through").join(materialize(sizes), list(group))
+    return with_running_total(materialize(counts), group, ["value"], F.col("count"))
 
 
 def value_at_quarter(quarter: int) -> Column:

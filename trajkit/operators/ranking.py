@@ -43,11 +43,12 @@ def with_shuffle_rank(pairs: DataFrame, census: DataFrame, group: str, seed: int
 
 
 def with_running_total(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: Column, name: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: Column
 ) -> DataFrame:
-    """Add the sum of ``weight`` over a group's rows up to and including each row. ``order`` must have no ties.
+    """Add the sum of ``weight`` over a group's rows ``through`` each row, and over all of them as its ``size``.
 
-    The rows are range-partitioned, which samples them first: materialize an input that is costly to compute.
+    ``order`` must have no ties. The rows are range-partitioned, which samples them first: materialize an input
+    that is costly to compute.
     """
     # Range bounds are drawn at random, so both readers below must see one stored outcome.
     ranged = materialize(
@@ -55,23 +56,26 @@ def with_running_total(
             {"_range": F.spark_partition_id(), "_group": F.struct(*group) if group else F.lit(0)}
         )
     )
-    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = Window.partitionBy("_group").orderBy("_range")
+    before = F.sum("_weight").over(ranges.rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
+    elsewhere = (F.sum("_weight").over(Window.partitionBy("_group")) - F.col("_weight")).alias("_elsewhere")
     carried = (
         ranged.groupBy("_group", "_range")
         .agg(F.sum(weight).alias("_weight"))
-        .select("_group", "_range", F.sum("_weight").over(earlier).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    inside = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # Only the first group of a range can have begun earlier, so at most one row per range is broadcast.
-    return ranged.join(F.broadcast(carried), ["_group", "_range"], "left").select(
-        *rows.columns, (F.sum(weight).over(inside) + or_zero("_carried")).alias(name)
+        .select("_group", "_range", before, elsewhere)
+        .where(F.col("_before").isNotNull() | (F.col("_elsewhere") != 0))
     )
+    piece = Window.partitionBy("_group", "_range")
+    through = F.sum(weight).over(piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)) + or_zero("_before")
+    size = F.sum(weight).over(piece) + or_zero("_elsewhere")
+    # Only the first and the last group of a range reach into others, so at most two rows per range are broadcast.
+    joined = ranged.join(F.broadcast(carried), ["_group", "_range"], "left")
+    return joined.select(*rows.columns, through.alias("through"), size.alias("size"))
 
 
 def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number each group's rows from 1 without gaps. An empty ``group`` numbers the whole table."""
-    return with_running_total(rows, group, order, F.lit(1), name)
+    return with_running_total(rows, group, order, F.lit(1)).select(*rows.columns, F.col("through").alias(name))
 
 
 def with_previous(rows: DataFrame, group: Sequence[str], position: str, value: str) -> DataFrame:

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajkit.functions import text
+from trajkit.models.ngram_filter import NgramFilter
+from trajkit.models.ngram_index import NgramIndex
 from trajkit.operators import diversity, overlap
 from trajkit.operators.bleu import self_bleu
-from trajkit.operators.bloom import NgramFilter
 from trajkit.operators.conversations import human_replies, training_corpus
 from trajkit.operators.split import with_split_rank
 from trajkit.operators.tone import informality
 from trajkit.plans.extra_metrics import run_extra_metrics
 from trajkit.queries import inputs
 from trajkit.sources.scratch import scratch_folder
-from trajkit.sources.tables import Tables, save_table
+from trajkit.sources.tables import Tables
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,9 @@ def informal_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_ngram_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the table of all 8-grams in the training replies, and return it."""
-    return save_table(overlap.ngram_index(_corpus(spark, data_dir)), scratch_folder(spark, "ngram-index"))
+    folder = scratch_folder(spark, "ngram-index")
+    NgramIndex.build(_corpus(spark, data_dir)).save(folder)
+    return NgramIndex.load(spark, folder).table
 
 
 def training_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

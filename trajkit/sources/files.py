@@ -18,7 +18,7 @@ def glob_escape(text: str) -> str:
 
 
 class Files:
-    """File operations through Hadoop's client, so that local, HDFS and object-store paths all work."""
+    """File operations through Hadoop's client, so that a path may have any scheme that Spark can read."""
 
     def __init__(self, spark: SparkSession):
         self._gateway = spark.sparkContext._gateway

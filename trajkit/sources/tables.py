@@ -74,6 +74,20 @@ def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def save_described(rows: DataFrame, folder: str, description: dict) -> None:
+    """Save a table with the settings that are needed to use it."""
+    files = Files(rows.sparkSession)
+    # The description goes first and comes back last, so it can never belong to another run's table.
+    note = files.vacate(f"{folder}/description.json")
+    save_table(rows, f"{folder}/table")
+    files.write_json(note, description)
+
+
+def load_described(spark: SparkSession, folder: str, schema: str) -> tuple[DataFrame, dict]:
+    description = Files(spark).read_json(f"{folder}/description.json")
+    return spark.read.schema(schema).parquet(f"{folder}/table"), description
+
+
 def small_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
     """A handful of figures as a DataFrame. Handing them over as Arrow saves starting Python workers."""
     declared = StructType.fromDDL(schema)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trajkit.functions.keys import utc_hour
+from trajkit.models.ngram_index import NgramIndex
 from trajkit.operators.accuracy import live_accuracy
 from trajkit.operators.best_of_n import scored_candidates, standing
 from trajkit.operators.logs import RUN_PAIR, diversity_texts
-from trajkit.operators.overlap import NGRAM_SIZE, narrowed_index, overlap_counts, with_overlap_rate
+from trajkit.operators.overlap import with_overlap_rate
 from trajkit.plans.current import CurrentScores
 from trajkit.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from trajkit.sources.schemas import SIDES
@@ -74,25 +75,23 @@ class LiveBestOfN:
 
 
 class LiveOverlap:
-    """Each run's memorisation per UTC hour, against a saved ``ngram_index`` of the training corpus."""
+    """Each run's memorisation per UTC hour, against a saved index of the training corpus."""
 
     _KEYS = ("run_id", "hour_start")
     _COUNTS = ("num_texts", "generated_ngrams", "matched_ngrams")
 
-    def __init__(self, spark: SparkSession, out_dir: str, index: DataFrame, n: int = NGRAM_SIZE):
+    def __init__(self, spark: SparkSession, out_dir: str, index: NgramIndex):
         schema = ", ".join(["run_id bigint, hour_start timestamp", *(f"{name} bigint" for name in self._COUNTS)])
         self._counts = KeyedTable(spark, f"{out_dir}/hourly_overlap", schema, ["run_id"], buckets=1)
         self._out_dir = out_dir
         self._index = index
-        self._n = n
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._KEYS).agg(*(F.sum(name).alias(name) for name in self._COUNTS))
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as texts:
-            counts = overlap_counts(texts, narrowed_index(self._index, texts, self._n), self._KEYS, self._n)
-            self._counts.merge(counts, self._combine, batch_id)
+            self._counts.merge(self._index.overlap(texts, self._KEYS), self._combine, batch_id)
 
     def start(self, generations: DataFrame, every: str | None = None) -> StreamingQuery:
         hour = utc_hour(F.col("created_at")).alias("hour_start")
