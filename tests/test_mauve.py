@@ -92,3 +92,10 @@ def test_pools_without_variance_or_without_humans_give_no_clusters(spark, tmp_pa
     lonely = write_tables(tmp_path / "lonely", text_features=feature_rows((1, np.eye(32))))
     assert not features.feature_pca(spark, lonely).isEmpty()
     assert features.mauve_score(spark, lonely).isEmpty() and features.mauve_frontier(spark, lonely).isEmpty()
+
+
+def test_a_flood_of_nearly_equal_vectors_leaves_no_clusters_idle(spark, out):
+    draws = np.random.default_rng(0)
+    flood = np.outer(draws.uniform(1, 9, 400), draws.normal(size=32))
+    rows = feature_rows(*((run_id, np.vstack([flood, draws.normal(size=(100, 32))])) for run_id in (None, 1)))
+    assert quantise_features(frame(spark, "text_features", rows), out).select("cluster_id").distinct().count() >= 45

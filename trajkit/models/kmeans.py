@@ -60,10 +60,7 @@ class _Clustering:
     def project(self, vectors: np.ndarray) -> np.ndarray:
         return np.rint((vectors - self.origin) @ self.axes)
 
-    def seeded(self, vectors: np.ndarray) -> "_Clustering":
-        """Start from the first k different projections of the vectors."""
-        points = self.project(vectors)
-        seeds = points[np.sort(np.unique(points, axis=0, return_index=True)[1])[: self.k]]
+    def seeded(self, seeds: np.ndarray) -> "_Clustering":
         return replace(self, seeds=seeds, means=seeds)
 
     def advanced(self, clusters: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> "_Clustering":
@@ -92,19 +89,34 @@ def _in_pools(vectors: DataFrame, runs: dict[int, _Clustering]) -> DataFrame:
     return vectors.where(F.col("run_id").isNull() | F.col("run_id").isin(*runs))
 
 
+def _lots(points: np.ndarray) -> np.ndarray:
+    """A hash of each grid point."""
+    factors = np.random.default_rng(0).integers(2**63, size=points.shape[1])
+    return points.astype(np.int64) @ factors
+
+
 def _seed(vectors: DataFrame, runs: dict[int, _Clustering]) -> dict[int, _Clustering]:
-    """Draw each pool's first centres at random from its different directions, by the order of their hashes."""
-    lot = F.xxhash64(F.transform("features", lambda value: (value / F.col("norm")).cast("float")))
-    drawn = (
+    """Draw each pool's first centres at random from its different projections: the k with the lowest hashes."""
+
+    def task_draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn = {}
+        for batch in batches:
+            for run_id, _, points in _pools(batch, runs):
+                points = np.vstack([points, drawn.get(run_id, points[:0])])
+                drawn[run_id] = points[np.unique(_lots(points), return_index=True)[1][: runs[run_id].k]]
+        for run_id, points in drawn.items():
+            yield pa.record_batch({"run_id": np.full(len(points), run_id), "lot": _lots(points), "point": list(points)})
+
+    lowest = (
         _in_pools(vectors, runs)
-        .groupBy("run_id", lot.alias("lot"))
-        .agg(F.min("features").alias("features"))
+        .mapInArrow(task_draws, "run_id bigint, lot bigint, point array<double>")
+        .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("run_id").orderBy("lot")))
         .where(F.col("place") <= max(run.k for run in runs.values()))
     )
-    (batch,) = drawn.toArrow().sort_by("lot").combine_chunks().to_batches()
-    candidates = unit_vectors(batch)
-    return {run_id: runs[run_id].seeded(candidates[np.sort(rows)]) for run_id, rows, _ in _pools(batch, runs)}
+    (batch,) = lowest.toArrow().sort_by("lot").combine_chunks().to_batches()
+    points = batch["point"].to_numpy(zero_copy_only=False)
+    return {run: runs[run].seeded(np.stack(points[rows[: runs[run].k]])) for run, rows in rows_by_owner(batch).items()}
 
 
 def _cluster_sums(vectors: DataFrame, runs: dict[int, _Clustering]) -> pa.RecordBatch:

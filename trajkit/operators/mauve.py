@@ -12,12 +12,12 @@ SIGN_DIMENSIONS = 6
 
 
 def usable_vectors(features: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Each complete, finite, non-zero vector once, with its ``norm``. Those without a ``run_id`` are human."""
+    """Each complete, finite, non-zero vector once. Those without a ``run_id`` are human."""
     norm = F.sqrt(F.expr(" + ".join(f"pow(get(features, {place}), 2)" for place in range(dimensions))))
     return (
         evaluate_once(features.where(F.size("features") == dimensions), norm=norm)
         .where(is_finite(F.col("norm")) & (F.col("norm") > 0))
-        .select("feature_id", "run_id", "features", "norm")
+        .select("feature_id", "run_id", "features")
         .dropDuplicates(["feature_id"])
     )
 

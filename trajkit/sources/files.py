@@ -47,10 +47,6 @@ class Files:
         fs, location = self._open(path)
         return fs.exists(location)
 
-    def size(self, path: str) -> int:
-        fs, location = self._open(path)
-        return fs.getFileStatus(location).getLen()
-
     def make_folder(self, path: str) -> None:
         fs, location = self._open(path)
         fs.mkdirs(location)

@@ -1,9 +1,7 @@
 """The landed shard rows, settings and logs, stored as one Parquet table each."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,17 +43,14 @@ def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str], **optio
     return spark.read.schema(schema).options(**options).parquet(*paths) if paths else small_table(spark, [], schema)
 
 
-def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Deal out a file scan that has too few splits to keep the cluster busy with costly work on each row.
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out an input so small that Spark would leave half the cores idle during costly work on each row.
 
-    A large input has enough splits and is left alone, so only small ones are ever shuffled.
+    A large input has enough splits and is left alone, so only a few megabytes per core are ever shuffled.
     """
-    cores, paths = scan.sparkSession.sparkContext.defaultParallelism, scan.inputFiles()
-    if 2 * len(paths) > cores:
-        return scan
-    files = Files(scan.sparkSession)
-    splits = sum(math.ceil(files.size(unquote(path)) / _SMALLEST_SPLIT_BYTES) for path in paths)
-    return scan if 2 * splits > cores else scan.repartition(cores, key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    planned_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows if 2 * planned_bytes > cores * _SMALLEST_SPLIT_BYTES else rows.repartition(cores, key)
 
 
 def stream_table(spark: SparkSession, name: str, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
