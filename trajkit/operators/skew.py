@@ -50,3 +50,12 @@ def lookup(
     spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), fan_out))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def sized_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str, row_bytes: Column
+) -> DataFrame:
+    """As ``lookup``, but a stored table that measures small is broadcast, which leaves ``rows`` where they are."""
+    if fits_broadcast(table, row_bytes):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, spread_by, how)

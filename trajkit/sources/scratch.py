@@ -4,6 +4,7 @@ import functools
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _own_folders: dict[str, tuple[Files, str]] = {}
+_own_tables: weakref.WeakKeyDictionary[DataFrame, tuple[Files, str]] = weakref.WeakKeyDictionary()
 
 
 @functools.cache
@@ -32,14 +34,18 @@ def _scratch_root(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor of the cluster can reach.")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder inside this process's part of the cluster's shared checkpoint folder."""
+def _own_folder(spark: SparkSession) -> tuple[Files, str]:
     root = _scratch_root(spark)
     with _lock:
         if root not in _own_folders:
             files = Files(spark)
             _own_folders[root] = files, files.claim(f"{root}/trajkit-{uuid.uuid4().hex}")
-        return f"{_own_folders[root][1]}/{purpose}-{uuid.uuid4().hex}"
+        return _own_folders[root]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder inside this process's part of the cluster's shared checkpoint folder."""
+    return f"{_own_folder(spark)[1]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def clear_scratch() -> None:
@@ -50,15 +56,26 @@ def clear_scratch() -> None:
             files.release(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table.
 
     Unlike a cache or an RDD checkpoint, the table lets each reader fetch only the columns it needs, and it
     tells the planner its true size.
     """
-    path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    files = _own_folder(spark)[0]
+    path = files.claim(scratch_folder(spark, "table"))
+    rows.write.parquet(path, mode="append", compression=compression)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _own_tables[table] = files, path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned, so that a loop keeps one state and not all of them."""
+    for table in tables:
+        files, path = _own_tables.pop(table)
+        files.release(path)
 
 
 @contextmanager
