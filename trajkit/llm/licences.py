@@ -112,13 +112,13 @@ class LicenceScanner:
             growing = grown
 
     def _spans(self, matches: dict[int, list[_Chain]]) -> list[dict]:
-        """The best reading of each stretch of a document: one that earns a label if any, then the longest one."""
+        """The best reading of each stretch of a document: the longest that earns a label, else the most complete."""
         readings = [
             (chain.covered / self._sizes[number], chain, self._labels[number])
             for number, own in sorted(matches.items())
             for chain in _chained(own, self._rules.max_gap)
         ]
-        readings.sort(key=lambda reading: (reading[0] < self._rules.min_coverage, -reading[1].covered, -reading[0]))
+        readings.sort(key=lambda reading: (-reading[1].covered * (reading[0] >= self._rules.min_coverage), -reading[0]))
         taken, spans = set(), []
         for coverage, chain, label in readings:
             if taken.isdisjoint(range(chain.start, chain.end)):
