@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from trajkit.llm.segments import SegmentCache, id_bytes, share_tokenizer
-from trajkit.llm.words import cut_at, end_to_end, slices
+from trajkit.llm.words import end_to_end, slices
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -102,15 +102,22 @@ class PieceCodec:
         data, offsets = end_to_end(encoded)
         ids, bounds = np.frombuffer(data, "<u4"), offsets // 4
         surface, at = end_to_end(self._surfaces.take(ids))
-        lists, texts = np.split(ids, bounds[1:-1]), []
-        for own, spelt in zip(lists, cut_at(surface, at[bounds]).to_pylist()):
-            added = self._opens_with_added_space[own[~self._is_control[own]][:1]].sum()
-            texts.append(_STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", spelt[added:].decode(errors="surrogateescape")))
+        lists, texts = np.split(ids, bounds[1:])[:-1], []
+        for own, first in zip(lists, bounds):
+            is_control = self._is_control[own]
+            # The bytes of a character cannot reach across a control id.
+            stretches = itertools.pairwise(at[first + np.r_[0, np.flatnonzero(is_control), len(own)]])
+            text = "".join(_readable(surface[start:end]) for start, end in stretches)
+            texts.append(text[self._opens_with_added_space[own[~is_control][:1]].sum() :])
         if verify:
             _expect(texts, (self._library.decode(own.tolist()) for own in lists), "decodes")
         return texts
 
 
+def _readable(spelt: bytes) -> str:
+    return _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", spelt.decode(errors="surrogateescape"))
+
+
 def _expect(ours: list, theirs: Iterator, verb: str) -> None:
     if ours != list(theirs):
         raise ValueError(

@@ -48,7 +48,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 
 
 def _grid_point(segment_bits: int) -> Column:
-    """The number of set bits in each segment of ``fingerprint``, every count standing in its own segment of one long."""
+    """The number of set bits in each segment of ``fingerprint``, each count in its own segment of one long."""
     segments = ((place, f"shiftrightunsigned(fingerprint, {place})") for place in range(0, 64, segment_bits))
     counts = (f"shiftleft(bigint(bit_count({bits} & {2**segment_bits - 1})), {place})" for place, bits in segments)
     return F.expr(" | ".join(counts))
