@@ -59,10 +59,16 @@ def test_clusters_depend_on_neither_partitioning_nor_paging(spark, awkward_dir,
     vectors = Tables(spark, awkward_dir)["text_features"]
     first = quantise_features(vectors, out).toArrow()
     request.getfixturevalue("cluster_like")
-    monkeypatch.setattr(kmeans, "_RUNS_PER_PAGE", 2)
+    monkeypatch.setattr(kmeans, "_DIMENSIONS_PER_PAGE", 2 * 32)
     assert_same_rows(quantise_features(vectors, out), first)
 
 
+def test_clusters_that_do_not_settle_are_an_error(spark, awkward_dir, out, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.raises(kmeans.UnsettledError, match=r"runs \[0, 1, 3\]"):
+        quantise_features(Tables(spark, awkward_dir)["text_features"], out)
+
+
 def area(human_counts, model_counts):
     p, q = (np.array(counts) / sum(counts) for counts in (human_counts, model_counts))
 

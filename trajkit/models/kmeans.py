@@ -8,7 +8,6 @@ so equal vectors share a cluster and the result does not depend on how the vecto
 """
 
 import functools
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -21,23 +20,26 @@ from trajkit.models.pca import rows_by_owner, unit_vectors
 from trajkit.operators.relational import in_pages
 from trajkit.sources.tables import small_table
 
-log = logging.getLogger(__name__)
-
 VECTORS_PER_CLUSTER = 10
 MIN_CLUSTERS = 2
 MAX_CLUSTERS = 500
-MAX_PASSES = 60
+# Clusterings settle within a few dozen passes. One that has not by this many goes in circles.
+MAX_PASSES = 1000
 # A clustering is settled when at most this share of the pool lies nearer to another cluster's mean.
 SETTLED_SHARE = 0.04
 
 # Bounds what is sent to the tasks and fetched per pass: 64 runs of 500 centres in 32 dimensions take 8 MB.
-_RUNS_PER_PAGE = 64
+_DIMENSIONS_PER_PAGE = 64 * 32
 _GRID_STEPS_PER_DEVIATION = 2**16
 _MIN_FILLED_SHARE = 0.9
 _ROWS_PER_BLOCK = 256
 _ASSIGNMENTS = "run_id bigint, feature_id bigint, is_human boolean, cluster_id int, clusters int"
 
 
+class UnsettledError(RuntimeError):
+    """K-means found no stable clusters, so there is nothing to measure."""
+
+
 @dataclass(frozen=True)
 class _Clustering:
     """One run's state: ``centres`` define its clusters, and ``means`` are those clusters' means once known."""
@@ -157,8 +159,7 @@ def _settle(vectors: DataFrame, moving: dict[int, _Clustering]) -> dict[int, _Cl
                 moving[run_id] = run.advanced(clusters[rows], sizes, sums)
         if not moving:
             return settled
-    log.warning("The clusters of runs %s had not settled after %d passes.", sorted(moving), MAX_PASSES)
-    return settled | moving
+    raise UnsettledError(f"The clusters of runs {sorted(moving)} had not settled after {MAX_PASSES} passes.")
 
 
 def _assign(vectors: DataFrame, runs: dict[int, _Clustering]) -> DataFrame:
@@ -178,13 +179,14 @@ def _assign(vectors: DataFrame, runs: dict[int, _Clustering]) -> DataFrame:
     return _in_pools(vectors, runs).mapInArrow(task_assignments, _ASSIGNMENTS)
 
 
-def cluster_pools(vectors: DataFrame, projections: DataFrame) -> DataFrame:
+def cluster_pools(vectors: DataFrame, projections: DataFrame, dimensions: int) -> DataFrame:
     """One row per run and pool vector: ``is_human``, its ``cluster_id`` and the run's number of ``clusters``.
 
     A run gets one cluster per ten vectors of its smaller side. Without human vectors there are no rows.
     """
     assignments = [small_table(vectors.sparkSession, [], _ASSIGNMENTS)]
-    for page in in_pages(projections.where(F.col("human_size") > 0), "run_id", _RUNS_PER_PAGE):
+    runs_per_page = max(1, _DIMENSIONS_PER_PAGE // dimensions)
+    for page in in_pages(projections.where(F.col("human_size") > 0), "run_id", runs_per_page):
         seeded = _seed(vectors, {projection.run_id: _Clustering.of(projection) for projection in page})
         assignments.append(_assign(vectors, _settle(vectors, seeded)))
     return functools.reduce(DataFrame.unionByName, assignments)

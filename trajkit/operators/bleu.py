@@ -3,15 +3,9 @@
 Sentence BLEU follows Papineni et al. (2002) with the exponential smoothing and effective order of Chen and
 Cherry (2014). No two texts are ever compared. The k-th occurrence of an n-gram in a text survives clipping
 exactly if some other text of the group has a k-th occurrence too, so counting texts per ``(n-gram, k)`` finds
-all misses, in time linear in the tokens. A prompt with the usual handful of samples is counted inside one
-task, so its n-grams are never shuffled. Those of a larger group are spread over all tasks.
+all misses, in time linear in the tokens. The n-grams of a group spread over all tasks, however large it is.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,17 +14,13 @@ from trajkit.functions.text import bleu_tokens
 from trajkit.operators.logs import RUN_PAIR
 from trajkit.operators.ngrams import ngram_rows_of_orders
 from trajkit.operators.relational import spread_over_tasks
-from trajkit.operators.skew import fits_broadcast, lookup
+from trajkit.operators.skew import lookup
 from trajkit.sources.scratch import materialize
 
 ORDERS = (1, 2, 3, 4)
-SMALL_GROUP = 128
-
-_MISSES = ", ".join(["gen_id bigint", *(f"missed_{n} bigint" for n in ORDERS)])
-_GROUPS_PER_SLICE = 256
 
 
-def _misses_across_tasks(texts: DataFrame) -> DataFrame:
+def _misses(texts: DataFrame) -> DataFrame:
     """Per generation, ``missed_<n>``: its n-grams that are left unmatched after clipping."""
     # With the texts partitioned by id, counting inside each text needs no shuffle of n-grams.
     ngrams = ngram_rows_of_orders(spread_over_tasks(texts, "gen_id"), ORDERS)
@@ -46,43 +36,6 @@ def _misses_across_tasks(texts: DataFrame) -> DataFrame:
     return unshared.groupBy("gen_id").agg(*(F.count_if(F.col("n") == n).alias(f"missed_{n}") for n in ORDERS))
 
 
-def _misses_of_groups(groups: pa.ListArray) -> pa.RecordBatch:
-    """The same for whole groups in memory. N-grams are numbered per group, each order from the one below."""
-    texts = groups.flatten()
-    text_of = texts.field("tokens").value_parent_indices().to_numpy()
-    tokens = texts.field("tokens").flatten().dictionary_encode().indices.to_numpy()
-    ngrams = groups.value_parent_indices().to_numpy()[text_of]
-    misses = {"gen_id": texts.field("gen_id")}
-    for n in ORDERS:
-        last_tokens, end_text = tokens[n - 1 :], text_of[n - 1 :]
-        ngrams, _ = pd.factorize(ngrams[: len(last_tokens)] * len(tokens) + last_tokens)
-        inside = text_of[: len(last_tokens)] == end_text
-        found = pd.DataFrame({"text": end_text[inside], "ngram": ngrams[inside]})
-        found["occurrence"] = found.groupby(["text", "ngram"], sort=False).cumcount()
-        unshared = ~found.duplicated(["ngram", "occurrence"], keep=False)
-        misses[f"missed_{n}"] = np.bincount(found["text"][unshared], minlength=len(texts))
-    return pa.record_batch(misses)
-
-
-def _misses_inside_tasks(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _GROUPS_PER_SLICE):
-                yield _misses_of_groups(batch["texts"].slice(start, _GROUPS_PER_SLICE))
-
-    together = F.collect_list(F.struct("gen_id", "tokens")).alias("texts")
-    return spread_over_tasks(texts, *RUN_PAIR).groupBy(*RUN_PAIR).agg(together).mapInArrow(count, _MISSES)
-
-
-def _misses(texts: DataFrame, small_group: int) -> DataFrame:
-    large = texts.groupBy(*RUN_PAIR).count().where(F.col("count") > small_group).select(*RUN_PAIR)
-    if fits_broadcast(large, F.lit(32)):
-        of_small, of_large = (texts.join(F.broadcast(large), list(RUN_PAIR), how) for how in ("anti", "semi"))
-    else:
-        of_small, of_large = (lookup(texts, large, RUN_PAIR, ["gen_id"], how) for how in ("anti", "semi"))
-    return _misses_inside_tasks(of_small).unionByName(_misses_across_tasks(of_large))
-
-
 def _closest_lengths(texts: DataFrame) -> DataFrame:
     """Per group and ``token_count``, the closest length of another text, the shorter on ties."""
     own = F.col("token_count")
@@ -111,13 +64,13 @@ def _sentence_bleu(length: Column, ref_length: Column, missed: dict[int, Column]
     return F.when(length > missed[1], score).otherwise(0.0)
 
 
-def self_bleu(texts: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
+def self_bleu(texts: DataFrame) -> DataFrame:
     """The ``bleu`` (0 to 100) of every generation that shares its run and prompt with at least one other."""
     tokenized = texts.select("gen_id", *RUN_PAIR, bleu_tokens("reply").alias("tokens"))
     tokenized = materialize(tokenized.withColumn("token_count", F.size("tokens")))
     scored = lookup(tokenized.drop("tokens"), _closest_lengths(tokenized), [*RUN_PAIR, "token_count"], ["gen_id"])
     missed = {n: or_zero(f"missed_{n}") for n in ORDERS}
     bleu = _sentence_bleu(F.col("token_count"), F.col("ref_length"), missed)
-    return scored.join(_misses(tokenized, small_group), "gen_id", "left").select(
+    return scored.join(_misses(tokenized), "gen_id", "left").select(
         "gen_id", *RUN_PAIR, "token_count", "ref_length", bleu.alias("bleu")
     )

@@ -11,7 +11,7 @@ from trajkit.sources.scratch import materialize
 def quantise_features(features: DataFrame, out_dir: str, dimensions: int = DIMENSIONS) -> DataFrame:
     """Cluster each run's vectors together with the human ones; the projections are saved under ``out_dir``."""
     vectors = materialize(usable_vectors(features, dimensions))
-    return cluster_pools(vectors, fit_projections(vectors, f"{out_dir}/projections"))
+    return cluster_pools(vectors, fit_projections(vectors, f"{out_dir}/projections"), dimensions)
 
 
 def measure_mauve(features: DataFrame, out_dir: str, dimensions: int = DIMENSIONS) -> DataFrame:

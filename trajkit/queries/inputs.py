@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trajkit.operators.logs import diversity_texts
 from trajkit.operators.validation import kept_pairs
-from trajkit.sources.tables import Tables, on_all_cores
+from trajkit.sources.tables import Tables
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,7 +18,7 @@ def landed_shards(spark: SparkSession, data_dir: str) -> str:
 
 def shard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows, ready to be parsed."""
-    return on_all_cores(table(spark, data_dir, "shard_rows"), "pair_id")
+    return table(spark, data_dir, "shard_rows")
 
 
 def pairs(spark: SparkSession, data_dir: str) -> DataFrame:

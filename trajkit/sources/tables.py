@@ -12,9 +12,6 @@ from pyspark.sql.types import StructType
 from trajkit.sources.files import Files
 from trajkit.sources.schemas import TABLES
 
-# By default Spark cuts no file into smaller pieces than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -43,16 +40,6 @@ def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str], **optio
     return spark.read.schema(schema).options(**options).parquet(*paths) if paths else small_table(spark, [], schema)
 
 
-def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out an input so small that Spark would leave half the cores idle during costly work on each row.
-
-    A large input has enough splits and is left alone, so only a few megabytes per core are ever shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    planned_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows if 2 * planned_bytes > cores * _SMALLEST_SPLIT_BYTES else rows.repartition(cores, key)
-
-
 def stream_table(spark: SparkSession, name: str, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The rows of a table, with its declared schema, as its Parquet files arrive anywhere below ``inbox``."""
     reader = spark.readStream.schema(TABLES[name]).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
