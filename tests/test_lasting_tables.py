@@ -33,7 +33,8 @@ def stopped_before_publishing():
 def test_shards_are_loaded_once_even_across_a_stop(spark, crawl, tmp_path, out):
     assert PairStore(spark, out).pairs().isEmpty()
     assert PairStore(spark, out).load_new_shards(str(crawl)) == 4
-    assert f"{crawl.name}/spoilt_shard_00000.parquet" in PairStore(spark, out).loaded_shards()
+    names = {shard.name for shard in PairStore(spark, out).loaded_shards().collect()}
+    assert f"{crawl.name}/spoilt_shard_00000.parquet" in names
 
     write_shard(crawl / "late_shard_00000.parquet", [shard_row(60), shard_row(61, prompt=None)])
     again = Path(shutil.copytree(crawl, tmp_path / "second" / crawl.name))
@@ -50,6 +51,17 @@ def test_shards_are_loaded_once_even_across_a_stop(spark, crawl, tmp_path, out):
         store.add(frame(spark, "shard_rows", [shard_row(70)]), 2)
 
 
+def test_a_second_folder_cannot_reuse_the_ids_of_the_first(spark, tmp_path, out):
+    for folder in ("v0", "v1"):
+        write_shard(tmp_path / "crawl" / folder / "forum_shard_00000.parquet", [shard_row(0)])
+    store = PairStore(spark, out)
+    store.load_new_shards(f"{tmp_path}/crawl/v0")
+    with pytest.raises(ValueError, match="ids that are taken"):
+        store.load_new_shards(f"{tmp_path}/crawl/v1")
+    assert store.load_new_shards(f"{tmp_path}/crawl/*") == 1
+    assert len({row.pair_id for row in store.pairs().collect()}) == 2
+
+
 def test_scores_do_not_depend_on_batch_order_repeats_or_stops(spark, awkward_dir, out):
     log = Tables(spark, awkward_dir)["pair_scores"]
     log = log.where(log.subject.isin(*SUBJECTS))

@@ -2,17 +2,18 @@
 
 import json
 import re
+import shutil
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, shard_row, sql_result, write_shard
-from trajkit.operators.split import SplitRule
+from tests.helpers import assert_same_rows, shard_row, sql_result, write_rows, write_shard
+from trajkit.operators.split import SplitRule, stable_split_label
 from trajkit.operators.validation import InvalidRowError
 from trajkit.plans.dataset import (
     EmptyDatasetError,
@@ -22,8 +23,11 @@ from trajkit.plans.dataset import (
     load_pairs,
     with_load_numbers,
 )
+from trajkit.plans.evaluation import held_out_pairs
+from trajkit.plans.feeds import prepare_feeds
 from trajkit.queries import exports, exports_sql, inputs
-from trajkit.sources.shards import read_shards, write_shards
+from trajkit.sources.shards import SkippedShardError, read_shards, stream_shards, write_shards
+from trajkit.streaming.shards import StableSplit
 
 
 def test_fresh_rows_get_their_origin_and_a_stable_id(spark, crawl):
@@ -42,9 +46,55 @@ def test_a_shard_may_be_a_folder_of_parts(spark, tmp_path):
     assert len({row.pair_id for row in rows}) == 2
 
 
-def test_votes_stored_as_whole_numbers_are_read_as_doubles(spark, tmp_path):
-    pq.write_table(pa.Table.from_pylist([shard_row(0, score_delta=3)]), tmp_path / "votes_shard_00000.parquet")
-    assert repr(load_pairs(spark, str(tmp_path)).first().score_delta) == "3.0"
+def write_votes(path, votes):
+    turns = {name: [shard_row(0)[name]] for name in ("prompt", "chosen", "rejected")}
+    pq.write_table(pa.table({**turns, "score_delta": votes}), path)
+
+
+def test_shards_may_store_votes_in_different_types(spark, tmp_path):
+    stored = [pa.array([3]), pa.array([2.5]), pa.array([4], pa.int32()), pa.array(["1.5"]), pa.array([Decimal("0.5")])]
+    for number, votes in enumerate(stored):
+        write_votes(tmp_path / f"a [b]+%41_shard_{number}.parquet", votes)
+    assert sorted(row.score_delta for row in load_pairs(spark, str(tmp_path)).collect()) == [0.5, 1.5, 2.5, 3, 4]
+
+
+def test_votes_stored_as_whole_numbers_are_read_as_doubles(spark, tmp_path, tmp_path_factory):
+    write_votes(tmp_path / "votes_shard_00000.parquet", [3])
+    job = StableSplit(spark, str(tmp_path_factory.mktemp("streamed")))
+    job.start(stream_shards(spark, str(tmp_path), vote_type="bigint")).awaitTermination()
+    assert [repr(pairs.first().score_delta) for pairs in (load_pairs(spark, str(tmp_path)), job.read())] == ["3.0"] * 2
+
+
+def test_a_copy_under_another_name_gets_the_same_splits(spark, crawl, tmp_path):
+    def held_out(pairs):
+        return {row.prompt[0].content for row in pairs.where("split = 'test'").collect()}
+
+    copy, rule = str(shutil.copytree(crawl, tmp_path / "elsewhere" / "copy")), SplitRule(0.3)
+    built = held_out(build_dataset(spark, str(crawl), f"{tmp_path}/built", LoadSettings(split=rule)).pairs)
+    fed = held_out(prepare_feeds(spark, copy, f"{tmp_path}/fed", "dpo", LoadSettings(split=rule))["dpo"])
+    evaluated = held_out(held_out_pairs(load_pairs(spark, copy), rule).withColumn("split", F.lit("test")))
+    assert len(built) == 15 and built == fed == evaluated
+
+    job = StableSplit(spark, f"{tmp_path}/streamed", rule=rule)
+    job.start(stream_shards(spark, copy)).awaitTermination()
+    expected = held_out(load_pairs(spark, str(crawl)).withColumn("split", stable_split_label(rule)))
+    assert held_out(job.read().where("folder = 'copy'")) == expected
+
+
+def test_equal_file_names_in_two_folders_of_one_load_get_different_ids(spark, tmp_path):
+    for folder in ("v0", "v1"):
+        write_shard(tmp_path / folder / "forum_shard_00000.parquet", [shard_row(0)])
+    assert len({row.pair_id for row in read_shards(spark, f"{tmp_path}/*").collect()}) == 2
+
+
+def test_a_strict_load_stops_at_a_skipped_file_and_at_a_shared_id(spark, tmp_path, out):
+    write_rows(tmp_path / "forum_shard_00000.parquet", "shard_rows", [shard_row(7), shard_row(7)])
+    with pytest.raises(ValueError, match="1 ids belong to more than one pair"):
+        build_dataset(spark, str(tmp_path), out, LoadSettings(strict=True))
+    write_shard(tmp_path / "_shard_00001.parquet", [shard_row(0)])
+    assert load_pairs(spark, str(tmp_path)).count() == 2
+    with pytest.raises(SkippedShardError, match="_shard_00001"):
+        load_pairs(spark, str(tmp_path), LoadSettings(strict=True))
 
 
 def test_a_source_is_a_literal_prefix_and_other_files_stay_unopened(spark, crawl):
@@ -64,6 +114,7 @@ def test_build_counts_and_replaces_its_output_on_a_rerun(spark, crawl, out):
     second = build_dataset(spark, str(crawl), out, LoadSettings(threshold=1.0, split=SplitRule(0.25, seed=1)))
     assert Counter(row.split for row in spark.read.parquet(f"{out}/pairs").collect()) == {"train": 15, "test": 5}
     assert second.quarantine.count() == 1
+    assert_same_rows(second.pairs.select("pair_id", "split"), second.index.select("pair_id", "split"))
     assert json.loads(Path(out, "summary.json").read_text())["counts"] == second.counts
 
 
@@ -103,9 +154,11 @@ def test_exported_shards_load_back_unchanged_and_a_rerun_leaves_none_stale(spark
     assert [shard.name for shard in folder.glob("[!.]*")] == ["unknown_shard_00000.parquet"]
 
 
-def test_a_source_whose_shards_would_be_hidden_is_refused(spark, crawl, out):
-    with pytest.raises(PySparkException, match="could not read back"):
-        write_shards(load_pairs(spark, str(crawl)).withColumn("source", F.concat(F.lit("_"), "source")), out)
+def test_sources_that_make_no_readable_name_come_back_unchanged(spark, crawl, out):
+    sources = ["", "_x", ".x", "a:b/c +", "%~x", "%41", "plain"]
+    pairs = load_pairs(spark, str(crawl)).limit(1).withColumn("source", F.explode(F.lit(sources)))
+    reloaded = load_pairs(spark, write_shards(pairs, out), LoadSettings(strict=True))
+    assert sorted(row.source for row in reloaded.collect()) == sorted(sources)
 
 
 def test_export_query_returns_every_kept_pair(spark, data_dir):

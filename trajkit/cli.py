@@ -104,7 +104,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream arriving shards into a lasting pair table."""
-    ShardIngest(spark, args.out, args.threshold).start(stream_shards(spark, args.shards), args.every).awaitTermination()
+    rows = stream_shards(spark, args.shards, vote_type=args.vote_type)
+    ShardIngest(spark, args.out, args.threshold).start(rows, args.every).awaitTermination()
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,7 +156,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_feeds, loading, "shards", "out").add_argument("--stage", choices=STAGES, default="both")
     command(_export, loading, "shards", "out").add_argument("--max-rows", type=int, default=DEFAULT_SHARD_ROWS)
     command(_load, filtering, "shards", "out")
-    command(_watch, filtering, "shards", "out").add_argument("--every", help="keep running, as in '5 minutes'")
+
+    watching = command(_watch, filtering, "shards", "out")
+    watching.add_argument("--every", help="keep running, as in '5 minutes'")
+    watching.add_argument("--vote-type", default="double", help="how the shards store score_delta, such as bigint")
 
     scoring = command(_score, judging, "shards", "model", "out")
     scoring.add_argument("--onnx", action="store_true", help="the model is a pretrained sequence classifier")

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 UNKNOWN = "unknown"
+# Spark's readers pass over hidden names, and Hadoop paths cannot hold a name with a colon or a slash.
+UNREADABLE_NAME = r"^[_.]|[:/]"
 
+_ESCAPED_SOURCE = "%~"
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -27,7 +30,15 @@ def is_drawn(row_id: Column | str, share: float, seed: int = DEFAULT_SEED) -> Co
 def source_of(file_name: Column) -> Column:
     """The part of a shard's name before its last ``_shard_``, or 'unknown'."""
     named = F.regexp_extract(file_name, r"(?s)^(.*)_shard_", 1)
-    return F.when(file_name.contains("_shard_"), named).otherwise(UNKNOWN)
+    restored = F.when(file_name.startswith(_ESCAPED_SOURCE), F.try_url_decode(F.replace(named, F.lit(_ESCAPED_SOURCE))))
+    return F.when(file_name.contains("_shard_"), F.coalesce(restored, named)).otherwise(UNKNOWN)
+
+
+def shard_stem(source: Column) -> Column:
+    """How the names of a source's shards begin. One that Spark could not read is escaped, for ``source_of`` to undo."""
+    needs_escape = (source == "") | source.rlike(UNREADABLE_NAME) | source.startswith(_ESCAPED_SOURCE)
+    escaped = F.concat(F.lit(_ESCAPED_SOURCE), F.url_encode(source))
+    return F.concat(F.when(needs_escape, escaped).otherwise(source), F.lit("_shard_"))
 
 
 def percent_decoded(path: Column) -> Column:

@@ -10,9 +10,19 @@ from trajkit.operators import validation
 from trajkit.operators.conversations import previews
 from trajkit.operators.profiles import length_profile, pair_lengths
 from trajkit.operators.ranking import bucket_census, with_row_number, with_shuffle_rank
-from trajkit.operators.split import DEFAULT_SPLIT, TEST, TRAIN, SplitRule, first_pairs, split_by_rank, with_split
+from trajkit.operators.split import (
+    DEFAULT_SPLIT,
+    TEST,
+    TRAIN,
+    SplitRule,
+    first_pairs,
+    split_by_rank,
+    split_label,
+    with_split,
+)
 from trajkit.parallel import run_together
 from trajkit.sources.files import Files
+from trajkit.sources.schemas import TURN_LISTS
 from trajkit.sources.scratch import materialize
 from trajkit.sources.shards import read_shards
 from trajkit.sources.tables import save_table
@@ -49,6 +59,7 @@ DEFAULT_LOAD = LoadSettings()
 @dataclass(frozen=True)
 class BuiltDataset:
     pairs: DataFrame
+    index: DataFrame
     quarantine: DataFrame
     counts: dict[str, int]
 
@@ -61,7 +72,7 @@ class Inspection:
 
 def load_pairs(spark: SparkSession, location: str, settings: LoadSettings = DEFAULT_LOAD) -> DataFrame:
     """The kept pairs of the shards at ``location``, not yet split. Raises if there are no shards or no pairs."""
-    rows = read_shards(spark, location, settings.source)
+    rows = read_shards(spark, location, settings.source, settings.strict)
     if settings.strict:
         validation.require_no_invalid_rows(validation.quarantined(validation.check_rows(rows)))
     pairs = validation.kept_pairs(rows, settings.threshold)
@@ -83,16 +94,27 @@ def quarantine_invalid_rows(rows: DataFrame, out_dir: str, strict: bool = False)
     return save_table(invalid, f"{out_dir}/quarantine")
 
 
+def _check_ids(pairs: DataFrame, strict: bool) -> None:
+    """Among billions of rows, two 64-bit ids may be equal. Such pairs share their split, but logs cannot part them."""
+    if shared := pairs.groupBy("pair_id").count().where(F.col("count") > 1).count():
+        if strict:
+            raise ValueError(f"{shared} ids belong to more than one pair.")
+        log.warning("%d ids belong to more than one pair.", shared)
+
+
 def build_dataset(
     spark: SparkSession, location: str, out_dir: str, settings: LoadSettings = DEFAULT_LOAD
 ) -> BuiltDataset:
-    """Validate, filter and split the shards, parsing them once.
+    """Validate, filter and split the shards. The text is written once and never shuffled.
 
-    Writes ``pairs/split=train``, ``pairs/split=test``, ``quarantine`` and ``summary.json`` under ``out_dir``,
-    each in place of an earlier run's.
+    A first pass keeps a few numbers per row, from which the split and the ranks follow. A second one writes the
+    pairs. The outputs under ``out_dir``, each in place of an earlier run's, are ``pairs/split=train``,
+    ``pairs/split=test``, ``index`` (each pair's rank, score and turn counts), ``quarantine`` and ``summary.json``.
     """
-    rows = read_shards(spark, location, settings.source)
-    checked = materialize(validation.without_spare_text(validation.check_rows(rows, settings.threshold)))
+    rows = read_shards(spark, location, settings.source, settings.strict)
+    turns = {f"{name}_turns": F.size(f"{name}_turns") for name in TURN_LISTS}
+    checked = validation.without_spare_text(validation.check_rows(rows, settings.threshold))
+    checked = materialize(checked.withColumns(turns))
     invalid = validation.quarantined(checked)
     tally = validation.outcome_counts(checked).first()
     if settings.strict and tally.invalid:
@@ -101,18 +123,21 @@ def build_dataset(
         raise settings.nothing_kept(location, any_loaded=tally.dropped > 0)
 
     held_out, seed = settings.split.test_size(tally.kept), settings.split.seed
-    kept = checked.where(F.col("outcome") == "kept")
+    kept = checked.where(F.col("outcome") == "kept").select("outcome", "pair_id", "score_delta", *turns)
+    split, _ = run_together(spark, lambda: split_label(kept, settings.split), lambda: _check_ids(kept, settings.strict))
     ranked = with_shuffle_rank(kept, bucket_census(kept, "outcome", seed), "outcome", seed, "rank")
-    split = validation.as_pairs(ranked.withColumns(split_by_rank(F.col("rank"), held_out)), "split", "split_rank")
-    pairs, quarantine = run_together(
+    ranked = ranked.withColumns(split_by_rank(F.col("rank"), held_out))
+    labelled = validation.kept_pairs(rows, settings.threshold).withColumn("split", split)
+    tables = run_together(
         spark,
-        lambda: save_table(split, f"{out_dir}/pairs", partition_by="split"),
+        lambda: save_table(labelled, f"{out_dir}/pairs", partition_by="split"),
+        lambda: save_table(ranked.select("pair_id", "split", "split_rank", "score_delta", *turns), f"{out_dir}/index"),
         lambda: save_table(invalid, f"{out_dir}/quarantine"),
     )
     counts = {**tally.asDict(), "loaded": tally.kept + tally.dropped, TRAIN: tally.kept - held_out, TEST: held_out}
     Files(spark).write_json(f"{out_dir}/summary.json", {"settings": asdict(settings), "counts": counts})
     log.info("Built %s: %s", out_dir, counts)
-    return BuiltDataset(pairs, quarantine, counts)
+    return BuiltDataset(*tables, counts)
 
 
 def inspect_dataset(

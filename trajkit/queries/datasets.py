@@ -19,9 +19,7 @@ log = logging.getLogger(__name__)
 
 def dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the train and test tables; one row per stored pair with its split, rank and turn counts."""
-    built = build_dataset(spark, inputs.landed_shards(spark, data_dir), scratch_folder(spark, "dataset"))
-    turns = profiles.turn_counts()
-    return built.pairs.withColumns(turns).select("pair_id", "split", "split_rank", "score_delta", *turns)
+    return build_dataset(spark, inputs.landed_shards(spark, data_dir), scratch_folder(spark, "dataset")).index
 
 
 def dataset_inspect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,5 +65,5 @@ def two_stage_feed_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the kept pairs as new crawler shards; one row per pair that the loader finds in them."""
     folder = write_shards(inputs.pairs(spark, data_dir), scratch_folder(spark, "export"))
-    reloaded = kept_pairs(read_shard_files(spark, list_shards(spark, folder))).withColumns(_sizes(TURN_LISTS))
+    reloaded = kept_pairs(read_shard_files(spark, list_shards(spark, folder), folder)).withColumns(_sizes(TURN_LISTS))
     return reloaded.select("pair_id", "source", F.col("file_name").alias("out_file"), "score_delta", "turns", "chars")

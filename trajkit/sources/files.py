@@ -54,7 +54,12 @@ class Files:
     def glob(self, pattern: str) -> list[str]:
         """The matching files and folders, sorted."""
         fs, location = self._open(pattern)
-        return sorted(match.getPath().toString() for match in fs.globStatus(location) or [])
+        matches = self._hadoop_class("FileUtil").stat2Paths(fs.globStatus(location))
+        if not matches:
+            return []
+        # Joined in the JVM, as every call from Python is a round trip.
+        listed = getattr(self._gateway.jvm, "java.util.Arrays").asList(matches)
+        return sorted(getattr(self._gateway.jvm, "org.apache.hadoop.util.StringUtils").join("\0", listed).split("\0"))
 
     def move(self, source: str, target: str) -> None:
         """Rename in one step, creating missing folders. A file already at the target is superseded."""

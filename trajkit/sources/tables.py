@@ -42,7 +42,11 @@ def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str], **optio
 
 def stream_table(spark: SparkSession, name: str, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The rows of a table, with its declared schema, as its Parquet files arrive anywhere below ``inbox``."""
-    reader = spark.readStream.schema(TABLES[name]).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return stream_files(spark, TABLES[name], inbox, max_files_per_batch)
+
+
+def stream_files(spark: SparkSession, schema: str, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     # By default Spark ignores a file whose time stamp is a week older than the newest, but no file is too late.
     reader = reader.option("maxFileAge", "36500d")
     if max_files_per_batch:
