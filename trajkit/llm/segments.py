@@ -13,6 +13,8 @@ from trajkit.llm.words import cut_at, end_to_end
 
 MAX_CACHED_SEGMENTS = 1_000_000
 
+Encoder = Callable[[list[str]], list[bytes]]
+
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """The bytes of a tokenizer file, for all executors. A relative path starts in ``$TOKENIZER_DIR`` if that is set."""
@@ -28,11 +30,11 @@ def id_bytes(ids: list[int]) -> bytes:
 class SegmentCache:
     """Remembers a task's segments with their ids, and starts afresh when it is full."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = MAX_CACHED_SEGMENTS):
-        self._encode, self._capacity = encode, capacity
+    def __init__(self, capacity: int = MAX_CACHED_SEGMENTS):
+        self._capacity = capacity
         self._segments = self._ids = pa.array([], pa.large_binary())
 
-    def ids(self, data: bytes, offsets: np.ndarray, cuts: np.ndarray) -> pa.LargeBinaryArray:
+    def ids(self, data: bytes, offsets: np.ndarray, cuts: np.ndarray, encode: Encoder) -> pa.LargeBinaryArray:
         """The ids of the texts between these offsets. ``cuts`` flags the bytes before which a token always ends."""
         if len(self._segments) > self._capacity:
             self._segments = self._ids = pa.array([], pa.large_binary())
@@ -42,7 +44,7 @@ class SegmentCache:
         # A dictionary lists values as they first appear, so the known segments keep their places.
         numbered = pa.concat_arrays([self._segments, cut_at(data, starts)]).dictionary_encode()
         self._segments = numbered.dictionary
-        new_ids = self._encode(self._segments[known:].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
-        self._ids = pa.concat_arrays([self._ids, pa.array(new_ids, pa.large_binary())])
+        new = self._segments[known:].cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        self._ids = pa.concat_arrays([self._ids, pa.array(encode(new.tolist()), pa.large_binary())])
         ids, id_offsets = end_to_end(self._ids.take(numbered.indices[known:]))
         return cut_at(ids, id_offsets[np.searchsorted(starts, offsets)])

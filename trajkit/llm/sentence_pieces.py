@@ -18,6 +18,8 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # What Python's "surrogateescape" makes of each byte that is no part of a UTF-8 character.
 _STRAY_BYTE = re.compile(r"[\udc80-\udcff]")
+# Appended to a model, this protocol buffer field turns off add_dummy_prefix and remove_extra_whitespaces.
+_LEAVE_SPACES_ALONE = bytes([0x1A, 4, 0x18, 0, 0x20, 0])
 
 
 def merge_symbols(text: str, costs: dict[str, float]) -> list[str]:
@@ -70,29 +72,33 @@ class PieceCodec:
         self._may_join[:, 0x80:0xC0] = True
         for left, right in {pair for piece in self._ids for pair in itertools.pairwise(piece)}:
             self._may_join[left.encode()[-1], right.encode()[0]] = True
-        self._cache = SegmentCache(lambda segments: list(map(self._encode_segment, segments)))
+        self._cache = SegmentCache()
+        self._segment_checker = sentencepiece.SentencePieceProcessor(model_proto=model + _LEAVE_SPACES_ALONE)
 
-    def _encode_segment(self, segment: str) -> bytes:
-        symbols = merge_symbols(segment, self._costs)
-        return b"".join([self._ids.get(symbol) or self._spell(symbol) for symbol in symbols])
+    def _encode_segments(self, segments: list[str], verify: bool) -> list[bytes]:
+        known, merged = self._ids.get, (merge_symbols(segment, self._costs) for segment in segments)
+        encoded = [b"".join([known(symbol) or self._spell(symbol) for symbol in symbols]) for symbols in merged]
+        if verify and segments:
+            theirs = self._segment_checker.encode(segments, num_threads=1)
+            _expect(self._with_fused_unknowns(encoded), map(id_bytes, theirs), "encodes")
+        return encoded
 
     def _spell(self, character: str) -> bytes:
         return b"".join(map(self._byte_ids.get, character.encode())) if self._byte_ids else self._unknown
 
-    def _fuse_unknowns(self, ids: bytes) -> bytes:
-        numbers = np.frombuffer(ids, "<u4")
-        unknown = numbers == self._library.unk_id()
-        return numbers[~(unknown & np.append(False, unknown)[:-1])].tobytes()
+    def _with_fused_unknowns(self, encoded: list[bytes]) -> list[bytes]:
+        """A vocabulary that cannot spell characters as bytes gives a run of unknown ones a single id."""
+        if self._byte_ids:
+            return encoded
+        lists = [np.frombuffer(ids, "<u4") for ids in encoded]
+        return [ids[(ids != self._library.unk_id()) | (np.diff(ids, prepend=-1) != 0)].tobytes() for ids in lists]
 
     def encode(self, texts: list[str], marks: bool, verify: bool) -> list[bytes]:
         data, offsets = end_to_end(pa.array([self._library.normalize(text) for text in texts], pa.large_string()))
         letters = np.frombuffer(data, np.uint8)
         cuts = ~self._may_join.ravel()[(np.roll(letters, 1).astype(np.uint16) << 8) | letters]
-        encoded = self._cache.ids(data, offsets, cuts).to_pylist()
-        if not self._byte_ids:
-            encoded = list(map(self._fuse_unknowns, encoded))
-        if verify:
-            _expect(encoded, map(id_bytes, self._library.encode(texts, num_threads=1)), "encodes")
+        joined = self._cache.ids(data, offsets, cuts, lambda new: self._encode_segments(new, verify))
+        encoded = self._with_fused_unknowns(joined.to_pylist())
         if not marks:
             return encoded
         begin, end = (b"" if mark < 0 else id_bytes([mark]) for mark in self._marks)
@@ -129,8 +135,9 @@ def _expect(ours: list, theirs: Iterator, verb: str) -> None:
 class SentencePieces:
     """Column functions of one vocabulary. Ids are a binary column of little-endian unsigned 32-bit integers.
 
-    With ``verify``, the library also works through every batch, and any difference fails the task. Each row is
-    treated on its own and whole, however long, so repeated rows, other columns and empty tables need no care.
+    With ``verify``, the library checks every batch: it encodes each segment that the agenda had to merge and decodes
+    each text, and any difference fails the task. Each row is treated on its own and whole, however long, so repeated
+    rows give repeated results, other columns play no part, and no rows give no rows.
     """
 
     def __init__(self, spark: SparkSession, model_path: str, verify: bool = True):
