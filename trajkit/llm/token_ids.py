@@ -1,8 +1,7 @@
 """Documents as token ids of a ``tokenizers`` vocabulary, cut into pieces that fit a training sequence."""
 
-import itertools
+import codecs
 import json
-import os
 import re
 from collections.abc import Iterator
 
@@ -15,14 +14,18 @@ from tokenizers import Tokenizer
 from trajkit.llm.arrays import owners_of, ranges
 from trajkit.llm.segments import SegmentCache, id_bytes, share_tokenizer
 from trajkit.llm.steps import ids_and_texts
-from trajkit.llm.words import cut_at, end_to_end, sliced
+from trajkit.llm.words import SLICE_BYTES, cut_at, end_to_end, sliced
 
 # The bytes with which a Unicode white space character can start in UTF-8.
 _MAY_START_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _STARTS_VISIBLE = bytes(byte not in _MAY_START_SPACE for byte in range(256))
 _IS_LETTER = bytes(byte < 0x80 and chr(byte).isalpha() for byte in range(256))
 _IS_STOP = bytes(byte in b".,;:!?" for byte in range(256))
-_SEGMENTS_PER_CALL = 4096
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-žА-я]+")
+
+# A byte-level vocabulary writes visible Latin-1 bytes as themselves, and the others as the characters from 256 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def _has_byte_level_words(settings: dict) -> bool:
@@ -30,19 +33,20 @@ def _has_byte_level_words(settings: dict) -> bool:
     splitter = settings.get("pre_tokenizer") or {}
     is_usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     reaches = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[ .,;:!?]", token["content"])
+        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,;:!?]|^\w+$", token["content"])
         for token in settings["added_tokens"]
     )
     return is_usual and not (splitter["add_prefix_space"] or settings.get("normalizer") or reaches)
 
 
 def _word_cuts(data: bytes) -> np.ndarray:
-    """That pattern always splits before a space that leads a word, and between a letter and a stop."""
+    """That pattern splits before a word's leading space, between a letter and a stop, and after a lone line break."""
     kinds = _STARTS_VISIBLE, _IS_LETTER, _IS_STOP
     visible, letter, stop = (np.frombuffer(data.translate(kind), bool) for kind in kinds)
-    cuts = np.zeros(len(data), bool)
-    cuts[:-1] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & visible[1:]
+    values, cuts = np.frombuffer(data, np.uint8), np.zeros(len(data), bool)
+    cuts[:-1] = (values[:-1] == ord(" ")) & visible[1:]
     cuts[1:] |= letter[:-1] & stop[1:]
+    cuts[2:] |= (letter | stop)[:-2] & (values[1:-1] == ord("\n")) & visible[2:]
     return cuts
 
 
@@ -53,19 +57,25 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._by_word = _has_byte_level_words(json.loads(tokenizer_json))
-        self._cache = SegmentCache(self._encode)
+        self._cache = SegmentCache()
+
+    def _encode(self, text: str) -> bytes:
+        return id_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        lots = (texts[start : start + _SEGMENTS_PER_CALL] for start in range(0, len(texts), _SEGMENTS_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast(lot, add_special_tokens=False) for lot in lots)
-        return [id_bytes(encoding.ids) for encoding in itertools.chain.from_iterable(encoded)]
+    def _encode_segment(self, segment: str) -> bytes:
+        if not _PLAIN_WORD.fullmatch(segment):
+            return self._encode(segment)
+        # The pattern would leave this in one part. Asking the merge model directly takes a third of the time.
+        spelt = codecs.charmap_decode(segment.encode(), "strict", _BYTE_CHARACTERS)[0]
+        return id_bytes([token.id for token in self._model.tokenize(spelt)])
 
     def ids(self, texts: pa.Array) -> pa.LargeBinaryArray:
         if not self._by_word:
-            return pa.array(self._encode(texts.fill_null("").to_pylist()), pa.large_binary())
+            return pa.array(map(self._encode, texts.fill_null("").to_pylist()), pa.large_binary())
         data, offsets = end_to_end(texts)
-        return self._cache.ids(data, offsets, _word_cuts(data))
+        return self._cache.ids(data, offsets, _word_cuts(data), lambda new: list(map(self._encode_segment, new)))
 
 
 def _pieces(doc_ids: pa.Array, ids: pa.LargeBinaryArray, max_tokens: int) -> pa.RecordBatch:
@@ -95,11 +105,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, e
     vocabulary = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = BatchTokenizer(vocabulary.value)
         end, nothing = (pa.scalar(value, pa.large_binary()) for value in (id_bytes([end_id]), b""))
-        for batch in sliced(batches):
+        for batch in sliced(batches, 2 * SLICE_BYTES):
             ended = pc.binary_join_element_wise(tokenizer.ids(batch["text"]), end, nothing)
             yield _pieces(batch["doc_id"], ended, max_tokens)
 

@@ -38,7 +38,11 @@ def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
 def end_to_end(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts, null as empty, and the offsets at which the texts start and the last one ends."""
     filled = texts.cast(pa.large_binary()).fill_null(b"")
-    return _join(filled, b""), offsets_of(byte_lengths(filled))
+    if not len(filled):
+        return b"", np.zeros(1, np.int64)
+    _, offsets, data = filled.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(filled) + 1, 8 * filled.offset)
+    return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 
 def cut_at(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
