@@ -5,6 +5,7 @@ import shutil
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_same_rows, at, frame, shard_row, write_shard
@@ -92,25 +93,45 @@ def test_a_newer_report_replaces_all_metrics_of_its_path(spark, out):
     assert after(4, late=1) == {}
 
 
-def test_a_merge_rewrites_only_its_buckets_and_a_replayed_batch_counts_once(spark, out):
-    table = KeyedTable(spark, out, "key bigint, total bigint", ["key"])
+def totals(spark, out, **options):
+    def add_up(rows):
+        return rows.groupBy("key").sum("total").toDF("key", "total")
 
-    def add(keys, batch_id):
-        ones = spark.range(keys).selectExpr("id AS key", "1L AS total")
-        table.merge(ones, lambda rows: rows.groupBy("key").sum("total").toDF("key", "total"), batch_id)
+    return KeyedTable(spark, out, "key bigint, total bigint", ["key"], add_up, **options)
 
-    add(100, 0)
-    add(1, 1)
-    add(1, 1)
-    assert dict(table.read().collect()) == {key: 2 if key == 0 else 1 for key in range(100)}
-    assert sorted(len(list(version.glob("bucket=*"))) for version in Path(out).glob("data-*")) == [1, 8]
+
+def ones(spark, keys):
+    return spark.range(keys).selectExpr("id AS key", "1L AS total")
+
+
+def part_sizes(out):
+    return sorted(pq.read_table(part).num_rows for part in Path(out).glob("data-*"))
+
+
+def test_a_merge_writes_only_its_batch_and_a_replayed_batch_counts_once(spark, out):
+    table = totals(spark, out)
+    for keys, batch_id in (2600, 0), (10, 1), (10, 1):
+        table.merge(ones(spark, keys), batch_id)
+    assert dict(table.read().collect()) == {key: 2 if key < 10 else 1 for key in range(2600)}
+    assert part_sizes(out) == [10, 2600]
+
+
+def test_small_parts_are_compacted_without_rewriting_a_large_one(spark, out, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_READABLE_VERSIONS", 1)
+    table = totals(spark, out, max_parts=2)
+    table.merge(ones(spark, 20_000))
+    (large,) = Path(out).glob("data-*")
+    for keys in (1, 2, 3):
+        table.merge(ones(spark, keys))
+    assert dict(table.read().where("total > 1").collect()) == {0: 4, 1: 3, 2: 2}
+    assert large.exists() and part_sizes(out) == [3, 20_000]
 
 
 def test_a_writer_clears_away_only_its_own_unused_files(spark, out, monkeypatch):
     monkeypatch.setattr(keyed_table, "_READABLE_VERSIONS", 1)
-    for versions in (1, 3):
-        table = KeyedTable(spark, out, "id bigint", ["id"], buckets=1)
-        for size in range(1, versions + 1):
-            table.merge(spark.range(size), lambda rows: rows.distinct())
-    assert table.read().count() == 3
-    assert len(list(Path(out).glob("data-*"))) == 2
+    for versions in (1, 2):
+        table = totals(spark, out, max_parts=1)
+        for keys in range(1, versions + 1):
+            table.merge(ones(spark, keys))
+    assert dict(table.read().collect()) == {0: 3, 1: 1}
+    assert part_sizes(out) == [1, 2]

@@ -77,6 +77,7 @@ def test_live_best_of_n(spark, tables, replay, out):
     best = replay(LiveBestOfN(spark, out), "generations", "generation_scores").read()
     expected = picks(scored_candidates(tables["generations"], tables["generation_scores"]))
     assert_same_rows(best, expected.select(*best.columns))
+    assert "RocksDB" in Path(out, "progress", "offsets", "0").read_text()
 
 
 @pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trajkit.operators.logs import SUBJECTS, entry_scores, newest_entries, score_entries
+from trajkit.operators.logs import RUN_PAIR, SUBJECTS, entry_scores, newest_entries, score_entries
 from trajkit.operators.reports import WRITE_ORDER, current_reports, each_metric, parsed_reports
-from trajkit.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from trajkit.operators.skew import fits_broadcast
+from trajkit.sources.keyed_table import KeyedTable
 
 
 class CurrentMetrics:
     """The metrics of the last report written to each path."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         schema = "report_path string, written_at timestamp, report_id bigint, metrics map<string,double>"
-        self._table = KeyedTable(spark, root, schema, ["report_path"], buckets)
+        self._table = KeyedTable(spark, root, schema, ["report_path"], current_reports)
 
     def merge(self, saved: DataFrame) -> None:
         """Take in saved report bodies.
@@ -21,7 +22,7 @@ class CurrentMetrics:
         A path's metrics are stored together, so a newer report adds, changes and deletes them in one step, and
         even a report without any metric keeps an older one that arrives late from coming back.
         """
-        self._table.merge(parsed_reports(saved).select("report_path", *WRITE_ORDER, "metrics"), current_reports)
+        self._table.merge(parsed_reports(saved).select("report_path", *WRITE_ORDER, "metrics"))
 
     def read(self) -> DataFrame:
         metrics = self._table.read().select("report_path", "report_id", each_metric())
@@ -29,19 +30,27 @@ class CurrentMetrics:
 
 
 class CurrentScores:
-    """Each pair's newest reward score for every subject, side by side. The table is bucketed by run."""
+    """Each pair's newest reward score for every subject, side by side."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, subjects: tuple[str, ...] = SUBJECTS, buckets: int = DEFAULT_BUCKETS
-    ):
+    def __init__(self, spark: SparkSession, root: str, subjects: tuple[str, ...] = SUBJECTS):
         entries = ", ".join(f"{name} struct<scored_at:timestamp,score_id:bigint,score:double>" for name in subjects)
-        self._table = KeyedTable(spark, root, f"run_id bigint, pair_id bigint, {entries}", ["run_id"], buckets)
+        self._table = KeyedTable(spark, root, f"run_id bigint, pair_id bigint, {entries}", RUN_PAIR, newest_entries)
         self._subjects = subjects
 
+    def _entries(self, pair_scores: DataFrame) -> DataFrame:
+        return score_entries(pair_scores.where(F.col("subject").isin(*self._subjects)), self._subjects)
+
     def merge(self, pair_scores: DataFrame) -> None:
         """Take in rows of the score log; those of other subjects are ignored."""
-        known = pair_scores.where(F.col("subject").isin(*self._subjects))
-        self._table.merge(score_entries(known, self._subjects), newest_entries)
+        self._table.merge(self._entries(pair_scores))
 
     def read(self) -> DataFrame:
         return entry_scores(self._table.read())
+
+    def before_and_after(self, pair_scores: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The scores of just the pairs that these log rows are about: as stored, and as a merge would leave them."""
+        news = self._entries(pair_scores)
+        keys = news.select(*RUN_PAIR)
+        keys = F.broadcast(keys) if fits_broadcast(keys, F.lit(48)) else keys
+        stored = self._table.read(lambda rows: rows.join(keys, list(RUN_PAIR), "semi"))
+        return entry_scores(stored), entry_scores(newest_entries(stored.unionByName(news)))

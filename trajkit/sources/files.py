@@ -47,6 +47,11 @@ class Files:
         fs, location = self._open(path)
         return fs.exists(location)
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        fs, location = self._open(path)
+        return fs.getContentSummary(location).getLength()
+
     def make_folder(self, path: str) -> None:
         fs, location = self._open(path)
         fs.mkdirs(location)

@@ -1,57 +1,72 @@
 """A lasting Parquet table that batches are merged into."""
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trajkit.sources.files import Files, glob_escape
-from trajkit.sources.scratch import cached
 from trajkit.sources.tables import read_parquet
 
-DEFAULT_BUCKETS = 8
+MAX_PARTS = 12
 
 _READABLE_VERSIONS = 10
+_SIZE_RATIO = 4
 
 
 class KeyedTable:
-    """Rows hashed into buckets, of which a merge rewrites only those that its batch touches.
+    """One row per key, stored as parts that ``combine`` reduces on reading. A merge costs what its batch costs.
 
-    A merge writes new files and then publishes a note that names the current files of every bucket. Files are
-    never changed, so a merge that stops half-way leaves the previous state readable. Any number of tasks can
-    write to one bucket; more buckets only make small batches cheaper. One writer at a time is assumed. It clears
-    away the files that it wrote itself once they have been out of use for ten versions.
+    ``combine`` must give the same whether it sees all rows at once or the results for any lots of them. A merge
+    writes its reduced batch as a new part, and then publishes a note that names the current parts. Files are never
+    changed, so a merge that stops half-way leaves the previous state readable. Beyond ``max_parts``, the newest
+    parts are compacted up to one that is several times larger, so a row is rewritten only a few times in its life.
+
+    One writer at a time is assumed. It clears away the parts that it wrote itself once they have been out of use for
+    ten versions.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, bucket_by: Sequence[str], buckets: int = DEFAULT_BUCKETS
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        max_parts: int = MAX_PARTS,
     ):
         self._spark = spark
         self._files = Files(spark)
         self._root = root
         self._schema = schema
-        self._bucket_by = bucket_by
-        self._buckets = buckets
+        self._keys = keys
+        self._combine = combine
+        self._max_parts = max_parts
         self._last_used: dict[str, int] = {}
 
     def _state(self) -> dict:
         notes = self._files.glob(f"{glob_escape(self._root)}/version-*.json")
-        if notes:
-            return self._files.read_json(notes[-1])
-        return {"version": 0, "buckets": self._buckets, "last_batch": -1, "folders": {}}
+        return self._files.read_json(notes[-1]) if notes else {"version": 0, "last_batch": -1, "parts": []}
+
+    def _rows_of(self, parts: list[dict]) -> DataFrame:
+        return read_parquet(self._spark, self._schema, [f"{self._root}/{part['folder']}" for part in parts])
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._root}/{folder}" for folder in folders]
-        return read_parquet(self._spark, self._schema, paths, recursiveFileLookup=True)
+    def _write(self, rows: DataFrame) -> dict:
+        folder = f"data-{uuid.uuid4().hex}"
+        target = self._files.claim(f"{self._root}/{folder}")
+        # In key order, Parquet's statistics let a reader of a few keys skip the rest.
+        self._combine(rows).sortWithinPartitions(*self._keys).write.parquet(target, mode="append")
+        self._last_used[folder] = -_READABLE_VERSIONS
+        return {"folder": folder, "bytes": self._files.size(target)}
 
-    def read(self) -> DataFrame:
-        """The rows as of the last completed merge."""
-        return self._read(self._state()["folders"].values())
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as of the last completed merge. ``only`` may pick keys, before anything is shuffled."""
+        parts = self._state()["parts"]
+        rows = only(self._rows_of(parts))
+        return self._combine(rows) if len(parts) > 1 else rows
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
-        """Merge a batch; ``combine`` reduces the stored and the new rows together to one row per key.
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Merge a batch.
 
         Pass rising ``batch_id`` values if ``combine`` adds things up: a batch that was merged before is then
         passed over.
@@ -61,30 +76,26 @@ class KeyedTable:
             # Read all the same, because a stream only saves its own state once the batch has been read.
             changes.write.format("noop").mode("append").save()
             return
-        bucket = F.pmod(F.xxhash64(*self._bucket_by), state["buckets"]).cast("string")
-        several = state["buckets"] > 1
-        with cached(changes) if several else nullcontext():
-            touched = [row[0] for row in changes.select(bucket).distinct().collect()] if several else ["0"]
-            superseded = [state["folders"].pop(name) for name in touched if name in state["folders"]]
-            data = f"data-{uuid.uuid4().hex}"
-            target = self._files.claim(f"{self._root}/{data}")
-            merged = combine(self._read(superseded).unionByName(changes)).withColumn("bucket", bucket)
-            merged.write.parquet(target, mode="append", partitionBy="bucket")
-
-        written = (path.rpartition("=")[2] for path in self._files.glob(f"{glob_escape(target)}/bucket=*"))
-        state["folders"] |= {name: f"{data}/bucket={name}" for name in written}
+        state["parts"] = self._compacted([*state["parts"], self._write(changes)])
         state["version"] += 1
         if batch_id is not None:
             state["last_batch"] = batch_id
         self._files.write_json(f"{self._root}/version-{state['version']:010d}.json", state)
-        self._last_used[data] = state["version"]
         self._clear_unused(state)
 
+    def _compacted(self, parts: list[dict]) -> list[dict]:
+        if len(parts) <= self._max_parts:
+            return parts
+        first = len(parts) - 2
+        while first and parts[first - 1]["bytes"] < _SIZE_RATIO * sum(part["bytes"] for part in parts[first:]):
+            first -= 1
+        return [*parts[:first], self._write(self._rows_of(parts[first:]))]
+
     def _clear_unused(self, state: dict) -> None:
-        in_use = {folder.partition("/")[0] for folder in state["folders"].values()}
-        for data, version in list(self._last_used.items()):
-            if data in in_use:
-                self._last_used[data] = state["version"]
+        in_use = {part["folder"] for part in state["parts"]}
+        for folder, version in list(self._last_used.items()):
+            if folder in in_use:
+                self._last_used[folder] = state["version"]
             elif version <= state["version"] - _READABLE_VERSIONS:
-                self._files.release(f"{self._root}/{data}")
-                del self._last_used[data]
+                self._files.release(f"{self._root}/{folder}")
+                del self._last_used[folder]

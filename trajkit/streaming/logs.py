@@ -1,7 +1,7 @@
 """Figures kept current while evaluation logs arrive. Each job takes streams from ``stream_table``.
 
 No row is ever too late, so none of the jobs has a watermark and the state of those that drop copies grows with
-the log. On a cluster, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+the log. They keep it in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,48 +9,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trajkit.functions.keys import utc_hour
+from trajkit.functions.numeric import ratio
 from trajkit.models.ngram_index import NgramIndex
 from trajkit.operators.accuracy import live_accuracy
 from trajkit.operators.best_of_n import scored_candidates, standing
 from trajkit.operators.logs import RUN_PAIR, diversity_texts
 from trajkit.operators.overlap import with_overlap_rate
 from trajkit.plans.current import CurrentScores
-from trajkit.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from trajkit.sources.keyed_table import KeyedTable
 from trajkit.sources.schemas import SIDES
 from trajkit.sources.scratch import cached
-from trajkit.streaming.runner import PublishedFigures, start
+from trajkit.streaming.runner import start, state_on_disk, summed_table
 
 
 class LiveAccuracy:
-    """Each run's reward accuracy, while the scores of a pair's sides arrive apart and get corrected."""
+    """Each run's reward accuracy, while the scores of a pair's sides arrive apart and get corrected.
 
-    def __init__(self, spark: SparkSession, out_dir: str, buckets: int = DEFAULT_BUCKETS):
-        schema = "run_id bigint, num_eval bigint, waiting bigint, correct bigint, accuracy double"
-        self._scores = CurrentScores(spark, f"{out_dir}/scores", SIDES, buckets)
-        self._figures = PublishedFigures(spark, f"{out_dir}/accuracy", schema, ["run_id"])
+    A batch changes the counts by what its own pairs add after it, less what they added before.
+    """
+
+    _COUNTS = ("num_eval", "waiting", "correct")
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self._scores = CurrentScores(spark, f"{out_dir}/scores", SIDES)
+        self._counts = summed_table(spark, f"{out_dir}/accuracy", {"run_id": "bigint"}, self._COUNTS)
         self._out_dir = out_dir
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
+        before, after = (live_accuracy(scores).drop("accuracy") for scores in self._scores.before_and_after(batch))
+        withdrawn = before.withColumns({name: -F.col(name) for name in self._COUNTS})
+        # The counts go first: a replayed batch passes them over, and merging its scores again changes nothing.
+        self._counts.merge(after.unionByName(withdrawn), batch_id)
         self._scores.merge(batch)
-        with_news = self._scores.read().join(batch.select("run_id").distinct(), "run_id", "semi")
-        self._figures.publish(live_accuracy(with_news), batch_id)
 
     def start(self, pair_scores: DataFrame, every: str | None = None) -> StreamingQuery:
         return start(pair_scores.writeStream.foreachBatch(self._take), self._out_dir, every)
 
     def read(self) -> DataFrame:
-        return self._figures.read()
+        return self._counts.read().withColumn("accuracy", ratio("correct", "num_eval"))
 
 
 class LiveBestOfN:
     """Each prompt's best reply so far. A score may come before or after its generation, however far apart."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, out_dir: str):
         schema = (
             "run_id bigint, pair_id bigint, candidates bigint, lowest double, "
             "best struct<behind:double,sample_no:int,gen_id:bigint,score:double,reply:string>"
         )
-        self._best = KeyedTable(spark, f"{out_dir}/best_replies", schema, ["run_id"], buckets)
+        self._best = KeyedTable(spark, f"{out_dir}/best_replies", schema, RUN_PAIR, self._combine)
         self._out_dir = out_dir
 
     @staticmethod
@@ -60,13 +67,14 @@ class LiveBestOfN:
         )
 
     def _take(self, matched: DataFrame, batch_id: int) -> None:
-        self._best.merge(matched, self._combine, batch_id)
+        self._best.merge(matched, batch_id)
 
     def start(self, generations: DataFrame, generation_scores: DataFrame, every: str | None = None) -> StreamingQuery:
         matched = scored_candidates(generations, generation_scores).select(
             *RUN_PAIR, F.lit(1).alias("candidates"), F.col("score").alias("lowest"), standing("reply").alias("best")
         )
-        return start(matched.writeStream.foreachBatch(self._take), self._out_dir, every)
+        with state_on_disk(generations.sparkSession):
+            return start(matched.writeStream.foreachBatch(self._take), self._out_dir, every)
 
     def read(self) -> DataFrame:
         best = (F.col("best")[name].alias(f"best_{name}") for name in ("gen_id", "reply", "score"))
@@ -77,26 +85,23 @@ class LiveBestOfN:
 class LiveOverlap:
     """Each run's memorisation per UTC hour, against a saved index of the training corpus."""
 
-    _KEYS = ("run_id", "hour_start")
+    _KEYS = {"run_id": "bigint", "hour_start": "timestamp"}
     _COUNTS = ("num_texts", "generated_ngrams", "matched_ngrams")
 
     def __init__(self, spark: SparkSession, out_dir: str, index: NgramIndex):
-        schema = ", ".join(["run_id bigint, hour_start timestamp", *(f"{name} bigint" for name in self._COUNTS)])
-        self._counts = KeyedTable(spark, f"{out_dir}/hourly_overlap", schema, ["run_id"], buckets=1)
+        self._counts = summed_table(spark, f"{out_dir}/hourly_overlap", self._KEYS, self._COUNTS)
         self._out_dir = out_dir
         self._index = index
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._KEYS).agg(*(F.sum(name).alias(name) for name in self._COUNTS))
-
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as texts:
-            self._counts.merge(self._index.overlap(texts, self._KEYS), self._combine, batch_id)
+            self._counts.merge(self._index.overlap(texts, tuple(self._KEYS)), batch_id)
 
     def start(self, generations: DataFrame, every: str | None = None) -> StreamingQuery:
         hour = utc_hour(F.col("created_at")).alias("hour_start")
         texts = diversity_texts(generations).select("run_id", hour, "reply")
-        return start(texts.writeStream.foreachBatch(self._take), self._out_dir, every)
+        with state_on_disk(generations.sparkSession):
+            return start(texts.writeStream.foreachBatch(self._take), self._out_dir, every)
 
     def read(self) -> DataFrame:
         return with_overlap_rate(self._counts.read())

@@ -1,6 +1,8 @@
 """What the streaming jobs share: how they start, and how they publish figures."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from trajkit.operators.relational import latest
 from trajkit.sources.keyed_table import KeyedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(writer: DataStreamWriter, out_dir: str, every: str | None) -> StreamingQuery:
     """Start a job that keeps its progress in ``<out_dir>/progress`` and continues from there after a stop.
@@ -19,16 +27,35 @@ def start(writer: DataStreamWriter, out_dir: str, every: str | None) -> Streamin
     return writer.option("checkpointLocation", f"{out_dir}/progress").start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Jobs started in this block keep their state in RocksDB and not on the heap, unless the session says otherwise."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def summed_table(spark: SparkSession, root: str, keys: dict[str, str], counts: Sequence[str]) -> KeyedTable:
+    """A lasting table that adds up ``counts`` per key. ``keys`` has the names and types of the key's columns."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in (keys | dict.fromkeys(counts, "bigint")).items())
+    sums = [F.sum(name).alias(name) for name in counts]
+    return KeyedTable(spark, root, schema, list(keys), lambda rows: rows.groupBy(*keys).agg(*sums))
+
+
 class PublishedFigures:
     """A small lasting table in which each batch's rows take the place of the earlier ones with the same keys."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
-        self._table = KeyedTable(spark, root, f"{schema}, batch_id bigint", keys, buckets=1)
-        self._keys = keys
+        newest = partial(latest, keys=keys, order=["batch_id"])
+        self._table = KeyedTable(spark, root, f"{schema}, batch_id bigint", keys, newest)
 
     def publish(self, figures: DataFrame, batch_id: int) -> None:
-        stamped = figures.withColumn("batch_id", F.lit(batch_id))
-        self._table.merge(stamped, lambda rows: latest(rows, self._keys, ["batch_id"]))
+        self._table.merge(figures.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_id")
