@@ -69,6 +69,19 @@ def test_policy_keeps_its_latest_checkpoints_and_resumes_exactly(spark, awkward_
     assert dict(spark.read.parquet(f"{out}/final").collect()) == pytest.approx(weights)
 
 
+def test_a_resumed_fit_keeps_five_checkpoints_and_leaves_other_fits_alone(spark, out):
+    def write(checkpoints, steps):
+        for step in steps:
+            checkpoints.finish(checkpoints.begin(step), {})
+
+    write(Checkpoints(spark, out), [0])
+    write(Checkpoints(spark, out), range(1, 6))
+    resumed = Checkpoints(spark, out)
+    assert resumed.resume(resumed.latest())["step"] == 5
+    write(resumed, range(6, 9))
+    assert sorted(path.name for path in Path(out).glob("checkpoint-*")) == [f"checkpoint-{step}" for step in "045678"]
+
+
 def test_reward_model_beats_chance_on_held_out_pairs(spark, large_dir, out):
     fit = train_reward_model(with_split(inputs.pairs(spark, large_dir)), out)
     assert fit.held_out["num_eval"] >= 400 and fit.held_out["accuracy"] >= 0.7

@@ -42,6 +42,18 @@ def test_a_word_model_without_a_context_reads_the_whole_text(spark):
     assert tuple(WordScorer(weights, context=None).score(texts).first()) == (1, 5001, 1.0)
 
 
+def test_both_kinds_of_scorer_read_the_same_window(spark):
+    def load_model():
+        return lambda texts: np.array([text.split().count("late") / max(len(text.split()), 1) for text in texts])
+
+    weights = frame(spark, "scorer_weights", [{"word": "late", "weight": 1.0}])
+    texts = [" \n filler\x85" * 4095 + "late " * 1906, "late", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), ["id", "text"])
+    scored = BatchScorer(load_model).score(rows)
+    assert_same_rows(scored, WordScorer(weights).score(rows))
+    assert tuple(scored.first()) == (0, 4096, 1 / 4096)
+
+
 def test_a_second_start_computes_nothing(spark, awkward_dir, out):
     def load_model():
         raise RuntimeError("the model must not be needed")

@@ -34,6 +34,12 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(or_empty(text), WHITE_SPACE), "")
 
 
+def first_words(text: Column | str, count: int) -> Column:
+    """The text up to the end of its ``count``-th word, white space untouched; all of it if it has fewer."""
+    word_end = f"(?<!{WHITE_SPACE}|^)(?={WHITE_SPACE})"
+    return F.array_join(F.slice(F.split(or_empty(text), word_end, count + 1), 1, count), "")
+
+
 def bleu_tokens(text: Column | str) -> Column:
     """The tokens on which BLEU is scored: punctuation stands apart, except inside numbers and words."""
     text = F.regexp_replace(or_empty(text), rf"{WHITE_SPACE}(?<!{WHITE_SPACE}{{2}}){WHITE_SPACE}*+\z", "")

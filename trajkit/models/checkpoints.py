@@ -1,5 +1,6 @@
 """Numbered checkpoints of a training loop."""
 
+import uuid
 from collections import deque
 
 from pyspark.sql import SparkSession
@@ -16,7 +17,8 @@ def _step_of(folder: str) -> int:
 class Checkpoints:
     """``checkpoint-<step>`` folders under ``out_dir``. A folder is complete once it has its state note.
 
-    Only the latest ``keep`` that this object wrote are kept. Those of earlier runs are never removed.
+    Only the latest ``keep`` of a fit stay. Surplus ones that this object wrote are removed. Those from before a
+    resume are set aside under ``_replaced``, because nothing that an earlier run made is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, keep: int = 5):
@@ -25,16 +27,32 @@ class Checkpoints:
         self._files = Files(spark)
         self._out_dir = out_dir
         self._keep = keep
+        self._fit_id = uuid.uuid4().hex
+        self._inherited: deque[str] = deque()
         self._own: deque[str] = deque()
 
+    def _complete(self) -> list[str]:
+        notes = self._files.glob(f"{glob_escape(self._out_dir)}/checkpoint-*/{_STATE}")
+        return sorted((note.removesuffix(f"/{_STATE}") for note in notes), key=_step_of)
+
+    def resume(self, folder: str) -> dict:
+        """Continue the fit that wrote this checkpoint, and return its state."""
+        state = self.state(folder)
+        self._fit_id = state.get("fit_id", self._fit_id)
+        earlier = (other for other in self._complete() if _step_of(other) <= state["step"])
+        self._inherited = deque(other for other in earlier if self.state(other).get("fit_id") == self._fit_id)
+        return state
+
     def begin(self, step: int) -> str:
         """A new folder to save the model of this step in."""
         return self._files.claim(self._files.vacate(f"{self._out_dir}/checkpoint-{step}"))
 
     def finish(self, folder: str, state: dict) -> None:
         """Complete a checkpoint by noting ``state`` with it, and drop the oldest if there are now too many."""
-        self._files.write_json(f"{folder}/{_STATE}", {"step": _step_of(folder), **state})
+        self._files.write_json(f"{folder}/{_STATE}", {"step": _step_of(folder), "fit_id": self._fit_id, **state})
         self._own.append(folder)
+        while self._inherited and len(self._inherited) + len(self._own) > self._keep:
+            self._files.vacate(self._inherited.popleft())
         if len(self._own) > self._keep:
             self._files.release(self._own.popleft())
 
@@ -44,6 +62,4 @@ class Checkpoints:
 
     def latest(self) -> str | None:
         """The complete checkpoint with the highest step, if there is one."""
-        notes = self._files.glob(f"{glob_escape(self._out_dir)}/checkpoint-*/{_STATE}")
-        folders = (note.removesuffix(f"/{_STATE}") for note in notes)
-        return max(folders, key=_step_of, default=None)
+        return max(self._complete(), key=_step_of, default=None)

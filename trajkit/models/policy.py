@@ -100,7 +100,7 @@ def fit_policy(
     """
     spark = pairs.sparkSession
     checkpoints = Checkpoints(spark, out_dir, settings.keep_checkpoints)
-    state = checkpoints.state(resume_from) if resume_from else {"step": 0, "history": []}
+    state = checkpoints.resume(resume_from) if resume_from else {"step": 0, "history": []}
     if state["step"] > settings.updates:
         raise ValueError(f"{resume_from} is already past update {settings.updates}.")
     history = state["history"]

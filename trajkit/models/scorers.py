@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType
 
 from trajkit.functions.logprobs import SCORING_CONTEXT
 from trajkit.functions.numeric import or_zero, ratio
-from trajkit.functions.text import words
+from trajkit.functions.text import first_words, or_empty, words
 from trajkit.operators.skew import fits_broadcast, lookup
 
 
@@ -20,15 +20,18 @@ class BatchScorer:
     """Any Python model, such as a neural reward model.
 
     ``load_model`` runs once per Python worker and returns a function from an array of at most ``batch_size``
-    texts to an array of as many scores.
+    texts to an array of as many scores. The model reads the first ``context`` words of a text, or all if None,
+    and ``words_used`` counts them.
     """
 
     load_model: Callable[[], Callable[[np.ndarray], np.ndarray]]
     batch_size: int = 8
+    context: int | None = SCORING_CONTEXT
 
     def score(self, texts: DataFrame) -> DataFrame:
         predict = predict_batch_udf(self.load_model, return_type=DoubleType(), batch_size=self.batch_size)
-        return texts.withColumn("score", predict("text")).drop("text")
+        read = texts.withColumn("text", or_empty("text") if self.context is None else first_words("text", self.context))
+        return read.withColumns({"words_used": F.size(words("text")), "score": predict("text")}).drop("text")
 
 
 def is_small_vocabulary(weights: DataFrame) -> bool:

@@ -7,6 +7,7 @@ from trajkit.functions.numeric import exceeds, is_finite, or_zero, ratio, share_
 from trajkit.operators.conversations import has_first_replies
 from trajkit.operators.logs import RUN_PAIR
 from trajkit.operators.relational import one_row_each
+from trajkit.operators.skew import join_settings
 
 # Upper ends of the 'low' and 'middle' strengths of the human preference, in votes.
 LOW_MARGIN = 2
@@ -133,7 +134,7 @@ def paired_gain(likelihoods: DataFrame, matches: DataFrame) -> DataFrame:
     before = verdicts.toDF("baseline_run_id", "pair_id", "was_right")
     is_right, was_right = F.col("is_right"), F.col("was_right")
     changes = (
-        verdicts.join(matches, "run_id")
+        join_settings(verdicts, matches, "run_id", "pair_id")
         .join(before, ["baseline_run_id", "pair_id"])
         .groupBy("run_id")
         .agg(

@@ -14,6 +14,7 @@ from trajkit.functions.logprobs import log_ratio, pair_loss
 from trajkit.functions.numeric import exceeds, is_finite, or_zero, share_of
 from trajkit.operators.logs import of_side, token_rows
 from trajkit.operators.ranking import with_previous
+from trajkit.operators.skew import join_settings
 from trajkit.sources.schemas import SIDES
 from trajkit.sources.scratch import materialize
 
@@ -47,7 +48,7 @@ def entry_sums(trainer_logprobs: DataFrame) -> DataFrame:
         .agg(F.count_if(is_finite(ratio)).alias("finite"), *sums)
         .where(F.col("finite") == F.col("chosen_length") + F.col("rejected_length"))
         .drop("row", "finite")
-        .distinct()
+        .dropDuplicates(["entry_id"])
     )
 
 
@@ -70,10 +71,11 @@ def with_losses(entries: DataFrame) -> DataFrame:
     )
 
 
-def configured_losses(trainer_logprobs: DataFrame, configs: DataFrame) -> DataFrame:
-    """Every usable entry's rewards and loss under the configuration that logged it."""
+def configured_losses(trainer_logprobs: DataFrame, configs: DataFrame, phase: str | None = None) -> DataFrame:
+    """Every usable entry's rewards and loss under the configuration that logged it, of one ``phase`` or of all."""
+    entries = trainer_logprobs.where(F.col("phase") == phase) if phase else trainer_logprobs
     settings = configs.select("config_id", "logging_steps", *SETTING_GRID)
-    return with_losses(entry_sums(trainer_logprobs).join(settings, "config_id"))
+    return with_losses(join_settings(entry_sums(entries), settings, "config_id", "entry_id"))
 
 
 def reward_accuracy(margin: Column) -> Column:

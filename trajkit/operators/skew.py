@@ -59,3 +59,8 @@ def sized_lookup(
     if fits_broadcast(table, row_bytes):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, spread_by, how)
+
+
+def join_settings(rows: DataFrame, settings: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join a log to the few runs or configurations that own all of its rows, whatever the session would broadcast."""
+    return sized_lookup(rows, settings, [key], [spread_by], how, 64 + F.length(F.to_json(F.struct(*settings.columns))))

@@ -13,9 +13,9 @@ from trajkit.sources.scratch import scratch_folder
 from trajkit.sources.tables import Tables
 
 
-def _losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def _losses(spark: SparkSession, data_dir: str, phase: str | None = None) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return losses.configured_losses(tables["trainer_logprobs"], tables["train_configs"])
+    return losses.configured_losses(tables["trainer_logprobs"], tables["train_configs"], phase)
 
 
 def _split_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +30,12 @@ def preference_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training run's curves of loss, rewards and accuracy."""
-    return losses.training_curves(_losses(spark, data_dir))
+    return losses.training_curves(_losses(spark, data_dir, "train"))
 
 
 def checkpoint_eval_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training run's periodic evaluations, with the step of the lowest held-out loss marked."""
-    return losses.periodic_evaluations(_losses(spark, data_dir))
+    return losses.periodic_evaluations(_losses(spark, data_dir, "eval"))
 
 
 def loss_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
