@@ -134,7 +134,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         }
 
     def run(number: int) -> dict:
-        paths = ["final", "out/a/final", "out/a/checkpoint-2", "out/b/"]
+        paths = ["final", "out/a/final", "out/a/checkpoint-2", "./out/./b/"]
         paths += ["/abs//x", "../up/x", "_h/ü %41+*/x", "file://host/x"]
         contradictory = number > 3 and draws.random() < 0.25
         return {

@@ -2,15 +2,17 @@
 
 import json
 import logging
+import shutil
 from pathlib import Path
 
+import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows, at, chat, frame, records, shard_row, sql_result, write_tables
+from tests.helpers import assert_same_rows, at, chat, frame, records, shard_row, sql_result, write_rows, write_tables
 from trajkit.operators.reports import parsed_reports
 from trajkit.operators.split import SplitRule
 from trajkit.plans.evaluation import evaluate, held_out_pairs
-from trajkit.plans.extra_metrics import run_extra_metrics
+from trajkit.plans.extra_metrics import SuiteSettings, run_extra_metrics
 from trajkit.plans.reporting import compare_with_baselines, export_reports, ingest_reports
 from trajkit.queries import features, generations, generations_sql, inputs
 from trajkit.sources.files import Files
@@ -85,8 +87,8 @@ def test_reports_are_nested_json_and_compare_with_their_baseline(spark, evaluati
 
 def test_one_run_with_an_explicit_report_path(spark, logs, out):
     test = inputs.pairs(spark, logs.folder)
-    export_reports(evaluate(logs, test, run_id=1), out, {1: "mine.json"})
-    assert [path.name for path in Path(out).rglob("[!.]*")] == ["mine.json"]
+    export_reports(evaluate(logs, test, run_id=1), out, {1: "./outputs//x/./100%.json"})
+    assert list(Path(out).rglob("[!.]*.json")) == [Path(out, "outputs", "x", "100%.json")]
     with pytest.raises(ValueError, match="no evaluation run 9"):
         evaluate(logs, test, run_id=9)
 
@@ -100,7 +102,7 @@ def test_max_eval_takes_a_part_of_the_test_split(spark, awkward_dir):
 @pytest.mark.parametrize("utf8_locale", [True, False])
 def test_reports_stay_inside_their_tree_and_are_overwritten_whole(spark, tmp_path, monkeypatch, utf8_locale):
     monkeypatch.setattr(Files, "spells_any_name", lambda *_: utf8_locale)
-    paths = ["../up.json", "/abs//x.json", "_hidden/.a:b/100%.json", "a b+c/[x]*.json", "groß/😀.json"]
+    paths = ["../up.json", "/abs//x.json", "_hidden/.a:b/100%.json", "a b+c/[x]*%41%-.json", "groß/😀.json"]
     root = tmp_path / "a tree"
     for body in ('{"a long first version": 1}', "{}"):
         write_report_tree(spark.createDataFrame([(path, body) for path in paths], ["report_path", "body"]), str(root))
@@ -136,13 +138,46 @@ def test_the_suite_agrees_with_the_single_metrics(spark, awkward_dir):
     assert_same_rows(suite.select("run_id", "mauve").dropna(), alone.select("run_id", "mauve"))
 
 
-def test_the_suite_skips_what_it_cannot_compute(spark, logs, tmp_path, out, caplog):
-    for name in ("eval_runs", "generations"):
-        (tmp_path / f"{name}.parquet").write_bytes(Path(logs.path(name)).read_bytes())
-    pairs = inputs.pairs(spark, logs.folder)
+@pytest.fixture
+def bare_logs(spark, logs, tmp_path):
+    """Logs with one diversity generation, and without feature vectors and tone predictions."""
+    (tmp_path / "eval_runs.parquet").write_bytes(Path(logs.path("eval_runs")).read_bytes())
+    reply = {"gen_id": 0, "run_id": 2, "pair_id": 1, "kind": "diversity", "reply": "a good one"}
+    write_rows(tmp_path / "generations.parquet", "generations", [reply])
+    return Tables(spark, str(tmp_path))
+
+
+def test_the_suite_skips_what_has_no_input_and_says_why(spark, logs, bare_logs, out, caplog):
+    settings = SuiteSettings(ngram_size=2, max_training_docs=1)
     with caplog.at_level(logging.WARNING):
-        run_extra_metrics(Tables(spark, str(tmp_path)), pairs, out, SplitRule(0.0), ngram_size=2, max_training_docs=1)
-    assert "Skipping mauve" in caplog.text and "Skipping formality" in caplog.text
+        run_extra_metrics(bare_logs, inputs.pairs(spark, logs.folder), out, SplitRule(0.0), settings)
+    assert "Skipping mauve" in caplog.text and "Skipping mean_informal_prob" in caplog.text
     report = json.loads(Path(out, "reports/run_2/extra_metrics.json").read_text())
-    assert list(report) == ["diversity", "training_overlap"]
-    assert (report["diversity"]["self_bleu"], report["training_overlap"]["overlap_rate"]) == (100, 0.5)
+    assert list(report) == ["diversity", "training_overlap", "skipped"]
+    assert (report["diversity"]["self_bleu"], report["training_overlap"]["overlap_rate"]) == (None, 0.5)
+    assert report["skipped"] == {
+        "self_bleu": "no prompt has two samples",
+        "mauve": "there is no table text_features",
+        "mean_informal_prob": "there is no table tone_predictions",
+    }
+
+
+def test_a_failing_task_is_an_error_and_no_null_metric(spark, logs, bare_logs, out):
+    Path(bare_logs.path("tone_predictions")).write_text("deliberately not Parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_extra_metrics(bare_logs, inputs.pairs(spark, logs.folder), out)
+    assert not Path(out, "results").exists()
+
+
+def test_a_whole_report_with_wide_vectors(spark, logs, evaluation, tmp_path, out):
+    wide = Tables(spark, str(shutil.copytree(logs.folder, tmp_path / "wide")))
+    vectors = np.random.default_rng(0).normal(size=(20, 768)).tolist() * 2
+    rows = [{"feature_id": n, "run_id": 2 if n < 20 else None, "features": vector} for n, vector in enumerate(vectors)]
+    write_rows(Path(wide.path("text_features")), "text_features", rows)
+    settings = SuiteSettings(feature_width=768, classifier="org/tone")
+    results = run_extra_metrics(wide, inputs.pairs(spark, logs.folder), f"{out}/extra", settings=settings)
+    export_reports(evaluation, out, {2: "whole.json"}, extra_metrics=results)
+    extra = json.loads(Path(out, "whole.json").read_text("utf-8"))["extra_metrics"]
+    assert extra["mauve"] == {"mauve": pytest.approx(1), "num_generations": 20, "num_references": 20}
+    assert extra["formality"] == {"mean_informal_prob": 0, "num_texts": 0, "classifier": "org/tone"}
+    assert (extra["diversity"]["self_bleu"], extra["diversity"]["samples_per_prompt"]) == (100, 2)

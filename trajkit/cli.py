@@ -15,7 +15,7 @@ from trajkit.operators.overlap import NGRAM_SIZE
 from trajkit.operators.split import DEFAULT_SPLIT, SplitRule
 from trajkit.plans import dataset, reporting
 from trajkit.plans.evaluation import METRICS, evaluate, held_out_pairs
-from trajkit.plans.extra_metrics import run_extra_metrics
+from trajkit.plans.extra_metrics import DEFAULT_SUITE, SuiteSettings, run_extra_metrics
 from trajkit.plans.feeds import STAGES, prepare_feeds
 from trajkit.plans.incremental import PairStore
 from trajkit.plans.scoring import score_and_measure
@@ -76,8 +76,8 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     evaluation = evaluate(logs, held_out_pairs(pairs, _rule(args), args.max_eval), args.run_id).save(args.out)
     _show(evaluation.runs.select("run_id", "status", *METRICS).orderBy("run_id"))
     if args.extra_metrics:
-        options = (_rule(args), args.ngram_size, args.max_training_docs, args.run_id)
-        extra = run_extra_metrics(logs, pairs, f"{args.out}/extra_metrics", *options)
+        suite = SuiteSettings(args.ngram_size, args.max_training_docs, args.feature_width, args.classifier)
+        extra = run_extra_metrics(logs, pairs, f"{args.out}/extra_metrics", _rule(args), suite, args.run_id)
         _show(extra.orderBy("run_id"))
     paths = {args.run_id: args.report_path} if args.report_path else None
     reporting.export_reports(evaluation, f"{args.out}/reports", paths, args.num_samples, extra)
@@ -172,6 +172,8 @@ def _parser() -> argparse.ArgumentParser:
     evaluating.add_argument("--extra-metrics", action="store_true", help="add diversity, MAUVE, overlap and tone")
     evaluating.add_argument("--ngram-size", type=int, default=NGRAM_SIZE, help="words in a row that count as copied")
     evaluating.add_argument("--max-training-docs", type=int, help="index only this many replies (default: all)")
+    evaluating.add_argument("--feature-width", type=int, default=DEFAULT_SUITE.feature_width, help="values per vector")
+    evaluating.add_argument("--classifier", default=DEFAULT_SUITE.classifier, help="name of the tone classifier")
 
     command(_compare, None, "reports", "out")
     querying = command(_query, None, "tables")

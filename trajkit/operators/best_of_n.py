@@ -29,21 +29,22 @@ def standing(*payload: Column | str) -> Column:
     return F.struct((-F.col("score")).alias("behind"), "sample_no", "gen_id", "score", *payload)
 
 
-def picks(candidates: DataFrame) -> DataFrame:
-    """Each prompt's best and worst candidate, their scores and ``all_scores`` from best to worst.
+def picks(candidates: DataFrame, list_scores: bool = False) -> DataFrame:
+    """Each prompt's best and worst candidate and their scores.
 
-    Only ``all_scores`` grows with a group, by eight bytes per candidate; it is not built unless it is read.
+    ``list_scores`` adds ``all_scores`` from best to worst, the one column that grows with a group.
     """
+    listed = {"all_scores": F.sort_array(F.collect_list("score"), asc=False)} if list_scores else {}
     ends = candidates.groupBy(*RUN_PAIR).agg(
         F.count("*").alias("candidates"),
         F.min(standing("reply")).alias("best"),
         F.max(standing("reply")).alias("worst"),
-        F.sort_array(F.collect_list("score"), asc=False).alias("all_scores"),
+        *(scores.alias(name) for name, scores in listed.items()),
     )
     shown = ("gen_id", "reply", "score")
     fields = (F.col(end)[name].alias(f"{end}_{name}") for end in ("best", "worst") for name in shown)
     spread = F.col("best.score") - F.col("worst.score")
-    return ends.select(*RUN_PAIR, "candidates", *fields, "all_scores", spread.alias("score_spread"))
+    return ends.select(*RUN_PAIR, "candidates", *fields, *listed, spread.alias("score_spread"))
 
 
 def spread_summary(candidates: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trajkit.functions.keys import DEFAULT_SEED, shuffle_key
 from trajkit.functions.numeric import or_zero, ratio
 from trajkit.operators.bleu import self_bleu
 from trajkit.operators.logs import RUN_PAIR
@@ -63,8 +64,8 @@ def variety_per_prompt(texts: DataFrame) -> DataFrame:
     return sizes.join(distinct_ratios(texts, RUN_PAIR), list(RUN_PAIR)).join(bleu, list(RUN_PAIR), "left")
 
 
-def sample_sizes(texts: DataFrame) -> DataFrame:
-    """Per run, its texts, its prompts, and the least and most texts of one prompt."""
+def sample_sizes(texts: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per run, its texts, its prompts, the least and most texts of one, and those of its first in split order."""
     return (
         texts.groupBy(*RUN_PAIR)
         .count()
@@ -74,6 +75,7 @@ def sample_sizes(texts: DataFrame) -> DataFrame:
             F.count("*").alias("num_prompts"),
             F.min("count").alias("min_samples"),
             F.max("count").alias("max_samples"),
+            F.min_by("count", shuffle_key("pair_id", seed)).alias("samples_per_prompt"),
         )
     )
 

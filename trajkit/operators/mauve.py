@@ -13,10 +13,9 @@ SIGN_DIMENSIONS = 6
 
 def usable_vectors(features: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """Each complete, finite, non-zero vector once. Those without a ``run_id`` are human."""
-    norm = F.sqrt(F.expr(" + ".join(f"pow(get(features, {place}), 2)" for place in range(dimensions))))
+    is_usable = F.forall("features", is_finite) & F.exists("features", lambda value: value != 0)
     return (
-        evaluate_once(features.where(F.size("features") == dimensions), norm=norm)
-        .where(is_finite(F.col("norm")) & (F.col("norm") > 0))
+        features.where((F.size("features") == dimensions) & is_usable)
         .select("feature_id", "run_id", "features")
         .dropDuplicates(["feature_id"])
     )

@@ -1,47 +1,53 @@
 """Measure baselines and checkpoints alike on the test split, from what their runs logged."""
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trajkit.functions.numeric import or_zero
+from trajkit.functions.numeric import or_zero, ratio
 from trajkit.operators import accuracy, best_of_n
-from trajkit.operators.logs import current_scores, likelihood_scores
+from trajkit.operators.logs import RUN_PAIR, current_scores, likelihood_scores
 from trajkit.operators.runs import OK, check_runs, uses_best_of_n, uses_reward_model
+from trajkit.operators.skew import fits_broadcast, join_settings, lookup
 from trajkit.operators.split import DEFAULT_SPLIT, TEST, SplitRule, first_pairs, in_split, with_split
 from trajkit.parallel import run_together
 from trajkit.sources.scratch import materialize
 from trajkit.sources.tables import Tables, save_table
 
 _REWARD_METRICS = {"accuracy": "accuracy", "mean_delta": "mean_score_delta", "num_eval": "num_eval"}
-_REWARD_COLUMNS = tuple(f"{scope}_{name}" for scope in ("full", "first") for name in _REWARD_METRICS)
+_SCOPES = ("full", "first")
+_REWARD_COLUMNS = {f"{scope}_{name}": f"{scope}.{key}" for scope in _SCOPES for name, key in _REWARD_METRICS.items()}
 
 METRICS = ("implicit_accuracy", *_REWARD_COLUMNS, "mean_spread")
 
 
+def long_metrics(measured: DataFrame, *keys: str) -> DataFrame:
+    """The metrics that were asked for, as rows of the keys, ``metric`` and ``value``."""
+    return measured.unpivot(list(keys), list(METRICS), "metric", "value").where(F.col("value").isNotNull())
+
+
 @dataclass(frozen=True)
 class Evaluation:
-    """``runs`` has each run's options, ``status`` and metrics; the others its scored samples and best-of-N picks."""
+    """``runs`` has each run's options, ``status`` and metrics.
+
+    The others hold its scored samples, each prompt's best-of-N picks, and the score of every candidate.
+    """
 
     runs: DataFrame
     samples: DataFrame
     picks: DataFrame
+    candidates: DataFrame
 
     def metrics(self) -> DataFrame:
-        """The metrics that were asked for, as rows of ``run_id``, ``metric`` and ``value``."""
-        return self.runs.unpivot("run_id", list(METRICS), "metric", "value").where(F.col("value").isNotNull())
+        return long_metrics(self.runs, "run_id")
 
     def save(self, out_dir: str) -> "Evaluation":
-        """Write the tables ``runs``, ``metrics``, ``samples`` and ``best_of_n``, and return them as read back."""
-        saved = Evaluation(
-            *run_together(
-                self.runs.sparkSession,
-                lambda: save_table(self.runs, f"{out_dir}/runs"),
-                lambda: save_table(self.samples, f"{out_dir}/samples"),
-                lambda: save_table(self.picks, f"{out_dir}/best_of_n"),
-            )
-        )
+        """Write ``runs``, ``metrics``, ``samples``, ``best_of_n`` and ``candidates``, and return them as read back."""
+        tables = {"runs": self.runs, "samples": self.samples, "best_of_n": self.picks, "candidates": self.candidates}
+        writes = (partial(save_table, rows, f"{out_dir}/{name}") for name, rows in tables.items())
+        saved = Evaluation(*run_together(self.runs.sparkSession, *writes))
         save_table(saved.metrics(), f"{out_dir}/metrics")
         return saved
 
@@ -52,44 +58,100 @@ def held_out_pairs(pairs: DataFrame, rule: SplitRule = DEFAULT_SPLIT, max_eval:
     return materialize(in_split(labelled, TEST).select(*pairs.columns))
 
 
-def _scoped(metrics: DataFrame, scope: str) -> DataFrame:
-    renamed = (F.col(column).alias(f"{scope}_{name}") for name, column in _REWARD_METRICS.items())
-    return metrics.select("run_id", *renamed)
-
+@dataclass(frozen=True)
+class HeldOutLogs:
+    """What the logs say about some held-out pairs. All but ``generations`` are reduced and stored once."""
+
+    likelihoods: DataFrame
+    scores: DataFrame
+    candidates: DataFrame
+    generations: DataFrame
+
+    @classmethod
+    def read(cls, logs: Tables, test: DataFrame, run_id: int | None) -> "HeldOutLogs":
+        """Rows about other pairs are dropped first, before any token is looked at or any score is shuffled."""
+        ids = test.select("pair_id")
+        are_few = fits_broadcast(ids, F.lit(32))
+
+        def about_test(name: str, row_id: str) -> DataFrame:
+            log = logs.of_run(name, run_id)
+            if are_few:
+                return log.join(F.broadcast(ids), "pair_id", "semi")
+            return lookup(log, ids, ["pair_id"], [row_id], "semi")
+
+        generations = about_test("generations", "gen_id")
+        reduced = (
+            likelihood_scores(about_test("eval_logprobs", "log_id")),
+            current_scores(about_test("pair_scores", "score_id")),
+            best_of_n.scored_candidates(generations, logs["generation_scores"]),
+        )
+        return cls(*run_together(logs.spark, *(partial(materialize, rows) for rows in reduced)), generations)
+
+    def figures(self) -> DataFrame:
+        """A row for each thing that is known about a run and pair, with nulls in the columns of the others."""
+        deltas = accuracy.full_delta().alias("full_delta"), accuracy.first_turn_delta().alias("first_delta")
+        kinds = (
+            self.likelihoods.select(*RUN_PAIR, accuracy.prefers_chosen().alias("is_right")),
+            self.scores.select(*RUN_PAIR, *deltas),
+            self.candidates.groupBy(*RUN_PAIR).agg((F.max("score") - F.min("score")).alias("spread")),
+        )
+        return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), kinds)
 
-def evaluate(logs: Tables, test: DataFrame, run_id: int | None = None) -> Evaluation:
-    """Evaluate one run, or all, on the ``test`` pairs.
 
-    A run with contradictory options is refused through its ``status`` and does not stop the others. Its
-    metrics are null, as are those that a run did not ask for.
-    """
+def requested_runs(logs: Tables, run_id: int | None) -> DataFrame:
+    """One run or all, with their ``status``."""
     runs = check_runs(logs.of_run("eval_runs", run_id))
     if run_id is not None and runs.isEmpty():
         raise ValueError(f"There is no evaluation run {run_id}.")
+    return runs
+
+
+def with_metrics(runs: DataFrame, logged: HeldOutLogs, flags: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``implicit_num_eval`` and the metrics, per ``keys``, over the pairs whose ``reply_flags`` are given."""
+    first_delta = F.when(F.col("has_replies"), F.col("first_delta"))
+    totals = (
+        logged.figures()
+        .join(flags, "pair_id")
+        .groupBy(*keys)
+        .agg(
+            F.count("is_right").alias("judged"),
+            F.count_if("is_right").alias("right"),
+            F.struct(*accuracy.delta_metrics(F.col("full_delta"))).alias("full"),
+            F.struct(*accuracy.delta_metrics(first_delta)).alias("first"),
+            F.avg("spread").alias("mean_spread"),
+        )
+    )
     accepted = F.col("status") == OK
-    likelihoods = likelihood_scores(logs.of_run("eval_logprobs", run_id))
-    scores = current_scores(logs.of_run("pair_scores", run_id))
-    generations = logs.of_run("generations", run_id)
-    samples = best_of_n.scored_samples(generations, logs["generation_scores"], scores, best_of_n.human_openings(test))
-    candidates = best_of_n.scored_candidates(generations, logs["generation_scores"])
-    picks = best_of_n.picks(candidates).join(test.select("pair_id", "prompt"), "pair_id")
-
-    measured = runs
-    for metrics in (
-        accuracy.implicit_accuracy(likelihoods.join(test, "pair_id", "semi")),
-        _scoped(accuracy.full_accuracy(scores.join(test, "pair_id", "semi")), "full"),
-        _scoped(accuracy.first_turn_accuracy(scores, accuracy.reply_flags(test)), "first"),
-        picks.groupBy("run_id").agg(F.avg("score_spread").alias("mean_spread")),
-    ):
-        measured = measured.join(metrics, "run_id", "left")
-    summary = measured.select(
+    return runs.join(totals, keys, "left").select(
         *runs.columns,
-        F.when(accepted, or_zero("accuracy")).alias("implicit_accuracy"),
-        *(F.when(accepted & uses_reward_model(), or_zero(name)).alias(name) for name in _REWARD_COLUMNS),
+        F.when(accepted, or_zero("judged")).alias("implicit_num_eval"),
+        F.when(accepted, ratio("right", "judged")).alias("implicit_accuracy"),
+        *(F.when(accepted & uses_reward_model(), or_zero(key)).alias(name) for name, key in _REWARD_COLUMNS.items()),
         F.when(accepted & uses_best_of_n(), F.col("mean_spread")).alias("mean_spread"),
     )
+
+
+def evaluate(logs: Tables, test: DataFrame, run_id: int | None = None) -> Evaluation:
+    """Evaluate one run, or all, on the ``test`` pairs.
+
+    A run with contradictory options is refused through its ``status`` and does not stop the others. Its
+    metrics are null, as are those that a run did not ask for.
+    """
+    runs = requested_runs(logs, run_id)
+    logged = HeldOutLogs.read(logs, test, run_id)
+    accepted = runs.where(F.col("status") == OK)
+
+    def samples() -> DataFrame:
+        asked = join_settings(logged.generations, accepted.select("run_id"), "run_id", "gen_id", "semi")
+        return best_of_n.scored_samples(asked, logs["generation_scores"], logged.scores, best_of_n.human_openings(test))
+
+    choosing = accepted.where(uses_best_of_n()).select("run_id")
+    scored, candidates = run_together(
+        logs.spark, samples, lambda: join_settings(logged.candidates, choosing, "run_id", "gen_id", "semi")
+    )
     return Evaluation(
-        summary,
-        samples.join(runs.where(accepted), "run_id", "semi"),
-        picks.join(runs.where(accepted & uses_best_of_n()), "run_id", "semi"),
+        with_metrics(runs, logged, accuracy.reply_flags(test), ["run_id"]),
+        scored,
+        best_of_n.picks(candidates).join(test.select("pair_id", "prompt"), "pair_id"),
+        candidates.select(*RUN_PAIR, "gen_id", "sample_no", "score"),
     )

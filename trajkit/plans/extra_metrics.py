@@ -1,105 +1,131 @@
 """The extra suite: diversity, naturalness, memorisation and tone of each run's generations."""
 
 import logging
-from collections.abc import Callable
-from functools import partial
+from dataclasses import dataclass
+from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trajkit.functions.json_text import json_object, json_value
 from trajkit.operators.bleu import self_bleu
 from trajkit.operators.conversations import training_corpus
 from trajkit.operators.diversity import distinct_ratios, sample_sizes
 from trajkit.operators.logs import diversity_texts
+from trajkit.operators.mauve import DIMENSIONS
 from trajkit.operators.overlap import NGRAM_SIZE, corpus_overlap
+from trajkit.operators.skew import join_settings
 from trajkit.operators.split import DEFAULT_SPLIT, SplitRule
 from trajkit.operators.tone import informality
 from trajkit.parallel import run_together
 from trajkit.plans.naturalness import measure_mauve
+from trajkit.sources.files import Files
 from trajkit.sources.reports import write_report_tree
 from trajkit.sources.scratch import materialize
 from trajkit.sources.tables import Tables, save_table, small_table
 
 log = logging.getLogger(__name__)
 
-# What each measurement adds to a run's row. A skipped measurement leaves these columns null.
-_COLUMNS = {
-    "distinct_n": "distinct_1 double, distinct_2 double",
-    "self_bleu": "self_bleu double",
+TONE_CLASSIFIER = "example-org/tone-ranker"
+
+# The sections of a report, with their keys.
+SECTIONS = {
+    "diversity": "distinct_1 double, distinct_2 double, self_bleu double, num_prompts long, samples_per_prompt long",
     "mauve": "mauve double, num_generations bigint, num_references bigint",
     "training_overlap": (
         "ngram_size int, overlap_rate double, generated_ngrams bigint, training_docs_used bigint, "
         "training_unique_ngrams bigint"
     ),
-    "formality": "mean_informal_prob double, rated_texts bigint",
+    "formality": "mean_informal_prob double, num_texts bigint, classifier string",
 }
-_HEADLINES = ("distinct_1", "self_bleu", "mauve", "overlap_rate", "mean_informal_prob")
 
 
-def _features_of(features: DataFrame, runs: DataFrame) -> DataFrame:
-    """The human vectors and those of the given runs."""
-    return features.where(F.col("run_id").isNull()).unionByName(features.join(runs, "run_id", "semi"))
+@dataclass(frozen=True)
+class SuiteSettings:
+    """``feature_width`` is the length of a usable feature vector, and ``classifier`` names the tone model."""
+
+    ngram_size: int = NGRAM_SIZE
+    max_training_docs: int | None = None
+    feature_width: int = DIMENSIONS
+    classifier: str = TONE_CLASSIFIER
 
 
-def _attempt(spark: SparkSession, name: str, measure: Callable[[], DataFrame]) -> DataFrame:
-    nothing = small_table(spark, [], f"run_id bigint, {_COLUMNS[name]}")
-    try:
-        return materialize(measure().select(*nothing.columns))
-    except (PySparkException, Py4JJavaError) as error:
-        log.warning("Skipping %s, which could not be computed: %s", name, error)
-        return nothing
+DEFAULT_SUITE = SuiteSettings()
 
 
-def nested_results() -> Column:
-    """A row of the suite's results as the sections of a report. A section that was skipped is null."""
-    samples = F.col("max_samples").alias("samples_per_prompt")
-    diversity = F.struct("distinct_1", "distinct_2", "self_bleu", "num_prompts", samples, "min_samples")
+def results_as_json() -> Column:
+    """A row of the suite's results as the JSON text of a report's sections. One that was skipped is left out."""
+    diversity = F.struct("distinct_1", "distinct_2", "self_bleu", "num_prompts", "samples_per_prompt")
     overlap = F.struct("ngram_size", "overlap_rate", "generated_ngrams", "training_docs_used", "training_unique_ngrams")
-    formality = F.struct("mean_informal_prob", F.col("rated_texts").alias("num_texts"))
-    return F.struct(
-        diversity.alias("diversity"),
-        F.when(F.col("mauve").isNotNull(), F.struct("mauve", "num_generations", "num_references")).alias("mauve"),
-        F.when(F.col("overlap_rate").isNotNull(), overlap).alias("training_overlap"),
-        F.when(F.col("mean_informal_prob").isNotNull(), formality).alias("formality"),
+    formality = F.struct("mean_informal_prob", F.col("rated_texts").alias("num_texts"), "classifier")
+    return json_object(
+        diversity=json_value(diversity),
+        mauve=F.when(F.isnotnull("mauve"), json_value(F.struct("mauve", "num_generations", "num_references"))),
+        training_overlap=json_value(overlap),
+        formality=F.when(F.isnotnull("mean_informal_prob"), json_value(formality)),
+        skipped=F.when(F.size("skipped") > 0, json_value("skipped")),
     )
 
 
+def _skipped(missing_tables: dict[str, str]) -> Column:
+    """For each metric that a run lacks, the reason."""
+    reasons = {
+        "self_bleu": "no prompt has two samples",
+        "mauve": "the run or the human replies have no usable feature vectors that vary",
+        **{metric: f"there is no table {table}" for metric, table in missing_tables.items()},
+    }
+    entries = (F.when(F.isnull(metric), F.struct(F.lit(metric), F.lit(reason))) for metric, reason in reasons.items())
+    return F.map_from_entries(F.array_compact(F.array(*entries)))
+
+
 def run_extra_metrics(
     logs: Tables,
     pairs: DataFrame,
     out_dir: str,
     rule: SplitRule = DEFAULT_SPLIT,
-    ngram_size: int = NGRAM_SIZE,
-    max_training_docs: int | None = None,
+    settings: SuiteSettings = DEFAULT_SUITE,
     run_id: int | None = None,
 ) -> DataFrame:
     """Measure every run, or the one named, that asks for the suite and has diversity generations.
 
-    Writes and returns the table ``results``, and writes ``reports/run_<id>/extra_metrics.json``. A measurement
-    that fails, say for want of its table, is skipped with a warning while the others go on.
+    Writes and returns the table ``results``, and writes ``reports/run_<id>/extra_metrics.json``. A metric without
+    usable input is skipped with a warning, and ``skipped`` gives the reason. Any other failure is an error.
     """
     spark = logs.spark
     asking = logs.of_run("eval_runs", run_id).where("extra_metrics").select("run_id")
-    texts = materialize(diversity_texts(logs.of_run("generations", run_id)).join(asking, "run_id", "semi"))
-    measurements = {
-        "distinct_n": lambda: distinct_ratios(texts, ["run_id"]),
-        "self_bleu": lambda: self_bleu(texts).groupBy("run_id").agg(F.avg("bleu").alias("self_bleu")),
-        "mauve": lambda: measure_mauve(_features_of(logs["text_features"], asking), out_dir),
-        "training_overlap": lambda: corpus_overlap(texts, training_corpus(pairs, rule, max_training_docs), ngram_size),
-        "formality": lambda: informality(texts, logs["tone_predictions"]).withColumnRenamed("num_texts", "rated_texts"),
-    }
-    results = sample_sizes(texts)
-    for measured in run_together(spark, *(partial(_attempt, spark, *item) for item in measurements.items())):
-        results = results.join(measured, "run_id", "left")
+    texts = materialize(diversity_texts(join_settings(logs["generations"], asking, "run_id", "gen_id", "semi")))
+    needs = {"mauve": "text_features", "mean_informal_prob": "tone_predictions"}
+    missing = {metric: table for metric, table in needs.items() if not Files(spark).exists(logs.path(table))}
+
+    def naturalness() -> DataFrame:
+        if "mauve" in missing:
+            return small_table(spark, [], f"run_id bigint, {SECTIONS['mauve']}")
+        features = logs["text_features"]
+        of_runs = join_settings(features, asking, "run_id", "feature_id", "semi")
+        pools = features.where(F.col("run_id").isNull()).unionByName(of_runs)
+        return measure_mauve(pools, out_dir, settings.feature_width).drop("human_counts", "model_counts")
+
+    def formality() -> DataFrame:
+        if "mean_informal_prob" in missing:
+            return small_table(spark, [], "run_id bigint, rated_texts bigint, mean_informal_prob double")
+        rated = informality(texts, logs["tone_predictions"])
+        return rated.withColumnRenamed("num_texts", "rated_texts").drop("unrated")
+
+    measurements = (
+        lambda: sample_sizes(texts, rule.seed),
+        lambda: distinct_ratios(texts, ["run_id"]),
+        lambda: self_bleu(texts).groupBy("run_id").agg(F.avg("bleu").alias("self_bleu")),
+        lambda: corpus_overlap(texts, training_corpus(pairs, rule, settings.max_training_docs), settings.ngram_size),
+        naturalness,
+        formality,
+    )
+    measured = run_together(spark, *(lambda measure=measure: materialize(measure()) for measure in measurements))
+    results = reduce(lambda left, right: left.join(right, "run_id", "left"), measured)
+    results = results.withColumns({"classifier": F.lit(settings.classifier), "skipped": _skipped(missing)})
     results = save_table(results, f"{out_dir}/results")
 
-    lacking = results.select(*(F.count_if(F.col(name).isNull()).alias(name) for name in _HEADLINES)).first()
-    for name, runs in lacking.asDict().items():
-        if runs:
-            log.warning("%s is missing for %d runs.", name, runs)
+    for metric, reason, runs in results.select(F.explode("skipped")).groupBy("key", "value").count().collect():
+        log.warning("Skipping %s for %d runs: %s.", metric, runs, reason)
     path = F.format_string("run_%d/extra_metrics.json", "run_id")
-    body = F.to_json(nested_results(), {"ignoreNullFields": "true", "pretty": "true"})
-    write_report_tree(results.select(path.alias("report_path"), body.alias("body")), f"{out_dir}/reports")
+    write_report_tree(results.select(path.alias("report_path"), results_as_json().alias("body")), f"{out_dir}/reports")
     return results

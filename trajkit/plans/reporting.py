@@ -5,17 +5,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trajkit.functions.json_text import json_object, json_value
+from trajkit.operators.logs import RUN_PAIR
 from trajkit.operators.reports import check_bodies, each_metric, gains_over_baseline, parsed_reports
 from trajkit.operators.runs import OK, default_report_path, latest_per_path, uses_best_of_n, uses_reward_model
+from trajkit.operators.skew import sized_lookup
 from trajkit.parallel import run_together
 from trajkit.plans.evaluation import Evaluation
-from trajkit.plans.extra_metrics import nested_results
-from trajkit.sources.reports import read_report_tree, write_report_tree
-from trajkit.sources.scratch import cached
+from trajkit.plans.extra_metrics import SECTIONS, results_as_json
+from trajkit.sources.reports import read_report_tree, tidy_path, write_report_tree
+from trajkit.sources.scratch import cached, materialize
 from trajkit.sources.tables import save_table
 
 SHOWN_SAMPLES = 10
 
+_MAX_LISTED_SCORES = 10_000
 _HEADLINES = (
     "eval_mode string, model_name string, model_override string, profile string, checkpoint string, "
     "implicit_reward_accuracy double, rm_first_turn_accuracy struct<accuracy:double>, "
@@ -28,40 +32,48 @@ def _section(**fields: Column | str) -> Column:
     return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
 
 
-def _first_of_each_run(rows: DataFrame, order: str, entry: Column, count: int, name: str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("run_id").orderBy(order))
-    first = rows.select("run_id", place.alias("place"), entry.alias("entry")).where(F.col("place") <= count)
-    return first.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("place", "entry"))).entry.alias(name))
+def _first_of_each_run(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("run_id").orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _listed(first: DataFrame, entry: Column, name: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("place", entry.alias("entry"))))
+    return first.groupBy("run_id").agg(in_order.entry.alias(name))
+
+
+def _shown_samples(evaluation: Evaluation, count: int) -> DataFrame:
+    sample = F.struct("prompt", "generated", "chosen_start", "rm_score_generated", "rm_score_chosen", "rm_score_delta")
+    return _listed(_first_of_each_run(evaluation.samples, ["gen_id"], count), sample, "samples")
+
+
+def _shown_picks(evaluation: Evaluation, count: int) -> DataFrame:
+    """Scores are listed only for the prompts shown. One with more candidates than anyone could read is not shown."""
+    readable = evaluation.picks.where(F.col("candidates") <= _MAX_LISTED_SCORES)
+    shown = materialize(_first_of_each_run(readable, ["pair_id"], count))
+    scores = sized_lookup(evaluation.candidates, shown.select(*RUN_PAIR), RUN_PAIR, ["gen_id"], "semi", F.lit(48))
+    listed = scores.groupBy(*RUN_PAIR).agg(F.sort_array(F.collect_list("score"), asc=False).alias("all_scores"))
+    ends = {end: _section(text=f"{end}_reply", rm_score=f"{end}_score") for end in ("best", "worst")}
+    pick = _section(prompt="prompt", **ends, all_scores="all_scores", score_spread="score_spread")
+    return _listed(shown.join(listed, list(RUN_PAIR)), pick, "picks")
 
 
 def _reward_section(scope: str) -> Column:
     return _section(accuracy=f"{scope}_accuracy", mean_score_delta=f"{scope}_mean_delta", num_eval=f"{scope}_num_eval")
 
 
-def _document(fields: dict, optional: Sequence[tuple[Column, dict]]) -> Column:
-    """JSON text that keeps null values, yet leaves out those ``optional`` fields whose condition does not hold."""
-    if not optional:
-        return F.to_json(_section(**fields), {"ignoreNullFields": "false", "pretty": "true"})
-    (condition, more), *rest = optional
-    return F.when(condition, _document(fields | more, rest)).otherwise(_document(fields, rest))
-
-
-def _body(with_extra_metrics: bool) -> Column:
-    basic = {
-        **{name: name for name in ("eval_mode", "model_name", "model_override", "profile")},
-        "checkpoint": "checkpoint_path",
-        "implicit_reward_accuracy": "implicit_accuracy",
-        "samples": F.coalesce("samples", F.array()),
-    }
-    rewarded = {
-        "rm_first_turn_accuracy": _reward_section("first"),
-        "rm_full_trajectory_accuracy": _reward_section("full"),
-    }
+def _body() -> Column:
     best_of_n = _section(n="best_of_n", mean_spread="mean_spread", samples=F.coalesce("picks", F.array()))
-    optional = [(uses_reward_model(), rewarded), (uses_best_of_n(), {"best_of_n": best_of_n})]
-    if with_extra_metrics:
-        optional.append((F.isnotnull("extra"), {"extra_metrics": "extra"}))
-    return _document(basic, optional)
+    return json_object(
+        **{name: json_value(name) for name in ("eval_mode", "model_name", "model_override", "profile")},
+        checkpoint=json_value("checkpoint_path"),
+        implicit_reward_accuracy=json_value("implicit_accuracy"),
+        samples=json_value(F.coalesce("samples", F.array())),
+        rm_first_turn_accuracy=F.when(uses_reward_model(), json_value(_reward_section("first"))),
+        rm_full_trajectory_accuracy=F.when(uses_reward_model(), json_value(_reward_section("full"))),
+        best_of_n=F.when(uses_best_of_n(), json_value(best_of_n)),
+        extra_metrics=F.col("extra"),
+    )
 
 
 def export_reports(
@@ -76,24 +88,25 @@ def export_reports(
     ``paths`` overrides the default path of the runs it names. Of runs that share a path, the last started wins.
     The results of ``run_extra_metrics``, if given, become a section of their runs' reports.
     """
-    sample = F.struct("prompt", "generated", "chosen_start", "rm_score_generated", "rm_score_chosen", "rm_score_delta")
-    ends = {end: _section(text=f"{end}_reply", rm_score=f"{end}_score") for end in ("best", "worst")}
-    pick = _section(prompt="prompt", **ends, all_scores="all_scores", score_spread="score_spread")
     explicit = (F.when(F.col("run_id") == run_id, path) for run_id, path in (paths or {}).items())
     runs = evaluation.runs.where(F.col("status") == OK)
     reports = (
-        latest_per_path(runs.withColumn("report_path", F.coalesce(*explicit, default_report_path())))
-        .join(_first_of_each_run(evaluation.samples, "gen_id", sample, num_samples, "samples"), "run_id", "left")
-        .join(_first_of_each_run(evaluation.picks, "pair_id", pick, num_samples, "picks"), "run_id", "left")
+        latest_per_path(runs.withColumn("report_path", tidy_path(F.coalesce(*explicit, default_report_path()))))
+        .join(_shown_samples(evaluation, num_samples), "run_id", "left")
+        .join(_shown_picks(evaluation, num_samples), "run_id", "left")
     )
-    if extra_metrics is not None:
-        reports = reports.join(extra_metrics.select("run_id", nested_results().alias("extra")), "run_id", "left")
-    write_report_tree(reports.select("report_path", _body(extra_metrics is not None).alias("body")), out_dir)
+    if extra_metrics is None:
+        reports = reports.withColumn("extra", F.lit(None).cast("string"))
+    else:
+        reports = reports.join(extra_metrics.select("run_id", results_as_json().alias("extra")), "run_id", "left")
+    write_report_tree(reports.select("report_path", _body().alias("body")), out_dir)
 
 
-def read_headlines(spark: SparkSession, root: str) -> DataFrame:
+def read_headlines(spark: SparkSession, root: str, with_extra_metrics: bool = False) -> DataFrame:
     """One row per report below ``root``: what was evaluated and its main figures, null where it has none."""
-    reports = read_report_tree(spark, root).select("report_path", F.inline(F.array(F.from_json("body", _HEADLINES))))
+    sections = ", ".join(f"{name}: struct<{fields}>" for name, fields in SECTIONS.items())
+    body = F.from_json("body", f"{_HEADLINES}, extra_metrics struct<{sections}>")
+    reports = read_report_tree(spark, root).select("report_path", F.inline(F.array(body)))
     return reports.select(
         "report_path",
         "eval_mode",
@@ -105,6 +118,7 @@ def read_headlines(spark: SparkSession, root: str) -> DataFrame:
         F.col("rm_first_turn_accuracy.accuracy").alias("first_accuracy"),
         F.col("rm_full_trajectory_accuracy.accuracy").alias("full_accuracy"),
         "best_of_n.mean_spread",
+        *(f"extra_metrics.{name}.*" for name in SECTIONS if with_extra_metrics),
     )
 
 

@@ -30,7 +30,7 @@ def sample_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_of_n_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best and the worst candidate of each prompt, with all its scores and their spread."""
-    return best_of_n.picks(_candidates(spark, data_dir)).drop("best_score", "worst_score")
+    return best_of_n.picks(_candidates(spark, data_dir), list_scores=True).drop("best_score", "worst_score")
 
 
 def best_of_n_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,16 +74,22 @@ evaluated AS (
 
 EVALUATE_RUNS = f"WITH {_EVALUATED} SELECT * FROM evaluated"
 
-REPORT_EXPORT = f"""WITH {_EVALUATED}
-SELECT
-    if(baseline,
+REPORTED_RUNS = f"""WITH {_EVALUATED},
+typed AS (
+    SELECT *, if(baseline,
         'outputs/baseline_' || coalesce(nullif(model_override, ''), replace(model_name, '/', '_')) || '/',
-        regexp_replace(checkpoint_path, '[^/]*$', '')) || 'eval_results.json' AS report_path,
+        regexp_replace(checkpoint_path, '[^/]*$', '')) || 'eval_results.json' AS path
+    FROM eval_runs)
+SELECT run_id,
+    if(path LIKE '/%', '/', '')
+        || array_to_string(list_filter(string_split(path, '/'), lambda p: p NOT IN ('', '.')), '/') AS report_path,
     if(baseline, 'baseline', 'dpo') AS eval_mode, model_name, model_override, profile, checkpoint_path,
     implicit_accuracy, first_accuracy, full_accuracy, mean_spread
-FROM eval_runs JOIN evaluated USING (run_id) WHERE status = 'ok'
+FROM typed JOIN evaluated USING (run_id) WHERE status = 'ok'
 QUALIFY row_number() OVER (PARTITION BY report_path ORDER BY started_at DESC, run_id DESC) = 1"""
 
+REPORT_EXPORT = f"SELECT * EXCLUDE (run_id) FROM ({REPORTED_RUNS})"
+
 CONVERSATION_SCORES = f"""WITH {KEPT},
 sides AS (SELECT pair_id, unnest(['chosen', 'rejected']) AS side, unnest([chosen, rejected]) AS turns FROM kept)
 SELECT * FROM {word_scores("sides", "pair_id, side")}"""

@@ -13,10 +13,15 @@ from trajkit.functions.keys import percent_decoded
 from trajkit.sources.files import Files, glob_escape
 from trajkit.sources.scratch import materialize
 
-_UNSAFE = r"^[._]|[%:\\\x00-\x1f]"
+_UNSAFE = r"^[._]|[:\\\x00-\x1f]|%(?=-|[0-9a-fA-F]{2})"
 _EMPTY_PART = "%-"
 
 
+def tidy_path(path: Column) -> Column:
+    """The path without ``.`` parts and repeated slashes."""
+    return F.regexp_replace(F.regexp_replace(path, "/+", "/"), r"(?<![^/])\./", "")
+
+
 def _on_disk(report_path: str, ascii_only: bool) -> str:
     unsafe = rf"{_UNSAFE}|[^\x00-\x7f]" if ascii_only else _UNSAFE
     parts = (re.sub(unsafe, lambda match: "%" + match[0].encode().hex("%"), part) for part in report_path.split("/"))
@@ -44,10 +49,11 @@ def read_report_tree(spark: SparkSession, root: str) -> DataFrame:
     documents = spark.read.text(glob_escape(root), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
     prefix = F.lit(Files(spark).qualified(root) + "/")
     on_disk = F.substr(percent_decoded(F.col("_metadata.file_path")), F.length(prefix) + 1)
+    escaped = F.regexp_replace(F.replace(on_disk, F.lit(_EMPTY_PART)), "%(?![0-9a-fA-F]{2})", "%25")
     written_at = F.col("_metadata.file_modification_time")
     return documents.select(
         F.xxhash64(on_disk, written_at).alias("report_id"),
-        percent_decoded(F.replace(on_disk, F.lit(_EMPTY_PART))).alias("report_path"),
+        percent_decoded(escaped).alias("report_path"),
         F.col("value").alias("body"),
         written_at.alias("written_at"),
     )
