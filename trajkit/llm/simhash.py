@@ -118,9 +118,12 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The rows of ``docs``, unchanged, but for those whose group has a smaller id. Rows without an id stay."""
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    surplus = settle(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    if fits_broadcast(surplus, F.lit(32)):
-        surplus = F.broadcast(surplus)
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    """One unchanged row of ``docs`` for each group: that with the least id, once. Rows without an id all stay."""
+    groups = simhash_groups(docs, shingle_words, max_distance).dropna(subset="doc_id")
+    is_least = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_least")
+    marked = settle(groups.groupBy("doc_id").agg(is_least, F.count("*").alias("n")).where("n > 1 OR NOT is_least"))
+    marked = F.broadcast(marked) if fits_broadcast(marked, F.lit(32)) else marked
+    alone, repeated = docs.join(marked, docs["doc_id"] == marked["doc_id"], "anti"), marked.where("is_least")
+    if repeated.isEmpty():
+        return alone
+    return alone.union(docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "semi").dropDuplicates(["doc_id"]))
