@@ -54,7 +54,8 @@ def test_the_check_against_the_library_notices_a_wrong_merge(monkeypatch):
 def test_query_equals_the_library(spark, sample_dir, library):
     def digests(doc):
         ids = library.encode(doc["text"], add_bos=True, add_eos=True)
-        return doc["doc_id"], len(ids), sha256(as_bytes(ids)).hexdigest(), sha256(library.decode(ids).encode()).hexdigest()
+        decoded = library.decode(ids).encode()
+        return doc["doc_id"], len(ids), sha256(as_bytes(ids)).hexdigest(), sha256(decoded).hexdigest()
 
     expected = sorted(map(digests, supplied(sample_dir, "documents")))
     assert sorted(queries.sentencepiece_round_trip(spark, sample_dir).collect()) == expected

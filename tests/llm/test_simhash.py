@@ -50,7 +50,7 @@ def test_the_grid_join_misses_no_pair(spark, distance, segment_bits):
     draws = random.Random(distance)
     centres = [0, 2**64 - 1, 2**63, draws.getrandbits(64)]
     places = [0, 1, 2, 3, 30, 31, 32, 33, 61, 62, 63]
-    prints = {centre ^ sum(1 << bit for bit in draws.sample(places, flips % 5)) for centre in centres for flips in range(60)}
+    prints = {centre ^ sum(1 << bit for bit in draws.sample(places, n % 5)) for centre in centres for n in range(60)}
     signed = sorted(np.array(list(prints), np.uint64).view(np.int64).tolist())
     expected = [(a, b) for a, b in itertools.combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
     rows = spark.createDataFrame([(bits,) for bits in signed * 2], "fingerprint long")

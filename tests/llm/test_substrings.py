@@ -46,7 +46,8 @@ def test_odd_rows_equal_a_dictionary_of_all_windows(spark, cluster_like, monkeyp
 
 
 def test_layout_and_other_columns_survive(spark):
-    docs = documents(spark, [(1, " a b c "), (2, "x\n\ny a  b c z\tw a b c"), (3, None)]).selectExpr("*", "'old' n_words")
+    docs = documents(spark, [(1, " a b c "), (2, "x\n\ny a  b c z\tw a b c"), (3, None)])
+    docs = docs.selectExpr("*", "'old' AS n_words")
     first, second, third = remove_repeated_passages(docs, window=3).orderBy("doc_id").collect()
     assert (first.text, first.removed_spans, third.text, third.n_words) == (" a b c ", [], None, 0)
     assert (second.text, second.n_words, second.removed_spans) == ("x\n\ny z\tw", 10, [(2, 5), (7, 10)])
@@ -55,7 +56,7 @@ def test_layout_and_other_columns_survive(spark):
 
 def test_copies_and_a_stock_line_do_not_pile_up_in_one_bucket(spark, monkeypatch):
     monkeypatch.setattr(substrings, "_SAMPLED_SHARE", 0.1)
-    texts = [prose(0, 120) if n % 3 else f"{prose(n, 50)} {prose(1, 40)} {prose(-n - 1, 50, 9999)}" for n in range(3000)]
+    texts = [prose(0, 120) if n % 3 else f"{prose(n, 50)} {prose(1, 40)} {prose(n + 5000, 50)}" for n in range(3000)]
     common = substrings._common_grams(documents(spark, enumerate(texts)).select("doc_id", "text"), 8)
     batch = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
     parcels = substrings._Partitioner(window=50, gram=8, buckets=32).parcels(batch, common)

@@ -45,8 +45,9 @@ def test_accuracy_on_held_out_labels(spark, sample_dir):
     docs, given = (queries.read_table(spark, f"{sample_dir}/../sf0.1", name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 4 == 0
     model = SeverityModel.fit(docs, given.where(~is_held_out).withColumnRenamed("toxic", "grade"), top_grade=1)
-    judged = score_toxicity(docs, model).join(given.where(is_held_out).select("doc_id", F.col("toxic").alias("is")), "doc_id")
-    rejected = dict(judged.groupBy("is").agg(F.avg(F.col("toxic").cast("int"))).collect())
+    truth = given.where(is_held_out).select("doc_id", F.col("toxic").alias("label"))
+    judged = score_toxicity(docs, model).join(truth, "doc_id")
+    rejected = dict(judged.groupBy("label").agg(F.avg(F.col("toxic").cast("int"))).collect())
     assert rejected[1] > 0.88 and rejected[0] < 0.01
 
 

@@ -59,8 +59,9 @@ def test_blocks_reach_aliases_but_never_an_allowed_page(spark, cluster_like, mon
         "http://f.test/": (canonical("http://[broken") + canonical("") + canonical("http://g.test/"), "allow"),
         "http://h.test/": ('<link rel="stylesheet" href="http://canonical.net/">', "allow"),
     }
-    hops = [("http://b.test/moved", "http://hop.test/"), ("http://hop.test/", "http://a.test/1"), (None, "http://i.net/")]
-    options = {"redirects": spark.createDataFrame(hops, ["url", "target"]), "allow_covers_aliases": allow_covers_aliases}
+    hops = [("http://b.test/moved", "http://hop.test/"), ("http://hop.test/", "http://a.test/1")]
+    redirects = spark.createDataFrame([*hops, (None, "http://i.net/")], ["url", "target"])
+    options = {"redirects": redirects, "allow_covers_aliases": allow_covers_aliases}
     found = sorted(judged(spark, [(n, url, html) for n, (url, (html, _)) in enumerate(pages.items())], **options))
     assert [row.verdict for row in found] == [verdict for _, verdict in pages.values()]
     assert [row.blocked_alias for row in found[:4]] == ["http://spam.net/never-crawled"] * 3 + [None]

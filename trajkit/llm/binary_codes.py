@@ -65,7 +65,9 @@ class BinaryCoder:
         rng, mean = np.random.default_rng(seed), sample.mean(axis=0)
         centre = mean * _MAX_CENTRE_LENGTH / max(np.linalg.norm(mean), _MAX_CENTRE_LENGTH)
         components = np.linalg.eigh((sample - centre).T @ (sample - centre))[1][:, -_MAX_COMPONENTS:]
-        points, first, second = ((rows - centre) @ components for rows in (sample, *_trial_pairs(sample, cosine, rng)))
+        # A rotation moves its own rows away from the hyperplanes, so a trial on those would promise too much.
+        learnt, tried = sample[::2], sample[1::2] if len(sample) > 1 else sample
+        points, first, second = ((rows - centre) @ components for rows in (learnt, *_trial_pairs(tried, cosine, rng)))
         rotations, flips, found = [], np.zeros((_TRIAL_PAIRS, 0), bool), np.zeros(_TRIAL_PAIRS, bool)
         tables = 0
         while found.mean() < recall and tables < _MAX_TABLES:
