@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, corpus_sql, documents, prose, supplied, words_of
-from trajkit.llm import pitman_yor, queries, queries_sql
+from trajkit.llm import queries, queries_sql
+from trajkit.llm.arrays import unpack, unpack_counts
 from trajkit.llm.pitman_yor import pitman_yor_scores
-from trajkit.llm.seating import DISCOUNT, reseat
+from trajkit.llm.seating import DISCOUNT, Restaurants, reseat
 from trajkit.llm.words import hashes_of
 
 
@@ -27,6 +28,17 @@ def seating_weight(customers, tables):
     return joining + seating_weight(customers - 1, tables - 1)
 
 
+def stored_state(shards, key_parts):
+    """Per key that was counted more than once: its count, followed by what the samples have kept."""
+    state = {}
+    for row in shards.toArrow().to_struct_array():
+        keys = map(tuple, unpack(row["keys"], np.int64).reshape(key_parts, -1).T.tolist())
+        counts = unpack_counts(row["counts"])
+        figures = np.concatenate([counts, unpack_counts(row["kept"])])
+        state |= {key: figures[place :: len(counts)].tolist() for place, key in enumerate(keys)}
+    return state
+
+
 @pytest.mark.parametrize(("customers", "weight"), [(1, 1.0), (2, 0.3), (7, 2.0), (40, 9.0)])
 def test_reseating_draws_from_the_chinese_restaurant_posterior(customers, weight):
     draws = 100_000
@@ -50,11 +62,12 @@ def test_scores_are_the_mean_predictions_of_the_sampled_seatings(spark, cluster_
     texts = [*ODD_TEXTS, prose(0, 50_000, 300), *(" ".join(draws.choices(["a b", "B c", "c"], k=9)) for _ in range(40))]
     rows = [*enumerate(texts), (None, "a b unheard"), (20, texts[20]), (50, "never seen")]
 
-    def answers(words, pairs, model, real=pitman_yor._answers):
-        seen.update(model=model, words={row.word: row for row in model.words.collect()}, pairs=model.pairs.collect())
-        return real(words, pairs, model)
+    def sweep(model, keep, real=Restaurants.sweep):
+        real(model, keep)
+        if keep:
+            seen.update(model=model, words=stored_state(model.words, 1), pairs=stored_state(model.pairs, 2))
 
-    monkeypatch.setattr(pitman_yor, "_answers", answers)
+    monkeypatch.setattr(Restaurants, "sweep", sweep)
     options = {"burn_in": 1, "samples": 2, "block_bytes": 2000, "tokens_per_shard": 4000}
     found = pitman_yor_scores(documents(spark, rows), F.col("doc_id") % 5 == 0, **options).collect()
 
@@ -64,20 +77,19 @@ def test_scores_are_the_mean_predictions_of_the_sampled_seatings(spark, cluster_
     training = [tokens(text) for doc_id, text in rows if doc_id is None or doc_id % 5]
     pair_counts = Counter(pair for own in training for pair in itertools.pairwise(own))
     counts = Counter(word for own in training for word in own[1:])
-    assert {(row.context, row.word): row["count"] for row in seen["pairs"]} == {
-        pair: count for pair, count in pair_counts.items() if count > 1
-    }
-    model, mean_tables = seen["model"], {(row.context, row.word): row.summed_tables / 2 for row in seen["pairs"]}
+    assert {pair: own[0] for pair, own in seen["pairs"].items()} == {p: n for p, n in pair_counts.items() if n > 1}
+    model = seen["model"]
 
     @functools.cache
     def probability(context, word):
-        count = pair_counts[context, word]
-        total = count - DISCOUNT * mean_tables.get((context, word), count)
-        for sample, (guests, tables) in enumerate(model.samples):
-            own = seen["words"][context][f"own_tables_{sample}"] if counts[context] > 1 else counts[context]
-            seated = seen["words"][word][f"seated_{sample}"] if counts[word] > 1 else counts[word] * (1 - DISCOUNT)
-            fresh = (model.parent_strength + DISCOUNT * tables) / (len(counts) + 1)
-            total += (model.strength + DISCOUNT * own) * (seated + fresh) / (model.parent_strength + guests) / 2
+        count, summed_tables = seen["pairs"].get((context, word), [pair_counts[context, word] * n for n in (1, 2)])
+        total = count - DISCOUNT * summed_tables / 2
+        of_context, of_word = (seen["words"].get((token,), [counts[token]] * 7)[1:] for token in (context, word))
+        for sample, (all_guests, all_tables) in enumerate(model.samples):
+            own_tables, (guests, tables) = of_context[3 * sample], of_word[3 * sample + 1 : 3 * sample + 3]
+            fresh = (model.parent_strength + DISCOUNT * all_tables) / (len(counts) + 1)
+            in_parent = (guests - DISCOUNT * tables + fresh) / (model.parent_strength + all_guests)
+            total += (model.strength + DISCOUNT * own_tables) * in_parent / 2
         return total / (model.strength + counts[context])
 
     for context in tokens("b w7 unheard never"):

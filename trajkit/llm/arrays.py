@@ -63,3 +63,12 @@ def pack(values: np.ndarray | bytes) -> bytes:
 
 def unpack(packed: pa.BinaryScalar, dtype: np.typing.DTypeLike) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed.as_buffer()), dtype)
+
+
+def pack_counts(values: np.ndarray) -> bytes:
+    """Integers that are mostly small. With all their first bytes first, and so on, the upper ones take no space."""
+    return pack(np.ascontiguousarray(values, "<i8").reshape(-1, 1).view(np.uint8).T)
+
+
+def unpack_counts(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.ascontiguousarray(unpack(packed, np.uint8).reshape(8, -1).T).view("<i8").ravel()

@@ -1,6 +1,5 @@
 """Score documents with a hierarchical Pitman-Yor bigram model that is learnt from the corpus itself."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,9 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trajkit.llm.arrays import offsets_of, pack, unpack
+from trajkit.llm.arrays import offsets_of, pack, unpack, unpack_counts
 from trajkit.llm.seating import DISCOUNT, Restaurants
-from trajkit.llm.steps import bucket_count, settle
+from trajkit.llm.steps import bucket_count, settle, with_messages
 from trajkit.llm.tally import Tally, in_key_order
 from trajkit.llm.words import Words, hashes_of, sliced
 from trajkit.sources.scratch import discard
@@ -20,7 +19,8 @@ BLOCK_BYTES = 12 * 2**20
 TOKENS_PER_SHARD = 2_000_000
 
 _BLOCKS = "doc_ids array<long>, held_out array<boolean>, lengths array<long>, size long, words binary, tokens binary"
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+_SCORES = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double,
+    score double"""
 
 
 def _as_block(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -60,49 +60,52 @@ class _Block:
 
 @dataclass(frozen=True)
 class _Scorer:
-    """Scores a block from the answers about its words and pairs."""
+    """The model's constants. ``samples`` has the parent's guests and tables in each sampled seating."""
 
     shards: int
-    samples: int
+    vocabulary: int
+    tokens: int
     strength: float
-    base_total: float
+    parent_strength: float
+    samples: list[tuple[int, int]]
 
-    def score(self, stored: pa.Table, answers: pa.Table) -> pa.Table:
-        row = stored.to_struct_array()[0]
+    def word_figures(self, shard: pa.StructScalar) -> np.ndarray:
+        """A word's count and, in each sample, its restaurant's tables and its guests and tables in the parent."""
+        figures = np.concatenate([unpack_counts(shard["counts"]), unpack_counts(shard["kept"])])
+        figures = figures.reshape(1 + 3 * len(self.samples), -1).T
+        return np.insert(figures, [0, 0], [[0], [1]], axis=0)
+
+    def pair_figures(self, shard: pa.StructScalar) -> np.ndarray:
+        """A pair's count, and the sum of its tables over the samples."""
+        figures = np.column_stack([unpack_counts(shard["counts"]), unpack_counts(shard["kept"])])
+        return np.vstack([[0, 0], [1, len(self.samples)], figures])
+
+    def score(self, row: pa.StructScalar, answers: pa.Table) -> list[dict]:
         block = _Block(row)
         ends, pair = block.pairs()
         context, word = ends
-        figures = in_key_order(answers.filter(pc.invert(answers["of_pairs"])), block.words[None], self.shards).T
-        discounted = in_key_order(answers.filter(answers["of_pairs"]), block.words[ends], self.shards)[:, 0]
-        counts, backoffs, in_parent = figures[0], figures[1 : 1 + self.samples], figures[1 + self.samples :]
-        probability = discounted / (self.strength + counts)[context]
-        for backoff, parent in zip(backoffs, in_parent):
-            probability += (backoff / self.samples)[context] * np.ascontiguousarray(parent)[word]
-
+        counts, *seated = in_key_order(answers.filter(pc.invert(answers["of_pairs"])), block.words[None], self.shards)
+        together, summed_tables = in_key_order(answers.filter(answers["of_pairs"]), block.words[ends], self.shards)
+        weight = together * len(self.samples) - DISCOUNT * summed_tables
+        for sample, (all_guests, all_tables) in enumerate(self.samples):
+            own_tables, guests, tables = seated[3 * sample : 3 * sample + 3]
+            unseated = (self.parent_strength + DISCOUNT * all_tables) / (self.vocabulary + 1)
+            in_parent = (guests - DISCOUNT * tables + unseated) / (self.parent_strength + all_guests)
+            weight += (self.strength + DISCOUNT * own_tables)[context] * in_parent[word]
+        probability = weight / ((self.strength + counts) * len(self.samples))[context]
+
+        base = (counts + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1))
         starts = offsets_of(block.lengths)[:-1]
         scores = {
             "doc_id": row["doc_ids"].values,
             "held_out": row["held_out"].values,
             "n_tokens": block.lengths,
             "n_known": np.add.reduceat((counts > 0)[block.tokens], starts, dtype=np.int64),
-            "base_score": np.add.reduceat(np.log10((counts + 0.5) / self.base_total)[block.tokens], starts),
+            "train_tokens": np.full(len(starts), self.tokens),
+            "base_score": np.add.reduceat(np.log10(base)[block.tokens], starts),
             "score": np.add.reduceat(np.log10(probability)[pair], starts),
         }
-        return pa.table(scores)
-
-
-def _answers(words: Tally, pairs: Tally, model: Restaurants) -> DataFrame:
-    """What the blocks need to know about their words and their pairs."""
-    samples = len(model.samples)
-    figures = model.word_figures(F.col("count"), model.sampled("own_tables"), model.sampled("seated"))
-    about_words = words.answers(
-        model.words.select("shard", "slot", *(figure.alias(f"figure_{place}") for place, figure in enumerate(figures))),
-        if_zero=model.word_figures(0, [0] * samples, [0] * samples),
-        if_one=model.word_figures(1, [1] * samples, [1 - DISCOUNT] * samples),
-    )
-    discounted = model.pairs.select("shard", "slot", model.discounted_count().alias("discounted"))
-    about_pairs = pairs.answers(discounted, if_zero=[0], if_one=[1 - DISCOUNT])
-    return about_words.withColumn("of_pairs", F.lit(False)).union(about_pairs.withColumn("of_pairs", F.lit(True)))
+        return pa.table(scores).to_pylist()
 
 
 def pitman_yor_scores(
@@ -136,25 +139,18 @@ def pitman_yor_scores(
     blocks = texts.mapInArrow(lambda batches: map(_as_block, sliced(batches, block_bytes)), _BLOCKS)
     blocks = settle(blocks.withColumn("block", F.monotonically_increasing_id()), "none")
     shards = bucket_count(blocks, blocks.select(F.sum("size")).first()[0] or 0, tokens_per_shard)
-    words = Tally.of(blocks, ("word",), shards, lambda row: _Block(row).counted_words())
-    pairs = Tally.of(blocks, ("context", "word"), shards, lambda row: _Block(row).counted_pairs())
+    pairs = Tally.of(blocks, shards, lambda row: _Block(row).counted_pairs())
+    words = Tally.of(blocks, shards, lambda row: _Block(row).counted_words())
 
-    model = Restaurants.open(words.repeated(), pairs.repeated(), words.singles(), seed)
-    train_tokens = model.single_words + (model.words.select(F.sum("count")).first()[0] or 0)
+    model = Restaurants(words, pairs, shards, seed)
     for sweep in range(burn_in + samples):
         model.sweep(keep=sweep >= burn_in)
-    answers = settle(_answers(words, pairs, model), "none")
-    discard(words.sums, pairs.sums, model.words, model.pairs)
 
-    scorer = _Scorer(shards, samples, model.strength, train_tokens + 0.5 * (model.vocabulary + 1))
-    together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    return together.applyInArrow(lambda stored, told: scorer.score(stored, told), _SCORES).select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        "n_known",
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
-        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
-    )
+    scorer = _Scorer(shards, model.vocabulary, model.tokens, model.strength, model.parent_strength, model.samples)
+    about_words = words.answers(model.words.select("shard", "counts", "kept"), scorer.word_figures)
+    about_pairs = pairs.answers(model.pairs.select("shard", "counts", "kept"), scorer.pair_figures)
+    answers = about_words.withColumn("of_pairs", F.lit(False)).union(about_pairs.withColumn("of_pairs", F.lit(True)))
+    answers = settle(answers, "none")
+    discard(words.sums, pairs.sums, model.words, model.pairs)
+    scores = with_messages(blocks, "block", answers, "block", scorer.score, _SCORES)
+    return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

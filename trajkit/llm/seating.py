@@ -6,22 +6,25 @@ Predictions depend on a seating only through the number of tables per dish, so t
 
 To reseat all dishes at once, a sweep first draws each restaurant's appetite for new tables and the parent's
 distribution itself. Given those, dishes are independent, so the sampler is a blocked one and not an approximation
-with stale counts. A dish with one customer has one table for good and needs no row.
+with stale counts. A dish with one customer has one table for good and is not stored.
+
+Word pairs are sharded by their hash, so the restaurant of a dominant word spreads over all shards. In a sweep, each
+shard of pairs tells the shards of its words how their tables have changed, and hears back their new weights.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trajkit.llm.arrays import columns
-from trajkit.llm.steps import settle
-from trajkit.operators.relational import one_row_each
-from trajkit.operators.skew import fits_broadcast, lookup
+from trajkit.llm.arrays import pack, pack_counts, unpack, unpack_counts
+from trajkit.llm.steps import map_rows, settle, with_messages
+from trajkit.llm.tally import KEY_LISTS, Tally, in_key_order, key_lists
 from trajkit.sources.scratch import discard
 
 # At this discount the weights of all seatings with t tables add up in closed form, so reseating a dish takes the
@@ -29,6 +32,9 @@ from trajkit.sources.scratch import discard
 DISCOUNT = 0.5
 
 _STRENGTHS = np.geomspace(0.25, 2**24, 53)
+_DISHES = "shard int, keys binary, counts binary, tables binary, kept binary"
+_PARENT = f"""{_DISHES}, replies array<struct<to: int, answers: binary>>, guests long, parent_tables long,
+    mass double, fit array<double>"""
 
 
 def reseat(customers: np.ndarray, tables: np.ndarray, weight: np.ndarray, rng: np.random.Generator, steps: int):
@@ -48,159 +54,135 @@ def _unseated_mass(appetite: float, rng: np.random.Generator, size: int | None =
     return rng.wald(appetite / 2, appetite**2 / 2, size)
 
 
-def _log_rising(bases: np.ndarray, lengths: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """For each base, the sum of ``times`` the logarithms of its rising factorials of these lengths."""
+def _log_rising(bases: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each base, the sum of the logarithms of its rising factorials of these lengths."""
+    lengths, times = np.unique(lengths, return_counts=True)
     log_gamma = np.vectorize(math.lgamma, otypes=[float])
-    return np.array([(log_gamma(base + lengths) - math.lgamma(base)) @ times for base in bases])
-
+    return (log_gamma(bases[:, None] + lengths) - log_gamma(bases)[:, None]) @ times
 
-def _fit(sizes: np.ndarray, of_tables: np.ndarray, of_customers: np.ndarray) -> np.ndarray:
-    """Each strength's log-likelihood, given how many restaurants have each number of tables and of customers."""
-    return _log_rising(_STRENGTHS / DISCOUNT, sizes, of_tables) - _log_rising(_STRENGTHS, sizes, of_customers)
 
+def _fit(tables: np.ndarray, customers: np.ndarray) -> np.ndarray:
+    """The log-likelihood of each candidate strength, for restaurants with so many tables and customers."""
+    return _log_rising(_STRENGTHS / DISCOUNT, tables) - _log_rising(_STRENGTHS, customers)
 
-def _sums(*names: str) -> list[Column]:
-    return [F.zeroifnull(F.sum(name)).alias(name) for name in names]
 
+def _tables_of(row: pa.StructScalar, counts: np.ndarray) -> np.ndarray:
+    """At first a dish has the square root of its count as tables, their typical growth at this discount."""
+    return unpack_counts(row["tables"]) if row["tables"].is_valid else np.ceil(np.sqrt(counts)).astype(np.int64)
 
-def _random_for(batch: pa.RecordBatch, *seed: int) -> np.random.Generator:
-    return np.random.default_rng([*seed, batch["shard"][0].as_py(), batch["slot"][0].as_py()])
 
+def _words_of(pairs: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words in a shard of pairs, as keys, and the place among them of each pair's context and dish."""
+    words, places = np.unique(unpack(pairs["keys"], np.uint64), return_inverse=True)
+    return words[None], *places.reshape(2, -1)
 
-def _with(batch: pa.RecordBatch, **changed: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([changed.get(name, batch[name]) for name in batch.schema.names], batch.schema.names)
 
+@dataclass(frozen=True)
+class Sweep:
+    """What all tasks of one sweep know, and their work on one shard each.
 
-@dataclass
-class Restaurants:
-    """The state of the sampler. ``words`` and ``pairs`` have a row for each one that was counted more than once.
-
-    A pair has its ``tables`` and their sum over the samples. A word has the ``own_tables`` of its restaurant and,
-    as a dish of the parent, ``guests`` and ``tables``. It is ``busy`` if it is part of one of those pairs.
+    If the sweep is one to ``keep``, pairs add their tables to ``kept``. Words append to it the tables of their own
+    restaurant, and their guests and tables in the parent.
     """
 
-    words: DataFrame
-    pairs: DataFrame
-    single_words: int
-    vocabulary: int
     seed: int
-    sweeps: int = 0
+    shards: int
+    number: int = 0
+    keep: bool = False
     strength: float = 1.0
-    parent_strength: float = 1.0
-    parent_guests: int = 0
-    parent_tables: int = 0
+    appetite_per_word: float = 1.0
     total_mass: float = 1.0
-    few_busy: bool = False
-    samples: list[tuple[int, int]] = field(default_factory=list)
-
-    @classmethod
-    def open(cls, words: DataFrame, pairs: DataFrame, single_words: int, seed: int) -> "Restaurants":
-        """Start with the square root of each dish's customers as its tables, the typical growth at this discount."""
-        tables, zero = F.ceil(F.sqrt("count")), F.lit(0).cast("long")
-        drawn = {"own_tables": zero, "guests": zero, "appetite": F.lit(0.0), "mass": F.lit(0.0), "busy": F.lit(False)}
-        words = settle(words.withColumns({"tables": tables, **drawn}))
-        pairs = settle(pairs.withColumns({"tables": tables, "summed_tables": zero}))
-        vocabulary = words.count() + single_words
-        opened = cls(words, pairs, single_words, vocabulary, seed, parent_tables=vocabulary)
-        opened._reseat_parent(keep=False)
-        opened.few_busy = fits_broadcast(opened.words.where("busy"), F.lit(48))
-        return opened
+
+    def _random(self, level: int, row: pa.StructScalar) -> np.random.Generator:
+        return np.random.default_rng([self.seed, self.number, level, row["shard"].as_py()])
+
+    def reseat_pairs(self, row: pa.StructScalar, replies: pa.Table) -> Iterator[dict]:
+        counts = unpack_counts(row["counts"])
+        tables = _tables_of(row, counts)
+        if len(counts):
+            words, context, dish = _words_of(row)
+            appetite, mass = in_key_order(replies, words, self.shards, partial(unpack, dtype=np.float64))
+            weight = DISCOUNT * appetite[context] * mass[dish] / self.total_mass
+            tables = reseat(counts, tables, weight, self._random(1, row), steps=2)
+        kept = (unpack_counts(row["kept"]) if row["kept"].is_valid else 0) + self.keep * tables
+        yield {**row, "tables": pack_counts(tables), "kept": pack_counts(kept)}
+
+    def report_tables(self, row: pa.StructScalar) -> Iterator[dict]:
+        """Per word, how many customers joined a table instead of opening one: after that word, and as that word."""
+        counts, (words, *ends) = unpack_counts(row["counts"]), _words_of(row)
+        joined = [np.bincount(end, counts - _tables_of(row, counts), words.shape[1]) for end in ends]
+        return key_lists(row["shard"].as_py(), words, np.array(joined), self.shards)
+
+    def reseat_words(self, row: pa.StructScalar, reports: pa.Table) -> Iterator[dict]:
+        """Seat the contexts' tables in the parent. Then draw the parent's masses and the contexts' appetites."""
+        keys, counts, rng = unpack(row["keys"], np.uint64), unpack_counts(row["counts"]), self._random(2, row)
+        asked = [np.searchsorted(keys, unpack(words, np.uint64)) for words in reports["keys"]]
+        # A word precedes as many tokens as it has itself. Take away those who joined a table to get the tables.
+        own_tables, guests = opened = np.array([counts, counts])
+        for places, joined in zip(asked, reports["counts"]):
+            opened[:, places] -= unpack_counts(joined).reshape(2, -1)
+        tables = reseat(guests, _tables_of(row, counts), DISCOUNT * self.appetite_per_word, rng, steps=4)
+        mass = rng.standard_gamma(guests - DISCOUNT * tables) + _unseated_mass(self.appetite_per_word, rng, len(keys))
+        drawn = np.column_stack([rng.standard_gamma(self.strength / DISCOUNT + own_tables), mass])
+        kept = [unpack_counts(row["kept"])] if row["kept"].is_valid else []
+        yield {
+            **row,
+            "tables": pack_counts(tables),
+            "kept": pack_counts(np.concatenate([*kept, own_tables, guests, tables])) if self.keep else None,
+            "replies": [(to, pack(drawn[places])) for to, places in zip(reports["sender"].to_pylist(), asked)],
+            "guests": guests.sum(),
+            "parent_tables": tables.sum(),
+            "mass": mass.sum(),
+            "fit": _fit(own_tables, counts),
+        }
+
+
+class Restaurants:
+    """The sampler. Its state is the tables ``words`` and ``pairs``, with a row per shard, and a few totals."""
+
+    def __init__(self, words: Tally, pairs: Tally, shards: int, seed: int):
+        unseated = "shard", "keys", "counts", "binary(NULL) AS tables", "binary(NULL) AS kept"
+        self.words, self.pairs = words.sums.selectExpr(*unseated), pairs.sums.selectExpr(*unseated)
+        self._single_words, self.vocabulary, self.tokens = words.totals()
+        self.parent_strength, self.parent_guests, self.parent_tables = 1.0, self.tokens, self.vocabulary
+        self.samples: list[tuple[int, int]] = []
+        self._now, self._stored = Sweep(seed, shards), []
+        self._reseat_parent()
+
+    @property
+    def strength(self) -> float:
+        return self._now.strength
 
     def sweep(self, keep: bool) -> None:
         """Reseat every restaurant once. Either keep the seating as a sample, or tune the strengths on it."""
-        self.sweeps += 1
-        self._reseat_contexts(keep)
-        self._reseat_parent(keep)
+        self._now = replace(self._now, number=self._now.number + 1, keep=keep)
+        replies = self.words.select("shard", F.inline("replies"))
+        self.pairs = self._store(with_messages(self.pairs, "shard", replies, "to", self._now.reseat_pairs, _DISHES))
+        fit = self._reseat_parent()
         if keep:
             self.samples.append((self.parent_guests, self.parent_tables))
         else:
-            self._tune_strengths()
-
-    def _reseat_parent(self, keep: bool) -> None:
-        """Send the contexts' tables to the parent and seat them. Then draw its masses and the contexts' appetites."""
-        seed = self.seed, self.sweeps, 0
-        rng = np.random.default_rng(seed)
+            self._now = replace(self._now, strength=_STRENGTHS[np.argmax(fit)])
+            self.parent_strength = _STRENGTHS[np.argmax(_fit([self.parent_tables], [self.parent_guests]))]
+
+    def _store(self, state: DataFrame) -> DataFrame:
+        """Only the latest state of the pairs and that of the words stay on disk."""
+        self._stored.append(settle(state, "none"))
+        discard(*self._stored[:-2])
+        del self._stored[:-2]
+        return self._stored[-1]
+
+    def _reseat_parent(self) -> list[float]:
+        """Returns the log-likelihood of each candidate strength of the contexts."""
+        rng, singles = np.random.default_rng([self._now.seed, self._now.number]), self._single_words
         # One more dish than the vocabulary stands for all unknown words.
-        share = rng.standard_gamma(self.parent_strength / DISCOUNT + self.parent_tables) / (self.vocabulary + 1)
-        strength = self.strength
-
-        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                own_tables, guests, tables = columns(batch, "own_tables", "guests", "tables")
-                rng = _random_for(batch, *seed)
-                tables = reseat(guests, tables, DISCOUNT * share, rng, steps=4)
-                mass = rng.standard_gamma(guests - DISCOUNT * tables) + _unseated_mass(share, rng, len(batch))
-                appetite = rng.standard_gamma(strength / DISCOUNT + own_tables)
-                yield _with(batch, tables=tables, mass=mass, appetite=appetite)
-
-        # A word precedes as many tokens as it has itself. Take away those who joined a table to get the tables.
-        joiners = F.col("count") - F.col("tables")
-        ends = one_row_each(word=[F.col("context"), F.col("word")], after=[joiners, 0], before=[0, joiners])
-        joined = self.pairs.select(ends).groupBy("word").agg(*_sums("after", "before"))
-        counted = self.words.join(joined, "word", "left").withColumns(
-            {
-                "own_tables": F.col("count") - F.zeroifnull("after"),
-                "guests": F.col("count") - F.zeroifnull("before"),
-                "busy": F.col("after").isNotNull(),
-            }
-        )
-        words = counted.select(self.words.columns).mapInArrow(draw, self.words.schema)
-        if keep:
-            sample = len(self.samples)
-            seated = F.col("guests") - DISCOUNT * F.col("tables")
-            words = words.withColumns({f"own_tables_{sample}": F.col("own_tables"), f"seated_{sample}": seated})
-        totals = Observation()
-        before, self.words = self.words, settle(words.observe(totals, *_sums("guests", "tables", "mass")))
-        discard(before)
-        guests, tables, mass = (totals.get.get(name, 0) for name in ("guests", "tables", "mass"))
-        self.parent_guests, self.parent_tables = guests + self.single_words, tables + self.single_words
-        single_mass = rng.standard_gamma(self.single_words * (1 - DISCOUNT))
-        self.total_mass = mass + single_mass + _unseated_mass(share * (self.single_words + 1), rng)
-
-    def _reseat_contexts(self, keep: bool) -> None:
-        seed, names = (self.seed, self.sweeps, 1), self.pairs.columns
-
-        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                tables = reseat(*columns(batch, "count", "tables", "weight"), _random_for(batch, *seed), steps=2)
-                yield _with(batch.select(names), tables=tables)
-
-        busy, pairs = self.words.where("busy"), self.pairs
-        for end, drawn in ("context", "appetite"), ("word", "mass"):
-            table = busy.select(F.col("word").alias(end), drawn)
-            pairs = pairs.join(F.broadcast(table), end) if self.few_busy else lookup(pairs, table, [end], ["slot"])
-        weight = (DISCOUNT * F.col("appetite") * F.col("mass") / self.total_mass).alias("weight")
-        pairs = pairs.select(*names, weight).mapInArrow(draw, self.pairs.schema)
-        if keep:
-            pairs = pairs.withColumn("summed_tables", F.col("summed_tables") + F.col("tables"))
-        before, self.pairs = self.pairs, settle(pairs)
-        discard(before)
-
-    def _tune_strengths(self) -> None:
-        """Give each level the strength, of a fixed grid, under which its present seating is most likely."""
-        sizes = one_row_each(size=[F.col("own_tables"), F.col("count")], of_tables=[1, 0], of_customers=[0, 1])
-        # Sizes that add up to n can have no more than the square root of 2n different values.
-        census = self.words.select(sizes).groupBy("size").agg(*_sums("of_tables", "of_customers")).toArrow()
-        self.strength = float(_STRENGTHS[np.argmax(_fit(*columns(census, *census.column_names)))])
-        fit = _fit(np.array([self.parent_tables, self.parent_guests]), np.array([1, 0]), np.array([0, 1]))
-        self.parent_strength = float(_STRENGTHS[np.argmax(fit)])
-
-    def word_figures(self, count, own_tables: list, seated: list) -> list:
-        """A word's count, then per sample its restaurant's weight on the parent, then its probability there.
-
-        The arguments are all columns or all numbers.
-        """
-        backoff = [(self.strength + DISCOUNT * tables) / (self.strength + count) for tables in own_tables]
-        in_parent = [
-            (own + (self.parent_strength + DISCOUNT * tables) / (self.vocabulary + 1)) / (self.parent_strength + guests)
-            for own, (guests, tables) in zip(seated, self.samples)
-        ]
-        return [count, *backoff, *in_parent]
-
-    def sampled(self, name: str) -> list[Column]:
-        """The columns of ``words`` that hold ``own_tables`` or ``seated`` for each sample."""
-        return [F.col(f"{name}_{sample}") for sample in range(len(self.samples))]
-
-    def discounted_count(self) -> Column:
-        """A pair's count less the discount for each of its tables, averaged over the samples."""
-        return F.col("count") - DISCOUNT * F.col("summed_tables") / len(self.samples)
+        appetite = rng.standard_gamma(self.parent_strength / DISCOUNT + self.parent_tables) / (self.vocabulary + 1)
+        now = replace(self._now, appetite_per_word=appetite)
+        state, reports = self.words.select(self.pairs.columns), map_rows(self.pairs, now.report_tables, KEY_LISTS)
+        self.words = self._store(with_messages(state, "shard", reports, "shard", now.reseat_words, _PARENT))
+        summed = ["guests", "parent_tables", "mass", *(f"fit[{place}]" for place in range(len(_STRENGTHS)))]
+        guests, tables, mass, *fit = self.words.selectExpr(*(f"zeroifnull(sum({name}))" for name in summed)).first()
+        self.parent_guests, self.parent_tables = guests + singles, tables + singles
+        mass += rng.standard_gamma(singles * (1 - DISCOUNT)) + _unseated_mass(appetite * (singles + 1), rng)
+        self._now = replace(now, total_mass=mass)
+        return fit

@@ -1,9 +1,13 @@
 """What the corpus operators share between their Spark jobs."""
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from trajkit.operators.relational import shuffle_partitions
 from trajkit.sources.scratch import materialize
@@ -39,3 +43,24 @@ def bucket_count(rows: DataFrame, amount: int, per_bucket: int) -> int:
 def deal(rows: DataFrame, number: str) -> DataFrame:
     """Deal groups that are numbered from 0 to the tasks in turn. Hashing a few numbers would load them unevenly."""
     return rows.repartitionById(shuffle_partitions(rows), number)
+
+
+def map_rows(rows: DataFrame, expand: Callable[[pa.StructScalar], Iterable[dict]], schema: str) -> DataFrame:
+    """The rows that ``expand`` makes of each of these, for tables whose rows hold megabytes of packed arrays."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            yield pa.RecordBatch.from_pylist(list(expand(row)), layout)
+
+    return rows.mapInArrow(apply, schema)
+
+
+def with_messages(rows: DataFrame, key: str, messages: DataFrame, to: str, act: Callable, schema: str) -> DataFrame:
+    """The same where ``act`` also gets the table of those ``messages`` whose ``to`` is the row's ``key``."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(own: pa.Table, received: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(act(own.to_struct_array()[0], received)), layout)
+
+    return rows.groupBy(key).cogroup(messages.groupBy(to)).applyInArrow(apply, schema)

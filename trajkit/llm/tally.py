@@ -2,7 +2,7 @@
 
 Most word pairs of a corpus occur once, so a row for each would make the shuffles many times the size of the text.
 Here a block sends each shard one packed list of its distinct keys. A key that a third of the corpus shares is one
-entry per block, like any other. Only keys that are counted more than once become rows.
+entry per block, like any other.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trajkit.llm.arrays import groups, offsets_of, pack, scramble, unpack
-from trajkit.llm.steps import deal, settle
+from trajkit.llm.arrays import groups, offsets_of, pack, pack_counts, scramble, unpack, unpack_counts
+from trajkit.llm.steps import deal, map_rows, settle, with_messages
+
+KEY_LISTS = "shard int, sender long, keys binary, counts binary"
 
 
 def _digests(keys: np.ndarray) -> np.ndarray:
-    """One 64-bit hash for each column of 64-bit key parts."""
+    """One 64-bit hash for each column of 64-bit key parts. A key of one part is its own."""
     digests = keys[0]
     for part in keys[1:]:
         digests = scramble(scramble(digests) + part)
@@ -29,94 +31,71 @@ def _shards_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (_digests(keys) % np.uint64(shards)).astype(np.min_scalar_type(shards))
 
 
-def _sum_shard(lists: pa.Table, parts: int) -> pa.Table:
+def key_lists(sender: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[dict]:
+    """A row for each shard that owns some of the keys. ``keys`` and ``counts`` have a column per key."""
+    for shard, some in groups(_shards_of(keys, shards)):
+        yield {"shard": shard, "sender": sender, "keys": pack(keys[:, some]), "counts": pack_counts(counts[..., some])}
+
+
+def in_key_order(answers: pa.Table, keys: np.ndarray, shards: int, read: Callable = unpack_counts) -> np.ndarray:
+    """The shards' ``answers`` to one sender's ``key_lists``, as an array with a column per key."""
+    figures = np.concatenate([read(packed) for packed in answers.sort_by("shard")["answers"]])
+    ordered = np.empty((len(figures) // keys.shape[1], keys.shape[1]), figures.dtype)
+    ordered[:, np.argsort(_shards_of(keys, shards), kind="stable")] = figures.reshape(keys.shape[1], -1).T
+    return ordered
+
+
+def _sum_shard(lists: pa.Table) -> pa.Table:
     """Give each distinct key of a shard a slot, sum its counts, and note the slots of each block's keys."""
-    sent = [unpack(packed, np.uint64).reshape(parts, -1) for packed in lists["keys"]]
-    offsets, keys = offsets_of([part.shape[1] for part in sent]), np.hstack(sent)
-    del sent
+    sent = [unpack_counts(packed) for packed in lists["counts"]]
+    keys = np.hstack([unpack(packed, np.uint64).reshape(-1, len(own)) for packed, own in zip(lists["keys"], sent)])
     _, first, slots = np.unique(_digests(keys), return_index=True, return_inverse=True)
-    counts = np.bincount(slots, np.concatenate([unpack(packed, np.int32) for packed in lists["counts"]]))
+    counts, offsets = np.bincount(slots, np.concatenate(sent)), offsets_of(list(map(len, sent)))
     # Slots 0 and 1 stand for all keys with that count.
     repeated = counts > 1
     slots = np.where(repeated, np.cumsum(repeated) + 1, counts).astype(np.int32)[slots]
     row = {
         "shard": lists["shard"][0],
         "singles": int((counts == 1).sum()),
-        "repeated": pack(np.vstack([keys[:, first[repeated]], counts[repeated].astype(np.uint64)])),
-        "blocks": lists["block"].to_numpy(),
-        "slots": [pack(slots[start:end]) for start, end in zip(offsets[:-1], offsets[1:])],
+        "different": int((counts > 0).sum()),
+        "total": int(counts.sum()),
+        "keys": pack(keys[:, first[repeated]]),
+        "counts": pack_counts(counts[repeated]),
+        "blocks": lists["sender"].to_numpy(),
+        "slots": [pack_counts(slots[start:end]) for start, end in zip(offsets[:-1], offsets[1:])],
     }
     return pa.Table.from_pylist([row])
 
 
 @dataclass(frozen=True)
 class Tally:
-    """The stored sums of one kind of key, with a row per shard."""
+    """A stored row per shard. Its ``keys`` and ``counts`` are those counted more than once, in the order of hashes."""
 
-    names: tuple[str, ...]
-    shards: int
     sums: DataFrame
 
     @classmethod
-    def of(cls, blocks: DataFrame, names: tuple[str, ...], shards: int, count: Callable) -> "Tally":
-        """``count`` turns a block's row into its distinct keys, an array with a row per name, and their counts."""
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (row for batch in batches for row in batch.to_struct_array()):
-                keys, counts = count(block)
-                shard, places = zip(*groups(_shards_of(keys, shards)))
-                lists = {
-                    "shard": pa.array(shard, pa.int32()),
-                    "block": pa.repeat(block["block"], len(shard)),
-                    "keys": [pack(keys[:, some]) for some in places],
-                    "counts": [pack(counts[some].astype(np.int32)) for some in places],
-                }
-                yield pa.record_batch(lists)
-
-        lists = deal(blocks.mapInArrow(send, "shard int, block long, keys binary, counts binary"), "shard")
-        layout = "shard int, singles long, repeated binary, blocks array<long>, slots array<binary>"
-        sums = lists.groupBy("shard").applyInArrow(lambda group: _sum_shard(group, len(names)), layout)
-        return cls(names, shards, settle(sums, "none"))
-
-    def singles(self) -> int:
-        """The number of keys that were counted once."""
-        return self.sums.select(F.sum("singles")).first()[0] or 0
-
-    def repeated(self) -> DataFrame:
-        """``shard``, ``slot``, the key's parts and ``count`` of every key that was counted more than once."""
-        names = [*self.names, "count"]
-
-        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in (row for batch in batches for row in batch.to_struct_array()):
-                values = unpack(shard["repeated"], np.int64).reshape(len(names), -1)
-                slots = np.arange(values.shape[1], dtype=np.int32) + 2
-                where = pa.repeat(shard["shard"], len(slots)), slots
-                yield pa.record_batch([*where, *values], ["shard", "slot", *names])
-
-        layout = ", ".join(["shard int", "slot int", *(f"{name} long" for name in names)])
-        return self.sums.select("shard", "repeated").mapInArrow(rows, layout)
-
-    def answers(self, repeated: DataFrame, if_zero: list[float], if_one: list[float]) -> DataFrame:
-        """``block``, ``shard`` and ``answers``: for each block, some numbers about each key that it sent.
-
-        ``repeated`` has ``shard`` and ``slot`` of all the repeated keys, followed by a column for each number.
+    def of(cls, blocks: DataFrame, shards: int, count: Callable) -> "Tally":
+        """``count`` turns a block's row into its distinct keys, an array with a row per key part, and their counts."""
+        lists = map_rows(blocks, lambda row: key_lists(row["block"].as_py(), *count(row), shards), KEY_LISTS)
+        layout = """shard int, singles long, different long, total long, keys binary, counts binary,
+            blocks array<long>, slots array<binary>"""
+        return cls(settle(deal(lists, "shard").groupBy("shard").applyInArrow(_sum_shard, layout), "none"))
+
+    def totals(self) -> tuple[int, int, int]:
+        """The number of keys that were counted once, of those that were counted at all, and the sum of all counts."""
+        return self.sums.select(*(F.zeroifnull(F.sum(name)) for name in ("singles", "different", "total"))).first()
+
+    def answers(self, known: DataFrame, figures: Callable[[pa.StructScalar], np.ndarray]) -> DataFrame:
+        """``block``, ``shard`` and ``answers``: for each block, some integers about each key that it sent.
+
+        ``figures`` turns a shard's row of ``known`` into a row of integers for the keys that were never counted, one
+        for those counted once, and one for each of the shard's other keys.
         """
 
-        def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-            figures = np.column_stack([column.to_numpy() for column in known.sort_by("slot").columns[2:]])
-            figures = np.vstack([if_zero, if_one, figures]).astype(np.float64)
-            blocks = asked["blocks"][0].values
-            packed = [pack(figures[unpack(slots, np.int32)]) for slots in asked["slots"][0].values]
-            return pa.table({"block": blocks, "shard": pa.repeat(asked["shard"][0], len(blocks)), "answers": packed})
-
-        asked = self.sums.select("shard", "blocks", "slots").groupBy("shard")
-        return asked.cogroup(repeated.groupBy("shard")).applyInArrow(answer, "block long, shard int, answers binary")
+        def answer(asked: pa.StructScalar, own: pa.Table) -> Iterator[dict]:
+            by_slot = figures(own.to_struct_array()[0])
+            for block, slots in zip(asked["blocks"].values, asked["slots"].values):
+                yield {"block": block, "shard": asked["shard"], "answers": pack_counts(by_slot[unpack_counts(slots)])}
 
-
-def in_key_order(answers: pa.Table, keys: np.ndarray, shards: int) -> np.ndarray:
-    """One block's answers as an array with a row for each of the keys that it sent."""
-    figures = np.concatenate([unpack(packed, np.float64) for packed in answers.sort_by("shard")["answers"]])
-    figures = figures.reshape(keys.shape[1], -1)
-    ordered = np.empty_like(figures)
-    ordered[np.argsort(_shards_of(keys, shards), kind="stable")] = figures
-    return ordered
+        asked = self.sums.select("shard", "blocks", "slots")
+        return with_messages(asked, "shard", known, "shard", answer, "block long, shard int, answers binary")
