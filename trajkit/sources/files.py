@@ -63,8 +63,7 @@ class Files:
         if not matches:
             return []
         # Joined in the JVM, as every call from Python is a round trip.
-        listed = getattr(self._gateway.jvm, "java.util.Arrays").asList(matches)
-        return sorted(getattr(self._gateway.jvm, "org.apache.hadoop.util.StringUtils").join("\0", listed).split("\0"))
+        return sorted(getattr(self._gateway.jvm, "scala.Predef").genericWrapArray(matches).mkString("\0").split("\0"))
 
     def move(self, source: str, target: str) -> None:
         """Rename in one step, creating missing folders. A file already at the target is superseded."""
