@@ -1,9 +1,12 @@
 """Properties of the physical plans that decide how the queries scale."""
 
+import re
+
 import pytest
 
 from trajkit.operators.split import in_split, with_split
-from trajkit.queries import candidates, generations, inputs, rewards
+from trajkit.plans import dataset, evaluation
+from trajkit.queries import candidates, datasets, generations, inputs, rewards, training
 
 
 @pytest.fixture
@@ -15,6 +18,45 @@ def plan_of(capsys, cluster_like):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch, cluster_like):
+    """The plan of every table that building a dataset or evaluating runs writes."""
+    plans = []
+
+    def recording(write):
+        def record(rows, *arguments, **options):
+            plans.append(rows._jdf.queryExecution().explainString(formatted(rows)))
+            return write(rows, *arguments, **options)
+
+        return record
+
+    def formatted(rows):
+        return rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+
+    for module in (dataset, evaluation):
+        for name in ("materialize", "save_table"):
+            monkeypatch.setattr(module, name, recording(getattr(module, name)))
+    return plans
+
+
+def test_building_a_dataset_shuffles_no_text(spark, sample_dir, written_plans):
+    datasets.dataset_build(spark, sample_dir)
+    shuffling = [plan for plan in written_plans if "Exchange" in plan]
+    assert len(written_plans) == 4 and len(shuffling) == 1
+    assert not re.search(r"prompt#|chosen#|rejected#|content", shuffling[0])
+
+
+def test_evaluation_filters_before_it_explodes_tokens_and_lists_no_scores(spark, sample_dir, written_plans):
+    rewards.evaluate_runs(spark, sample_dir)
+    (tokens,) = (plan for plan in written_plans if "eval_logprobs" in plan)
+    assert tokens.index("Join type: LeftSemi") < tokens.index("posexplode(")
+    assert not any("collect_list" in plan for plan in written_plans)
+
+
+def test_loss_curves_read_only_the_train_phase(spark, sample_dir, plan_of):
+    assert "EqualTo(phase,train)" in plan_of(training.loss_curves(spark, sample_dir))
+
+
 def test_dropped_pairs_are_not_read_and_each_list_is_parsed_once(spark, sample_dir, plan_of):
     plan = plan_of(inputs.pairs(spark, sample_dir).where("size(chosen) > 1"))
     assert "GreaterThan(score_delta,0.0)" in plan
