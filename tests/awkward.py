@@ -5,6 +5,7 @@ import random
 from math import inf, nan
 
 from tests.helpers import at
+from trajkit.models.ready_made import BASE_MODEL, TEXT_ENCODER
 
 PAIRS = 400
 
@@ -178,6 +179,12 @@ def tables(seed: int) -> dict[str, list[dict]]:
     def scored() -> dict:
         return {"score": pick(SCORES), "scored_at": when()}
 
+    def network(number: int, kind: str, path: str, outputs: int) -> dict:
+        pieces = ["", "", *draws.sample(WORDS + STOCK, 25), "a b", "a b c a", "a", " ", ":\n", "."]
+        sizes = {"embedding": 3 * len(pieces), "head": 3 * outputs, "bias": outputs}
+        weights = {name: [draws.randrange(-64, 64) / 256 for _ in range(size)] for name, size in sizes.items()}
+        return dict(weights, network_id=number, model_path=path, kind=kind, pieces=pieces, decay=[0.0, 0.75, 1.0])
+
     lone = {"gen_id": -1, "run_id": 5, "pair_id": 0, "kind": "diversity", "sample_no": 0, "created_at": at(0)}
     return {
         "shard_rows": [draws.shard_row(number - 5) for number in range(PAIRS)],
@@ -192,4 +199,5 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "tone_predictions": draws.log("gen_id", 1550, rated),
         "text_features": draws.log("feature_id", 400, featured),
         "eval_reports": draws.log("report_id", 200, saved),
+        "networks": [network(2, "features", TEXT_ENCODER, 5), *(network(n, "chat", BASE_MODEL, 33) for n in (1, 0))],
     }

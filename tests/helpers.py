@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -44,7 +45,7 @@ def shard_row(pair_id: int, **changes) -> dict:
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows in the declared layout of a table; columns that a row leaves out are null."""
     columns = TABLES[name].replace("array<struct<", "struct(").replace(">>", ")[]").replace(":", " ")
-    columns = columns.replace("array<float>", "float[]").replace(" timestamp", " timestamptz")
+    columns = re.sub(r"array<(\w+)>", r"\1[]", columns).replace(" timestamp", " timestamptz")
     with duckdb.connect() as db:
         db.execute(f"CREATE TABLE layout ({columns})")
         return pa.Table.from_pylist(rows, pa.table(db.sql("FROM layout")).schema)

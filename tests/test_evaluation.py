@@ -14,7 +14,7 @@ from trajkit.operators.split import SplitRule
 from trajkit.plans.evaluation import evaluate, held_out_pairs
 from trajkit.plans.extra_metrics import SuiteSettings, run_extra_metrics
 from trajkit.plans.reporting import compare_with_baselines, export_reports, ingest_reports
-from trajkit.queries import features, generations, generations_sql, inputs
+from trajkit.queries import features, generations, generations_sql, inputs, rewards, rewards_sql
 from trajkit.sources.files import Files
 from trajkit.sources.reports import read_report_tree, write_report_tree
 from trajkit.sources.tables import Tables
@@ -138,6 +138,12 @@ def test_the_suite_agrees_with_the_single_metrics(spark, awkward_dir):
     assert_same_rows(suite.select("run_id", "mauve").dropna(), alone.select("run_id", "mauve"))
 
 
+def test_whole_reports_agree_with_the_single_metrics(spark, sample_dir):
+    reports = rewards.full_report_export(spark, sample_dir)
+    naturalness = ["mauve", "num_generations", "num_references"]
+    assert_same_rows(reports.drop(*naturalness), sql_result(rewards_sql.FULL_REPORTS_WITHOUT_MAUVE, sample_dir))
+
+
 @pytest.fixture
 def bare_logs(spark, logs, tmp_path):
     """Logs with one diversity generation, and without feature vectors and tone predictions."""

@@ -14,6 +14,7 @@ from trajkit.operators.configurations import dry_run
 from trajkit.operators.overlap import NGRAM_SIZE
 from trajkit.operators.split import DEFAULT_SPLIT, SplitRule
 from trajkit.plans import dataset, reporting
+from trajkit.plans.configured import ConfiguredData, evaluate_configured, export_configured_feeds, pairs_and_rule
 from trajkit.plans.evaluation import METRICS, evaluate, held_out_pairs
 from trajkit.plans.extra_metrics import DEFAULT_SUITE, SuiteSettings, run_extra_metrics
 from trajkit.plans.feeds import STAGES, prepare_feeds
@@ -72,12 +73,16 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Measure the logged runs on the test split and write their tables and reports."""
     if args.report_path and args.run_id is None:
         raise ValueError("--report-path needs --run-id.")
-    logs, pairs, extra = Tables(spark, args.tables), _pairs(spark, args), None
-    evaluation = evaluate(logs, held_out_pairs(pairs, _rule(args), args.max_eval), args.run_id).save(args.out)
+    logs, extra = Tables(spark, args.tables), None
+    if args.config_id is None:
+        pairs, rule = _pairs(spark, args), _rule(args)
+    else:
+        pairs, rule = pairs_and_rule(logs["train_configs"], args.config_id, read_shards(spark, args.shards), args.seed)
+    evaluation = evaluate(logs, held_out_pairs(pairs, rule, args.max_eval), args.run_id).save(args.out)
     _show(evaluation.runs.select("run_id", "status", *METRICS).orderBy("run_id"))
     if args.extra_metrics:
         suite = SuiteSettings(args.ngram_size, args.max_training_docs, args.feature_width, args.classifier)
-        extra = run_extra_metrics(logs, pairs, f"{args.out}/extra_metrics", _rule(args), suite, args.run_id)
+        extra = run_extra_metrics(logs, pairs, f"{args.out}/extra_metrics", rule, suite, args.run_id)
         _show(extra.orderBy("run_id"))
     paths = {args.run_id: args.report_path} if args.report_path else None
     reporting.export_reports(evaluation, f"{args.out}/reports", paths, args.num_samples, extra)
@@ -94,7 +99,24 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dry_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show what data each training configuration would get."""
-    _show(dry_run(Tables(spark, args.tables)["train_configs"], read_shards(spark, args.shards)).orderBy("config_id"))
+    configs = Tables(spark, args.tables)["train_configs"]
+    _show(dry_run(configs, read_shards(spark, args.shards), args.seed).orderBy("config_id"))
+
+
+def _configured(spark: SparkSession, args: argparse.Namespace) -> ConfiguredData:
+    configs = Tables(spark, args.tables)["train_configs"]
+    return ConfiguredData.load(configs, read_shards(spark, args.shards), args.config_id, args.seed)
+
+
+def _config_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write both stages' files for each training configuration, under its own settings."""
+    export_configured_feeds(_configured(spark, args), args.out)
+
+
+def _config_evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Measure the logged runs on the test split of each training configuration."""
+    measured = evaluate_configured(Tables(spark, args.tables), _configured(spark, args), args.out, args.run_id)
+    _show(measured.orderBy("config_id", "run_id"))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,10 +153,13 @@ def _parser() -> argparse.ArgumentParser:
     }
     filtering = argparse.ArgumentParser(add_help=False)
     filtering.add_argument("--threshold", type=float, default=0.0, help="keep pairs with a greater score_delta")
-    loading = argparse.ArgumentParser(add_help=False, parents=[filtering])
+    seeded = argparse.ArgumentParser(add_help=False)
+    seeded.add_argument("--seed", type=int, default=DEFAULT_SPLIT.seed, help="seed of the split")
+    configured = argparse.ArgumentParser(add_help=False, parents=[seeded])
+    configured.add_argument("--config-id", type=int, help="take only this training configuration")
+    loading = argparse.ArgumentParser(add_help=False, parents=[filtering, seeded])
     loading.add_argument("--source", help="take only the shards whose names start with this")
     loading.add_argument("--test-share", type=float, default=DEFAULT_SPLIT.test_share, help="share of pairs held out")
-    loading.add_argument("--seed", type=int, default=DEFAULT_SPLIT.seed, help="seed of the split")
     loading.add_argument("--strict", action="store_true", help="stop at an unreadable row")
     judging = argparse.ArgumentParser(add_help=False, parents=[loading])
     judging.add_argument("--max-eval", type=int, help="use only this many test pairs (default: all)")
@@ -152,7 +177,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_build, loading, "shards", "out")
     command(_inspect, loading, "shards").add_argument("--samples", type=int, default=2, help="pairs shown per split")
-    command(_dry_run, None, "shards", "tables")
+    command(_dry_run, seeded, "shards", "tables")
+    command(_config_feeds, configured, "shards", "tables", "out")
+    command(_config_evaluate, configured, "shards", "tables", "out").add_argument("--run-id", type=int)
     command(_feeds, loading, "shards", "out").add_argument("--stage", choices=STAGES, default="both")
     command(_export, loading, "shards", "out").add_argument("--max-rows", type=int, default=DEFAULT_SHARD_ROWS)
     command(_load, filtering, "shards", "out")
@@ -167,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
 
     evaluating = command(_evaluate, judging, "shards", "tables", "out")
     evaluating.add_argument("--run-id", type=int, help="evaluate only this run")
+    evaluating.add_argument("--config-id", type=int, help="take source, threshold and test share from this training")
     evaluating.add_argument("--report-path", help="where under <out>/reports that run's report goes")
     evaluating.add_argument("--num-samples", type=int, default=reporting.SHOWN_SAMPLES, help="samples per report")
     evaluating.add_argument("--extra-metrics", action="store_true", help="add diversity, MAUVE, overlap and tone")

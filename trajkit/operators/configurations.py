@@ -3,19 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trajkit.functions.keys import DEFAULT_SEED
+from trajkit.functions.keys import DEFAULT_SEED, shuffle_key
 from trajkit.functions.numeric import exceeds, or_zero
 from trajkit.functions.text import or_empty
 from trajkit.functions.turns import PREVIEW_CHARS
 from trajkit.operators.ranking import bucket_census, with_shuffle_bucket, with_shuffle_rank
-from trajkit.operators.skew import lookup
-from trajkit.operators.split import DEFAULT_SPLIT, split_by_rank
+from trajkit.operators.skew import join_settings
+from trajkit.operators.split import DEFAULT_SPLIT, TEST, TRAIN
 from trajkit.operators.validation import check_rows
 from trajkit.sources.schemas import TURN_LISTS
 from trajkit.sources.scratch import materialize
 
 
-def _offered(configs: DataFrame, rows: DataFrame) -> DataFrame:
+def _offered(configs: DataFrame, rows: DataFrame, *extra: Column) -> DataFrame:
     """Each row beside the settings of every configuration that names its folder, defaults filled in."""
     settings = configs.select(
         "config_id",
@@ -23,8 +23,9 @@ def _offered(configs: DataFrame, rows: DataFrame) -> DataFrame:
         or_empty("source_filter").alias("prefix"),
         or_zero("score_delta_threshold").alias("threshold"),
         F.coalesce("test_split", F.lit(DEFAULT_SPLIT.test_share)).alias("test_share"),
+        *extra,
     )
-    return lookup(materialize(rows), settings, ["folder"], ["pair_id"])
+    return join_settings(rows, settings, "folder", "pair_id")
 
 
 def _in_source() -> Column:
@@ -39,17 +40,15 @@ def _test_size(kept: Column) -> Column:
     return F.least(F.greatest(F.ceil(kept * F.col("test_share")), F.lit(0)), kept)
 
 
-def configured_pairs(configs: DataFrame, valid: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The valid pairs that each configuration keeps, with its ``config_id``, ``split`` and ``split_rank``."""
-    kept = _offered(configs, valid).where(_passes())
-    census = bucket_census(kept, "config_id", seed)
-    sizes = census.groupBy("config_id").agg(F.sum("_inside").alias("kept"))
-    return (
-        with_shuffle_rank(kept, census, "config_id", seed, "rank")
-        .join(materialize(sizes), "config_id")
-        .withColumns(split_by_rank(F.col("rank"), _test_size(F.col("kept"))))
-        .select("config_id", *valid.columns, "split", "split_rank")
-    )
+def configured_pairs(configs: DataFrame, outcomes: DataFrame, valid: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The valid pairs that each configuration keeps, with its ``config_id`` and ``split``.
+
+    The ``outcomes`` of its dry run tell where each train split begins, so the pairs need not be put in order.
+    """
+    starts = configs.join(outcomes.select("config_id", "first_train_pair"), "config_id")
+    kept = _offered(starts, valid, shuffle_key("first_train_pair", seed).alias("train_start")).where(_passes())
+    split = F.when(shuffle_key("pair_id", seed) >= F.col("train_start"), TRAIN).otherwise(TEST)
+    return kept.select("config_id", *valid.columns, split.alias("split"))
 
 
 def _digests(rows: DataFrame) -> DataFrame:
@@ -92,7 +91,7 @@ def dry_run(configs: DataFrame, rows: DataFrame, seed: int = DEFAULT_SEED) -> Da
     ``status`` is 'no_files' (its folder is empty), 'no_rows' (no valid row matches its source filter),
     'all_filtered' (no pair beats its threshold) or 'ok'. Missing settings take the loader's defaults.
     """
-    offered, valid = _offered(configs, _digests(rows)), F.col("valid")
+    offered, valid = _offered(configs, materialize(_digests(rows))), F.col("valid")
     is_kept = valid & _passes()
     sizes = (
         offered.groupBy("config_id", "test_share")

@@ -26,15 +26,21 @@ class Feed:
     lists: tuple[str, ...]
     file_format: str
 
-    def write(self, split_pairs: DataFrame, folder: str) -> None:
-        """Write one record per pair, in place of an earlier feed. Null roles and contents are spelled out."""
-        records = self.shape(split_pairs).select("pair_id", "split", *self.lists)
+    @property
+    def schema(self) -> str:
+        return ", ".join(["pair_id bigint", *(f"{name} {TURNS}" for name in self.lists), "split string"])
+
+    def write(self, split_pairs: DataFrame, folder: str, *apart: str) -> None:
+        """Write one record per pair, in place of an earlier feed. Null roles and contents are spelled out.
+
+        Columns named as ``apart`` become folders above those of the splits.
+        """
+        records = self.shape(split_pairs).select("pair_id", *self.lists, *apart, "split")
         target = Files(records.sparkSession).vacate(folder)
-        records.write.option("ignoreNullFields", False).save(target, self.file_format, partitionBy="split")
+        records.write.option("ignoreNullFields", False).save(target, self.file_format, partitionBy=[*apart, "split"])
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        schema = ", ".join(["pair_id bigint", *(f"{name} {TURNS}" for name in self.lists), "split string"])
-        return spark.read.option("mode", "FAILFAST").load(folder, self.file_format, schema)
+        return spark.read.option("mode", "FAILFAST").load(folder, self.file_format, self.schema)
 
 
 SFT_FEED = Feed(with_sft_messages, ("messages",), "json")

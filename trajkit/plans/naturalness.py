@@ -1,10 +1,17 @@
-"""The stages of MAUVE in order: project, cluster, compare."""
+"""The stages of MAUVE in order: encode, project, cluster, compare."""
 
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from trajkit.models.kmeans import cluster_pools
 from trajkit.models.pca import fit_projections
 from trajkit.operators.mauve import DIMENSIONS, cluster_histograms, usable_vectors, with_mauve
+from trajkit.operators.relational import spread_over_tasks
 from trajkit.sources.scratch import materialize
 
 
@@ -17,3 +24,27 @@ def quantise_features(features: DataFrame, out_dir: str, dimensions: int = DIMEN
 def measure_mauve(features: DataFrame, out_dir: str, dimensions: int = DIMENSIONS) -> DataFrame:
     """Per run, both sides' counts per cluster and their ``mauve``: 1 if they cannot be told apart."""
     return with_mauve(cluster_histograms(quantise_features(features, out_dir, dimensions))).drop("points")
+
+
+def mauve_of_texts(
+    texts: DataFrame,
+    human: DataFrame,
+    load_encoder: Callable[[], Callable[[np.ndarray], np.ndarray]],
+    out_dir: str,
+    batch_size: int = 256,
+) -> DataFrame:
+    """The same from each run's ``texts`` and the ``human`` ones, with the ``width`` of the vectors.
+
+    ``load_encoder`` runs once per Python worker and returns a function from an array of at most ``batch_size``
+    replies to a matrix with a row for each, of any width.
+    """
+    replies = texts.select("run_id", "pair_id", "gen_id", "reply").unionByName(human.select("pair_id", "reply"), True)
+    encode = predict_batch_udf(load_encoder, return_type=ArrayType(DoubleType()), batch_size=batch_size)
+    features = materialize(
+        spread_over_tasks(replies, "pair_id", "gen_id")
+        .select("run_id", encode("reply").alias("features"))
+        .withColumn("feature_id", F.monotonically_increasing_id())
+    )
+    width = features.select(F.max(F.size("features"))).first()[0] or 1
+    scores = measure_mauve(features, out_dir, width)
+    return scores.select("run_id", F.lit(width).alias("width"), *scores.drop("run_id").columns)

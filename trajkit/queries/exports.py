@@ -7,12 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajkit.functions.turns import content_chars
+from trajkit.models.ready_made import BASE_MODEL, Network
 from trajkit.operators.conversations import pair_turn_rows, turn_rows, with_sft_messages
+from trajkit.operators.relational import one_row_each
 from trajkit.operators.split import with_split
 from trajkit.operators.validation import kept_pairs
+from trajkit.plans.configured import export_configured_feeds, read_configured_feed
 from trajkit.plans.feeds import FEEDS, PREFERENCE_FEED, SFT_FEED, Feed, prepare_feeds
+from trajkit.plans.tokenized import read_tokenized_feed, write_tokenized_feed
 from trajkit.queries import inputs
-from trajkit.sources.schemas import TURN_LISTS
+from trajkit.sources.files import Files
+from trajkit.sources.schemas import SIDES, TURN_LISTS
 from trajkit.sources.scratch import scratch_folder
 from trajkit.sources.shards import list_shards, read_shard_files, write_shards
 
@@ -62,6 +67,32 @@ def two_stage_feed_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def configured_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both feeds of every training configuration under its own settings; the size of each record read back."""
+    out_dir = scratch_folder(spark, "configured-feeds")
+    export_configured_feeds(inputs.configured_data(spark, data_dir), out_dir)
+    sized = (
+        read_configured_feed(spark, out_dir, stage)
+        .withColumns(_sizes(feed.lists))
+        .select("config_id", "stage", "pair_id", "split", "turns", "chars")
+        for stage, feed in FEEDS.items()
+    )
+    return reduce(DataFrame.unionByName, sized)
+
+
+def tokenized_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the preference feed as the base model's tokens; a row per side read back, and none without that model."""
+    model = Network.find(inputs.table(spark, data_dir, "networks"), "chat", BASE_MODEL)
+    folder = scratch_folder(spark, "tokenized-feed")
+    if model is None:
+        Files(spark).make_folder(folder)
+    else:
+        write_tokenized_feed(with_split(inputs.pairs(spark, data_dir)), folder, model.tokenize_turns)
+    sides = one_row_each(side=SIDES, sequence=[F.col(side) for side in SIDES])
+    records = read_tokenized_feed(spark, folder).select("pair_id", "split", sides)
+    return records.select("pair_id", "side", "split", "sequence.*")
+
+
 def shard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the kept pairs as new crawler shards; one row per pair that the loader finds in them."""
     folder = write_shards(inputs.pairs(spark, data_dir), scratch_folder(spark, "export"))

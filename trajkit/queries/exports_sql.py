@@ -1,6 +1,6 @@
 """The results of ``exports`` in DuckDB SQL."""
 
-from trajkit.queries.inputs_sql import KEPT, branch, chars, starts_with, turn_rows
+from trajkit.queries.inputs_sql import CONFIGURED, KEPT, branch, chars, starts_with, turn_rows
 
 _SIDES = ", ".join(f"if({starts_with(side, 'prompt')}, {branch(side)}, {side})" for side in ("chosen", "rejected"))
 
@@ -29,6 +29,13 @@ FROM (
     UNION ALL SELECT 'dpo', pair_id, split, turns FROM dpo)
 GROUP BY stage, split"""
 
+CONFIGURED_FEED_EXPORT = f"""WITH {CONFIGURED}
+SELECT config_id, stage, pair_id, split, len(written) AS turns, {chars("written")} AS chars
+FROM (
+    SELECT *, unnest(['sft', 'dpo']) AS stage,
+        unnest([list_concat(prompt, chosen), list_concat(prompt, {_SIDES})]) AS written
+    FROM configured)"""
+
 EXPORTED_PAIR_SIZES = f"""WITH {KEPT}
 SELECT pair_id, source, score_delta, len(everything) AS turns, {chars("everything")} AS chars
 FROM (SELECT *, list_concat(prompt, chosen, rejected) AS everything FROM kept)"""

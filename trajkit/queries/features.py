@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajkit.models.pca import fit_projections
+from trajkit.models.ready_made import TEXT_ENCODER, Network
+from trajkit.operators.conversations import human_replies
 from trajkit.operators.mauve import sign_histograms, usable_vectors, with_mauve
-from trajkit.plans.naturalness import measure_mauve, quantise_features
+from trajkit.operators.split import TEST, in_split
+from trajkit.plans.naturalness import mauve_of_texts, measure_mauve, quantise_features
 from trajkit.queries import inputs
 from trajkit.sources.scratch import scratch_folder
+from trajkit.sources.tables import small_table
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +36,16 @@ def mauve_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_mauve(_features(spark, data_dir), scratch_folder(spark, "mauve"))
 
 
+def mauve_from_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's MAUVE score from its generations and the held-out human replies; no rows without the encoder."""
+    encoder = Network.find(inputs.table(spark, data_dir, "networks"), "features", TEXT_ENCODER)
+    if encoder is None:
+        counts = "num_references long, num_generations long, human_counts array<long>, model_counts array<long>"
+        return small_table(spark, [], f"run_id long, width int, {counts}, mauve double")
+    human = in_split(human_replies(inputs.pairs(spark, data_dir)), TEST)
+    return mauve_of_texts(inputs.texts(spark, data_dir), human, lambda: encoder.encode, scratch_folder(spark, "mauve"))
+
+
 def mauve_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's divergence curve against human text on fixed cells, and the area under it."""
     curves = with_mauve(sign_histograms(usable_vectors(_features(spark, data_dir))))

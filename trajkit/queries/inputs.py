@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trajkit.operators.logs import diversity_texts
 from trajkit.operators.validation import kept_pairs
+from trajkit.plans.configured import ConfiguredData
 from trajkit.sources.tables import Tables
 
 
@@ -26,6 +27,11 @@ def pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_pairs(shard_rows(spark, data_dir))
 
 
+def configured_data(spark: SparkSession, data_dir: str) -> ConfiguredData:
+    """The pairs and splits of all training configurations."""
+    return ConfiguredData.load(table(spark, data_dir, "train_configs"), shard_rows(spark, data_dir))
+
+
 def texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diversity generations of all runs."""
     return diversity_texts(table(spark, data_dir, "generations"))

@@ -87,6 +87,15 @@ kept AS MATERIALIZED (
         chosen_at IS NOT NULL AND rejected_at IS NOT NULL AS has_replies
     FROM valid WHERE positive)"""
 
+CONFIGURED = f"""{VALID},
+configured AS MATERIALIZED (
+    SELECT config_id, valid.*,
+        if(row_number() OVER (PARTITION BY config_id ORDER BY lot)
+            <= ceil(count(*) OVER (PARTITION BY config_id) * coalesce(test_split, 0.05)), 'test', 'train') AS split
+    FROM train_configs JOIN valid USING (folder)
+    WHERE starts_with(file_name, coalesce(source_filter, ''))
+        AND {greater("score_delta", "coalesce(score_delta_threshold, 0)")})"""
+
 REPLIES = f"""{KEPT},
 replies AS MATERIALIZED (
     SELECT *, {words("reply")} AS tokens, row_number() OVER (PARTITION BY split ORDER BY lot) AS doc_rank

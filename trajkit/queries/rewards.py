@@ -10,7 +10,10 @@ from trajkit.operators.relational import one_row_each
 from trajkit.operators.runs import baseline_matches
 from trajkit.operators.scoring import side_scores
 from trajkit.operators.split import TEST, in_split, with_split
+from trajkit.parallel import run_together
+from trajkit.plans.configured import evaluate_configured
 from trajkit.plans.evaluation import METRICS, evaluate, held_out_pairs
+from trajkit.plans.extra_metrics import run_extra_metrics
 from trajkit.plans.reporting import export_reports, read_headlines
 from trajkit.plans.scoring import complete_scores, score_and_measure
 from trajkit.queries import inputs
@@ -48,6 +51,26 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_headlines(spark, out_dir)
 
 
+def full_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same reports with diversity, naturalness, memorisation and tone for the runs that ask for them."""
+    logs, pairs, out_dir = Tables(spark, data_dir), inputs.pairs(spark, data_dir), scratch_folder(spark, "evaluation")
+    evaluation, extra = run_together(
+        spark,
+        lambda: evaluate(logs, held_out_pairs(pairs)),
+        lambda: run_extra_metrics(logs, pairs, f"{out_dir}/extra_metrics"),
+    )
+    export_reports(evaluation, f"{out_dir}/reports", extra_metrics=extra)
+    headlines = read_headlines(spark, f"{out_dir}/reports", with_extra_metrics=True)
+    return headlines.drop("model_override", "profile", "checkpoint_path")
+
+
+def configured_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted run measured on the test split of every training configuration that can start."""
+    data, out_dir = inputs.configured_data(spark, data_dir), scratch_folder(spark, "configured-evaluation")
+    measured = evaluate_configured(Tables(spark, data_dir), data, out_dir)
+    return measured.select("config_id", "run_id", "test_pairs", "implicit_num_eval", *METRICS)
+
+
 def conversation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ready-made reward model's score for both sides of every kept pair."""
     return side_scores(inputs.pairs(spark, data_dir), _scorer(spark, data_dir))

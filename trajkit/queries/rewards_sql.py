@@ -1,6 +1,7 @@
 """The results of ``rewards`` in DuckDB SQL."""
 
-from trajkit.queries.inputs_sql import CANDIDATES, KEPT, SCORES, greater, share, word_scores
+from trajkit.queries.generations_sql import EXTRA_METRICS_WITHOUT_MAUVE, INFORMAL_PROBABILITY, TRAINING_OVERLAP
+from trajkit.queries.inputs_sql import CANDIDATES, CONFIGURED, KEPT, SCORES, branch, greater, share, word_scores
 
 
 def _delta_metrics(delta: str) -> str:
@@ -90,6 +91,49 @@ QUALIFY row_number() OVER (PARTITION BY report_path ORDER BY started_at DESC, ru
 
 REPORT_EXPORT = f"SELECT * EXCLUDE (run_id) FROM ({REPORTED_RUNS})"
 
+FULL_REPORTS_WITHOUT_MAUVE = f"""
+SELECT report_path, eval_mode, model_name, implicit_accuracy, first_accuracy, full_accuracy, mean_spread,
+    distinct_1, distinct_2, self_bleu, num_prompts, samples_per_prompt, ngram_size, suite.overlap_rate,
+    generated_ngrams, training_docs_used, training_unique_ngrams, suite.mean_informal_prob, rated.num_texts,
+    if(suite.run_id IS NULL, NULL, 'example-org/tone-ranker') AS classifier
+FROM ({REPORTED_RUNS}) AS reported LEFT JOIN ({EXTRA_METRICS_WITHOUT_MAUVE}) AS suite ON suite.run_id = reported.run_id
+    LEFT JOIN ({TRAINING_OVERLAP}) AS copied ON copied.run_id = suite.run_id
+    LEFT JOIN ({INFORMAL_PROBABILITY}) AS rated ON rated.run_id = suite.run_id
+    LEFT JOIN (
+        SELECT run_id, first(size ORDER BY md5('42:' || pair_id)) AS samples_per_prompt
+        FROM (
+            SELECT run_id, pair_id, count(DISTINCT gen_id) AS size
+            FROM generations WHERE kind = 'diversity' GROUP BY ALL)
+        GROUP BY run_id) AS opening ON opening.run_id = suite.run_id"""
+
+CONFIGURED_EVALUATION = f"""WITH {CONFIGURED}, {SCORES}, {CANDIDATES}, {_LIKELIHOODS}, {_RUNS},
+test AS (
+    SELECT config_id, pair_id, list_contains(list_transform({branch("chosen")}, lambda t: t.role), 'assistant')
+        AND list_contains(list_transform({branch("rejected")}, lambda t: t.role), 'assistant') AS has_replies
+    FROM configured WHERE split = 'test'),
+requests AS (
+    SELECT *, unnest((SELECT list(run_id) FROM runs WHERE status = 'ok')) AS run_id
+    FROM (SELECT config_id, count(*) FILTER (split = 'test') AS test_pairs FROM configured GROUP BY ALL)),
+own AS (
+    SELECT config_id, run_id, count(*) AS num_eval, avg(is_right::INT) AS accuracy
+    FROM likelihoods JOIN test USING (pair_id) GROUP BY ALL),
+whole AS (SELECT config_id, run_id, {_delta_metrics("full_delta")} FROM scores JOIN test USING (pair_id) GROUP BY 1, 2),
+opening AS (
+    SELECT config_id, run_id, {_delta_metrics("first_delta")} FROM scores JOIN test USING (pair_id)
+    WHERE has_replies GROUP BY 1, 2),
+spreads AS (SELECT config_id, run_id, avg(score_spread) AS spread FROM picks JOIN test USING (pair_id) GROUP BY ALL)
+SELECT config_id, run_id, test_pairs, coalesce(own.num_eval, 0) AS implicit_num_eval,
+    coalesce(own.accuracy, 0) AS implicit_accuracy,
+    if(judged, coalesce(whole.accuracy, 0), NULL) AS full_accuracy,
+    if(judged, coalesce(whole.mean_score_delta, 0), NULL) AS full_mean_delta,
+    if(judged, coalesce(whole.num_eval, 0), NULL) AS full_num_eval,
+    if(judged, coalesce(opening.accuracy, 0), NULL) AS first_accuracy,
+    if(judged, coalesce(opening.mean_score_delta, 0), NULL) AS first_mean_delta,
+    if(judged, coalesce(opening.num_eval, 0), NULL) AS first_num_eval,
+    if(best_of_n > 0, spread, NULL) AS mean_spread
+FROM requests JOIN runs USING (run_id) LEFT JOIN own USING (config_id, run_id) LEFT JOIN whole USING (config_id, run_id)
+    LEFT JOIN opening USING (config_id, run_id) LEFT JOIN spreads USING (config_id, run_id)"""
+
 CONVERSATION_SCORES = f"""WITH {KEPT},
 sides AS (SELECT pair_id, unnest(['chosen', 'rejected']) AS side, unnest([chosen, rejected]) AS turns FROM kept)
 SELECT * FROM {word_scores("sides", "pair_id, side")}"""

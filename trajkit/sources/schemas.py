@@ -41,4 +41,8 @@ TABLES = {
     "tone_predictions": "gen_id bigint, tone_label string, score double, scored_at timestamp",
     "text_features": "feature_id bigint, run_id bigint, gen_id bigint, pair_id bigint, features array<float>",
     "eval_reports": "report_id bigint, report_path string, body string, written_at timestamp",
+    "networks": (
+        "network_id bigint, model_path string, kind string, pieces array<string>, decay array<float>, "
+        "embedding array<float>, head array<float>, bias array<float>"
+    ),
 }
