@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trajkit.llm.arrays import offsets_of, pack, unpack, unpack_counts
 from trajkit.llm.seating import DISCOUNT, Restaurants
-from trajkit.llm.steps import bucket_count, settle, with_messages
+from trajkit.llm.steps import bucket_count, ids_and_texts, settle, with_messages
 from trajkit.llm.tally import Tally, in_key_order
 from trajkit.llm.words import Words, hashes_of, sliced
 from trajkit.sources.scratch import discard
@@ -133,9 +133,7 @@ def pitman_yor_scores(
     """
     if burn_in < 0 or samples < 1:
         raise ValueError("At least one sample is needed, and the burn-in cannot be negative.")
-    texts = docs.select(
-        F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(held_out, F.lit(False)).alias("held_out")
-    )
+    texts = ids_and_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocks = texts.mapInArrow(lambda batches: map(_as_block, sliced(batches, block_bytes)), _BLOCKS)
     blocks = settle(blocks.withColumn("block", F.monotonically_increasing_id()), "none")
     shards = bucket_count(blocks, blocks.select(F.sum("size")).first()[0] or 0, tokens_per_shard)

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 from trajkit.llm.words import cut_at, end_to_end
 
 MAX_CACHED_SEGMENTS = 1_000_000
+# Every call goes through the whole cache once, so calls should not be small.
+BYTES_PER_CALL = 4 * 2**20
 
 Encoder = Callable[[list[str]], list[bytes]]
 

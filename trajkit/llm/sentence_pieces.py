@@ -11,7 +11,8 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from trajkit.llm.segments import SegmentCache, id_bytes, share_tokenizer
+from trajkit.llm.segments import BYTES_PER_CALL, SegmentCache, id_bytes, share_tokenizer
+from trajkit.llm.steps import bound_arrow_batches
 from trajkit.llm.words import end_to_end, slices
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -141,6 +142,7 @@ class SentencePieces:
     """
 
     def __init__(self, spark: SparkSession, model_path: str, verify: bool = True):
+        bound_arrow_batches(spark)
         self._model, self._verify = share_tokenizer(spark, model_path), verify
 
     def encode(self, text: Column | str, marks: bool = True) -> Column:
@@ -149,7 +151,7 @@ class SentencePieces:
 
         def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = PieceCodec(model.value)
-            for texts in (batch[part] for batch in batches for part in slices(batch)):
+            for texts in (batch[part] for batch in batches for part in slices(batch, BYTES_PER_CALL)):
                 yield pa.array(codec.encode(texts.fill_null("").to_pylist(), marks, verify), pa.binary())
 
         return F.arrow_udf(encode_pieces, "binary")(text)

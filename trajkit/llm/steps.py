@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,12 +12,22 @@ from pyspark.sql.types import StructType
 from trajkit.operators.relational import shuffle_partitions
 from trajkit.sources.scratch import materialize
 
+ARROW_BATCH_BYTES = 11 * 2**20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, lower Spark's 64 MB, of which a task holds several copies off the heap."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, ARROW_BATCH_BYTES)
 
 
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """Only ``doc_id`` and ``text``, ready for Arrow. No other column can then clash with an operator's own."""
+    bound_arrow_batches(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 
 def settle(rows: DataFrame, compression: str | None = None) -> DataFrame:

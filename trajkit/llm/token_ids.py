@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from trajkit.llm.arrays import owners_of, ranges
-from trajkit.llm.segments import SegmentCache, id_bytes, share_tokenizer
+from trajkit.llm.segments import BYTES_PER_CALL, SegmentCache, id_bytes, share_tokenizer
 from trajkit.llm.steps import ids_and_texts
-from trajkit.llm.words import SLICE_BYTES, cut_at, end_to_end, sliced
+from trajkit.llm.words import cut_at, end_to_end, sliced
 
 # The bytes with which a Unicode white space character can start in UTF-8.
 _MAY_START_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -107,7 +107,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, e
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = BatchTokenizer(vocabulary.value)
         end, nothing = (pa.scalar(value, pa.large_binary()) for value in (id_bytes([end_id]), b""))
-        for batch in sliced(batches, 2 * SLICE_BYTES):
+        for batch in sliced(batches, BYTES_PER_CALL):
             ended = pc.binary_join_element_wise(tokenizer.ids(batch["text"]), end, nothing)
             yield _pieces(batch["doc_id"], ended, max_tokens)
 

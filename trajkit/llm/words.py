@@ -14,20 +14,23 @@ from trajkit.llm.arrays import offsets_of, run_bounds
 NOT_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 LETTERS_AND_DIGITS = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 
-# A task works on about this much text at a time, which takes some twenty times as much memory.
-SLICE_BYTES = 4 * 2**20
+# A task works on about this much text at a time, which takes some forty times as much memory.
+SLICE_BYTES = 2 * 2**20
 
 
 def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy()
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch between texts into even parts. A part exceeds ``max_bytes`` by one text at most."""
     offsets = offsets_of(byte_lengths(texts))
     total = offsets[-1] + 1
     bounds = run_bounds(offsets[:-1] * -(-total // max_bytes) // total).tolist()
-    return list(map(slice, bounds[:-1], bounds[1:]))
+    for part in map(slice, bounds[:-1], bounds[1:]):
+        # Arrow would keep what the last part needed, where numpy cannot use it.
+        pa.default_memory_pool().release_unused()
+        yield part
 
 
 def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
