@@ -44,15 +44,18 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert sum(links for links, _ in found.values()) >= 0.95 * sum(links for links, _ in expected.values())
 
 
-def test_crowded_buckets_copies_and_odd_rows(spark, cluster_like):
+@pytest.mark.parametrize("rows_per_chunk", [8, 48])
+def test_crowded_buckets_copies_and_odd_rows(spark, cluster_like, rows_per_chunk):
     draws = np.random.default_rng(1)
     crowd, others = draws.normal(size=16) + draws.normal(0, 0.05, (150, 16)), draws.normal(size=(60, 16))
+    # These lie too far out to join the crowd's core, yet near enough to link with all of it.
+    others[:20] = turned(unit_rows(crowd[:1]), np.array([0.97]), draws) + draws.normal(0, 0.001, (20, 16))
     vectors = dict(enumerate(draws.permutation(np.vstack([crowd, others, crowd[[0] * 40], others[:5]])).tolist(), -9))
     vectors |= {500: [1e300, 1e300] + [0.0] * 14, 501: [1e-300, 1e-300] + [0.0] * 14}
     unusable = dict(enumerate([None, [], [0.0] * 16, [0.0] * 16, [1.0, None], [float("nan")], [float("inf")]], 600))
     rows = [*(vectors | {501: [1e-300, 1e-300]} | unusable).items(), (None, vectors[0]), (3, vectors[3])]
     expected = plain_groups(vectors) | {vec_id: (0, vec_id) for vec_id in unusable}
-    assert groups_of(spark, rows, rows_per_chunk=32) == expected
+    assert groups_of(spark, rows, rows_per_chunk=rows_per_chunk) == expected
 
 
 def test_no_vectors(spark):

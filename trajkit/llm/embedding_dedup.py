@@ -3,6 +3,9 @@
 Pairs never become rows. A task compares the members of a bounded tile of one bucket and reports each member's
 number of links, with just enough of the links to connect them. A pair that meets in several tables belongs to the
 first of them, so it is counted once without being remembered.
+
+A huge group of near copies would still cost the square of its size. So the vectors within half the widest angle of
+a link around a member of a crowded bucket form a core: they all link with each other, and meet only outsiders.
 """
 
 import math
@@ -26,6 +29,8 @@ ROWS_PER_CHUNK = 512
 
 _BUCKET = ["table", "key"]
 _ROWS_PER_SLICE = 2048
+_MAX_CORES = 1024
+_NO_CORE = -1
 # In a tile of one chunk all members meet. In a tile of two, only those of different sides do.
 _ONLY_SIDE, _LEFT_SIDE, _RIGHT_SIDE = 0, -1, 1
 
@@ -51,15 +56,49 @@ def _with_codes(distinct: DataFrame, coder: BinaryCoder) -> DataFrame:
     return distinct.withColumn("code", code).select(*distinct.columns, "code.*")
 
 
+def _with_cores(coded: DataFrame, width: int, threshold: float, crowd: int) -> DataFrame:
+    """Add each vector's ``core``. The centres come from the fullest of the first table's crowded buckets."""
+    buckets = coded.groupBy(F.col("keys")[0]).agg(F.count("*").alias("size"), F.min("id").alias("id"))
+    fullest = [row.id for row in buckets.where(F.col("size") > crowd).orderBy(F.desc("size"), "id").take(_MAX_CORES)]
+    if not fullest:
+        return coded.withColumn("core", F.lit(_NO_CORE))
+    centres = unit_rows(as_matrix(coded.where(F.col("id").isin(fullest)).toArrow().sort_by("id")["vector"], width))
+    half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    def core_of(vectors: pa.Array) -> pa.Array:
+        is_near = unit_rows(as_matrix(vectors, width)) @ centres.T >= half_angle
+        return pa.array(np.where(is_near.any(axis=1), is_near.argmax(axis=1), _NO_CORE), pa.int32())
+
+    return settle(coded.withColumn("core", F.arrow_udf(core_of, "int")("vector")))
+
+
+def _links_inside_cores(coded: DataFrame) -> DataFrame:
+    members = coded.where(F.col("core") != _NO_CORE)
+    cores = members.groupBy("core").agg(F.sum("copies").alias("size"), F.min("id").alias("root"))
+    return members.join(F.broadcast(cores), "core").selectExpr("id", "size - copies AS links", "root")
+
+
+def _crowded_buckets(entries: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """Their largest core, the ``open_chunks`` of the members outside it, and the ``chunks`` with those of the core."""
+    in_core = F.when(F.col("core") != _NO_CORE, F.struct("count", "core"))
+    sizes = entries.groupBy(*_BUCKET, "core").count().groupBy(*_BUCKET).agg(F.sum("count"), F.max(in_core))
+    crowded = sizes.toDF(*_BUCKET, "size", "main").where(F.col("size") > rows_per_chunk)
+    open_chunks = F.ceil((F.col("size") - F.zeroifnull("main.count")) / rows_per_chunk)
+    chunks = open_chunks + F.ceil(F.zeroifnull("main.count") / rows_per_chunk)
+    return crowded.select(*_BUCKET, "main.core", open_chunks, chunks).toDF(*_BUCKET, "main", "open_chunks", "chunks")
+
+
 def _tiles(coded: DataFrame, rows_per_chunk: int) -> DataFrame:
-    """``table`` and ``members`` of each tile. A crowded bucket is cut into chunks, and has a tile for every two."""
-    entries = coded.select("id", "sketch", F.posexplode("keys").alias(*_BUCKET))
-    sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / rows_per_chunk).alias("chunks"))
-    entries = sized_lookup(entries, settle(sizes.where(F.col("chunks") > 1)), _BUCKET, ["id"], "left", F.lit(48))
-    chunks = F.coalesce("chunks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("id"), chunks), F.col("other")
+    """``table`` and ``members`` of each tile. A crowded bucket has one for every two chunks, unless both are core."""
+    entries = coded.select("id", "sketch", "core", F.posexplode("keys").alias(*_BUCKET))
+    crowded = settle(_crowded_buckets(entries, rows_per_chunk))
+    entries = sized_lookup(entries, crowded, _BUCKET, ["id"], "left", F.lit(64)).fillna(1, ["open_chunks", "chunks"])
+    is_core, open_chunks, chunks = F.col("core") == F.col("main"), F.col("open_chunks"), F.col("chunks")
+    lot, other = F.xxhash64("id"), F.col("other")
+    own = F.when(is_core, open_chunks + F.pmod(lot, chunks - open_chunks)).otherwise(F.pmod(lot, open_chunks))
+    met = F.nullif(F.when(is_core, open_chunks).otherwise(chunks), F.lit(0))
     side = F.when(own < other, _LEFT_SIDE).when(own > other, _RIGHT_SIDE).otherwise(_ONLY_SIDE)
-    placed = entries.withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1))).select(
+    placed = entries.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).select(
         *_BUCKET,
         F.least(own, other).alias("left"),
         F.greatest(own, other).alias("right"),
@@ -98,8 +137,8 @@ def _suspects(tiles: DataFrame, radius: int) -> DataFrame:
 
 
 def _rerank_tile(members: pa.StructArray, table: int, threshold: float) -> pa.RecordBatch:
-    ids, side, copies = (members.field(name).to_numpy() for name in ("id", "side", "copies"))
-    owned = np.triu(side[:, None] == -side, 1)
+    ids, side, core, copies = (members.field(name).to_numpy() for name in ("id", "side", "core", "copies"))
+    owned = np.triu((side[:, None] == -side) & ((core[:, None] != core) | (core == _NO_CORE)), 1)
     for earlier in as_matrix(members.field("keys")).T[:table]:
         if owned.any():
             owned &= earlier[:, None] != earlier
@@ -118,7 +157,7 @@ def _rerank(suspects: DataFrame, coded: DataFrame, threshold: float) -> DataFram
             tiles = zip(batch["members"], batch["table"].to_pylist())
             yield pa.concat_batches([_rerank_tile(members.values, table, threshold) for members, table in tiles])
 
-    member = F.struct("id", "side", "copies", F.slice("keys", 1, F.col("table")).alias("keys"), "vector")
+    member = F.struct("id", "side", "core", "copies", F.slice("keys", 1, F.col("table")).alias("keys"), "vector")
     fetched = suspects.join(coded, "id").select("table", "tile", member.alias("member"))
     tiles = spread_over_tasks(fetched, "table", "tile").groupBy("table", "tile")
     return tiles.agg(F.collect_list("member").alias("members")).mapInArrow(rerank, "id long, links long, root long")
@@ -158,7 +197,9 @@ def embedding_groups(
     if not distinct.isEmpty():
         coder = _fit(distinct, threshold, recall, sample_rows, seed)
         coded = settle(_with_codes(distinct.drop("digest"), coder))
-        found = settle(_rerank(_suspects(_tiles(coded, rows_per_chunk), coder.sketch_radius), coded, threshold))
+        coded = _with_cores(coded, len(coder.centre), threshold, crowd=4 * rows_per_chunk)
+        suspects = _suspects(_tiles(coded, rows_per_chunk), coder.sketch_radius)
+        found = settle(_rerank(suspects, coded, threshold).union(_links_inside_cores(coded)))
     components = connected_components(found.select("id", "root")).withColumnRenamed("node", "id")
     linked = found.groupBy("id").agg(F.sum("links").alias("links")).join(components, "id")
     n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
