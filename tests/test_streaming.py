@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from trajkit.functions.keys import utc_hour
+from trajkit.models import ngram_index
 from trajkit.models.ngram_index import NgramIndex
 from trajkit.operators import skew
 from trajkit.operators.accuracy import live_accuracy
@@ -83,9 +84,21 @@ def test_live_best_of_n(spark, tables, replay, out):
 @pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
 def test_live_overlap(spark, tables, replay, out, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(ngram_index, "NGRAMS_PER_PART", 2000)
     corpus = training_corpus(inputs.pairs(spark, tables.folder))
     NgramIndex.build(corpus, n=5).save(f"{out}/index")
     index = NgramIndex.load(spark, f"{out}/index")
     texts = inputs.texts(spark, tables.folder).withColumn("hour_start", utc_hour(F.col("created_at")))
     expected = with_overlap_rate(overlap_counts(texts, ngram_set(corpus, 5), ["run_id", "hour_start"], 5))
     assert_same_rows(replay(LiveOverlap(spark, out, index), "generations").read(), expected)
+
+
+def test_a_small_batch_opens_only_the_index_parts_that_it_needs(spark, out, monkeypatch):
+    monkeypatch.setattr(ngram_index, "NGRAMS_PER_PART", 16)
+    NgramIndex.build(spark.range(64).selectExpr("id AS pair_id", "id || ' words' AS reply"), n=2).save(out)
+    index = NgramIndex.load(spark, out)
+    needed = index.table.where("ngram = '7 words'").first().part
+    for file in Path(out, "table").glob("part=*/*.parquet"):
+        if file.parent.name != f"part={needed}":
+            file.write_text("deliberately not Parquet, as it must stay unopened")
+    assert index.overlap(spark.createDataFrame([(1, "7 words and more")], ["run_id", "reply"])).first() == (1, 1, 3, 1)

@@ -59,19 +59,24 @@ class NgramFilter:
         blocks, description = load_described(spark, folder, _SCHEMA)
         return cls(blocks, **description)
 
+    def _probed(self, hashes: DataFrame) -> DataFrame:
+        """Add ``maybe_known`` to rows that each have a different ``hash``, or nearly so."""
+        bits_set = sum(F.bit_get(name, place) for name, place in _bit_places().items())
+        met = hashes.withColumn("block", F.pmod("hash", self.block_count)).join(self.blocks, "block", "left")
+        return met.select(*hashes.columns, (bits_set == len(_LANES)).alias("maybe_known"))
+
+    def suspects(self, texts: DataFrame) -> DataFrame:
+        """Every different ``ngram`` of the texts that may stand in the corpus."""
+        return self._probed(_hashes(texts, self.n)["ngram", "hash"].distinct()).where("maybe_known").select("ngram")
+
     def overlap(self, texts: DataFrame) -> DataFrame:
         """Per run, its exact number of n-grams and an upper estimate of how many stand in the corpus."""
-        bits_set = sum(F.bit_get(name, place) for name, place in _bit_places().items())
         hits = (
-            _hashes(texts, self.n)
-            .groupBy("run_id", "hash")
-            .count()
-            .withColumn("block", F.pmod("hash", self.block_count))
-            .join(self.blocks, "block", "left")
+            self._probed(_hashes(texts, self.n).groupBy("run_id", "hash").count())
             .groupBy("run_id")
             .agg(
                 F.sum("count").alias("generated_ngrams"),
-                F.sum(F.when(bits_set == len(_LANES), F.col("count"))).alias("matched_estimate"),
+                F.sum(F.when(F.col("maybe_known"), F.col("count"))).alias("matched_estimate"),
             )
         )
         counts = texts.select("run_id").distinct().join(hits, "run_id", "left").fillna(0)

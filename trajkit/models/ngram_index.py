@@ -1,41 +1,62 @@
 """The n-grams of a training corpus as a saved table, so that later overlap checks need not read the shards."""
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trajkit.models.ngram_filter import NGRAMS_PER_BLOCK, NgramFilter
 from trajkit.operators.ngrams import ngram_rows, with_words
 from trajkit.operators.overlap import NGRAM_SIZE, overlap_counts
 from trajkit.operators.relational import spread_over_tasks
 from trajkit.operators.skew import fits_broadcast
-from trajkit.sources.tables import load_described, save_described
+from trajkit.sources.files import Files
+from trajkit.sources.scratch import cached
+from trajkit.sources.tables import save_table
+
+NGRAMS_PER_PART = 4_000_000
 
 
 @dataclass(frozen=True)
 class NgramIndex:
-    """``table`` has every different ``ngram`` of ``n`` words, its ``occurrences`` and how many ``docs`` have it."""
+    """``table`` has every different ``ngram``, its ``occurrences``, how many ``docs`` have it, and its ``part``.
+
+    Parts are folders of about equal size, by the n-gram's hash. The ``sieve`` tells which of them a look-up needs.
+    """
 
     table: DataFrame
-    n: int
+    sieve: NgramFilter
+
+    @staticmethod
+    def _part(sieve: NgramFilter) -> Column:
+        parts = math.ceil(sieve.block_count * NGRAMS_PER_BLOCK / NGRAMS_PER_PART)
+        return F.pmod(F.xxhash64("ngram"), F.lit(parts)).alias("part")
 
     @classmethod
     def build(cls, corpus: DataFrame, n: int = NGRAM_SIZE) -> "NgramIndex":
         # With the replies partitioned by pair, counting inside each reply needs no shuffle of n-grams.
         per_reply = ngram_rows(with_words(spread_over_tasks(corpus, "pair_id")), n).groupBy("pair_id", "ngram").count()
-        return cls(per_reply.groupBy("ngram").agg(F.sum("count").alias("occurrences"), F.count("*").alias("docs")), n)
+        counts = per_reply.groupBy("ngram").agg(F.sum("count").alias("occurrences"), F.count("*").alias("docs"))
+        sieve = NgramFilter.build(corpus, n)
+        return cls(counts.select("*", cls._part(sieve)), sieve)
 
     def save(self, folder: str) -> None:
-        save_described(self.table, folder, {"n": self.n})
+        # The sieve goes first and comes back last, so it can never belong to another run's table.
+        sieve_folder = Files(self.table.sparkSession).vacate(f"{folder}/sieve")
+        save_table(self.table.hint("rebalance", "part"), f"{folder}/table", partition_by="part")
+        self.sieve.save(sieve_folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NgramIndex":
-        table, description = load_described(spark, folder, "ngram string, occurrences bigint, docs bigint")
-        return cls(table, **description)
+        table = spark.read.schema("ngram string, occurrences long, docs long, part long").parquet(f"{folder}/table")
+        return cls(table, NgramFilter.load(spark, f"{folder}/sieve"))
 
     def overlap(self, texts: DataFrame, group: tuple[str, ...] = ("run_id",)) -> DataFrame:
-        """The ``overlap_counts`` of the texts. If they are few, a huge index is only scanned and not shuffled."""
-        tokenized, known = with_words(texts), self.table
-        if fits_broadcast(tokenized, self.n * F.octet_length("reply").cast("long") + 32 * F.size("tokens")):
-            known = known.join(F.broadcast(ngram_rows(tokenized, self.n).select("ngram")), "ngram", "semi")
-        return overlap_counts(texts, known, group, self.n)
+        """The exact ``overlap_counts`` of the texts, from only those parts that may hold one of their n-grams."""
+        with cached(self.sieve.suspects(texts)) as suspects:
+            parts = [row.part for row in suspects.select(self._part(self.sieve)).distinct().collect()]
+            known = self.table.where(F.col("part").isin(parts))
+            if fits_broadcast(suspects, F.octet_length("ngram") + 32):
+                known = known.join(F.broadcast(suspects), "ngram", "semi")
+        return overlap_counts(texts, known, group, self.sieve.n)

@@ -70,7 +70,7 @@ def train_ngram_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the table of all 8-grams in the training replies, and return it."""
     folder = scratch_folder(spark, "ngram-index")
     NgramIndex.build(_corpus(spark, data_dir)).save(folder)
-    return NgramIndex.load(spark, folder).table
+    return NgramIndex.load(spark, folder).table.drop("part")
 
 
 def training_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
