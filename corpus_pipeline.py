@@ -1,19 +1,22 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py <tables> <out>``.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder of the tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trajkit.llm.packing import pack_pieces
+from trajkit.llm.packing import pack_pieces, packed_sequences
 from trajkit.llm.queries import PACKING_TOKENIZER, read_table, severity_model
 from trajkit.llm.simhash import drop_near_duplicates
 from trajkit.llm.steps import settle
 from trajkit.llm.substrings import remove_repeated_passages
 from trajkit.llm.token_ids import token_pieces
 from trajkit.llm.toxicity import drop_toxic
-from trajkit.sources.scratch import discard
+from trajkit.sources.scratch import clear_scratch, discard
+from trajkit.sources.tables import save_table
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(*stored)
         stored = [docs]
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, tokenise and pack a corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="where the table of training sequences goes")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    try:
+        print(save_table(packed_sequences(run(spark, args.tables)), args.out).count(), "sequences")
+    finally:
+        clear_scratch()
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, corpus_sql, documents, prose, supplied, words_of
 from trajkit.llm import queries, queries_sql
-from trajkit.llm.arrays import unpack, unpack_counts
+from trajkit.llm.arrays import pack, pack_counts, unpack, unpack_counts
 from trajkit.llm.pitman_yor import pitman_yor_scores
-from trajkit.llm.seating import DISCOUNT, Restaurants, reseat
+from trajkit.llm.seating import DISCOUNT, Restaurants, Sweep, reseat
 from trajkit.llm.words import hashes_of
 
+DISH_FIELDS = ("shard", "keys", "counts", "tables", "kept")
+
 
 @functools.cache
 def seating_weight(customers, tables):
@@ -47,6 +50,42 @@ def test_reseating_draws_from_the_chinese_restaurant_posterior(customers, weight
     assert np.bincount(tables, minlength=customers + 1) / draws == pytest.approx(exact / exact.sum(), abs=0.006)
 
 
+def test_sweeps_draw_from_the_posterior_of_the_whole_hierarchy():
+    """Two words follow each other; the exact posterior comes from listing every number of tables for every dish."""
+    pair_counts, strength, vocabulary = {(1, 1): 4, (1, 2): 2, (2, 1): 2, (2, 2): 1}, 1.0, 2
+
+    def opening(tables):
+        return math.prod(strength + DISCOUNT * earlier for earlier in range(tables))
+
+    exact = Counter()
+    for tables in itertools.product(*(range(1, count + 1) for count in pair_counts.values())):
+        weight = math.prod(map(seating_weight, pair_counts.values(), tables))
+        weight *= opening(sum(tables[:2])) * opening(sum(tables[2:]))
+        guests = sum(tables[::2]), sum(tables[1::2])
+        for above in itertools.product(*(range(1, count + 1) for count in guests)):
+            in_parent = math.prod(map(seating_weight, guests, above)) * opening(sum(above))
+            in_parent /= math.gamma(strength + sum(guests)) * (vocabulary + 1) ** sum(above)
+            exact[tables[:3]] += weight * in_parent
+
+    def as_row(fields):
+        return pa.Table.from_pylist([{name: fields.get(name) for name in DISH_FIELDS}]).to_struct_array()[0]
+
+    def shard(keys, counts):
+        return as_row({"shard": 0, "keys": pack(np.array(keys, np.uint64)), "counts": pack_counts(counts)})
+
+    words, pairs = shard([1, 2], [6, 3]), shard([[1, 1, 2], [1, 2, 1]], [4, 2, 2])
+    drawn, parent_tables, rng = Counter(), 2, np.random.default_rng(0)
+    for number in range(2000):
+        appetite = rng.standard_gamma(strength / DISCOUNT + parent_tables) / (vocabulary + 1)
+        sweep = Sweep(seed=0, shards=1, number=number, strength=strength, appetite_per_word=appetite)
+        (parent,) = sweep.reseat_words(words, pa.Table.from_pylist(list(sweep.report_tables(pairs))))
+        sweep = replace(sweep, total_mass=parent["mass"] + rng.wald(appetite / 2, appetite**2 / 2))
+        (seated,) = sweep.reseat_pairs(pairs, pa.table({"shard": [0], "answers": [parent["replies"][0][1]]}))
+        words, pairs, parent_tables = as_row(parent), as_row(seated), parent["parent_tables"]
+        drawn[tuple(unpack_counts(pairs["tables"]))] += 1
+    assert max(abs(drawn[tables] / drawn.total() - weight / exact.total()) for tables, weight in exact.items()) < 0.025
+
+
 def test_query_has_the_base_scores_of_sql_and_beats_them_on_held_out_text(spark, sample_dir):
     scores = queries.language_model_scores(spark, sample_dir).toArrow()
     docs = supplied(sample_dir, "documents")
