@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trajkit.models.pretrained import reward_network
 from trajkit.models.scorers import WordScorer
 from trajkit.operators.configurations import dry_run
 from trajkit.operators.overlap import NGRAM_SIZE
@@ -90,10 +89,7 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Judge the test pairs with a reward model."""
-    if args.onnx:
-        scorer = reward_network(args.model, args.batch_size)
-    else:
-        scorer = WordScorer(spark.read.schema(TABLES["scorer_weights"]).parquet(args.model))
+    scorer = WordScorer(spark.read.schema(TABLES["scorer_weights"]).parquet(args.model))
     _show(score_and_measure(held_out_pairs(_pairs(spark, args), _rule(args), args.max_eval), scorer, args.out))
 
 
@@ -147,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     folders = {
         "shards": "folder of Parquet shards; may hold wildcards, or name one table of landed rows",
         "tables": "folder of the settings and log tables",
-        "model": "Parquet table of word and weight; with --onnx, folder of model.onnx and tokenizer.json",
+        "model": "Parquet table of word and weight",
         "reports": "folder with JSON reports at any depth",
         "out": "output folder",
     }
@@ -183,15 +179,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_feeds, loading, "shards", "out").add_argument("--stage", choices=STAGES, default="both")
     command(_export, loading, "shards", "out").add_argument("--max-rows", type=int, default=DEFAULT_SHARD_ROWS)
     command(_load, filtering, "shards", "out")
+    command(_score, judging, "shards", "model", "out")
 
     watching = command(_watch, filtering, "shards", "out")
     watching.add_argument("--every", help="keep running, as in '5 minutes'")
     watching.add_argument("--vote-type", default="double", help="how the shards store score_delta, such as bigint")
 
-    scoring = command(_score, judging, "shards", "model", "out")
-    scoring.add_argument("--onnx", action="store_true", help="the model is a pretrained sequence classifier")
-    scoring.add_argument("--batch-size", type=int, default=8, help="conversations per call of that classifier")
-
     evaluating = command(_evaluate, judging, "shards", "tables", "out")
     evaluating.add_argument("--run-id", type=int, help="evaluate only this run")
     evaluating.add_argument("--config-id", type=int, help="take source, threshold and test share from this training")

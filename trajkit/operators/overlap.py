@@ -13,7 +13,7 @@ from trajkit.functions.numeric import or_zero, ratio
 from trajkit.operators.diversity import distinct_ratios
 from trajkit.operators.ngrams import ngram_rows, with_words
 from trajkit.operators.relational import one_row_each
-from trajkit.operators.skew import lookup
+from trajkit.operators.skew import SAMPLED_SHARE, lookup
 from trajkit.operators.split import TEST, TRAIN, in_split
 
 NGRAM_SIZE = 8
@@ -102,9 +102,9 @@ def overlap_by_size(
 
 def copied_spans(texts: DataFrame, index: DataFrame, n: int = NGRAM_SIZE) -> DataFrame:
     """The maximal passages of each generation in which every n-gram is in the index."""
-    tokenized = with_words(texts)
-    positions = ngram_rows(tokenized, n).select("gen_id", "start", "ngram")
-    hits = lookup(positions, _never_broadcast(index.select("ngram")), ["ngram"], ["gen_id", "start"], "semi")
+    positions = ngram_rows(with_words(texts), n).select("gen_id", "start", "ngram")
+    sample = ngram_rows(with_words(texts.sample(SAMPLED_SHARE, seed=0)), n)
+    hits = lookup(positions, _never_broadcast(index.select("ngram")), ["ngram"], ["gen_id", "start"], "semi", sample)
     # Consecutive positions keep the same distance from their rank among a text's hits.
     streak = F.col("start") - F.row_number().over(Window.partitionBy("gen_id").orderBy("start"))
     spans = (

@@ -10,8 +10,8 @@ from trajkit.operators.relational import shuffle_partitions
 
 HOT_KEY_ROWS = 2000
 MAX_BROADCAST_BYTES = 64 * 2**20
+SAMPLED_SHARE = 0.01
 
-_SAMPLED_SHARE = 0.01
 # Any key beyond this many of the largest holds too small a share of the rows to hold a stage up.
 _MAX_HOT_KEYS = 256
 
@@ -21,27 +21,29 @@ def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
     return (rows.select(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
-def _salts_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _salts_per_hot_key(sample: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Estimate from a sample over how many tasks the rows of each hot key's hash should be spread."""
-    sizes = (
-        rows.sample(_SAMPLED_SHARE, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key"))
-        .agg((F.count("*") / _SAMPLED_SHARE).alias("size"))
-    )
+    sizes = sample.groupBy(F.xxhash64(*keys).alias("key")).agg((F.count("*") / SAMPLED_SHARE).alias("size"))
     hottest = sizes.where(F.col("size") > HOT_KEY_ROWS).orderBy(F.desc("size")).take(_MAX_HOT_KEYS)
-    most = 2 * shuffle_partitions(rows)
+    most = 2 * shuffle_partitions(sample)
     return {key: min(math.ceil(2 * size / HOT_KEY_ROWS), most) for key, size in hottest}
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key (inner, left, semi or anti), salting the hot keys.
 
     A hot key's rows are spread by the hash of ``spread_by``, and its table rows are repeated for each salt.
-    The sample only decides which keys are salted; the result is that of the plain join.
+    The sample only decides which keys are salted; the result is that of the plain join. Where the rows are costly
+    to make, pass as ``sample`` those that come from ``SAMPLED_SHARE`` of their input.
     """
-    salts = _salts_per_hot_key(rows, keys)
+    salts = _salts_per_hot_key(rows.sample(SAMPLED_SHARE, seed=0) if sample is None else sample, keys)
     if not salts:
         return rows.join(table, list(keys), how)
     hot, counts = (F.from_json(F.lit(str(list(part))), "array<bigint>") for part in (salts, salts.values()))

@@ -1,5 +1,6 @@
 """Intermediate results that outlive the loss of an executor."""
 
+import atexit
 import functools
 import tempfile
 import threading
@@ -48,6 +49,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folder(spark)[1]}/{purpose}-{uuid.uuid4().hex}"
 
 
+@atexit.register
 def clear_scratch() -> None:
     """Remove the scratch folders that this process made. DataFrames that still read from them stop working."""
     with _lock:
