@@ -136,7 +136,9 @@ def pitman_yor_scores(
     texts = ids_and_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocks = texts.mapInArrow(lambda batches: map(_as_block, sliced(batches, block_bytes)), _BLOCKS)
     blocks = settle(blocks.withColumn("block", F.monotonically_increasing_id()), "none")
-    shards = bucket_count(blocks, blocks.select(F.sum("size")).first()[0] or 0, tokens_per_shard)
+    tokens = blocks.select(F.sum("size")).first()[0] or 0
+    # Every shard writes to every other, so there must not be many more than the tokens call for.
+    shards = min(bucket_count(blocks, tokens, tokens_per_shard), 1 + 8 * tokens // tokens_per_shard)
     pairs = Tally.of(blocks, shards, lambda row: _Block(row).counted_pairs())
     words = Tally.of(blocks, shards, lambda row: _Block(row).counted_words())
 
