@@ -23,12 +23,15 @@ from trajkit.llm.steps import settle
 from trajkit.llm.vectors import as_lists, as_matrix, is_finite
 from trajkit.operators.relational import spread_over_tasks
 from trajkit.operators.skew import sized_lookup
+from trajkit.sources.tables import small_table
 
 SAMPLE_ROWS = 20_000
 ROWS_PER_CHUNK = 512
 
 _BUCKET = ["table", "key"]
+_FOUND = "id long, links long, root long"
 _ROWS_PER_SLICE = 2048
+# Crowds beyond this many are too small a share of the rows to hold a stage up, and are compared in tiles.
 _MAX_CORES = 1024
 _NO_CORE = -1
 # In a tile of one chunk all members meet. In a tile of two, only those of different sides do.
@@ -73,6 +76,7 @@ def _with_cores(coded: DataFrame, width: int, threshold: float, crowd: int) -> D
 
 
 def _links_inside_cores(coded: DataFrame) -> DataFrame:
+    """Each member's links with the rest of its core. There are at most ``_MAX_CORES`` to broadcast."""
     members = coded.where(F.col("core") != _NO_CORE)
     cores = members.groupBy("core").agg(F.sum("copies").alias("size"), F.min("id").alias("root"))
     return members.join(F.broadcast(cores), "core").selectExpr("id", "size - copies AS links", "root")
@@ -160,7 +164,7 @@ def _rerank(suspects: DataFrame, coded: DataFrame, threshold: float) -> DataFram
     member = F.struct("id", "side", "core", "copies", F.slice("keys", 1, F.col("table")).alias("keys"), "vector")
     fetched = suspects.join(coded, "id").select("table", "tile", member.alias("member"))
     tiles = spread_over_tasks(fetched, "table", "tile").groupBy("table", "tile")
-    return tiles.agg(F.collect_list("member").alias("members")).mapInArrow(rerank, "id long, links long, root long")
+    return tiles.agg(F.collect_list("member").alias("members")).mapInArrow(rerank, _FOUND)
 
 
 def embedding_groups(
@@ -176,7 +180,7 @@ def embedding_groups(
     Two values of ``embedding`` link if they are retrieved and their cosine, in double precision, reaches
     ``threshold``. The codes are learnt from at most ``sample_rows`` vectors, but all are indexed and no bucket is
     cut short. There are enough tables to find the share ``recall`` of the pairs at the very threshold. Equal vectors
-    always link, and are indexed once. A task holds about twice ``rows_per_chunk`` vectors at a time.
+    always link, and are indexed once. A task compares about twice ``rows_per_chunk`` vectors at a time.
 
     A vector links with nothing if it is null, empty or zero, or has a null or non-finite component. Shorter vectors
     count as filled up with zeros. Rows without an id are left out, and repeated rows count once. Other columns are
@@ -193,7 +197,7 @@ def embedding_groups(
     once = F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     distinct = settle(vectors.dropna(subset="digest").groupBy("digest").agg(*once))
 
-    found = distinct.select("id", F.col("copies").alias("links"), F.col("id").alias("root"))
+    found = small_table(rows.sparkSession, [], _FOUND)
     if not distinct.isEmpty():
         coder = _fit(distinct, threshold, recall, sample_rows, seed)
         coded = settle(_with_codes(distinct.drop("digest"), coder))

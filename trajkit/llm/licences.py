@@ -65,6 +65,11 @@ def _chained(matches: list[_Chain], max_gap: int) -> list[_Chain]:
     return chains
 
 
+def _neighbour_codes(tokens: np.ndarray) -> pa.Array:
+    """One number for each token together with the one before it."""
+    return pa.array((np.roll(tokens, 1).astype(np.int64) << 32) | tokens)
+
+
 class LicenceScanner:
     """One automaton over the words of all templates and phrases, through which a task streams its documents."""
 
@@ -78,16 +83,18 @@ class LicenceScanner:
         self._sizes = words.counts.tolist()
         self._shortest = max(1, min([rules.min_match, *self._sizes]))
         self._automaton = SuffixAutomaton(sequences)
+        self._neighbours = _neighbour_codes(tokens)
 
     def _runs(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
         """Text, start and tokens of each run of known words that is long enough to hold a match.
 
-        Any other word sends the automaton back to its root, so nothing between the runs needs to be streamed.
+        No match reaches across an unknown word or two words that are nowhere neighbours, so little is streamed.
         """
         tokens = pc.index_in(words.strings, self._vocabulary).fill_null(-1).to_numpy()
         known = np.flatnonzero(tokens >= 0)
         text = np.searchsorted(words.bounds, known, side="right") - 1
-        bounds = run_bounds(text, known - np.arange(len(known)))
+        strangers = ~pc.is_in(_neighbour_codes(tokens[known]), self._neighbours).to_numpy(zero_copy_only=False)
+        bounds = run_bounds(text, known - np.arange(len(known)), np.cumsum(strangers))
         for run in np.flatnonzero(np.diff(bounds) >= self._shortest):
             first, last, owner = known[bounds[run]], known[bounds[run + 1] - 1], text[bounds[run]]
             yield int(owner), int(first - words.bounds[owner]), tokens[first : last + 1].tolist()
