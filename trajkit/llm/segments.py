@@ -6,15 +6,18 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from trajkit.llm.words import cut_at, end_to_end
+from trajkit.llm.words import cut_at, end_to_end, release_memory
 
 MAX_CACHED_SEGMENTS = 1_000_000
 # Every call goes through the whole cache once, so calls should not be small.
 BYTES_PER_CALL = 4 * 2**20
 
+_PER_LOT = 16_384
+
 Encoder = Callable[[list[str]], list[bytes]]
 
 
@@ -36,17 +39,28 @@ class SegmentCache:
         self._capacity = capacity
         self._segments = self._ids = pa.array([], pa.large_binary())
 
-    def ids(self, data: bytes, offsets: np.ndarray, cuts: np.ndarray, encode: Encoder) -> pa.LargeBinaryArray:
-        """The ids of the texts between these offsets. ``cuts`` flags the bytes before which a token always ends."""
+    def _places(self, distinct: pa.LargeBinaryArray, encode: Encoder) -> np.ndarray:
+        """Where these segments stand in the cache, once the new ones among them are encoded and added."""
         if len(self._segments) > self._capacity:
             self._segments = self._ids = pa.array([], pa.large_binary())
+        # Looking the cache up in the batch, and not the other way round, keeps the hash table small.
+        wanted = pc.index_in(self._segments, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = distinct.filter(places < 0).cast(pa.large_string())
+        places[places < 0] = len(self._segments) + np.arange(len(new))
+        lots = (new.slice(start, _PER_LOT).to_numpy(zero_copy_only=False) for start in range(0, len(new), _PER_LOT))
+        self._ids = pa.concat_arrays([self._ids, *(pa.array(encode(lot.tolist()), pa.large_binary()) for lot in lots)])
+        self._segments = pa.concat_arrays([self._segments, new.cast(pa.large_binary())])
+        return places
+
+    def ids(self, data: bytes, offsets: np.ndarray, cuts: np.ndarray, encode: Encoder) -> pa.LargeBinaryArray:
+        """The ids of the texts between these offsets. ``cuts`` flags the bytes before which a token always ends."""
         cuts = np.append(cuts, True)
         cuts[offsets] = True
-        starts, known = np.flatnonzero(cuts), len(self._segments)
-        # A dictionary lists values as they first appear, so the known segments keep their places.
-        numbered = pa.concat_arrays([self._segments, cut_at(data, starts)]).dictionary_encode()
-        self._segments = numbered.dictionary
-        new = self._segments[known:].cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        self._ids = pa.concat_arrays([self._ids, pa.array(encode(new.tolist()), pa.large_binary())])
-        ids, id_offsets = end_to_end(self._ids.take(numbered.indices[known:]))
+        starts = np.flatnonzero(cuts)
+        numbered = cut_at(data, starts).dictionary_encode()
+        places = self._places(numbered.dictionary, encode)[numbered.indices.to_numpy()]
+        release_memory()
+        ids, id_offsets = end_to_end(self._ids.take(places))
         return cut_at(ids, id_offsets[np.searchsorted(starts, offsets)])

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from trajkit.llm.arrays import groups, owners_of, pack, ranges, run_bounds, scramble, smallest_per_group, unpack
 from trajkit.llm.steps import bucket_count, deal, ids_and_texts, settle
-from trajkit.llm.words import Words, hashes_of, sliced, slices
+from trajkit.llm.words import Words, hashes_of, release_memory, sliced, slices
 from trajkit.operators.skew import fits_broadcast
 
-TEXT_BYTES_PER_BUCKET = 16 * 2**20
+TEXT_BYTES_PER_BUCKET = 10 * 2**20
 
 _GRAM_WORDS = 8
 _FILTER_BITS = 2**26
@@ -133,6 +133,7 @@ def _spans(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Reco
 
 def _judge_bucket(parcels: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The repeated spans of one bucket. Equal strings are kept once as they arrive."""
+    release_memory()
     numbers, kinds, runs = {b"": 0}, [], []
     for batch in parcels:
         for packed_runs, packed_strings in zip(batch["runs"], batch["strings"]):

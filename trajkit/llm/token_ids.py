@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from trajkit.llm.arrays import owners_of, ranges
 from trajkit.llm.segments import BYTES_PER_CALL, SegmentCache, id_bytes, share_tokenizer
 from trajkit.llm.steps import ids_and_texts
-from trajkit.llm.words import cut_at, end_to_end, sliced
+from trajkit.llm.words import cut_at, end_to_end, release_memory, sliced
 
 # The bytes with which a Unicode white space character can start in UTF-8.
 _MAY_START_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -54,11 +54,12 @@ class BatchTokenizer:
     """Gives the library's ids, without special tokens. Where that is safe, it is asked once per distinct word."""
 
     def __init__(self, tokenizer_json: bytes):
+        self._by_word = _has_byte_level_words(json.loads(tokenizer_json))
+        release_memory()
         self._tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._by_word = _has_byte_level_words(json.loads(tokenizer_json))
         self._cache = SegmentCache()
 
     def _encode(self, text: str) -> bytes:

@@ -22,14 +22,19 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy()
 
 
+def release_memory() -> None:
+    """Arrow and numpy have an allocator each. Neither can use what the other has freed but keeps."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch between texts into even parts. A part exceeds ``max_bytes`` by one text at most."""
     offsets = offsets_of(byte_lengths(texts))
     total = offsets[-1] + 1
     bounds = run_bounds(offsets[:-1] * -(-total // max_bytes) // total).tolist()
     for part in map(slice, bounds[:-1], bounds[1:]):
-        # Arrow would keep what the last part needed, where numpy cannot use it.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         yield part
 
 
