@@ -64,5 +64,10 @@ def test_copies_and_a_stock_line_do_not_pile_up_in_one_bucket(spark, monkeypatch
     assert len(loads) == 32 and max(loads) < 1.5 * np.mean(loads)
 
 
+def test_a_filter_on_the_result_does_not_cut_the_texts_twice(spark, capsys):
+    remove_repeated_passages(documents(spark, [(1, "a b"), (2, "a b")]), window=2).where("text != ''").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from trajkit.llm.arrays import groups, owners_of, pack, ranges, run_bounds, scramble, smallest_per_group, unpack
 from trajkit.llm.steps import bucket_count, deal, ids_and_texts, settle
 from trajkit.llm.words import Words, hashes_of, release_memory, sliced, slices
+from trajkit.operators.relational import evaluate_once
 from trajkit.operators.skew import fits_broadcast
 
 TEXT_BYTES_PER_BUCKET = 10 * 2**20
@@ -226,7 +227,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, bucket_bytes: in
     if fits_broadcast(spans, 64 + 32 * F.size("spans")):
         spans = F.broadcast(spans)
     cut = F.arrow_udf(_cut, "text string, n_words long")(F.col("doc.text").cast("string"), "spans")
-    joined = docs.select("doc_id", F.struct("*").alias("doc")).join(spans, "doc_id", "left").withColumn("cut", cut)
+    joined = evaluate_once(docs.select("doc_id", F.struct("*").alias("doc")).join(spans, "doc_id", "left"), cut=cut)
     removed = F.coalesce("spans", F.array())
     n_removed = F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     doc = F.col("doc").withField("text", F.col("cut.text")).withField("n_words", F.col("cut.n_words"))
