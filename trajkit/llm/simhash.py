@@ -122,8 +122,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     groups = simhash_groups(docs, shingle_words, max_distance).dropna(subset="doc_id")
     is_least = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_least")
     marked = settle(groups.groupBy("doc_id").agg(is_least, F.count("*").alias("n")).where("n > 1 OR NOT is_least"))
-    marked = F.broadcast(marked) if fits_broadcast(marked, F.lit(32)) else marked
-    alone, repeated = docs.join(marked, docs["doc_id"] == marked["doc_id"], "anti"), marked.where("is_least")
-    if repeated.isEmpty():
-        return alone
-    return alone.union(docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "semi").dropDuplicates(["doc_id"]))
+    repeated = marked.where("is_least")
+    is_small = fits_broadcast(marked, F.lit(32))
+
+    def picked(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(F.broadcast(ids) if is_small else ids, docs["doc_id"] == ids["doc_id"], how)
+
+    alone = picked(marked, "anti")
+    return alone if repeated.isEmpty() else alone.union(picked(repeated, "semi").dropDuplicates(["doc_id"]))
