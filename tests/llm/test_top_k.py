@@ -1,11 +1,15 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import corpus_sql, with_clashing_columns
 from trajkit.llm import queries, queries_sql
 from trajkit.llm.mtree import MTree, build_tree
+from trajkit.llm.root_page import RootPage
 from trajkit.llm.top_k import MTreeIndex, quantised
 
 
@@ -42,6 +46,39 @@ def test_bounds_spare_most_products_on_clustered_vectors():
     assert search_one_tree(matrix, list(range(50)), 64).computed < 0.2 * 50 * 8000
 
 
+@given(st.lists(st.tuples(*[st.integers(-4, 4)] * 3), min_size=1, max_size=30), st.sampled_from([0, 1, 10**8]))
+@settings(deadline=None, database=None, max_examples=200)
+def test_the_root_page_never_rules_out_a_vector_that_just_reaches_the_floor(vectors, scale):
+    matrix = np.array(vectors) * scale
+    root = RootPage.fit(matrix[::2], np.linalg.norm(matrix, axis=1).max(), regions=8)
+    places = root.places(pa.array(matrix.tolist())).to_pylist()
+    root = root.covering(dict(sorted((place["region"], place["distance"]) for place in places)))
+    for query in [*matrix[:3], np.array([0, 0, 0]), np.array([1, -2, 0])]:
+        reached = root.within_reach(pa.array([query.tolist()] * len(matrix)), pa.array(matrix @ query)).to_pylist()
+        assert all(place["region"] in regions for place, regions in zip(places, reached))
+
+
+def test_queries_skip_far_regions_and_a_crowd_of_copies_gets_several_trees(spark, monkeypatch):
+    draws = np.random.default_rng(0)
+    matrix = draws.integers(-1000, 1000, (12, 16))[np.arange(3000) % 12] + draws.integers(-30, 30, (3000, 16))
+    matrix[:1000] = matrix[0]
+    table = spark.createDataFrame(pa.table({"vec_id": range(3000), "vector": matrix.tolist()}))
+    index = MTreeIndex.build(table, page_size=16, vectors_per_tree=100)
+    sizes = index.entries.where("child < 0").groupBy("tree").count().toArrow()["count"].to_pylist()
+    assert sum(sizes) == 3000 and max(sizes) < 150
+
+    sent, visit = [], MTreeIndex._visit
+
+    def counting(self, visits, *options):
+        sent.append(visits.select(F.sum(F.size("targets"))).first()[0])
+        return visit(self, visits, *options)
+
+    monkeypatch.setattr(MTreeIndex, "_visit", counting)
+    found = index.search(table.where("vec_id % 50 = 0").withColumnRenamed("vec_id", "query_id"), 5, skip_own=True)
+    assert sorted(found.collect()) == list(plain_top_k(dict(enumerate(matrix.tolist())), range(0, 3000, 50), 5))
+    assert sum(sent) < 0.25 * 60 * len(sizes)
+
+
 def test_odd_rows_over_many_trees_and_blocks(spark, cluster_like):
     vectors = dict(enumerate(np.random.default_rng(0).integers(-3, 4, (150, 4)).tolist(), start=-10))
     vectors |= dict.fromkeys(range(200, 280), [3, 3, 3, 3]) | {300: [], 301: [0] * 4, 302: [9], 303: [1] * 7}

@@ -15,25 +15,30 @@ from trajkit.llm.vectors import as_matrix
 
 ENTRIES = "page int, child int, radius double, parent_distance double, vec_id long, vector array<long>"
 NO_CHILD = -1
+# Bounds are widened by this share of the vectors' length, far more than rounding can move them.
+SLACK = 1e-6
 
 _NO_SCORE = np.iinfo(np.int64).min + 1
-# Bounds are widened by this share of the vectors' length, far more than rounding can move them.
-_SLACK = 1e-6
 _QUERIES_PER_SQUAD = 256
 
 
-def _squares(vectors: np.ndarray) -> np.ndarray:
+def squares(vectors: np.ndarray) -> np.ndarray:
     return np.square(vectors, dtype=float).sum(axis=1)
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmax(points @ centres.T - _squares(centres) / 2, axis=1)
+def lifted(vectors: np.ndarray, length: float) -> np.ndarray:
+    """The vectors with one more coordinate, which brings each to this length."""
+    return np.column_stack([vectors, np.sqrt(np.maximum(length**2 - squares(vectors), 0))])
+
+
+def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argmax(points @ centres.T - squares(centres) / 2, axis=1)
 
 
 def _split(points: np.ndarray, parts: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
     """Gather points around centres. Where one would get nearly all, as with copies, cut them up evenly instead."""
-    part = _nearest(points, points[rng.choice(len(points), parts, replace=False)])
-    part = _nearest(points, np.array([points[places].mean(axis=0) for _, places in groups(part)]))
+    part = nearest(points, points[rng.choice(len(points), parts, replace=False)])
+    part = nearest(points, np.array([points[places].mean(axis=0) for _, places in groups(part)]))
     for _, places in groups(part):
         yield from np.array_split(places, min(parts, len(places))) if len(places) > 0.9 * len(points) else [places]
 
@@ -46,7 +51,7 @@ def build_tree(rows: pa.Table, page_size: int) -> pa.Table:
     """
     rows = rows.sort_by("vec_id")
     vectors = as_matrix(rows["vector"])
-    points = np.column_stack([vectors, np.sqrt(_squares(vectors).max() - _squares(vectors))])
+    points = lifted(vectors, np.sqrt(squares(vectors).max()))
     rng, entries = np.random.default_rng(0), []
     pages = [(np.arange(len(points)), None)]
     for page, (members, parent) in enumerate(pages):
@@ -55,12 +60,12 @@ def build_tree(rows: pa.Table, page_size: int) -> pa.Table:
             chosen, children, radii = [], [], []
             for places in _split(points[members], min(page_size // 2, 2 * len(members) // page_size), rng):
                 ball = points[members[places]]
-                centre = np.argmin(_squares(ball - ball.mean(axis=0)))
+                centre = np.argmin(squares(ball - ball.mean(axis=0)))
                 chosen.append(members[places[centre]])
                 children.append(len(pages))
-                radii.append(np.sqrt(_squares(ball - ball[centre]).max()))
+                radii.append(np.sqrt(squares(ball - ball[centre]).max()))
                 pages.append((members[places], ball[centre]))
-        to_parent = np.zeros(len(chosen)) if parent is None else np.sqrt(_squares(points[chosen] - parent))
+        to_parent = np.zeros(len(chosen)) if parent is None else np.sqrt(squares(points[chosen] - parent))
         entries.append(([page] * len(chosen), children, radii, to_parent, chosen))
     page, child, radius, to_parent, row = map(np.concatenate, zip(*entries))
     layout = [page.astype(np.int32), child.astype(np.int32), radius, to_parent, *rows.take(row).columns]
@@ -73,8 +78,8 @@ class _Squad:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, floors: np.ndarray, k: int, length: float):
         self.ids, self.vectors, self.floors, self._length = ids, vectors, floors, length
         # Stretching a query to the common length changes no ranking, and makes the bounds as tight as they get.
-        self._stretch = length / np.sqrt(np.maximum(_squares(vectors), 1))
-        self._squares = length**2 + self._stretch**2 * _squares(vectors)
+        self._stretch = length / np.sqrt(np.maximum(squares(vectors), 1))
+        self._squares = length**2 + self._stretch**2 * squares(vectors)
         self.scores = np.full((len(ids), k), _NO_SCORE)
         self.found = np.zeros((len(ids), k), np.int64)
         self.reach = np.zeros(len(ids))
@@ -85,7 +90,7 @@ class _Squad:
 
     def _shrink(self, who: np.ndarray) -> None:
         self.floors[who] = np.maximum(self.floors[who], self.scores[who, -1])
-        self.reach[who] = self.distances(who, self.floors[who, None])[:, 0] + _SLACK * self._length
+        self.reach[who] = self.distances(who, self.floors[who, None])[:, 0] + SLACK * self._length
 
     def offer(self, who: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         gaining = scores.max(axis=1) >= self.floors[who]
@@ -106,7 +111,7 @@ class MTree:
         self._parent_distance, page = columns(entries, "parent_distance", "page")
         self._page_bounds = run_bounds(page)
         self._vectors = as_matrix(entries["vector"])
-        self._length = np.sqrt(_squares(self._vectors).max())
+        self._length = np.sqrt(squares(self._vectors).max())
         self.computed = 0
 
     def search(self, queries: pa.Table, k: int, skip_own: bool) -> pa.Table:
@@ -114,7 +119,7 @@ class MTree:
         width = self._vectors.shape[1]
         ids, vectors = queries["query_id"].to_numpy(), as_matrix(queries["vector"], width)[:, :width]
         floors = queries["floor"].fill_null(_NO_SCORE + 1).to_numpy()
-        largest = self._length * np.sqrt(_squares(vectors).max())
+        largest = self._length * np.sqrt(squares(vectors).max())
         if largest >= 2**62:
             raise OverflowError("The vectors are too long for 64-bit scores. Quantise them with a smaller scale.")
         # Doubles multiply much faster, and exactly while no sum can pass 2^53.

@@ -1,5 +1,6 @@
 """Exact top-k search by inner product, over a table of M-trees."""
 
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -8,12 +9,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trajkit.llm.mtree import ENTRIES, MTree, build_tree
+from trajkit.llm.root_page import PLACE, RootPage
 from trajkit.llm.steps import deal, settle
-from trajkit.llm.vectors import is_finite
+from trajkit.llm.vectors import as_matrix, is_finite
 from trajkit.operators.relational import spread_over_tasks
+from trajkit.sources.scratch import discard
+from trajkit.sources.tables import small_table
 
 VECTORS_PER_TREE = 16_384
 QUERIES_PER_BLOCK = 16_384
+# Bounds the root page and every table that is broadcast here, each of which has a row per region.
+MAX_REGIONS = 1024
+SAMPLE_PER_REGION = 16
+
+_REGIONS = "region int, first_tree int, trees int"
+_FOUND = "query_id long, vec_id long, score long"
 
 
 def quantised(vector: Column | str, scale: int = 256) -> Column:
@@ -25,54 +35,101 @@ def _usable(rows: DataFrame, name: str) -> DataFrame:
     """One row per id, with the least of its vectors that have no null."""
     named = rows.select(F.col(name).cast("long"), F.col("vector").cast("array<long>"))
     whole = named.where(F.col(name).isNotNull() & is_finite("vector"))
-    return settle(whole.groupBy(name).agg(F.min("vector").alias("vector")))
+    return whole.groupBy(name).agg(F.min("vector").alias("vector"))
 
 
-def _part_of(name: str, parts: int) -> Column:
-    return F.pmod(F.xxhash64(name), F.lit(parts)).cast("int")
+def _tree_of(name: str) -> Column:
+    """One of the region's trees, picked by an id."""
+    return (F.col("first_tree") + F.pmod(F.xxhash64(name), "trees")).cast("int")
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _fit_root(vectors: DataFrame, vectors_per_tree: int, max_regions: int) -> RootPage:
+    square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
+    count, width, greatest = vectors.select(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
+    regions = min(math.ceil(count / vectors_per_tree), max_regions)
+    wanted, lot = SAMPLE_PER_REGION * regions, F.xxhash64("vec_id")
+    drawn = vectors.where(F.pmod(lot, F.lit(max(count, 1))) < 2 * wanted).orderBy(lot).limit(wanted)
+    return RootPage.fit(as_matrix(drawn.toArrow()["vector"], width or 0), math.sqrt(greatest or 0), regions)
 
 
 @dataclass(frozen=True)
 class MTreeIndex:
-    """A table with the ``entries`` of so many ``trees``.
+    """The ``entries`` of all trees, the trees that each of the ``regions`` has, and the ``root`` page above those.
 
-    Vectors go to trees by their id, so the trees are equally large however many vectors are alike.
+    A vector belongs to the region with the nearest centre, and there to a tree by its id. A region has as many trees
+    as it needs, so no tree is large however many vectors are alike.
     """
 
     entries: DataFrame
-    trees: int
+    regions: DataFrame
+    root: RootPage
 
     @classmethod
-    def build(cls, rows: DataFrame, page_size: int = 128, vectors_per_tree: int = VECTORS_PER_TREE) -> "MTreeIndex":
+    def build(
+        cls,
+        rows: DataFrame,
+        page_size: int = 128,
+        vectors_per_tree: int = VECTORS_PER_TREE,
+        max_regions: int = MAX_REGIONS,
+    ) -> "MTreeIndex":
         """Index every row's integer ``vector`` under its ``vec_id``.
 
-        A row takes no part if its id, its vector or a component is null. Repeated rows count once, and other
-        columns are ignored.
+        The centres are fitted on ``SAMPLE_PER_REGION`` vectors each, and the radii are measured on all. A row takes no
+        part if its id, its vector or a component is null. Repeated rows count once, and other columns are ignored.
         """
         if page_size < 4:
             raise ValueError("A page must have room for four entries.")
 
         def build(group: pa.Table) -> pa.Table:
             entries = build_tree(group.select(["vec_id", "vector"]), page_size)
-            return entries.append_column("tree", pa.repeat(group["tree"][0], len(entries)))
+            return entries.append_column("tree", pa.repeat(group["tree"][0], len(entries))).append_column(
+                "region", pa.repeat(group["region"][0], len(entries))
+            )
+
+        vectors = settle(_usable(rows, "vec_id"))
+        root = _fit_root(vectors, vectors_per_tree, max_regions)
+        placed = vectors.withColumn("place", F.arrow_udf(root.places, PLACE)("vector"))
+        placed = settle(placed.select("vec_id", "vector", "place.*"))
+        trees = F.ceil(F.count("*") / vectors_per_tree).alias("trees")
+        balls = sorted(placed.groupBy("region").agg(trees, F.max("distance").alias("radius")).collect())
+        firsts = itertools.accumulate((ball.trees for ball in balls), initial=0)
+        numbered = [ball.asDict() | {"first_tree": first} for ball, first in zip(balls, firsts)]
+        regions = small_table(rows.sparkSession, numbered, _REGIONS)
+        dealt = deal(placed.join(F.broadcast(regions), "region").withColumn("tree", _tree_of("vec_id")), "tree")
+        entries = settle(dealt.groupBy("tree").applyInArrow(build, f"{ENTRIES}, tree int, region int"))
+        discard(vectors, placed)
+        return cls(entries, regions, root.covering({ball.region: ball.radius for ball in balls}))
+
+    def _visit(self, visits: DataFrame, k: int, skip_own: bool, queries_per_block: int) -> DataFrame:
+        """Search for each row's query in its ``targets``, which are some of the ``trees`` of its ``region``.
+
+        A task holds one tree and one block of queries, and a tree is sent once for each block that visits it.
+        """
 
-        vectors = _usable(rows, "vec_id")
-        trees = max(1, math.ceil(vectors.count() / vectors_per_tree))
-        dealt = deal(vectors.withColumn("tree", _part_of("vec_id", trees)), "tree")
-        return cls(settle(dealt.groupBy("tree").applyInArrow(build, f"{ENTRIES}, tree int")), trees)
+        def search(entries: pa.Table, block: pa.Table) -> pa.Table:
+            if len(entries) and len(block):
+                return MTree(entries).search(block, k, skip_own)
+            return pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64())).empty_table()
+
+        blocks = F.ceil(F.sum(F.size("targets") / F.col("trees")) / queries_per_block).alias("blocks")
+        busy = visits.groupBy("region").agg(blocks).where(F.col("blocks") > 0).toArrow().to_pylist()
+        loads = F.broadcast(small_table(visits.sparkSession, busy, "region int, blocks int"))
+        each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        entries = self.entries.join(loads, "region").withColumn("block", each_block).drop("region", "blocks")
+        own_block = F.pmod(F.hash("query_id"), "blocks").alias("block")
+        asked = visits.join(loads, "region").select(
+            "query_id", "vector", "floor", own_block, F.explode("targets").alias("tree")
+        )
+        trees, lots = (spread_over_tasks(side, "tree", "block").groupBy("tree", "block") for side in (entries, asked))
+        return trees.cogroup(lots).applyInArrow(search, _FOUND)
 
     def search(
         self, queries: DataFrame, k: int, skip_own: bool = False, queries_per_block: int = QUERIES_PER_BLOCK
     ) -> DataFrame:
         """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` greatest inner products.
 
-        A task holds one tree and one block of queries. Each block first searches a single tree. The k-th score found
-        there is a floor for the whole search, with which the query enters all other trees with a small radius and
-        leaves most of them with no result to shuffle.
+        A query first searches one tree of its nearest region. The k-th score found there is a floor for the whole
+        search, and the query then travels only to those regions whose covering radius leaves room for such a score.
 
         Ties go to the smaller ``vec_id``, and a query with fewer candidates gets them all. ``skip_own`` leaves out the
         vector with the query's id. Shorter vectors count as filled up with zeros. Queries are cleaned like indexed
@@ -80,25 +137,22 @@ class MTreeIndex:
         """
         if k < 1:
             raise ValueError("At least one result must be asked for.")
-        asked = _usable(queries, "query_id")
-        blocks = max(1, math.ceil(asked.count() / queries_per_block))
-        asked = asked.withColumn("block", _part_of("query_id", blocks))
 
-        def search(entries: pa.Table, block: pa.Table) -> pa.Table:
-            if len(entries) and len(block):
-                return MTree(entries).search(block, k, skip_own)
-            return pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64())).empty_table()
+        def visit(routed: DataFrame, targets: Column) -> DataFrame:
+            visits = routed.join(F.broadcast(self.regions), "region").withColumn("targets", targets)
+            return self._visit(visits, k, skip_own, queries_per_block)
 
-        def visit(floored: DataFrame, which: Column) -> DataFrame:
-            sides = self.entries.withColumn("block", _each_of(blocks)), floored.withColumn("tree", _each_of(self.trees))
-            keys = "tree", "block"
-            trees, lots = (spread_over_tasks(side.where(which), *keys).groupBy(*keys) for side in sides)
-            return trees.cogroup(lots).applyInArrow(search, "query_id long, vec_id long, score long")
+        asked = settle(_usable(queries, "query_id").withColumn("home", F.arrow_udf(self.root.homes, "int")("vector")))
+        at_home = asked.withColumns({"region": F.col("home"), "floor": F.lit(None).cast("long")})
+        first = settle(visit(at_home, F.array(_tree_of("query_id"))))
 
-        is_first = F.col("tree") == F.col("block") % self.trees
-        first = settle(visit(asked.withColumn("floor", F.lit(None).cast("long")), is_first))
         floors = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-        found = first.union(visit(asked.join(floors, "query_id", "left"), ~is_first))
+        reached = F.arrow_udf(self.root.within_reach, "array<int>")("vector", "floor")
+        floored = settle(asked.join(floors, "query_id", "left").withColumn("reached", reached))
+        discard(asked)
+        all_trees = F.sequence("first_tree", F.col("first_tree") + F.col("trees") - 1)
+        searched = F.when(F.col("region") == F.col("home"), _tree_of("query_id")).otherwise(-1)
+        others = visit(floored.withColumn("region", F.explode("reached")), F.array_remove(all_trees, searched))
         # Spark applies the limit on the rank before the shuffle too.
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return first.union(others).select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
