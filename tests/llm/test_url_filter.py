@@ -67,5 +67,25 @@ def test_blocks_reach_aliases_but_never_an_allowed_page(spark, cluster_like, mon
     assert [row.blocked_alias for row in found[:4]] == ["http://spam.net/never-crawled"] * 3 + [None]
 
 
+def test_spellings_of_one_address_are_one_alias(spark):
+    pages = {
+        "http://a.test/": (canonical("https://spam.net"), "https://spam.net/"),
+        "http://b.test/": (canonical("HTTPS://spam.net:443/x"), "https://spam.net/x"),
+        "http://c.test/": (canonical("http://A.test:80"), "https://spam.net/"),
+        "http://a.test#top": (None, "https://spam.net/"),
+        "http://d.test/": (canonical("http://a.test:443/"), None),
+        "http://e.test/": (canonical("http://a.test:8080/"), None),
+    }
+    found = sorted(judged(spark, [(n, url, html) for n, (url, (html, _)) in enumerate(pages.items())]))
+    assert [row.blocked_alias for row in found] == [alias for _, alias in pages.values()]
+
+
+def test_a_block_travels_along_a_long_chain_and_to_all_pages_of_a_hub(spark, cluster_like):
+    chain = [(n, f"http://chain.test/{n}", canonical(f"/{n + 1}" if n < 999 else "//spam.net/")) for n in range(1000)]
+    hub = [(n, f"http://mirror{n}.test/", canonical("http://chain.test/0")) for n in range(1000, 5000)]
+    apart = [(n, f"http://clean.test/{n}", canonical("/")) for n in range(5000, 6000)]
+    assert {row.page_id for row in judged(spark, chain + hub + apart) if row.verdict == "block"} == set(range(5000))
+
+
 def test_no_pages_and_no_rules(spark):
     assert judged(spark, [], rules=[]) == []

@@ -18,6 +18,7 @@ from trajkit.sources.tables import small_table
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+_DEFAULT_PORT = r"^(?:(http://.*):80|(https://.*):443)\z"
 # Comments and scripts are matched only to be passed over, along with any tag that they quote.
 _LINK_OR_META = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*)>)"
 _ATTRIBUTE = re.compile(r"""(?<![\w-])([\w-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""")
@@ -43,10 +44,15 @@ def _host_and_path(url: Column | str) -> list[Column]:
 
 
 def _address(url: str) -> Column:
-    """What a URL names: the same without its fragment and with the scheme and host in lower case. Null if no host."""
+    """What a URL names, in one spelling for all that HTTP treats alike. Null if it has no host.
+
+    The fragment and the scheme's default port go, scheme and host are in lower case, and an empty path is ``/``.
+    """
     host, path = _host_and_path(url)
-    scheme = _lower_ascii(F.substring_index(url, "://", 1))
-    return F.when(host != "", F.concat(scheme, F.lit("://"), host, path, F.regexp_extract(url, _PARTS, 3)))
+    origin = F.concat(_lower_ascii(F.substring_index(url, "://", 1)), F.lit("://"), host)
+    rooted = F.when(path == "", "/").otherwise(path)
+    address = F.concat(F.regexp_replace(origin, _DEFAULT_PORT, "$1$2"), rooted, F.regexp_extract(url, _PARTS, 3))
+    return F.when(host != "", address)
 
 
 def _target(url: str, tag: str) -> str | None:
