@@ -65,6 +65,18 @@ def test_query_agrees_with_sql_and_adds_labels(spark, sample_dir):
     assert set(found["labels"].to_pylist()) == labels
 
 
+def test_tags_links_and_older_versions_get_their_labels(spark):
+    expected = {
+        "// SPDX-License-Identifier: GPL-2.0-only\nint main;": ["gpl-2.0"],
+        "# SPDX-License-Identifier: MIT-0": ["mit-0"],
+        "# SPDX-License-Identifier: LicenseRef-own": [],
+        '<a href="https://creativecommons.org/licenses/by-nc-sa/2.5/">terms</a>': ["cc-by-nc-sa-2.5"],
+        "Text under CC BY-SA 3.0 and the GNU Free Documentation License.": ["cc-by-sa-3.0", "gfdl"],
+    }
+    found = scan_licences(documents(spark, enumerate(expected))).orderBy("doc_id").collect()
+    assert [row.labels for row in found] == list(expected.values())
+
+
 def test_odd_rows(spark):
     expected = {
         None: (0, [], 0),

@@ -25,6 +25,14 @@ _COMMONS_LICENCES = (
     ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
     ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
 )
+_COMMONS_VERSIONS = ("4.0", "3.0", "2.5", "2.0")
+
+# Short names from the SPDX licence list, by which a tag at the top of a source file states its licence.
+_SPDX_IDS = (
+    *("0bsd", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "bsl-1.0", "cc0-1.0", "epl-1.0", "epl-2.0", "isc"),
+    *("mit", "mit-0", "mpl-2.0", "unlicense", "zlib"),
+    *(label for label, _, _ in _GNU_LICENCES),
+)
 
 NOTICES = (
     ("mit", "under the MIT License"),
@@ -55,9 +63,23 @@ NOTICES = (
     ),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("bsl-1.0", "Boost Software License, Version 1.0"),
+    ("epl-1.0", "the terms of the Eclipse Public License v1.0"),
+    ("epl-2.0", "the terms of the Eclipse Public License 2.0"),
+    ("gfdl", "GNU Free Documentation License"),
+    (
+        "zlib",
+        """Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+        to alter it and redistribute it freely, subject to the following restrictions""",
+    ),
     ("cc0-1.0", "CC0 1.0 Universal"),
     *((label, f"GNU {name} Public License, version {version}") for label, name, version in _GNU_LICENCES),
     *((label, _GNU_HEADER.format(name, version)) for label, name, version in _GNU_LICENCES),
-    *((f"{short}-4.0", f"{short} 4.0") for short, _ in _COMMONS_LICENCES),
-    *((f"{short}-4.0", f"Creative Commons {name} 4.0") for short, name in _COMMONS_LICENCES),
+    *(
+        (f"{short}-{version}", f"{wording} {version}")
+        for version in _COMMONS_VERSIONS
+        for short, name in _COMMONS_LICENCES
+        for wording in (short, f"Creative Commons {name}", f"creativecommons.org/licenses/{short.removeprefix('cc-')}")
+    ),
+    *((label, f"SPDX-License-Identifier: {label}") for label in _SPDX_IDS),
 )
