@@ -20,6 +20,9 @@ NGRAM_SIZE = 8
 WHOLE_CORPUS = 0
 CORPUS_SIZES = (50, 500, 5000, 50_000, WHOLE_CORPUS)
 
+# The rows of a sieve, at most, each of two longs: 32 MB to broadcast however many texts there are.
+_SIEVE_SLOTS = 2**21
+
 
 def _never_broadcast(index: DataFrame) -> DataFrame:
     """The planner sizes n-grams by the compressed text they come from, which is many times too small."""
@@ -31,6 +34,30 @@ def ngram_set(corpus: DataFrame, n: int = NGRAM_SIZE) -> DataFrame:
     return ngram_rows(with_words(corpus), n).select("ngram").distinct()
 
 
+def _with_sieve_bits(ngrams: DataFrame) -> DataFrame:
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {place}) & 63))" for place in (40, 46, 52))
+    hashed = ngrams.withColumn("_hash", F.xxhash64("ngram"))
+    return hashed.withColumns({"_slot": F.col("_hash").bitwiseAND(_SIEVE_SLOTS - 1), "_bits": F.expr(bits)})
+
+
+def sought_ngrams(corpus: DataFrame, texts: DataFrame, n: int = NGRAM_SIZE) -> DataFrame:
+    """The corpus's ``ngram_rows``, less most of those that the texts do not have, which thus are never shuffled.
+
+    The sieve is a Bloom filter of the texts. It lets every shared n-gram through, and more of the others once the
+    texts have some tens of millions of their own.
+    """
+    wanted = _with_sieve_bits(ngram_rows(with_words(texts), n))
+    sieve = wanted.groupBy("_slot").agg(F.bit_or("_bits").alias("_set"))
+    ngrams = ngram_rows(with_words(corpus), n)
+    passed = _with_sieve_bits(ngrams).join(F.broadcast(sieve), "_slot").where("(_bits & _set) = _bits")
+    return passed.select(*ngrams.columns)
+
+
+def sought_set(corpus: DataFrame, texts: DataFrame, n: int = NGRAM_SIZE) -> DataFrame:
+    """As much of the corpus's ``ngram_set`` as is needed to check these texts."""
+    return sought_ngrams(corpus, texts, n).select("ngram").distinct()
+
+
 def _probe(texts: DataFrame, index: DataFrame, group: Sequence[str], n: int) -> DataFrame:
     """Each group's ``count`` of every n-gram, beside the index's row for it if there is one."""
     counts = ngram_rows(with_words(texts), n).groupBy(*group, "ngram").count()
@@ -77,7 +104,7 @@ def overlap_by_size(
 
     One join serves every size, as each n-gram remembers the first reply that has it.
     """
-    index = ngram_rows(with_words(ranked_corpus), n).groupBy("ngram").agg(F.min("doc_rank").alias("first_doc"))
+    index = sought_ngrams(ranked_corpus, texts, n).groupBy("ngram").agg(F.min("doc_rank").alias("first_doc"))
     first_doc = F.col("first_doc")
     is_indexed = [first_doc.isNotNull() if size == WHOLE_CORPUS else first_doc <= size for size in sizes]
     matched = F.array(*(F.sum(F.when(condition, F.col("count"))) for condition in is_indexed))
@@ -121,7 +148,8 @@ def copied_spans(texts: DataFrame, index: DataFrame, n: int = NGRAM_SIZE) -> Dat
 def human_yardstick(replies: DataFrame, n: int = NGRAM_SIZE) -> DataFrame:
     """Variety and training overlap of the held-out human replies per source: what people themselves score."""
     held_out = in_split(replies, TEST)
-    overlap = with_overlap_rate(overlap_counts(held_out, ngram_set(in_split(replies, TRAIN), n), ["source"], n))
+    index = sought_set(in_split(replies, TRAIN), held_out, n)
+    overlap = with_overlap_rate(overlap_counts(held_out, index, ["source"], n))
     return overlap.join(distinct_ratios(held_out, ["source"]), "source").select(
         "source", "num_texts", "distinct_1", "distinct_2", "overlap_rate"
     )

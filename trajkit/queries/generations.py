@@ -87,7 +87,8 @@ def approx_training_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def memorized_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages of each generation that make up its overlap with the training replies."""
-    return overlap.copied_spans(inputs.texts(spark, data_dir), overlap.ngram_set(_corpus(spark, data_dir)))
+    texts = inputs.texts(spark, data_dir)
+    return overlap.copied_spans(texts, overlap.sought_set(_corpus(spark, data_dir), texts))
 
 
 def overlap_by_corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
