@@ -30,6 +30,14 @@ def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 
+def with_fields(rows: DataFrame, **fields: Column) -> DataFrame:
+    """The caller's columns, which travelled in the struct ``doc`` so as not to clash, with these added or replaced."""
+    doc = F.col("doc")
+    for name, value in fields.items():
+        doc = doc.withField(name, value)
+    return rows.select(doc.alias("doc")).select("doc.*")
+
+
 def settle(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Store the rows in the shared checkpoint folder and free the shuffle files that led to them.
 

@@ -59,6 +59,11 @@ def cut_at(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def excerpts(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """The bytes from each start to before its end. Excerpts may overlap."""
+    return pa.array(map(data.__getitem__, map(slice, starts.tolist(), ends.tolist())), pa.binary(), size=len(starts))
+
+
 def hashes_of(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False)), np.uint64, len(strings))
 
