@@ -1,19 +1,23 @@
 """Each corpus operator with its production settings, over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajkit.llm.embedding_dedup import embedding_groups
+from trajkit.llm.fill_in_middle import fill_in_middle, restored
 from trajkit.llm.licences import LicenceRules, scan_licences
 from trajkit.llm.packing import pack_pieces
 from trajkit.llm.pitman_yor import pitman_yor_scores
 from trajkit.llm.sentence_pieces import SentencePieces
 from trajkit.llm.simhash import simhash_groups
 from trajkit.llm.substrings import remove_repeated_passages
+from trajkit.llm.suffix_dedup import remove_repeated_bytes
 from trajkit.llm.token_ids import token_pieces
 from trajkit.llm.top_k import MTreeIndex, quantised
 from trajkit.llm.toxicity import SeverityModel, score_toxicity
 from trajkit.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from trajkit.llm.vectors import is_finite
+from trajkit.llm.whitening import Spread, Whitening
 from trajkit.operators.relational import evaluate_once
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -106,3 +110,51 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of links at a cosine of 0.9 or more, its group, and whether it is the one to keep."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def fill_in_middle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's form and cuts for infilling, with digests of the rearranged text and of its way back."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fill_in_middle(docs, percent=90, spm_percent=20, seed=1).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def _exact_deviation(vectors: DataFrame, count: int) -> Column:
+    """``count`` squared times the squared distance of the whole numbers ``x`` from their mean; null beyond 64 bits."""
+    entries = vectors.select(F.posexplode("x")).groupBy("pos").agg(F.sum("col"))
+    sums = F.lit([total for _, total in sorted(entries.collect())]).cast("array<long>")
+    gaps = F.zip_with("x", sums, lambda value, total: count * F.zeroifnull(value) - total)
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's first 32 whitened coordinates, after it is put on a coarse grid far from the origin."""
+    on_grid = F.transform("embedding", lambda value: F.floor(64 * value.cast("double")) + 1_000_000)
+    usable = read_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    vectors = usable.select("vec_id", on_grid.alias("x"))
+    model = Whitening.fit(vectors, "x", max_components=32)
+    count, error = model.spread.count, Spread.of(vectors, model.whitened("x")).identity_error()
+    whitened = evaluate_once(vectors, deviation=_exact_deviation(vectors, count), coordinates=model.whitened("x"))
+    return whitened.select("vec_id", "deviation", F.posexplode("coordinates")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to strings of 100 bytes that stood earlier, and a digest of the rest."""
+    cleaned = remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"), length=100)
+    n_spans = F.size("removed_spans").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -67,3 +67,46 @@ labelled AS (
 SELECT doc_id, len(words) AS n_words, count(label) AS n_base, min(place) AS first_word, max(place) AS last_word,
     coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM split LEFT JOIN (FROM labelled WHERE label IS NOT NULL) USING (doc_id) GROUP BY ALL"""
+
+FILL_IN_MIDDLE_ROUND_TRIP = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+        list_transform([1, 9, 17, 25], lambda place: ('0x' || substr(sha256('1:' || doc_id), place, 8))::BIGINT) AS h
+    FROM documents),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+        '<P>' || substr(whole, 1, low) AS p, '<S>' || substr(whole, high + 1) AS s,
+        '<M>' || substr(whole, low + 1, high - low) AS m
+    FROM drawn)
+SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars,
+    if(form = 'plain', NULL, high - low) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut"""
+
+GRID_DEVIATIONS = """
+WITH entries AS (
+    SELECT vec_id, unnest(range(len(embedding))) AS place, floor(64 * unnest(embedding)::DOUBLE)::BIGINT + 1000000 AS x
+    FROM embeddings WHERE len(list_filter(embedding, lambda c: isfinite(c))) = len(embedding)),
+gaps AS (SELECT vec_id, count(*) OVER same AS n, n * x - sum(x) OVER same AS gap FROM entries
+    WINDOW same AS (PARTITION BY place))
+SELECT vec_id, n, sum(gap * gap)::BIGINT AS deviation FROM gaps GROUP BY ALL"""
+
+SUFFIX_ARRAY_DEDUP = """
+WITH spelt AS (SELECT doc_id, encode(text) AS bytes, strlen(text) AS n FROM documents),
+placed AS (
+    SELECT doc_id, n, unnest(range(n)) AS place, unnest(regexp_extract_all(hex(bytes), '..')) AS byte,
+        unnest(list_transform(range(n), lambda start: bytes[start + 1 : start + 100])) AS string
+    FROM spelt),
+judged AS (
+    SELECT *, place + 100 <= n AND row_number() OVER (PARTITION BY string ORDER BY doc_id, place) > 1 AS repeated
+    FROM placed),
+covered AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 99 PRECEDING) AS cut,
+        repeated AND sum(repeated::INT) OVER (PARTITION BY doc_id ORDER BY place ROWS 100 PRECEDING) = 1 AS opens
+    FROM judged)
+SELECT doc_id, count(byte) AS n_bytes, count(byte) FILTER (cut) AS n_removed, count(byte) FILTER (opens) AS n_spans,
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT cut), ''))) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
