@@ -1,11 +1,8 @@
-import os
-from pathlib import Path
-
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.helpers import shard_row, write_shard, write_tables
+from tests.helpers import folder_from, shard_row, write_shard, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +27,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(folder_from("TEST_DATA_DIR") / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 import re
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from trajkit.sources.schemas import TABLES
@@ -16,6 +18,26 @@ from trajkit.sources.schemas import TABLES
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 
+def folder_from(variable: str) -> Path:
+    if variable not in os.environ:
+        pytest.fail(f"Set the environment variable {variable}; the README says what its folder holds.", pytrace=False)
+    return Path(os.environ[variable])
+
+
+def shuffled(rows: DataFrame, metric: str) -> list[int]:
+    """Compute the rows, and return that metric of each of their shuffles, the last shuffle first."""
+
+    def exchanges(node) -> list:
+        if node.nodeName().endswith("QueryStage"):
+            return exchanges(node.plan())
+        below = [found for place in range(node.children().size()) for found in exchanges(node.children().apply(place))]
+        return [node, *below] if node.nodeName() == "Exchange" else below
+
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().executedPlan()
+    return [exchange.metrics().apply(metric).value() for exchange in exchanges(plan)]
+
+
 def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 

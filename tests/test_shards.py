@@ -26,7 +26,9 @@ from trajkit.plans.dataset import (
 from trajkit.plans.evaluation import held_out_pairs
 from trajkit.plans.feeds import prepare_feeds
 from trajkit.queries import exports, exports_sql, inputs
-from trajkit.sources.shards import SkippedShardError, read_shards, stream_shards, write_shards
+from trajkit.sources.files import Files
+from trajkit.sources.manifest import SkippedShardError
+from trajkit.sources.shards import read_shards, stream_shards, write_shards
 from trajkit.streaming.shards import StableSplit
 
 
@@ -61,7 +63,7 @@ def test_shards_may_store_votes_in_different_types(spark, tmp_path):
 def test_votes_stored_as_whole_numbers_are_read_as_doubles(spark, tmp_path, tmp_path_factory):
     write_votes(tmp_path / "votes_shard_00000.parquet", [3])
     job = StableSplit(spark, str(tmp_path_factory.mktemp("streamed")))
-    job.start(stream_shards(spark, str(tmp_path), vote_type="bigint")).awaitTermination()
+    job.start(stream_shards(spark, str(tmp_path))).awaitTermination()
     assert [repr(pairs.first().score_delta) for pairs in (load_pairs(spark, str(tmp_path)), job.read())] == ["3.0"] * 2
 
 
@@ -83,8 +85,8 @@ def test_a_copy_under_another_name_gets_the_same_splits(spark, crawl, tmp_path):
 
 def test_equal_file_names_in_two_folders_of_one_load_get_different_ids(spark, tmp_path):
     for folder in ("v0", "v1"):
-        write_shard(tmp_path / folder / "forum_shard_00000.parquet", [shard_row(0)])
-    assert len({row.pair_id for row in read_shards(spark, f"{tmp_path}/*").collect()}) == 2
+        write_shard(tmp_path / folder / "forum_shard_00000.parquet", [shard_row(0), shard_row(1, chosen=folder)])
+    assert len({row.pair_id for row in read_shards(spark, f"{tmp_path}/*").collect()}) == 4
 
 
 def test_a_strict_load_stops_at_a_skipped_file_and_at_a_shared_id(spark, tmp_path, out):
@@ -154,6 +156,29 @@ def test_exported_shards_load_back_unchanged_and_a_rerun_leaves_none_stale(spark
     assert [shard.name for shard in folder.glob("[!.]*")] == ["unknown_shard_00000.parquet"]
 
 
+def test_an_export_that_stops_at_any_rename_leaves_a_whole_export_and_the_driver_renames_no_shard(
+    spark, awkward_dir, out, monkeypatch
+):
+    pairs, move, allowed = spark.createDataFrame(inputs.pairs(spark, awkward_dir).limit(20).toArrow()), Files.move, []
+
+    def rationed(*arguments):
+        if not allowed:
+            raise InterruptedError
+        allowed.pop()
+        move(*arguments)
+
+    write_shards(pairs.limit(3), out)
+    monkeypatch.setattr(Files, "move", rationed)
+    for renames, whole in (1, 3), (3, 20):
+        allowed[:] = range(renames)
+        with pytest.raises(InterruptedError):
+            write_shards(pairs, out, max_rows=1)
+        assert pq.read_table(Files(spark).published(f"{out}/shards")).num_rows == whole
+    allowed[:] = range(5)
+    assert not Path(out, "shards").exists() and read_shards(spark, f"{out}/shards").count() == 20
+    assert len(list(Path(write_shards(pairs.limit(9), out, max_rows=1)).iterdir())) == 9
+
+
 def test_sources_that_make_no_readable_name_come_back_unchanged(spark, crawl, out):
     sources = ["", "_x", ".x", "a:b/c +", "%~x", "%41", "plain"]
     pairs = load_pairs(spark, str(crawl)).limit(1).withColumn("source", F.explode(F.lit(sources)))

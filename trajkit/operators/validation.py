@@ -64,14 +64,14 @@ def kept_pairs(rows: DataFrame, threshold: float = 0.0) -> DataFrame:
     return valid_pairs(rows.where(exceeds(F.col("score_delta"), threshold)))
 
 
-def quarantined(checked: DataFrame) -> DataFrame:
-    """The invalid ones among checked rows, with their raw values and the ``reason`` why they fail."""
+def quarantined(checked: DataFrame, *extra: str) -> DataFrame:
+    """The invalid ones among checked rows, with their raw values, the ``reason`` and any ``extra`` columns."""
     bad_text = F.coalesce(*(F.when(F.col("bad_column") == name, F.col(name)) for name in TURN_LISTS))
     return (
         checked.where(F.col("bad_column").isNotNull())
         .withColumn("bad_text", bad_text)
         .withColumn("reason", fault_of("bad_text"))
-        .select(*ORIGIN, *TURN_LISTS, "score_delta", "crawled_at", "source", "bad_column", "reason")
+        .select(*ORIGIN, *TURN_LISTS, "score_delta", "crawled_at", "source", "bad_column", "reason", *extra)
     )
 
 

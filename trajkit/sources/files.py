@@ -1,6 +1,7 @@
 """Listing, renaming and small notes on whichever file system Spark is configured for."""
 
 import json
+import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -17,6 +18,10 @@ def glob_escape(text: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
 
 
+def _successor_of(folder: str) -> str:
+    return posixpath.join(posixpath.dirname(folder), "_next", posixpath.basename(folder))
+
+
 class Files:
     """File operations through Hadoop's client, so that a path may have any scheme that Spark can read."""
 
@@ -94,6 +99,27 @@ class Files:
             self.move(path, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
         return path
 
+    def publish(self, draft: str, folder: str) -> None:
+        """Let a finished folder take the place of an earlier one, such that ``published`` always finds a whole one.
+
+        The one rename that makes the draft the successor is the commit. No file system swaps two folders in one step,
+        so until the successor has moved up it is read where it waits.
+        """
+        successor = self.vacate(_successor_of(self._moved_up(folder)))
+        self.move(draft, successor)
+        self.vacate(folder)
+        self._moved_up(folder)
+
+    def _moved_up(self, folder: str) -> str:
+        if (current := self.published(folder)) != folder:
+            self.move(current, folder)
+        return folder
+
+    def published(self, folder: str) -> str:
+        """Where to read ``folder``: at its own path, unless a run stopped in the middle of ``publish``."""
+        successor = _successor_of(folder)
+        return successor if not self.exists(folder) and self.exists(successor) else folder
+
     def claim(self, folder: str) -> str:
         """Create a folder that does not exist yet, so that it may be released later."""
         if self.exists(folder):

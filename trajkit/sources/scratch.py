@@ -49,6 +49,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folder(spark)[1]}/{purpose}-{uuid.uuid4().hex}"
 
 
+def process_folder(spark: SparkSession, name: str) -> str:
+    """The same, but one folder per name for as long as the process keeps its scratch space."""
+    return f"{_own_folder(spark)[1]}/{name}"
+
+
 @atexit.register
 def clear_scratch() -> None:
     """Remove the scratch folders that this process made. DataFrames that still read from them stop working."""

@@ -27,6 +27,11 @@ class Tables:
     def columns(name: str) -> list[str]:
         return StructType.fromDDL(TABLES[name]).names
 
+    @staticmethod
+    def as_declared(name: str, rows: DataFrame) -> DataFrame:
+        """Just that table's columns, in its types."""
+        return rows.to(StructType.fromDDL(TABLES[name]))
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
@@ -45,13 +50,15 @@ def stream_table(spark: SparkSession, name: str, inbox: str, max_files_per_batch
     return stream_files(spark, TABLES[name], inbox, max_files_per_batch)
 
 
-def stream_files(spark: SparkSession, schema: str, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession, schema: str, inbox: str, max_files_per_batch: int | None = None, read_as: str = "parquet"
+) -> DataFrame:
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     # By default Spark ignores a file whose time stamp is a week older than the newest, but no file is too late.
     reader = reader.option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(inbox)
+    return reader.load(inbox, read_as)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
