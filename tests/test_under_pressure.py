@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
-from trajkit.operators import overlap
+from trajkit.operators import overlap, skew
 from trajkit.operators.losses import entry_sums
 from trajkit.queries import inputs
 
@@ -20,11 +20,22 @@ def test_the_sieve_keeps_every_shared_ngram_and_few_others(spark):
 
 
 def test_a_full_sieve_lets_everything_through(spark, monkeypatch):
-    monkeypatch.setattr(overlap, "_SIEVE_SLOTS", 1)
+    monkeypatch.setattr(overlap, "NGRAMS_PER_SLOT", 10**9)
     corpus, texts = counting_replies(spark, 0, 300), counting_replies(spark, 200, 2000)
     assert_same_rows(overlap.sought_set(corpus, texts), overlap.ngram_set(corpus))
 
 
+def test_false_hits_do_not_grow_with_the_texts_and_end_where_the_sieve_is_partitioned(spark, monkeypatch):
+    def unrelated(count):
+        return spark.range(count).selectExpr("array_join(sequence(-20 * id - 1, -20 * id - 17), ' ') AS reply")
+
+    corpus = counting_replies(spark, 0, 20_000)
+    few, many = (overlap.sought_set(corpus, unrelated(count)).count() for count in (200, 20_000))
+    assert 100 < few < 250 and 100 < many < 250
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 2**20)
+    assert overlap.sought_set(corpus, unrelated(20_000).union(counting_replies(spark, 5, 6))).count() == 3
+
+
 def test_copies_of_a_training_entry_count_once_when_their_sums_spill(spark, sample_dir):
     log = inputs.table(spark, sample_dir, "trainer_logprobs")
     expected = entry_sums(log).select("entry_id").toArrow()

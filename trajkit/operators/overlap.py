@@ -1,27 +1,33 @@
 """Memorisation: the n-grams of generated text that also stand in the training corpus.
 
-N-grams are compared as text, so the figures are exact. Both sides are counted per n-gram before they meet; a
-stock phrase that fills a third of either is one row in the join.
+N-grams are compared word by word, so the figures are exact. Both sides are reduced before they meet; a stock
+phrase that fills a third of either is one row in the join.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trajkit.functions.numeric import or_zero, ratio
+from trajkit.functions.text import ngram_count, words
+from trajkit.models.ngram_store import NgramStore
+from trajkit.operators import skew
 from trajkit.operators.diversity import distinct_ratios
 from trajkit.operators.ngrams import ngram_rows, with_words
 from trajkit.operators.relational import one_row_each
-from trajkit.operators.skew import SAMPLED_SHARE, lookup
 from trajkit.operators.split import TEST, TRAIN, in_split
+from trajkit.sources.scratch import materialize
 
 NGRAM_SIZE = 8
 WHOLE_CORPUS = 0
 CORPUS_SIZES = (50, 500, 5000, 50_000, WHOLE_CORPUS)
 
-# The rows of a sieve, at most, each of two longs: 32 MB to broadcast however many texts there are.
-_SIEVE_SLOTS = 2**21
+# A sieve has a slot of 64 bits for this many n-grams, which lets about one in a hundred others through.
+NGRAMS_PER_SLOT = 4
+
+_SLOT_BYTES = 32
 
 
 def _never_broadcast(index: DataFrame) -> DataFrame:
@@ -34,28 +40,34 @@ def ngram_set(corpus: DataFrame, n: int = NGRAM_SIZE) -> DataFrame:
     return ngram_rows(with_words(corpus), n).select("ngram").distinct()
 
 
-def _with_sieve_bits(ngrams: DataFrame) -> DataFrame:
+def _ngram_total(n: int) -> Column:
+    return or_zero(F.sum(ngram_count(words("reply"), n)))
+
+
+def _with_sieve_bits(texts: DataFrame, n: int, slots: int) -> DataFrame:
     bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {place}) & 63))" for place in (40, 46, 52))
-    hashed = ngrams.withColumn("_hash", F.xxhash64("ngram"))
-    return hashed.withColumns({"_slot": F.col("_hash").bitwiseAND(_SIEVE_SLOTS - 1), "_bits": F.expr(bits)})
+    hashed = ngram_rows(with_words(texts), n).withColumn("_hash", F.xxhash64("ngram"))
+    return hashed.withColumns({"_slot": F.col("_hash").bitwiseAND(2**40 - 1) % slots, "_bits": F.expr(bits)})
 
 
-def sought_ngrams(corpus: DataFrame, texts: DataFrame, n: int = NGRAM_SIZE) -> DataFrame:
-    """The corpus's ``ngram_rows``, less most of those that the texts do not have, which thus are never shuffled.
+def sought_ngrams(corpus: DataFrame, texts: DataFrame, rank: Column, n: int = NGRAM_SIZE) -> DataFrame:
+    """Each ``ngram`` of the corpus that the texts may have too, with the least ``rank`` of its replies.
 
-    The sieve is a Bloom filter of the texts. It lets every shared n-gram through, and more of the others once the
-    texts have some tens of millions of their own.
+    The sieve is a Bloom filter, sized by counting the texts' n-grams, so its share of false hits does not grow with
+    them. It drops the other n-grams before they are shuffled. Where it would be too large to broadcast, the texts are
+    partitioned with the corpus instead, and each part's own n-grams are its sieve, which has no false hits at all.
     """
-    wanted = _with_sieve_bits(ngram_rows(with_words(texts), n))
-    sieve = wanted.groupBy("_slot").agg(F.bit_or("_bits").alias("_set"))
-    ngrams = ngram_rows(with_words(corpus), n)
-    passed = _with_sieve_bits(ngrams).join(F.broadcast(sieve), "_slot").where("(_bits & _set) = _bits")
-    return passed.select(*ngrams.columns)
+    slots = max(1, math.ceil(texts.select(_ngram_total(n)).first()[0] / NGRAMS_PER_SLOT))
+    if slots * _SLOT_BYTES > skew.MAX_BROADCAST_BYTES:
+        return NgramStore.build(corpus, n, texts, rank).shared_with(texts)
+    sieve = _with_sieve_bits(texts, n, slots).groupBy("_slot").agg(F.bit_or("_bits").alias("_set"))
+    passed = _with_sieve_bits(corpus, n, slots).join(F.broadcast(sieve), "_slot").where("(_bits & _set) = _bits")
+    return passed.groupBy("ngram").agg(F.min(rank).alias("rank"))
 
 
 def sought_set(corpus: DataFrame, texts: DataFrame, n: int = NGRAM_SIZE) -> DataFrame:
     """As much of the corpus's ``ngram_set`` as is needed to check these texts."""
-    return sought_ngrams(corpus, texts, n).select("ngram").distinct()
+    return sought_ngrams(corpus, texts, F.lit(0), n).select("ngram")
 
 
 def _probe(texts: DataFrame, index: DataFrame, group: Sequence[str], n: int) -> DataFrame:
@@ -85,15 +97,17 @@ def with_overlap_rate(counts: DataFrame) -> DataFrame:
 
 def corpus_overlap(texts: DataFrame, corpus: DataFrame, n: int = NGRAM_SIZE) -> DataFrame:
     """Per run, the share of its n-grams found in the corpus, and the size of that corpus."""
-    index = ngram_set(corpus, n)
-    return with_overlap_rate(overlap_counts(texts, index, ["run_id"], n)).select(
+    tallies = materialize(NgramStore.build(corpus, n, texts).tally(texts, ["run_id"]))
+    matched = tallies.groupBy("run_id").agg(F.sum("matched_ngrams").alias("matched_ngrams"))
+    counts = texts.groupBy("run_id").agg(_ngram_total(n).alias("generated_ngrams")).join(matched, "run_id", "left")
+    return with_overlap_rate(counts.fillna(0, ["matched_ngrams"])).select(
         "run_id",
         F.lit(n).alias("ngram_size"),
         "generated_ngrams",
         "matched_ngrams",
         "overlap_rate",
         corpus.select(F.count("*")).scalar().alias("training_docs_used"),
-        index.select(F.count("*")).scalar().alias("training_unique_ngrams"),
+        tallies.select(or_zero(F.sum("stored_ngrams"))).scalar().alias("training_unique_ngrams"),
     )
 
 
@@ -104,8 +118,7 @@ def overlap_by_size(
 
     One join serves every size, as each n-gram remembers the first reply that has it.
     """
-    index = sought_ngrams(ranked_corpus, texts, n).groupBy("ngram").agg(F.min("doc_rank").alias("first_doc"))
-    first_doc = F.col("first_doc")
+    index, first_doc = sought_ngrams(ranked_corpus, texts, F.col("doc_rank"), n), F.col("rank")
     is_indexed = [first_doc.isNotNull() if size == WHOLE_CORPUS else first_doc <= size for size in sizes]
     matched = F.array(*(F.sum(F.when(condition, F.col("count"))) for condition in is_indexed))
     probed = _probe(texts, index, ["run_id"], n)
@@ -130,8 +143,9 @@ def overlap_by_size(
 def copied_spans(texts: DataFrame, index: DataFrame, n: int = NGRAM_SIZE) -> DataFrame:
     """The maximal passages of each generation in which every n-gram is in the index."""
     positions = ngram_rows(with_words(texts), n).select("gen_id", "start", "ngram")
-    sample = ngram_rows(with_words(texts.sample(SAMPLED_SHARE, seed=0)), n)
-    hits = lookup(positions, _never_broadcast(index.select("ngram")), ["ngram"], ["gen_id", "start"], "semi", sample)
+    sample = ngram_rows(with_words(texts.sample(skew.SAMPLED_SHARE, seed=0)), n)
+    known = _never_broadcast(index.select("ngram"))
+    hits = skew.lookup(positions, known, ["ngram"], ["gen_id", "start"], "semi", sample)
     # Consecutive positions keep the same distance from their rank among a text's hits.
     streak = F.col("start") - F.row_number().over(Window.partitionBy("gen_id").orderBy("start"))
     spans = (
