@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, at, write_rows
 from trajkit.functions.keys import utc_hour
 from trajkit.models import ngram_index
 from trajkit.models.ngram_index import NgramIndex
@@ -74,6 +74,23 @@ def test_live_accuracy(spark, tables, replay, out):
     assert_same_rows(replay(LiveAccuracy(spark, out), "pair_scores").read(), expected)
 
 
+def test_a_batch_of_live_accuracy_touches_only_its_own_pairs_however_many_are_kept(spark, tmp_path, out):
+    def scores(pairs, subject, score, minute):
+        row = {"run_id": 1, "subject": subject, "score": score, "scored_at": at(minute)}
+        return [row | {"pair_id": pair, "score_id": 10_000 * minute + place} for place, pair in enumerate(pairs)]
+
+    job, inbox = LiveAccuracy(spark, out), tmp_path / "scores"
+    first = scores(range(1000), "chosen", 1.0, 0) + scores(range(900), "rejected", 0.0, 1)
+    corrections = scores(range(10), "rejected", 5.0, 2) + scores([3] * 5000, "chosen", None, 3)
+    for number, rows in enumerate([first, corrections]):
+        write_rows(inbox / f"{number}.parquet", "pair_scores", rows)
+        stream = job.start(stream_table(spark, "pair_scores", str(inbox)))
+        stream.awaitTermination()
+    (state,) = stream.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (1000, 10) and state.customMetrics["rocksdbGetCount"] <= 30
+    assert job.read().collect() == [(1, 899, 101, 890, 890 / 899)]
+
+
 def test_live_best_of_n(spark, tables, replay, out):
     best = replay(LiveBestOfN(spark, out), "generations", "generation_scores").read()
     expected = picks(scored_candidates(tables["generations"], tables["generation_scores"]))

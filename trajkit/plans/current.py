@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from trajkit.operators.logs import RUN_PAIR, SUBJECTS, entry_scores, newest_entries, score_entries
 from trajkit.operators.reports import WRITE_ORDER, current_reports, each_metric, parsed_reports
-from trajkit.operators.skew import fits_broadcast
 from trajkit.sources.keyed_table import KeyedTable
 
 
@@ -46,11 +45,3 @@ class CurrentScores:
 
     def read(self) -> DataFrame:
         return entry_scores(self._table.read())
-
-    def before_and_after(self, pair_scores: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The scores of just the pairs that these log rows are about: as stored, and as a merge would leave them."""
-        news = self._entries(pair_scores)
-        keys = news.select(*RUN_PAIR)
-        keys = F.broadcast(keys) if fits_broadcast(keys, F.lit(48)) else keys
-        stored = self._table.read(lambda rows: rows.join(keys, list(RUN_PAIR), "semi"))
-        return entry_scores(stored), entry_scores(newest_entries(stored.unionByName(news)))

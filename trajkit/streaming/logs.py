@@ -1,7 +1,7 @@
 """Figures kept current while evaluation logs arrive. Each job takes streams from ``stream_table``.
 
-No row is ever too late, so none of the jobs has a watermark and the state of those that drop copies grows with
-the log. They keep it in RocksDB.
+No row is ever too late, so none of the jobs has a watermark and their state grows with the log. They keep it in
+RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,39 +11,29 @@ from pyspark.sql.streaming import StreamingQuery
 from trajkit.functions.keys import utc_hour
 from trajkit.functions.numeric import ratio
 from trajkit.models.ngram_index import NgramIndex
-from trajkit.operators.accuracy import live_accuracy
 from trajkit.operators.best_of_n import scored_candidates, standing
 from trajkit.operators.logs import RUN_PAIR, diversity_texts
 from trajkit.operators.overlap import with_overlap_rate
-from trajkit.plans.current import CurrentScores
 from trajkit.sources.keyed_table import KeyedTable
-from trajkit.sources.schemas import SIDES
 from trajkit.sources.scratch import cached
 from trajkit.streaming.runner import start, state_on_disk, summed_table
+from trajkit.streaming.verdicts import COUNTS, count_changes
 
 
 class LiveAccuracy:
     """Each run's reward accuracy, while the scores of a pair's sides arrive apart and get corrected.
 
-    A batch changes the counts by what its own pairs add after it, less what they added before.
+    Each pair's newest scores are the stream's state. A batch looks up only its own pairs, and changes the counts by
+    what they add after it, less what they added before.
     """
 
-    _COUNTS = ("num_eval", "waiting", "correct")
-
     def __init__(self, spark: SparkSession, out_dir: str):
-        self._scores = CurrentScores(spark, f"{out_dir}/scores", SIDES)
-        self._counts = summed_table(spark, f"{out_dir}/accuracy", {"run_id": "bigint"}, self._COUNTS)
+        self._counts = summed_table(spark, f"{out_dir}/accuracy", {"run_id": "bigint"}, COUNTS)
         self._out_dir = out_dir
 
-    def _take(self, batch: DataFrame, batch_id: int) -> None:
-        before, after = (live_accuracy(scores).drop("accuracy") for scores in self._scores.before_and_after(batch))
-        withdrawn = before.withColumns({name: -F.col(name) for name in self._COUNTS})
-        # The counts go first: a replayed batch passes them over, and merging its scores again changes nothing.
-        self._counts.merge(after.unionByName(withdrawn), batch_id)
-        self._scores.merge(batch)
-
     def start(self, pair_scores: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(pair_scores.writeStream.foreachBatch(self._take), self._out_dir, every)
+        with state_on_disk(pair_scores.sparkSession):
+            return start(count_changes(pair_scores).writeStream.foreachBatch(self._counts.merge), self._out_dir, every)
 
     def read(self) -> DataFrame:
         return self._counts.read().withColumn("accuracy", ratio("correct", "num_eval"))
