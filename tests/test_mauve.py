@@ -5,6 +5,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, frame, records, write_tables
 from trajkit.models import kmeans
+from trajkit.models.pools import Pool, seeds
 from trajkit.plans.naturalness import measure_mauve, quantise_features
 from trajkit.queries import features
 from trajkit.sources.tables import Tables
@@ -69,6 +70,27 @@ def test_clusters_that_do_not_settle_are_an_error(spark, awkward_dir, out, monke
         quantise_features(Tables(spark, awkward_dir)["text_features"], out)
 
 
+def test_bounds_spare_most_searches_and_change_no_assignment():
+    draws = np.random.default_rng(0)
+    points = np.rint(1000 * draws.normal(np.repeat(draws.normal(0, 4, (20, 6)), 200, axis=0)))
+    run = kmeans.Clustering(points[::200], points[::200])
+    members, searched = run.unassigned(points), []
+    for _ in range(6):
+        searched.append(run.reassign(members))
+        assert (members["cluster"] == np.linalg.norm(points[:, None] - run.centres, axis=2).argmin(axis=1)).all()
+        used, sizes = np.unique(members["cluster"], return_counts=True)
+        run = run.advanced(used, sizes, np.array([points[members["cluster"] == one].sum(axis=0) for one in used]))
+    assert searched[0] == len(points) and searched[-1] < len(points) / 10
+
+
+def test_seeding_finds_tiny_distant_clusters_that_a_uniform_draw_would_miss(spark):
+    axes = np.eye(32)
+    vectors = np.vstack([np.random.default_rng(0).normal(axes[0], 1e-4, (3000, 32)), axes[1:5]])
+    table = frame(spark, "text_features", feature_rows((None, vectors))).repartition(3)
+    (chosen,) = seeds(table, {1: Pool(5, np.zeros(32), 2**16 * axes)}).values()
+    assert sorted(chosen.argmax(axis=1)) == [0, 1, 2, 3, 4]
+
+
 def area(human_counts, model_counts):
     p, q = (np.array(counts) / sum(counts) for counts in (human_counts, model_counts))
 

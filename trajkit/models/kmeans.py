@@ -1,10 +1,8 @@
-"""K-means on the projected pool of every run, with many runs advancing in each pass over the vectors.
+"""K-means on the projected pool of every run, with many runs advancing in each pass.
 
-This is Lloyd's algorithm as MLlib runs it: centres are broadcast, tasks assign their vectors and return sums
-per cluster. MLlib would need its own series of jobs, and its own copy of the human vectors, for every run.
-
-Projections and centres lie on an integer grid far finer than any cluster. Distances and sums are then exact,
-so equal vectors share a cluster and the result does not depend on how the vectors are partitioned.
+Centres are broadcast, and tasks return sums per cluster. MLlib would need its own series of jobs for every run. Each
+point is stored with its cluster and a lower bound on its distance to all other centres (Hamerly, 2010). A pass searches
+the centres once at most, and only for the points whose bound no longer proves that they stay.
 """
 
 import functools
@@ -13,16 +11,15 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trajkit.models.pca import rows_by_owner, unit_vectors
+from trajkit.models.pca import rows_by_owner
+from trajkit.models.pools import Pool, in_pools, projected, search, seeds
 from trajkit.operators.relational import in_pages
+from trajkit.sources.scratch import discard, materialize
 from trajkit.sources.tables import small_table
 
-VECTORS_PER_CLUSTER = 10
-MIN_CLUSTERS = 2
-MAX_CLUSTERS = 500
 # Clusterings settle within a few dozen passes. One that has not by this many goes in circles.
 MAX_PASSES = 1000
 # A clustering is settled when at most this share of the pool lies nearer to another cluster's mean.
@@ -30,9 +27,9 @@ SETTLED_SHARE = 0.04
 
 # Bounds what is sent to the tasks and fetched per pass: 64 runs of 500 centres in 32 dimensions take 8 MB.
 _DIMENSIONS_PER_PAGE = 64 * 32
-_GRID_STEPS_PER_DEVIATION = 2**16
 _MIN_FILLED_SHARE = 0.9
-_ROWS_PER_BLOCK = 256
+# Points are stored in packed blocks, as a row each would cost more to write than the search that it saves.
+_BLOCK_BYTES = 16 * 2**10
 _ASSIGNMENTS = "run_id bigint, feature_id bigint, is_human boolean, cluster_id int, clusters int"
 
 
@@ -41,144 +38,137 @@ class UnsettledError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class _Clustering:
-    """One run's state: ``centres`` define its clusters, and ``means`` are those clusters' means once known."""
-
-    k: int
-    origin: np.ndarray
-    axes: np.ndarray
-    seeds: np.ndarray | None = None
-    centres: np.ndarray | None = None
-    means: np.ndarray | None = None
-    filled_share: float = 0.0
-
-    @classmethod
-    def of(cls, projection: Row) -> "_Clustering":
-        smaller_side = min(projection.human_size, projection.pool_size - projection.human_size)
-        k = min(max(smaller_side // VECTORS_PER_CLUSTER, MIN_CLUSTERS), MAX_CLUSTERS)
-        scale = _GRID_STEPS_PER_DEVIATION / projection.deviation
-        return cls(k, np.array(projection.mean), np.array(projection.components).T * scale)
-
-    def project(self, vectors: np.ndarray) -> np.ndarray:
-        return np.rint((vectors - self.origin) @ self.axes)
+class Clustering:
+    """One run's ``centres``, and the longest ``shift`` by which one of them has just moved."""
 
-    def seeded(self, seeds: np.ndarray) -> "_Clustering":
-        return replace(self, seeds=seeds, means=seeds)
+    seeds: np.ndarray
+    centres: np.ndarray
+    shift: float = 0.0
+    filled_share: float = 0.0
 
-    def advanced(self, clusters: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> "_Clustering":
+    @property
+    def member(self) -> np.dtype:
+        place = [("cluster", "<i4"), ("previous", "<i4"), ("bound", "<f8"), ("point", "<f8", self.centres.shape[1:])]
+        return np.dtype([("feature_id", "<i8"), ("is_human", "?"), *place], align=True)
+
+    def unassigned(self, points: np.ndarray) -> np.ndarray:
+        members = np.zeros(len(points), self.member)
+        members["point"], members["cluster"] = points, -1
+        return members
+
+    def reassign(self, members: np.ndarray) -> int:
+        """Bring the members' clusters and bounds up to date, and return how many of them needed a search."""
+        members["previous"] = members["cluster"]
+        members["bound"] -= self.shift
+        own = np.linalg.norm(members["point"] - self.centres[members["cluster"]], axis=1)
+        # The margin of one grid step leaves ties and rounding to the search.
+        doubtful = np.flatnonzero(own + 1 >= members["bound"])
+        members["cluster"][doubtful], _, runner_up = search(members["point"][doubtful], self.centres)
+        members["bound"][doubtful] = np.sqrt(runner_up)
+        return len(doubtful)
+
+    def advanced(self, clusters: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> "Clustering":
         """Move the centres to the means. A cluster that lost all its members starts again from its seed."""
         means = self.seeds.copy()
         means[clusters] = np.rint(sums[:, : means.shape[1]] / sizes[:, None])
-        return replace(self, centres=self.means, means=means, filled_share=len(clusters) / len(means))
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    half_norms = (centres**2).sum(axis=1) / 2
-    blocks = (points[start : start + _ROWS_PER_BLOCK] for start in range(0, len(points), _ROWS_PER_BLOCK))
-    return np.concatenate([(half_norms - block @ centres.T).argmin(axis=1) for block in blocks])
-
-
-def _pools(batch: pa.RecordBatch, runs: dict[int, _Clustering]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each run, the row numbers and the projections of the batch's vectors that belong to its pool."""
-    vectors, owned, nothing = unit_vectors(batch), rows_by_owner(batch), np.empty(0, np.int64)
-    for run_id, run in runs.items():
-        rows = np.concatenate([owned.get(None, nothing), owned.get(run_id, nothing)])
-        if len(rows):
-            yield run_id, rows, run.project(vectors[rows])
-
-
-def _in_pools(vectors: DataFrame, runs: dict[int, _Clustering]) -> DataFrame:
-    return vectors.where(F.col("run_id").isNull() | F.col("run_id").isin(*runs))
-
-
-def _lots(points: np.ndarray) -> np.ndarray:
-    """A hash of each grid point."""
-    factors = np.random.default_rng(0).integers(2**63, size=points.shape[1])
-    return points.astype(np.int64) @ factors
-
-
-def _seed(vectors: DataFrame, runs: dict[int, _Clustering]) -> dict[int, _Clustering]:
-    """Draw each pool's first centres at random from its different projections: the k with the lowest hashes."""
-
-    def task_draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        drawn = {}
-        for batch in batches:
-            for run_id, _, points in _pools(batch, runs):
-                points = np.vstack([points, drawn.get(run_id, points[:0])])
-                drawn[run_id] = points[np.unique(_lots(points), return_index=True)[1][: runs[run_id].k]]
-        for run_id, points in drawn.items():
-            yield pa.record_batch({"run_id": np.full(len(points), run_id), "lot": _lots(points), "point": list(points)})
-
-    lowest = (
-        _in_pools(vectors, runs)
-        .mapInArrow(task_draws, "run_id bigint, lot bigint, point array<double>")
-        .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("run_id").orderBy("lot")))
-        .where(F.col("place") <= max(run.k for run in runs.values()))
-    )
-    (batch,) = lowest.toArrow().sort_by("lot").combine_chunks().to_batches()
-    points = batch["point"].to_numpy(zero_copy_only=False)
-    return {run: runs[run].seeded(np.stack(points[rows[: runs[run].k]])) for run, rows in rows_by_owner(batch).items()}
-
-
-def _cluster_sums(vectors: DataFrame, runs: dict[int, _Clustering]) -> pa.RecordBatch:
-    """Assign every pool to its ``means``. Per cluster: size, the members that ``centres`` put elsewhere, and sums."""
-    width = 2 + max(run.axes.shape[1] for run in runs.values())
-
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {run_id: np.zeros((len(run.means), width), np.int64) for run_id, run in runs.items()}
-        for batch in batches:
-            for run_id, _, points in _pools(batch, runs):
-                run = runs[run_id]
-                nearest = _nearest(points, run.means)
-                before = -1 if run.centres is None else _nearest(points, run.centres)
-                for column, values in enumerate([None, nearest != before, *points.T]):
-                    totals[run_id][:, column] += np.bincount(nearest, values, len(run.means)).astype(np.int64)
+        shift = np.linalg.norm(means - self.centres, axis=1).max()
+        return replace(self, centres=means, shift=shift, filled_share=len(clusters) / len(means))
+
+
+def _as_blocks(run_id: int, members: np.ndarray) -> dict:
+    blocks = [block.tobytes() for block in np.array_split(members, members.nbytes // _BLOCK_BYTES + 1)]
+    return {"run_id": np.full(len(blocks), run_id), "members": pa.array(blocks, pa.binary())}
+
+
+def _members(batches: Iterator[pa.RecordBatch], runs: dict[int, Clustering]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for run_id, rows in rows_by_owner(batch).items():
+            yield run_id, np.frombuffer(bytearray().join(batch["members"].take(rows).to_pylist()), runs[run_id].member)
+
+
+def _blocks_of(state: DataFrame, runs: dict[int, Clustering]) -> DataFrame:
+    return state.where(F.isnotnull("members") & F.col("run_id").isin(*runs)).select("run_id", "members")
+
+
+def _first_state(vectors: DataFrame, pools: dict[int, Pool], runs: dict[int, Clustering]) -> DataFrame:
+    def enrol(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run_id, ids, points in projected(batches, pools):
+            members = runs[run_id].unassigned(points)
+            members["feature_id"], members["is_human"] = ids["feature_id"], ids["run_id"].is_null()
+            yield pa.record_batch(_as_blocks(run_id, members))
+
+    return in_pools(vectors, pools).mapInArrow(enrol, "run_id bigint, members binary")
+
+
+def _next_state(state: DataFrame, runs: dict[int, Clustering]) -> DataFrame:
+    """The reassigned ``members``, and in further rows each task's ``sums`` per ``cluster``: size, newcomers, points."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {run_id: np.zeros(np.add(run.centres.shape, (0, 2)), np.int64) for run_id, run in runs.items()}
+        layout = pa.schema(dict(run_id=pa.int64(), members=pa.binary(), cluster=pa.int64(), sums=pa.list_(pa.int64())))
+        for run_id, members in _members(batches, runs):
+            runs[run_id].reassign(members)
+            clusters, sums = members["cluster"], totals[run_id]
+            for column, values in enumerate([None, clusters != members["previous"], *members["point"].T]):
+                sums[:, column] += np.bincount(clusters, values, len(sums)).astype(np.int64)
+            blocks = _as_blocks(run_id, members)
+            yield pa.record_batch(dict.fromkeys(layout.names, [None] * len(blocks["run_id"])) | blocks, layout)
         for run_id, sums in totals.items():
-            used = np.flatnonzero(sums[:, 0])
-            if len(used):
-                yield pa.record_batch({"run_id": np.full(len(used), run_id), "cluster": used, "sums": list(sums[used])})
+            rows = [{"run_id": run_id, "cluster": used, "sums": sums[used]} for used in np.flatnonzero(sums[:, 0])]
+            yield pa.RecordBatch.from_pylist(rows, layout)
+
+    schema = "run_id bigint, members binary, cluster bigint, sums array<bigint>"
+    return materialize(_blocks_of(state, runs).mapInArrow(assign, schema))
+
+
+def _totals(state: DataFrame, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each run's clusters in use, and their sums over all tasks."""
+    summed = F.expr(f"array({', '.join(f'zeroifnull(sum(get(sums, {column})))' for column in range(width))})")
+    totals = state.where(F.isnotnull("cluster")).groupBy("run_id", "cluster").agg(summed.alias("sums"))
+    (batch,) = totals.toArrow().combine_chunks().to_batches()
+    clusters, sums = batch["cluster"].to_numpy(), batch["sums"].flatten().to_numpy().reshape(-1, width)
+    return ((run_id, clusters[rows], sums[rows]) for run_id, rows in rows_by_owner(batch).items())
 
-    partial = _in_pools(vectors, runs).mapInArrow(task_sums, "run_id bigint, cluster bigint, sums array<bigint>")
-    summed = F.expr(f"array({', '.join(f'sum(sums[{column}])' for column in range(width))})")
-    (batch,) = partial.groupBy("run_id", "cluster").agg(summed.alias("sums")).toArrow().combine_chunks().to_batches()
-    return batch
 
+def _assignments(state: DataFrame, pools: dict[int, Pool], runs: dict[int, Clustering]) -> DataFrame:
+    """The clusters from before the last pass, which that pass has shown to be settled."""
 
-def _settle(vectors: DataFrame, moving: dict[int, _Clustering]) -> dict[int, _Clustering]:
-    """Iterate until every run has settled. Each stops on its own, so its result does not depend on the others."""
-    settled = {}
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run_id, members in _members(batches, runs):
+            yield pa.record_batch(
+                {
+                    "run_id": np.full(len(members), run_id),
+                    "feature_id": members["feature_id"],
+                    "is_human": members["is_human"],
+                    "cluster_id": members["previous"],
+                    "clusters": np.full(len(members), pools[run_id].k, np.int32),
+                }
+            )
+
+    return _blocks_of(state, runs).mapInArrow(unpack, _ASSIGNMENTS)
+
+
+def _settle(vectors: DataFrame, pools: dict[int, Pool]) -> Iterator[DataFrame]:
+    """The assignments of the runs as they settle. Each stops on its own, so its result does not depend on others."""
+    moving = {run_id: Clustering(points, points) for run_id, points in seeds(vectors, pools).items()}
+    state, spent = _first_state(vectors, pools, moving), []
     for _ in range(MAX_PASSES):
-        batch = _cluster_sums(vectors, moving)
-        clusters, totals = batch["cluster"].to_numpy(), batch["sums"].flatten().to_numpy().reshape(batch.num_rows, -1)
-        for run_id, rows in rows_by_owner(batch).items():
-            run, sizes, moved, sums = moving.pop(run_id), totals[rows, 0], totals[rows, 1], totals[rows, 2:]
+        state, runs, moving, settled = _next_state(state, moving), moving, {}, {}
+        discard(*spent)
+        for run_id, clusters, totals in _totals(state, 2 + max(run.centres.shape[1] for run in runs.values())):
+            run, sizes, moved, sums = runs[run_id], totals[:, 0], totals[:, 1], totals[:, 2:]
             if moved.sum() <= SETTLED_SHARE * sizes.sum() and run.filled_share >= _MIN_FILLED_SHARE:
                 settled[run_id] = run
             else:
-                moving[run_id] = run.advanced(clusters[rows], sizes, sums)
+                moving[run_id] = run.advanced(clusters, sizes, sums)
+        if settled:
+            yield _assignments(state, pools, settled)
         if not moving:
-            return settled
+            return
+        spent = [] if settled else [state]
     raise UnsettledError(f"The clusters of runs {sorted(moving)} had not settled after {MAX_PASSES} passes.")
 
 
-def _assign(vectors: DataFrame, runs: dict[int, _Clustering]) -> DataFrame:
-    def task_assignments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run_id, rows, points in _pools(batch, runs):
-                yield pa.record_batch(
-                    {
-                        "run_id": np.full(len(rows), run_id),
-                        "feature_id": batch["feature_id"].take(rows),
-                        "is_human": batch["run_id"].is_null().take(rows),
-                        "cluster_id": _nearest(points, runs[run_id].centres).astype(np.int32),
-                        "clusters": np.full(len(rows), runs[run_id].k, np.int32),
-                    }
-                )
-
-    return _in_pools(vectors, runs).mapInArrow(task_assignments, _ASSIGNMENTS)
-
-
 def cluster_pools(vectors: DataFrame, projections: DataFrame, dimensions: int) -> DataFrame:
     """One row per run and pool vector: ``is_human``, its ``cluster_id`` and the run's number of ``clusters``.
 
@@ -187,6 +177,5 @@ def cluster_pools(vectors: DataFrame, projections: DataFrame, dimensions: int) -
     assignments = [small_table(vectors.sparkSession, [], _ASSIGNMENTS)]
     runs_per_page = max(1, _DIMENSIONS_PER_PAGE // dimensions)
     for page in in_pages(projections.where(F.col("human_size") > 0), "run_id", runs_per_page):
-        seeded = _seed(vectors, {projection.run_id: _Clustering.of(projection) for projection in page})
-        assignments.append(_assign(vectors, _settle(vectors, seeded)))
+        assignments += _settle(vectors, {projection.run_id: Pool.of(projection) for projection in page})
     return functools.reduce(DataFrame.unionByName, assignments)
