@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, shuffled
+from trajkit.operators.best_of_n import score_counts, score_lists
 from trajkit.operators.ranking import with_previous, with_row_number, with_running_total
 from trajkit.operators.relational import in_pages
 from trajkit.operators.skew import lookup
@@ -53,6 +54,15 @@ def test_salted_lookup(spark, skewed, how):
     assert largest_task(salted) < ROWS / 3
 
 
+def test_a_prompt_with_half_the_candidates_shuffles_only_its_different_scores(skewed):
+    candidates = skewed.where("key = 7").selectExpr("1 AS run_id", "key AS pair_id", "double(amount) AS score", "id")
+    lists = score_lists(score_counts(candidates.coalesce(2)))
+    assert sum(shuffled(lists, "shuffleRecordsWritten")) <= 3 * 50
+    assert lists.first().all_scores == sorted((row.score for row in candidates.collect()), reverse=True)
+    lots = (score_counts(candidates.where(condition)) for condition in ("id < 999", "id >= 999"))
+    assert score_lists(next(lots).union(next(lots))).collect() == lists.collect()
+
+
 def test_pages_cover_every_row_once(spark):
     pages = [[row.id for row in page] for page in in_pages(spark.range(6), "id", 3)]
     assert pages == [[0, 1, 2], [3, 4, 5]]

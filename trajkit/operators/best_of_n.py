@@ -29,19 +29,35 @@ def standing(*payload: Column | str) -> Column:
     return F.struct((-F.col("score")).alias("behind"), "sample_no", "gen_id", "score", *payload)
 
 
+def score_counts(candidates: DataFrame) -> DataFrame:
+    """How often each prompt has each ``score``. A prompt moves only its different scores, however many it has."""
+    return candidates.groupBy(*RUN_PAIR, "score").count()
+
+
+def score_lists(counts: DataFrame) -> DataFrame:
+    """Each prompt's ``all_scores`` from best to worst, spelt out only after the last shuffle.
+
+    ``counts`` may be the union of the ``score_counts`` of any lots of the candidates.
+    """
+    falling = F.sort_array(F.collect_list(F.struct("score", F.col("count").cast("int").alias("times"))), asc=False)
+    spelt_out = F.flatten(F.transform(falling, lambda entry: F.array_repeat(entry.score, entry.times)))
+    return counts.groupBy(*RUN_PAIR).agg(spelt_out.alias("all_scores"))
+
+
 def picks(candidates: DataFrame, list_scores: bool = False) -> DataFrame:
     """Each prompt's best and worst candidate and their scores.
 
     ``list_scores`` adds ``all_scores`` from best to worst, the one column that grows with a group.
     """
-    listed = {"all_scores": F.sort_array(F.collect_list("score"), asc=False)} if list_scores else {}
     ends = candidates.groupBy(*RUN_PAIR).agg(
         F.count("*").alias("candidates"),
         F.min(standing("reply")).alias("best"),
         F.max(standing("reply")).alias("worst"),
-        *(scores.alias(name) for name, scores in listed.items()),
     )
-    shown = ("gen_id", "reply", "score")
+    if list_scores:
+        # The planner sizes an array as one element, so it would broadcast the lists.
+        ends = ends.join(score_lists(score_counts(candidates)).hint("merge"), list(RUN_PAIR))
+    shown, listed = ("gen_id", "reply", "score"), ["all_scores"] if list_scores else []
     fields = (F.col(end)[name].alias(f"{end}_{name}") for end in ("best", "worst") for name in shown)
     spread = F.col("best.score") - F.col("worst.score")
     return ends.select(*RUN_PAIR, "candidates", *fields, *listed, spread.alias("score_spread"))

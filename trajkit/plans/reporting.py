@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trajkit.functions.json_text import json_object, json_value
+from trajkit.operators.best_of_n import score_counts, score_lists
 from trajkit.operators.logs import RUN_PAIR
 from trajkit.operators.reports import check_bodies, each_metric, gains_over_baseline, parsed_reports
 from trajkit.operators.runs import OK, default_report_path, latest_per_path, uses_best_of_n, uses_reward_model
@@ -19,7 +20,6 @@ from trajkit.sources.tables import save_table
 
 SHOWN_SAMPLES = 10
 
-_MAX_LISTED_SCORES = 10_000
 _HEADLINES = (
     "eval_mode string, model_name string, model_override string, profile string, checkpoint string, "
     "implicit_reward_accuracy double, rm_first_turn_accuracy struct<accuracy:double>, "
@@ -48,11 +48,10 @@ def _shown_samples(evaluation: Evaluation, count: int) -> DataFrame:
 
 
 def _shown_picks(evaluation: Evaluation, count: int) -> DataFrame:
-    """Scores are listed only for the prompts shown. One with more candidates than anyone could read is not shown."""
-    readable = evaluation.picks.where(F.col("candidates") <= _MAX_LISTED_SCORES)
-    shown = materialize(_first_of_each_run(readable, ["pair_id"], count))
+    """Scores are listed only for the prompts shown, but for those in full."""
+    shown = materialize(_first_of_each_run(evaluation.picks, ["pair_id"], count))
     scores = sized_lookup(evaluation.candidates, shown.select(*RUN_PAIR), RUN_PAIR, ["gen_id"], "semi", F.lit(48))
-    listed = scores.groupBy(*RUN_PAIR).agg(F.sort_array(F.collect_list("score"), asc=False).alias("all_scores"))
+    listed = score_lists(score_counts(scores))
     ends = {end: _section(text=f"{end}_reply", rm_score=f"{end}_score") for end in ("best", "worst")}
     pick = _section(prompt="prompt", **ends, all_scores="all_scores", score_spread="score_spread")
     return _listed(shown.join(listed, list(RUN_PAIR)), pick, "picks")
