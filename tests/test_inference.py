@@ -3,6 +3,7 @@
 import shutil
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.helpers import at, shard_row, write_tables
@@ -36,11 +37,15 @@ def test_logs_written_with_plugged_in_models_can_be_evaluated(spark, small_dir,
         def __init__(self, model_name, checkpoint_path):
             self.name = checkpoint_path or model_name
 
-        def reply(self, prompts, seeds, temperature, top_p, max_new_tokens):
-            return [f"{self.name} {temperature} {top_p} {max_new_tokens}" for _ in prompts]
+        def tokenize(self, conversations, limit):
+            return pa.array([[1, 1 + ("good" in str(turns))] for turns in conversations], pa.list_(pa.int32()))
 
-        def token_logprobs(self, conversations):
-            return [[(1, None), (1, ("good" in str(turns)) * (self.name == "c") - 2.0)] for turns in conversations]
+        def logprobs(self, sequences, starts):
+            return pa.array([[(last == 2) * (self.name == "c") - 2.0] for _, last in sequences.to_pylist()])
+
+        def reply(self, prompts, seeds, sampling):
+            text = f"{self.name} {sampling.temperature} {sampling.top_p} {sampling.max_new_tokens}"
+            return self.tokenize(prompts, None), pa.repeat(text, len(prompts))
 
         def embed(self, texts):
             return [[float(len(text))] for text in texts]

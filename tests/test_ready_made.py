@@ -41,7 +41,7 @@ def test_tokenized_feed_equals_cutting_each_turn_from_the_left(spark, awkward_di
 def test_vectors_equal_reading_token_by_token(spark, awkward_dir):
     encoder = Network.find(Tables(spark, awkward_dir)["networks"], "features", TEXT_ENCODER)
     texts = ["", "?", "a b c a b. " * 400]
-    for text, vector in zip(texts, encoder.encode(texts)):
+    for text, vector in zip(texts, encoder.embed(texts)):
         state = np.zeros(3)
         for token in list(plain_tokens(encoder.pieces, text))[:512]:
             state = encoder.decay * state + encoder.embedding[token]
@@ -49,11 +49,12 @@ def test_vectors_equal_reading_token_by_token(spark, awkward_dir):
 
 
 def test_a_damaged_network_is_missing_and_no_older_one_stands_in(spark):
-    sound = dict(kind="chat", pieces=["", ""], decay=[0.5], embedding=[1.0, 2.0], head=[1.0], bias=[0.0])
-    damages = [{}, {"pieces": ["", None]}, {"decay": [1.5]}, {"head": [1.0, 1.0]}, {"bias": [math.nan]}, {"bias": []}]
+    sound = dict(kind="chat", pieces=["", ""], decay=[0.5], embedding=[1.0, 2.0], head=[1.0, 1.0], bias=[0.0, 0.0])
+    damages = [{}, {"pieces": ["", None]}, {"decay": [1.5]}, {"head": [1.0]}, {"bias": [0.0, math.nan]}, {"bias": []}]
+    damages.append({"head": [1.0], "bias": [0.0]})
     rows = [sound | {"network_id": 0, "model_path": str(damage)} for damage in damages]
     table = frame(spark, "networks", rows + [row | damage | {"network_id": 1} for row, damage in zip(rows, damages)])
-    assert [Network.find(table, "chat", str(damage)) is None for damage in damages] == [False] + [True] * 5
+    assert [Network.find(table, "chat", str(damage)) is None for damage in damages] == [False] + [True] * 6
 
 
 def test_queries_without_their_network_give_no_rows(spark, tmp_path):

@@ -8,18 +8,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trajkit.models.ready_made import SavedNetworks
 from trajkit.models.scorers import WordScorer
 from trajkit.operators.configurations import dry_run
 from trajkit.operators.overlap import NGRAM_SIZE
 from trajkit.operators.split import DEFAULT_SPLIT, SplitRule
 from trajkit.plans import dataset, reporting
 from trajkit.plans.configured import ConfiguredData, evaluate_configured, export_configured_feeds, pairs_and_rule
-from trajkit.plans.evaluation import METRICS, evaluate, held_out_pairs
+from trajkit.plans.evaluation import METRICS, evaluate, held_out_pairs, requested_runs
 from trajkit.plans.extra_metrics import DEFAULT_SUITE, SuiteSettings, run_extra_metrics
 from trajkit.plans.feeds import STAGES, prepare_feeds
 from trajkit.plans.incremental import PairStore
+from trajkit.plans.saved_models import evaluate_models, run_best_of_n
 from trajkit.plans.scoring import score_and_measure
+from trajkit.plans.versions import split_versions
 from trajkit.queries.catalog import all_queries
+from trajkit.sources.manifest import MANIFEST_SETTING
 from trajkit.sources.reports import read_report_tree
 from trajkit.sources.schemas import TABLES
 from trajkit.sources.scratch import clear_scratch
@@ -51,6 +55,12 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(dataset.build_dataset(spark, args.shards, args.out, _settings(args)).counts))
 
 
+def _split(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write train and test tables in which each folder of shards is split on its own."""
+    pairs = split_versions(spark, args.shards, args.out, _settings(args))
+    _show(pairs.groupBy("folder", "split").count().orderBy("folder", "split"))
+
+
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show each split's distributions of turns and tokens, and its first pairs."""
     inspection = dataset.inspect_dataset(spark, args.shards, _settings(args), args.samples)
@@ -87,6 +97,22 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     reporting.export_reports(evaluation, f"{args.out}/reports", paths, args.num_samples, extra)
 
 
+def _saved_models(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame, SavedNetworks]:
+    tables = Tables(spark, args.tables)
+    runs, test = requested_runs(tables, args.run_id), held_out_pairs(_pairs(spark, args), _rule(args), args.max_eval)
+    return runs, test, SavedNetworks.named_by(runs, tables["networks"])
+
+
+def _evaluate_models(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Measure the runs on the test split straight from their saved networks."""
+    _show(evaluate_models(*_saved_models(spark, args), args.out).orderBy("run_id"))
+
+
+def _best_of_n(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Let each run's model write its candidates for the test prompts, and its judge rank them."""
+    _show(run_best_of_n(*_saved_models(spark, args), args.out, args.draw_seed).summary.orderBy("run_id"))
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Judge the test pairs with a reward model."""
     scorer = WordScorer(spark.read.schema(TABLES["scorer_weights"]).parquet(args.model))
@@ -122,8 +148,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream arriving shards into a lasting pair table."""
-    rows = stream_shards(spark, args.shards, vote_type=args.vote_type)
-    ShardIngest(spark, args.out, args.threshold).start(rows, args.every).awaitTermination()
+    job = ShardIngest(spark, args.out, args.threshold, note_types=True)
+    job.start(stream_shards(spark, args.shards), args.every).awaitTermination()
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     judging.add_argument("--max-eval", type=int, help="use only this many test pairs (default: all)")
 
     parser = argparse.ArgumentParser(prog="trajkit")
+    parser.add_argument("--manifest", help="folder in which what is known about shard files is kept between runs")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, options: argparse.ArgumentParser | None, *paths: str) -> argparse.ArgumentParser:
@@ -172,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_build, loading, "shards", "out")
+    command(_split, loading, "shards", "out")
     command(_inspect, loading, "shards").add_argument("--samples", type=int, default=2, help="pairs shown per split")
     command(_dry_run, seeded, "shards", "tables")
     command(_config_feeds, configured, "shards", "tables", "out")
@@ -180,10 +208,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_export, loading, "shards", "out").add_argument("--max-rows", type=int, default=DEFAULT_SHARD_ROWS)
     command(_load, filtering, "shards", "out")
     command(_score, judging, "shards", "model", "out")
+    command(_watch, filtering, "shards", "out").add_argument("--every", help="keep running, as in '5 minutes'")
+    command(_evaluate_models, judging, "shards", "tables", "out").add_argument("--run-id", type=int)
 
-    watching = command(_watch, filtering, "shards", "out")
-    watching.add_argument("--every", help="keep running, as in '5 minutes'")
-    watching.add_argument("--vote-type", default="double", help="how the shards store score_delta, such as bigint")
+    drawing = command(_best_of_n, judging, "shards", "tables", "out")
+    drawing.add_argument("--run-id", type=int, help="take only this run")
+    drawing.add_argument("--draw-seed", type=int, default=0, help="seed of the sampled replies")
 
     evaluating = command(_evaluate, judging, "shards", "tables", "out")
     evaluating.add_argument("--run-id", type=int, help="evaluate only this run")
@@ -209,6 +239,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("trajkit").setLevel(logging.INFO)
     quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
     spark = SparkSession.builder.appName("trajkit").config(map=quiet).getOrCreate()
+    if args.manifest:
+        spark.conf.set(MANIFEST_SETTING, args.manifest)
     try:
         args.run(spark, args)
     except (FileNotFoundError, ValueError) as error:

@@ -1,4 +1,7 @@
-"""The tokeniser and the text encoder that a row of the ``networks`` table describes."""
+"""The small tokenisers, chat models, judges and text encoders that the rows of the ``networks`` table describe.
+
+They plug into the jobs exactly as a large model would, and serve to try a job out on ordinary executors.
+"""
 
 import math
 import re
@@ -8,13 +11,23 @@ from functools import cached_property
 from itertools import groupby, repeat
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from trajkit.operators.inference import Sampling
+from trajkit.operators.relational import latest
+from trajkit.operators.skew import fits_broadcast
+
 BASE_MODEL = "example-org/Quorvel-1B-Chat"
 TEXT_ENCODER = "example-org/text-encoder"
 ENCODER_CONTEXT = 512
 UNKNOWN_TOKEN, END_OF_TURN = 0, 1
+REPLY_CUE = "assistant:\n"
+
+_LISTS = ("pieces", "decay", "embedding", "head", "bias")
+_TOKEN_IDS = pa.list_(pa.int32())
 
 
 def _longest_of(pieces: list[str]) -> str:
@@ -26,6 +39,20 @@ def _longest_of(pieces: list[str]) -> str:
     return f"(?:{'|'.join(branches)}){'?' * ('' in pieces)}" if branches else ""
 
 
+def _log_softmax(outputs: np.ndarray) -> np.ndarray:
+    lowered = outputs - outputs.max(axis=1, keepdims=True)
+    return lowered - np.log(np.exp(lowered).sum(axis=1, keepdims=True))
+
+
+def _nucleus_draws(outputs: np.ndarray, lots: np.ndarray, sampling: Sampling) -> np.ndarray:
+    """Per row, the token that its lot picks among the fewest likeliest ones whose chances reach ``top_p``."""
+    chances = np.exp(_log_softmax(outputs / sampling.temperature))
+    rows, order = np.arange(len(lots)), np.argsort(-chances, axis=1)
+    reached = np.take_along_axis(chances, order, axis=1).cumsum(axis=1)
+    mass = reached[rows, (reached[:, :-1] < sampling.top_p).sum(axis=1)]
+    return order[rows, (reached <= (lots * mass)[:, None]).sum(axis=1)]
+
+
 @dataclass(frozen=True)
 class Network:
     """A vocabulary of ``pieces``, and the weights of a layer that sums their embeddings with a ``decay`` over time."""
@@ -35,21 +62,29 @@ class Network:
     embedding: np.ndarray
     head: np.ndarray
     bias: np.ndarray
+    pad_token_id = END_OF_TURN
 
     @classmethod
-    def find(cls, networks: DataFrame, kind: str, model_path: str) -> "Network | None":
-        """The newest network of that kind and path, or None if there is none or it is damaged."""
-        named = networks.where((F.col("kind") == kind) & (F.col("model_path") == model_path))
-        row = named.orderBy(F.desc("network_id")).select("pieces", "decay", "embedding", "head", "bias").first()
-        if row is None or not all(row) or any(None in values for values in row):
+    def of(cls, row: Row) -> "Network | None":
+        """The network of a row, or None if it is damaged."""
+        pieces, *weights = lists = [row[name] for name in _LISTS]
+        if not all(lists) or any(None in values for values in lists):
             return None
-        pieces, (decay, embedding, head, bias) = row.pieces, map(np.array, row[1:])
+        decay, embedding, head, bias = map(np.array, weights)
         fits = len(embedding) == len(pieces) * len(decay) and len(head) == len(bias) * len(decay) and len(pieces) > 1
-        is_sound = all(math.isfinite(sum(values)) for values in row[1:]) and 0 <= decay.min() and decay.max() <= 1
-        if not (fits and is_sound):
+        is_sound = all(math.isfinite(sum(values)) for values in weights) and 0 <= decay.min() and decay.max() <= 1
+        outputs = {"chat": len(pieces), "reward": 1, "tone": 2}.get(row.kind, len(bias))
+        if not (fits and is_sound and len(bias) == outputs):
             return None
         return cls(pieces, decay, embedding.reshape(len(pieces), -1), head.reshape(len(bias), -1), bias)
 
+    @classmethod
+    def find(cls, networks: DataFrame, kind: str, model_path: str) -> "Network | None":
+        """The newest network of that kind and path, or None if there is none or it is damaged."""
+        named = networks.where((F.col("kind") == kind) & (F.col("model_path") == model_path))
+        row = named.orderBy(F.desc("network_id")).first()
+        return row and cls.of(row)
+
     @cached_property
     def _tokens(self) -> dict[str, int]:
         return {piece: token for token, piece in reversed(list(enumerate(self.pieces))) if piece}
@@ -58,21 +93,81 @@ class Network:
     def _pattern(self) -> re.Pattern:
         return re.compile("|".join(filter(None, [_longest_of(sorted(self._tokens)), "."])), re.DOTALL)
 
-    def tokenize(self, text: str) -> list[int]:
+    @cached_property
+    def _longest_piece(self) -> int:
+        return max(1, *map(len, self.pieces))
+
+    def _cut(self, text: str, limit: int | None = None) -> list[int]:
         """Cut from the left, taking the longest piece each time, or the unknown token for one character."""
-        return list(map(self._tokens.get, self._pattern.findall(text), repeat(UNKNOWN_TOKEN)))
-
-    def tokenize_turns(self, turns: Sequence[dict]) -> list[int]:
-        """A conversation in the model's chat format."""
-        tokens = []
-        for turn in turns:
-            tokens += [*self.tokenize(f"{turn['role'] or ''}:\n{turn['content'] or ''}"), END_OF_TURN]
-        return tokens
-
-    def encode(self, texts: Sequence[str]) -> np.ndarray:
-        """A row of outputs for each text, after as many of its tokens as the encoder's context holds."""
-        faded = self.decay ** np.arange(ENCODER_CONTEXT)[:, None]
-        newest_first = (self.tokenize(text)[:ENCODER_CONTEXT][::-1] for text in texts)
-        states = np.array([(self.embedding[tokens] * faded[: len(tokens)]).sum(axis=0) for tokens in newest_first])
-        # Unlike a matrix product, this adds up in one order, so equal texts get equal vectors in any batch.
-        return (np.tanh(states)[:, None] * self.head).sum(axis=2) + self.bias
+        needed = len(text) if limit is None else limit * self._longest_piece
+        return list(map(self._tokens.get, self._pattern.findall(text, 0, needed)[:limit], repeat(UNKNOWN_TOKEN)))
+
+    def tokenize(self, conversations: pa.ListArray, limit: int | None) -> pa.ListArray:
+        """Conversations in the model's chat format. A turn that several of them have is cut once."""
+        roles, contents = (texts.fill_null("") for texts in conversations.flatten().flatten())
+        texts = pc.binary_join_element_wise(roles, contents, ":\n").dictionary_encode()
+        distinct = [[*self._cut(text, limit), END_OF_TURN] for text in texts.dictionary.to_pylist()]
+        turns, bounds = pa.array(distinct, _TOKEN_IDS).take(texts.indices), conversations.offsets.to_numpy()
+        sequences = pa.ListArray.from_arrays(turns.offsets.take(bounds - bounds[0]), turns.values)
+        return sequences if limit is None else pc.list_slice(sequences, 0, limit)
+
+    def _states(self, tokens: Sequence[int]) -> np.ndarray:
+        """The state at the start and after each token. Every step doubles how far back the rows have added up."""
+        states, reach = np.vstack([0 * self.decay, self.embedding[tokens]]), 1
+        while reach < len(tokens):
+            states[reach:] += self.decay**reach * states[:-reach]
+            reach *= 2
+        return states
+
+    def _outputs(self, states: np.ndarray) -> np.ndarray:
+        return np.tanh(states) @ self.head.T + self.bias
+
+    def embed(self, texts: Sequence[str]) -> np.ndarray:
+        """The outputs after as many tokens of each text as the context holds. No other text affects their rounding."""
+        return np.array([self._outputs(self._states(self._cut(text, ENCODER_CONTEXT))[-1]) for text in texts])
+
+    def rewards(self, sequences: pa.ListArray) -> np.ndarray:
+        return np.array([self._outputs(self._states(tokens)[-1])[0] for tokens in sequences.to_numpy(False)])
+
+    def logprobs(self, sequences: pa.ListArray, starts: np.ndarray) -> pa.ListArray:
+        def of_sequence(tokens: np.ndarray, start: int) -> np.ndarray:
+            every = _log_softmax(self._outputs(self._states(tokens)[start:-1]))
+            return every[np.arange(len(every)), tokens[start:]]
+
+        return pa.array(list(map(of_sequence, sequences.to_numpy(False), starts)), pa.list_(pa.float64()))
+
+    def reply(self, prompts: pa.ListArray, seeds: np.ndarray, sampling: Sampling) -> tuple[pa.ListArray, pa.Array]:
+        room, cue = sampling.max_prompt_tokens, self._cut(REPLY_CUE)
+        read = ((tokens + cue)[:room] for tokens in self.tokenize(prompts, room).to_pylist())
+        states = np.array([self._states(tokens)[-1] for tokens in read])
+        lots = np.array([np.random.default_rng(seed).random(sampling.max_new_tokens) for seed in seeds])
+        drawn, writing = np.full(lots.shape, -1, np.int32), np.arange(len(seeds))
+        for step in range(sampling.max_new_tokens):
+            drawn[writing, step] = tokens = _nucleus_draws(self._outputs(states), lots[writing, step], sampling)
+            goes_on = tokens != END_OF_TURN
+            states, writing = (self.decay * states + self.embedding[tokens])[goes_on], writing[goes_on]
+            if not len(writing):
+                break
+        ids = pa.array([row[row >= 0] for row in drawn], _TOKEN_IDS)
+        return ids, pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pa.array(self.pieces).take(ids.values)), "")
+
+
+@dataclass(frozen=True)
+class SavedNetworks:
+    """The sound networks that some runs name, by kind and path."""
+
+    networks: dict[tuple[str, str], Network]
+
+    @classmethod
+    def named_by(cls, runs: DataFrame, networks: DataFrame) -> "SavedNetworks":
+        paths = runs.select(F.explode(F.array("model_name", "checkpoint_path", "reward_model")).alias("model_path"))
+        rows = latest(networks.join(paths, "model_path", "semi"), ["kind", "model_path"], ["network_id"])
+        if not fits_broadcast(rows, 16 * sum(map(F.size, _LISTS))):
+            raise ValueError("These runs' networks are too large to travel with the tasks. Take one run at a time.")
+        return cls({(row.kind, row.model_path): network for row in rows.collect() if (network := Network.of(row))})
+
+    def paths(self, kind: str) -> list[str]:
+        return [path for own_kind, path in self.networks if own_kind == kind]
+
+    def load(self, kind: str, path: str) -> Network:
+        return self.networks[kind, path]

@@ -1,136 +1,172 @@
-"""Run chat models over pairs and replies in bulk, producing the logs that evaluation reads.
+"""Run tokenisers, chat models and judges over pairs and replies in bulk.
 
-The caller supplies ``load_model(model_name, checkpoint_path)``. A task calls it once for each model that it
-meets and then feeds that model bounded batches. Ids and sampling seeds are hashes of what a row is about, so a
-retried task writes the same rows.
+The caller supplies a loader. A Python worker calls it once for each model that it meets, and then feeds that model
+bounded Arrow batches. Ids and sampling seeds are hashes of what a row is about, so a retried task writes the same rows.
 """
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
-from itertools import groupby, islice
-from operator import itemgetter
-from typing import Protocol
+from dataclasses import dataclass
+from itertools import groupby
+from typing import Any, Protocol
 
+import numpy as np
 import pyarrow as pa
+from pyspark.ml.model_cache import ModelCache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trajkit.functions.logprobs import SCORING_CONTEXT
 from trajkit.operators.logs import RUN_PAIR
 from trajkit.operators.relational import one_row_each, spread_over_tasks
-from trajkit.sources.schemas import SCORED_TOKENS, SIDES
+from trajkit.sources.schemas import SIDES
 
 MODEL = ("model_name", "checkpoint_path")
 DIVERSITY_SAMPLES = 8
 DEFAULT_BATCH = 256
 
 
-class ChatModel(Protocol):
-    """What a network has to offer. A conversation is a list of ``{"role": ..., "content": ...}`` turns."""
+@dataclass(frozen=True)
+class Sampling:
+    temperature: float
+    top_p: float
+    max_new_tokens: int = 512
+    max_prompt_tokens: int = 2048
 
-    pad_token_id: int
 
-    def reply(
-        self, prompts: Sequence[list], seeds: Sequence[int], temperature: float, top_p: float, max_new_tokens: int
-    ) -> list[str]:
-        """One sampled next assistant turn per prompt."""
+# A sample for review is drawn a little more cautiously than replies that are meant to differ.
+SAMPLING = {"sample": Sampling(0.7, 0.9), "best_of_n": Sampling(0.8, 0.95), "diversity": Sampling(0.8, 0.95)}
 
-    def token_logprobs(self, conversations: Sequence[list]) -> list[list[tuple[int, float | None]]]:
-        """Each conversation's ``(token id, log-probability)`` pairs; the first token has no log-probability."""
 
-    def embed(self, texts: Sequence[str]) -> Sequence[Sequence[float]]:
-        """One feature vector per text."""
+class Tokenizer(Protocol):
+    def tokenize(self, conversations: pa.ListArray, limit: int | None) -> pa.ListArray:
+        """Each list of ``(role, content)`` turns as token ids in the model's chat format, the first ``limit``."""
 
 
-ModelLoader = Callable[[str | None, str | None], ChatModel]
+class Judge(Tokenizer, Protocol):
+    def rewards(self, sequences: pa.ListArray) -> np.ndarray:
+        """One score per list of token ids."""
 
 
-@dataclass(frozen=True)
-class Sampling:
-    temperature: float
-    top_p: float
-    max_new_tokens: int = 512
+class ChatModel(Tokenizer, Protocol):
+    """What a network has to offer. A job calls only the methods that it needs."""
 
+    pad_token_id: int
 
-# A sample for review is drawn a little more cautiously than replies that are meant to differ.
-SAMPLING = {"sample": Sampling(0.7, 0.9), "best_of_n": Sampling(0.8, 0.95), "diversity": Sampling(0.8, 0.95)}
+    def logprobs(self, sequences: pa.ListArray, starts: np.ndarray) -> pa.ListArray:
+        """The log-probability of each token from its sequence's start, which is at least 1, given all before it."""
 
+    def reply(self, prompts: pa.ListArray, seeds: np.ndarray, sampling: Sampling) -> tuple[pa.ListArray, pa.Array]:
+        """The token ids and the text of one sampled next assistant turn per conversation."""
+
+    def embed(self, texts: Sequence[str]) -> np.ndarray:
+        """One feature vector per text."""
 
-def _apply(
+
+ModelLoader = Callable[[str | None, str | None], ChatModel]
+
+
+def apply_model(
     rows: DataFrame,
-    keys: Sequence[str],
-    load_model: ModelLoader,
-    compute: Callable[[ChatModel, list[dict]], dict[str, Sequence]],
+    keep: Sequence[str],
+    load: Callable[..., Any],
+    compute: Callable[[Any, pa.RecordBatch], dict],
     added: str,
-    batch_size: int,
+    named_by: Sequence[str] = (),
+    batch_size: int = DEFAULT_BATCH,
 ) -> DataFrame:
-    """The ``keys`` of each row and the ``added`` columns that ``compute(model, batch)`` returns.
+    """The columns to ``keep``, and the ``added`` ones that ``compute(model, batch)`` returns.
 
-    All rows of a batch share their model and their first key.
+    A row's model is what ``load`` gives for its values of ``named_by``. Sort by those to avoid loading one twice.
     """
-    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(added)])
+    schema, job = StructType([*rows.select(*keep).schema, *StructType.fromDDL(added)]), uuid.uuid4()
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = (row for batch in batches for row in batch.to_pylist())
-        for name, of_model in groupby(stream, itemgetter(*MODEL)):
-            model = load_model(*name)
-            for _, alike in groupby(of_model, itemgetter(keys[0])):
-                while batch := list(islice(alike, batch_size)):
-                    columns = {key: [row[key] for row in batch] for key in keys} | compute(model, batch)
+        for rest in batches:
+            names = zip(*(rest[name].to_pylist() for name in named_by)) if named_by else [()] * len(rest)
+            for name, alike in groupby(names):
+                if (model := ModelCache.get(key := uuid.uuid5(job, repr(name)))) is None:
+                    ModelCache.add(key, model := load(*name))
+                size = len(list(alike))
+                own, rest = rest[:size], rest[size:]
+                for batch in (own.slice(start, batch_size) for start in range(0, size, batch_size)):
+                    columns = {column: batch[column] for column in keep} | compute(model, batch)
                     yield pa.RecordBatch.from_pydict(columns, layout)
 
-    return spread_over_tasks(rows, *keys).sortWithinPartitions(*MODEL, keys[0]).mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
-def row_id(*about: str) -> Column:
+def _by_model(rows: DataFrame, keys: Sequence[str], named_by: Sequence[str]) -> DataFrame:
+    """Spread the rows evenly by their ``keys``, and let each task meet its models one after the other."""
+    return spread_over_tasks(rows, *keys).sortWithinPartitions(*named_by)
+
+
+def row_id(*about: Column | str) -> Column:
     """A non-negative id that follows from what a log row is about."""
     return F.shiftrightunsigned(F.xxhash64(*about), 1)
 
 
-def generated_replies(
-    prompts: DataFrame,
-    load_model: ModelLoader,
-    diversity_samples: int = DIVERSITY_SAMPLES,
-    batch_size: int = DEFAULT_BATCH,
+def drawn_replies(
+    prompts: DataFrame, kind: str, count: Column, load: ModelLoader, seed: int = 0, batch_size: int = DEFAULT_BATCH
 ) -> DataFrame:
-    """``generations`` for rows of a run's options and a pair's ``prompt``.
+    """For rows of a run's options and a pair's ``prompt``, ``count`` independent replies of one kind each.
 
-    Each gets one sample for review, the run's ``best_of_n`` candidates, and diversity samples if the run asks
-    for the extra metrics.
+    Adds ``kind``, ``sample_no``, ``gen_id``, ``token_ids`` and ``reply``.
     """
-    counts = {
-        "sample": F.lit(1),
-        "best_of_n": F.col("best_of_n"),
-        "diversity": F.when(F.col("extra_metrics"), diversity_samples),
-    }
     requests = (
-        prompts.select(*MODEL, *RUN_PAIR, "prompt", one_row_each(kind=list(counts), wanted=list(counts.values())))
-        .withColumn("sample_no", F.explode(F.when(F.col("wanted") > 0, F.sequence(F.lit(0), F.col("wanted") - 1))))
-        .withColumn("gen_id", row_id(*RUN_PAIR, "kind", "sample_no"))
+        prompts.withColumn("kind", F.lit(kind))
+        .withColumn("sample_no", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))))
+        .withColumn("gen_id", row_id(*RUN_PAIR, "kind", "sample_no", F.lit(seed)))
     )
 
-    def compute(model: ChatModel, batch: list[dict]) -> dict:
-        sampling = asdict(SAMPLING[batch[0]["kind"]])
-        return {"reply": model.reply([row["prompt"] for row in batch], [row["gen_id"] for row in batch], **sampling)}
+    def draw(model: ChatModel, batch: pa.RecordBatch) -> dict:
+        token_ids, replies = model.reply(batch["prompt"], batch["gen_id"].to_numpy(), SAMPLING[kind])
+        return {"token_ids": token_ids, "reply": replies}
 
-    keys = ["kind", "gen_id", *RUN_PAIR, "sample_no"]
-    return _apply(requests, keys, load_model, compute, "reply string", batch_size).select(
-        "gen_id", *RUN_PAIR, "kind", "sample_no", "reply", F.current_timestamp().alias("created_at")
-    )
+    added = "token_ids array<int>, reply string"
+    return apply_model(_by_model(requests, ["gen_id"], MODEL), requests.columns, load, draw, added, MODEL, batch_size)
 
 
 def side_logprobs(pairs: DataFrame, load_model: ModelLoader, batch_size: int = DEFAULT_BATCH) -> DataFrame:
-    """``eval_logprobs`` for rows of a run's options and a pair's whole sides."""
+    """``eval_logprobs``, in double precision, for rows of a run's options and a pair's whole sides."""
+
+    def score(model: ChatModel, batch: pa.RecordBatch) -> dict:
+        ids = {side: model.tokenize(batch[side], SCORING_CONTEXT) for side in SIDES}
+        scores = {f"{side}_scores": model.logprobs(ids[side], np.ones(len(batch), int)) for side in SIDES}
+        return {"pad_token_id": [model.pad_token_id] * len(batch), **ids, **scores}
 
-    def compute(model: ChatModel, batch: list[dict]) -> dict:
-        tokens = {f"{side}_tokens": model.token_logprobs([row[side] for row in batch]) for side in SIDES}
-        return {"pad_token_id": [model.pad_token_id] * len(batch), **tokens}
+    def tokens(side: str) -> Column:
+        scores = F.slice(F.array_prepend(f"{side}_scores", F.lit(None).cast("double")), 1, F.size(side))
+        return F.arrays_zip(side, scores).cast("array<struct<token_id:int,logprob:double>>").alias(f"{side}_tokens")
 
-    added = f"pad_token_id int, chosen_tokens {SCORED_TOKENS}, rejected_tokens {SCORED_TOKENS}"
-    rows = pairs.select(*MODEL, row_id(*RUN_PAIR).alias("log_id"), *RUN_PAIR, *SIDES)
-    return _apply(rows, [*RUN_PAIR, "log_id"], load_model, compute, added, batch_size)
+    added = ", ".join(["pad_token_id int", *(f"{side} array<int>, {side}_scores array<double>" for side in SIDES)])
+    rows = _by_model(pairs.select(*MODEL, *RUN_PAIR, *SIDES), RUN_PAIR, MODEL)
+    scored = apply_model(rows, RUN_PAIR, load_model, score, added, MODEL, batch_size)
+    stamp = F.current_timestamp().alias("scored_at")
+    return scored.select(row_id(*RUN_PAIR).alias("log_id"), *RUN_PAIR, "pad_token_id", *map(tokens, SIDES), stamp)
+
+
+def judged(
+    rows: DataFrame, keys: Sequence[str], load_judge: Callable[[str], Judge], batch_size: int = DEFAULT_BATCH
+) -> DataFrame:
+    """Replace each row's ``conversation`` by the ``score`` that its ``reward_model`` gives it."""
+
+    def score(judge: Judge, batch: pa.RecordBatch) -> dict:
+        return {"score": judge.rewards(judge.tokenize(batch["conversation"], SCORING_CONTEXT))}
+
+    keep, named_by = rows.drop("conversation").columns, ["reward_model"]
+    return apply_model(_by_model(rows, keys, named_by), keep, load_judge, score, "score double", named_by, batch_size)
+
+
+def judged_subjects(pairs: DataFrame, subjects: Sequence[str], load_judge: Callable[[str], Judge]) -> DataFrame:
+    """Per ``reward_model`` and pair, a ``<subject>_score`` for each of these conversation columns; null for a null."""
+    keys = ["reward_model", "pair_id"]
+    rows = pairs.select(*keys, one_row_each(subject=subjects, conversation=list(map(F.col, subjects)))).dropna()
+    scores = (F.max(F.when(F.col("subject") == name, F.col("score"))).alias(f"{name}_score") for name in subjects)
+    return judged(rows, keys, load_judge).groupBy(*keys).agg(*scores)
 
 
 def reply_features(replies: DataFrame, load_model: ModelLoader, batch_size: int = DEFAULT_BATCH) -> DataFrame:
@@ -138,11 +174,11 @@ def reply_features(replies: DataFrame, load_model: ModelLoader, batch_size: int
 
     Vectors can only be compared within one space, so all come from ``load_model(None, None)``.
     """
-    keys = ["run_id", "gen_id", "pair_id"]
-    no_run = (F.lit(None).cast("string").alias(name) for name in MODEL)
-    rows = replies.select(*no_run, row_id(*keys).alias("feature_id"), *keys, "reply")
 
-    def compute(model: ChatModel, batch: list[dict]) -> dict:
-        return {"features": list(model.embed([row["reply"] for row in batch]))}
+    def embed(model: ChatModel, batch: pa.RecordBatch) -> dict:
+        return {"features": list(model.embed(batch["reply"].to_pylist()))}
 
-    return _apply(rows, [*keys, "feature_id"], load_model, compute, "features array<float>", batch_size)
+    keys = ["run_id", "gen_id", "pair_id"]
+    rows, added = spread_over_tasks(replies.select(*keys, "reply"), *keys), "features array<float>"
+    features = apply_model(rows, keys, lambda: load_model(None, None), embed, added, batch_size=batch_size)
+    return features.withColumn("feature_id", row_id(*keys))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +38,21 @@ def generate_replies(
     diversity_samples: int = inference.DIVERSITY_SAMPLES,
     batch_size: int = inference.DEFAULT_BATCH,
 ) -> DataFrame:
-    """Write and return ``generations``: what every accepted run's model replies to each prompt of ``test``."""
+    """Write and return ``generations``: what every accepted run's model replies to each prompt of ``test``.
+
+    Each gets one sample for review, the run's ``best_of_n`` candidates, and diversity samples if the run asks for the
+    extra metrics.
+    """
     options = accepted_runs(runs).select("run_id", *inference.MODEL, "best_of_n", "extra_metrics")
-    prompts = for_each_run(test.select("pair_id", "prompt"), options)
-    replies = inference.generated_replies(prompts, load_chat, diversity_samples, batch_size)
-    return save_table(replies, Tables(runs.sparkSession, out_dir).path("generations"))
+    prompts, logs = for_each_run(test.select("pair_id", "prompt"), options), Tables(runs.sparkSession, out_dir)
+    counts = {
+        "sample": F.lit(1),
+        "best_of_n": F.col("best_of_n"),
+        "diversity": F.when(F.col("extra_metrics"), diversity_samples),
+    }
+    kinds = (inference.drawn_replies(prompts, *wanted, load_chat, batch_size=batch_size) for wanted in counts.items())
+    replies = reduce(DataFrame.union, kinds).withColumn("created_at", F.current_timestamp())
+    return save_table(logs.as_declared("generations", replies), logs.path("generations"))
 
 
 def _pair_scores(runs: DataFrame, test: DataFrame, reward: Scorer) -> DataFrame:
@@ -87,7 +97,7 @@ def score_with_models(runs: DataFrame, test: DataFrame, generations: DataFrame,
 
     def write(name: str, compute: Callable[[], DataFrame]) -> None:
         stamped = compute().withColumn("scored_at", F.current_timestamp())
-        save_table(stamped.select(*logs.columns(name)), logs.path(name))
+        save_table(logs.as_declared(name, stamped), logs.path(name))
 
     jobs = {
         "eval_logprobs": logprobs,

@@ -1,21 +1,24 @@
-"""The preference feed as token ids, cut to the context length, so that a trainer need not tokenise."""
+"""The preference feed as token ids, cut to the context length, and its log-probabilities under the frozen model.
 
-from collections.abc import Callable, Iterator, Sequence
+With the first a trainer need not tokenise, and with the second it need not keep a reference model in memory.
+"""
 
+from collections.abc import Callable
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajkit.operators.conversations import without_repeated_prompt
+from trajkit.operators.inference import ChatModel, Tokenizer, apply_model
 from trajkit.sources.files import Files
 from trajkit.sources.schemas import SIDES, TURN_LISTS
 
 CONTEXT_LENGTH = 2048
 
-ChatTokenizer = Callable[[Sequence[dict]], list[int]]
-
 _SEQUENCE = "struct<token_ids: array<int>, prompt_tokens: int, tokens_cut: int>"
-_ROWS_PER_SLICE = 512
+_SUMS = "struct<tokens_scored: int, ref_logprob: double, shared_logprob: double>"
 
 
 def _sequence(side: str, context: int) -> Column:
@@ -26,27 +29,64 @@ def _sequence(side: str, context: int) -> Column:
     ).alias(side)
 
 
+def _tokenized(split_pairs: DataFrame, load_tokenizer: Callable[[], Tokenizer], context: int) -> DataFrame:
+    def tokenize(tokenizer: Tokenizer, batch: pa.RecordBatch) -> dict:
+        return {name: tokenizer.tokenize(batch[name], None) for name in TURN_LISTS}
+
+    turns = without_repeated_prompt(split_pairs).select("pair_id", "split", *TURN_LISTS)
+    added = ", ".join(f"{name} array<int>" for name in TURN_LISTS)
+    tokens = apply_model(turns, ["pair_id", "split"], load_tokenizer, tokenize, added)
+    return tokens.select("pair_id", *(_sequence(side, context) for side in SIDES), "split")
+
+
+def _write(records: DataFrame, folder: str) -> None:
+    records.write.parquet(Files(records.sparkSession).vacate(folder), partitionBy="split")
+
+
+def _read(spark: SparkSession, folder: str, side: str) -> DataFrame:
+    return spark.read.schema(f"pair_id bigint, chosen {side}, rejected {side}, split string").parquet(folder)
+
+
 def write_tokenized_feed(
-    split_pairs: DataFrame, folder: str, tokenize: ChatTokenizer, context: int = CONTEXT_LENGTH
+    split_pairs: DataFrame, folder: str, load_tokenizer: Callable[[], Tokenizer], context: int = CONTEXT_LENGTH
 ) -> None:
     """Write one record per pair, a folder per split, in place of an earlier feed.
 
-    ``tokenize`` turns a list of turns into token ids. A side's sequence is the prompt's tokens and then its own; the
+    ``load_tokenizer`` runs once per Python worker. A side's sequence is the prompt's tokens and then its own; the
     prompt is tokenised once for both. A pair stays even if the cut leaves nothing of a side.
     """
+    _write(_tokenized(split_pairs, load_tokenizer, context), folder)
 
-    def as_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_PER_SLICE):
-                rows = batch.slice(start, _ROWS_PER_SLICE)
-                ids = [pa.array(map(tokenize, rows[name].to_pylist()), pa.list_(pa.int32())) for name in TURN_LISTS]
-                yield pa.record_batch([rows["pair_id"], rows["split"], *ids], batch.schema.names)
 
-    layout = ", ".join(["pair_id bigint, split string", *(f"{name} array<int>" for name in TURN_LISTS)])
-    tokens = without_repeated_prompt(split_pairs).select("pair_id", "split", *TURN_LISTS).mapInArrow(as_tokens, layout)
-    records = tokens.select("pair_id", *(_sequence(side, context) for side in SIDES), "split")
-    records.write.parquet(Files(split_pairs.sparkSession).vacate(folder), partitionBy="split")
+def read_tokenized_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return _read(spark, folder, _SEQUENCE)
 
 
-def read_tokenized_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(f"pair_id bigint, chosen {_SEQUENCE}, rejected {_SEQUENCE}, split string").parquet(folder)
+def _sums(side: str) -> Column:
+    def total(logprobs: Column | str) -> Column:
+        return F.aggregate(logprobs, F.lit(0.0), lambda so_far, logprob: so_far + logprob)
+
+    shared = F.slice(side, 1, F.least(*map(F.size, SIDES)))
+    return F.struct(F.size(side), total(side), total(shared)).cast(_SUMS).alias(side)
+
+
+def write_reference_logprobs(
+    split_pairs: DataFrame, folder: str, load_model: Callable[[], ChatModel], context: int = CONTEXT_LENGTH
+) -> None:
+    """Write, in the same layout, what the model makes of each sequence of the tokenised feed. Nothing is shuffled.
+
+    A token is scored if it follows the prompt and is not the very first. ``ref_logprob`` adds up all ``tokens_scored``.
+    ``shared_logprob``, which length damping needs, adds up only as many as the pair's shorter side has.
+    """
+
+    def score(model: ChatModel, batch: pa.RecordBatch) -> dict:
+        starts = np.maximum(batch["chosen"].field("prompt_tokens").to_numpy(), 1)
+        return {side: model.logprobs(batch[side].field("token_ids"), starts) for side in SIDES}
+
+    added = ", ".join(f"{side} array<double>" for side in SIDES)
+    scored = apply_model(_tokenized(split_pairs, load_model, context), ["pair_id", "split"], load_model, score, added)
+    _write(scored.select("pair_id", *map(_sums, SIDES), "split"), folder)
+
+
+def read_reference_logprobs(spark: SparkSession, folder: str) -> DataFrame:
+    return _read(spark, folder, _SUMS)

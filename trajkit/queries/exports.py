@@ -1,6 +1,6 @@
 """Pairs written out for trainers and for upload. Each export returns what it reads back from its files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,14 +12,15 @@ from trajkit.operators.conversations import pair_turn_rows, turn_rows, with_sft_
 from trajkit.operators.relational import one_row_each
 from trajkit.operators.split import with_split
 from trajkit.operators.validation import kept_pairs
+from trajkit.plans import tokenized
 from trajkit.plans.configured import export_configured_feeds, read_configured_feed
 from trajkit.plans.feeds import FEEDS, PREFERENCE_FEED, SFT_FEED, Feed, prepare_feeds
-from trajkit.plans.tokenized import read_tokenized_feed, write_tokenized_feed
 from trajkit.queries import inputs
 from trajkit.sources.files import Files
+from trajkit.sources.manifest import list_files, manifest_of
 from trajkit.sources.schemas import SIDES, TURN_LISTS
 from trajkit.sources.scratch import scratch_folder
-from trajkit.sources.shards import list_shards, read_shard_files, write_shards
+from trajkit.sources.shards import read_pieces, write_shards
 
 
 def _exported(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -80,21 +81,29 @@ def configured_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, sized)
 
 
-def tokenized_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the preference feed as the base model's tokens; a row per side read back, and none without that model."""
+def _base_model_export(spark: SparkSession, data_dir: str, write: Callable, read: Callable) -> DataFrame:
     model = Network.find(inputs.table(spark, data_dir, "networks"), "chat", BASE_MODEL)
-    folder = scratch_folder(spark, "tokenized-feed")
+    folder = scratch_folder(spark, "base-model-feed")
     if model is None:
         Files(spark).make_folder(folder)
     else:
-        write_tokenized_feed(with_split(inputs.pairs(spark, data_dir)), folder, model.tokenize_turns)
-    sides = one_row_each(side=SIDES, sequence=[F.col(side) for side in SIDES])
-    records = read_tokenized_feed(spark, folder).select("pair_id", "split", sides)
-    return records.select("pair_id", "side", "split", "sequence.*")
+        write(with_split(inputs.pairs(spark, data_dir)), folder, lambda: model)
+    sides = one_row_each(side=SIDES, record=[F.col(side) for side in SIDES])
+    return read(spark, folder).select("pair_id", "split", sides).select("pair_id", "side", "split", "record.*")
+
+
+def tokenized_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the preference feed as the base model's tokens; a row per side read back, and none without that model."""
+    return _base_model_export(spark, data_dir, tokenized.write_tokenized_feed, tokenized.read_tokenized_feed)
+
+
+def reference_logprob_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each side's summed log-probability under the frozen base model; a row per side read back."""
+    return _base_model_export(spark, data_dir, tokenized.write_reference_logprobs, tokenized.read_reference_logprobs)
 
 
 def shard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the kept pairs as new crawler shards; one row per pair that the loader finds in them."""
     folder = write_shards(inputs.pairs(spark, data_dir), scratch_folder(spark, "export"))
-    reloaded = kept_pairs(read_shard_files(spark, list_shards(spark, folder), folder)).withColumns(_sizes(TURN_LISTS))
+    reloaded = kept_pairs(read_pieces(manifest_of(list_files(spark, folder)))).withColumns(_sizes(TURN_LISTS))
     return reloaded.select("pair_id", "source", F.col("file_name").alias("out_file"), "score_delta", "turns", "chars")

@@ -43,7 +43,7 @@ def mauve_from_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = "num_references long, num_generations long, human_counts array<long>, model_counts array<long>"
         return small_table(spark, [], f"run_id long, width int, {counts}, mauve double")
     human = in_split(human_replies(inputs.pairs(spark, data_dir)), TEST)
-    return mauve_of_texts(inputs.texts(spark, data_dir), human, lambda: encoder.encode, scratch_folder(spark, "mauve"))
+    return mauve_of_texts(inputs.texts(spark, data_dir), human, lambda: encoder.embed, scratch_folder(spark, "mauve"))
 
 
 def mauve_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
