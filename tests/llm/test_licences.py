@@ -1,3 +1,5 @@
+from itertools import combinations, pairwise
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,7 +9,7 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpus import corpus_sql, documents, prose
 from trajkit.llm import queries, queries_sql
 from trajkit.llm.licence_notices import NOTICES
-from trajkit.llm.licences import LicenceRules, LicenceScanner, scan_licences
+from trajkit.llm.licences import LicenceRules, LicenceScanner, _Chain, _chained, scan_licences
 from trajkit.llm.suffix_automaton import SuffixAutomaton
 
 TOKENS = st.text("abc", max_size=14)
@@ -57,6 +59,52 @@ def test_matches_are_chained_in_order_across_small_gaps(parts, expected):
     assert [(span["start"], span["end"], span["coverage"]) for span in spans] == expected
 
 
+@given(st.lists(st.tuples(st.integers(0, 25), st.integers(0, 25), st.integers(1, 8)), max_size=6))
+@settings(deadline=None, database=None, max_examples=300)
+def test_the_best_chain_equals_trying_every_choice_of_matches(places):
+    def covered(chosen):
+        gains = [min(b.covered, b.end - a.end, b.template_end - a.template_end) for a, b in pairwise(chosen)]
+        gaps = [max(b.start - a.end, b.template_start - a.template_end) for a, b in pairwise(chosen)]
+        return chosen[0].covered + sum(gains) if min(gains, default=1) > 0 and max(gaps, default=0) <= 3 else 0
+
+    matches = [_Chain(size, start, start + size, at, at + size) for start, at, size in places]
+    matches.sort(key=lambda match: match.end)
+    choices = [chosen for count in range(len(matches)) for chosen in combinations(matches, count + 1)]
+    best = [max(covered(chosen) for chosen in choices if chosen[-1] is match) for match in matches]
+    assert [chain.covered for chain in _chained(matches, 3)] == best
+
+
+def longest_notice(label):
+    return max((text for own, text in NOTICES if own == label), key=len).replace("\n", " ")
+
+
+@pytest.mark.parametrize(
+    ("label", "old", "new", "expected"),
+    [
+        ("gpl-2.0", "version 2", "version 1", ["gpl-1.0"]),
+        ("gpl-2.0", "version 2", "version 7", []),
+        ("gpl-2.0", "GNU General", "GNU Library General", ["lgpl-2.0"]),
+        ("gpl-3.0", "GNU General", "GNU Imaginary General", []),
+        ("apache-2.0", "2.0", "1.1", []),
+        ("mpl-2.0", "2.0", "1.1", []),
+        ("bsd-2-clause", "distribution. This", "distribution. No use on Sundays. This", []),
+        ("bsd-3-clause", "Neither the name of the copyright holder", "3. Neither the name of Acme", ["bsd-3-clause"]),
+        ("bsd-4-clause", "developed by", "developed by Acme and its contributors. 4.", ["bsd-4-clause"]),
+    ],
+)
+def test_a_notice_with_another_name_version_or_clause_gets_its_true_label_or_none(label, old, new, expected):
+    # The changed notices are made up.
+    assert old in longest_notice(label)
+    (spans,) = LicenceScanner(LicenceRules()).scan(pa.array([longest_notice(label).replace(old, new)]))[2]
+    assert spans and [span["label"] for span in spans if span["earns_label"]] == expected
+
+
+def test_a_whole_licence_as_a_template_outweighs_the_notices_that_it_quotes():
+    whole = f"{prose(1, 1500)} unlike the GNU General Public License, version 2 {prose(2, 1500)}"
+    (spans,) = LicenceScanner(LicenceRules([*NOTICES, ("own", whole)])).scan(pa.array([whole.replace("w17 ", "")]))[2]
+    assert [(span["label"], span["earns_label"]) for span in spans] == [("own", True)]
+
+
 def test_query_agrees_with_sql_and_adds_labels(spark, sample_dir):
     found = queries.licence_scan(spark, sample_dir).toArrow()
     expected = corpus_sql(queries_sql.LICENCE_PHRASE_PLACES, sample_dir)
@@ -70,6 +118,8 @@ def test_tags_links_and_older_versions_get_their_labels(spark):
         "// SPDX-License-Identifier: GPL-2.0-only\nint main;": ["gpl-2.0"],
         "# SPDX-License-Identifier: MIT-0": ["mit-0"],
         "# SPDX-License-Identifier: LicenseRef-own": [],
+        "SPDX-License-Identifier: MIT AND GPL-3.0-only. More prose": ["gpl-3.0", "mit"],
+        "SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR LGPL-2.1-or-later": ["gpl-2.0", "lgpl-2.1"],
         '<a href="https://creativecommons.org/licenses/by-nc-sa/2.5/">terms</a>': ["cc-by-nc-sa-2.5"],
         "Text under CC BY-SA 3.0 and the GNU Free Documentation License.": ["cc-by-sa-3.0", "gfdl"],
     }

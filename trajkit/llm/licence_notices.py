@@ -1,20 +1,32 @@
-"""Labels with the standard wording of widely used public licences. Case and punctuation do not matter."""
+"""Labels with the standard wording of widely used public licences. Case and punctuation do not matter.
+
+Words in double brackets tell a licence from its relatives, and must stand in a document exactly so.
+"""
 
 _BSD_OPENING = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: Redistributions of source code must retain the above copyright notice,
 this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright
-notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
-the distribution."""
+notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
+with"""
+
+_BSD_ADVERTISING = """[[All advertising materials mentioning]] features or use of this software must display the
+following acknowledgement: This product includes software developed by"""
 
-_GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License
-as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version"""
+_BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used [[to
+endorse or promote products]] derived from this software without specific prior written permission."""
 
+_GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of [[the GNU {} Public
+License]] as published by the Free Software Foundation, [[either version {}]], or (at your option) any later version"""
+
+# A label, the name of the licence, its version, and how its header states the version.
 _GNU_LICENCES = (
-    ("gpl-2.0", "General", "2"),
-    ("gpl-3.0", "General", "3"),
-    ("lgpl-2.1", "Lesser General", "2.1"),
-    ("lgpl-3.0", "Lesser General", "3"),
-    ("agpl-3.0", "Affero General", "3"),
+    ("gpl-1.0", "General", "1", "1"),
+    ("gpl-2.0", "General", "2", "2 of the License"),
+    ("gpl-3.0", "General", "3", "3 of the License"),
+    ("lgpl-2.0", "Library General", "2", "2 of the License"),
+    ("lgpl-2.1", "Lesser General", "2.1", "2.1 of the License"),
+    ("lgpl-3.0", "Lesser General", "3", "3 of the License"),
+    ("agpl-3.0", "Affero General", "3", "3 of the License"),
 )
 
 _COMMONS_LICENCES = (
@@ -27,13 +39,6 @@ _COMMONS_LICENCES = (
 )
 _COMMONS_VERSIONS = ("4.0", "3.0", "2.5", "2.0")
 
-# Short names from the SPDX licence list, by which a tag at the top of a source file states its licence.
-_SPDX_IDS = (
-    *("0bsd", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "bsl-1.0", "cc0-1.0", "epl-1.0", "epl-2.0", "isc"),
-    *("mit", "mit-0", "mpl-2.0", "unlicense", "zlib"),
-    *(label for label, _, _ in _GNU_LICENCES),
-)
-
 NOTICES = (
     ("mit", "under the MIT License"),
     ("mit", "under the terms of the MIT License"),
@@ -47,21 +52,18 @@ NOTICES = (
     ("apache-2.0", "Apache License, Version 2.0"),
     (
         "apache-2.0",
-        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        """Licensed under the [[Apache License, Version 2.0]] (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at""",
     ),
-    ("bsd-2-clause", _BSD_OPENING),
-    (
-        "bsd-3-clause",
-        f"""{_BSD_OPENING} Neither the name of the copyright holder nor the names of its contributors may be used to
-        endorse or promote products derived from this software without specific prior written permission.""",
-    ),
+    ("bsd-2-clause", f"{_BSD_OPENING} [[the distribution. This software is provided]]"),
+    ("bsd-3-clause", f"{_BSD_OPENING} the distribution. {_BSD_ENDORSEMENT}"),
+    ("bsd-4-clause", f"{_BSD_OPENING} the distribution. {_BSD_ADVERTISING} {_BSD_ENDORSEMENT}"),
     (
         "isc",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the [[Mozilla Public License, v. 2.0]]."),
     ("unlicense", "This is free and unencumbered software released into the public domain."),
     ("bsl-1.0", "Boost Software License, Version 1.0"),
     ("epl-1.0", "the terms of the Eclipse Public License v1.0"),
@@ -73,13 +75,12 @@ NOTICES = (
         to alter it and redistribute it freely, subject to the following restrictions""",
     ),
     ("cc0-1.0", "CC0 1.0 Universal"),
-    *((label, f"GNU {name} Public License, version {version}") for label, name, version in _GNU_LICENCES),
-    *((label, _GNU_HEADER.format(name, version)) for label, name, version in _GNU_LICENCES),
+    *((label, f"GNU {name} Public License, version {version}") for label, name, version, _ in _GNU_LICENCES),
+    *((label, _GNU_HEADER.format(name, version)) for label, name, _, version in _GNU_LICENCES),
     *(
         (f"{short}-{version}", f"{wording} {version}")
         for version in _COMMONS_VERSIONS
         for short, name in _COMMONS_LICENCES
         for wording in (short, f"Creative Commons {name}", f"creativecommons.org/licenses/{short.removeprefix('cc-')}")
     ),
-    *((label, f"SPDX-License-Identifier: {label}") for label in _SPDX_IDS),
 )

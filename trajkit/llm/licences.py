@@ -1,5 +1,6 @@
 """Find licence texts and notices in documents, also where names were filled in or words were changed."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,7 +22,13 @@ from trajkit.llm.words import LETTERS_AND_DIGITS, Words, sliced
 
 _FINDINGS = """doc_id long, n_words long, mentions array<struct<label: string, start: long>>,
     spans array<struct<label: string, start: long, end: long, template_start: long, template_end: long,
-        coverage: double>>"""
+        coverage: double, earns_label: boolean>>, tagged array<string>"""
+
+# How a source file states its licences by their short names, as in "(MIT OR GPL-2.0+ WITH Linux-syscall-note)".
+_SPDX_TAG = "SPDX-License-Identifier:"
+_SPDX_NAME = r"[A-Za-z0-9](?:[\w.:-]*\w)?"
+_SPDX_EXPRESSION = rf"{_SPDX_TAG}[ \t(]*({_SPDX_NAME}(?:[+ \t)]+(?i:AND|OR|WITH)[ \t(]+{_SPDX_NAME})*+)"
+_NO_LICENCE = rf"\b(and|or|with\s+{_SPDX_NAME}|\w+ref-{_SPDX_NAME})(?![\w-])|-only\b|-or-later\b"
 
 
 @dataclass(frozen=True)
@@ -29,7 +36,8 @@ class LicenceRules:
     """What to look for. ``templates`` and ``phrases`` are pairs of a label and a text.
 
     A phrase counts only word for word. A template is pieced together from matches of ``min_match`` words or more, in
-    order and at most ``max_gap`` words apart, and gives its label if they cover ``min_coverage`` of its words.
+    order and at most ``max_gap`` words apart, and gives its label if they cover ``min_coverage`` of its words and hold,
+    each within one match, all the stretches that it has in ``[[double brackets]]``. It may be a whole licence.
     """
 
     templates: Sequence[tuple[str, str]] = NOTICES
@@ -40,13 +48,17 @@ class LicenceRules:
 
 
 class _Chain(NamedTuple):
-    """Matches that follow each other in both a document and a template. A lone match is a chain too."""
+    """Matches that follow each other in both a document and a template. A lone match is a chain too.
+
+    ``held`` has a bit for each required stretch of the template that one of the matches holds.
+    """
 
     covered: int
     start: int
     end: int
     template_start: int
     template_end: int
+    held: int = 0
 
 
 def _chained(matches: list[_Chain], max_gap: int) -> list[_Chain]:
@@ -60,11 +72,18 @@ def _chained(matches: list[_Chain], max_gap: int) -> list[_Chain]:
             added = min(match.covered, match.end - before.end, match.template_end - before.template_end)
             is_near = match.template_start - before.template_end <= max_gap
             if added > 0 and is_near and before.covered + added > best.covered:
-                best = before._replace(covered=before.covered + added, end=match.end, template_end=match.template_end)
+                ends = {"end": match.end, "template_end": match.template_end}
+                best = before._replace(covered=before.covered + added, held=before.held | match.held, **ends)
         chains.append(best)
     return chains
 
 
+def _required_stretches(template: str) -> list[list[int]]:
+    """The first word and the end of each stretch in double brackets."""
+    parts = Words.of(pa.array(re.split(r"\[\[|]]", template)), LETTERS_AND_DIGITS)
+    return parts.bounds[1:-1].reshape(-1, 2).tolist()
+
+
 def _neighbour_codes(tokens: np.ndarray) -> pa.Array:
     """One number for each token together with the one before it."""
     return pa.array((np.roll(tokens, 1).astype(np.int64) << 32) | tokens)
@@ -81,6 +100,7 @@ class LicenceScanner:
         tokens, self._vocabulary = words.numbered()
         sequences = [part.tolist() for part in np.split(tokens, words.bounds[1:-1])]
         self._sizes = words.counts.tolist()
+        self._required = [_required_stretches(text) for _, text in rules.templates]
         self._shortest = max(1, min([rules.min_match, *self._sizes]))
         self._automaton = SuffixAutomaton(sequences)
         self._neighbours = _neighbour_codes(tokens)
@@ -99,6 +119,10 @@ class LicenceScanner:
             first, last, owner = known[bounds[run]], known[bounds[run + 1] - 1], text[bounds[run]]
             yield int(owner), int(first - words.bounds[owner]), tokens[first : last + 1].tolist()
 
+    def _held(self, template: int, match: _Chain) -> int:
+        holds = (match.template_start <= start and end <= match.template_end for start, end in self._required[template])
+        return sum(is_held << bit for bit, is_held in enumerate(holds))
+
     def _stream(self, start: int, tokens: list[int], mentions: list[dict], matches: dict[int, list[_Chain]]) -> None:
         """Note every phrase in a run, and every long match with a template at the word where it stops growing."""
         growing: dict[tuple[int, int], _Chain] = {}
@@ -115,22 +139,23 @@ class LicenceScanner:
                     if match.covered == self._sizes[number]:
                         mentions.append({"label": self._labels[number], "start": match.start})
                 elif (number, at + 1) not in grown and match.covered >= min(self._rules.min_match, self._sizes[number]):
-                    matches[number].append(match)
+                    matches[number].append(match._replace(held=self._held(number, match)))
             growing = grown
 
     def _spans(self, matches: dict[int, list[_Chain]]) -> list[dict]:
         """The best reading of each stretch of a document: the longest that earns a label, else the most complete."""
-        readings = [
-            (chain.covered / self._sizes[number], chain, self._labels[number])
-            for number, own in sorted(matches.items())
-            for chain in _chained(own, self._rules.max_gap)
-        ]
-        readings.sort(key=lambda reading: (-reading[1].covered * (reading[0] >= self._rules.min_coverage), -reading[0]))
+        readings = []
+        for number, own in sorted(matches.items()):
+            for chain in _chained(own, self._rules.max_gap):
+                coverage = chain.covered / self._sizes[number]
+                is_whole = chain.held.bit_count() == len(self._required[number])
+                verdict = {"coverage": coverage, "earns_label": is_whole and coverage >= self._rules.min_coverage}
+                readings.append({"label": self._labels[number], **verdict, **chain._asdict()})
         taken, spans = set(), []
-        for coverage, chain, label in readings:
-            if taken.isdisjoint(range(chain.start, chain.end)):
-                taken.update(range(chain.start, chain.end))
-                spans.append({"label": label, "coverage": coverage, **chain._asdict()})
+        for reading in sorted(readings, key=lambda one: (-one["covered"] * one["earns_label"], -one["coverage"])):
+            if taken.isdisjoint(words := range(reading["start"], reading["end"])):
+                taken.update(words)
+                spans.append(reading)
         return sorted(spans, key=lambda span: span["start"])
 
     def scan(self, texts: pa.Array) -> tuple[np.ndarray, list[list[dict]], list[list[dict]]]:
@@ -142,14 +167,21 @@ class LicenceScanner:
         return words.counts, mentions, list(map(self._spans, matches))
 
 
+def _tagged_licences(text: Column) -> Column:
+    """The short names, without 'only' or 'or later', of all listed licences in the text's SPDX expressions."""
+    expressions = F.when(text.contains(_SPDX_TAG), F.regexp_extract_all(text, F.lit(_SPDX_EXPRESSION)))
+    names = F.regexp_replace(F.lower(F.concat_ws(" ", expressions)), _NO_LICENCE, " ")
+    return F.array_distinct(F.regexp_extract_all(names, F.lit(_SPDX_NAME), 0))
+
+
 def scan_licences(docs: DataFrame, rules: LicenceRules = LicenceRules()) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_words``, ``mentions``, ``spans``, ``labels`` and ``score``.
+    """Per row of ``docs``: ``doc_id``, ``n_words``, ``mentions``, ``spans``, ``tagged``, ``labels`` and ``score``.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case, counted from 0.
     ``mentions`` lists every place of a phrase. ``spans`` lists the stretches that follow a template, with the share
     of it that they cover; of overlapping readings the best stays, and of equally good ones the first template's.
-    ``labels`` holds, sorted, those of the mentions and of the spans that cover enough. ``score`` is the greatest
-    coverage, where a mention counts as 1.
+    ``tagged`` lists every licence that an SPDX expression names. ``labels`` holds, sorted, those and the labels of the
+    mentions and of the spans that earn theirs. ``score`` is the greatest coverage; a mention or a tag counts as 1.
 
     Texts are scanned whole and nothing is shuffled. A null or empty text has no words, no labels and the score 0.
     Ids are only passed on, so they may be null or repeated. Other columns are ignored, and no rows give no rows.
@@ -160,9 +192,10 @@ def scan_licences(docs: DataFrame, rules: LicenceRules = LicenceRules()) -> Data
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = LicenceScanner(rules)
         for batch in sliced(batches):
-            yield pa.record_batch([batch["doc_id"], *scanner.scan(batch["text"])], layout)
+            yield pa.record_batch([batch["doc_id"], *scanner.scan(batch["text"]), batch["tagged"]], layout)
 
-    covering = F.filter("spans", lambda span: span["coverage"] >= rules.min_coverage)
-    score = F.when(F.size("mentions") > 0, 1.0).otherwise(F.zeroifnull(F.array_max("spans.coverage")))
-    labels = F.array_sort(F.array_union("mentions.label", covering["label"]))
-    return ids_and_texts(docs).mapInArrow(scan, findings).withColumns({"labels": labels, "score": score})
+    earned = F.filter("spans", lambda span: span["earns_label"])["label"]
+    stated = F.concat("mentions.label", "tagged")
+    score = F.when(F.size(stated) > 0, 1.0).otherwise(F.zeroifnull(F.array_max("spans.coverage")))
+    found = ids_and_texts(docs).withColumn("tagged", _tagged_licences(F.col("text"))).mapInArrow(scan, findings)
+    return found.withColumns({"labels": F.array_sort(F.array_union(stated, earned)), "score": score})
