@@ -1,6 +1,5 @@
 """Small corpora and the supplied tables. All texts here are made up."""
 
-import os
 import random
 import re
 from collections.abc import Iterable
@@ -12,6 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.helpers import folder_from
+
 ODD_TEXTS = [
     None,
     "",
@@ -61,7 +62,7 @@ def supplied(data_dir: str, name: str) -> list[dict]:
 
 
 def tokenizer_file(name: str) -> Path:
-    return Path(os.environ["TOKENIZER_DIR"], name)
+    return folder_from("TOKENIZER_DIR") / name
 
 
 def corpus_sql(statement: str, data_dir: str, **tables: pa.Table) -> pa.Table:

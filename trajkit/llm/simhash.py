@@ -98,7 +98,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Documents link if their fingerprints differ in at most ``max_distance`` bits. Equal fingerprints take part in
     the join once, however many documents share them. Null and empty texts have the fingerprint zero and link like
     any other. A repeated row is repeated in the result. A row without an id links too, but never names a group; a
-    group of only such rows has a null ``component_id``. Other columns are ignored, and no rows give no rows.
+    group of only such rows has a null ``component_id``. A very long text is hashed whole, in a task that takes some
+    forty times its size. Other columns are ignored, and no rows give no rows.
     """
     prints = settle(ids_and_texts(docs).select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     linked = connected_components(close_fingerprints(prints, max_distance, segment_bits))

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trajkit.llm.arrays import groups, owners_of, pack, ranges, run_bounds, scramble, smallest_per_group, unpack
-from trajkit.llm.steps import bucket_count, deal, ids_and_texts, settle
+from trajkit.llm.spans import merged_spans
+from trajkit.llm.steps import bucket_count, deal, ids_and_texts, settle, with_fields
 from trajkit.llm.words import Words, hashes_of, release_memory, sliced, slices
 from trajkit.operators.relational import evaluate_once
 from trajkit.operators.skew import fits_broadcast
@@ -179,21 +180,6 @@ def repeated_spans(docs: DataFrame, window: int = 50, bucket_bytes: int = TEXT_B
     return deal(parcels, "bucket").groupBy("bucket").applyInArrow(judge, _SPANS)
 
 
-def _merged(spans: Column) -> Column:
-    """Spans that are sorted by start, with those that touch or overlap made one."""
-
-    def add(state: Column, span: Column) -> Column:
-        done, last = state["done"], state["last"]
-        longer = last.withField("end", F.greatest(last["end"], span["end"]))
-        return F.when(span["start"] <= last["end"], F.struct(done.alias("done"), longer.alias("last"))).otherwise(
-            F.struct(F.concat(done, F.array(last)).alias("done"), span.alias("last"))
-        )
-
-    layout = "struct<done: array<struct<start: int, end: int>>, last: struct<start: int, end: int>>"
-    start = F.struct(F.slice(spans, 1, 0), spans[0]).cast(layout)
-    return F.aggregate(spans, start, add, lambda state: F.concat(state["done"], F.array(state["last"])))
-
-
 def _without(text: str, spans: list[dict]) -> str:
     """The text without the words of these spans and the white space after each of those words."""
     words = _WORD_AND_SPACE.findall(text.encode())
@@ -219,17 +205,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, bucket_bytes: in
     names; all other columns pass through.
 
     Texts that lose nothing are unchanged, null and empty ones too. A row without an id neither loses words nor
-    causes a loss. Repeated rows count as one document and get the same result. No rows give no rows.
+    causes a loss. Repeated rows count as one document and get the same result. A very long text is handled whole, in a
+    task that takes some forty times its size. No rows give no rows.
     """
-    found = repeated_spans(docs, window, bucket_bytes)
-    listed = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    spans = settle(listed.withColumn("spans", _merged(F.col("spans"))))
+    spans = settle(merged_spans(repeated_spans(docs, window, bucket_bytes), "doc_id"))
     if fits_broadcast(spans, 64 + 32 * F.size("spans")):
         spans = F.broadcast(spans)
     cut = F.arrow_udf(_cut, "text string, n_words long")(F.col("doc.text").cast("string"), "spans")
     joined = evaluate_once(docs.select("doc_id", F.struct("*").alias("doc")).join(spans, "doc_id", "left"), cut=cut)
     removed = F.coalesce("spans", F.array())
     n_removed = F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    doc = F.col("doc").withField("text", F.col("cut.text")).withField("n_words", F.col("cut.n_words"))
-    doc = doc.withField("n_removed", n_removed).withField("removed_spans", removed)
-    return joined.select(doc.alias("doc")).select("doc.*")
+    counts = {"n_words": F.col("cut.n_words"), "n_removed": n_removed}
+    return with_fields(joined, text=F.col("cut.text"), **counts, removed_spans=removed)
