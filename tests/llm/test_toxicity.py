@@ -1,12 +1,18 @@
 """The 'toxic' words here are made up."""
 
+import math
+import re
+from collections import Counter
+from functools import partial
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
+import xxhash
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, supplied
-from trajkit.llm import queries
-from trajkit.llm.ordinal import SparseRows, fit_ordinal, loss_and_gradient
+from trajkit.llm import ordinal, queries
+from trajkit.llm.ordinal import SparseRows, derivatives, fit_ordinal
 from trajkit.llm.toxicity import SeverityModel, drop_toxic, score_toxicity
 
 INSULTS = ["", "snarfy snarfing", "Grobbler, grobbled GROBBLE"]
@@ -23,32 +29,74 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, grade int")
 
 
-def test_gradient_equals_finite_differences():
+def fitted(matrix, grades, top_grade):
+    evaluate = partial(derivatives, examples=matrix, grades=np.unique(grades, return_inverse=True)[1])
+    return fit_ordinal(evaluate, matrix.shape[1], np.bincount(grades, minlength=top_grade + 1), penalty=0.1)
+
+
+def test_gradient_and_curvature_equal_finite_differences():
     examples, point = graded_examples(50), np.array([1.0, -1.0, 0.3, 2.0, -0.5, 1.0, 1.5])
-    changes = [loss_and_gradient(point + step, *examples)[0] for step in np.vstack([np.eye(7), -np.eye(7)]) * 1e-6]
-    assert np.subtract(changes[:7], changes[7:]) / 2e-6 == pytest.approx(loss_and_gradient(point, *examples)[1], 1e-5)
+    _, *exact = derivatives(point, np.arange(4), *examples)
+    nearby = [derivatives(point + step, np.arange(4), *examples) for step in np.vstack([np.eye(7), -np.eye(7)]) * 1e-6]
+    for changes, slopes in zip(zip(*nearby), exact):
+        assert np.subtract(changes[:7], changes[7:]) / 2e-6 == pytest.approx(slopes, 1e-5, 1e-7)
 
 
-def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
-    weights, thresholds = fit_ordinal(*graded_examples(20_000), top_grade=4, penalty=0.1, steps=150)
+@pytest.mark.parametrize("weights_per_step", [512, 3])
+def test_the_fit_recovers_shared_weights_and_ordered_thresholds(monkeypatch, weights_per_step):
+    monkeypatch.setattr(ordinal, "WEIGHTS_PER_STEP", weights_per_step)
+    weights, thresholds = fitted(*graded_examples(20_000), top_grade=4)
     assert weights == pytest.approx([4.0, -2.0, 0.0, 1.0], abs=0.15)
     assert thresholds == pytest.approx([0.5, 2.0, 3.0, np.inf], abs=0.1)
 
 
+@pytest.mark.parametrize("scale", [[0, 1, 3, 4], [1, 2, 3, 4], [0, 0, 4, 4], [2, 2, 2, 2]])
+def test_a_grade_without_examples_gets_no_chance(scale):
+    matrix, grades = graded_examples(2000)
+    weights, thresholds = fitted(matrix, np.array(scale)[grades], top_grade=4)
+    above = ordinal.chances_above(matrix.times(weights), thresholds).mean(axis=0)
+    assert -np.diff([1, *above, 0]) == pytest.approx(np.bincount(np.array(scale)[grades], minlength=5) / 2000, abs=0.01)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(monkeypatch):
+    monkeypatch.setattr(ordinal, "MAX_PASSES", 3)
+    with pytest.raises(ordinal.NotConvergedError):
+        fitted(*graded_examples(500), top_grade=3)
+
+
+def test_scores_equal_plain_python_and_a_tie_is_not_toxic(spark):
+    def key(word, is_stem):
+        return int(np.uint64(xxhash.xxh3_64_intdigest(word)).view(np.int64)) ^ -is_stem
+
+    def expected_severity(text):
+        words = re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
+        counts = Counter([key(word, 0) for word in words] + [key(word[:4], 1) for word in words if len(word) >= 4])
+        score = sum(weights.get(feature, 0) * (n / (len(words) + 50) ** 0.5) ** 0.5 for feature, n in counts.items())
+        return sum(1 / (1 + math.exp(threshold - score)) for threshold in (0, 2))
+
+    weights = dict(sorted({key(b"snarfy", 0): 3.0, key(b"grob", 1): 5.0, key(b"two", 0): -1.0}.items()))
+    model = SeverityModel(np.array(list(weights)), np.array(list(weights.values())), np.array([0.0, 2.0]))
+    texts = [*ODD_TEXTS, *INSULTS, f"grob {prose(0, 300)} Snarfy-snarfy"]
+    found = score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [row.expected_severity for row in found] == pytest.approx(list(map(expected_severity, texts)))
+    assert (found[0].p_toxic, found[0].toxic, found[-1].toxic) == (0.5, False, True)
+
+
 def test_query_finds_the_toxic_documents(spark, sample_dir):
     found = {row.doc_id: row.toxic for row in queries.toxicity_severity(spark, sample_dir).collect()}
     assert len(found) == len(supplied(sample_dir, "documents"))
     assert np.mean([found[row["doc_id"]] == row["toxic"] for row in supplied(sample_dir, "labels")]) > 0.98
 
 
-def test_accuracy_on_held_out_labels(spark, sample_dir):
-    docs, given = (queries.read_table(spark, f"{sample_dir}/../sf0.1", name) for name in ("documents", "labels"))
-    is_held_out = F.col("doc_id") % 4 == 0
-    model = SeverityModel.fit(docs, given.where(~is_held_out).withColumnRenamed("toxic", "grade"), top_grade=1)
-    truth = given.where(is_held_out).select("doc_id", F.col("toxic").alias("label"))
-    judged = score_toxicity(docs, model).join(truth, "doc_id")
-    rejected = dict(judged.groupBy("label").agg(F.avg(F.col("toxic").cast("int"))).collect())
-    assert rejected[1] > 0.88 and rejected[0] < 0.01
+def test_the_query_recalls_each_grade_of_labels_that_it_has_not_seen(spark, sample_dir, tmp_path):
+    given = pq.read_table(f"{sample_dir}/../sf0.1/labels.parquet")
+    is_held_out = given["doc_id"].to_numpy() % 4 == 0
+    pq.write_table(given.filter(~is_held_out), tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/../sf0.1/documents.parquet")
+    found = queries.toxicity_severity(spark, str(tmp_path)).select("doc_id", "grade").toPandas()
+    judged = found.merge(given.filter(is_held_out).to_pandas())
+    recall = (judged.grade == judged.toxic).groupby(judged.toxic).mean()
+    assert recall[1] > 0.9 and recall[0] > 0.99
 
 
 def test_grades_on_odd_rows_and_unseen_endings(spark):

@@ -1,14 +1,28 @@
 """Cumulative-link ordinal regression (McCullagh, 1980) on sparse features.
 
 One weight vector gives each example a latent score. The chance that its grade is above ``g`` is the logistic
-function of that score less the ``g``-th of some ascending thresholds.
+function of that score less the ``g``-th of some ascending thresholds. A point is the weights and then the thresholds.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+MAX_PASSES = 300
+# A step moves the weights that are furthest from their optimum, this many at most. Every weight gets its turn.
+WEIGHTS_PER_STEP = 512
+
+_TOLERANCE = 0.02
 _MIN_THRESHOLD_GAP = 1e-3
+_LEAST_CURVATURE = 1e-6
+_INNER_STEPS = 400
+
+Derivatives = tuple[float, np.ndarray, np.ndarray]
+
+
+class NotConvergedError(RuntimeError):
+    """The fit has not reached its optimum, so its weights are not to be trusted."""
 
 
 @dataclass(frozen=True)
@@ -26,6 +40,14 @@ class SparseRows:
     def transposed_times(self, errors: np.ndarray) -> np.ndarray:
         return np.bincount(self.features, self.values * errors[self.rows], self.shape[1])
 
+    def columns(self, features: np.ndarray) -> np.ndarray:
+        """These ascending features as a dense matrix."""
+        wanted, dense = np.zeros(self.shape[1], bool), np.zeros((self.shape[0], len(features)))
+        wanted[features] = True
+        entries = np.flatnonzero(wanted[self.features])
+        dense[self.rows[entries], np.searchsorted(features, self.features[entries])] = self.values[entries]
+        return dense
+
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
@@ -36,16 +58,34 @@ def chances_above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return _logistic(scores[:, None] - thresholds)
 
 
-def loss_and_gradient(point: np.ndarray, examples: SparseRows, grades: np.ndarray) -> tuple[float, np.ndarray]:
-    """The negative log-likelihood at a ``point``, which is the weights followed by the thresholds."""
+def derivatives(point: np.ndarray, moving: np.ndarray, examples: SparseRows, grades: np.ndarray) -> Derivatives:
+    """The negative log-likelihood, its whole gradient, and its curvature in the ``moving`` weights and the thresholds.
+
+    All three are sums over the examples, so those of several lots add up.
+    """
     weights, thresholds = np.split(point, [examples.shape[1]])
     edges, scores = np.concatenate([[-np.inf], thresholds, [np.inf]]), examples.times(weights)
     below, above, width = edges[grades] - scores, scores - edges[grades + 1], np.diff(edges)[grades]
     loss = (np.logaddexp(0, below) + np.logaddexp(0, above) - np.log(-np.expm1(-width))).sum()
     too_low, too_high, too_narrow = _logistic(below), _logistic(above), np.exp(-width) / -np.expm1(-width)
-    by_edge = np.bincount(grades, too_low + too_narrow, len(edges))
-    by_edge -= np.bincount(grades + 1, too_high + too_narrow, len(edges))
-    return loss, np.concatenate([examples.transposed_times(too_high - too_low), by_edge[1:-1]])
+    lower, upper = (np.eye(len(edges))[edge, 1:-1] for edge in (grades, grades + 1))
+    by_threshold = (too_low + too_narrow) @ lower - (too_high + too_narrow) @ upper
+
+    dense, hessian = examples.columns(moving), 0
+    for by_score, by_edge, curvature in (
+        (-1, lower, too_low * (1 - too_low)),
+        (-1, upper, too_high * (1 - too_high)),
+        (0, upper - lower, too_narrow * (1 + too_narrow)),
+    ):
+        # Examples that are far from their thresholds hardly bend the loss. The gradient still has them.
+        bent = curvature > _LEAST_CURVATURE
+        slopes = np.hstack([by_score * dense[bent], by_edge[bent]]) * np.sqrt(curvature[bent, None])
+        hessian = hessian + slopes.T @ slopes
+    return loss, np.concatenate([examples.transposed_times(too_high - too_low), by_threshold]), hessian
+
+
+def _shrunk(values: np.ndarray, by: np.ndarray) -> np.ndarray:
+    return np.sign(values) * np.maximum(np.abs(values) - by, 0)
 
 
 def _ascending(thresholds: np.ndarray) -> np.ndarray:
@@ -53,31 +93,51 @@ def _ascending(thresholds: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(thresholds - gaps) + gaps
 
 
+def _newton_target(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Where the penalised quadratic model of the loss is least, by accelerated proximal gradient steps."""
+    scales = np.diag(hessian) + _LEAST_CURVATURE
+    paces = 1 / (scales * max(1, np.linalg.eigvalsh(hessian / np.sqrt(np.outer(scales, scales)))[-1]))
+    point = ahead = start
+    for step in range(_INNER_STEPS):
+        moved = _shrunk(ahead - paces * (gradient + hessian @ (ahead - start)), paces * penalties)
+        point, ahead = moved, moved + step / (step + 3) * (moved - point)
+    return point
+
+
+def _most_urgent(slopes: np.ndarray, is_used: np.ndarray) -> np.ndarray:
+    """The weights for the next step: the steepest of those in use, and at least a quarter of steep unused ones."""
+
+    def steepest(among: np.ndarray, count: int) -> np.ndarray:
+        return among[np.argsort(-slopes[among], kind="stable")[:count]]
+
+    used = steepest(np.flatnonzero(is_used), WEIGHTS_PER_STEP * 3 // 4)
+    return np.union1d(used, steepest(np.flatnonzero(~is_used & (slopes > 0)), WEIGHTS_PER_STEP - len(used)))
+
+
 def fit_ordinal(
-    examples: SparseRows, grades: np.ndarray, top_grade: int, penalty: float, steps: int = 400
+    evaluate: Callable[[np.ndarray, np.ndarray], Derivatives], width: int, grade_counts: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds of greatest likelihood less ``penalty`` times the weights' absolute sum.
+    """The ``width`` weights and the thresholds of greatest likelihood less ``penalty`` times the absolute weights.
 
-    The fit takes accelerated proximal gradient steps, each feature's scaled by its size. The threshold below a grade
-    that lies above all examples is infinite.
+    ``evaluate`` gives the ``derivatives`` over all examples, whose grades it numbers from 0 without those that have
+    none. Each of its passes serves one proximal Newton step, and the fit ends when no slope is left that the penalty
+    does not outweigh. A grade without examples gets no room between its thresholds, which at the ends are infinite.
     """
-    width, seen = examples.shape[1], int(grades.max(initial=0))
-    at_most = (np.cumsum(np.bincount(grades, minlength=seen + 1))[:-1] + 0.5) / (len(grades) + 1)
-    sizes = np.bincount(examples.features, examples.values**2, width)
-    scales = 1 / np.maximum(np.concatenate([sizes, np.full(seen, len(grades))]), 1e-12)
-    point = ahead = np.concatenate([np.zeros(width), _ascending(np.log(at_most / (1 - at_most)))])
-    pace = 1.0
-    for step in range(steps if seen else 0):
-        loss, gradient = loss_and_gradient(ahead, examples, grades)
-        pace *= 1.1
-        while True:
-            weights, thresholds = np.split(ahead - pace * scales * gradient, [width])
-            shrunk = np.sign(weights) * np.maximum(np.abs(weights) - pace * scales[:width] * penalty, 0)
-            trial = np.concatenate([shrunk, _ascending(thresholds)])
-            promised = loss + gradient @ (trial - ahead) + ((trial - ahead) ** 2 / scales).sum() / (2 * pace)
-            if loss_and_gradient(trial, examples, grades)[0] <= promised + 1e-9:
-                break
-            pace /= 2
-        point, ahead = trial, trial + step / (step + 3) * (trial - point)
-        ahead[width:] = _ascending(ahead[width:])
-    return point[:width], np.concatenate([point[width:], np.full(top_grade - seen, np.inf)])
+    at_most = np.cumsum(grade_counts[grade_counts > 0])[:-1]
+    point = trial = np.concatenate([np.zeros(width), np.log(at_most / (grade_counts.sum() - at_most))])
+    penalties, moving, least = np.repeat([penalty, 0], [width, len(at_most)]), np.empty(0, np.intp), np.inf
+    for _ in range(MAX_PASSES):
+        loss, gradient, hessian = evaluate(trial, moving)
+        if (cost := loss + penalties @ np.abs(trial)) > least * (1 + 1e-9):
+            trial = (point + trial) / 2
+            continue
+        point, least = trial, cost
+        slopes = np.abs(np.where(point != 0, gradient + penalties * np.sign(point), _shrunk(gradient, penalties)))
+        if slopes.max(initial=0) <= _TOLERANCE:
+            edges = np.concatenate([[-np.inf if grade_counts.any() else np.inf], point[width:], [np.inf]])
+            return point[:width], edges[np.cumsum(grade_counts[:-1] > 0)]
+        places, trial = np.append(moving, np.arange(width, len(point))), point.copy()
+        trial[places] = _newton_target(point[places], gradient[places], hessian, penalties[places])
+        trial[width:] = _ascending(trial[width:])
+        moving = _most_urgent(slopes[:width], trial[:width] != 0)
+    raise NotConvergedError(f"The fit had not converged after {MAX_PASSES} passes. A greater penalty may help.")

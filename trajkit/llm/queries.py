@@ -31,11 +31,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
-    """A model of three grades, made from the two flags of ``labels``: clean, toxic, and toxic without other merit."""
-    is_toxic = F.col("toxic") == 1
-    grade = F.when(is_toxic & (F.col("quality") == 0), 2).when(is_toxic, 1).when(F.col("toxic") == 0, 0)
-    labels = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
-    return SeverityModel.fit(read_table(spark, data_dir, "documents"), labels, top_grade=2)
+    """A model with as many grades as the column ``toxic`` of ``labels`` tells apart, from 0 for clean upwards."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").cast("int").alias("grade"))
+    top_grade = labels.select(F.greatest(F.max("grade"), F.lit(1))).first()[0]
+    return SeverityModel.fit(read_table(spark, data_dir, "documents"), labels, top_grade)
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,19 +10,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trajkit.llm.arrays import columns, offsets_of, owners_of
-from trajkit.llm.ordinal import SparseRows, chances_above, fit_ordinal
+from trajkit.llm.arrays import owners_of
+from trajkit.llm.ordinal import Derivatives, SparseRows, chances_above, derivatives, fit_ordinal
 from trajkit.llm.steps import ids_and_texts, settle
 from trajkit.llm.vectors import as_lists
 from trajkit.llm.words import LETTERS_AND_DIGITS, Words, byte_lengths, hashes_of, sliced, slices
 from trajkit.sources.scratch import discard
 
 MAX_EXAMPLES = 50_000
-MAX_FEATURES = 2048
 
+# Each of these tasks sends the driver one gradient per pass.
+_MAX_FITTING_TASKS = 8
 _STEM_BYTES = 4
 # Added to every text's number of words, so that one word does not decide a very short text.
 _PADDING_WORDS = 50
+_BLOCK = {"grades": "<i4", "sizes": "<i4", "features": "<i4", "values": "<f4"}
 
 
 def _features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[SparseRows, np.ndarray]:
@@ -44,38 +47,48 @@ def _features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[SparseR
     return SparseRows(rows, cells & 0xFFFFFFFF, values, (len(texts), len(known))), known
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
-    """The sorted hashes of the features whose presence is most correlated with the grade."""
+def _recurring_features(examples: DataFrame) -> np.ndarray:
+    """The sorted hashes of all features that more than one example has. The others could only memorise theirs."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             matrix, hashes = _features(batch["text"])
-            texts = np.bincount(matrix.features, minlength=len(hashes))
-            grades = np.bincount(matrix.features, batch["grade"].to_numpy()[matrix.rows], len(hashes))
-            yield pa.record_batch({"feature": hashes, "texts": texts, "grades": grades.astype(float)})
+            yield pa.record_batch({"feature": hashes, "texts": np.bincount(matrix.features, minlength=len(hashes))})
 
-    total, mean = examples.select(F.count("*"), F.avg("grade")).first()
-    counted = examples.mapInArrow(counts, "feature long, texts long, grades double").groupBy("feature")
-    texts = F.sum("texts")
-    signal = (F.sum("grades") - texts * (mean or 0)) ** 2 / ((texts + 1.0) * (total - texts + 1.0))
-    ranked = counted.agg(signal.alias("signal"), texts.alias("texts")).where(F.col("texts") > 1)
-    return np.sort(ranked.orderBy(F.desc("signal"), "feature").limit(max_features).toArrow()["feature"].to_numpy())
+    counted = examples.mapInArrow(counts, "feature long, texts long").groupBy("feature").agg(F.sum("texts").alias("n"))
+    return np.sort(counted.where(F.col("n") > 1).select("feature").toArrow()["feature"].to_numpy())
 
 
-def _training_matrix(examples: DataFrame, known: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+def _training_blocks(examples: DataFrame, known: np.ndarray, grades: list[int]) -> DataFrame:
+    """The examples' sparse matrix and their places among the ascending ``grades``, stored with a row per slice."""
+
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             matrix, _ = _features(batch["text"], known)
-            offsets = offsets_of(np.bincount(matrix.rows, minlength=len(batch))).astype(np.int32)
-            entries = {"features": matrix.features.astype(np.int32), "values": matrix.values.astype(np.float32)}
-            lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in entries.items()}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "grade": batch["grade"], **lists})
+            places, sizes = np.searchsorted(grades, batch["grade"]), np.bincount(matrix.rows, minlength=len(batch))
+            parts = places, sizes, matrix.features, matrix.values
+            packed = [[np.asarray(part, dtype).tobytes()] for part, dtype in zip(parts, _BLOCK.values())]
+            yield pa.record_batch(packed, list(_BLOCK))
+
+    return settle(examples.mapInArrow(featurise, ", ".join(f"{name} binary" for name in _BLOCK)), "lz4_raw")
+
+
+def _summed_derivatives(blocks: DataFrame, width: int, point: np.ndarray, moving: np.ndarray) -> Derivatives:
+    """One pass over the training blocks. Only the weights in use go out, and only sums come back."""
+    used, size, side = np.flatnonzero(point), len(point), len(moving) + len(point) - width
+    values = point[used]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, total = np.bincount(used, values, size).astype(float), np.zeros(1 + size + side**2)
+        for block in (block for batch in batches for block in batch.to_struct_array()):
+            grades, sizes, *entries = (np.frombuffer(block[name].as_buffer(), dtype) for name, dtype in _BLOCK.items())
+            matrix = SparseRows(owners_of(sizes), entries[0].astype(np.intp), entries[1], (len(grades), width))
+            total += np.concatenate(derivatives(at, moving, matrix, grades), axis=None)
+        yield pa.record_batch({"loss": total[:1], "slopes": [total[1:].astype(np.float32).tobytes()]})
 
-    layout = "doc_id long, grade int, features array<int>, values array<float>"
-    table = examples.mapInArrow(featurise, layout).toArrow().sort_by("doc_id")
-    features, values = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "values"))
-    rows = owners_of(pc.list_value_length(table["features"]).to_numpy())
-    return SparseRows(rows, features.astype(np.intp), values, (len(table), len(known))), *columns(table, "grade")
+    parts = blocks.coalesce(_MAX_FITTING_TASKS).mapInArrow(add_up, "loss double, slopes binary").toArrow()
+    sums = sum((np.frombuffer(part.as_buffer(), np.float32) for part in parts["slopes"]), np.zeros(size + side**2))
+    return sum(parts["loss"].to_pylist()), sums[:size], sums[size:].reshape(side, side)
 
 
 @dataclass(frozen=True)
@@ -88,18 +101,12 @@ class SeverityModel:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        top_grade: int,
-        penalty: float = 0.1,
-        max_examples: int = MAX_EXAMPLES,
-        max_features: int = MAX_FEATURES,
+        cls, docs: DataFrame, labels: DataFrame, top_grade: int, penalty: float = 0.1, max_examples: int = MAX_EXAMPLES
     ) -> "SeverityModel":
         """Learn from the documents to which ``labels`` gives a ``grade``, from 0 (clean) to ``top_grade``.
 
-        At most ``max_examples`` labelled documents are used, drawn by a hash of their id. Spark counts all their
-        features and keeps the ``max_features`` most telling ones, so the matrix that is fitted has a fixed bound.
+        At most ``max_examples`` labelled documents are used, drawn by a hash of their id. Every feature that
+        recurs among them has a weight. Their matrix stays on the executors, and a fit that does not converge raises.
 
         Labels with a null id or a grade that is null or off the scale are ignored, and of a document's several grades
         the highest counts. Without any example above grade 0, the model finds everything clean.
@@ -109,9 +116,12 @@ class SeverityModel:
         grades = usable.groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
         drawn = grades.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
         examples = settle(texts.join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"]))
-        features = _telling_features(examples, max_features)
-        weights, thresholds = fit_ordinal(*_training_matrix(examples, features), top_grade, penalty)
-        discard(examples)
+        features, counts = _recurring_features(examples), dict(examples.groupBy("grade").count().collect())
+        blocks = _training_blocks(examples, features, sorted(counts))
+        per_grade = np.array([counts.get(grade, 0) for grade in range(top_grade + 1)])
+        evaluate = partial(_summed_derivatives, blocks, len(features))
+        weights, thresholds = fit_ordinal(evaluate, len(features), per_grade, penalty)
+        discard(examples, blocks)
         return cls(features[weights != 0], weights[weights != 0], thresholds)
 
     def chances(self, text: Column | str) -> Column:
@@ -129,8 +139,9 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, reject_above: float =
     """Per row of ``docs``: ``doc_id``, ``expected_severity``, the median ``grade``, ``p_toxic`` and ``toxic``.
 
     A document is toxic if its chance of any grade above 0 is over ``reject_above``; a tie is not. A null or empty text
-    has no features, so it scores like any text without a telling word. Ids are only passed on, so they may be null or
-    repeated. Other columns are ignored, and no rows give no rows. Nothing is shuffled.
+    has no features, so it scores like any text without a telling word. A very long text is scored whole, in a task
+    that takes some forty times its size. Ids are only passed on, so they may be null or repeated. Other columns are
+    ignored, and no rows give no rows. Nothing is shuffled.
     """
     return (
         ids_and_texts(docs)
