@@ -1,9 +1,11 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
 from tests.llm.corpus import least_reachable, supplied, with_clashing_columns
-from trajkit.llm import queries
-from trajkit.llm.binary_codes import BinaryCoder, learn_rotation, unit_rows
+from trajkit.llm import binary_codes, queries
+from trajkit.llm.binary_codes import BinaryCoder, RecallError, learn_rotation, unit_rows
 from trajkit.llm.embedding_dedup import embedding_groups
 
 
@@ -58,6 +60,13 @@ def test_crowded_buckets_copies_and_odd_rows(spark, cluster_like, rows_per_chunk
     assert groups_of(spark, rows, rows_per_chunk=rows_per_chunk) == expected
 
 
+def test_a_loose_crowd_is_compared_exactly_and_each_pair_once(spark):
+    draws = np.random.default_rng(2)
+    crowd = turned(np.tile(unit_rows(draws.normal(size=(1, 64))), (600, 1)), np.full(600, 0.945), draws)
+    vectors = dict(enumerate(draws.permutation(np.vstack([crowd, draws.normal(size=(900, 64))])).tolist()))
+    assert groups_of(spark, vectors.items(), rows_per_chunk=128) == plain_groups(vectors)
+
+
 def test_no_vectors(spark):
     assert groups_of(spark, []) == {}
 
@@ -79,6 +88,18 @@ def test_enough_tables_are_learnt_for_any_shape_of_data(rows, width, mean):
     assert (first == second).any(axis=1).mean() >= 0.93
 
 
+def test_keys_for_hundreds_of_billions_of_vectors_still_reach_the_recall_or_the_fit_raises(monkeypatch):
+    monkeypatch.setattr(binary_codes, "learn_rotation", partial(learn_rotation, steps=2))
+    draws = np.random.default_rng(0)
+    sample, units = unit_rows(draws.normal(size=(600, 32))), unit_rows(draws.normal(size=(3000, 32)))
+    coder = BinaryCoder.fit(sample, key_bits=38, cosine=0.9, recall=0.97, seed=0)
+    lots = np.split(np.stack([units, turned(units, np.full(3000, 0.9), draws)]), 15, axis=1)
+    found = [np.equal(*(coder.keys(coder.codes(side)) for side in lot)).any(axis=1) for lot in lots]
+    assert coder.tables > 1024 and np.mean(found) >= 0.97
+    with pytest.raises(RecallError):
+        BinaryCoder.fit(sample, key_bits=60, cosine=0.1, recall=0.97, seed=0)
+
+
 def test_bits_are_balanced_although_the_vectors_are_not():
     sample = unit_rows(np.random.default_rng(0).normal(0.4, 1, (4000, 32)))
     shares = BinaryCoder.fit(sample, key_bits=10, cosine=0.9, recall=0.97, seed=0).codes(sample).mean(axis=0)

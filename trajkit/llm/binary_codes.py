@@ -1,15 +1,14 @@
 """Balanced binary codes by iterative quantisation (Gong and Lazebnik, 2011), cut into the keys of Hamming tables."""
 
 import math
-import warnings
 from dataclasses import dataclass
 
 import numpy as np
 
 SKETCH_BITS = 256
+# Codes are learnt on this many principal components. Recall is measured through them, and cosines use whole vectors.
+COMPONENTS = 128
 
-_MAX_COMPONENTS = 128
-_MAX_TABLES = 1024
 _ROTATION_STEPS = 20
 _ROWS_PER_COMPONENT = 32
 _TRIAL_PAIRS = 4000
@@ -17,6 +16,10 @@ _TRIAL_PAIRS = 4000
 _MAX_CENTRE_LENGTH = 0.5
 
 
+class RecallError(ValueError):
+    """No number of tables would find the wanted share of the pairs."""
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Rows that are not all zero, at length 1. Dividing by the largest component first keeps the squares finite."""
     scaled = vectors / np.abs(vectors, dtype=float).max(axis=1, keepdims=True)
@@ -60,27 +63,37 @@ class BinaryCoder:
         """Learn rotations of the principal components until there are enough tables for the wanted ``recall``.
 
         Recall is measured on pairs at exactly the least ``cosine``; closer pairs are found more often. Each rotation
-        learns from other rows of the sample of unit vectors, so that the tables do not all miss the same pairs.
+        learns from other rows of the sample of unit vectors, so that the tables do not all miss the same pairs. Their
+        number has no limit; the fit raises if ten times as many tables have found no further pair.
         """
         rng, mean = np.random.default_rng(seed), sample.mean(axis=0)
         centre = mean * _MAX_CENTRE_LENGTH / max(np.linalg.norm(mean), _MAX_CENTRE_LENGTH)
-        components = np.linalg.eigh((sample - centre).T @ (sample - centre))[1][:, -_MAX_COMPONENTS:]
+        components = np.linalg.eigh((sample - centre).T @ (sample - centre))[1][:, -COMPONENTS:]
         # A rotation moves its own rows away from the hyperplanes, so a trial on those would promise too much.
         learnt, tried = sample[::2], sample[1::2] if len(sample) > 1 else sample
         points, first, second = ((rows - centre) @ components for rows in (learnt, *_trial_pairs(tried, cosine, rng)))
-        rotations, flips, found = [], np.zeros((_TRIAL_PAIRS, 0), bool), np.zeros(_TRIAL_PAIRS, bool)
-        tables = 0
-        while found.mean() < recall and tables < _MAX_TABLES:
-            tables += 1
-            while flips.shape[1] < max(SKETCH_BITS, tables * key_bits):
+        rotations = []
+
+        def with_bits(flips: np.ndarray, bits: int) -> np.ndarray:
+            """In which bits the trial pairs differ, with as many more rotations as it takes to have so many."""
+            while flips.shape[1] < bits:
                 some = rng.permutation(len(points))[: _ROWS_PER_COMPONENT * points.shape[1]]
                 rotations.append(learn_rotation(points[some], rng))
                 flips = np.hstack([flips, (first @ rotations[-1] > 0) != (second @ rotations[-1] > 0)])
-            distances = flips[:, :SKETCH_BITS].sum(axis=1)
-            radius = math.ceil(np.quantile(distances, 1 - (1 - recall) / 10))
-            found |= ~flips[:, (tables - 1) * key_bits : tables * key_bits].any(axis=1) & (distances <= radius)
-        if found.mean() < recall:
-            warnings.warn(f"{tables} tables find only {found.mean():.1%} of the pairs at the threshold.", stacklevel=2)
+            return flips
+
+        unused = with_bits(np.zeros((_TRIAL_PAIRS, 0), bool), SKETCH_BITS)
+        distances = unused[:, :SKETCH_BITS].sum(axis=1)
+        radius = math.ceil(np.quantile(distances, 1 - (1 - recall) / 10))
+        # The trial is a sample, so it has to show two standard errors more than is wanted.
+        wanted = min(recall + 2 * math.sqrt(recall * (1 - recall) / _TRIAL_PAIRS), (1 + recall) / 2)
+        found, tables, last_useful = np.zeros(_TRIAL_PAIRS, bool), 0, 0
+        while found.mean() < wanted:
+            if tables > 10 * (last_useful + 10):
+                raise RecallError(f"{tables} tables find only {found.mean():.1%} of the pairs at the threshold.")
+            (key, unused), tables = np.hsplit(with_bits(unused, key_bits), [key_bits]), tables + 1
+            if (new := ~found & ~key.any(axis=1) & (distances <= radius)).any():
+                found, last_useful = found | new, tables
         return cls(centre, components @ np.hstack(rotations), key_bits, tables, radius)
 
     def codes(self, units: np.ndarray) -> np.ndarray:

@@ -4,8 +4,9 @@ Pairs never become rows. A task compares the members of a bounded tile of one bu
 number of links, with just enough of the links to connect them. A pair that meets in several tables belongs to the
 first of them, so it is counted once without being remembered.
 
-A huge group of near copies would still cost the square of its size. So the vectors within half the widest angle of
-a link around a member of a crowded bucket form a core: they all link with each other, and meet only outsiders.
+A crowd of similar vectors would meet in table after table. So those around a member of a crowded bucket meet only
+outsiders there, and are compared with each other once, exactly, in tiles of their own. Those within half the widest
+angle of a link around that member are the crowd's core: they all link with each other without any comparison.
 """
 
 import math
@@ -13,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trajkit.llm.arrays import offsets_of, owners_of
+from trajkit.llm.arrays import offsets_of, owners_of, run_bounds
 from trajkit.llm.binary_codes import BinaryCoder, unit_rows
 from trajkit.llm.components import connected_components, smallest_reachable
 from trajkit.llm.steps import settle
@@ -32,8 +33,10 @@ _BUCKET = ["table", "key"]
 _FOUND = "id long, links long, root long"
 _ROWS_PER_SLICE = 2048
 # Crowds beyond this many are too small a share of the rows to hold a stage up, and are compared in tiles.
-_MAX_CORES = 1024
-_NO_CORE = -1
+_MAX_CROWDS = 1024
+_NO_GROUP = -1
+# In this table a vector's key is its crowd.
+_CROWD_TABLE = -1
 # In a tile of one chunk all members meet. In a tile of two, only those of different sides do.
 _ONLY_SIDE, _LEFT_SIDE, _RIGHT_SIDE = 0, -1, 1
 
@@ -59,91 +62,109 @@ def _with_codes(distinct: DataFrame, coder: BinaryCoder) -> DataFrame:
     return distinct.withColumn("code", code).select(*distinct.columns, "code.*")
 
 
-def _with_cores(coded: DataFrame, width: int, threshold: float, crowd: int) -> DataFrame:
-    """Add each vector's ``core``. The centres come from the fullest of the first table's crowded buckets."""
+def _with_crowds(coded: DataFrame, width: int, threshold: float, least_size: int) -> DataFrame:
+    """Add each vector's ``crowd`` and ``core``. The centres come from the fullest buckets of the first table."""
     buckets = coded.groupBy(F.col("keys")[0]).agg(F.count("*").alias("size"), F.min("id").alias("id"))
-    fullest = [row.id for row in buckets.where(F.col("size") > crowd).orderBy(F.desc("size"), "id").take(_MAX_CORES)]
-    if not fullest:
-        return coded.withColumn("core", F.lit(_NO_CORE))
+    crowded = buckets.where(F.col("size") > least_size).orderBy(F.desc("size"), "id")
+    if not (fullest := [row.id for row in crowded.take(_MAX_CROWDS)]):
+        return coded.withColumns({"crowd": F.lit(_NO_GROUP), "core": F.lit(_NO_GROUP)})
     centres = unit_rows(as_matrix(coded.where(F.col("id").isin(fullest)).toArrow().sort_by("id")["vector"], width))
-    half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
+    least_cosines = {"crowd": threshold**2, "core": math.sqrt((1 + threshold) / 2) + 1e-9}
 
-    def core_of(vectors: pa.Array) -> pa.Array:
-        is_near = unit_rows(as_matrix(vectors, width)) @ centres.T >= half_angle
-        return pa.array(np.where(is_near.any(axis=1), is_near.argmax(axis=1), _NO_CORE), pa.int32())
+    def groups_of(vectors: pa.Array) -> pa.Array:
+        cosines = unit_rows(as_matrix(vectors, width)) @ centres.T
+        first = (cosines >= least_cosines["crowd"]).argmax(axis=1).astype(np.int32)
+        own = cosines[np.arange(len(first)), first]
+        groups = [np.where(own >= least, first, _NO_GROUP) for least in least_cosines.values()]
+        return pa.StructArray.from_arrays(groups, list(least_cosines))
 
-    return settle(coded.withColumn("core", F.arrow_udf(core_of, "int")("vector")))
+    grouped = coded.withColumn("groups", F.arrow_udf(groups_of, "crowd int, core int")("vector"))
+    return settle(grouped.select(*coded.columns, "groups.*"))
+
+
+def _settled_group() -> Column:
+    """The vectors that this one need not meet in the ``table`` at hand, as their links are found elsewhere."""
+    return F.when(F.col("table") == _CROWD_TABLE, F.col("core")).otherwise(F.col("crowd")).alias("settled")
 
 
 def _links_inside_cores(coded: DataFrame) -> DataFrame:
-    """Each member's links with the rest of its core. There are at most ``_MAX_CORES`` to broadcast."""
-    members = coded.where(F.col("core") != _NO_CORE)
+    """Each member's links with the rest of its core. There are at most ``_MAX_CROWDS`` to broadcast."""
+    members = coded.where(F.col("core") != _NO_GROUP)
     cores = members.groupBy("core").agg(F.sum("copies").alias("size"), F.min("id").alias("root"))
     return members.join(F.broadcast(cores), "core").selectExpr("id", "size - copies AS links", "root")
 
 
 def _crowded_buckets(entries: DataFrame, rows_per_chunk: int) -> DataFrame:
-    """Their largest core, the ``open_chunks`` of the members outside it, and the ``chunks`` with those of the core."""
-    in_core = F.when(F.col("core") != _NO_CORE, F.struct("count", "core"))
-    sizes = entries.groupBy(*_BUCKET, "core").count().groupBy(*_BUCKET).agg(F.sum("count"), F.max(in_core))
+    """Their largest settled group, the ``open_chunks`` of the members outside it, and the ``chunks`` of all."""
+    in_group = F.when(F.col("settled") != _NO_GROUP, F.struct("count", "settled"))
+    sizes = entries.groupBy(*_BUCKET, "settled").count().groupBy(*_BUCKET).agg(F.sum("count"), F.max(in_group))
     crowded = sizes.toDF(*_BUCKET, "size", "main").where(F.col("size") > rows_per_chunk)
     open_chunks = F.ceil((F.col("size") - F.zeroifnull("main.count")) / rows_per_chunk)
     chunks = open_chunks + F.ceil(F.zeroifnull("main.count") / rows_per_chunk)
-    return crowded.select(*_BUCKET, "main.core", open_chunks, chunks).toDF(*_BUCKET, "main", "open_chunks", "chunks")
+    return crowded.select(*_BUCKET, "main.settled", open_chunks, chunks).toDF(*_BUCKET, "main", "open_chunks", "chunks")
 
 
 def _tiles(coded: DataFrame, rows_per_chunk: int) -> DataFrame:
-    """``table`` and ``members`` of each tile. A crowded bucket has one for every two chunks, unless both are core."""
-    entries = coded.select("id", "sketch", "core", F.posexplode("keys").alias(*_BUCKET))
+    """``table`` and ``members`` of each tile. A crowded bucket has one for every two chunks that are not settled."""
+    keys = F.posexplode(F.array_prepend("keys", F.col("crowd").cast("long"))).alias(*_BUCKET)
+    entries = coded.select("*", keys).where(F.col("key") != _NO_GROUP).withColumn("table", F.col("table") - 1)
+    entries = entries.select("id", "sketch", *_BUCKET, _settled_group())
     crowded = settle(_crowded_buckets(entries, rows_per_chunk))
     entries = sized_lookup(entries, crowded, _BUCKET, ["id"], "left", F.lit(64)).fillna(1, ["open_chunks", "chunks"])
-    is_core, open_chunks, chunks = F.col("core") == F.col("main"), F.col("open_chunks"), F.col("chunks")
+    is_main, open_chunks, chunks = F.col("settled") == F.col("main"), F.col("open_chunks"), F.col("chunks")
     lot, other = F.xxhash64("id"), F.col("other")
-    own = F.when(is_core, open_chunks + F.pmod(lot, chunks - open_chunks)).otherwise(F.pmod(lot, open_chunks))
-    met = F.nullif(F.when(is_core, open_chunks).otherwise(chunks), F.lit(0))
+    own = F.when(is_main, open_chunks + F.pmod(lot, chunks - open_chunks)).otherwise(F.pmod(lot, open_chunks))
+    met = F.nullif(F.when(is_main, open_chunks).otherwise(chunks), F.lit(0))
     side = F.when(own < other, _LEFT_SIDE).when(own > other, _RIGHT_SIDE).otherwise(_ONLY_SIDE)
     placed = entries.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).select(
         *_BUCKET,
         F.least(own, other).alias("left"),
         F.greatest(own, other).alias("right"),
-        F.struct("id", side.alias("side"), "sketch").alias("member"),
+        F.struct("settled", "id", side.alias("side"), "sketch").alias("member"),
     )
     tile = [*_BUCKET, "left", "right"]
     members = F.sort_array(F.collect_list("member")).alias("members")
-    return spread_over_tasks(placed, *tile).groupBy(*tile).agg(members).where(F.size("members") > 1)
+    least, most = F.array_min("members.settled"), F.array_max("members.settled")
+    has_open_pairs = (F.size("members") > 1) & ((least == _NO_GROUP) | (least < most))
+    return spread_over_tasks(placed, *tile).groupBy(*tile).agg(members).where(has_open_pairs)
 
 
 def _suspects(tiles: DataFrame, radius: int) -> DataFrame:
-    """``tile``, ``table``, ``id`` and ``side`` of the members that have another one within the Hamming radius."""
+    """``tile``, ``table``, ``id`` and ``side`` of the members that have a partner within the Hamming radius.
+
+    In the tiles of a crowd, all members are suspects.
+    """
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members, sizes = batch["members"].flatten(), batch["members"].value_lengths().to_numpy()
             sketches, side = as_matrix(members.field("sketch")).view(np.uint64), members.field("side").to_numpy()
-            tile, near = owners_of(sizes), np.zeros(len(members), bool)
-            after = offsets_of(sizes)[1:][tile] - np.arange(len(members)) - 1
-            # All tiles advance together: each member meets the next one, then the one after that, and so on.
-            waiting = np.arange(len(members))
-            for step in range(1, sizes.max()):
-                waiting = waiting[after[waiting] >= step]
-                one = waiting[(side[waiting] == -side[waiting + step]) & ~(near[waiting] & near[waiting + step])]
-                close = one[np.bitwise_count(sketches[one] ^ sketches[one + step]).sum(axis=1) <= radius]
-                near[close] = near[close + step] = True
-            kept = pa.StructArray.from_arrays(members.flatten()[:2], ["id", "side"]).filter(near)
+            tile, settled = owners_of(sizes), members.field("settled").to_numpy()
+            near = batch["table"].to_numpy()[tile] == _CROWD_TABLE
+            # Members are sorted by their settled group, so each one's open partners start after that group.
+            groups, end = run_bounds(tile, settled), offsets_of(sizes)[1:][tile]
+            start = np.where(settled == _NO_GROUP, np.arange(len(members)) + 1, np.repeat(groups[1:], np.diff(groups)))
+            # All tiles advance together: each member meets its first partner, then the one after that, and so on.
+            waiting, step = np.flatnonzero(~near), 0
+            while len(waiting := waiting[start[waiting] + step < end[waiting]]):
+                pairs, step = np.array([waiting, start[waiting] + step]), step + 1
+                pairs = pairs[:, (side[pairs].sum(axis=0) == 0) & ~near[pairs].all(axis=0)]
+                near[pairs[:, np.bitwise_count(sketches[pairs[0]] ^ sketches[pairs[1]]).sum(axis=1) <= radius]] = True
+            kept = pa.StructArray.from_arrays(members.flatten()[1:3], ["id", "side"]).filter(near)
             offsets = offsets_of(np.bincount(tile[near], minlength=len(batch))).astype(np.int32)
             sifted = pa.record_batch({"table": batch["table"], "members": pa.ListArray.from_arrays(offsets, kept)})
             yield sifted.filter(np.diff(offsets) > 0)
 
     sifted = tiles.select("table", "members").mapInArrow(sift, "table int, members array<struct<id: long, side: int>>")
     # Where the same members meet again, all their pairs belong to the earlier table.
-    first = sifted.groupBy("members").agg(F.min("table").alias("table"))
+    first = sifted.groupBy("members", F.col("table") == _CROWD_TABLE).agg(F.min("table").alias("table"))
     return first.select(F.xxhash64("members").alias("tile"), "table", F.inline("members"))
 
 
-def _rerank_tile(members: pa.StructArray, table: int, threshold: float) -> pa.RecordBatch:
-    ids, side, core, copies = (members.field(name).to_numpy() for name in ("id", "side", "core", "copies"))
-    owned = np.triu((side[:, None] == -side) & ((core[:, None] != core) | (core == _NO_CORE)), 1)
-    for earlier in as_matrix(members.field("keys")).T[:table]:
+def _rerank_tile(members: pa.StructArray, threshold: float) -> pa.RecordBatch:
+    ids, side, settled, copies = (members.field(name).to_numpy() for name in ("id", "side", "settled", "copies"))
+    owned = np.triu((side[:, None] == -side) & ((settled[:, None] != settled) | (settled == _NO_GROUP)), 1)
+    for earlier in as_matrix(members.field("earlier_keys")).T:
         if owned.any():
             owned &= earlier[:, None] != earlier
     if owned.any():
@@ -158,10 +179,10 @@ def _rerank(suspects: DataFrame, coded: DataFrame, threshold: float) -> DataFram
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tiles = zip(batch["members"], batch["table"].to_pylist())
-            yield pa.concat_batches([_rerank_tile(members.values, table, threshold) for members, table in tiles])
+            yield pa.concat_batches([_rerank_tile(members.values, threshold) for members in batch["members"]])
 
-    member = F.struct("id", "side", "core", "copies", F.slice("keys", 1, F.col("table")).alias("keys"), "vector")
+    earlier_keys = F.slice("keys", 1, F.greatest("table", F.lit(0))).alias("earlier_keys")
+    member = F.struct("id", "side", _settled_group(), "copies", earlier_keys, "vector")
     fetched = suspects.join(coded, "id").select("table", "tile", member.alias("member"))
     tiles = spread_over_tasks(fetched, "table", "tile").groupBy("table", "tile")
     return tiles.agg(F.collect_list("member").alias("members")).mapInArrow(rerank, _FOUND)
@@ -183,8 +204,8 @@ def embedding_groups(
     always link, and are indexed once. A task compares about twice ``rows_per_chunk`` vectors at a time.
 
     A vector links with nothing if it is null, empty or zero, or has a null or non-finite component. Shorter vectors
-    count as filled up with zeros. Rows without an id are left out, and repeated rows count once. Other columns are
-    ignored, and no rows give no rows.
+    count as filled up with zeros. Rows without an id are left out. Repeated rows count once, and of different usable
+    vectors under one id the least in lexical order counts. Other columns are ignored, and no rows give no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1.")
@@ -201,7 +222,7 @@ def embedding_groups(
     if not distinct.isEmpty():
         coder = _fit(distinct, threshold, recall, sample_rows, seed)
         coded = settle(_with_codes(distinct.drop("digest"), coder))
-        coded = _with_cores(coded, len(coder.centre), threshold, crowd=4 * rows_per_chunk)
+        coded = _with_crowds(coded, len(coder.centre), threshold, least_size=rows_per_chunk // 4)
         suspects = _suspects(_tiles(coded, rows_per_chunk), coder.sketch_radius)
         found = settle(_rerank(suspects, coded, threshold).union(_links_inside_cores(coded)))
     components = connected_components(found.select("id", "root")).withColumnRenamed("node", "id")
