@@ -140,6 +140,16 @@ def test_scores_are_the_mean_predictions_of_the_sampled_seatings(spark, cluster_
         assert row.perplexity == pytest.approx(10 ** (-expected / row.n_tokens))
 
 
+def test_scores_do_not_depend_on_the_sessions_shuffle_partitions(spark, request):
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.shuffle.partitions", "8"))
+    docs, scores = documents(spark, [(number, prose(number, 80, 15)) for number in range(20)]), []
+    for partitions in (2, 7):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        found = pitman_yor_scores(docs, F.lit(False), burn_in=0, samples=1, tokens_per_shard=2000)
+        scores.append([row.score for row in found.orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-12)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "only held out")]])
 def test_nothing_to_learn_from(spark, rows):
     found = pitman_yor_scores(documents(spark, rows), F.lit(True), burn_in=1, samples=1).collect()

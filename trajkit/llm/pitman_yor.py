@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from trajkit.llm.arrays import offsets_of, pack, unpack, unpack_counts
 from trajkit.llm.seating import DISCOUNT, Restaurants
-from trajkit.llm.steps import bucket_count, ids_and_texts, settle, with_messages
+from trajkit.llm.steps import ids_and_texts, settle, with_messages
 from trajkit.llm.tally import Tally, in_key_order
 from trajkit.llm.words import Words, hashes_of, sliced
 from trajkit.sources.scratch import discard
 
 BLOCK_BYTES = 12 * 2**20
-TOKENS_PER_SHARD = 2_000_000
+TOKENS_PER_SHARD = 1_250_000
 
+_SHARDS_OF_SMALL_CORPUS = 24
 _BLOCKS = "doc_ids array<long>, held_out array<boolean>, lengths array<long>, size long, words binary, tokens binary"
 _SCORES = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double,
     score double"""
@@ -129,7 +130,8 @@ def pitman_yor_scores(
 
     A null text is an empty one, whose only token is the end. A null ``held_out`` counts as false. Ids are only
     passed on, so they may be null, and a repeated row is counted and scored each time. Without training documents
-    every token is unknown, which has probability 1. Other columns are ignored, and no rows give no rows.
+    every token is unknown, which has probability 1. A very long text is scored whole, in a task that takes some forty
+    times its size. Other columns are ignored, and no rows give no rows.
     """
     if burn_in < 0 or samples < 1:
         raise ValueError("At least one sample is needed, and the burn-in cannot be negative.")
@@ -137,8 +139,9 @@ def pitman_yor_scores(
     blocks = texts.mapInArrow(lambda batches: map(_as_block, sliced(batches, block_bytes)), _BLOCKS)
     blocks = settle(blocks.withColumn("block", F.monotonically_increasing_id()), "none")
     tokens = blocks.select(F.sum("size")).first()[0] or 0
-    # Every shard writes to every other, so there must not be many more than the tokens call for.
-    shards = min(bucket_count(blocks, tokens, tokens_per_shard), 1 + 8 * tokens // tokens_per_shard)
+    # Draws are seeded by shard, so the number of shards follows from the corpus and not from the session. A small
+    # corpus gets smaller ones, to keep the cores busy.
+    shards = 1 + max(tokens // tokens_per_shard, min(4 * tokens // tokens_per_shard, _SHARDS_OF_SMALL_CORPUS - 1))
     pairs = Tally.of(blocks, shards, lambda row: _Block(row).counted_pairs())
     words = Tally.of(blocks, shards, lambda row: _Block(row).counted_words())
 
