@@ -20,19 +20,29 @@ from trajkit.sources.tables import save_table
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones rejects. Null and empty texts are judged like any other."""
+    """Drop the documents that a model of the labelled ones rejects. One whose odds are even stays.
+
+    Null, empty and very long texts are judged whole like any other, and repeated rows alike. Other columns pass
+    through whatever their names, and no rows give no rows.
+    """
     return drop_toxic(docs, severity_model(spark, sf_dir))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of near copies. Null and empty texts form one group."""
+    """Keep one row, with the least id, of each group of near copies. Null and empty texts form one group.
+
+    Very long texts are compared whole, and a repeated row stays once. Other columns pass through whatever their names,
+    and no rows give no rows.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has, and bring ``n_chars`` up to date.
 
-    A document that loses all its words goes. Any other stays, also if it had no words to begin with.
+    A document that loses all its words goes. Any other stays, also if it had no words to begin with. Very long texts
+    are searched whole, and repeated rows are one document. Other columns pass through whatever their names, and no
+    rows give no rows.
     """
     cleaned = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("doc")), window=50)
     shortened = F.col("doc").withField("text", F.col("text"))
@@ -44,7 +54,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece, with its token ids and its place in a sequence of 2048. A null text is only the end id."""
+    """A row per piece, with its token ids and its place in a sequence of 2048. A null text is only the end id.
+
+    A very long text gives many pieces, and a repeated row is packed each time. Other columns are ignored whatever
+    their names, and no rows give no rows.
+    """
     pieces = token_pieces(docs, PACKING_TOKENIZER, max_tokens=2048, end_id=0)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity=2048).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
