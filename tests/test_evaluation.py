@@ -142,6 +142,8 @@ def test_whole_reports_agree_with_the_single_metrics(spark, sample_dir):
     reports = rewards.full_report_export(spark, sample_dir)
     naturalness = ["mauve", "num_generations", "num_references"]
     assert_same_rows(reports.drop(*naturalness), sql_result(rewards_sql.FULL_REPORTS_WITHOUT_MAUVE, sample_dir))
+    reported = set(reports.select(naturalness).dropna().collect())
+    assert reported and reported <= set(features.mauve_score(spark, sample_dir).select(naturalness).collect())
 
 
 @pytest.fixture

@@ -62,7 +62,7 @@ def test_a_huge_shard_is_read_by_many_tasks_with_the_result_of_one_filtered_scan
     monkeypatch.setattr(shard_files, "PIECE_BYTES", 1)
     pieces = read_pieces(manifest_of(list_files(spark, f"{tmp_path}/in pieces")))
     pieces = pieces.withColumn("task", F.spark_partition_id()).toArrow()
-    assert len(pieces["task"].unique()) >= 4
+    assert len(pieces["task"].unique()) >= min(4, spark.sparkContext.defaultParallelism)
     assert_same_rows(pieces.drop_columns(["folder", "stored_type", "task"]), scanned.drop("folder"))
 
 

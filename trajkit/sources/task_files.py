@@ -48,7 +48,10 @@ def entry_at(path: str) -> dict:
 
 def dealt_out(files: DataFrame) -> DataFrame:
     """A row per file stands for much work, so the rows go evenly to all tasks however few bytes they take."""
-    return files.repartition(shuffle_partitions(files))
+    context, tasks = files.sparkSession.sparkContext, shuffle_partitions(files)
+    # A cluster may still grow, but one machine gains nothing from more tasks than cores.
+    is_one_machine = context.master.partition("[")[0] == "local"
+    return files.repartition(min(tasks, context.defaultParallelism) if is_one_machine else tasks)
 
 
 def for_each_file(files: DataFrame, visit: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
