@@ -3,10 +3,12 @@
 import json
 import logging
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, at, chat, frame, records, shard_row, sql_result, write_rows, write_tables
 from trajkit.operators.reports import parsed_reports
@@ -58,6 +60,14 @@ def test_long_metrics_hold_only_what_each_run_asked_for(evaluation):
     assert (metrics[2, "full_mean_delta"], metrics[2, "first_num_eval"], metrics[2, "mean_spread"]) == (1.5, 0, 1)
 
 
+def test_a_report_shows_a_prompt_with_any_number_of_candidates(spark, evaluation, out):
+    scores = spark.range(30_000).selectExpr("2L AS run_id", "1L AS pair_id", "id AS gen_id", "2D + id % 2 AS score")
+    huge = replace(evaluation, picks=evaluation.picks.withColumn("candidates", F.lit(30_000)), candidates=scores)
+    export_reports(huge, out, {2: "huge.json"})
+    (shown,) = json.loads(Path(out, "huge.json").read_text("utf-8"))["best_of_n"]["samples"]
+    assert shown["all_scores"] == [3.0] * 15_000 + [2.0] * 15_000
+
+
 def test_reports_are_nested_json_and_compare_with_their_baseline(spark, evaluation, out):
     export_reports(evaluation, f"{out}/reports")
     header = {"model_name": "org/m", "model_override": None, "profile": "local", "implicit_reward_accuracy": 0.0}

@@ -20,9 +20,10 @@ from pyspark.sql.types import StructType
 from trajkit.functions.text import words
 from trajkit.operators.relational import shuffle_partitions
 
-TEXT_BYTES_PER_PART = 16 * 2**20
-# The dictionary and the crowded anchors come from a sample of this size. They affect the cost, never the result.
-SAMPLED_BYTES = 32 * 2**20
+TEXT_BYTES_PER_PART = 8 * 2**20
+# The dictionary and the crowded anchors come from a sample of at least this size and this share, which shows every
+# anchor that would crowd a part. They affect the cost, never the result.
+SAMPLED_BYTES, SAMPLED_SHARE = 4 * 2**20, 1e-4
 DICTIONARY_WORDS = 2**16 - 1
 
 _SPELT_OUT = 0
@@ -77,7 +78,8 @@ class NgramPacking:
     def fit(cls, texts: DataFrame, n: int) -> "NgramPacking":
         """Choose enough parts for all values of ``reply``, and learn their common words and stock phrases."""
         size = texts.select(F.sum(F.octet_length("reply"))).first()[0] or 1
-        sample = texts.sample(min(1.0, SAMPLED_BYTES / size), seed=0)
+        share = min(1.0, max(SAMPLED_BYTES / size, SAMPLED_SHARE))
+        sample = texts.sample(share, seed=0)
         seen = sample.select(F.explode(words("reply")).alias("word")).where(F.length("word") <= _LONGEST_CODED_WORD)
         common = seen.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
         by_anchor = cls(n, common.toArrow()["word"].combine_chunks(), np.empty(0, np.int64), parts=None)
@@ -85,7 +87,7 @@ class NgramPacking:
         tasks = shuffle_partitions(texts)
         parts = tasks * math.ceil(size / TEXT_BYTES_PER_PART / tasks)
         # A run stands for some twenty bytes of text, so an anchor with this many would fill a third of a part.
-        least = max(_LEAST_SIGHTINGS, min(size, SAMPLED_BYTES) / parts / 60)
+        least = max(_LEAST_SIGHTINGS, share * size / parts / 60)
         anchors = by_anchor.packed(sample).groupBy("route").count().where(F.col("count") >= least)
         crowded = anchors.orderBy(F.desc("count")).limit(_MAX_CROWDED_ANCHORS).toArrow()["route"].to_numpy()
         return replace(by_anchor, crowded=crowded, parts=parts)
