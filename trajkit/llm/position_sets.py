@@ -37,9 +37,11 @@ def united(rows: DataFrame, *values: Column | str) -> DataFrame:
 def as_spans(rows: DataFrame) -> DataFrame:
     """``start`` and ``end`` (exclusive) of each row's runs of positions."""
 
-    def edges(bits: str, if_full: int) -> str:
-        return f"if(mask = -1, array({if_full}), filter(sequence(0, 63), bit -> bit_get({bits}, bit) = 1))"
+    def places(bits: str) -> str:
+        # Most rows hold one run, and the place of a single bit needs no search.
+        only = f"if({bits} < 0, 63, bit_count({bits} - 1))"
+        return f"if(bit_count({bits}) = 1, array({only}), filter(sequence(0, 63), bit -> bit_get({bits}, bit) = 1))"
 
-    lows, highs = edges("mask & ~shiftleft(mask, 1)", 0), edges("mask & ~shiftrightunsigned(mask, 1)", 63)
+    lows, highs = places("(mask & ~shiftleft(mask, 1))"), places("(mask & ~shiftrightunsigned(mask, 1))")
     runs = rows.selectExpr("cell", f"inline(arrays_zip({lows}, {highs})) AS (low, high)")
     return runs.selectExpr("cell * 64 + low AS start", "cell * 64 + high + 1 AS end")
