@@ -61,10 +61,12 @@ def _pieces(chunks: DataFrame, width: int, is_wanted: Callable[[np.ndarray], np.
     return chunks.mapInArrow(cut, "anchor long, first long, offset int, text binary")
 
 
-def _crowded_anchors(chunks: DataFrame, width: int) -> np.ndarray:
-    """The anchors that a sample shows to be frequent. They decide how a string is ranked, never what its rank is."""
+def _crowded_anchors(chunks: DataFrame, width: int, bucket_bytes: float) -> np.ndarray:
+    """The anchors that a sample shows to fill a quarter of a bucket. They change the plan, never a rank."""
     sample = _pieces(chunks.sample(skew.SAMPLED_SHARE, seed=0), width, lambda anchors: np.ones(len(anchors), bool))
-    frequent = sample.groupBy("anchor").count().where(F.col("count") > skew.HOT_KEY_ROWS * skew.SAMPLED_SHARE)
+    # A new piece starts every quarter of the width or so.
+    crowd = max(skew.HOT_KEY_ROWS, bucket_bytes / width)
+    frequent = sample.groupBy("anchor").count().where(F.col("count") > crowd * skew.SAMPLED_SHARE)
     return frequent.orderBy(F.desc("count")).limit(_MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy()
 
 
@@ -114,8 +116,9 @@ def first_ranks(chunks: DataFrame, width: int, bucket_bytes: int = CHUNK_BYTES_P
     distinct = settle(chunks.groupBy("text").agg(F.min("position").alias("first")))
     copies = settle(skew.lookup(chunks, distinct, ["text"], ["position"]).select("position", "first"))
 
-    buckets = bucket_count(distinct, distinct.select(F.sum(F.length("text"))).first()[0] or 0, bucket_bytes)
-    crowded = _crowded_anchors(distinct, width)
+    size = distinct.select(F.sum(F.length("text"))).first()[0] or 0
+    buckets = bucket_count(distinct, size, bucket_bytes)
+    crowded = _crowded_anchors(distinct, width, size / buckets)
     ranked = _ranks_by_bucket(_pieces(distinct, width, lambda anchors: ~np.isin(anchors, crowded)), width, buckets)
     if len(crowded):
         ranked = ranked.union(_ranks_one_by_one(_pieces(distinct, width, lambda found: np.isin(found, crowded)), width))
