@@ -18,7 +18,7 @@ from trajkit.sources.keyed_table import KeyedTable
 from trajkit.sources.scratch import materialize, process_folder
 from trajkit.sources.shard_files import FILES, PIECES, described
 from trajkit.sources.tables import small_table
-from trajkit.sources.task_files import entries_of, entry_at, for_each_file
+from trajkit.sources.task_files import dealt_out, entries_of, entry_at, for_each_file
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,7 @@ MANIFEST_SETTING = "spark.trajkit.manifest.dir"
 
 _FILE = ["path", "size", "modified"]
 _ENTRIES = f"{FILES}, is_skipped boolean"
+_LEAST_BYTES_PER_TASK = 8 * 2**20
 _one_writer = threading.Lock()
 
 
@@ -55,13 +56,17 @@ def list_files(spark: SparkSession, location: str, source: str | None = None, st
             if entry["name"].startswith(source or "") and entry["name"].endswith(SUFFIX):
                 yield entry | {"is_skipped": bool(re.search(UNREADABLE_NAME, entry["name"]))}
 
-    matches = small_table(spark, [{"path": path} for path in Files(spark).glob(location)], "path string")
-    files = materialize(for_each_file(for_each_file(matches, shards_at, _ENTRIES), _files_of_shard, _ENTRIES))
-    skipped, example = files.where("is_skipped").select(F.count("*"), F.min("path")).first()
+    matches = [{"path": path} for path in Files(spark).glob(location)]
+    places = dealt_out(small_table(spark, matches, "path string"), len(matches))
+    files = materialize(for_each_file(places, shards_at, _ENTRIES))
+    census = "count_if(size IS NULL)", "count_if(is_skipped)", "min(path) FILTER (WHERE is_skipped)"
+    in_parts, skipped, example = files.selectExpr(*census).first()
     if skipped and strict:
         raise SkippedShardError(f"Spark cannot read the names of {skipped} shards, such as {example}.")
     if skipped:
         log.warning("Passing over %d shards whose names Spark cannot read, such as %s.", skipped, example)
+    if in_parts:
+        files = materialize(for_each_file(dealt_out(files), _files_of_shard, _ENTRIES))
     return files.where(~F.col("is_skipped")).select(*_FILE)
 
 
@@ -78,7 +83,7 @@ def manifest_of(files: DataFrame) -> DataFrame:
     root = spark.conf.get(MANIFEST_SETTING, None) or process_folder(spark, "manifest")
     known = KeyedTable(spark, root, PIECES, [*_FILE, "first_row"], lambda pieces: pieces.distinct())
     new = files.select(*_FILE).join(known.read(), _FILE, "anti")
-    if not new.isEmpty():
+    if tasks := new.select(F.sum(F.floor(F.col("size") / _LEAST_BYTES_PER_TASK) + 1)).first()[0]:
         with _one_writer:
-            known.merge(described(new))
+            known.merge(described(dealt_out(new, tasks), tasks))
     return materialize(known.read(lambda pieces: pieces.join(files, _FILE, "semi")))

@@ -46,12 +46,13 @@ def entry_at(path: str) -> dict:
     return {"name": entry.base_name, "path": path, "size": entry.size, "modified": entry.mtime_ns}
 
 
-def dealt_out(files: DataFrame) -> DataFrame:
-    """A row per file stands for much work, so the rows go evenly to all tasks however few bytes they take."""
+def dealt_out(files: DataFrame, most: int | None = None) -> DataFrame:
+    """A row per file stands for much work, so however small the rows are, they go to all tasks, or to ``most``."""
     context, tasks = files.sparkSession.sparkContext, shuffle_partitions(files)
     # A cluster may still grow, but one machine gains nothing from more tasks than cores.
-    is_one_machine = context.master.partition("[")[0] == "local"
-    return files.repartition(min(tasks, context.defaultParallelism) if is_one_machine else tasks)
+    if context.master.partition("[")[0] == "local":
+        tasks = min(tasks, context.defaultParallelism)
+    return files.repartition(tasks if most is None else max(1, min(tasks, most)))
 
 
 def for_each_file(files: DataFrame, visit: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
@@ -63,7 +64,7 @@ def for_each_file(files: DataFrame, visit: Callable[[dict], Iterable[dict]], sch
         while rows := list(islice(found, _FILES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, layout)
 
-    return dealt_out(files).mapInArrow(run, schema)
+    return files.mapInArrow(run, schema)
 
 
 def rename_files(moves: DataFrame) -> None:
@@ -78,4 +79,4 @@ def rename_files(moves: DataFrame) -> None:
                 raise
         return []
 
-    for_each_file(moves, rename, "path string").count()
+    for_each_file(dealt_out(moves), rename, "path string").count()
