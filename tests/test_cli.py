@@ -39,6 +39,16 @@ def test_evaluation_commands(run, awkward_dir, out):
     assert "mean_spread" in run("query", awkward_dir, "best_of_n_summary", "--out", out)
 
 
+def test_splitting_by_folder(run, awkward_dir, out):
+    assert "|test " in run("split", f"{awkward_dir}/shard_rows.parquet", out)
+
+
+def test_a_run_without_a_saved_model_is_refused_and_draws_nothing(spark, run, awkward_dir, out):
+    arguments = f"{awkward_dir}/shard_rows.parquet", awkward_dir, out, "--run-id", "1"
+    assert "|no_model" in run("evaluate-models", *arguments)
+    assert "mean_spread" in run("best-of-n", *arguments) and spark.read.parquet(f"{out}/candidates").isEmpty()
+
+
 def test_a_missing_folder_is_reported_without_a_traceback(spark, capsys, out):
     assert main(["inspect", out]) == 1
     assert "no Parquet shards" in capsys.readouterr().err
