@@ -16,6 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, corpus_sql, documents, prose, supplied,
 from trajkit.llm import queries, queries_sql
 from trajkit.llm.arrays import pack, pack_counts, unpack, unpack_counts
 from trajkit.llm.pitman_yor import pitman_yor_scores
+from trajkit.llm.routing import Routes
 from trajkit.llm.seating import DISCOUNT, Restaurants, Sweep, reseat
 from trajkit.llm.words import hashes_of
 
@@ -77,7 +78,7 @@ def test_sweeps_draw_from_the_posterior_of_the_whole_hierarchy():
     drawn, parent_tables, rng = Counter(), 2, np.random.default_rng(0)
     for number in range(2000):
         appetite = rng.standard_gamma(strength / DISCOUNT + parent_tables) / (vocabulary + 1)
-        sweep = Sweep(seed=0, shards=1, number=number, strength=strength, appetite_per_word=appetite)
+        sweep = Sweep(seed=0, routes=Routes(1), number=number, strength=strength, appetite_per_word=appetite)
         (parent,) = sweep.reseat_words(words, pa.Table.from_pylist(list(sweep.report_tables(pairs))))
         sweep = replace(sweep, total_mass=parent["mass"] + rng.wald(appetite / 2, appetite**2 / 2))
         (seated,) = sweep.reseat_pairs(pairs, pa.table({"shard": [0], "answers": [parent["replies"][0][1]]}))
@@ -150,6 +151,16 @@ def test_scores_do_not_depend_on_the_sessions_shuffle_partitions(spark, request)
     assert scores[0] == pytest.approx(scores[1], rel=1e-12)
 
 
+def test_relays_change_no_score(spark):
+    docs = documents(spark, [(number, prose(number, 80, 15)) for number in range(20)])
+    options = {"burn_in": 0, "samples": 1, "block_bytes": 500, "tokens_per_shard": 2000}
+    direct, relayed = (
+        [row.score for row in pitman_yor_scores(docs, F.col("doc_id") < 3, fan_out=ways, **options).sort(1).collect()]
+        for ways in (4, 2)
+    )
+    assert relayed == pytest.approx(direct, rel=1e-12)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "only held out")]])
 def test_nothing_to_learn_from(spark, rows):
     found = pitman_yor_scores(documents(spark, rows), F.lit(True), burn_in=1, samples=1).collect()

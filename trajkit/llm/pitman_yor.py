@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trajkit.llm.arrays import offsets_of, pack, unpack, unpack_counts
+from trajkit.llm.routing import FAN_OUT, Routes
 from trajkit.llm.seating import DISCOUNT, Restaurants
 from trajkit.llm.steps import ids_and_texts, settle, with_messages
-from trajkit.llm.tally import Tally, in_key_order
+from trajkit.llm.tally import Tally
 from trajkit.llm.words import Words, hashes_of, sliced
 from trajkit.sources.scratch import discard
 
@@ -63,7 +64,7 @@ class _Block:
 class _Scorer:
     """The model's constants. ``samples`` has the parent's guests and tables in each sampled seating."""
 
-    shards: int
+    routes: Routes
     vocabulary: int
     tokens: int
     strength: float
@@ -85,8 +86,8 @@ class _Scorer:
         block = _Block(row)
         ends, pair = block.pairs()
         context, word = ends
-        counts, *seated = in_key_order(answers.filter(pc.invert(answers["of_pairs"])), block.words[None], self.shards)
-        together, summed_tables = in_key_order(answers.filter(answers["of_pairs"]), block.words[ends], self.shards)
+        counts, *seated = self.routes.in_key_order(answers.filter(pc.invert(answers["of_pairs"])), block.words[None])
+        together, summed_tables = self.routes.in_key_order(answers.filter(answers["of_pairs"]), block.words[ends])
         weight = together * len(self.samples) - DISCOUNT * summed_tables
         for sample, (all_guests, all_tables) in enumerate(self.samples):
             own_tables, guests, tables = seated[3 * sample : 3 * sample + 3]
@@ -117,12 +118,14 @@ def pitman_yor_scores(
     seed: int = 0,
     block_bytes: int = BLOCK_BYTES,
     tokens_per_shard: int = TOKENS_PER_SHARD,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn from all documents that are not ``held_out``, and score every document.
 
     Tokens are the runs between ASCII white space, with A to Z in lower case, and one end per document. They are
     told apart by 64-bit hashes. Every word and word pair is counted; nothing is pruned. The first ``burn_in`` Gibbs
-    sweeps also tune the strengths, and a token's probability is its mean over the next ``samples`` seatings.
+    sweeps also tune the strengths, and a token's probability is its mean over the next ``samples`` seatings. No block or
+    shard writes to more than ``fan_out`` others; that bound changes the number of shuffles and never a score.
 
     The result has, per row of ``docs``: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that training
     has), ``train_tokens``, ``base_score`` (log10 probability under a unigram model that adds one half to each count,
@@ -142,18 +145,19 @@ def pitman_yor_scores(
     # Draws are seeded by shard, so the number of shards follows from the corpus and not from the session. A small
     # corpus gets smaller ones, to keep the cores busy.
     shards = 1 + max(tokens // tokens_per_shard, min(4 * tokens // tokens_per_shard, _SHARDS_OF_SMALL_CORPUS - 1))
-    pairs = Tally.of(blocks, shards, lambda row: _Block(row).counted_pairs())
-    words = Tally.of(blocks, shards, lambda row: _Block(row).counted_words())
+    routes = Routes(shards, fan_out)
+    pairs = Tally.of(blocks, routes, lambda row: _Block(row).counted_pairs())
+    words = Tally.of(blocks, routes, lambda row: _Block(row).counted_words())
 
-    model = Restaurants(words, pairs, shards, seed)
+    model = Restaurants(words, pairs, routes, seed)
     for sweep in range(burn_in + samples):
         model.sweep(keep=sweep >= burn_in)
 
-    scorer = _Scorer(shards, model.vocabulary, model.tokens, model.strength, model.parent_strength, model.samples)
+    scorer = _Scorer(routes, model.vocabulary, model.tokens, model.strength, model.parent_strength, model.samples)
     about_words = words.answers(model.words.select("shard", "counts", "kept"), scorer.word_figures)
     about_pairs = pairs.answers(model.pairs.select("shard", "counts", "kept"), scorer.pair_figures)
     answers = about_words.withColumn("of_pairs", F.lit(False)).union(about_pairs.withColumn("of_pairs", F.lit(True)))
     answers = settle(answers, "none")
-    discard(words.sums, pairs.sums, model.words, model.pairs)
-    scores = with_messages(blocks, "block", answers, "block", scorer.score, _SCORES)
+    discard(*words.stored, *pairs.stored, *model.stored)
+    scores = with_messages(blocks, "block", answers, "to", scorer.score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

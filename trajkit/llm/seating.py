@@ -15,16 +15,16 @@ shard of pairs tells the shards of its words how their tables have changed, and
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trajkit.llm.arrays import pack, pack_counts, unpack, unpack_counts
+from trajkit.llm.arrays import pack_counts, unpack, unpack_counts
+from trajkit.llm.routing import KEY_LISTS, Delivery, Routes
 from trajkit.llm.steps import map_rows, settle, with_messages
-from trajkit.llm.tally import KEY_LISTS, Tally, in_key_order, key_lists
+from trajkit.llm.tally import Tally
 from trajkit.sources.scratch import discard
 
 # At this discount the weights of all seatings with t tables add up in closed form, so reseating a dish takes the
@@ -86,7 +86,7 @@ class Sweep:
     """
 
     seed: int
-    shards: int
+    routes: Routes
     number: int = 0
     keep: bool = False
     strength: float = 1.0
@@ -101,7 +101,7 @@ class Sweep:
         tables = _tables_of(row, counts)
         if len(counts):
             words, context, dish = _words_of(row)
-            appetite, mass = in_key_order(replies, words, self.shards, partial(unpack, dtype=np.float64))
+            appetite, mass = self.routes.in_key_order(replies, words).view(np.float64)
             weight = DISCOUNT * appetite[context] * mass[dish] / self.total_mass
             tables = reseat(counts, tables, weight, self._random(1, row), steps=2)
         kept = (unpack_counts(row["kept"]) if row["kept"].is_valid else 0) + self.keep * tables
@@ -111,7 +111,7 @@ class Sweep:
         """Per word, how many customers joined a table instead of opening one: after that word, and as that word."""
         counts, (words, *ends) = unpack_counts(row["counts"]), _words_of(row)
         joined = [np.bincount(end, counts - _tables_of(row, counts), words.shape[1]) for end in ends]
-        return key_lists(row["shard"].as_py(), words, np.array(joined), self.shards)
+        return self.routes.key_lists(row["shard"].as_py(), words, np.array(joined))
 
     def reseat_words(self, row: pa.StructScalar, reports: pa.Table) -> Iterator[dict]:
         """Seat the contexts' tables in the parent. Then draw the parent's masses and the contexts' appetites."""
@@ -123,13 +123,13 @@ class Sweep:
             opened[:, places] -= unpack_counts(joined).reshape(2, -1)
         tables = reseat(guests, _tables_of(row, counts), DISCOUNT * self.appetite_per_word, rng, steps=4)
         mass = rng.standard_gamma(guests - DISCOUNT * tables) + _unseated_mass(self.appetite_per_word, rng, len(keys))
-        drawn = np.column_stack([rng.standard_gamma(self.strength / DISCOUNT + own_tables), mass])
+        drawn = np.column_stack([rng.standard_gamma(self.strength / DISCOUNT + own_tables), mass]).view(np.int64)
         kept = [unpack_counts(row["kept"])] if row["kept"].is_valid else []
         yield {
             **row,
             "tables": pack_counts(tables),
             "kept": pack_counts(np.concatenate([*kept, own_tables, guests, tables])) if self.keep else None,
-            "replies": [(to, pack(drawn[places])) for to, places in zip(reports["sender"].to_pylist(), asked)],
+            "replies": [(to, pack_counts(drawn[places])) for to, places in zip(reports["sender"].to_pylist(), asked)],
             "guests": guests.sum(),
             "parent_tables": tables.sum(),
             "mass": mass.sum(),
@@ -140,24 +140,30 @@ class Sweep:
 class Restaurants:
     """The sampler. Its state is the tables ``words`` and ``pairs``, with a row per shard, and a few totals."""
 
-    def __init__(self, words: Tally, pairs: Tally, shards: int, seed: int):
+    def __init__(self, words: Tally, pairs: Tally, routes: Routes, seed: int):
         unseated = "shard", "keys", "counts", "binary(NULL) AS tables", "binary(NULL) AS kept"
         self.words, self.pairs = words.sums.selectExpr(*unseated), pairs.sums.selectExpr(*unseated)
         self._single_words, self.vocabulary, self.tokens = words.totals()
         self.parent_strength, self.parent_guests, self.parent_tables = 1.0, self.tokens, self.vocabulary
         self.samples: list[tuple[int, int]] = []
-        self._now, self._stored = Sweep(seed, shards), []
+        self._now, self._stored = Sweep(seed, routes), []
         self._reseat_parent()
 
     @property
     def strength(self) -> float:
         return self._now.strength
 
+    @property
+    def stored(self) -> list[DataFrame]:
+        return [*self._stored, *self._reports.relays]
+
     def sweep(self, keep: bool) -> None:
         """Reseat every restaurant once. Either keep the seating as a sample, or tune the strengths on it."""
         self._now = replace(self._now, number=self._now.number + 1, keep=keep)
-        replies = self.words.select("shard", F.inline("replies"))
+        replies = self._reports.returned(self.words.select("shard", F.inline("replies")))
+        replies = replies.withColumn("to", F.col("to").cast("int"))
         self.pairs = self._store(with_messages(self.pairs, "shard", replies, "to", self._now.reseat_pairs, _DISHES))
+        discard(*self._reports.relays)
         fit = self._reseat_parent()
         if keep:
             self.samples.append((self.parent_guests, self.parent_tables))
@@ -178,7 +184,8 @@ class Restaurants:
         # One more dish than the vocabulary stands for all unknown words.
         appetite = rng.standard_gamma(self.parent_strength / DISCOUNT + self.parent_tables) / (self.vocabulary + 1)
         now = replace(self._now, appetite_per_word=appetite)
-        state, reports = self.words.select(self.pairs.columns), map_rows(self.pairs, now.report_tables, KEY_LISTS)
+        self._reports = Delivery.of(map_rows(self.pairs, now.report_tables, KEY_LISTS), now.routes)
+        state, reports = self.words.select(self.pairs.columns), self._reports.lists
         self.words = self._store(with_messages(state, "shard", reports, "shard", now.reseat_words, _PARENT))
         summed = ["guests", "parent_tables", "mass", *(f"fit[{place}]" for place in range(len(_STRENGTHS)))]
         guests, tables, mass, *fit = self.words.selectExpr(*(f"zeroifnull(sum({name}))" for name in summed)).first()

@@ -1,8 +1,8 @@
 """Count keys over all blocks of a corpus, and later tell each block about the keys that it holds.
 
 Most word pairs of a corpus occur once, so a row for each would make the shuffles many times the size of the text.
-Here a block sends each shard one packed list of its distinct keys. A key that a third of the corpus shares is one
-entry per block, like any other.
+Here a block sends its distinct keys in a few packed lists. A key that a third of the corpus shares is one entry per
+block, like any other.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,44 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trajkit.llm.arrays import groups, offsets_of, pack, pack_counts, scramble, unpack, unpack_counts
+from trajkit.llm.arrays import pack, pack_counts
+from trajkit.llm.routing import ANSWERS, KEY_LISTS, SENDERS, Delivery, Routes, add_up, answer_senders, senders_of
 from trajkit.llm.steps import deal, map_rows, settle, with_messages
 
-KEY_LISTS = "shard int, sender long, keys binary, counts binary"
-
-
-def _digests(keys: np.ndarray) -> np.ndarray:
-    """One 64-bit hash for each column of 64-bit key parts. A key of one part is its own."""
-    digests = keys[0]
-    for part in keys[1:]:
-        digests = scramble(scramble(digests) + part)
-    return digests
-
-
-def _shards_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (_digests(keys) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-
-
-def key_lists(sender: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[dict]:
-    """A row for each shard that owns some of the keys. ``keys`` and ``counts`` have a column per key."""
-    for shard, some in groups(_shards_of(keys, shards)):
-        yield {"shard": shard, "sender": sender, "keys": pack(keys[:, some]), "counts": pack_counts(counts[..., some])}
-
-
-def in_key_order(answers: pa.Table, keys: np.ndarray, shards: int, read: Callable = unpack_counts) -> np.ndarray:
-    """The shards' ``answers`` to one sender's ``key_lists``, as an array with a column per key."""
-    figures = np.concatenate([read(packed) for packed in answers.sort_by("shard")["answers"]])
-    ordered = np.empty((len(figures) // keys.shape[1], keys.shape[1]), figures.dtype)
-    ordered[:, np.argsort(_shards_of(keys, shards), kind="stable")] = figures.reshape(keys.shape[1], -1).T
-    return ordered
+_SUMS = f"shard int, singles long, different long, total long, keys binary, counts binary, {SENDERS}"
 
 
 def _sum_shard(lists: pa.Table) -> pa.Table:
-    """Give each distinct key of a shard a slot, sum its counts, and note the slots of each block's keys."""
-    sent = [unpack_counts(packed) for packed in lists["counts"]]
-    keys = np.hstack([unpack(packed, np.uint64).reshape(-1, len(own)) for packed, own in zip(lists["keys"], sent)])
-    _, first, slots = np.unique(_digests(keys), return_index=True, return_inverse=True)
-    counts, offsets = np.bincount(slots, np.concatenate(sent)), offsets_of(list(map(len, sent)))
+    """Give each distinct key of a shard a slot, sum its counts, and note the slots of each sender's keys."""
+    keys, (counts,), slots = add_up(lists)
     # Slots 0 and 1 stand for all keys with that count.
     repeated = counts > 1
     slots = np.where(repeated, np.cumsum(repeated) + 1, counts).astype(np.int32)[slots]
@@ -59,12 +31,10 @@ def _sum_shard(lists: pa.Table) -> pa.Table:
         "singles": int((counts == 1).sum()),
         "different": int((counts > 0).sum()),
         "total": int(counts.sum()),
-        "keys": pack(keys[:, first[repeated]]),
+        "keys": pack(keys[:, repeated]),
         "counts": pack_counts(counts[repeated]),
-        "blocks": lists["sender"].to_numpy(),
-        "slots": [pack_counts(slots[start:end]) for start, end in zip(offsets[:-1], offsets[1:])],
     }
-    return pa.Table.from_pylist([row])
+    return pa.Table.from_pylist([row | senders_of(lists, slots)])
 
 
 @dataclass(frozen=True)
@@ -72,30 +42,33 @@ class Tally:
     """A stored row per shard. Its ``keys`` and ``counts`` are those counted more than once, in the order of hashes."""
 
     sums: DataFrame
+    delivery: Delivery
 
     @classmethod
-    def of(cls, blocks: DataFrame, shards: int, count: Callable) -> "Tally":
+    def of(cls, blocks: DataFrame, routes: Routes, count: Callable) -> "Tally":
         """``count`` turns a block's row into its distinct keys, an array with a row per key part, and their counts."""
-        lists = map_rows(blocks, lambda row: key_lists(row["block"].as_py(), *count(row), shards), KEY_LISTS)
-        layout = """shard int, singles long, different long, total long, keys binary, counts binary,
-            blocks array<long>, slots array<binary>"""
-        return cls(settle(deal(lists, "shard").groupBy("shard").applyInArrow(_sum_shard, layout), "none"))
+        lists = map_rows(blocks, lambda row: routes.key_lists(row["block"].as_py(), *count(row)), KEY_LISTS)
+        delivery = Delivery.of(lists, routes)
+        sums = deal(delivery.lists, "shard").groupBy("shard").applyInArrow(_sum_shard, _SUMS)
+        return cls(settle(sums, "none"), delivery)
+
+    @property
+    def stored(self) -> list[DataFrame]:
+        return [self.sums, *self.delivery.relays]
 
     def totals(self) -> tuple[int, int, int]:
         """The number of keys that were counted once, of those that were counted at all, and the sum of all counts."""
         return self.sums.select(*(F.zeroifnull(F.sum(name)) for name in ("singles", "different", "total"))).first()
 
     def answers(self, known: DataFrame, figures: Callable[[pa.StructScalar], np.ndarray]) -> DataFrame:
-        """``block``, ``shard`` and ``answers``: for each block, some integers about each key that it sent.
+        """``answers`` that give ``to`` each block some integers about each key that it sent.
 
         ``figures`` turns a shard's row of ``known`` into a row of integers for the keys that were never counted, one
         for those counted once, and one for each of the shard's other keys.
         """
 
         def answer(asked: pa.StructScalar, own: pa.Table) -> Iterator[dict]:
-            by_slot = figures(own.to_struct_array()[0])
-            for block, slots in zip(asked["blocks"].values, asked["slots"].values):
-                yield {"block": block, "shard": asked["shard"], "answers": pack_counts(by_slot[unpack_counts(slots)])}
+            return answer_senders(asked, figures(own.to_struct_array()[0]))
 
-        asked = self.sums.select("shard", "blocks", "slots")
-        return with_messages(asked, "shard", known, "shard", answer, "block long, shard int, answers binary")
+        asked = self.sums.select("shard", "senders", "slots")
+        return self.delivery.returned(with_messages(asked, "shard", known, "shard", answer, ANSWERS))
