@@ -1,3 +1,4 @@
+import functools
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -65,6 +66,24 @@ def test_a_plan_holds_exactly_the_pieces(counts):
     assert held[1:].tolist() == counts
 
 
+@functools.cache
+def fewest_sequences(lengths, capacity, room=0):
+    """The optimum, by trying every order in which the pieces could be laid one behind the other."""
+    rests = ((length, lengths[:place] + lengths[place + 1 :]) for place, length in enumerate(lengths))
+    needed = (
+        (length > room) + fewest_sequences(rest, capacity, (capacity if length > room else room) - length)
+        for length, rest in rests
+    )
+    return min(needed, default=0)
+
+
+def test_plans_come_within_one_sequence_of_the_exhaustive_optimum_and_mostly_reach_it():
+    draws = np.sort(np.random.default_rng(0).integers(2, 15, (20, 11)))
+    plans = (plan_packing(np.bincount(lengths, minlength=21)) for lengths in draws)
+    excess = [plan.total() - fewest_sequences(tuple(lengths), 20) for plan, lengths in zip(plans, draws.tolist())]
+    assert set(excess) <= {0, 1} and sum(excess) <= 4
+
+
 def test_fitted_patterns_find_the_perfect_packing_that_best_fit_misses():
     histogram = np.bincount([51, 26, 23] * 6000 + [27, 27, 46] * 3000, minlength=101)
     patterns, repeats = fit_patterns(histogram)

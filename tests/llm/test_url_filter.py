@@ -1,5 +1,6 @@
 """All hosts and pages here are made up."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -67,6 +68,31 @@ def test_blocks_reach_aliases_but_never_an_allowed_page(spark, cluster_like, mon
     assert [row.blocked_alias for row in found[:4]] == ["http://spam.net/never-crawled"] * 3 + [None]
 
 
+@pytest.mark.parametrize("allow_covers_aliases", [False, True])
+def test_verdicts_on_a_random_link_graph_equal_merging_its_classes_one_by_one(spark, allow_covers_aliases):
+    draws, ruled = random.Random(0), {f"http://spam.net/{n}": "block" for n in range(25)}
+    ruled |= {f"http://example.net/en/{n}": "allow" for n in range(25)}
+    urls = [*ruled, *(f"http://site{n}.test/" for n in range(350))]
+    declared = {url: draws.choice(urls) for url in draws.sample(urls, 130)}
+    hops = [tuple(draws.sample(urls, 2)) for _ in range(60)]
+    classes = {url: {url} for url in urls}
+    for url, target in [*declared.items(), *hops]:
+        merged = classes[url] | classes[target]
+        classes |= dict.fromkeys(merged, merged)
+
+    def expected(url):
+        if url in ruled:
+            return ruled[url], None
+        blocked = [alias for alias in classes[url] if ruled.get(alias) == "block"]
+        covered = allow_covers_aliases and "allow" in map(ruled.get, classes[url])
+        return ("block", min(blocked)) if blocked and not covered else ("allow", None)
+
+    pages = [(n, url, canonical(declared[url]) if url in declared else None) for n, url in enumerate(urls)]
+    redirects = spark.createDataFrame(hops, ["url", "target"])
+    found = sorted(judged(spark, pages, redirects=redirects, allow_covers_aliases=allow_covers_aliases))
+    assert [(row.verdict, row.blocked_alias) for row in found] == list(map(expected, urls))
+
+
 def test_spellings_of_one_address_are_one_alias(spark):
     pages = {
         "http://a.test/": (canonical("https://spam.net"), "https://spam.net/"),
