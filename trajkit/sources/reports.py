@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trajkit.functions.keys import percent_decoded
 from trajkit.sources.files import Files, glob_escape
-from trajkit.sources.scratch import materialize
+from trajkit.sources.task_files import dealt_out, for_each_file, write_whole
 
 _UNSAFE = r"^[._]|[:\\\x00-\x1f]|%(?=-|[0-9a-fA-F]{2})"
 _EMPTY_PART = "%-"
@@ -31,17 +31,18 @@ def _on_disk(report_path: str, ascii_only: bool) -> str:
 def write_report_tree(reports: DataFrame, root: str) -> None:
     """Write each ``body`` as a UTF-8 file at its own ``report_path`` below ``root``, replacing an older file whole.
 
-    The executors write the bodies; the finished files are then renamed into place.
+    Each task writes its own reports aside and renames them into place, so no name or body reaches the driver.
     """
     files = Files(reports.sparkSession)
-    slotted = materialize(reports.withColumn("slot", F.sha2("report_path", 256)))
-    with files.staging(root) as staging:
-        slotted.select("slot", "body").write.partitionBy("slot").text(f"{staging}/bodies")
-        written = files.glob(f"{glob_escape(staging)}/bodies/slot=*/part-*")
-        by_slot = {path.split("/")[-2].removeprefix("slot="): path for path in written}
-        names = slotted.select("slot", "report_path").collect()
-        ascii_only = not files.spells_any_name(root)
-        files.move_all((by_slot[slot], f"{root}/{_on_disk(path, ascii_only)}") for slot, path in names)
+    tree, ascii_only = files.qualified(root), not files.spells_any_name(root)
+    with files.staging(tree) as staging:
+
+        def write(report: dict) -> list[dict]:
+            name = _on_disk(report["report_path"], ascii_only)
+            write_whole(f"{tree}/{name}", f"{report['body']}\n".encode(), staging)
+            return []
+
+        for_each_file(dealt_out(reports.select("report_path", "body")), write, "path string").count()
 
 
 def read_report_tree(spark: SparkSession, root: str) -> DataFrame:

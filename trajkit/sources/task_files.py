@@ -1,9 +1,11 @@
-"""Listing and renaming files on the executors, so that their number is no concern of the driver.
+"""Listing, writing and renaming files on the executors, so that their number is no concern of the driver.
 
 Tasks reach the store through pyarrow, which knows local and shared disks, HDFS, S3, GCS and Azure.
 """
 
+import posixpath
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
@@ -67,6 +69,15 @@ def for_each_file(files: DataFrame, visit: Callable[[dict], Iterable[dict]], sch
     return files.mapInArrow(run, schema)
 
 
+def write_whole(path: str, content: bytes, staging: str) -> None:
+    """Write a file in ``staging`` and rename it to ``path``, so that a lost or repeated task leaves no half of one."""
+    (store, draft), (_, target) = open_store(f"{staging}/{uuid.uuid4().hex}"), open_store(path)
+    with store.open_output_stream(draft) as stream:
+        stream.write(content)
+    store.create_dir(posixpath.dirname(target))
+    store.move(draft, target)
+
+
 def rename_files(moves: DataFrame) -> None:
     """Move each ``path`` to its ``target``, whose folder must exist. A task that runs twice does no harm."""
 
