@@ -47,6 +47,9 @@ def test_logs_written_with_plugged_in_models_can_be_evaluated(spark, small_dir,
             text = f"{self.name} {sampling.temperature} {sampling.top_p} {sampling.max_new_tokens}"
             return self.tokenize(prompts, None), pa.repeat(text, len(prompts))
 
+        def rewards(self, sequences):
+            return [last - 1.0 for _, last in sequences.to_pylist()]
+
         def embed(self, texts):
             return [[float(len(text))] for text in texts]
 
@@ -56,8 +59,8 @@ def test_logs_written_with_plugged_in_models_can_be_evaluated(spark, small_dir,
     asked_for = {(1, "sample"): 4, (2, "sample"): 4, (2, "best_of_n"): 12, (2, "diversity"): 32}
     assert Counter((row.run_id, row.kind) for row in generations.dropDuplicates(["gen_id"]).collect()) == asked_for
 
-    scorer = WordScorer(tables["scorer_weights"])
-    logs = score_with_models(tables["eval_runs"], test, generations, Models(Echo, scorer, scorer), out)
+    models = Models(Echo, lambda name: Echo(name, None), WordScorer(tables["scorer_weights"]))
+    logs = score_with_models(tables["eval_runs"], test, generations, models, out)
     sizes = {"eval_logprobs": 8, "pair_scores": 20, "generation_scores": 16}
     sizes |= {"tone_predictions": 32, "text_features": 36}
     assert {name: logs[name].count() for name in sizes} == sizes

@@ -9,7 +9,8 @@ import pytest
 
 from tests.helpers import chat, records
 from tests.test_ready_made import plain_tokens
-from trajkit.models.ready_made import BASE_MODEL, Network
+from trajkit.cli import main
+from trajkit.models.ready_made import BASE_MODEL, TEXT_ENCODER, TONE_CLASSIFIER, Network
 from trajkit.operators.conversations import with_first_turns, without_repeated_prompt
 from trajkit.operators.inference import SAMPLING
 from trajkit.operators.split import with_split
@@ -61,7 +62,10 @@ def tables(spark, awkward_dir, tmp_path_factory):
     older, base = sorted(records(given["networks"].where("kind = 'chat'")), key=lambda row: row["network_id"])
     judge = older | {"kind": "reward", "model_path": "judge", "head": older["head"][:3], "bias": [0.5]}
     runs = [run | {"run_id": number} for number, run in enumerate(run for alike in RUNS.values() for run in alike)]
-    contents = {"networks": [base, older | {"model_path": "tuned"}, judge], "eval_runs": runs}
+    tone = older | {"kind": "tone", "model_path": TONE_CLASSIFIER, "head": older["head"][:6], "bias": [0.1, -0.1]}
+    encoder = tone | {"kind": "features", "model_path": TEXT_ENCODER}
+    contents = {"networks": [base, older | {"model_path": "tuned"}, judge, tone, encoder], "eval_runs": runs}
+    contents["generations"] = records(given["generations"])
     for name, rows in (contents | {"shard_rows": records(given["shard_rows"])}).items():
         pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(given.path(name))), tables.path(name))
     return tables
@@ -131,3 +135,46 @@ def test_a_reply_follows_from_its_seed_whatever_its_batch(tables):
     together = model.reply(prompts, np.arange(9), SAMPLING["best_of_n"])[0].to_pylist()
     assert model.reply(prompts[6:], np.arange(6, 9), SAMPLING["best_of_n"])[0].to_pylist() == together[6:]
     assert len(set(map(tuple, together))) > 6
+
+
+def test_only_runs_with_their_networks_write_replies(spark, tables, pairs):
+    replies, prompts = networks.neural_reply_generation(spark, tables.folder), pairs.where("split = 'test'").count()
+    counts = {(run, kind): count / prompts for run, kind, count in replies.groupBy("run_id", "kind").count().collect()}
+    assert counts == {(0, "sample"): 1, (1, "sample"): 1, (1, "best_of_n"): 3, (2, "sample"): 1}
+
+
+def test_every_score_log_equals_reading_the_networks_one_text_at_a_time(spark, tables, plain, pairs):
+    test = {pair["pair_id"]: pair for pair in records(with_first_turns(pairs.where("split = 'test'")))}
+    replies, logs = {row["gen_id"]: row for row in records(tables["generations"])}, defaultdict(list)
+    for row in networks.neural_model_scoring(spark, tables.folder).collect():
+        logs[row.log].append(row)
+
+    def answered(pair_id, reply):
+        return [*test[pair_id]["prompt"], *chat(reply, first="assistant")]
+
+    def outputs(path, gen_id):
+        return plain[path].outputs([*plain_tokens(plain[path].pieces, replies[gen_id]["reply"] or "")][:512])[-1]
+
+    assert len(logs) == 5 and len(logs["eval_logprobs"]) == 3 * 2 * len(test)
+    for row in (row for row in logs["eval_logprobs"] if row.value is not None):
+        model, side = plain["tuned" if row.run_id == 2 else BASE_MODEL], row.subject.removesuffix("_logprob")
+        assert row.value == pytest.approx(model.likelihood(test[row.pair_id][side]), nan_ok=True)
+    for row in (row for row in logs["pair_scores"] if row.subject != "chosen_start"):
+        assert (row.run_id, row.value) == (1, pytest.approx(plain["judge"].reward(test[row.pair_id][row.subject])))
+    for row in logs["generation_scores"]:
+        reply = replies[row.gen_id]
+        assert row.value == pytest.approx(plain["judge"].reward(answered(reply["pair_id"], reply["reply"])))
+    for row in logs["tone_predictions"]:
+        odds = np.exp(outputs(TONE_CLASSIFIER, row.gen_id))
+        assert (row.subject == "informal", row.value) == (odds[1] > odds[0], pytest.approx(odds.max() / odds.sum()))
+    for row in (row for row in logs["text_features"] if row.gen_id is not None):
+        assert row.features == pytest.approx(outputs(TEXT_ENCODER, row.gen_id))
+
+
+def test_logs_written_from_a_shell_give_the_accuracy_that_the_networks_give_directly(spark, tables, out):
+    shards, figures = tables.path("shard_rows"), ["implicit_accuracy", "full_accuracy", "first_accuracy"]
+    assert main(["write-logs", shards, tables.folder, f"{out}/logs", "--run-id", "1"]) == 0
+    assert main(["evaluate", shards, f"{out}/logs", f"{out}/logged"]) == 0
+    assert main(["evaluate-models", shards, tables.folder, f"{out}/direct", "--run-id", "1"]) == 0
+    logged, direct = (spark.read.parquet(f"{out}/{name}/runs").select(figures).first() for name in ("logged", "direct"))
+    assert logged == pytest.approx(direct)

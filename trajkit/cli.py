@@ -5,21 +5,24 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trajkit.models.ready_made import SavedNetworks
+from trajkit.models.ready_made import BASE_MODEL, TEXT_ENCODER, TONE_CLASSIFIER, Network, SavedNetworks, chat_rows
 from trajkit.models.scorers import WordScorer
+from trajkit.models.tuning import Schedule
 from trajkit.operators.configurations import dry_run
 from trajkit.operators.overlap import NGRAM_SIZE
 from trajkit.operators.split import DEFAULT_SPLIT, SplitRule
-from trajkit.plans import dataset, reporting
+from trajkit.plans import dataset, finetuning, reporting
 from trajkit.plans.configured import ConfiguredData, evaluate_configured, export_configured_feeds, pairs_and_rule
 from trajkit.plans.evaluation import METRICS, evaluate, held_out_pairs, requested_runs
 from trajkit.plans.extra_metrics import DEFAULT_SUITE, SuiteSettings, run_extra_metrics
 from trajkit.plans.feeds import STAGES, prepare_feeds
 from trajkit.plans.incremental import PairStore
-from trajkit.plans.saved_models import evaluate_models, run_best_of_n
+from trajkit.plans.inference import Models, generate_replies, runs_with_models, score_with_models
+from trajkit.plans.saved_models import CHAT, evaluate_models, run_best_of_n
 from trajkit.plans.scoring import score_and_measure
 from trajkit.plans.versions import split_versions
 from trajkit.queries.catalog import all_queries
@@ -97,10 +100,12 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     reporting.export_reports(evaluation, f"{args.out}/reports", paths, args.num_samples, extra)
 
 
-def _saved_models(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame, SavedNetworks]:
+def _saved_models(
+    spark: SparkSession, args: argparse.Namespace, *shared: str
+) -> tuple[DataFrame, DataFrame, SavedNetworks]:
     tables = Tables(spark, args.tables)
     runs, test = requested_runs(tables, args.run_id), held_out_pairs(_pairs(spark, args), _rule(args), args.max_eval)
-    return runs, test, SavedNetworks.named_by(runs, tables["networks"])
+    return runs, test, SavedNetworks.named_by(runs, tables["networks"], *shared)
 
 
 def _evaluate_models(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,6 +118,26 @@ def _best_of_n(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(run_best_of_n(*_saved_models(spark, args), args.out, args.draw_seed).summary.orderBy("run_id"))
 
 
+def _write_logs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Let the runs' saved networks write their replies and every other log that evaluate reads."""
+    runs, test, networks = _saved_models(spark, args, args.classifier, args.encoder)
+    runs, models = runs_with_models(runs, networks), Models.saved(networks, args.classifier, args.encoder)
+    logs = score_with_models(runs, test, generate_replies(runs, test, models.load_chat, args.out), models, args.out)
+    save_table(logs.as_declared("eval_runs", runs), logs.path("eval_runs"))
+
+
+def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fine-tune a saved chat network for each training configuration, and save the results as a networks table."""
+    tables = Tables(spark, args.tables)
+    base, configs = Network.required(tables["networks"], CHAT, args.base_model), tables["train_configs"]
+    schedule = Schedule(**{setting.name: getattr(args, setting.name) for setting in fields(Schedule)})
+    tuned = finetuning.fine_tune(_configured(spark, args), configs, base, args.out, args.stage, schedule, args.resume)
+    final = {f"{args.out}/{config}/final": model for config, model in tuned.models.items()}
+    first_id = tables["networks"].selectExpr("max(network_id) + 1").first()[0]
+    save_table(chat_rows(spark, final, first_id), Tables(spark, args.out).path("networks"))
+    _show(tuned.history.where("split = 'test'").orderBy("config_id", "step"))
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Judge the test pairs with a reward model."""
     scorer = WordScorer(spark.read.schema(TABLES["scorer_weights"]).parquet(args.model))
@@ -211,6 +236,18 @@ def _parser() -> argparse.ArgumentParser:
     command(_watch, filtering, "shards", "out").add_argument("--every", help="keep running, as in '5 minutes'")
     command(_evaluate_models, judging, "shards", "tables", "out").add_argument("--run-id", type=int)
 
+    tuning = command(_tune, configured, "shards", "tables", "out")
+    tuning.add_argument("--stage", choices=finetuning.STAGES, default="both")
+    tuning.add_argument("--base-model", default=BASE_MODEL, help="path of the network to start from")
+    tuning.add_argument("--resume", action="store_true", help="continue from the latest checkpoints under <out>")
+    for setting in fields(Schedule):
+        tuning.add_argument(f"--{setting.name.replace('_', '-')}", type=setting.type, default=setting.default)
+
+    writing = command(_write_logs, judging, "shards", "tables", "out")
+    writing.add_argument("--run-id", type=int, help="take only this run")
+    writing.add_argument("--classifier", default=TONE_CLASSIFIER, help="path of the tone classifier")
+    writing.add_argument("--encoder", default=TEXT_ENCODER, help="path of the text encoder")
+
     drawing = command(_best_of_n, judging, "shards", "tables", "out")
     drawing.add_argument("--run-id", type=int, help="take only this run")
     drawing.add_argument("--draw-seed", type=int, default=0, help="seed of the sampled replies")

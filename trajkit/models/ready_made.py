@@ -5,7 +5,7 @@ They plug into the jobs exactly as a large model would, and serve to try a job o
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby, repeat
@@ -13,15 +13,18 @@ from itertools import groupby, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trajkit.operators.inference import Sampling
 from trajkit.operators.relational import latest
 from trajkit.operators.skew import fits_broadcast
+from trajkit.sources.schemas import TABLES
+from trajkit.sources.tables import small_table
 
 BASE_MODEL = "example-org/Quorvel-1B-Chat"
 TEXT_ENCODER = "example-org/text-encoder"
+TONE_CLASSIFIER = "example-org/tone-ranker"
 ENCODER_CONTEXT = 512
 UNKNOWN_TOKEN, END_OF_TURN = 0, 1
 REPLY_CUE = "assistant:\n"
@@ -85,6 +88,12 @@ class Network:
         row = named.orderBy(F.desc("network_id")).first()
         return row and cls.of(row)
 
+    @classmethod
+    def required(cls, networks: DataFrame, kind: str, model_path: str) -> "Network":
+        if (network := cls.find(networks, kind, model_path)) is None:
+            raise ValueError(f"There is no sound {kind} model at {model_path}.")
+        return network
+
     @cached_property
     def _tokens(self) -> dict[str, int]:
         return {piece: token for token, piece in reversed(list(enumerate(self.pieces))) if piece}
@@ -111,13 +120,17 @@ class Network:
         sequences = pa.ListArray.from_arrays(turns.offsets.take(bounds - bounds[0]), turns.values)
         return sequences if limit is None else pc.list_slice(sequences, 0, limit)
 
-    def _states(self, tokens: Sequence[int]) -> np.ndarray:
-        """The state at the start and after each token. Every step doubles how far back the rows have added up."""
-        states, reach = np.vstack([0 * self.decay, self.embedding[tokens]]), 1
-        while reach < len(tokens):
-            states[reach:] += self.decay**reach * states[:-reach]
+    def _decayed_sums(self, rows: np.ndarray) -> np.ndarray:
+        """Add to each row all earlier ones, decayed. Every step doubles how far back the rows have added up."""
+        sums, reach = rows.copy(), 1
+        while reach < len(sums):
+            sums[reach:] += self.decay**reach * sums[:-reach]
             reach *= 2
-        return states
+        return sums
+
+    def _states(self, tokens: Sequence[int]) -> np.ndarray:
+        """The state at the start and after each token."""
+        return np.vstack([0 * self.decay, self._decayed_sums(self.embedding[tokens])])
 
     def _outputs(self, states: np.ndarray) -> np.ndarray:
         return np.tanh(states) @ self.head.T + self.bias
@@ -126,6 +139,10 @@ class Network:
         """The outputs after as many tokens of each text as the context holds. No other text affects their rounding."""
         return np.array([self._outputs(self._states(self._cut(text, ENCODER_CONTEXT))[-1]) for text in texts])
 
+    def informality(self, texts: Sequence[str]) -> np.ndarray:
+        """A tone classifier's probability that each text is informal."""
+        return np.exp(_log_softmax(self.embed(texts))[:, 1])
+
     def rewards(self, sequences: pa.ListArray) -> np.ndarray:
         return np.array([self._outputs(self._states(tokens)[-1])[0] for tokens in sequences.to_numpy(False)])
 
@@ -136,6 +153,32 @@ class Network:
 
         return pa.array(list(map(of_sequence, sequences.to_numpy(False), starts)), pa.list_(pa.float64()))
 
+    @property
+    def weights(self) -> np.ndarray:
+        return np.concatenate([self.decay, self.embedding, self.head, self.bias], axis=None)
+
+    def with_weights(self, weights: np.ndarray) -> "Network":
+        """Decays are kept between 0 and 1, without which the network would count as damaged."""
+        width = len(self.decay)
+        decay, embedding, head, bias = np.split(weights, np.cumsum([width, self.embedding.size, self.head.size]))
+        return Network(self.pieces, decay.clip(0, 1), embedding.reshape(-1, width), head.reshape(-1, width), bias)
+
+    def gradient(self, sequences: pa.ListArray, starts: np.ndarray, slopes: Sequence[np.ndarray]) -> np.ndarray:
+        decay, embedding, head, bias = map(np.zeros_like, (self.decay, self.embedding, self.head, self.bias))
+        for tokens, start, slope in zip(sequences.to_numpy(False), starts, slopes):
+            states = self._states(tokens)
+            by_output = -slope[:, None] * np.exp(_log_softmax(self._outputs(states[start:-1])))
+            by_output[np.arange(len(slope)), tokens[start:]] += slope
+            hidden, by_state = np.tanh(states[start:-1]), np.zeros_like(states)
+            by_state[start:-1] = by_output @ self.head * (1 - hidden**2)
+            # A state reaches all later outputs through the same decay, so the sums run backwards.
+            by_input = self._decayed_sums(by_state[:0:-1])[::-1]
+            np.add.at(embedding, tokens, by_input)
+            decay += (by_input * states[:-1]).sum(axis=0)
+            head += by_output.T @ hidden
+            bias += by_output.sum(axis=0)
+        return np.concatenate([decay, embedding, head, bias], axis=None)
+
     def reply(self, prompts: pa.ListArray, seeds: np.ndarray, sampling: Sampling) -> tuple[pa.ListArray, pa.Array]:
         room, cue = sampling.max_prompt_tokens, self._cut(REPLY_CUE)
         read = ((tokens + cue)[:room] for tokens in self.tokenize(prompts, room).to_pylist())
@@ -152,6 +195,16 @@ class Network:
         return ids, pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pa.array(self.pieces).take(ids.values)), "")
 
 
+def chat_rows(spark: SparkSession, networks: Mapping[str, Network], first_id: int = 0) -> DataFrame:
+    """Chat networks by their ``model_path`` as rows of the ``networks`` table, from which runs can load them."""
+    rows = [
+        {"network_id": number, "model_path": path, "kind": "chat", "pieces": network.pieces}
+        | {name: getattr(network, name).astype(np.float32).ravel() for name in _LISTS[1:]}
+        for number, (path, network) in enumerate(networks.items(), first_id)
+    ]
+    return small_table(spark, rows, TABLES["networks"])
+
+
 @dataclass(frozen=True)
 class SavedNetworks:
     """The sound networks that some runs name, by kind and path."""
@@ -159,8 +212,10 @@ class SavedNetworks:
     networks: dict[tuple[str, str], Network]
 
     @classmethod
-    def named_by(cls, runs: DataFrame, networks: DataFrame) -> "SavedNetworks":
-        paths = runs.select(F.explode(F.array("model_name", "checkpoint_path", "reward_model")).alias("model_path"))
+    def named_by(cls, runs: DataFrame, networks: DataFrame, *shared: str) -> "SavedNetworks":
+        """The runs' models and judges, and the networks at the ``shared`` paths, which serve all runs."""
+        named = F.array("model_name", "checkpoint_path", "reward_model", *map(F.lit, shared))
+        paths = runs.select(F.explode(named).alias("model_path"))
         rows = latest(networks.join(paths, "model_path", "semi"), ["kind", "model_path"], ["network_id"])
         if not fits_broadcast(rows, 16 * sum(map(F.size, _LISTS))):
             raise ValueError("These runs' networks are too large to travel with the tasks. Take one run at a time.")

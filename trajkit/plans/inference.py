@@ -7,28 +7,54 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trajkit.functions.turns import continuation_start, with_reply
+from trajkit.models.scorers import BatchScorer
 from trajkit.operators import inference
-from trajkit.operators.conversations import last_replies
+from trajkit.operators.conversations import last_replies, with_first_turns
 from trajkit.operators.logs import RUN_PAIR, diversity_texts
-from trajkit.operators.runs import accepted_runs, for_each_run, uses_reward_model
-from trajkit.operators.scoring import Scorer, answered_texts, opening_texts, subject_texts
+from trajkit.operators.relational import one_row_each
+from trajkit.operators.runs import OK, accepted_runs, for_each_run, uses_reward_model
+from trajkit.operators.scoring import Scorer
+from trajkit.operators.skew import lookup
 from trajkit.parallel import run_together
+from trajkit.plans import saved_models
+from trajkit.plans.saved_models import FEATURES, REWARD, TONE, SavedModels
 from trajkit.sources.tables import Tables, save_table
 
+_SUBJECTS = ("chosen", "rejected", "chosen_first", "rejected_first", "chosen_start")
+
 
 @dataclass(frozen=True)
 class Models:
     """The models behind the logs.
 
-    ``load_chat`` gives each run's chat model, ``reward`` judges conversations, and ``informality`` scores a
-    reply with the probability that it is informal.
+    ``load_chat`` gives each run's chat model, and for no name the text encoder. ``load_judge`` gives a run's reward
+    model, and ``informality`` scores a reply with the probability that it is informal.
     """
 
     load_chat: inference.ModelLoader
-    reward: Scorer
+    load_judge: Callable[[str], inference.Judge]
     informality: Scorer
     batch_size: int = inference.DEFAULT_BATCH
 
+    @classmethod
+    def saved(cls, models: SavedModels, tone_classifier: str, encoder: str) -> "Models":
+        """Saved chat models and judges, with the tone classifier and the text encoder at these two paths."""
+        for kind, path in ((TONE, tone_classifier), (FEATURES, encoder)):
+            if path not in models.paths(kind):
+                raise ValueError(f"There is no sound {kind} model at {path}.")
+        load_chat = saved_models.chat_loader(models)
+        return cls(
+            lambda *names: load_chat(*names) if any(names) else models.load(FEATURES, encoder),
+            partial(models.load, REWARD),
+            BatchScorer(lambda: models.load(TONE, tone_classifier).informality, inference.DEFAULT_BATCH, context=None),
+        )
+
+
+def runs_with_models(runs: DataFrame, models: SavedModels) -> DataFrame:
+    """Those of the checked runs that are accepted, and whose model and judge can be loaded."""
+    return saved_models.with_model_status(runs, models).where(F.col("status") == OK)
+
 
 def generate_replies(
     runs: DataFrame,
@@ -55,9 +81,14 @@ def generate_replies(
     return save_table(logs.as_declared("generations", replies), logs.path("generations"))
 
 
-def _pair_scores(runs: DataFrame, test: DataFrame, reward: Scorer) -> DataFrame:
-    scores = reward.score(subject_texts(test).unionByName(opening_texts(test))).select("pair_id", "subject", "score")
-    return for_each_run(scores, runs.select("run_id")).withColumn("score_id", inference.row_id(*RUN_PAIR, "subject"))
+def _pair_scores(runs: DataFrame, test: DataFrame, models: Models) -> DataFrame:
+    opening = with_reply(F.col("prompt"), continuation_start(F.col("chosen"), F.col("prompt")))
+    subjects = one_row_each(subject=_SUBJECTS, conversation=list(map(F.col, _SUBJECTS)))
+    conversations = with_first_turns(test).withColumn("chosen_start", opening).select("pair_id", subjects).dropna()
+    asked = for_each_run(conversations, saved_models.one_run_each(runs, "reward_model")).drop("run_id")
+    scores = inference.judged(asked, ["reward_model", "pair_id"], models.load_judge, models.batch_size)
+    shared = for_each_run(scores, runs.selectExpr("run_id", "reward_model AS judge")).where("judge = reward_model")
+    return shared.withColumn("score_id", inference.row_id(*RUN_PAIR, "subject"))
 
 
 def _tone_predictions(texts: DataFrame, informality: Scorer) -> DataFrame:
@@ -73,20 +104,23 @@ def score_with_models(runs: DataFrame, test: DataFrame, generations: DataFrame,
     """Write the five score logs of the accepted runs for the ``test`` pairs and the runs' generations.
 
     Reward scores are made only for runs that name a reward model, and a human conversation is scored once for
-    all of them.
+    all that name the same.
     """
     spark, runs = runs.sparkSession, accepted_runs(runs)
-    judged = runs.where(uses_reward_model())
+    judged = runs.where(uses_reward_model()).select("run_id", "reward_model")
     texts = diversity_texts(generations.join(runs, "run_id", "semi"))
-    candidates = generations.where(F.col("kind").isin("sample", "best_of_n")).join(judged, "run_id", "semi")
+    candidates = generations.where(F.col("kind").isin("sample", "best_of_n")).join(judged, "run_id")
 
     def logprobs() -> DataFrame:
         pairs = for_each_run(test, runs.select("run_id", *inference.MODEL))
         return inference.side_logprobs(pairs, models.load_chat, models.batch_size)
 
     def generation_scores() -> DataFrame:
-        answered = answered_texts(candidates.dropDuplicates(["gen_id"]), test)
-        return models.reward.score(answered.select("gen_id", "text")).select("gen_id", "score")
+        replies = candidates.dropDuplicates(["gen_id"])
+        answered = lookup(replies, test.select("pair_id", "prompt"), ["pair_id"], ["gen_id"]).select(
+            "gen_id", "reward_model", with_reply(F.col("prompt"), F.col("reply")).alias("conversation")
+        )
+        return inference.judged(answered, ["gen_id"], models.load_judge, models.batch_size)
 
     def features() -> DataFrame:
         human = last_replies(test).where(F.col("reply") != "")
@@ -101,7 +135,7 @@ def score_with_models(runs: DataFrame, test: DataFrame, generations: DataFrame,
 
     jobs = {
         "eval_logprobs": logprobs,
-        "pair_scores": lambda: _pair_scores(judged, test, models.reward),
+        "pair_scores": lambda: _pair_scores(judged, test, models),
         "generation_scores": generation_scores,
         "tone_predictions": lambda: _tone_predictions(texts, models.informality),
         "text_features": features,

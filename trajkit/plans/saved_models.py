@@ -20,7 +20,7 @@ from trajkit.operators.logs import RUN_PAIR, likelihood_scores
 from trajkit.operators.runs import OK, for_each_run, uses_reward_model
 from trajkit.sources.tables import save_table
 
-CHAT, REWARD = "chat", "reward"
+CHAT, REWARD, TONE, FEATURES = "chat", "reward", "tone", "features"
 # A smaller difference between two sides is rounding, and so a tie.
 LEAST_DELTA = 1e-9
 
@@ -29,7 +29,7 @@ _JUDGED = ("full_accuracy", "full_mean_delta", "first_num_eval", "first_accuracy
 
 
 class SavedModels(Protocol):
-    """Where chat models and judges come from. ``kind`` is 'chat' or 'reward'."""
+    """Where models come from. ``kind`` is 'chat', 'reward', 'tone' or 'features'."""
 
     def paths(self, kind: str) -> Collection[str]:
         """The names by which a sound model of this kind can be loaded."""
@@ -38,11 +38,11 @@ class SavedModels(Protocol):
         """Called in the Python workers, once for each model."""
 
 
-def _chat_loader(models: SavedModels) -> ModelLoader:
+def chat_loader(models: SavedModels) -> ModelLoader:
     return lambda model_name, checkpoint_path: models.load(CHAT, checkpoint_path or model_name)
 
 
-def _with_model_status(runs: DataFrame, models: SavedModels) -> DataFrame:
+def with_model_status(runs: DataFrame, models: SavedModels) -> DataFrame:
     """Checked runs, of which the accepted ones that lack their model or their judge are refused too."""
     path = F.when(F.col("baseline"), F.col("model_name")).otherwise(F.col("checkpoint_path"))
     status = (
@@ -54,14 +54,14 @@ def _with_model_status(runs: DataFrame, models: SavedModels) -> DataFrame:
     return runs.withColumns({"status": status, "checkpoint_path": or_empty("checkpoint_path")})
 
 
-def _one_run_each(runs: DataFrame, *network: str) -> DataFrame:
+def one_run_each(runs: DataFrame, *network: str) -> DataFrame:
     """Runs that share a network share its figures, so only the first of them is measured."""
     return runs.groupBy(*network).agg(F.min("run_id").alias("run_id"))
 
 
 def _implicit_wins(runs: DataFrame, test: DataFrame, models: SavedModels) -> DataFrame:
-    measured = _one_run_each(runs, *MODEL)
-    likelihoods = likelihood_scores(inference.side_logprobs(for_each_run(test, measured), _chat_loader(models)))
+    measured = one_run_each(runs, *MODEL)
+    likelihoods = likelihood_scores(inference.side_logprobs(for_each_run(test, measured), chat_loader(models)))
     wins = F.count_if(exceeds(F.col("chosen_logprob") - F.col("rejected_logprob"), LEAST_DELTA))
     return likelihoods.groupBy("run_id").agg(wins.alias("wins")).join(measured, "run_id").drop("run_id")
 
@@ -72,7 +72,7 @@ def _judges_figures(runs: DataFrame, test: DataFrame, models: SavedModels) -> Da
         values = {"num_eval": F.count(delta), "accuracy": accuracy, "mean_delta": F.avg(delta)}
         return [value.alias(f"{scope}_{name}") for name, value in values.items()]
 
-    pairs = for_each_run(with_first_turns(test), _one_run_each(runs.where(uses_reward_model()), "reward_model"))
+    pairs = for_each_run(with_first_turns(test), one_run_each(runs.where(uses_reward_model()), "reward_model"))
     scores = inference.judged_subjects(pairs, _SUBJECTS, partial(models.load, REWARD))
     return scores.groupBy("reward_model").agg(*figures("full", full_delta()), *figures("first", first_turn_delta()))
 
@@ -83,7 +83,7 @@ def evaluate_models(runs: DataFrame, test: DataFrame, models: SavedModels, out_d
     A run that is refused, or lacks a network, has no figures and does not stop the others. Those that were measured
     are also written to ``<out_dir>/metrics`` as rows of run, metric and value.
     """
-    runs, accepted = _with_model_status(runs, models), F.col("status") == OK
+    runs, accepted = with_model_status(runs, models), F.col("status") == OK
     pairs = F.lit(test.count()).cast("long")
     measured = (
         runs.join(_implicit_wins(runs.where(accepted), test, models), list(MODEL), "left")
@@ -115,10 +115,10 @@ def run_best_of_n(runs: DataFrame, test: DataFrame, models: SavedModels, out_dir
 
     The replies are saved before they are judged. A reply depends on the seed and on what it answers, not on batching.
     """
-    accepted = _with_model_status(runs, models).where(F.col("status") == OK)
+    accepted = with_model_status(runs, models).where(F.col("status") == OK)
     options = accepted.select("run_id", *MODEL, "reward_model", "best_of_n")
     prompts = for_each_run(test.select("pair_id", "prompt"), options)
-    drawn = inference.drawn_replies(prompts, "best_of_n", F.col("best_of_n"), _chat_loader(models), seed)
+    drawn = inference.drawn_replies(prompts, "best_of_n", F.col("best_of_n"), chat_loader(models), seed)
     replies = save_table(drawn.drop(*MODEL, "best_of_n", "kind"), f"{out_dir}/replies")
 
     answered = replies.withColumn("conversation", with_reply(F.col("prompt"), F.col("reply"))).drop("prompt")

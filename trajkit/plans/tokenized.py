@@ -3,7 +3,7 @@
 With the first a trainer need not tokenise, and with the second it need not keep a reference model in memory.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +29,18 @@ def _sequence(side: str, context: int) -> Column:
     ).alias(side)
 
 
-def _tokenized(split_pairs: DataFrame, load_tokenizer: Callable[[], Tokenizer], context: int) -> DataFrame:
+def tokenized(
+    split_pairs: DataFrame, load_tokenizer: Callable[[], Tokenizer], context: int, keys: Sequence[str] = ("pair_id",)
+) -> DataFrame:
+    """Each pair's ``keys`` and ``split``, and for both sides the token ids of the prompt followed by the side."""
+
     def tokenize(tokenizer: Tokenizer, batch: pa.RecordBatch) -> dict:
         return {name: tokenizer.tokenize(batch[name], None) for name in TURN_LISTS}
 
-    turns = without_repeated_prompt(split_pairs).select("pair_id", "split", *TURN_LISTS)
+    turns = without_repeated_prompt(split_pairs).select(*keys, "split", *TURN_LISTS)
     added = ", ".join(f"{name} array<int>" for name in TURN_LISTS)
-    tokens = apply_model(turns, ["pair_id", "split"], load_tokenizer, tokenize, added)
-    return tokens.select("pair_id", *(_sequence(side, context) for side in SIDES), "split")
+    tokens = apply_model(turns, [*keys, "split"], load_tokenizer, tokenize, added)
+    return tokens.select(*keys, *(_sequence(side, context) for side in SIDES), "split")
 
 
 def _write(records: DataFrame, folder: str) -> None:
@@ -55,7 +59,7 @@ def write_tokenized_feed(
     ``load_tokenizer`` runs once per Python worker. A side's sequence is the prompt's tokens and then its own; the
     prompt is tokenised once for both. A pair stays even if the cut leaves nothing of a side.
     """
-    _write(_tokenized(split_pairs, load_tokenizer, context), folder)
+    _write(tokenized(split_pairs, load_tokenizer, context), folder)
 
 
 def read_tokenized_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +88,7 @@ def write_reference_logprobs(
         return {side: model.logprobs(batch[side].field("token_ids"), starts) for side in SIDES}
 
     added = ", ".join(f"{side} array<double>" for side in SIDES)
-    scored = apply_model(_tokenized(split_pairs, load_model, context), ["pair_id", "split"], load_model, score, added)
+    scored = apply_model(tokenized(split_pairs, load_model, context), ["pair_id", "split"], load_model, score, added)
     _write(scored.select("pair_id", *map(_sums, SIDES), "split"), folder)
 
 

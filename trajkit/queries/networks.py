@@ -1,10 +1,16 @@
-"""Runs measured straight from the ready-made networks that they name."""
+"""Runs measured straight from the ready-made networks that they name, and the fine-tuning of those networks."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trajkit.models.ready_made import SavedNetworks
+from trajkit.models.ready_made import BASE_MODEL, TEXT_ENCODER, TONE_CLASSIFIER, Network, SavedNetworks
+from trajkit.operators.logs import RUN_PAIR, likelihood_scores
 from trajkit.plans.evaluation import held_out_pairs, requested_runs
-from trajkit.plans.saved_models import evaluate_models, run_best_of_n
+from trajkit.plans.finetuning import PREFERENCE, SUPERVISED, fine_tune
+from trajkit.plans.inference import Models, generate_replies, runs_with_models, score_with_models
+from trajkit.plans.saved_models import CHAT, chat_loader, evaluate_models, run_best_of_n
 from trajkit.queries import inputs
 from trajkit.sources.scratch import scratch_folder
 from trajkit.sources.tables import Tables
@@ -13,7 +19,14 @@ from trajkit.sources.tables import Tables
 def _runs_pairs_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, SavedNetworks]:
     tables = Tables(spark, data_dir)
     runs = requested_runs(tables, None)
-    return runs, held_out_pairs(inputs.pairs(spark, data_dir)), SavedNetworks.named_by(runs, tables["networks"])
+    networks = SavedNetworks.named_by(runs, tables["networks"], TONE_CLASSIFIER, TEXT_ENCODER)
+    return runs, held_out_pairs(inputs.pairs(spark, data_dir)), networks
+
+
+def _tuning_history(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
+    tables, out_dir = Tables(spark, data_dir), scratch_folder(spark, "tuning")
+    base = Network.required(tables["networks"], CHAT, BASE_MODEL)
+    return fine_tune(inputs.configured_data(spark, data_dir), tables["train_configs"], base, out_dir, stage).history
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +38,41 @@ def best_of_n_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replies that each run's model writes to every test prompt, with their judge's score and their place."""
     ranked = run_best_of_n(*_runs_pairs_and_models(spark, data_dir), scratch_folder(spark, "best-of-n")).candidates
     return ranked.select("run_id", "pair_id", "sample_no", "token_ids", "reply", "score", "place")
+
+
+def neural_reply_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's model's replies to every test prompt: one sample, its best-of-N candidates and eight for variety."""
+    runs, test, networks = _runs_pairs_and_models(spark, data_dir)
+    out_dir = scratch_folder(spark, "logs")
+    return generate_replies(runs_with_models(runs, networks), test, chat_loader(networks), out_dir).drop("created_at")
+
+
+def neural_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all five score logs with the networks, for the test pairs and the logged replies, and list their rows.
+
+    ``value`` is a side's mean token log-probability, a judge's score or the tone classifier's confidence, and
+    ``subject`` says of which side, conversation or label. The encoder's rows have ``features`` instead.
+    """
+    runs, test, networks = _runs_pairs_and_models(spark, data_dir)
+    models, generations = Models.saved(networks, TONE_CLASSIFIER, TEXT_ENCODER), Tables(spark, data_dir)["generations"]
+    logs = score_with_models(runs_with_models(runs, networks), test, generations, models, scratch_folder(spark, "logs"))
+    likelihoods, means = likelihood_scores(logs["eval_logprobs"]), ["chosen_logprob", "rejected_logprob"]
+    listed = {
+        "eval_logprobs": likelihoods.unpivot(list(RUN_PAIR), means, "subject", "value"),
+        "pair_scores": logs["pair_scores"].selectExpr(*RUN_PAIR, "subject", "score AS value"),
+        "generation_scores": logs["generation_scores"].selectExpr("gen_id", "score AS value"),
+        "tone_predictions": logs["tone_predictions"].selectExpr("gen_id", "tone_label AS subject", "score AS value"),
+        "text_features": logs["text_features"].drop("feature_id"),
+    }
+    named = (rows.select(F.lit(name).alias("log"), "*") for name, rows in listed.items())
+    return reduce(lambda so_far, rows: so_far.unionByName(rows, allowMissingColumns=True), named)
+
+
+def neural_sft_finetune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine-tune the base model on each configuration's chosen conversations; its train and held-out loss by step."""
+    return _tuning_history(spark, data_dir, SUPERVISED)
+
+
+def neural_preference_finetune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune the base model on each configuration's pairs under its own loss; loss and reward accuracy by step."""
+    return _tuning_history(spark, data_dir, PREFERENCE)
