@@ -48,6 +48,13 @@ def test_first_pairs_are_the_start_of_each_split(spark, count):
     assert set(first_pairs(ids(spark, 500), count).collect()) == expected
 
 
+def test_many_first_pairs_are_ranked_in_buckets(spark):
+    rule = SplitRule(0.5)
+    first = first_pairs(ids(spark, 12_000), 5000, rule)
+    assert set(first.collect()) == {row for row in by_sorting(12_000, rule) if row[2] <= 5000}
+    assert first.dtypes == first_pairs(ids(spark, 10), 1, rule).dtypes
+
+
 def test_stable_split_holds_out_about_its_share(spark):
     held_out = ids(spark, 20_000).select(F.count_if(stable_split_label(SplitRule(0.2)) == "test")).first()[0]
     assert held_out == pytest.approx(4000, rel=0.05)

@@ -25,6 +25,7 @@ TEST = "test"
 _KEY_DIGITS = 32
 _DIGITS_PER_PASS = 2
 _MAX_FETCHED_KEYS = 4096
+_MAX_RANKED_IN_ONE_TASK = 4096
 _ABOVE_ALL_KEYS = "g"
 
 
@@ -76,7 +77,12 @@ def _label(is_test: Column) -> Column:
 
 def split_label(pairs: DataFrame, rule: SplitRule = DEFAULT_SPLIT) -> Column:
     """Count the pairs and return the expression that gives any of their ``pair_id`` values its split."""
-    (test_end,) = _key_bounds(pairs, rule.seed, lambda total: [rule.test_size(total)])
+    return topping_up_label(pairs, rule, earlier=0, held_out=0)
+
+
+def topping_up_label(pairs: DataFrame, rule: SplitRule, earlier: int, held_out: int) -> Column:
+    """The same for pairs that join ``earlier`` ones, of which ``held_out`` are in the test split and stay there."""
+    (test_end,) = _key_bounds(pairs, rule.seed, lambda new: [rule.test_size(earlier + new) - held_out])
     return _label(shuffle_key("pair_id", rule.seed) < test_end)
 
 
@@ -129,17 +135,19 @@ def first_pairs(
     """The first ``count`` pairs of each split, with ``split`` and ``split_rank``.
 
     A smaller count always gives the start of a larger one, and only the selected pairs are shuffled. ``ids``
-    may name a cheaper table with the same ``pair_id`` values to do the counting on.
+    may name a cheaper table with the same ``pair_id`` values to do the counting on. A large count is ranked in buckets.
     """
 
     def edges(total: int) -> list[int]:
         held_out = rule.test_size(total)
         return [min(count, held_out), held_out, held_out + count]
 
-    test_head_end, test_end, train_head_end = _key_bounds(pairs if ids is None else ids, rule.seed, edges)
+    ids = pairs if ids is None else ids
+    test_head_end, test_end, train_head_end = _key_bounds(ids, rule.seed, edges)
     key = shuffle_key("pair_id", rule.seed)
-    return (
-        pairs.where((key < test_head_end) | ((key >= test_end) & (key < train_head_end)))
-        .withColumn("split", _label(key < test_end))
-        .withColumn("split_rank", F.row_number().over(Window.partitionBy("split").orderBy(key)))
-    )
+    is_first = (key < test_head_end) | ((key >= test_end) & (key < train_head_end))
+    first, first_ids = (rows.where(is_first).withColumn("split", _label(key < test_end)) for rows in (pairs, ids))
+    if count <= _MAX_RANKED_IN_ONE_TASK:
+        return first.withColumn("split_rank", F.row_number().over(Window.partitionBy("split").orderBy(key)))
+    ranked = with_shuffle_rank(first, bucket_census(first_ids, "split", rule.seed), "split", rule.seed, "split_rank")
+    return ranked.withColumn("split_rank", F.col("split_rank").cast("int"))
