@@ -13,8 +13,9 @@ from trajkit.models.ready_made import BASE_MODEL, TEXT_ENCODER, TONE_CLASSIFIER,
 from trajkit.models.scorers import WordScorer
 from trajkit.models.tuning import Schedule
 from trajkit.operators.configurations import dry_run
+from trajkit.operators.leakage import closest_kin, kinship_keys, leakage_counts
 from trajkit.operators.overlap import NGRAM_SIZE
-from trajkit.operators.split import DEFAULT_SPLIT, SplitRule
+from trajkit.operators.split import DEFAULT_SPLIT, SplitRule, with_split
 from trajkit.plans import dataset, finetuning, reporting
 from trajkit.plans.configured import ConfiguredData, evaluate_configured, export_configured_feeds, pairs_and_rule
 from trajkit.plans.evaluation import METRICS, evaluate, held_out_pairs, requested_runs
@@ -22,9 +23,10 @@ from trajkit.plans.extra_metrics import DEFAULT_SUITE, SuiteSettings, run_extra_
 from trajkit.plans.feeds import STAGES, prepare_feeds
 from trajkit.plans.incremental import PairStore
 from trajkit.plans.inference import Models, generate_replies, runs_with_models, score_with_models
+from trajkit.plans.lasting_split import LastingSplit
 from trajkit.plans.saved_models import CHAT, evaluate_models, run_best_of_n
 from trajkit.plans.scoring import score_and_measure
-from trajkit.plans.versions import split_versions
+from trajkit.plans.versions import save_thread_split, split_versions
 from trajkit.queries.catalog import all_queries
 from trajkit.sources.manifest import MANIFEST_SETTING
 from trajkit.sources.reports import read_report_tree
@@ -41,6 +43,10 @@ def _show(rows: DataFrame, vertical: bool = False) -> None:
     rows.show(_SHOWN_ROWS, truncate=False, vertical=vertical)
 
 
+def _show_split_sizes(pairs: DataFrame) -> None:
+    _show(pairs.groupBy("folder", "split").count().orderBy("folder", "split"))
+
+
 def _rule(args: argparse.Namespace) -> SplitRule:
     return SplitRule(args.test_share, args.seed)
 
@@ -60,8 +66,25 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _split(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write train and test tables in which each folder of shards is split on its own."""
-    pairs = split_versions(spark, args.shards, args.out, _settings(args))
-    _show(pairs.groupBy("folder", "split").count().orderBy("folder", "split"))
+    _show_split_sizes(split_versions(spark, args.shards, args.out, _settings(args)))
+
+
+def _thread_split(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write train and test tables that share no comment thread."""
+    _show_split_sizes(save_thread_split(_pairs(spark, args), args.out, _rule(args)))
+
+
+def _lasting_split(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write train and test tables in which the pairs of earlier runs into this folder keep their sides."""
+    pairs = LastingSplit(spark, f"{args.out}/sides", _rule(args)).with_split(_pairs(spark, args))
+    _show_split_sizes(save_table(pairs, f"{args.out}/pairs", partition_by="split"))
+
+
+def _leakage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the test pairs whose whole content, prompt or thread is also in the train split."""
+    origin = ["folder", "source"]
+    keys = with_split(kinship_keys(_pairs(spark, args), *origin), _rule(args))
+    _show(leakage_counts(closest_kin(keys), origin).orderBy(*origin))
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -225,6 +248,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_build, loading, "shards", "out")
     command(_split, loading, "shards", "out")
+    command(_thread_split, loading, "shards", "out")
+    command(_lasting_split, loading, "shards", "out")
+    command(_leakage, loading, "shards")
     command(_inspect, loading, "shards").add_argument("--samples", type=int, default=2, help="pairs shown per split")
     command(_dry_run, seeded, "shards", "tables")
     command(_config_feeds, configured, "shards", "tables", "out")

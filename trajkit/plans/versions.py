@@ -1,10 +1,12 @@
 """Train and test tables for several dataset versions at once. A version is a folder of shards.
 
 Each version is split on its own, so its test set is the same whether it is loaded alone or beside others.
+A split by thread instead spans all versions, as they are often cut from the same threads.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trajkit.operators.leakage import with_thread_split
 from trajkit.operators.split import DEFAULT_SPLIT, SplitRule, with_split_per
 from trajkit.plans.dataset import DEFAULT_LOAD, LoadSettings, load_pairs
 from trajkit.sources.tables import save_table
@@ -15,6 +17,11 @@ def save_version_splits(pairs: DataFrame, out_dir: str, rule: SplitRule = DEFAUL
     return save_table(with_split_per(pairs, "folder", rule), f"{out_dir}/pairs", partition_by="split")
 
 
+def save_thread_split(pairs: DataFrame, out_dir: str, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
+    """The same with a test split of whole threads, so that none of its pairs has a relative in training."""
+    return save_table(with_thread_split(pairs, rule), f"{out_dir}/pairs", partition_by="split")
+
+
 def split_versions(
     spark: SparkSession, location: str, out_dir: str, settings: LoadSettings = DEFAULT_LOAD
 ) -> DataFrame:

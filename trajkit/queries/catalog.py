@@ -5,9 +5,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trajkit.queries import candidates, datasets, exports, features, generations, networks, reports, rewards, training
+from trajkit.queries import (
+    candidates,
+    datasets,
+    exports,
+    features,
+    generations,
+    networks,
+    reports,
+    rewards,
+    splits,
+    training,
+)
 
-MODULES = (datasets, exports, rewards, candidates, generations, features, training, networks, reports)
+MODULES = (datasets, splits, exports, rewards, candidates, generations, features, training, networks, reports)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
