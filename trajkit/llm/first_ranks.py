@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trajkit.llm.anchors import AnchoredRuns
-from trajkit.llm.arrays import columns, owners_of, ranges, run_bounds, smallest_per_group
-from trajkit.llm.position_sets import moved, placed_at, united
-from trajkit.llm.steps import bucket_count, deal, settle
+from trajkit.llm.arrays import owners_of, ranges, run_bounds, smallest_per_group
+from trajkit.llm.parcels import PARCELS, Lots, parcelled, per_bucket, records_of
+from trajkit.llm.position_sets import moved, placed_at, sets_of, united
+from trajkit.llm.steps import bucket_count, settle
 from trajkit.llm.words import end_to_end, excerpts, sliced
 from trajkit.operators import skew
 from trajkit.sources.scratch import discard
@@ -27,6 +28,8 @@ CHUNK_BYTES_PER_BUCKET = 2 * 2**20
 _CUTTING_WINDOW = 256
 # Any anchor beyond this many of the most frequent holds too small a share of the pieces to crowd a bucket.
 _MAX_CROWDED_ANCHORS = 2**18
+# So many strings in a row, from an offset in a chunk on, that have the same lag.
+_RANKED = np.dtype([("first", "<i8"), ("offset", "<i4"), ("count", "u1"), ("lag", "<i8")])
 
 
 def chunks_of(data: bytes, offsets: np.ndarray, positions: np.ndarray, width: int) -> pa.RecordBatch:
@@ -70,33 +73,59 @@ def _crowded_anchors(chunks: DataFrame, width: int, bucket_bytes: float) -> np.n
     return frequent.orderBy(F.desc("count")).limit(_MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy()
 
 
-def _rank_bucket(pieces: pa.Table, width: int) -> pa.Table:
-    anchor, first, offset = columns(pieces, "anchor", "first", "offset")
-    data, bounds = end_to_end(pieces["text"].combine_chunks())
-    counts = np.diff(bounds) - width + 1
-    piece, offset = owners_of(counts), ranges(offset, counts)
+def _rank_bucket(pieces: np.ndarray, width: int) -> np.ndarray:
+    first, counts, texts = pieces["first"], pieces["count"].astype(np.int64), pieces["text"]
+    piece, offset = owners_of(counts), ranges(pieces["offset"], counts)
     # Equal strings have the same anchor, so one that is alone with its anchor is its own first occurrence.
-    _, kind, sharers = np.unique(anchor, return_inverse=True, return_counts=True)
+    _, kind, sharers = np.unique(pieces["anchor"], return_inverse=True, return_counts=True)
     rivals = np.flatnonzero((sharers > 1)[kind][piece])
-    strings = sliding_window_view(np.frombuffer(data, np.uint8), width)[ranges(bounds[:-1], counts)[rivals]]
+    owners = piece[rivals]
+    strings = sliding_window_view(texts, width, axis=1)[owners, offset[rivals] - pieces["offset"][owners]]
     strings = pa.Array.from_buffers(pa.binary(width), len(rivals), [None, pa.py_buffer(strings.tobytes())])
-    string, position = strings.dictionary_encode().indices.to_numpy(), first[piece[rivals]] + offset[rivals]
+    string, position = strings.dictionary_encode().indices.to_numpy(), first[owners] + offset[rivals]
     lag = np.zeros(len(piece), np.int64)
     lag[rivals] = position - smallest_per_group(string, position)[string]
     runs = run_bounds(piece, lag)
-    heads, masks = runs[:-1], (1 << np.diff(runs)) - 1
-    return pa.table({"first": first[piece[heads]], "offset": offset[heads], "mask": masks, "lag": lag[heads]})
+    return records_of(_RANKED, first[piece[runs[:-1]]], offset[runs[:-1]], np.diff(runs), lag[runs[:-1]])
 
 
-def _ranks_by_bucket(pieces: DataFrame, width: int, buckets: int) -> DataFrame:
-    def rank(bucket: pa.Table) -> pa.Table:
-        return _rank_bucket(bucket, width)
+def _as_position_sets(ranked: np.ndarray) -> pa.RecordBatch:
+    """One row for all positions of a cell that agree in their chunk and their lag."""
+    ranked = ranked.take(np.argsort(ranked["first"] + ranked["offset"]))
+    starts, counts = ranked["first"] + ranked["offset"], ranked["count"].astype(np.int64)
+    # Along an unbroken stretch, the starts rise in step with the strings counted so far.
+    heads = run_bounds(ranked["first"], ranked["lag"], starts + counts - np.cumsum(counts))[:-1]
+    ends = starts[heads] + np.add.reduceat(counts, heads)
+    return sets_of(starts[heads], ends, first=ranked["first"][heads], lag=ranked["lag"][heads])
 
-    # The lower half of the hash has chosen the bucket, and the upper half is enough to find rivals in it.
-    routed = pieces.withColumns(
-        {"bucket": F.pmod("anchor", F.lit(buckets)).cast("int"), "anchor": F.shiftright("anchor", 32).cast("int")}
-    )
-    return deal(routed, "bucket").groupBy("bucket").applyInArrow(rank, "first long, offset long, mask long, lag long")
+
+def _ranks_by_bucket(chunks: DataFrame, width: int, crowded: np.ndarray, buckets: int) -> DataFrame:
+    """Pieces go to the bucket of their anchor, unless it is ``crowded``, and their ranks to that of their chunk."""
+    anchor_width = (width + 1) // 2
+    longest = 2 * width - anchor_width
+    place = [("first", "<i8"), ("offset", "<i4"), ("count", "u1")]
+    layout = np.dtype([("anchor", "<i4"), *place, ("text", "u1", (longest,))])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            data, offsets = end_to_end(batch["text"])
+            runs = AnchoredRuns.of(data, offsets, width, anchor_width)
+            runs = runs.only(~np.isin(runs.anchors, crowded))
+            texts = sliding_window_view(np.frombuffer(data + bytes(longest), np.uint8), longest)[runs.starts]
+            firsts, starts = batch["first"].to_numpy()[runs.texts], runs.starts - offsets[runs.texts]
+            # Half of the hash is enough to find rivals inside a bucket.
+            pieces = records_of(layout, runs.anchors >> 32, firsts, starts, runs.counts, texts)
+            yield parcelled(pieces, runs.anchors, buckets)
+
+    def rank(lots: Lots) -> Iterator[pa.RecordBatch]:
+        ranked = _rank_bucket(np.concatenate(list(lots)), width)
+        yield parcelled(ranked, ranked["first"], buckets)
+
+    def gather(lots: Lots) -> Iterator[pa.RecordBatch]:
+        return map(_as_position_sets, lots)
+
+    ranked = per_bucket(chunks.mapInArrow(cut, PARCELS), layout, rank, PARCELS)
+    return per_bucket(ranked, _RANKED, gather, "first long, lag long, cell long, mask long")
 
 
 def _ranks_one_by_one(pieces: DataFrame, width: int) -> DataFrame:
@@ -107,7 +136,8 @@ def _ranks_one_by_one(pieces: DataFrame, width: int) -> DataFrame:
     )
     ranks = strings.groupBy("text").agg(F.min(F.col("first") + F.col("offset")).alias("rank"))
     ranked = skew.lookup(strings, ranks, ["text"], ["first", "offset"])
-    return ranked.selectExpr("first", "offset", "1L AS mask", "first + offset - rank AS lag")
+    singles = ranked.selectExpr("first", "offset", "1L AS mask", "first + offset - rank AS lag")
+    return united(placed_at(singles, F.col("first") + F.col("offset")), "first", "lag")
 
 
 def first_ranks(chunks: DataFrame, width: int, bucket_bytes: int = CHUNK_BYTES_PER_BUCKET) -> DataFrame:
@@ -119,13 +149,13 @@ def first_ranks(chunks: DataFrame, width: int, bucket_bytes: int = CHUNK_BYTES_P
     size = distinct.select(F.sum(F.length("text"))).first()[0] or 0
     buckets = bucket_count(distinct, size, bucket_bytes)
     crowded = _crowded_anchors(distinct, width, size / buckets)
-    ranked = _ranks_by_bucket(_pieces(distinct, width, lambda anchors: ~np.isin(anchors, crowded)), width, buckets)
+    ranked = _ranks_by_bucket(distinct, width, crowded, buckets)
     if len(crowded):
         ranked = ranked.union(_ranks_one_by_one(_pieces(distinct, width, lambda found: np.isin(found, crowded)), width))
-    of_firsts = settle(united(placed_at(ranked, F.col("first") + F.col("offset")), "first", "lag"))
+    of_firsts = settle(ranked)
 
     distance = F.col("position") - F.col("first")
     handed_on = moved(skew.lookup(copies, of_firsts, ["first"], ["position"]), distance)
-    ranks = settle(united(handed_on, (F.col("lag") + distance).alias("lag")))
+    ranks = settle(handed_on.select("cell", (F.col("lag") + distance).alias("lag"), "mask"))
     discard(distinct, copies, of_firsts)
     return ranks

@@ -3,9 +3,13 @@
 A row's other columns hold for all of its positions, so neighbours that fare alike cost one row and not 64.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trajkit.llm.arrays import columns, owners_of, ranges, run_bounds
+
 CELL = 64
 
 
@@ -31,17 +35,33 @@ def narrowed(rows: DataFrame, mask: str) -> DataFrame:
 
 def united(rows: DataFrame, *values: Column | str) -> DataFrame:
     """One row for all positions of a cell that agree in ``values``."""
-    return rows.groupBy("cell", *values).agg(F.bit_or("mask").alias("mask"))
+    return rows.groupBy(*values, "cell").agg(F.bit_or("mask").alias("mask"))
 
 
-def as_spans(rows: DataFrame) -> DataFrame:
-    """``start`` and ``end`` (exclusive) of each row's runs of positions."""
+def runs_of(sets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inside a task: the row, the start and the end (exclusive) of each run of positions."""
+    cells, masks = columns(sets, "cell", "mask")
+    masks, one = masks.view(np.uint64), np.uint64(1)
+    lows, highs = masks & ~(masks << one), masks & ~(masks >> one)
+    rows, found = np.flatnonzero(masks), [np.empty((3, 0), np.int64)]
+    while len(rows):
+        low, high = lows[rows], highs[rows]
+        first, last = (cells[rows] * CELL + np.bitwise_count((bits - one) & ~bits) for bits in (low, high))
+        found.append(np.array([rows, first, last + 1]))
+        lows[rows], highs[rows] = low & (low - one), high & (high - one)
+        rows = rows[lows[rows] != 0]
+    return tuple(np.hstack(found))
 
-    def places(bits: str) -> str:
-        # Most rows hold one run, and the place of a single bit needs no search.
-        only = f"if({bits} < 0, 63, bit_count({bits} - 1))"
-        return f"if(bit_count({bits}) = 1, array({only}), filter(sequence(0, 63), bit -> bit_get({bits}, bit) = 1))"
 
-    lows, highs = places("(mask & ~shiftleft(mask, 1))"), places("(mask & ~shiftrightunsigned(mask, 1))")
-    runs = rows.selectExpr("cell", f"inline(arrays_zip({lows}, {highs})) AS (low, high)")
-    return runs.selectExpr("cell * 64 + low AS start", "cell * 64 + high + 1 AS end")
+def sets_of(starts: np.ndarray, ends: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """The way back: the positions of these runs, with one row for all those of a cell that agree in ``values``."""
+    cells = (ends - 1) // CELL - starts // CELL + 1
+    run, cell = owners_of(cells), ranges(starts // CELL, cells)
+    margins = starts[run] - cell * CELL, (cell + 1) * CELL - ends[run]
+    below, above = (np.maximum(margin, 0).astype(np.uint64) for margin in margins)
+    masks = ((~np.uint64(0) << below) & (~np.uint64(0) >> above)).view(np.int64)
+    keys = {name: own[run] for name, own in values.items()} | {"cell": cell}
+    order = np.lexsort(list(keys.values()))
+    heads = run_bounds(*(key[order] for key in keys.values()))[:-1]
+    rows = {name: key[order[heads]] for name, key in keys.items()}
+    return pa.record_batch(rows | {"mask": np.bitwise_or.reduceat(masks[order], heads)})

@@ -1,4 +1,4 @@
-"""Suffix sorting by prefix doubling (Manber and Myers, 1993) with discarding (Dementiev et al., 2008), in Spark SQL.
+"""Suffix sorting by prefix doubling (Manber and Myers, 1993) with discarding (Dementiev et al., 2008).
 
 Two suffixes agree in their first ``width + offset`` bytes exactly if they have the same pair of ranks: their own at
 ``width``, and that of the suffix ``offset`` further on. Each round therefore sorts the positions by that pair and
@@ -7,17 +7,52 @@ gives every group of equal pairs a new rank. A suffix that is alone in its group
 A group's rank is its earliest position, not its place in the alphabet, which removing repeats has no use for. Along
 a copied passage the ranks then rise in step with the positions, so ``lag = position - rank`` is constant, and one row
 of ``position_sets`` holds up to 64 pairs of position and rank.
+
+Tasks form the pairs inside blocks of neighbouring positions. Sorting them and reranking is Spark SQL.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trajkit.llm.position_sets import moved, narrowed, united
-from trajkit.llm.steps import settle
+from trajkit.llm.arrays import run_bounds
+from trajkit.llm.parcels import PARCELS, Lots, parcelled, per_bucket, records_of
+from trajkit.llm.position_sets import CELL, moved, narrowed, runs_of, sets_of
+from trajkit.llm.steps import bucket_count, settle
 from trajkit.operators.skew import lookup
 from trajkit.sources.scratch import discard
 
 _PAIR = ["cell", "gap"]
+_BLOCK = 64 * CELL
+_RUNS_PER_BUCKET = 2**18
+# A guest is a run of another block, which is only there as a partner.
+_RUN = np.dtype([("start", "<i8"), ("count", "u1"), ("lag", "<i8"), ("is_guest", "?")])
+
+
+def _to_blocks(ranks: pa.RecordBatch, offset: int, buckets: int) -> pa.RecordBatch:
+    """Send each run of positions to its own block, and as a guest to those that lie ``offset`` before it."""
+    rows, starts, ends = runs_of(ranks)
+    own, near, far = starts // _BLOCK, (ends - 1 - offset) // _BLOCK, (starts - offset) // _BLOCK
+    visit, run = np.nonzero([np.ones(len(own), bool), near != own, far != near])
+    runs = records_of(_RUN, starts[run], (ends - starts)[run], ranks["lag"].to_numpy()[rows[run]], visit > 0)
+    return parcelled(runs, np.array([own, near, far])[visit, run], buckets)
+
+
+def _paired(runs: np.ndarray, offset: int) -> pa.RecordBatch:
+    """Intersect the runs with themselves, moved back by ``offset``. Each overlap starts where one of its runs does."""
+    runs = runs.take(np.lexsort((runs["is_guest"], runs["start"])))
+    runs = runs.take(run_bounds(runs["start"])[:-1])
+    starts, ends, lags = runs["start"].copy(), runs["start"] + runs["count"], runs["lag"]
+    cuts = np.sort(np.append(starts, starts - offset), kind="stable")
+    cuts = cuts[run_bounds(cuts)[:-1]]
+    own, partner = (np.searchsorted(starts, places, "right") - 1 for places in (cuts, cuts + offset))
+    stops = np.minimum(ends[own], ends[partner] - offset)
+    real = (own >= 0) & (stops > cuts) & ~runs["is_guest"][own]
+    lag = lags[own[real]]
+    return sets_of(cuts[real] - lag, stops[real] - lag, gap=lag - lags[partner[real]], lag=lag)
 
 
 def _rank_pairs(ranks: DataFrame, offset: int) -> DataFrame:
@@ -26,9 +61,16 @@ def _rank_pairs(ranks: DataFrame, offset: int) -> DataFrame:
     ``cell`` and ``mask`` now hold the first rank, ``gap`` says how the second differs from it, and ``lag`` leads back
     to the position.
     """
-    partners = moved(ranks, -offset).selectExpr("cell", "mask AS partner_mask", "lag AS partner_lag")
-    paired = narrowed(ranks.join(partners, "cell"), "partner_mask")
-    return united(moved(paired, -F.col("lag")), (F.col("lag") - F.col("partner_lag")).alias("gap"), "lag")
+    runs = ranks.selectExpr("sum(bit_count(mask & ~shiftleft(mask, 1)))").first()[0]
+    buckets = bucket_count(ranks, runs, _RUNS_PER_BUCKET)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_to_blocks(batch, offset, buckets) for batch in batches)
+
+    def pair(lots: Lots) -> Iterator[pa.RecordBatch]:
+        yield _paired(np.concatenate(list(lots)), offset)
+
+    return per_bucket(ranks.mapInArrow(send, PARCELS), _RUN, pair, "gap long, lag long, cell long, mask long")
 
 
 def _group_heads(pairs: DataFrame) -> DataFrame:
@@ -46,7 +88,7 @@ def _group_heads(pairs: DataFrame) -> DataFrame:
 
 def _reranked(pairs: DataFrame) -> DataFrame:
     led = narrowed(lookup(pairs, _group_heads(pairs), _PAIR, ["lag"]), "leads")
-    return united(moved(led, F.col("lag")), (F.col("lag") - F.col("head_lag")).alias("lag"))
+    return moved(led, F.col("lag")).selectExpr("cell", "lag - head_lag AS lag", "mask")
 
 
 def doubled_ranks(ranks: DataFrame, width: int, threshold: int) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from trajkit.llm.anchors import MAX_WINDOW, AnchoredRuns
 from trajkit.llm.arrays import offsets_of, owners_of, run_bounds
 from trajkit.llm.first_ranks import CHUNK_BYTES_PER_BUCKET, chunks_of, first_ranks
-from trajkit.llm.position_sets import as_spans
+from trajkit.llm.parcels import PARCELS, Lots, parcelled, per_bucket, records_of
+from trajkit.llm.position_sets import runs_of
 from trajkit.llm.prefix_doubling import doubled_ranks
-from trajkit.llm.spans import merged_spans
-from trajkit.llm.steps import ids_and_texts, settle, with_fields
+from trajkit.llm.span_parcels import merged_parcels, span_parcels
+from trajkit.llm.steps import bucket_count, ids_and_texts, settle, with_fields
 from trajkit.llm.words import byte_lengths, cut_at, end_to_end, excerpts, sliced
 from trajkit.operators.ranking import with_row_number
 from trajkit.operators.relational import evaluate_once
@@ -27,6 +28,9 @@ from trajkit.sources.scratch import discard
 
 _MAX_FIRST_WIDTH = 32
 _DOCUMENT = ["doc_id", "digest"]
+_RUN = np.dtype([("anchor", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4"), ("is_known", "?")])
+# Anchors and spans take far less room than ranked strings, so their buckets cover this many times as much text.
+_SPARSE_BUCKET_FACTOR = 8
 
 
 def _digest() -> Column:
@@ -39,35 +43,56 @@ def _beside_texts(spans: DataFrame) -> DataFrame:
     return F.broadcast(spans) if fits_broadcast(spans, 80 + 32 * F.size("spans")) else spans
 
 
-def _anchored_spans(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+def _anchored_spans(batch: pa.RecordBatch, length: int) -> np.ndarray:
     data, offsets = end_to_end(batch["text"])
     runs = AnchoredRuns.of(data, offsets, length, (length + 1) // 2)
-    starts = (runs.starts - offsets[runs.texts]).astype(np.int32)
-    ends = (starts + runs.counts + length - 1).astype(np.int32)
-    ids = batch["doc_id"].to_numpy()[runs.texts]
-    is_first = np.zeros(len(ids), bool)
-    is_first[np.unique(runs.anchors, return_index=True)[1]] = True
-    is_known = np.isin(runs.anchors, runs.anchors[~is_first])
-    fields = {"anchor": runs.anchors, "doc_id": ids, "start": starts, "end": ends, "is_known": is_known}
-    yield pa.record_batch(fields).filter(is_first)
-
-    # Later runs of an anchor need not ask whether it recurs. They go by their document, so copies crowd no task.
-    bounds = run_bounds(runs.texts, is_first)
+    ids, starts = batch["doc_id"].to_numpy()[runs.texts], runs.starts - offsets[runs.texts]
+    kinds = pa.array(runs.anchors).dictionary_encode().indices.to_numpy()
+    # Kinds are numbered in the order in which they first occur.
+    is_first = np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0
+
+    # Later runs of an anchor need not ask whether it recurs. Neighbours are joined and go by their document, so
+    # copies crowd no task.
+    bounds = run_bounds(runs.texts, np.where(is_first, kinds, -1))
     heads, tails = bounds[:-1], bounds[1:] - 1
-    joined = {name: values[heads] for name, values in fields.items()} | {"anchor": ids[heads], "end": ends[tails]}
-    yield pa.record_batch(joined).filter(~is_first[heads])
+    anchors, ends = np.where(is_first, runs.anchors, ids), starts + runs.counts + length - 1
+    is_known = np.bincount(kinds)[kinds[heads]] > 1
+    return records_of(_RUN, anchors[heads], ids[heads], starts[heads], ends[tails], is_known)
 
 
-def _suspect_spans(texts: DataFrame, length: int) -> DataFrame:
+def _suspect_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """Per ``doc_id``, the ``spans`` that hold all of its strings whose anchor occurs more than once in the corpus."""
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (spans for batch in sliced(batches) for spans in _anchored_spans(batch, length))
+        for batch in sliced(batches):
+            runs = _anchored_spans(batch, length)
+            yield parcelled(runs, runs["anchor"], buckets)
+
+    def recurring(lots: Lots) -> Iterator[pa.RecordBatch]:
+        """Only one run of each anchor waits for the next lot. If it is reported again, merging takes care of that."""
+        waiting = np.empty(0, _RUN)
+        for lot in lots:
+            runs = np.concatenate([waiting, lot])
+            runs = runs.take(np.argsort(runs["anchor"]))
+            bounds = run_bounds(runs["anchor"])
+            waiting, sharers = runs.take(bounds[:-1]), np.diff(bounds)
+            found = runs.compress(runs["is_known"] | np.repeat(sharers > 1, sharers))
+            yield span_parcels(found["doc_id"], found["start"], found["end"], buckets)
+
+    runs = texts.select("doc_id", "text").mapInArrow(anchor, PARCELS)
+    return merged_parcels(per_bucket(runs, _RUN, recurring, PARCELS), "doc_id")
+
 
-    layout = "anchor long, doc_id long, start int, end int, is_known boolean"
-    runs = texts.select("doc_id", "text").mapInArrow(anchor, layout)
-    counted = runs.withColumn("sharers", F.expr("count(*) OVER (PARTITION BY anchor)"))
-    return merged_spans(counted.where("is_known OR sharers > 1"), "doc_id")
+def _covered_spans(repeats: DataFrame, length: int, stride: int, buckets: int) -> DataFrame:
+    """Per document's ``origin``, the ``spans`` that the strings at these sets of positions cover."""
+
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, starts, ends = runs_of(batch)
+            origins = starts - starts % stride
+            yield span_parcels(origins, starts - origins, ends - origins + length - 1, buckets)
+
+    return merged_parcels(repeats.select("cell", "mask").mapInArrow(cover, PARCELS), "origin")
 
 
 def _span_bounds(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,8 +124,10 @@ def repeated_byte_spans(docs: DataFrame, length: int = 100, bucket_bytes: int =
     if not 1 <= length <= MAX_WINDOW:
         raise ValueError(f"The length must lie between 1 and {MAX_WINDOW} bytes.")
     texts = ids_and_texts(docs, _digest()).dropna()
-    sizes = texts.select(*_DOCUMENT, F.octet_length("text").alias("n_bytes")).distinct()
-    unordered = settle(sizes.join(_suspect_spans(texts, length), "doc_id"))
+    sizes = settle(texts.select(*_DOCUMENT, F.octet_length("text").alias("n_bytes")).distinct())
+    total = sizes.select(F.sum("n_bytes")).first()[0] or 0
+    buckets = bucket_count(sizes, total, _SPARSE_BUCKET_FACTOR * bucket_bytes)
+    unordered = settle(sizes.join(_suspect_spans(texts, length, buckets).hint("merge"), "doc_id"))
     # Documents are laid out in order and with room between them, so that no pair of ranks reaches from one to the next.
     count, longest = unordered.select(F.count("*"), F.max("n_bytes")).first()
     stride = (longest or 0) + 1
@@ -112,16 +139,11 @@ def repeated_byte_spans(docs: DataFrame, length: int = 100, bucket_bytes: int =
     width = max(1, min(length // 3, _MAX_FIRST_WIDTH))
     chunks = settle(_suspect_chunks(texts, suspects, width))
     ranks = first_ranks(chunks, width, bucket_bytes)
-    discard(unordered, chunks)
+    discard(sizes, unordered, chunks)
     ranks = doubled_ranks(ranks, width, length)
 
-    origin = F.col("start") - F.col("start") % stride
-    covered = as_spans(ranks.where(F.col("lag") > 0)).select(
-        origin.alias("origin"),
-        (F.col("start") - origin).cast("int").alias("start"),
-        (F.col("end") - origin + (length - 1)).cast("int").alias("end"),
-    )
-    spans = settle(suspects.drop("spans").join(merged_spans(covered, "origin"), "origin").drop("origin"))
+    covered = _covered_spans(ranks.where(F.col("lag") > 0), length, stride, buckets)
+    spans = settle(suspects.drop("spans").join(covered.hint("merge"), "origin").drop("origin"))
     discard(suspects, ranks)
     return spans
 
