@@ -1,10 +1,13 @@
 """The pipeline on a made-up corpus with one case for each stage."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, prose
+from trajkit.llm import components
 from trajkit.llm.steps import settle
 
 PASSAGE = prose(1000, 80)
@@ -49,5 +52,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(len(row.ids) == 4 * row.length and row.offset + row.length <= 2048 for row in pieces)
 
 
+def test_near_copies_are_found_without_sending_grid_cells_to_the_driver(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return settle(rows)
+
+    monkeypatch.setattr(components, "settle", explained)
+    folder = write_corpus(tmp_path, [(1, PASSAGE), (2, PASSAGE.upper()), (3, prose(3, 80))], {})
+    kept = corpus_pipeline.near_duplicates(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert {row.doc_id for row in kept.collect()} == {1, 3}
+    assert re.findall(r"(\w+Join) \[cell", capsys.readouterr().out) == ["SortMergeJoin"]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], {})).isEmpty()

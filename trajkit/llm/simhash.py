@@ -89,7 +89,9 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 2, segment_b
     left = _cells_within(points, max_distance // 2, segment_bits).withColumnRenamed("fingerprint", "left")
     right = _cells_within(points, (max_distance + 1) // 2, segment_bits).withColumnRenamed("fingerprint", "right")
     is_close = F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= max_distance
-    return left.join(right, "cell").where((F.col("left") < F.col("right")) & is_close).drop("cell").distinct()
+    # The planner sizes the cells by the fingerprints they come from, dozens of times too small, and would broadcast.
+    met = left.join(right.hint("merge"), "cell")
+    return met.where((F.col("left") < F.col("right")) & is_close).drop("cell").distinct()
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, segment_bits: int = 2) -> DataFrame:
