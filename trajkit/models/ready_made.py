@@ -4,11 +4,10 @@ They plug into the jobs exactly as a large model would, and serve to try a job o
 """
 
 import math
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby, repeat
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from trajkit.models.recurrence import Lockstep, lots_by_length
+from trajkit.models.vocabulary import END_OF_TURN, Vocabulary
 from trajkit.operators.inference import Sampling
 from trajkit.operators.relational import latest
 from trajkit.operators.skew import fits_broadcast
@@ -26,20 +27,14 @@ BASE_MODEL = "example-org/Quorvel-1B-Chat"
 TEXT_ENCODER = "example-org/text-encoder"
 TONE_CLASSIFIER = "example-org/tone-ranker"
 ENCODER_CONTEXT = 512
-UNKNOWN_TOKEN, END_OF_TURN = 0, 1
 REPLY_CUE = "assistant:\n"
+# The outputs for so many tokens stay in the processor's cache.
+ROWS_PER_BLOCK = 96
 
 _LISTS = ("pieces", "decay", "embedding", "head", "bias")
 _TOKEN_IDS = pa.list_(pa.int32())
-
-
-def _longest_of(pieces: list[str]) -> str:
-    """A pattern for the longest of these sorted pieces. Those that begin alike share a branch, so few are tried."""
-    branches = [
-        re.escape(first) + _longest_of([piece[1:] for piece in alike])
-        for first, alike in groupby(filter(None, pieces), key=lambda piece: piece[0])
-    ]
-    return f"(?:{'|'.join(branches)}){'?' * ('' in pieces)}" if branches else ""
+# Powers of e up to this one, and their sums, are far from the ends of even single precision.
+_SAFE_EXPONENT = 70
 
 
 def _log_softmax(outputs: np.ndarray) -> np.ndarray:
@@ -56,6 +51,40 @@ def _nucleus_draws(outputs: np.ndarray, lots: np.ndarray, sampling: Sampling) ->
     return order[rows, (reached <= (lots * mass)[:, None]).sum(axis=1)]
 
 
+class _Softmax:
+    """A chat model's last layer. The bias is the weight of one more hidden value, which is always 1."""
+
+    def __init__(self, head: np.ndarray, bias: np.ndarray):
+        self._by_token = np.column_stack([head, bias])
+        self._by_value, self._ones = self._by_token.T.copy(), np.ones(len(bias))
+        self._may_overflow = np.abs(self._by_token).sum(axis=1).max() > _SAFE_EXPONENT
+
+    @staticmethod
+    def hidden(states: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.tanh(states), np.ones((len(states), 1))], axis=1)
+
+    def fill(self, odds: np.ndarray, hidden: np.ndarray) -> np.ndarray | float:
+        """Put the next tokens' chances into ``odds``, up to a factor per row; return what the outputs fell by."""
+        np.matmul(hidden, self._by_value, out=odds)
+        lowered_by = 0.0
+        if self._may_overflow:
+            lowered_by = odds.max(axis=1)
+            odds -= lowered_by[:, None]
+        np.exp(odds, out=odds)
+        return lowered_by
+
+    def read(self, hidden: np.ndarray, tokens: np.ndarray, kept: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """The log-probability of each row's token, and the total of the row's odds, which can be ``kept``."""
+        outputs, totals = np.einsum("ij,ij->i", hidden, self._by_token.take(tokens, axis=0)), np.empty(len(tokens))
+        reused = np.empty((ROWS_PER_BLOCK, len(self._ones))) if kept is None else None
+        for first in range(0, len(tokens), ROWS_PER_BLOCK):
+            block = slice(first, min(first + ROWS_PER_BLOCK, len(tokens)))
+            odds = reused[: block.stop - first] if kept is None else kept[block]
+            outputs[block] -= self.fill(odds, hidden[block])
+            np.matmul(odds, self._ones, out=totals[block])
+        return outputs - np.log(totals), totals
+
+
 @dataclass(frozen=True)
 class Network:
     """A vocabulary of ``pieces``, and the weights of a layer that sums their embeddings with a ``decay`` over time."""
@@ -95,28 +124,19 @@ class Network:
         return network
 
     @cached_property
-    def _tokens(self) -> dict[str, int]:
-        return {piece: token for token, piece in reversed(list(enumerate(self.pieces))) if piece}
-
-    @cached_property
-    def _pattern(self) -> re.Pattern:
-        return re.compile("|".join(filter(None, [_longest_of(sorted(self._tokens)), "."])), re.DOTALL)
-
-    @cached_property
-    def _longest_piece(self) -> int:
-        return max(1, *map(len, self.pieces))
+    def _vocabulary(self) -> Vocabulary:
+        return Vocabulary(self.pieces)
 
-    def _cut(self, text: str, limit: int | None = None) -> list[int]:
-        """Cut from the left, taking the longest piece each time, or the unknown token for one character."""
-        needed = len(text) if limit is None else limit * self._longest_piece
-        return list(map(self._tokens.get, self._pattern.findall(text, 0, needed)[:limit], repeat(UNKNOWN_TOKEN)))
+    def _cut(self, texts: Sequence[str], limit: int | None = None) -> list[np.ndarray]:
+        turns = self._vocabulary.turns(pa.array(texts, pa.string()), limit)
+        return [tokens[:-1][:limit] for tokens in turns.to_numpy(False)]
 
     def tokenize(self, conversations: pa.ListArray, limit: int | None) -> pa.ListArray:
         """Conversations in the model's chat format. A turn that several of them have is cut once."""
         roles, contents = (texts.fill_null("") for texts in conversations.flatten().flatten())
         texts = pc.binary_join_element_wise(roles, contents, ":\n").dictionary_encode()
-        distinct = [[*self._cut(text, limit), END_OF_TURN] for text in texts.dictionary.to_pylist()]
-        turns, bounds = pa.array(distinct, _TOKEN_IDS).take(texts.indices), conversations.offsets.to_numpy()
+        turns = self._vocabulary.turns(texts.dictionary, limit).take(texts.indices)
+        bounds = conversations.offsets.to_numpy()
         sequences = pa.ListArray.from_arrays(turns.offsets.take(bounds - bounds[0]), turns.values)
         return sequences if limit is None else pc.list_slice(sequences, 0, limit)
 
@@ -137,7 +157,7 @@ class Network:
 
     def embed(self, texts: Sequence[str]) -> np.ndarray:
         """The outputs after as many tokens of each text as the context holds. No other text affects their rounding."""
-        return np.array([self._outputs(self._states(self._cut(text, ENCODER_CONTEXT))[-1]) for text in texts])
+        return np.array([self._outputs(self._states(tokens)[-1]) for tokens in self._cut(texts, ENCODER_CONTEXT)])
 
     def informality(self, texts: Sequence[str]) -> np.ndarray:
         """A tone classifier's probability that each text is informal."""
@@ -163,24 +183,40 @@ class Network:
         decay, embedding, head, bias = np.split(weights, np.cumsum([width, self.embedding.size, self.head.size]))
         return Network(self.pieces, decay.clip(0, 1), embedding.reshape(-1, width), head.reshape(-1, width), bias)
 
-    def gradient(self, sequences: pa.ListArray, starts: np.ndarray, slopes: Sequence[np.ndarray]) -> np.ndarray:
-        decay, embedding, head, bias = map(np.zeros_like, (self.decay, self.embedding, self.head, self.bias))
-        for tokens, start, slope in zip(sequences.to_numpy(False), starts, slopes):
-            states = self._states(tokens)
-            by_output = -slope[:, None] * np.exp(_log_softmax(self._outputs(states[start:-1])))
-            by_output[np.arange(len(slope)), tokens[start:]] += slope
-            hidden, by_state = np.tanh(states[start:-1]), np.zeros_like(states)
-            by_state[start:-1] = by_output @ self.head * (1 - hidden**2)
-            # A state reaches all later outputs through the same decay, so the sums run backwards.
-            by_input = self._decayed_sums(by_state[:0:-1])[::-1]
-            np.add.at(embedding, tokens, by_input)
-            decay += (by_input * states[:-1]).sum(axis=0)
-            head += by_output.T @ hidden
-            bias += by_output.sum(axis=0)
-        return np.concatenate([decay, embedding, head, bias], axis=None)
+    def gradient(self, sides: Sequence[pa.ListArray], starts: np.ndarray, slopes_of: Callable) -> np.ndarray:
+        softmax, records = _Softmax(self.head, self.bias), list(zip(*(side.to_numpy(False) for side in sides)))
+        lengths = np.array([sum(map(len, record)) for record in records], int)
+        by_decay, by_embedding = np.zeros_like(self.decay), np.zeros_like(self.embedding)
+        by_layer = np.zeros((len(self.decay) + 1, len(self.bias)))
+        odds = np.empty((lengths.max(initial=0), len(self.bias)))
+
+        def by_states_of(record: int, states: np.ndarray) -> np.ndarray:
+            predicted = [tokens[starts[record] :] for tokens in records[record]]
+            hidden, tokens = softmax.hidden(states), np.concatenate(predicted)
+            logprobs, totals = softmax.read(hidden, tokens, odds)
+            bounds = pairwise(accumulate(map(len, predicted), initial=0))
+            slopes = np.concatenate(slopes_of(record, [logprobs[first:end] for first, end in bounds]))[:, None]
+            weighted, expected = slopes / totals[:, None] * hidden, np.empty_like(states)
+            for first in range(0, len(tokens), ROWS_PER_BLOCK):
+                block = slice(first, min(first + ROWS_PER_BLOCK, len(tokens)))
+                np.matmul(odds[block], self.head, out=expected[block])
+                by_layer[:] -= weighted[block].T @ odds[block]
+            cells = tokens[:, None] + np.arange(0, by_layer.size, len(self.bias))
+            np.add.at(by_layer.reshape(-1), cells.ravel(), (slopes * hidden).ravel())
+            return slopes * (self.head.take(tokens, axis=0) - expected / totals[:, None]) * (1 - hidden**2)[:, :-1]
+
+        for lot in lots_by_length(lengths):
+            read = Lockstep([tokens for record in lot for tokens in records[record]], self.decay, self.embedding)
+            by_state = np.zeros_like(read.states)
+            for record, own in zip(lot, np.arange(len(lot) * len(sides)).reshape(len(lot), -1)):
+                rows = np.concatenate([read.rows(number)[starts[record] : -1] for number in own])
+                by_state[rows] = by_states_of(record, read.states.take(rows, axis=0))
+            for total, part in zip((by_decay, by_embedding), read.gradients(by_state)):
+                total += part
+        return np.concatenate([by_decay, by_embedding, by_layer[:-1].T, by_layer[-1]], axis=None)
 
     def reply(self, prompts: pa.ListArray, seeds: np.ndarray, sampling: Sampling) -> tuple[pa.ListArray, pa.Array]:
-        room, cue = sampling.max_prompt_tokens, self._cut(REPLY_CUE)
+        room, cue = sampling.max_prompt_tokens, self._cut([REPLY_CUE])[0].tolist()
         read = ((tokens + cue)[:room] for tokens in self.tokenize(prompts, room).to_pylist())
         states = np.array([self._states(tokens)[-1] for tokens in read])
         lots = np.array([np.random.default_rng(seed).random(sampling.max_new_tokens) for seed in seeds])

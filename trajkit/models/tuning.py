@@ -1,7 +1,7 @@
 """The losses and the optimiser of fine-tuning. A loss sees only token log-probabilities, so it fits any chat model."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol, Self
 
@@ -25,8 +25,12 @@ class Trainable(ChatModel, Protocol):
     def with_weights(self, weights: np.ndarray) -> Self:
         """The same model with other weights."""
 
-    def gradient(self, sequences: pa.ListArray, starts: np.ndarray, slopes: Sequence[np.ndarray]) -> np.ndarray:
-        """The gradient, by the ``weights``, of the sum of all ``logprobs`` times their slopes."""
+    def gradient(self, sides: Sequence[pa.ListArray], starts: np.ndarray, slopes_of: Callable) -> np.ndarray:
+        """The gradient, by the ``weights``, of a loss over records that have one sequence in each of the ``sides``.
+
+        ``slopes_of(record, logprobs)`` is called once per record, with its place and the ``logprobs`` of its sides, and
+        gives the loss's slope by each of them. So one reading serves both the loss and its gradient.
+        """
 
 
 class Sums(NamedTuple):
@@ -49,9 +53,13 @@ class SupervisedLoss:
 
     def sums(self, model: Trainable, feed: pa.RecordBatch, learn: bool) -> Sums:
         sequences, starts = feed["chosen"].field("token_ids"), np.ones(len(feed), int)
-        logprobs = model.logprobs(sequences, starts).to_numpy(False)
-        slopes = [-np.ones(len(own)) for own in logprobs]
-        gradient = model.gradient(sequences, starts, slopes) if learn else np.empty(0)
+        logprobs = [None] * len(feed) if learn else model.logprobs(sequences, starts).to_numpy(False)
+
+        def slopes_of(record: int, sides: Sequence[np.ndarray]) -> list[np.ndarray]:
+            logprobs[record] = sides[0]
+            return [np.full(len(sides[0]), -1.0)]
+
+        gradient = model.gradient([sequences], starts, slopes_of) if learn else np.empty(0)
         return Sums(len(feed), sum(map(len, logprobs)), -sum(map(np.sum, logprobs)), 0, gradient)
 
 
@@ -98,7 +106,8 @@ class PreferenceLoss:
             return zip(*(reader.logprobs(side, starts).to_numpy(False) for side in sides))
 
         losses, wins, *slopes = zip(*map(self._of_pair, by_pair(model), by_pair(self.frozen)))
-        gradient = sum(model.gradient(side, starts, own) for side, own in zip(sides, slopes)) if learn else np.empty(0)
+        by_record = list(zip(*slopes))
+        gradient = model.gradient(sides, starts, lambda record, _: by_record[record]) if learn else np.empty(0)
         return Sums(len(feed), len(feed), sum(losses), sum(wins), gradient)
 
 
