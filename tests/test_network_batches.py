@@ -6,11 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.helpers import chat
 from tests.test_finetuning import feed_of, network
 from tests.test_ready_made import plain_tokens
 from trajkit.models import ready_made, recurrence
+from trajkit.models.nucleus import nucleus_draws
 from trajkit.models.tuning import SupervisedLoss
 from trajkit.models.vocabulary import Vocabulary
+from trajkit.operators.inference import SAMPLING, drawn_replies
 
 LETTERS = "ab \0é€😀"
 
@@ -52,3 +55,35 @@ def test_lots_and_blocks_do_not_change_a_step(monkeypatch):
     monkeypatch.setattr(recurrence, "TOKENS_PER_LOT", 10)
     monkeypatch.setattr(ready_made, "ROWS_PER_BLOCK", 3)
     assert np.hstack(SupervisedLoss().sums(network(0), feed_of(20), learn=True)) == pytest.approx(np.hstack(whole))
+
+
+@pytest.mark.parametrize("width", [2, 16, 503])
+@pytest.mark.parametrize("top_p", [0.01, 0.95, 1.0])
+def test_draws_equal_ranking_every_token_even_at_ties_and_edges(width, top_p):
+    rng = np.random.default_rng(width)
+    odds, lots, expected = np.exp(2 * rng.normal(size=(900, width))), rng.random(900), []
+    odds[:300] = np.ceil(odds[:300])
+    odds[:150] += 1e-10 * rng.random((150, width))
+    for row, own in enumerate(odds):
+        order = np.argsort(-own)
+        reached = own[order].cumsum()
+        reached = reached[: np.searchsorted(reached, top_p * reached[-1]) + 1]
+        if row >= 600 and len(reached) > 1:
+            lots[row] = reached[0] / reached[-1] + (-1) ** row * 1e-11
+        expected.append(order[np.searchsorted(reached, lots[row] * reached[-1], "right")])
+    assert nucleus_draws(odds, lots, top_p).tolist() == expected
+
+
+def test_hardly_any_draw_ranks_the_vocabulary(rows_through):
+    ranked = rows_through("argsort")
+    tokens, _ = network(0).reply(pa.array([chat("a good answer")] * 500), np.arange(500), SAMPLING["diversity"])
+    assert sum(ranked) < len(tokens.values) / 100
+
+
+def test_every_sample_is_drawn_once_however_many_lots_a_prompt_has(spark):
+    counts, model = [None, 0, 1, 16, 17, 40], network(0)
+    schema = "run_id long, pair_id long, model_name string, checkpoint_path string, wanted int, prompt "
+    rows = [(1, pair_id, "m", "", count, [("user", "a")]) for pair_id, count in enumerate(counts)]
+    prompts = spark.createDataFrame(rows, schema + "array<struct<role: string, content: string>>")
+    found = drawn_replies(prompts, "sample", prompts.wanted, lambda *names: model).select("pair_id", "sample_no")
+    assert sorted(found.collect()) == [(pair_id, n) for pair_id, count in enumerate(counts) for n in range(count or 0)]

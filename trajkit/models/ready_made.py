@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from trajkit.models.nucleus import nucleus_draws
 from trajkit.models.recurrence import Lockstep, lots_by_length
 from trajkit.models.vocabulary import END_OF_TURN, Vocabulary
 from trajkit.operators.inference import Sampling
@@ -30,6 +31,7 @@ ENCODER_CONTEXT = 512
 REPLY_CUE = "assistant:\n"
 # The outputs for so many tokens stay in the processor's cache.
 ROWS_PER_BLOCK = 96
+DRAWS_PER_BLOCK = 2 * ROWS_PER_BLOCK
 
 _LISTS = ("pieces", "decay", "embedding", "head", "bias")
 _TOKEN_IDS = pa.list_(pa.int32())
@@ -42,15 +44,6 @@ def _log_softmax(outputs: np.ndarray) -> np.ndarray:
     return lowered - np.log(np.exp(lowered).sum(axis=1, keepdims=True))
 
 
-def _nucleus_draws(outputs: np.ndarray, lots: np.ndarray, sampling: Sampling) -> np.ndarray:
-    """Per row, the token that its lot picks among the fewest likeliest ones whose chances reach ``top_p``."""
-    chances = np.exp(_log_softmax(outputs / sampling.temperature))
-    rows, order = np.arange(len(lots)), np.argsort(-chances, axis=1)
-    reached = np.take_along_axis(chances, order, axis=1).cumsum(axis=1)
-    mass = reached[rows, (reached[:, :-1] < sampling.top_p).sum(axis=1)]
-    return order[rows, (reached <= (lots * mass)[:, None]).sum(axis=1)]
-
-
 class _Softmax:
     """A chat model's last layer. The bias is the weight of one more hidden value, which is always 1."""
 
@@ -152,6 +145,15 @@ class Network:
         """The state at the start and after each token."""
         return np.vstack([0 * self.decay, self._decayed_sums(self.embedding[tokens])])
 
+    def _last_states(self, sequences: Sequence[np.ndarray]) -> np.ndarray:
+        """The state after each sequence, as one sum in which a token has decayed once for each that follows it."""
+        longest = max(map(len, sequences), default=0)
+        remaining = np.vstack([np.ones_like(self.decay), np.tile(self.decay, (longest, 1))]).cumprod(axis=0)
+        states = np.empty((len(sequences), len(self.decay)))
+        for state, tokens in zip(states, sequences):
+            np.einsum("ij,ij->j", remaining[: len(tokens)], self.embedding.take(tokens[::-1], axis=0), out=state)
+        return states
+
     def _outputs(self, states: np.ndarray) -> np.ndarray:
         return np.tanh(states) @ self.head.T + self.bias
 
@@ -216,18 +218,31 @@ class Network:
         return np.concatenate([by_decay, by_embedding, by_layer[:-1].T, by_layer[-1]], axis=None)
 
     def reply(self, prompts: pa.ListArray, seeds: np.ndarray, sampling: Sampling) -> tuple[pa.ListArray, pa.Array]:
-        room, cue = sampling.max_prompt_tokens, self._cut([REPLY_CUE])[0].tolist()
-        read = ((tokens + cue)[:room] for tokens in self.tokenize(prompts, room).to_pylist())
-        states = np.array([self._states(tokens)[-1] for tokens in read])
-        lots = np.array([np.random.default_rng(seed).random(sampling.max_new_tokens) for seed in seeds])
+        room, (cue,) = sampling.max_prompt_tokens, self._cut([REPLY_CUE])
+        read, distinct = self.tokenize(prompts, room).to_numpy(False), {}
+        asked = [distinct.setdefault(tokens.tobytes(), len(distinct)) for tokens in read]
+        states = self._last_states([np.append(np.frombuffer(own, np.int32), cue)[:room] for own in distinct])[asked]
+        softmax = _Softmax(self.head / sampling.temperature, self.bias / sampling.temperature)
+        lots, odds = np.empty((len(seeds), sampling.max_new_tokens)), np.empty((DRAWS_PER_BLOCK, len(self.bias)))
+        for own, seed in zip(lots, seeds):
+            np.random.default_rng(int(seed)).random(out=own)
+
+        def draw(hidden: np.ndarray, own_lots: np.ndarray) -> np.ndarray:
+            own = odds[: len(hidden)]
+            for first in range(0, len(hidden), ROWS_PER_BLOCK):
+                softmax.fill(own[first : first + ROWS_PER_BLOCK], hidden[first : first + ROWS_PER_BLOCK])
+            return nucleus_draws(own, own_lots, sampling.top_p)
+
         drawn, writing = np.full(lots.shape, -1, np.int32), np.arange(len(seeds))
         for step in range(sampling.max_new_tokens):
-            drawn[writing, step] = tokens = _nucleus_draws(self._outputs(states), lots[writing, step], sampling)
-            goes_on = tokens != END_OF_TURN
+            blocks = (slice(first, first + DRAWS_PER_BLOCK) for first in range(0, len(writing), DRAWS_PER_BLOCK))
+            tokens = np.concatenate([draw(softmax.hidden(states[own]), lots[writing[own], step]) for own in blocks])
+            drawn[writing, step], goes_on = tokens, tokens != END_OF_TURN
             states, writing = (self.decay * states + self.embedding[tokens])[goes_on], writing[goes_on]
             if not len(writing):
                 break
-        ids = pa.array([row[row >= 0] for row in drawn], _TOKEN_IDS)
+        is_token = drawn >= 0
+        ids = pa.ListArray.from_arrays(np.append(0, is_token.sum(axis=1).cumsum()), drawn[is_token], _TOKEN_IDS)
         return ids, pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pa.array(self.pieces).take(ids.values)), "")
 
 

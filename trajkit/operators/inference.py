@@ -26,6 +26,9 @@ from trajkit.sources.schemas import SIDES
 MODEL = ("model_name", "checkpoint_path")
 DIVERSITY_SAMPLES = 8
 DEFAULT_BATCH = 256
+# Replies grow a token at a time and most end early, so their batches must be wider to keep the late steps filled.
+REPLY_BATCH = 2048
+SAMPLES_PER_LOT = 16
 
 
 @dataclass(frozen=True)
@@ -110,16 +113,20 @@ def row_id(*about: Column | str) -> Column:
 
 
 def drawn_replies(
-    prompts: DataFrame, kind: str, count: Column, load: ModelLoader, seed: int = 0, batch_size: int = DEFAULT_BATCH
+    prompts: DataFrame, kind: str, count: Column, load: ModelLoader, seed: int = 0, batch_size: int = REPLY_BATCH
 ) -> DataFrame:
     """For rows of a run's options and a pair's ``prompt``, ``count`` independent replies of one kind each.
 
-    Adds ``kind``, ``sample_no``, ``gen_id``, ``token_ids`` and ``reply``.
+    Adds ``kind``, ``sample_no``, ``gen_id``, ``token_ids`` and ``reply``. A prompt is shuffled once for a lot of its
+    samples, which then reach the model together, so that it need read the prompt only once.
     """
+    first = F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(SAMPLES_PER_LOT))))
+    lots = _by_model(prompts.withColumn("_first", first), [*RUN_PAIR, "_first"], MODEL)
     requests = (
-        prompts.withColumn("kind", F.lit(kind))
-        .withColumn("sample_no", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))))
+        lots.withColumn("kind", F.lit(kind))
+        .withColumn("sample_no", F.explode(F.sequence("_first", F.least(F.col("_first") + SAMPLES_PER_LOT, count) - 1)))
         .withColumn("gen_id", row_id(*RUN_PAIR, "kind", "sample_no", F.lit(seed)))
+        .drop("_first")
     )
 
     def draw(model: ChatModel, batch: pa.RecordBatch) -> dict:
@@ -127,7 +134,7 @@ def drawn_replies(
         return {"token_ids": token_ids, "reply": replies}
 
     added = "token_ids array<int>, reply string"
-    return apply_model(_by_model(requests, ["gen_id"], MODEL), requests.columns, load, draw, added, MODEL, batch_size)
+    return apply_model(requests, requests.columns, load, draw, added, MODEL, batch_size)
 
 
 def side_logprobs(pairs: DataFrame, load_model: ModelLoader, batch_size: int = DEFAULT_BATCH) -> DataFrame:

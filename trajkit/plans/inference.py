@@ -62,7 +62,7 @@ def generate_replies(
     load_chat: inference.ModelLoader,
     out_dir: str,
     diversity_samples: int = inference.DIVERSITY_SAMPLES,
-    batch_size: int = inference.DEFAULT_BATCH,
+    batch_size: int = inference.REPLY_BATCH,
 ) -> DataFrame:
     """Write and return ``generations``: what every accepted run's model replies to each prompt of ``test``.
 
