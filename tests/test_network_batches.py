@@ -87,3 +87,20 @@ def test_every_sample_is_drawn_once_however_many_lots_a_prompt_has(spark):
     prompts = spark.createDataFrame(rows, schema + "array<struct<role: string, content: string>>")
     found = drawn_replies(prompts, "sample", prompts.wanted, lambda *names: model).select("pair_id", "sample_no")
     assert sorted(found.collect()) == [(pair_id, n) for pair_id, count in enumerate(counts) for n in range(count or 0)]
+
+
+def plain_outputs(model, tokens):
+    states = [0 * model.decay]
+    for token in tokens:
+        states.append(model.decay * states[-1] + model.embedding[token])
+    return np.tanh(states) @ model.head.T + model.bias
+
+
+def test_a_judge_sums_each_text_once_and_gives_equal_texts_exactly_equal_scores(monkeypatch):
+    judge, rng, sums, einsum = network(0), np.random.default_rng(0), [], np.einsum
+    monkeypatch.setattr(np, "einsum", lambda *given, **options: sums.append(len(given[1])) or einsum(*given, **options))
+    texts = [rng.integers(0, 7, length).tolist() for length in (40, 0, 4096, 1, 41)]
+    scores = judge.rewards(pa.array(texts)).tolist()
+    assert sums == list(map(len, texts))
+    assert scores == pytest.approx([plain_outputs(judge, tokens)[-1, 0] for tokens in texts])
+    assert judge.rewards(pa.array([texts[4], texts[0], texts[4]])).tolist() == [scores[4], scores[0], scores[4]]

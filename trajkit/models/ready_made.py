@@ -131,7 +131,9 @@ class Network:
         turns = self._vocabulary.turns(texts.dictionary, limit).take(texts.indices)
         bounds = conversations.offsets.to_numpy()
         sequences = pa.ListArray.from_arrays(turns.offsets.take(bounds - bounds[0]), turns.values)
-        return sequences if limit is None else pc.list_slice(sequences, 0, limit)
+        if limit is None or np.diff(sequences.offsets).max(initial=0) <= limit:
+            return sequences
+        return pa.array([tokens[:limit] for tokens in sequences.to_numpy(False)], _TOKEN_IDS)
 
     def _decayed_sums(self, rows: np.ndarray) -> np.ndarray:
         """Add to each row all earlier ones, decayed. Every step doubles how far back the rows have added up."""
@@ -166,7 +168,7 @@ class Network:
         return np.exp(_log_softmax(self.embed(texts))[:, 1])
 
     def rewards(self, sequences: pa.ListArray) -> np.ndarray:
-        return np.array([self._outputs(self._states(tokens)[-1])[0] for tokens in sequences.to_numpy(False)])
+        return np.array([self._outputs(state)[0] for state in self._last_states(sequences.to_numpy(False))])
 
     def logprobs(self, sequences: pa.ListArray, starts: np.ndarray) -> pa.ListArray:
         def of_sequence(tokens: np.ndarray, start: int) -> np.ndarray:
