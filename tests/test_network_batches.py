@@ -11,9 +11,10 @@ from tests.test_finetuning import feed_of, network
 from tests.test_ready_made import plain_tokens
 from trajkit.models import ready_made, recurrence
 from trajkit.models.nucleus import nucleus_draws
-from trajkit.models.tuning import SupervisedLoss
+from trajkit.models.tuning import PreferenceLoss, SupervisedLoss
 from trajkit.models.vocabulary import Vocabulary
 from trajkit.operators.inference import SAMPLING, drawn_replies
+from trajkit.sources.schemas import SIDES
 
 LETTERS = "ab \0é€😀"
 
@@ -104,3 +105,10 @@ def test_a_judge_sums_each_text_once_and_gives_equal_texts_exactly_equal_scores(
     assert sums == list(map(len, texts))
     assert scores == pytest.approx([plain_outputs(judge, tokens)[-1, 0] for tokens in texts])
     assert judge.rewards(pa.array([texts[4], texts[0], texts[4]])).tolist() == [scores[4], scores[0], scores[4]]
+
+
+def test_a_preference_step_takes_one_softmax_per_token_and_model(rows_through):
+    feed, softmaxes = feed_of(20), rows_through("exp")
+    PreferenceLoss(network(1), "sigmoid", 0.1).sums(network(0), feed, learn=True)
+    sides = [pair[side] for pair in feed.to_pylist() for side in SIDES]
+    assert sum(softmaxes) == 2 * sum(len(side["token_ids"]) - max(side["prompt_tokens"], 1) for side in sides)

@@ -105,9 +105,16 @@ class PreferenceLoss:
         def by_pair(reader: ChatModel) -> zip:
             return zip(*(reader.logprobs(side, starts).to_numpy(False) for side in sides))
 
-        losses, wins, *slopes = zip(*map(self._of_pair, by_pair(model), by_pair(self.frozen)))
-        by_record = list(zip(*slopes))
-        gradient = model.gradient(sides, starts, lambda record, _: by_record[record]) if learn else np.empty(0)
+        frozen, losses, wins = list(by_pair(self.frozen)), [0.0] * len(feed), [False] * len(feed)
+
+        def slopes_of(record: int, tuned: Sequence[np.ndarray]) -> list[np.ndarray]:
+            losses[record], wins[record], *slopes = self._of_pair(tuned, frozen[record])
+            return slopes
+
+        gradient = model.gradient(sides, starts, slopes_of) if learn else np.empty(0)
+        if not learn:
+            for record, tuned in enumerate(frozen if model is self.frozen else by_pair(model)):
+                slopes_of(record, tuned)
         return Sums(len(feed), len(feed), sum(losses), sum(wins), gradient)
 
 
