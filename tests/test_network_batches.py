@@ -1,5 +1,7 @@
 """Networks over whole batches: the plain definition's results, without repeated work. All turns are made up."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -112,3 +114,16 @@ def test_a_preference_step_takes_one_softmax_per_token_and_model(rows_through):
     PreferenceLoss(network(1), "sigmoid", 0.1).sums(network(0), feed, learn=True)
     sides = [pair[side] for pair in feed.to_pylist() for side in SIDES]
     assert sum(softmaxes) == 2 * sum(len(side["token_ids"]) - max(side["prompt_tokens"], 1) for side in sides)
+
+
+@pytest.mark.parametrize("scale", [1, 1000])
+def test_long_sequences_are_scored_in_small_blocks_however_large_the_outputs(rows_through, scale):
+    model, rng = replace(network(0), head=scale * network(0).head), np.random.default_rng(0)
+    texts, starts = [rng.integers(0, 7, length).tolist() for length in (4096, 0, 1, 30, 5)], np.array([1, 1, 1, 9, 9])
+    softmaxes = rows_through("exp")
+    found = model.logprobs(pa.array(texts), starts).to_pylist()
+    assert max(softmaxes) <= 128
+    for tokens, start, own in zip(texts, starts, found):
+        outputs = plain_outputs(model, tokens)[:-1]
+        expected = outputs[range(len(tokens)), tokens] - np.logaddexp.reduce(outputs, axis=1)
+        assert own == pytest.approx(expected[start:], abs=1e-9)

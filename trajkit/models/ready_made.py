@@ -135,18 +135,6 @@ class Network:
             return sequences
         return pa.array([tokens[:limit] for tokens in sequences.to_numpy(False)], _TOKEN_IDS)
 
-    def _decayed_sums(self, rows: np.ndarray) -> np.ndarray:
-        """Add to each row all earlier ones, decayed. Every step doubles how far back the rows have added up."""
-        sums, reach = rows.copy(), 1
-        while reach < len(sums):
-            sums[reach:] += self.decay**reach * sums[:-reach]
-            reach *= 2
-        return sums
-
-    def _states(self, tokens: Sequence[int]) -> np.ndarray:
-        """The state at the start and after each token."""
-        return np.vstack([0 * self.decay, self._decayed_sums(self.embedding[tokens])])
-
     def _last_states(self, sequences: Sequence[np.ndarray]) -> np.ndarray:
         """The state after each sequence, as one sum in which a token has decayed once for each that follows it."""
         longest = max(map(len, sequences), default=0)
@@ -161,7 +149,7 @@ class Network:
 
     def embed(self, texts: Sequence[str]) -> np.ndarray:
         """The outputs after as many tokens of each text as the context holds. No other text affects their rounding."""
-        return np.array([self._outputs(self._states(tokens)[-1]) for tokens in self._cut(texts, ENCODER_CONTEXT)])
+        return np.array([self._outputs(state) for state in self._last_states(self._cut(texts, ENCODER_CONTEXT))])
 
     def informality(self, texts: Sequence[str]) -> np.ndarray:
         """A tone classifier's probability that each text is informal."""
@@ -171,11 +159,14 @@ class Network:
         return np.array([self._outputs(state)[0] for state in self._last_states(sequences.to_numpy(False))])
 
     def logprobs(self, sequences: pa.ListArray, starts: np.ndarray) -> pa.ListArray:
-        def of_sequence(tokens: np.ndarray, start: int) -> np.ndarray:
-            every = _log_softmax(self._outputs(self._states(tokens)[start:-1]))
-            return every[np.arange(len(every)), tokens[start:]]
-
-        return pa.array(list(map(of_sequence, sequences.to_numpy(False), starts)), pa.list_(pa.float64()))
+        softmax, tokens = _Softmax(self.head, self.bias), sequences.to_numpy(False)
+        logprobs = [None] * len(tokens)
+        for lot in lots_by_length(np.diff(sequences.offsets)):
+            read = Lockstep(tokens[lot], self.decay, self.embedding)
+            for number, own in enumerate(lot):
+                hidden = softmax.hidden(read.states.take(read.rows(number)[starts[own] : -1], axis=0))
+                logprobs[own] = softmax.read(hidden, tokens[own][starts[own] :])[0]
+        return pa.array(logprobs, pa.list_(pa.float64()))
 
     @property
     def weights(self) -> np.ndarray:
