@@ -119,3 +119,18 @@ def test_a_small_batch_opens_only_the_index_parts_that_it_needs(spark, out, monk
         if file.parent.name != f"part={needed}":
             file.write_text("deliberately not Parquet, as it must stay unopened")
     assert index.overlap(spark.createDataFrame([(1, "7 words and more")], ["run_id", "reply"])).first() == (1, 1, 3, 1)
+
+
+def test_a_large_batch_does_not_bring_the_whole_index_into_the_join(spark, out, monkeypatch):
+    corpus, joined = spark.range(5000).selectExpr("id AS pair_id", "id || ' words' AS reply"), []
+    NgramIndex.build(corpus, n=2).save(out)
+
+    def counted(texts, known, *options):
+        joined.append(known.count())
+        return overlap_counts(texts, known, *options)
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 2000)
+    monkeypatch.setattr(ngram_index, "overlap_counts", counted)
+    texts = corpus.where("pair_id < 200").selectExpr("1 AS run_id", "reply || ' and more' AS reply")
+    assert NgramIndex.load(spark, out).overlap(texts).first() == (1, 200, 600, 200)
+    assert joined[0] < 500

@@ -66,8 +66,8 @@ class NgramFilter:
         return met.select(*hashes.columns, (bits_set == len(_LANES)).alias("maybe_known"))
 
     def suspects(self, texts: DataFrame) -> DataFrame:
-        """Every different ``ngram`` of the texts that may stand in the corpus."""
-        return self._probed(_hashes(texts, self.n)["ngram", "hash"].distinct()).where("maybe_known").select("ngram")
+        """Every different ``hash`` of those n-grams of the texts that may stand in the corpus."""
+        return self._probed(_hashes(texts, self.n).select("hash").distinct()).where("maybe_known").select("hash")
 
     def overlap(self, texts: DataFrame) -> DataFrame:
         """Per run, its exact number of n-grams and an upper estimate of how many stand in the corpus."""

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from trajkit.models.ngram_filter import NGRAMS_PER_BLOCK, NgramFilter
 from trajkit.operators.ngrams import ngram_rows, with_words
-from trajkit.operators.overlap import NGRAM_SIZE, overlap_counts
+from trajkit.operators.overlap import NGRAM_SIZE, overlap_counts, sifting_by
 from trajkit.operators.relational import spread_over_tasks
-from trajkit.operators.skew import fits_broadcast
 from trajkit.sources.files import Files
-from trajkit.sources.scratch import cached
 from trajkit.sources.tables import save_table
 
 NGRAMS_PER_PART = 4_000_000
@@ -29,9 +27,9 @@ class NgramIndex:
     sieve: NgramFilter
 
     @staticmethod
-    def _part(sieve: NgramFilter) -> Column:
+    def _part(sieve: NgramFilter, hashed: Column) -> Column:
         parts = math.ceil(sieve.block_count * NGRAMS_PER_BLOCK / NGRAMS_PER_PART)
-        return F.pmod(F.xxhash64("ngram"), F.lit(parts)).alias("part")
+        return F.pmod(hashed, F.lit(parts)).alias("part")
 
     @classmethod
     def build(cls, corpus: DataFrame, n: int = NGRAM_SIZE) -> "NgramIndex":
@@ -39,7 +37,7 @@ class NgramIndex:
         per_reply = ngram_rows(with_words(spread_over_tasks(corpus, "pair_id")), n).groupBy("pair_id", "ngram").count()
         counts = per_reply.groupBy("ngram").agg(F.sum("count").alias("occurrences"), F.count("*").alias("docs"))
         sieve = NgramFilter.build(corpus, n)
-        return cls(counts.select("*", cls._part(sieve)), sieve)
+        return cls(counts.select("*", cls._part(sieve, F.xxhash64("ngram"))), sieve)
 
     def save(self, folder: str) -> None:
         # The sieve goes first and comes back last, so it can never belong to another run's table.
@@ -52,11 +50,16 @@ class NgramIndex:
         table = spark.read.schema("ngram string, occurrences long, docs long, part long").parquet(f"{folder}/table")
         return cls(table, NgramFilter.load(spark, f"{folder}/sieve"))
 
-    def overlap(self, texts: DataFrame, group: tuple[str, ...] = ("run_id",)) -> DataFrame:
-        """The exact ``overlap_counts`` of the texts, from only those parts that may hold one of their n-grams."""
-        with cached(self.sieve.suspects(texts)) as suspects:
-            parts = [row.part for row in suspects.select(self._part(self.sieve)).distinct().collect()]
-            known = self.table.where(F.col("part").isin(parts))
-            if fits_broadcast(suspects, F.octet_length("ngram") + 32):
-                known = known.join(F.broadcast(suspects), "ngram", "semi")
-        return overlap_counts(texts, known, group, self.sieve.n)
+    def overlap(
+        self, texts: DataFrame, group: tuple[str, ...] = ("run_id",), suspects: DataFrame | None = None
+    ) -> DataFrame:
+        """The exact ``overlap_counts`` of the texts, from only those parts that may hold one of their n-grams.
+
+        Of both sides, only n-grams whose hash is suspect are shuffled and compared word by word. The sieve's
+        ``suspects`` are read more than once, so a caller may pass them cached.
+        """
+        suspects = self.sieve.suspects(texts) if suspects is None else suspects
+        per_part = dict(suspects.groupBy(self._part(self.sieve, F.col("hash"))).count().collect())
+        sift = sifting_by(suspects, sum(per_part.values()))
+        known = sift(self.table.where(F.col("part").isin(list(per_part))).select("ngram")).dropna()
+        return overlap_counts(texts, known, group, self.sieve.n, sift)

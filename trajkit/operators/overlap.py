@@ -5,7 +5,7 @@ phrase that fills a third of either is one row in the join.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ NGRAMS_PER_SLOT = 4
 
 _SLOT_BYTES = 32
 
+Sift = Callable[[DataFrame], DataFrame]
+
 
 def _never_broadcast(index: DataFrame) -> DataFrame:
     """The planner sizes n-grams by the compressed text they come from, which is many times too small."""
@@ -44,10 +46,29 @@ def _ngram_total(n: int) -> Column:
     return or_zero(F.sum(ngram_count(words("reply"), n)))
 
 
-def _with_sieve_bits(texts: DataFrame, n: int, slots: int) -> DataFrame:
+def _with_slot(rows: DataFrame, hashed: Column, slots: int) -> DataFrame:
     bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {place}) & 63))" for place in (40, 46, 52))
-    hashed = ngram_rows(with_words(texts), n).withColumn("_hash", F.xxhash64("ngram"))
-    return hashed.withColumns({"_slot": F.col("_hash").bitwiseAND(2**40 - 1) % slots, "_bits": F.expr(bits)})
+    slot = F.col("_hash").bitwiseAND(2**40 - 1) % slots
+    return rows.withColumn("_hash", hashed).withColumns({"_slot": slot, "_bits": F.expr(bits)})
+
+
+def _with_sieve_bits(texts: DataFrame, n: int, slots: int) -> DataFrame:
+    return _with_slot(ngram_rows(with_words(texts), n), F.xxhash64("ngram"), slots)
+
+
+def sifting_by(hashes: DataFrame, count: int) -> Sift:
+    """A step, without a shuffle, that sets ``ngram`` to null where it surely has none of ``count`` values of ``hash``.
+
+    Its sieve always fits a broadcast. Past that size it lets more n-grams through, but never loses one.
+    """
+    slots = max(1, min(math.ceil(count / NGRAMS_PER_SLOT), skew.MAX_BROADCAST_BYTES // _SLOT_BYTES))
+    sieve = _with_slot(hashes, F.col("hash"), slots).groupBy("_slot").agg(F.bit_or("_bits").alias("_set"))
+
+    def sift(rows: DataFrame) -> DataFrame:
+        met = _with_slot(rows, F.xxhash64("ngram"), slots).join(F.broadcast(sieve), "_slot", "left")
+        return met.withColumn("ngram", F.expr("if((_bits & _set) = _bits, ngram, NULL)")).select(*rows.columns)
+
+    return sift
 
 
 def sought_ngrams(corpus: DataFrame, texts: DataFrame, rank: Column, n: int = NGRAM_SIZE) -> DataFrame:
@@ -70,16 +91,22 @@ def sought_set(corpus: DataFrame, texts: DataFrame, n: int = NGRAM_SIZE) -> Data
     return sought_ngrams(corpus, texts, F.lit(0), n).select("ngram")
 
 
-def _probe(texts: DataFrame, index: DataFrame, group: Sequence[str], n: int) -> DataFrame:
+def _probe(texts: DataFrame, index: DataFrame, group: Sequence[str], n: int, sift: Sift | None = None) -> DataFrame:
     """Each group's ``count`` of every n-gram, beside the index's row for it if there is one."""
-    counts = ngram_rows(with_words(texts), n).groupBy(*group, "ngram").count()
+    ngrams = ngram_rows(with_words(texts), n)
+    counts = (sift(ngrams) if sift else ngrams).groupBy(*group, "ngram").count()
     return counts.join(_never_broadcast(index), "ngram", "left")
 
 
-def overlap_counts(texts: DataFrame, index: DataFrame, group: Sequence[str], n: int = NGRAM_SIZE) -> DataFrame:
-    """Per group: ``num_texts``, their ``generated_ngrams`` with repeats, and the ``matched_ngrams`` among them."""
+def overlap_counts(
+    texts: DataFrame, index: DataFrame, group: Sequence[str], n: int = NGRAM_SIZE, sift: Sift | None = None
+) -> DataFrame:
+    """Per group: ``num_texts``, their ``generated_ngrams`` with repeats, and the ``matched_ngrams`` among them.
+
+    ``sift`` may blank n-grams that the index does not have. They are then counted without being shuffled.
+    """
     hits = (
-        _probe(texts, index.select("ngram", F.lit(True).alias("known")), group, n)
+        _probe(texts, index.select("ngram", F.lit(True).alias("known")), group, n, sift)
         .groupBy(*group)
         .agg(
             F.sum("count").alias("generated_ngrams"),

@@ -84,8 +84,8 @@ class LiveOverlap:
         self._index = index
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as texts:
-            self._counts.merge(self._index.overlap(texts, tuple(self._KEYS)), batch_id)
+        with cached(batch) as texts, cached(self._index.sieve.suspects(texts)) as suspects:
+            self._counts.merge(self._index.overlap(texts, tuple(self._KEYS), suspects), batch_id)
 
     def start(self, generations: DataFrame, every: str | None = None) -> StreamingQuery:
         hour = utc_hour(F.col("created_at")).alias("hour_start")
