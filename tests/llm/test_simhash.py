@@ -9,6 +9,7 @@ import xxhash
 from tests.llm.corpus import ODD_TEXTS, documents, least_reachable, prose, supplied, words_of
 from trajkit.llm import queries
 from trajkit.llm.simhash import close_fingerprints, drop_near_duplicates, simhash_groups
+from trajkit.llm.steps import settle
 from trajkit.operators import skew
 
 
@@ -57,6 +58,14 @@ def test_the_grid_join_misses_no_pair(spark, distance, segment_bits):
     assert sorted(close_fingerprints(rows, distance, segment_bits).collect()) == expected
 
 
+@pytest.mark.parametrize("distance", [1, 2])
+def test_grid_cells_are_not_broadcast_however_small_their_table_looks(spark, capsys, distance):
+    prints = settle(spark.range(100).selectExpr("xxhash64(id) AS fingerprint"))
+    close_fingerprints(prints, distance).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [cell" in plan and "Broadcast" not in plan
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, [(5, "a b c"), (2, "A  b c"), (3, None), (4, ""), (None, "a b c"), (9, "d e f")])
     kept = drop_near_duplicates(docs)
