@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import ODD_TEXTS, documents, least_reachable, prose, supplied, words_of
-from trajkit.llm import queries
+from trajkit.llm import queries, simhash
 from trajkit.llm.simhash import close_fingerprints, drop_near_duplicates, simhash_groups
 from trajkit.llm.steps import settle
 from trajkit.operators import skew
@@ -66,6 +66,36 @@ def test_grid_cells_are_not_broadcast_however_small_their_table_looks(spark, cap
     assert "SortMergeJoin [cell" in plan and "Broadcast" not in plan
 
 
+@pytest.fixture
+def grouping_plans(spark, monkeypatch, capsys):
+    """The plans of the steps by which a few texts get their fingerprints and the names of their groups."""
+
+    def explained(rows):
+        rows.explain()
+        return settle(rows)
+
+    monkeypatch.setattr(simhash, "settle", explained)
+    groups = explained(simhash_groups(documents(spark, [(1, "a b c"), (2, "A B C"), (3, "d e f")])))
+    assert sorted(groups.select("doc_id", "component_id").collect()) == [(1, 1), (2, 1), (3, 3)]
+    return capsys.readouterr().out
+
+
+def test_groups_are_named_without_gathering_them_on_the_driver(grouping_plans):
+    assert grouping_plans.count("SortMergeJoin") == 3 and "Broadcast" not in grouping_plans
+
+
+def test_texts_are_not_queued_on_the_heap_while_they_are_hashed(grouping_plans):
+    assert "MapInArrow" in grouping_plans and "EvalPython" not in grouping_plans
+
+
+def test_a_huge_group_of_copies_is_spread_over_tasks_and_has_one_name(spark, capsys):
+    docs = spark.range(10_000).selectExpr("id AS doc_id", "if(id < 5, string(id), 'a b c') AS text")
+    groups = simhash_groups(docs)
+    groups.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert sorted(groups.select("doc_id", "component_id").collect()) == [(n, min(n, 5)) for n in range(10_000)]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, [(5, "a b c"), (2, "A  b c"), (3, None), (4, ""), (None, "a b c"), (9, "d e f")])
     kept = drop_near_duplicates(docs)

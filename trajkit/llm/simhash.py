@@ -1,6 +1,7 @@
 """Near-duplicate texts by SimHash, joined on a grid of per-segment bit counts."""
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from trajkit.llm.arrays import owners_of, ranges
 from trajkit.llm.components import connected_components
 from trajkit.llm.steps import ids_and_texts, settle
-from trajkit.llm.words import Words, slices
+from trajkit.llm.words import Words, sliced
 from trajkit.operators.relational import spread_over_tasks
-from trajkit.operators.skew import fits_broadcast, sized_lookup
+from trajkit.operators.skew import fits_broadcast, lookup
 
 HASH_SEED = 42
 
@@ -34,17 +35,19 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(2 * np.hstack(votes) > shingles[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
-def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
-    """The SimHash of a text as a long: each bit is set if it is in over half of the shingles' XXH64 hashes.
+def fingerprinted(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """Each ``doc_id`` with its ``fingerprint``, a long with the bits set in over half of the shingles' XXH64 hashes.
 
     Shingles are runs of words between ASCII white space, with A to Z in lower case; repeats count. A shorter text
     is one shingle. A null text or one without words has the fingerprint zero.
     """
 
-    def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([_fingerprints(texts[part], shingle_words) for part in slices(texts)]))
+    def simhash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in sliced(batches):
+            yield pa.record_batch({"doc_id": part["doc_id"], "fingerprint": _fingerprints(part["text"], shingle_words)})
 
-    return F.arrow_udf(simhash, "long")(text)
+    # For a column function, Spark would also queue every text on the heap until its result is back.
+    return ids_and_texts(docs).mapInArrow(simhash, "doc_id long, fingerprint long")
 
 
 def _grid_point(segment_bits: int) -> Column:
@@ -103,19 +106,20 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     group of only such rows has a null ``component_id``. A very long text is hashed whole, in a task that takes some
     forty times its size. Other columns are ignored, and no rows give no rows.
     """
-    prints = settle(ids_and_texts(docs).select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
+    prints = settle(fingerprinted(docs, shingle_words))
     linked = connected_components(close_fingerprints(prints, max_distance, segment_bits))
+    # These tables grow with the corpus. Broadcast, they would take several times their stored size on the driver.
     shared = settle(
         prints.groupBy("fingerprint")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-        .join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        .join(linked.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
         .where((F.col("copies") > 1) | F.col("component").isNotNull())
         .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     )
-    names = shared.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = sized_lookup(shared, names, ["component"], ["fingerprint"], "inner", F.lit(32))
+    names = settle(shared.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    named = lookup(shared, names.hint("merge"), ["component"], ["fingerprint"])
     named = settle(named.select("fingerprint", "component_id"))
-    return sized_lookup(prints, named, ["fingerprint"], ["doc_id"], "left", F.lit(32)).select(
+    return lookup(prints, named.hint("merge"), ["fingerprint"], ["doc_id"], "left").select(
         "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
