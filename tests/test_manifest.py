@@ -13,7 +13,7 @@ from tests.helpers import arrow_table, assert_same_rows, shard_row, write_shard
 from trajkit.operators.split import SplitRule, with_split, with_split_per
 from trajkit.plans.dataset import LoadSettings
 from trajkit.plans.versions import save_version_splits, split_versions
-from trajkit.sources import shard_files
+from trajkit.sources import shard_files, task_files
 from trajkit.sources.files import Files
 from trajkit.sources.manifest import MANIFEST_SETTING, list_files, manifest_of
 from trajkit.sources.schemas import TURN_LISTS
@@ -116,6 +116,40 @@ def test_one_inbox_takes_votes_of_every_type_unchanged_within_a_batch_and_across
     assert sorted(job.votes().drop("pair_id").collect()) == [*sorted(expected), ("quarantined", "string", None)]
 
 
+@pytest.fixture
+def backlog(spark, tmp_path, monkeypatch):
+    """A folder of 12 shards of one row, in a session with two shuffle tasks, each of which should read three."""
+    shards = [write_shard(tmp_path / "inbox" / f"{number}.parquet", [shard_row(number)]) for number in range(12)]
+    monkeypatch.setattr(task_files, "BYTES_PER_TASK", 3 * max(map(os.path.getsize, shards)))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    yield str(tmp_path / "inbox")
+    spark.conf.set("spark.sql.shuffle.partitions", configured)
+
+
+@pytest.mark.parametrize(("max_files", "batches"), [(12, 1), (None, 2)])
+def test_a_backlog_is_streamed_by_more_tasks_or_batches_and_not_by_larger_ones(spark, backlog, out, max_files, batches):
+    job = ShardIngest(spark, out)
+    job.start(stream_shards(spark, backlog, max_files)).awaitTermination()
+    shares = job.store.pairs().groupBy("delivery", "_metadata.file_path").count().toArrow().to_pydict()
+    assert sum(shares["count"]) == 12 and max(shares["count"]) <= 4 and len(set(shares["delivery"])) == batches
+
+
+def test_a_large_manifest_is_read_by_more_tasks_and_not_by_larger_ones(spark, backlog):
+    rows = read_pieces(manifest_of(list_files(spark, backlog)))
+    shares = rows.groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
+    assert sum(shares) == 12 and max(shares) <= 4
+
+
+@pytest.mark.parametrize("inbox", ["empty", "not-yet-*"])
+def test_a_stream_starts_before_its_first_shard_has_arrived(spark, tmp_path, out, inbox):
+    (tmp_path / "empty").mkdir()
+    job = ShardIngest(spark, out)
+    job.start(stream_shards(spark, f"{tmp_path}/{inbox}", 5)).awaitTermination()
+    assert job.read().isEmpty()
+
+
 def test_renaming_twice_does_no_harm_but_a_lost_file_is_an_error(spark, tmp_path):
     (tmp_path / "part").write_text("rows")
     moves = spark.sql(f"SELECT 'file:{tmp_path}/part' AS path, 'file:{tmp_path}/shard' AS target")
