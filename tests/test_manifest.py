@@ -1,5 +1,6 @@
 """Lasting pair ids, the table of shard files, and files that differ in their schema. All turns are made up."""
 
+import hashlib
 import os
 import shutil
 from decimal import Decimal
@@ -7,6 +8,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import arrow_table, assert_same_rows, shard_row, write_shard
@@ -50,6 +52,29 @@ def test_each_group_gets_the_split_that_it_would_get_alone(spark, share):
     assert_same_rows(with_split_per(pairs, "folder", rule), one.union(many))
 
 
+def test_repeated_ids_share_their_split_and_a_null_id_or_group_goes_to_training(spark):
+    rows = [(pair_id, "twice") for pair_id in (1, 1, 2, 2, 3, 3)] + [(None, "no id"), (4, None)]
+    pairs = spark.createDataFrame(rows, "pair_id long, folder string")
+    labelled = with_split_per(pairs, "folder", SplitRule(0.1)).collect()
+    first = min((1, 2, 3), key=lambda pair_id: hashlib.md5(f"42:{pair_id}".encode()).hexdigest())
+    assert len(labelled) == len(rows) and [row.pair_id for row in labelled if row.split == "test"] == [first, first]
+    assert with_split_per(pairs.limit(0), "folder").isEmpty()
+
+
+def test_splitting_parses_the_shards_once_and_stores_no_table_of_ids(spark, crawl, out, monkeypatch):
+    def recorded(writer, path, write=DataFrameWriter.parquet, **options):
+        written.append((path, writer._df.columns, writer._df._jdf.queryExecution().optimizedPlan().toString()))
+        write(writer, path, **options)
+
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    pairs = split_versions(spark, str(crawl), out)
+    (waiting,) = (path for path, _, plan in written if "from_json(" in plan)
+    assert ["folder", "pair_id"] not in [columns for _, columns, _ in written]
+    assert not Files(spark).exists(waiting)
+    assert sorted(pairs.groupBy("split").count().collect()) == [("test", 3), ("train", 47)]
+
+
 def test_a_huge_shard_is_read_by_many_tasks_with_the_result_of_one_filtered_scan(spark, tmp_path, monkeypatch, capsys):
     rows = arrow_table("shard_rows", [shard_row(number) for number in range(80)]).select([*TURN_LISTS, "score_delta"])
     for folder in ("whole", "in pieces"):

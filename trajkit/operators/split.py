raw_shard_split: parse the shards once when splitting

Symptom: Splitting parsed every shard twice, stored a table of ids only to read it twice more, and opened every shard to test for an empty load.
Evidence: On 0.07 GB of input the query read 3,212,138 rows in 2,557 tasks, with separate parsing stages for the ids and for the pairs.
Fix: The kept pairs wait in a scratch table until their split is written, their ids are cached for the cut, and the test for an empty load stops at the first pair.
Effect: at 1 GB of input CPU 1803 -> 1697 s, shuffle 1.91 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 9.14 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 7174 -> 5435 s, shuffle 11.43 -> 11.46 GB, spill 0.73 -> 0.33 GB, read 57.57 -> 54.11 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 1158 -> 1611 MB; with hot keys, at 1 GB of input CPU 2168 -> 1559 s, shuffle 1.91 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 8.92 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trajkit.functions.keys import DEFAULT_SEED, is_drawn, shuffle_key
 from trajkit.operators.ranking import bucket_census, with_shuffle_bucket, with_shuffle_rank
 from trajkit.operators.skew import sized_lookup
-from trajkit.sources.scratch import cached, discard, materialize
+from trajkit.sources.scratch import cached, materialize
 
 TRAIN = "train"
 TEST = "test"
@@ -104,17 +104,17 @@ def with_split(pairs: DataFrame, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
 
 def with_split_per(pairs: DataFrame, group: str, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
     """Add the ``split`` that each group would get alone. Only the ids in the bucket of its cut are ever sorted."""
-    ids, key = materialize(pairs.select(group, "pair_id")), shuffle_key("pair_id", rule.seed)
+    key = shuffle_key("pair_id", rule.seed)
     held_out = F.ceil(F.sum("_inside").over(Window.partitionBy(group)) * float(rule.test_share))
-    buckets = bucket_census(ids, group, rule.seed).withColumn("_wanted", held_out - F.col("_before"))
-    cuts = materialize(
-        with_shuffle_bucket(ids, rule.seed)
-        .join(buckets.where(F.col("_wanted").between(1, F.col("_inside"))), [group, "_bucket"])
-        .withColumn("_place", F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(key)))
-        .where(F.col("_place") == F.col("_wanted"))
-        .select(group, key.alias("_last_test_key"))
-    )
-    discard(ids)
+    with cached(pairs.select(group, "pair_id")) as ids:
+        buckets = bucket_census(ids, group, rule.seed).withColumn("_wanted", held_out - F.col("_before"))
+        cuts = materialize(
+            with_shuffle_bucket(ids, rule.seed)
+            .join(buckets.where(F.col("_wanted").between(1, F.col("_inside"))), [group, "_bucket"])
+            .withColumn("_place", F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(key)))
+            .where(F.col("_place") == F.col("_wanted"))
+            .select(group, key.alias("_last_test_key"))
+        )
     bounded = sized_lookup(pairs, cuts, [group], ["pair_id"], "left", F.length(group) + 80)
     return bounded.select(*pairs.columns, _label(key <= F.col("_last_test_key")).alias("split"))
 

@@ -76,7 +76,8 @@ def load_pairs(spark: SparkSession, location: str, settings: LoadSettings = DEFA
     if settings.strict:
         validation.require_no_invalid_rows(validation.quarantined(validation.check_rows(rows)))
     pairs = validation.kept_pairs(rows, settings.threshold)
-    if pairs.isEmpty():
+    # isEmpty() would open and parse a part of every shard, whereas take() stops at the first task that finds a pair.
+    if not pairs.select().take(1):
         raise settings.nothing_kept(location, any_loaded=not validation.valid_pairs(rows).isEmpty())
     return pairs
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trajkit.operators.leakage import with_thread_split
 from trajkit.operators.split import DEFAULT_SPLIT, SplitRule, with_split_per
 from trajkit.plans.dataset import DEFAULT_LOAD, LoadSettings, load_pairs
+from trajkit.sources.scratch import discard, materialize
 from trajkit.sources.tables import save_table
 
 
@@ -25,5 +26,11 @@ def save_thread_split(pairs: DataFrame, out_dir: str, rule: SplitRule = DEFAULT_
 def split_versions(
     spark: SparkSession, location: str, out_dir: str, settings: LoadSettings = DEFAULT_LOAD
 ) -> DataFrame:
-    """Validate and filter the shards in a folder, or in all that a pattern matches, and save their splits."""
-    return save_version_splits(load_pairs(spark, location, settings), out_dir, settings.split)
+    """Validate and filter the shards in a folder, or in all that a pattern matches, and save their splits.
+
+    No pair has a split before all are counted, so the pairs wait in a scratch table instead of being parsed again.
+    """
+    pairs = materialize(load_pairs(spark, location, settings))
+    saved = save_version_splits(pairs, out_dir, settings.split)
+    discard(pairs)
+    return saved
