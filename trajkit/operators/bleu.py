@@ -3,7 +3,8 @@
 Sentence BLEU follows Papineni et al. (2002) with the exponential smoothing and effective order of Chen and
 Cherry (2014). No two texts are ever compared. The k-th occurrence of an n-gram in a text survives clipping
 exactly if some other text of the group has a k-th occurrence too, so counting texts per ``(n-gram, k)`` finds
-all misses, in time linear in the tokens. The n-grams of a group spread over all tasks, however large it is.
+all misses, in time linear in the tokens. An ordinary group is counted inside one task; only the n-grams of a very
+large one are shuffled, and spread over all tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from trajkit.functions.numeric import or_zero
 from trajkit.functions.text import bleu_tokens
 from trajkit.operators.logs import RUN_PAIR
 from trajkit.operators.ngrams import ngram_rows_of_orders
+from trajkit.operators.prompt_groups import together_and_crowded
 from trajkit.operators.relational import spread_over_tasks
 from trajkit.operators.skew import lookup
 from trajkit.sources.scratch import materialize
@@ -20,12 +22,11 @@ from trajkit.sources.scratch import materialize
 ORDERS = (1, 2, 3, 4)
 
 
-def _misses(texts: DataFrame) -> DataFrame:
-    """Per generation, ``missed_<n>``: its n-grams that are left unmatched after clipping."""
-    # With the texts partitioned by id, counting inside each text needs no shuffle of n-grams.
-    ngrams = ngram_rows_of_orders(spread_over_tasks(texts, "gen_id"), ORDERS)
-    unshared = (
-        ngrams.where(F.col("start") + F.col("n") <= F.col("token_count"))
+def _unshared(texts: DataFrame) -> DataFrame:
+    """The occurrences of n-grams that only one text of their group has."""
+    return (
+        ngram_rows_of_orders(texts, ORDERS)
+        .where(F.col("start") + F.col("n") <= F.col("token_count"))
         .groupBy("gen_id", *RUN_PAIR, "n", "ngram")
         .count()
         .withColumn("occurrence", F.explode(F.sequence(F.lit(1), "count")))
@@ -33,6 +34,13 @@ def _misses(texts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("texts"), F.min("gen_id").alias("gen_id"))
         .where(F.col("texts") == 1)
     )
+
+
+def _misses(texts: DataFrame) -> DataFrame:
+    """Per generation, ``missed_<n>``: its n-grams that are left unmatched after clipping."""
+    together, crowded = together_and_crowded(texts, F.col("token_count"))
+    # With the texts partitioned by id, counting inside each text needs no shuffle of n-grams.
+    unshared = _unshared(together).unionByName(_unshared(spread_over_tasks(crowded, "gen_id")))
     return unshared.groupBy("gen_id").agg(*(F.count_if(F.col("n") == n).alias(f"missed_{n}") for n in ORDERS))
 
 

@@ -10,6 +10,8 @@ from trajkit.functions.numeric import or_zero, ratio
 from trajkit.operators.bleu import self_bleu
 from trajkit.operators.logs import RUN_PAIR
 from trajkit.operators.ngrams import ngram_rows, ngram_rows_of_orders, with_words
+from trajkit.operators.prompt_groups import together_and_crowded
+from trajkit.sources.scratch import materialize
 
 DISTINCT_ORDERS = (1, 2)
 ALL_RUNS = "all"
@@ -57,11 +59,14 @@ def sketched_ngram_variety(texts: DataFrame, orders: Sequence[int] = DISTINCT_OR
 
 def variety_per_prompt(texts: DataFrame) -> DataFrame:
     """Variety inside each prompt's samples, which shows the prompts on which a model has collapsed."""
+    texts = materialize(texts.select("gen_id", *RUN_PAIR, "reply"))
     sizes = texts.groupBy(*RUN_PAIR).agg(
         F.count("*").alias("samples"), F.count_distinct("reply").alias("unique_replies")
     )
+    together, crowded = together_and_crowded(texts, F.length("reply"))
+    ratios = distinct_ratios(together, RUN_PAIR).unionByName(distinct_ratios(crowded, RUN_PAIR))
     bleu = self_bleu(texts).groupBy(*RUN_PAIR).agg(F.avg("bleu").alias("self_bleu"))
-    return sizes.join(distinct_ratios(texts, RUN_PAIR), list(RUN_PAIR)).join(bleu, list(RUN_PAIR), "left")
+    return sizes.join(ratios, list(RUN_PAIR)).join(bleu, list(RUN_PAIR), "left")
 
 
 def sample_sizes(texts: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
