@@ -38,3 +38,11 @@ def test_ordinary_prompts_shuffle_no_ngrams_and_score_as_if_they_did(spark, monk
 
     monkeypatch.setattr(prompt_groups, "MAX_TOKENS_TOGETHER", 0)
     assert [tuple(row) for row in sorted(variety_per_prompt(texts).collect())] == [pytest.approx(row) for row in rows]
+
+
+def test_the_replies_of_ordinary_prompts_are_not_shuffled_again_to_be_counted(spark):
+    variety = variety_per_prompt(spark.createDataFrame([*ROWS, (24, 1, 5, None)], SCHEMA))
+    assert [row[:4] for row in sorted(variety.collect())] == [(1, 1, 8, 3), (1, 2, 3, 2), (1, 3, 2, 1), (1, 5, 1, 0)]
+    final_plan = variety._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert not re.search(r"Exchange hashpartitioning\([^)]*reply", final_plan)
+    assert "ReusedExchange" in final_plan

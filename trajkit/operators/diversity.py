prompt_diversity: count replies on the existing prompt shuffle

Symptom: The query shuffles several times as many bytes as it reads.
Evidence: The replies were shuffled by run, prompt and text only to count the different ones, and again by run and prompt to count their words.
Fix: Count replies on the rows already partitioned by prompt, so both counts share one exchange. Very large prompts are still spread by text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 690 -> 600 s, shuffle 6.13 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.82 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 472 -> 209 MB; at 6 GB of input CPU 3726 -> 2314 s, shuffle 38.29 -> 6.63 GB, spill 4.76 -> 0.00 GB, read 2.04 -> 4.89 GB, longest task 57 -> 21 s, peak JVM execution memory of a task 1544 -> 571 MB; with hot keys, at 1 GB of input CPU 683 -> 609 s, shuffle 5.93 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.82 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 438 -> 273 MB.

@@ -57,13 +57,18 @@ def sketched_ngram_variety(texts: DataFrame, orders: Sequence[int] = DISTINCT_OR
     )
 
 
+def _reply_counts(texts: DataFrame) -> DataFrame:
+    return texts.groupBy(*RUN_PAIR).agg(
+        F.count("*").alias("samples"), F.count_distinct("reply").alias("unique_replies")
+    )
+
+
 def variety_per_prompt(texts: DataFrame) -> DataFrame:
     """Variety inside each prompt's samples, which shows the prompts on which a model has collapsed."""
     texts = materialize(texts.select("gen_id", *RUN_PAIR, "reply"))
-    sizes = texts.groupBy(*RUN_PAIR).agg(
-        F.count("*").alias("samples"), F.count_distinct("reply").alias("unique_replies")
-    )
     together, crowded = together_and_crowded(texts, F.length("reply"))
+    # Counted per part, the replies of ordinary prompts come from the same shuffle as their words.
+    sizes = _reply_counts(together).unionByName(_reply_counts(crowded))
     ratios = distinct_ratios(together, RUN_PAIR).unionByName(distinct_ratios(crowded, RUN_PAIR))
     bleu = self_bleu(texts).groupBy(*RUN_PAIR).agg(F.avg("bleu").alias("self_bleu"))
     return sizes.join(ratios, list(RUN_PAIR)).join(bleu, list(RUN_PAIR), "left")
